@@ -1,0 +1,49 @@
+"""Small bookkeeping files on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system, addressed by names relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._system = self._new_path(self.path).getFileSystem(settings)
+
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._system.exists(self._child(name))
+
+    def entries(self, name: str) -> list[str]:
+        """The names of the files and folders in a subfolder."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._child(name))]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. An existing file is an error."""
+        draft = self._child(f"{name}.{uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.holds(name) or not self._system.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller created."""
+        self._system.delete(self._child(name), True)
+
+    def _child(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
