@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 
-SLICE = "_slice"
+SLICE, PLACE = "_slice", "_place"
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 ROW_BITS = 33
 
@@ -22,10 +22,14 @@ Order = Sequence[Column | str]
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """``rows`` with a ``SLICE`` number that never falls along ``(keys, order)``."""
+    """``rows`` sorted by ``(keys, order)``, with their ``SLICE`` and a rising ``PLACE``.
+
+    Places are consecutive within a slice.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Spark samples the cuts, so they must be fixed before the rows are used twice.
-    ranges = rows.repartitionByRange(*keys, *order)
-    return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
+    placed = checkpoint(ranges.withColumn(PLACE, F.monotonically_increasing_id()))
+    return placed.withColumn(SLICE, F.shiftright(PLACE, ROW_BITS))
 
 
 def running(
@@ -49,15 +53,14 @@ def running(
     )
     so_far = (
         Window.partitionBy(*keys, SLICE)
-        .orderBy(F.asc_nulls_first("_is_row"), *order)
+        .orderBy(F.asc_nulls_first(PLACE))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        slices.withColumn("_is_row", F.lit(True))
-        .unionByName(brought_forward, allowMissingColumns=True)
+        slices.unionByName(brought_forward, allowMissingColumns=True)
         .withColumns({name: aggregate(name).over(so_far) for name in values})
-        .where("_is_row")
-        .drop("_is_row", SLICE)
+        .where(F.col(PLACE).isNotNull())
+        .drop(SLICE, PLACE)
     )
 
 
@@ -71,24 +74,17 @@ def with_neighbours(
     """
     slices = sliced(rows, keys, order)
     row = F.struct(*order, *columns)
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    seams = (
-        slices.groupBy(*keys, SLICE)
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .select(
-            *keys,
-            SLICE,
-            F.lag("last").over(across).alias("_before_slice"),
-            F.lead("first").over(across).alias("_after_slice"),
-        )
-        .where(F.col("_before_slice").isNotNull() | F.col("_after_slice").isNotNull())
+    # Both broadcasts hold two rows per slice, and there is one slice per shuffle partition.
+    ends = slices.groupBy(SLICE).agg(F.explode(F.array(F.min(PLACE), F.max(PLACE))).alias(PLACE))
+    across = Window.partitionBy(*keys).orderBy(PLACE)
+    seams = slices.join(F.broadcast(ends), PLACE, "left_semi").select(
+        PLACE, F.lag(row).over(across).alias("_before"), F.lead(row).over(across).alias("_after")
     )
     within = Window.partitionBy(*keys, SLICE).orderBy(*order)
     return (
         slices.withColumns({"before": F.lag(row).over(within), "after": F.lead(row).over(within)})
-        # A cut between two slices divides at most one key, so there are two seams per slice.
-        .join(F.broadcast(seams), [*keys, SLICE], "left")
-        .withColumn("before", F.coalesce("before", "_before_slice"))
-        .withColumn("after", F.coalesce("after", "_after_slice"))
-        .drop("_before_slice", "_after_slice")
+        .join(F.broadcast(seams), PLACE, "left")
+        .withColumn("before", F.coalesce("before", "_before"))
+        .withColumn("after", F.coalesce("after", "_after"))
+        .drop("_before", "_after", PLACE)
     )

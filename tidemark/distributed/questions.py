@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
-from tidemark.distributed.ordering import ROW_BITS, Order
+from tidemark.distributed.ordering import PLACE, SLICE, Order, sliced
 
 UNLIMITED = 2**63 - 1
 PAGE_BITS = 5
@@ -28,8 +28,10 @@ class Questions:
         self._keys = list(keys)
         limit = F.lit(UNLIMITED) if limit is None else limit
         self._requests = requests.select(id_column, *keys, limit.alias("limit"))
-        self.distinct = self._requests.groupBy(*keys).agg(
-            F.min(id_column).alias("question"), F.max("limit").alias("wanted")
+        self.distinct = checkpoint(
+            self._requests.groupBy(*keys).agg(
+                F.min(id_column).alias("question"), F.max("limit").alias("wanted")
+            )
         )
 
     def answer(self, matches: DataFrame, order: Order) -> DataFrame:
@@ -39,17 +41,13 @@ class Questions:
         in that order, joined page by page, so no task holds a whole answer and no request is
         paired with the rows beyond its limit.
         """
-        placed = checkpoint(
-            matches.repartitionByRange("question", *order)
-            .sortWithinPartitions("question", *order)
-            .withColumn("place", F.monotonically_increasing_id())
-        )
-        pages = placed.withColumn("page", F.shiftright("place", PAGE_BITS))
-        ordinal = F.col("rows_before") + F.col("place") - F.col("first_place") + 1
+        placed = sliced(matches, ["question"], order)
+        pages = placed.withColumn("page", F.shiftright(PLACE, PAGE_BITS))
+        ordinal = F.col("rows_before") + F.col(PLACE) - F.col("first_place") + 1
         return (
             # Both sides are shuffled, which lets adaptive execution split a page in high demand.
             pages.join(self._claims(placed).hint("merge"), "page")
-            .where(F.col("place").between(F.col("first_place"), F.col("last_place")))
+            .where(F.col(PLACE).between(F.col("first_place"), F.col("last_place")))
             .select(self._id, ordinal.alias("ordinal"), *matches.drop("question").columns)
         )
 
@@ -57,8 +55,8 @@ class Questions:
         """One row per request and page that holds a part of its answer."""
         so_far = Window.partitionBy("question").orderBy("first_place")
         spans = (
-            placed.groupBy("question", F.shiftright("place", ROW_BITS).alias("partition"))
-            .agg(F.min("place").alias("first_place"), F.count("*").alias("rows"))
+            placed.groupBy("question", SLICE)
+            .agg(F.min(PLACE).alias("first_place"), F.count("*").alias("rows"))
             .withColumn("rows_before", F.sum("rows").over(so_far) - F.col("rows"))
             .join(self.distinct, "question")
         )

@@ -63,24 +63,14 @@ def exact_sum(amount: Column) -> Column:
     return Parts.of(amount).summed().to_amount()
 
 
-def magnitude(amount: Column) -> Column:
-    """The absolute value of an amount, in the wide type.
-
-    Spark's ``abs`` and unary minus round a negative decimal to 34 digits, so amounts that have
-    more drop their sign as text.
-    """
-    unsigned_text = F.ltrim(amount.try_cast("string"), F.lit("-"))
-    return F.when(amount > -(10**16), F.abs(amount)).otherwise(unsigned_text.cast(WIDE_AMOUNT))
-
-
-def exceeds(
+def outweighs(
     left: Column, left_times: Column | int, right: Column, right_times: Column | int
 ) -> Column:
-    """Whether ``left * left_times > right * right_times``, for whole factors below 10^17."""
+    """Whether ``|left| * left_times > |right| * right_times``, for whole factors below 10^17."""
     left_times, right_times = F.lit(left_times), F.lit(right_times)
     return F.coalesce(
-        _small_product(left, left_times) > _small_product(right, right_times),
-        _any_product(left, left_times).minus(_any_product(right, right_times)).is_positive(),
+        _small_weight(left, left_times) > _small_weight(right, right_times),
+        _any_weight(left, left_times).minus(_any_weight(right, right_times)).is_positive(),
     )
 
 
@@ -88,12 +78,14 @@ def _split(amount: Column) -> tuple[Column, Column]:
     return F.floor(amount), F.pmod(amount, F.lit(Decimal(1))).cast("decimal(18,18)")
 
 
-def _small_product(amount: Column, times: Column) -> Column:
+def _small_weight(amount: Column, times: Column) -> Column:
     """The exact product if it is sure to fit one decimal, as nearly all do; otherwise null."""
-    return amount.try_cast("decimal(28,18)") * times.try_cast("decimal(9,0)")
+    return F.abs(amount.try_cast("decimal(28,18)")) * times.try_cast("decimal(9,0)")
 
 
-def _any_product(amount: Column, times: Column) -> Parts:
-    whole, fraction = _split(amount)
+def _any_weight(amount: Column, times: Column) -> Parts:
+    # Spark's abs rounds a negative decimal to 34 digits, so it is applied to the parts.
+    whole = F.when(amount < 0, -F.ceil(amount)).otherwise(F.floor(amount))
+    fraction = F.abs(amount % F.lit(Decimal(1))).cast("decimal(18,18)")
     factor = times.try_cast("decimal(17,0)")
     return Parts(whole * factor, fraction * factor)

@@ -1,12 +1,14 @@
 """Measures of how a balance changed. Amounts are subtracted exactly and divided as doubles."""
 
 import math
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.exact import exceeds, magnitude
+from tidemark.functions.amounts import AMOUNT
+from tidemark.functions.exact import outweighs
 
 DAYS_PER_YEAR = 365
 TENTH = Fraction(1, 10)
@@ -26,7 +28,7 @@ def rounded_change_percent(current: Column, previous: Column) -> Column:
     percent = change_percent(current, previous)
     hundredths = (F.abs(percent) * 100).try_cast("bigint")
     halfway = hundredths.cast("decimal(19,0)") * 2 + 1
-    rounds_down = exceeds(magnitude(previous), halfway, magnitude(current - previous), 20_000)
+    rounds_down = outweighs(previous, halfway, current - previous, 20_000)
     rounded = F.signum(percent).cast("int") * (hundredths + (~rounds_down).cast("int")) / 100
     return F.when(previous != 0, F.coalesce(rounded, percent)).otherwise(percent)
 
@@ -44,7 +46,7 @@ def apy(current: Column, previous: Column, days: Column | int) -> Column:
     """
     change = _relative_change(current, previous)
     ratio = F.try_divide(current.cast("double"), previous.cast("double"))
-    survives = _above_share(current, previous, VANISHING_RATIO)
+    survives = ~_vanishes(current, previous)
     log_growth = F.when(change > -0.5, F.log1p(change)).when(survives, F.log(ratio))
     return annualised(log_growth, days)
 
@@ -62,19 +64,24 @@ def annualised(log_growth: Column, days: Column | int) -> Column:
 
 def moved_beyond(current: Column, previous: Column, share: Fraction = TENTH) -> Column:
     """Whether the balance moved, either way, by strictly more than ``share`` of ``previous``."""
-    return (current != previous) & _above_share(current - previous, previous, share)
+    is_beyond = outweighs(current - previous, share.denominator, previous, share.numerator)
+    return (current != previous) & is_beyond
 
 
 def is_interest(change: Column, previous: Column, days: Column) -> Column:
     """Whether ``change`` lies from 0 to the most that ``previous`` can earn in ``days``."""
     rate = MAX_DAILY_INTEREST
-    too_large = exceeds(change, rate.denominator, previous, days * rate.numerator)
-    return (change >= 0) & ~too_large
+    too_large = outweighs(change, rate.denominator, previous, days * rate.numerator)
+    return (previous >= 0) & ((change == 0) | ((change > 0) & ~too_large))
 
 
 def _relative_change(current: Column, previous: Column) -> Column:
     return F.try_divide((current - previous).cast("double"), previous.cast("double"))
 
 
-def _above_share(amount: Column, base: Column, share: Fraction) -> Column:
-    return exceeds(magnitude(amount), share.denominator, magnitude(base), share.numerator)
+def _vanishes(current: Column, previous: Column) -> Column:
+    """Whether ``current / previous`` is at most ``VANISHING_RATIO``, for amounts of one sign."""
+    factor = F.lit(Decimal(int(1 / VANISHING_RATIO)))
+    magnified = (current.try_cast("decimal(21,18)") * factor).try_cast(AMOUNT)
+    within = F.when(previous > 0, magnified <= previous).otherwise(magnified >= previous)
+    return F.coalesce(within, F.lit(False))

@@ -1,78 +1,85 @@
 """Decoding of contract replies, which are sequences of 32-byte big-endian words in hex."""
 
-import operator
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.amounts import MAX_DECIMALS
 from tidemark.functions.periods import quotient
 
-WORD_DIGITS = 64
-# A limb of 13 hex digits times a block of 20 decimal digits stays well inside one decimal.
-LIMB_DIGITS = 13
-BLOCK_DIGITS = 20
+WORD_BYTES = 32
+# A 78-digit number is built in three blocks, which leaves each room to take on four more bytes.
+BLOCKS, BLOCK_DIGITS, STEP_BYTES = 3, 26, 4
+# An offset or length of more than four bytes points beyond any reply that fits in a row.
+SIZE_BYTES = 4
 
 
-def reply_words(result_hex: Column) -> Column:
-    """The digits of a reply that is ``0x`` and one or more whole words; otherwise null."""
-    whole_words = F.octet_length(result_hex) % WORD_DIGITS == len("0x")
-    well_formed = whole_words & result_hex.rlike(r"\A0x[0-9a-fA-F]++\z")
-    return F.when(well_formed, F.substr(result_hex, F.lit(3)))
+def reply_bytes(result_hex: Column) -> Column:
+    """The bytes of a reply that is ``0x`` and one or more whole words; otherwise null."""
+    whole_words = F.octet_length(result_hex) % (2 * WORD_BYTES) == len("0x")
+    has_prefix = result_hex.startswith("0x") & (result_hex != "0x")
+    return F.when(whole_words & has_prefix, F.unhex(F.substr(result_hex, F.lit(3))))
 
 
-def decode_uint256(words: Column) -> Column:
+def decode_uint256(reply: Column) -> Column:
     """The first word in base 10. It can have 78 digits, so the result is text."""
-    is_short = words.startswith("0" * (WORD_DIGITS - 2 * LIMB_DIGITS))
-    short = _limb(words, 1) * F.lit(Decimal(16**LIMB_DIGITS)) + _limb(words, 0)
-    return F.when(is_short, short.cast("string")).otherwise(_long_number(words))
+    half = 7
+    high, low = (_number_at(reply, WORD_BYTES - back, half) for back in (2 * half, half))
+    short = high * F.lit(Decimal(256**half)) + low
+    is_short = _is_zero(reply, 0, WORD_BYTES - 2 * half)
+    return F.when(is_short, short.cast("string")).otherwise(_long_number(reply))
 
 
-def decode_uint8(words: Column) -> Column:
+def decode_uint8(reply: Column) -> Column:
     """The first word if it fits a byte; otherwise null."""
-    value = _size_at(words, F.lit(0))
-    return F.when(value <= MAX_DECIMALS, value.cast("smallint"))
+    return _small_word_at(reply, 0, size=1).cast("smallint")
 
 
-def decode_string(words: Column) -> Column:
+def decode_string(reply: Column) -> Column:
     """The text that the first word points to; null if it leaves the reply or is not UTF-8."""
-    offset = _size_at(words, F.lit(0))
-    skipped = 2 * offset + WORD_DIGITS
-    digits = 2 * _size_at(words, offset)
-    text = F.unhex(F.substr(words, skipped + 1, digits)).cast("string")
-    return F.when(skipped + digits <= F.octet_length(words), F.try_validate_utf8(text))
-
-
-def _size_at(words: Column, byte_offset: Column) -> Column:
-    """The word at ``byte_offset`` as an int, or null if it is too large for a size in a reply."""
-    size_digits = 7
-    word = F.substr(words, 2 * byte_offset + 1, F.lit(WORD_DIGITS))
-    value = F.conv(F.substring(word, -size_digits, size_digits), 16, 10).cast("int")
-    return F.when(word.startswith("0" * (WORD_DIGITS - size_digits)), value)
-
-
-def _limb(words: Column, place: int) -> Column:
-    """One limb of the first word, counted from its least significant end."""
-    end = WORD_DIGITS - place * LIMB_DIGITS
-    start = max(end - LIMB_DIGITS, 0)
-    return F.conv(F.substring(words, start + 1, end - start), 16, 10).cast("decimal(16,0)")
-
-
-def _long_number(words: Column) -> Column:
-    """Multiply each limb by its weight block by block, carrying as on paper."""
-    base = 10**BLOCK_DIGITS
-    weights = [16**digits for digits in range(0, WORD_DIGITS, LIMB_DIGITS)]
-    limbs = [_limb(words, place) for place in range(len(weights))]
-    blocks = []
-    carry = F.lit(0)
-    while any(weights):
-        products = [
-            limb * F.lit(Decimal(weight % base)) for limb, weight in zip(limbs, weights) if weight
-        ]
-        total = reduce(operator.add, products, carry)
-        blocks.append(F.lpad((total % F.lit(Decimal(base))).cast("string"), BLOCK_DIGITS, "0"))
-        carry = quotient(total, F.lit(Decimal(base)))
-        weights = [weight // base for weight in weights]
-    return F.ltrim(F.concat(*reversed(blocks)), F.lit("0"))
+    offset = _small_word_at(reply, 0, SIZE_BYTES)
+    length = _small_word_at(reply, offset, SIZE_BYTES)
+    text = _slice(reply, offset + WORD_BYTES, length).cast("string")
+    is_inside = offset + WORD_BYTES + length <= F.octet_length(reply)
+    return F.when(is_inside, F.try_validate_utf8(text))
+
+
+def _slice(reply: Column, offset: Column | int, size: Column | int) -> Column:
+    return F.substr(reply, F.lit(offset + 1).try_cast("int"), F.lit(size).try_cast("int"))
+
+
+def _is_zero(reply: Column, offset: Column | int, size: int) -> Column:
+    return _slice(reply, offset, size) == bytes(size)
+
+
+def _number_at(reply: Column, offset: Column | int, size: int) -> Column:
+    return F.conv(F.hex(_slice(reply, offset, size)), 16, 10).try_cast("bigint")
+
+
+def _small_word_at(reply: Column, offset: Column | int, size: int) -> Column:
+    """The word at ``offset`` if it fits in ``size`` bytes; otherwise null."""
+    padding = WORD_BYTES - size
+    return F.when(_is_zero(reply, offset, padding), _number_at(reply, offset + padding, size))
+
+
+def _long_number(reply: Column) -> Column:
+    """Shift the word into blocks of decimal digits, carrying from the lowest block upwards."""
+    base = F.lit(Decimal(10**BLOCK_DIGITS))
+    block_type = f"decimal({BLOCK_DIGITS},0)"
+
+    def shift_in(blocks: Column, offset: Column) -> Column:
+        carry = _number_at(reply, offset, STEP_BYTES)
+        shifted = []
+        for place in range(BLOCKS):
+            total = blocks[place] * F.lit(Decimal(256**STEP_BYTES)) + carry
+            shifted.append((total % base).cast(block_type))
+            carry = quotient(total, base)
+        return F.array(*shifted)
+
+    def as_text(blocks: Column) -> Column:
+        padded = F.transform(blocks, lambda block: F.lpad(block.cast("string"), BLOCK_DIGITS, "0"))
+        return F.ltrim(F.array_join(F.reverse(padded), ""), F.lit("0"))
+
+    offsets = F.lit(list(range(0, WORD_BYTES, STEP_BYTES)))
+    nothing = F.lit([0] * BLOCKS).cast(f"array<{block_type}>")
+    return F.aggregate(offsets, nothing, shift_in, as_text)

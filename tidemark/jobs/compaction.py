@@ -3,7 +3,6 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import DATE, Table
@@ -13,28 +12,25 @@ log = logging.getLogger(__name__)
 ROWS_PER_FILE = 4_000_000
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-    """Rewrite each date that has more files than its rows need, sorted. Return those dates.
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
+    """Rewrite, sorted, each date that has more files than its rows need.
 
-    The other dates keep their files, and all rewritten ones switch over in one commit.
+    The other dates keep their files, and all rewritten ones switch over in one commit. Returns how
+    many files each rewritten date had.
     """
     if rows_per_file < 1:
         raise ValueError(f"rows_per_file must be at least 1, not {rows_per_file}")
-    wanted_files = {}
-    for date, files, rows in file_counts(table).collect():
-        needed = math.ceil(rows / rows_per_file)
-        if files > needed:
-            wanted_files[date.isoformat()] = needed
-    if wanted_files:
-        table.regroup_files(wanted_files)
-    log.info("compacted %d of %d dates", len(wanted_files), len(table.dates))
-    return sorted(wanted_files)
-
-
-def file_counts(table: Table) -> DataFrame:
-    """The number of data ``files`` and of ``rows`` for each date of a table."""
-    return (
+    per_date = (
         table.row_locations()
-        .groupBy(DATE)
-        .agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows"))
+        .groupBy(F.col(DATE).cast("string"))
+        .agg(F.count_distinct("file"), F.count("*"))
     )
+    files_before, files_needed = {}, {}
+    for date, files, rows in per_date.collect():
+        needed = math.ceil(rows / rows_per_file)
+        if files > needed:
+            files_before[date], files_needed[date] = files, needed
+    if files_needed:
+        table.regroup_files(files_needed)
+    log.info("compacted %d of %d dates", len(files_needed), len(table.dates))
+    return files_before

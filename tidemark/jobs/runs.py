@@ -1,16 +1,41 @@
-"""The stored record of polling runs: a log with a row per run, and the state of the last one."""
+"""The stored record of polling runs: when each ran, what it reached, and how the last one ended."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.periods import in_utc
 from tidemark.operators.feed import run_log
 from tidemark.operators.health import last_finished_run
 from tidemark.operators.watchlist import Watchlist
+from tidemark.sources import schemas
 from tidemark.sources.tables import Table
 
 
+class RunNotes(Table):
+    """When each run began and ended, laid out like the input table ``poll_runs``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, schemas.POLL_RUNS)
+
+    def note(
+        self, run_at: datetime, finished_at: datetime | None = None, succeeded: bool = False
+    ) -> None:
+        """Note that a run has begun, or how it has ended."""
+        run_at = in_utc(run_at)
+        values = (F.unix_micros(F.lit(run_at)), *map(F.lit, (run_at, finished_at, succeeded)))
+        row = self.spark.range(1, numPartitions=1).select(*values)
+        others = self.read().where(F.col("run_at") != run_at)
+        self.replace(others.union(row).coalesce(1), done=run_at.isoformat() if succeeded else None)
+
+    def has_finished(self, run_at: datetime) -> bool:
+        """Whether the last run noted is this one, and it succeeded."""
+        return self.notes.get("done") == in_utc(run_at).isoformat()
+
+
 class RunLog(Table):
-    """The outcome of every run."""
+    """How many targets each run reached and lost."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (

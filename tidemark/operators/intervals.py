@@ -36,22 +36,24 @@ def balance_intervals(snapshots: DataFrame) -> DataFrame:
         )
     )
     within_slices = _join_pieces(pieces, (*BY_TOKEN, SLICE))
-
-    last_streak = F.max("streak").over(Window.partitionBy(*BY_TOKEN, SLICE))
-    is_inner = F.col("streak").between(2, last_streak - 1)
-    regrouped = within_slices.withColumn("inner_of", F.when(is_inner, F.col(SLICE)))
-    return _join_pieces(regrouped, (*BY_TOKEN, "inner_of")).drop("inner_of", "streak")
+    regrouped = within_slices.withColumn("inside_of", F.when(~F.col("at_edge"), F.col(SLICE)))
+    return _join_pieces(regrouped, (*BY_TOKEN, "inside_of")).drop("inside_of", "at_edge")
 
 
 def _join_pieces(pieces: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Within each group, unite the pieces that follow on one another with the same balance."""
+    """Within each group, unite the pieces that follow on one another with the same balance.
+
+    The first and the last result of a group are marked ``at_edge``.
+    """
     in_order = Window.partitionBy(*groups).orderBy("valid_from")
-    continues = (F.lag("valid_to").over(in_order) == F.col("valid_from")) & (
+    previous_end, next_start = F.lag("valid_to").over(in_order), F.lead("valid_from").over(in_order)
+    continues = previous_end.eqNullSafe(F.col("valid_from")) & (
         F.lag("balance").over(in_order) == F.col("balance")
     )
+    at_edge = previous_end.isNull() | next_start.isNull()
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pieces.withColumn("begins", ~F.coalesce(continues, F.lit(False)))
+        pieces.withColumns({"begins": ~continues, "at_edge": at_edge})
         .withColumn("streak", F.count_if("begins").over(so_far))
         .groupBy(*groups, "streak")
         .agg(
@@ -60,5 +62,7 @@ def _join_pieces(pieces: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
             F.any_value("balance").alias("balance"),
             F.sum("observations").alias("observations"),
+            F.bool_or("at_edge").alias("at_edge"),
         )
+        .drop("streak")
     )

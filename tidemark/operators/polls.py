@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.newest import hashed
 from tidemark.functions.amounts import scale_amount
-from tidemark.functions.replies import decode_string, decode_uint8, decode_uint256, reply_words
+from tidemark.functions.replies import decode_string, decode_uint8, decode_uint256, reply_bytes
 from tidemark.operators.closes import BY_TOKEN
 from tidemark.operators.watchlist import Watchlist, with_canonical_addresses
 
@@ -23,21 +23,21 @@ def decode_calls(calls: DataFrame) -> DataFrame:
 
     The status is ``error`` if the call failed, ``ok`` if the reply decodes, else ``malformed``.
     """
-    method, words = F.col("method"), F.col("words")
-    has_balance = (method == "balanceOf") & words.isNotNull()
+    method, reply = F.col("method"), F.col("reply")
+    has_balance = (method == "balanceOf") & reply.isNotNull()
     decodes = has_balance | F.col("decimals").isNotNull() | F.col("symbol").isNotNull()
     status = F.when(F.col("error").isNotNull(), "error").when(decodes, "ok").otherwise("malformed")
     return (
-        calls.withColumn("words", F.when(F.col("error").isNull(), reply_words(F.col("result_hex"))))
+        calls.withColumn("reply", F.when(F.col("error").isNull(), reply_bytes(F.col("result_hex"))))
         .withColumns(
             {
-                "raw_balance": F.when(has_balance, decode_uint256(words)),
-                "decimals": F.when(method == "decimals", decode_uint8(words)),
-                "symbol": F.when(method == "symbol", decode_string(words)),
+                "raw_balance": F.when(has_balance, decode_uint256(reply)),
+                "decimals": F.when(method == "decimals", decode_uint8(reply)),
+                "symbol": F.when(method == "symbol", decode_string(reply)),
             }
         )
         .withColumn("status", status)
-        .drop("words")
+        .drop("reply")
     )
 
 

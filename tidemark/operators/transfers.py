@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidemark.distributed.components import connected_components
 from tidemark.distributed.joins import Lookup
 from tidemark.distributed.newest import hashed
-from tidemark.functions.exact import magnitude
 from tidemark.operators.closes import daily_steps, token_closes
 
 
@@ -20,7 +19,7 @@ def matched_transfers(snapshots: DataFrame) -> DataFrame:
     return (
         daily_steps(token_closes(snapshots))
         .where((F.col("days") == 1) & (F.col("balance") != F.col("previous")))
-        .withColumn("amount", magnitude(F.col("change")))
+        .withColumn("amount", F.greatest("change", F.col("previous") - F.col("balance")))
         .groupBy(*hashed(keys))
         .agg(
             F.count("*").alias("changes"),

@@ -1,5 +1,7 @@
 """From the watch list and recorded replies, or from insert batches, to stored snapshots."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,13 @@ def ingest_once(spark: SparkSession, data_dir: str, output: str | None = None) -
     return store.read().select(*BUCKETED_COLUMNS)
 
 
-def ingest_daemon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest the replies as a stream until it has caught up, and return the store."""
+def ingest_daemon(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Ingest the replies as a stream, noting each run, and return the store."""
     watched = checked_watchlist(*read_inputs(spark, data_dir, *WATCH_TABLES))
     job = Ingest(spark, output or fresh_folder(spark, "store"), watched)
-    return job.catch_up(stream_input(spark, data_dir, "rpc_calls"))
+    return job.run(stream_input(spark, data_dir, "rpc_calls"), every)
 
 
 def append_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The streaming jobs, run until they have caught up with a data folder.
+"""The streaming jobs over a data folder.
 
-Given the same ``output`` again, a job takes up only the files that have arrived since.
+Each runs until it has caught up, or with ``every`` until it is stopped. Given the same ``output``
+again, a job takes up only the files that have arrived since.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.distributed.checkpoints import fresh_folder
@@ -16,65 +19,77 @@ from tidemark.streaming.reports import MoveAlerts, WeeklyReport
 
 
 def stream_latest_balances(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep the current balance of every wallet and symbol as snapshots arrive."""
     job = LatestBalances(spark, output or fresh_folder(spark, "latest-balances"))
-    return job.catch_up(stream_input(spark, data_dir, "balances"))
+    return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
-def stream_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Keep the dashboard's counts as snapshots arrive."""
     job = Dashboard(spark, output or fresh_folder(spark, "dashboard"))
-    return job.catch_up(stream_input(spark, data_dir, "balances"))
+    return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
 def stream_token_holdings(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep the total per token, each wallet counted with its newest snapshot."""
     job = TokenHoldings(spark, output or fresh_folder(spark, "token-holdings"))
-    return job.catch_up(stream_input(spark, data_dir, "balances"))
+    return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
-def stream_closes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_closes(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Keep daily and weekly closes, letting late snapshots revise past periods."""
     job = Closes(spark, output or fresh_folder(spark, "closes"))
-    return job.catch_up(stream_input(spark, data_dir, "balances"))
+    return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
-def stream_final_closes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_final_closes(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Keep daily closes that settle two days after their day ends."""
     job = SettledCloses(spark, output or fresh_folder(spark, "settled-closes"))
-    return job.catch_up(stream_input(spark, data_dir, "snapshot_batches"))
+    return job.run(stream_input(spark, data_dir, "snapshot_batches"), every)
 
 
 def stream_weekly_report(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Start the weekly report from the history and keep it current as insert batches arrive."""
     job = WeeklyReport(spark, output or fresh_folder(spark, "weekly-report"))
     job.seed(read_input(spark, data_dir, "balances"))
-    return job.catch_up(stream_input(spark, data_dir, "snapshot_batches"))
+    return job.run(stream_input(spark, data_dir, "snapshot_batches"), every)
 
 
-def stream_move_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_move_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Raise alerts on daily moves over 10%, and withdraw them if later snapshots disagree."""
     job = MoveAlerts(spark, output or fresh_folder(spark, "move-alerts"))
-    return job.catch_up(stream_input(spark, data_dir, "balances"))
+    return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
 def stream_feed_sessions(
-    spark: SparkSession, data_dir: str, schedule: Schedule = SCHEDULE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    schedule: Schedule = SCHEDULE,
 ) -> DataFrame:
     """Keep each wallet's stretches of unbroken polling."""
     job = FeedSessions(spark, output or fresh_folder(spark, "feed-sessions"), schedule.interval)
-    return job.catch_up(stream_input(spark, data_dir, "balances"))
+    return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
 def stream_endpoint_errors(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Keep each node's error rate and slowest call over sliding five-minute periods."""
     job = EndpointErrors(spark, output or fresh_folder(spark, "endpoint-errors"))
-    return job.catch_up(stream_input(spark, data_dir, "rpc_calls"))
+    return job.run(stream_input(spark, data_dir, "rpc_calls"), every)

@@ -50,8 +50,14 @@ class Schedule:
 
     def latest_overdue(self, now: datetime) -> datetime:
         """The latest due time whose grace period has passed at ``now``."""
-        deadline = in_utc(now) - GRACE
-        last = Slots(self, deadline - LONGEST_SLOT, deadline).stretches[-1]
+        return self._last_due_before(in_utc(now) - GRACE)
+
+    def current_slot(self, now: datetime) -> datetime:
+        """The latest due time at or before ``now``."""
+        return self._last_due_before(in_utc(now) + timedelta.resolution)
+
+    def _last_due_before(self, moment: datetime) -> datetime:
+        last = Slots(self, moment - LONGEST_SLOT, moment).stretches[-1]
         return last.start + (last.slots - 1) * self.interval
 
 

@@ -6,7 +6,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.schemas import INPUT_TABLES
-from tidemark.sources.tables import Table, is_table
+from tidemark.sources.tables import Table
+from tidemark.sources.versions import Versions
+
+# The input tables that are partitioned by date when this library writes them.
+DATED_BY = {"balances": "queried_at", "rpc_calls": "queried_at"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,12 +31,10 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Rows laid out like the input table ``name``.
 
-    ``path`` is plain Parquet, or a balance store or call log that this library wrote.
+    ``path`` is plain Parquet, or a table that this library wrote, such as a balance store.
     """
-    schema = INPUT_TABLES[name]
-    if is_table(spark, path):
-        return Table(spark, path, schema, dated_by="queried_at").scan()
-    return spark.read.schema(schema).parquet(path)
+    table = Table(spark, path, INPUT_TABLES[name], DATED_BY.get(name))
+    return table.scan() if table.exists else spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +46,7 @@ def stream_path(
     spark: SparkSession, path: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that are at ``path`` or arrive there, laid out like the table ``name``."""
-    if is_table(spark, path):
+    if Versions(spark, path).number:
         raise ValueError(f"{path} rewrites its files; stream from a folder that only gains files")
     parent, last = posixpath.split(path.rstrip("/"))
     # A file stream accepts a single file only in the form of a pattern.

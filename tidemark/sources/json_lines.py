@@ -4,6 +4,8 @@ Keys are the column names in order. Decimals are strings of plain digits, since
 lose places in most readers, and times are RFC 3339 instants in UTC.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType, TimestampType
@@ -14,11 +16,15 @@ from tidemark.functions.display import instant_text
 PRIVATE_COLUMNS = ("raw_balance",)
 
 
-def public_form(result: DataFrame) -> DataFrame:
-    """``result`` as it is published: no private columns, and decimals and times as text."""
-    shown = result.drop(*PRIVATE_COLUMNS)
-    return shown.select(
-        *(_published(shown[field.name], field.dataType).alias(field.name) for field in shown.schema)
+def public_form(result: DataFrame, private: Collection[str] = PRIVATE_COLUMNS) -> DataFrame:
+    """``result`` as it is published: no ``private`` columns, and decimals and times as text."""
+    by_place = result.toDF(*(f"_{place}" for place in range(len(result.columns))))
+    return by_place.select(
+        *(
+            _published(by_place[place], field.dataType).alias(field.name)
+            for place, field in enumerate(result.schema)
+            if field.name not in private
+        )
     )
 
 

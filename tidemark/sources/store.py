@@ -1,6 +1,5 @@
 """The balance store: every snapshot ever taken, partitioned by date and sorted by wallet."""
 
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +21,7 @@ LAYOUT = (
 
 
 class BalanceStore(NumberedTable):
-    """Snapshots with their day and week buckets.
-
-    ``insert`` numbers new snapshots, while ``append`` and ``replace`` keep the ids of rows that
-    come from another store. Every write fills in the buckets and fails as a whole on a null.
-    """
+    """Snapshots. Each write fills in their day and week buckets and fails as a whole on a null."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         order = ("wallet", "symbol", "queried_at")
@@ -36,12 +31,6 @@ class BalanceStore(NumberedTable):
         """Add new snapshots under lower-cased wallets. Repeated observations all stay."""
         super().insert(normalize_wallets(rows), **notes)
 
-    def revise(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame) -> None:
-        """Withdraw the snapshots whose ``keys`` are in ``scope`` and insert ``rows``, at once."""
-        dates = self.dates_of(scope)
-        kept = self.read(dates).join(scope.select(*keys), list(keys), "left_anti")
-        self.replace_numbering(kept.unionByName(rows, allowMissingColumns=True), dates)
-
     def offer_to_sql(self, name: str = SQL_NAME) -> None:
         """Make the rows stored so far available to ``spark.sql`` as a temporary view."""
         self.scan().drop(*ORIGIN).createOrReplaceTempView(name)

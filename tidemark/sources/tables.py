@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Plain Parquet has no transactions, and overwriting a folder loses it if the job stops midway.
-So each write goes to a new subfolder, and a small numbered version file, published last, lists
-the subfolders that make up the table::
+So Spark writes each change to a new subfolder, and a small version file, published last, lists
+the folders that make up the table::
 
     <table>/write=<name>/snapshot_date=2026-01-07/part-*.parquet
     <table>/_versions/12.json
@@ -10,12 +10,9 @@ the subfolders that make up the table::
 A table has one writer at a time and any number of readers.
 """
 
-import json
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +20,14 @@ from pyspark.sql.types import StructType
 
 from tidemark.distributed.ordering import ROW_BITS
 from tidemark.functions.periods import utc_date
-from tidemark.sources.files import Folder
+from tidemark.sources.versions import WRITE, Versions
 
 DATE = "snapshot_date"
-# A long-running writer keeps what it has replaced for this many versions, for slow readers.
-RETAINED_VERSIONS = 10
 LAST_ID = "last_id"
 ID_LANES = 2**20
 
-
-def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a ``Table`` has been written at ``path``."""
-    return Folder(spark, path).holds(_version_file(1))
+# ISO dates; None stands for all of a table.
+Dates = Collection[str] | None
 
 
 class Table:
@@ -54,82 +47,76 @@ class Table:
         sorted_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
+        self.path = path.rstrip("/")
         self.dated_by = dated_by
         self.sorted_by = tuple(sorted_by)
+        self.versions = Versions(spark, self.path)
         self._ddl = schema
-        self._folder = Folder(spark, path)
-        self.version = self._newest_version()
-        state = self._read_state()
-        self.notes: dict[str, Any] = state.get("notes", {})
-        self._dates_by_write: dict[str, list[str]] = state.get("writes", {})
-        self._own_writes_last_used: dict[str, int] = {}
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self._ddl)
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, was ever committed."""
-        return self.version > 0
+        return self.versions.number > 0
 
     @property
-    def path(self) -> str:
-        """The table's folder."""
-        return self._folder.path
-
-    @cached_property
-    def schema(self) -> StructType:
-        """The declared columns."""
-        return StructType.fromDDL(self._ddl)
+    def notes(self) -> Mapping[str, Any]:
+        """The notes of all commits so far; the last value of each counts."""
+        return self.versions.notes
 
     @property
     def dates(self) -> set[str]:
-        """The ISO dates that hold rows."""
-        return {date for dates in self._dates_by_write.values() for date in dates}
+        """The dates that hold rows."""
+        return set(map(_date_of, self.versions.folders)) if self.dated_by else set()
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The rows, optionally only those of some ISO ``dates``."""
+    def read(self, dates: Dates = None) -> DataFrame:
+        """The rows, optionally only those of some ``dates``."""
         return self.scan(dates).drop(DATE)
 
-    def scan(self, dates: Collection[str] | None = None) -> DataFrame:
+    def scan(self, dates: Dates = None) -> DataFrame:
         """Like ``read``, with the partition column, which lets time filters skip folders."""
-        return self._scan_writes(self._dates_by_write, dates).drop("file")
+        return self._load(self._folders_of(dates)).drop(WRITE, "file")
 
     def row_locations(self) -> DataFrame:
         """Like ``scan``, with the path of each row's data ``file``."""
-        return self._scan_writes(self._dates_by_write)
+        return self._load(self.versions.folders).drop(WRITE)
 
-    def dates_of(self, rows: DataFrame) -> set[str] | None:
-        """The stored dates that ``rows`` can affect; None, meaning all, for an undated table."""
-        if self.dated_by is None:
+    def dates_of(self, rows: DataFrame) -> Dates:
+        """The dates on which ``rows`` can meet stored rows."""
+        if self.dated_by is None or not self.versions.folders:
             return None
-        if not self._dates_by_write:
-            return set()
         dates = rows.select(utc_date(F.col(self.dated_by)).cast("string")).distinct()
         return {date for (date,) in dates.collect()}
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``, leaving every stored file as it is."""
-        self.replace(rows, dates=(), **notes)
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Add the ``rows`` whose ``keys`` are not stored yet, so that repeating it is harmless."""
-        self.append(self.unseen(rows, keys), **notes)
-
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``keys`` are not stored. Equal keys must fall on the same date."""
-        if not self._dates_by_write:
+        if not self.versions.folders:
             return rows
         return rows.join(self.read(self.dates_of(rows)).select(*keys), list(keys), "left_anti")
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None, **notes: Any
-    ) -> None:
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows``, leaving every stored file as it is."""
+        self._change(rows, [], notes)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the ``unseen`` rows, so that repeating it is harmless."""
+        self.append(self.unseen(rows, keys))
+
+    def replace(self, rows: DataFrame, dates: Dates = None, **notes: Any) -> None:
+        """Put ``rows`` in place of the whole table, or of what it holds for ``dates``."""
+        self._change(rows, self._folders_of(dates), notes)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their ``keys``.
 
         If ``scope`` is given, it holds the keys to clear instead, so a key can lose its rows.
         """
-        scope = rows if scope is None else scope
-        dates = self.dates_of(scope)
-        kept = self.read(dates).join(scope.select(*keys), list(keys), "left_anti")
-        self.replace(kept.unionByName(self._conform(rows)), dates, **notes)
+        kept, folders = self._without(rows if scope is None else scope, keys)
+        self._change(kept.unionByName(self._conform(rows)), folders, {})
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
@@ -138,10 +125,6 @@ class Table:
         dates = self.dates_of(rows)
         self.replace(combine(self.read(dates).unionByName(self._conform(rows))), dates, **notes)
 
-    def replace(self, rows: DataFrame, dates: Collection[str] | None = None, **notes: Any) -> None:
-        """Put ``rows`` in place of the whole table, or of what it holds for ``dates``."""
-        self._commit(self._write(self._lay_out(self._conform(rows))), dates, notes)
-
     def regroup_files(self, files_by_date: Mapping[str, int]) -> None:
         """Rewrite some dates, each into at most the given number of sorted files."""
         wanted = F.create_map(*(F.lit(part) for pair in files_by_date.items() for part in pair))
@@ -151,21 +134,21 @@ class Table:
             .repartition(sum(files_by_date.values()), DATE, file_number)
             .sortWithinPartitions(DATE, *self.sorted_by)
         )
-        self._commit(self._write(regrouped), files_by_date, {})
-
-    def obsolete_folders(self) -> list[str]:
-        """Data folders that this version does not use: replaced ones and unfinished writes.
-
-        They can be deleted once no job is writing the table or reading an older version.
-        """
-        obsolete = []
-        for name in self._folder.entries(".") if self.exists else ():
-            if name in self._dates_by_write:
-                replaced = set(self._dates_in(name)) - set(self._dates_by_write[name])
-                obsolete += [f"{name}/{DATE}={date}" for date in replaced]
-            elif name.startswith("write="):
-                obsolete.append(name)
-        return [f"{self.path}/{folder}" for folder in sorted(obsolete)]
+        self.versions.commit(self._write(regrouped), self._folders_of(files_by_date), {})
+
+    def _change(self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]) -> None:
+        self.versions.commit(self._write(self._lay_out(self._conform(rows))), replaced, notes)
+
+    def _without(self, scope: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """The folders to rewrite in order to clear the keys of ``scope``, and their other rows."""
+        folders = self._folders_of(self.dates_of(scope))
+        cleared = scope.select(*keys)
+        if self.dated_by and folders:
+            folder = F.format_string(f"{WRITE}=%s/{DATE}=%s", WRITE, F.col(DATE).cast("string"))
+            hits = self._load(folders).join(cleared, list(keys), "left_semi")
+            folders = [name for (name,) in hits.select(folder).distinct().collect()]
+        stored = self._load(folders).select(*self.schema.names)
+        return stored.join(cleared, list(keys), "left_anti"), folders
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -177,117 +160,71 @@ class Table:
         dated = rows.withColumn(DATE, utc_date(F.col(self.dated_by)))
         return dated.hint("rebalance", DATE).sortWithinPartitions(DATE, *self.sorted_by)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write a subfolder that no version lists yet. Return its name with the dates in it."""
-        name = f"write={uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=DATE if self.dated_by else None)
-        return {name: self._dates_in(name)}
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write folders that no version lists yet, and return them."""
+        write = self.versions.new_write()
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=DATE if self.dated_by else None)
+        return self.versions.partitions_of(write) if self.dated_by else [write]
 
-    def _dates_in(self, write: str) -> list[str]:
-        entries = (entry.partition("=") for entry in self._folder.entries(write))
-        return sorted(date for column, _, date in entries if column == DATE)
-
-    def _commit(
-        self, written: dict[str, list[str]], replaced: Collection[str] | None, notes: dict[str, Any]
-    ) -> None:
-        earlier = {} if replaced is None else self._dates_by_write
-        kept = {name: sorted(set(dates) - set(replaced)) for name, dates in earlier.items()}
-        writes = {
-            name: dates for name, dates in (kept | written).items() if dates or not self.dated_by
-        }
-        state = {"writes": writes, "notes": self.notes | notes}
-        self._folder.publish_text(_version_file(self.version + 1), json.dumps(state))
-        self.version += 1
-        self._dates_by_write, self.notes = writes, state["notes"]
-        self._own_writes_last_used |= dict.fromkeys(written, self.version)
-        self._remove_own_replaced_writes()
-
-    def _remove_own_replaced_writes(self) -> None:
-        for name, last_used in list(self._own_writes_last_used.items()):
-            if name in self._dates_by_write:
-                self._own_writes_last_used[name] = self.version
-            elif self.version - last_used > RETAINED_VERSIONS:
-                self._folder.remove(name)
-                del self._own_writes_last_used[name]
-
-    def _scan_writes(
-        self, writes: dict[str, list[str]], dates: Collection[str] | None = None
-    ) -> DataFrame:
-        if self.dated_by is None:
-            layout, folders = self._ddl, list(writes)
-        else:
-            layout = f"{self._ddl}, {DATE} date"
-            folders = [
-                f"{name}/{DATE}={date}"
-                for name, stored in writes.items()
-                for date in stored
-                if dates is None or date in dates
-            ]
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        layout = f"{self._ddl}, {WRITE} string" + (f", {DATE} date" if self.dated_by else "")
         if not folders:
             return no_rows(self.spark, f"{layout}, file string")
-        reader = self.spark.read.schema(f"{layout}, write string").option("basePath", self.path)
+        reader = self.spark.read.schema(layout).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.withColumn("file", F.col("_metadata.file_path")).drop("write")
+        return rows.withColumn("file", F.col("_metadata.file_path"))
 
-    def _read_state(self) -> dict[str, Any]:
-        if not self.exists:
-            return {}
-        return json.loads(self._folder.read_text(_version_file(self.version)))
+    def _folders_of(self, dates: Dates) -> list[str]:
+        return [name for name in self.versions.folders if dates is None or _date_of(name) in dates]
 
-    def _newest_version(self) -> int:
-        """Versions count up from 1 without gaps, so a few probes find the last."""
 
-        def is_missing(version: int) -> bool:
-            return not self._folder.holds(_version_file(version))
+class NumberedTable(Table):
+    """A table whose first column is a unique id.
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_missing)
+    ``insert`` and ``upsert`` give new rows ids above all earlier ones. ``append`` and ``replace``
+    store rows with the ids they bring.
+    """
 
+    def insert(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows``, which have no ids yet."""
+        self._change_numbering(rows.withColumn(self._id, F.lit(None)), [], notes)
 
-class NumberedTable(Table):
-    """A table whose first column is a unique id that rises from one insert to the next."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> None:
+        kept, folders = self._without(rows if scope is None else scope, keys)
+        unnumbered = self._conform(rows.withColumn(self._id, F.lit(None)))
+        self._change_numbering(kept.unionByName(unnumbered), folders, {})
 
-    def insert(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``, giving each a new id."""
-        self.replace_numbering(rows, dates=(), **notes)
+    def keep_only(self, rows: DataFrame, dates: Dates) -> None:
+        """Reduce ``dates`` to some of their own ``rows``. The ids of the others are not reused."""
+        self.replace(rows, dates, **{LAST_ID: self._last_id()})
 
-    def replace(self, rows: DataFrame, dates: Collection[str] | None = None, **notes: Any) -> None:
-        """Store rows with the ids they bring. The next insert looks up where to go on."""
-        super().replace(rows, dates, **{LAST_ID: None, **notes})
+    @property
+    def _id(self) -> str:
+        return self.schema.names[0]
 
-    def rewrite(self, rows: DataFrame, dates: Collection[str]) -> None:
-        """Replace ``dates`` by some of their own rows. Ids of the dropped rows are not reused."""
-        super().replace(rows, dates, **{LAST_ID: self._last_id()})
+    def _change(self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]) -> None:
+        super()._change(rows, replaced, {LAST_ID: None, **notes})
 
-    def replace_numbering(
-        self, rows: DataFrame, dates: Collection[str] | None, **notes: Any
+    def _change_numbering(
+        self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]
     ) -> None:
-        """Like ``replace``, giving a new id to each row that has none.
-
-        Tasks number their rows independently, in interleaved lanes, so ids have gaps.
-        """
-        name = self.schema.names[0]
+        """The writing tasks number their rows independently, in interleaved lanes."""
         last_id = self._last_id()
-        if name not in rows.columns:
-            rows = rows.withColumn(name, F.lit(None))
         task = F.spark_partition_id()
         lane = F.when(task < ID_LANES, task).otherwise(F.raise_error("too many writing tasks"))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
         new_id = row_in_task * ID_LANES + lane + (last_id + 1)
         arranged = self._lay_out(self._conform(rows))
-        written = self._write(arranged.withColumn(name, F.coalesce(name, new_id)))
-        last_id = max(last_id, self._highest_id(self._scan_writes(written)))
-        self._commit(written, dates, {LAST_ID: last_id, **notes})
+        written = self._write(arranged.withColumn(self._id, F.coalesce(self._id, new_id)))
+        last_id = max(last_id, self._highest_id(written))
+        self.versions.commit(written, replaced, {LAST_ID: last_id, **notes})
 
     def _last_id(self) -> int:
-        if self.notes.get(LAST_ID) is not None:
-            return self.notes[LAST_ID]
-        return self._highest_id(self.read()) if self.exists else 0
+        noted = self.notes.get(LAST_ID)
+        return self._highest_id(self.versions.folders) if noted is None else noted
 
-    def _highest_id(self, rows: DataFrame) -> int:
-        return rows.agg(F.max(self.schema.names[0])).first()[0] or 0
+    def _highest_id(self, folders: Sequence[str]) -> int:
+        return (self._load(folders).agg(F.max(self._id)).first()[0] or 0) if folders else 0
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -297,5 +234,5 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version}.json"
+def _date_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -5,6 +5,8 @@ therefore used only where the state is bounded by the number of series. State th
 lives in dated tables, of which a batch reads and rewrites only the dates it touches.
 """
 
+import signal
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -60,9 +62,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: timedelta | None = None) -> DataFrame:
+        """Like ``start``, but wait until the job ends or is stopped, and return the result."""
+        await_stop(self.start(stream, every))
         return self.result()
 
     def table(self, name: str, schema: str, dated_by: str | None = None) -> Table:
@@ -70,6 +72,17 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, dated_by)
 
 
+def await_stop(query: StreamingQuery) -> None:
+    """Wait for a stream to end. SIGINT or SIGTERM ends it as soon as its current batch is done."""
+    with _stop_signals() as stop_requested:
+        while not stop_requested.is_set() and not query.awaitTermination(1):
+            pass
+    progress = query.lastProgress
+    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == progress:
+        query.awaitTermination(1)
+    query.stop()
+
+
 def merge_once(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
@@ -88,3 +101,19 @@ def first_deliveries(batch: DataFrame, ledger: Table, id_column: str) -> Iterato
     with cached(ledger.unseen(batch.distinct(), [id_column])) as fresh:
         yield fresh
         ledger.append(fresh)
+
+
+@contextmanager
+def _stop_signals() -> Iterator[threading.Event]:
+    """An event that the first stop signal sets. Only the main thread can listen for them."""
+    requested = threading.Event()
+    is_main = threading.current_thread() is threading.main_thread()
+    handlers = {
+        number: signal.signal(number, lambda *_: requested.set())
+        for number in ((signal.SIGINT, signal.SIGTERM) if is_main else ())
+    }
+    try:
+        yield requested
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

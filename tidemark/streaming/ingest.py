@@ -1,9 +1,12 @@
 """Continuous ingestion: from a stream of contract replies to stored snapshots."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import cached
+from tidemark.functions.periods import EPOCH
 from tidemark.jobs import ingest
 from tidemark.jobs.runs import RunLog
 from tidemark.operators.polls import POLL, assemble_snapshots, best_replies, merge_replies
@@ -43,12 +46,12 @@ class Ingest(StreamJob):
             self.replies.upsert(replies, POLL)
             polls = assemble_snapshots(replies, self.watchlist)
             self.lost_polls.upsert(ingest.lost_polls(polls), POLL, scope=replies)
-            self.store.revise(
+            self.store.upsert(
                 ingest.complete_polls(polls),
                 ingest.POLL_IDENTITY,
                 scope=polls.withColumns(ingest.poll_origin()),
             )
-            self._record_runs(self.replies.read(self.replies.dates_of(replies)))
+            self._record_runs(replies)
 
     def result(self) -> DataFrame:
         return self.store.read().select(*schemas.BUCKETED_COLUMNS)
@@ -62,5 +65,10 @@ class Ingest(StreamJob):
         return merge_replies(stored.join(arrived, list(POLL), "left_semi").unionByName(arrived))
 
     def _record_runs(self, replies: DataFrame) -> None:
+        """Work out again the runs that ``replies`` belong to, from all their polls so far."""
+        runs = replies.select(F.unix_micros("run_at")).distinct().collect()
+        starts = [EPOCH + timedelta(microseconds=start) for (start,) in runs]
+        polls = self.replies.read({start.date().isoformat() for start in starts})
         is_ok = F.col("raw_balance").isNotNull() & F.col("symbol").isNotNull()
-        self.runs.record(replies.withColumn("ok", is_ok), self.watchlist)
+        successes = polls.where(F.col("run_at").isin(starts)).withColumn("ok", is_ok)
+        self.runs.record(successes, self.watchlist)

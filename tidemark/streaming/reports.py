@@ -88,7 +88,7 @@ class MoveAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.closes.merge(batch, _daily_closes)
-        affected = _with_adjacent(self.closes.dates_of(batch), days=1)
+        affected = _with_adjacent(set(self.closes.dates_of(batch) or ()), days=1)
         compared = self.closes.read(_with_adjacent(affected, days=-1))
         is_affected = utc_date(F.col("day")).cast("string").isin(sorted(affected))
         self.alerts.replace(close_alerts(compared).where(is_affected), affected)
