@@ -31,6 +31,14 @@ def only(rows: DataFrame) -> Record:
     return record
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark settled on while computing the rows."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    if "isFinalPlan=false" in plan.toString():
+        rows.toArrow()
+    return plan.toString().partition("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, data_dir: str) -> list[Record]:
     """The result of a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as database:

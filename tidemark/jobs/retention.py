@@ -1,7 +1,7 @@
 """Retention: dropping or thinning old snapshots.
 
 The result is committed at once, so a stop midway loses nothing. Files of earlier versions are not
-deleted here; ``Table.obsolete_folders`` lists them.
+deleted here; ``Versions.obsolete_folders`` lists them.
 """
 
 import logging
@@ -34,7 +34,7 @@ def purge_in_place(store: BalanceStore, now: datetime, days: int = RETENTION_DAY
     cutoff = _cutoff(now, days)
     dates = _dates_up_to(store, cutoff)
     old = store.read(dates)
-    store.rewrite(during(old, start=cutoff), dates)
+    store.keep_only(during(old, start=cutoff), dates)
     return _reported(during(old, end=cutoff).count(), cutoff)
 
 
@@ -52,7 +52,7 @@ def downsample_in_place(store: BalanceStore, now: datetime, days: int = RETENTIO
     cutoff = _cutoff(now, days)
     dates = _dates_up_to(store, cutoff)
     old = store.read(dates)
-    store.rewrite(thinned(old, cutoff), dates)
+    store.keep_only(thinned(old, cutoff), dates)
     return _reported(old.count() - store.read(dates).count(), cutoff)
 
 

@@ -46,10 +46,11 @@ def assign_segments(shares: DataFrame, model: KMeansModel) -> DataFrame:
 def wallet_segments(snapshots: DataFrame, model_path: str) -> DataFrame:
     """Learn the segments, save the model at the new ``model_path`` and assign every wallet.
 
-    ``KMeansModel.load`` and ``assign_segments`` place later wallets in the same segments.
+    ``KMeansModel.load`` and ``assign_segments`` place later wallets in the same segments. If all
+    wallets behave alike there is nothing to learn: they get segment 0 and no model is saved.
     """
     shares = checkpoint(move_shares(snapshots))
-    if shares.isEmpty():
+    if shares.select(*SHARES).distinct().limit(2).count() < 2:
         return shares.withColumn("segment", F.lit(0))
     model = fit_segments(shares)
     model.save(model_path)
