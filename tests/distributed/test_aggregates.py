@@ -35,8 +35,9 @@ def test_numbers_are_picked_without_sorting(frames):
     assert "Sort" not in plan
 
 
-@pytest.mark.parametrize("accuracy", [50, 10_000])
-def test_quantiles_are_exact_however_rough_the_sketch(frames, many_partitions, accuracy):
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_quantiles_are_exact_across_slices(frames, many_partitions, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
     random = Random(0)
     groups = {
         "spread": [Decimal(random.randrange(10**9)) for _ in range(5001)],
@@ -44,10 +45,10 @@ def test_quantiles_are_exact_however_rough_the_sketch(frames, many_partitions, a
         "mostly one value": [Decimal(random.choice([5, 5, 5, n])) for n in range(1000)],
         "single": [Decimal(3)],
     }
-    rows = [(key, value) for key, group in groups.items() for value in group]
-    frame = frames.of("key string, value decimal(37,18)", random.sample(rows, len(rows)))
+    rows = [(key, *member) for key, group in groups.items() for member in enumerate(group)]
+    frame = frames.of("key string, n int, value decimal(37,18)", random.sample(rows, len(rows)))
 
-    found = records(exact_quantiles(frame, ["key"], "value", FRACTIONS, accuracy))
+    found = records(exact_quantiles(frame, ["key"], "value", FRACTIONS, spread_by="n"))
 
     assert len(found) == len(groups)
     for row in found:

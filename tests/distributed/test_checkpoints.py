@@ -17,7 +17,7 @@ def session_without_checkpoints(master, settings):
 def test_fresh_folders_differ_and_lie_in_the_shared_folder(spark):
     first, second = fresh_folder(spark, "work"), fresh_folder(spark, "work")
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first.startswith(shared_folder(spark))
 
 
 def test_the_folder_named_by_the_session_is_used():

@@ -15,7 +15,8 @@ def facts(frames):
 
 @pytest.fixture
 def lookup(frames):
-    return Lookup(frames.of("key string, note string", [("hot", "x" * 2000), ("cold", None)]), ["key"])
+    notes = frames.of("key string, note string", [("hot", "x" * 2000), ("cold", None)])
+    return Lookup(notes, ["key"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -35,7 +36,7 @@ def test_salting_spreads_a_hot_key(facts, lookup, no_broadcast, many_partitions)
     assert max(values(joined.groupBy("task").count(), "count")) < 400 / 3
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("10485760b", 10 << 20), ("2MB", 2 << 20)])
+@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("4096b", 4096), ("2MB", 2 << 20)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, configure, setting, size):
     configure(LIMIT, setting)
     assert broadcast_limit(spark) == size

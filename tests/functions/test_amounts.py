@@ -19,7 +19,8 @@ SCALINGS = [
     ("999999999999999999", 6, "999999999999.999999"),
     ("9" * 37, 18, LARGEST),
 ]
-UNREADABLE = [("", 2), ("0x1f", 2), (" 1", 2), ("1\n", 2), ("-1", 2), ("１", 2), ("1", 256), ("1", -1)]
+# Deliberately corrupted amounts, made up for the tests.
+UNREADABLE = [(raw, 2) for raw in ("", "0x1f", " 1", "1\n", "-1", "１")] + [("1", 256), ("1", -1)]
 
 
 @pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "lenient"])

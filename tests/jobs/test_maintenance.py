@@ -8,10 +8,11 @@ from tests.compare import assert_same, records, values
 from tests.faults import stopped_before_commit
 from tests.rows import ALICE, BOB, GOLD, LARGEST, SILVER, SMALLEST, TICK, day, series, snapshot
 from tidemark.jobs import migration, retention
-from tidemark.jobs.compaction import compact
+from tidemark.jobs.compaction import CROWDED_FOLDERS, compact, compact_if_crowded
 from tidemark.sources.inputs import read_path
 from tidemark.sources.schemas import BALANCE_COLUMNS
 from tidemark.sources.store import BalanceStore
+from tidemark.sources.tables import Table
 
 
 @pytest.fixture
@@ -72,6 +73,18 @@ def test_a_large_date_is_compacted_into_several_files(frames, reopen):
     assert reopen().read().count() == 200
 
 
+def test_a_date_is_compacted_by_itself_once_it_is_crowded(spark, frames, folder):
+    table = Table(spark, folder, "at timestamp", dated_by="at")
+    row = frames.of("at timestamp", [(day(0),)])
+    counts = []
+    for _ in range(CROWDED_FOLDERS):
+        table.append(row)
+        compact_if_crowded(table)
+        counts += table.dates.values()
+    assert counts == [*range(1, CROWDED_FOLDERS), 1]
+    assert table.read().count() == CROWDED_FOLDERS
+
+
 def test_an_upgrade_is_whole_or_absent_and_happens_once(spark, frames, folder, reopen):
     rows = [old_row(0, " -1.5e1", wallet=ALICE.upper()), old_row(1, "1,5"), old_row(2, "1e19")]
     legacy = frames.of("legacy_balances", rows)

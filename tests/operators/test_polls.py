@@ -19,7 +19,8 @@ def test_each_poll_gives_a_snapshot_or_a_reason(frames):
         ({"token_address": SILVER}, Decimal("1.5"), "unwatched"),
     ]
     calls = [row for n, case in enumerate(cases) for row in poll(queried_at=day(n), **case[0])]
-    found = polls.assemble_snapshots(polls.best_replies(frames.calls(calls)), frames.watchlist(ALICE))
+    replies = polls.best_replies(frames.calls(calls))
+    found = polls.assemble_snapshots(replies, frames.watchlist(ALICE))
     assert values(found, "queried_at", "balance", "reason") == [
         (day(n), balance, reason) for n, (_, balance, reason) in enumerate(cases)
     ]

@@ -9,7 +9,7 @@ from tests.faults import stopped_before_commit
 from tests.rows import ALICE, LARGEST, day, series, snapshot
 from tidemark.operators.history import during
 from tidemark.sources.inputs import read_path, stream_path
-from tidemark.sources.store import BalanceStore
+from tidemark.sources.store import BalanceStore, offer_to_sql
 from tidemark.sources.tables import Table
 from tidemark.sources.versions import RETAINED_VERSIONS
 
@@ -80,10 +80,11 @@ def test_the_store_keeps_every_digit_and_fills_in_the_rest(spark, frames, folder
     row = snapshot(9.5, LARGEST, wallet=ALICE.upper(), raw_balance=str(2**256 - 1))
     BalanceStore(spark, folder).insert(frames.snapshots([row]))
 
-    BalanceStore(spark, folder).offer_to_sql()
+    offer_to_sql(BalanceStore(spark, folder).scan())
     stored = only(spark.sql("SELECT * FROM token_balances"))
     assert (stored["balance"], stored["raw_balance"]) == (Decimal(LARGEST), row["raw_balance"])
-    assert (stored["wallet"], stored["day_bucket"], stored["week_bucket"]) == (ALICE, day(9), day(7))
+    assert (stored["day_bucket"], stored["week_bucket"]) == (day(9), day(7))
+    assert stored["wallet"] == ALICE
 
 
 def test_new_ids_are_unique_and_above_all_earlier_ones(spark, frames, folder, many_partitions):
@@ -97,8 +98,9 @@ def test_new_ids_are_unique_and_above_all_earlier_ones(spark, frames, folder, ma
 
 
 def test_a_null_fails_the_whole_write(spark, frames, folder):
+    snapshots = frames.snapshots([snapshot(0), snapshot(1, symbol=None)])
     with pytest.raises(PySparkException, match="a snapshot has no symbol"):
-        BalanceStore(spark, folder).insert(frames.snapshots([snapshot(0), snapshot(1, symbol=None)]))
+        BalanceStore(spark, folder).insert(snapshots)
     assert not BalanceStore(spark, folder).exists
 
 

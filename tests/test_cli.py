@@ -42,7 +42,7 @@ def test_the_exit_status_tells_whether_all_entries_are_valid(cli, frames, data_d
     assert "endpoints: 1 valid, 0 bad" in cli("validate-config", "--data", data_dir)
     frames.deliver(table_path(data_dir, "watch_wallets"), "watch_wallets", [(9, "typo")])
     printed = cli("validate-config", "--data", data_dir, status=1)
-    assert "wallets: 1 valid, 1 bad (the first is entry 9)" in printed
+    assert "wallets: 1 valid, 1 bad; bad address in 1, first in entry 9" in printed
 
 
 def test_a_list_without_a_valid_entry_is_an_error(cli, tmp_path, folder):

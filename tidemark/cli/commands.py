@@ -20,7 +20,8 @@ from tidemark.sources.database import DatabaseTable
 from tidemark.sources.inputs import read_inputs, read_path, table_path
 from tidemark.sources.json_lines import export_json, public_form
 from tidemark.sources.nodes import json_rpc_transport
-from tidemark.sources.store import BalanceStore
+from tidemark.sources.schemas import CONFIG_TABLES
+from tidemark.sources.store import BalanceStore, offer_to_sql
 from tidemark.sources.versions import Versions
 from tidemark.streaming.base import await_stop
 
@@ -37,6 +38,8 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
         raise ValueError(f"{arguments.name} does not take --{unknown[0]}")
     if "now" in accepted:
         options["now"] = _now(arguments)
+    if "start" in accepted and arguments.start is None:
+        raise ValueError(f"{arguments.name} needs the --start of the audit")
     if "schedule" in accepted:
         if arguments.interval is None:
             raise ValueError(f"{arguments.name} needs the --interval of the polling runs")
@@ -46,7 +49,7 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
 
 def sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a Spark SQL statement over a store, which it knows as token_balances."""
-    _existing_store(spark, arguments).offer_to_sql()
+    offer_to_sql(read_path(spark, arguments.store, "balances"))
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -58,9 +61,7 @@ def import_config(spark: SparkSession, arguments: Namespace) -> None:
 
 def validate_config(spark: SparkSession, arguments: Namespace) -> int:
     """Check the wallets, tokens and nodes. The exit status is 1 unless all are valid."""
-    wallets, tokens, endpoints = read_inputs(
-        spark, arguments.data, "watch_wallets", "watch_tokens", "rpc_endpoints"
-    )
+    wallets, tokens, endpoints = read_inputs(spark, arguments.data, *CONFIG_TABLES)
     reports = report_lists(wallets=wallets, tokens=tokens, endpoints=endpoints)
     print(*reports, sep="\n")
     return 0 if all(report.is_clean for report in reports) else 1

@@ -16,12 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     that all of its executors can reach.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if named is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tidemark-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-SALTS = 16
+MAX_SALTS = 32
+# Salting copies the lookup once per salt, up to this much for each task of the join.
+COPIED_BYTES_PER_TASK = 32 * 2**20
 FIELD_OVERHEAD_BYTES = 16
 
 
@@ -17,8 +19,9 @@ class Lookup:
     """The side of a join that has few rows per key, while the other side may have very many.
 
     The rows are measured once. Within ``spark.sql.autoBroadcastJoinThreshold`` they are
-    broadcast. Beyond it the join is salted, in a shape that adaptive execution can split further.
-    Measuring computes the rows, so checkpoint them first if they are costly.
+    broadcast. Beyond it both sides are shuffled with as many salts as the size allows, and adaptive
+    execution splits whatever is still skewed. Measuring computes the rows, so checkpoint them
+    first if they are costly.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -47,8 +50,10 @@ class Lookup:
         """
         if self.size <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(MAX_SALTS, 1 + tasks * COPIED_BYTES_PER_TASK // max(self.size, 1))
+        salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 

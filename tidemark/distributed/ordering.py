@@ -32,6 +32,22 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return placed.withColumn(SLICE, F.shiftright(PLACE, ROW_BITS))
 
 
+def spans(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where each key lies in the result of ``sliced``, as one row per key and slice.
+
+    A span has ``rows`` places from ``first_place`` on. The key has ``rows_before`` it, and
+    ``count`` rows in all.
+    """
+    key = Window.partitionBy(*keys)
+    return (
+        placed.groupBy(*keys, SLICE)
+        .agg(F.min(PLACE).alias("first_place"), F.count("*").alias("rows"))
+        .withColumn("rows_before", F.sum("rows").over(key.orderBy(SLICE)) - F.col("rows"))
+        .withColumn("count", F.sum("rows").over(key))
+        .drop(SLICE)
+    )
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,15 +1,15 @@
-"""Exact quantiles of large groups, without sorting the groups."""
+"""Exact quantiles of groups of any size."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
+from tidemark.distributed.ordering import PLACE, sliced, spans
+from tidemark.functions.periods import quotient
 
 
 def exact_quantiles(
@@ -17,53 +17,30 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, Fraction],
-    accuracy: int = 10_000,
+    spread_by: str,
 ) -> DataFrame:
     """Per key, the ``count`` n of values and for each named fraction q the value at rank ⌈q·n⌉.
 
-    A sketch first brackets each quantile. The values outside the brackets then collapse into a
-    few counts, and only the distinct values inside, a few in every ``accuracy``, are ranked.
-    Keys and values must not be null.
+    The values are sorted across the cluster, with ``spread_by`` keeping equal ones from piling up
+    in one task. Counting the slices then tells the place of each wanted rank.
     """
-    values = checkpoint(
-        rows.select(*keys, value, F.col(value).cast("double").alias("rough"))
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    brackets = Lookup(checkpoint(_brackets(values, keys, fractions, accuracy)), keys)
-    rough, edges = F.col("rough"), F.col("edges")
-    bounds = [(edges[2 * place], edges[2 * place + 1]) for place in range(len(fractions))]
-    inside = reduce(operator.or_, (rough.between(low, high) for low, high in bounds))
-    brackets_below = reduce(operator.add, ((rough > high).cast("int") for _, high in bounds))
-    steps = (
-        brackets.join(values, spread_by="row")
-        .groupBy(*keys, brackets_below.alias("gap"), F.when(inside, F.col(value)).alias("exact"))
-        .agg(F.count("*").alias("copies"), F.max(value).alias("highest"))
-    )
-    group = Window.partitionBy(*keys)
-    ranked = steps.withColumns(
-        {
-            "rank": F.sum("copies").over(group.orderBy("highest")),
-            "count": F.sum("copies").over(group),
-        }
-    )
-    reached = {
-        name: F.col("rank") * fraction.denominator >= F.col("count") * fraction.numerator
+    narrow = rows.select(*keys, value, F.hash(spread_by).alias("tie_break"))
+    placed = sliced(narrow, keys, [value, "tie_break"])
+    ranks = (
+        F.struct(F.lit(name).alias("quantile"), _rank(fraction).alias("rank"))
         for name, fraction in fractions.items()
-    }
-    return ranked.groupBy(*keys, "count").agg(
-        *(F.min(F.when(test, F.col("highest"))).alias(name) for name, test in reached.items())
     )
+    into_span = F.col("rank") - F.col("rows_before")
+    wanted = (
+        spans(placed, keys)
+        .select("*", F.inline(F.array(*ranks)))
+        .where(into_span.between(1, F.col("rows")))
+        .select("quantile", "count", (F.col("first_place") + into_span - 1).alias(PLACE))
+    )
+    picks = (F.max(F.when(F.col("quantile") == name, F.col(value))) for name in fractions)
+    found = Lookup(checkpoint(wanted), [PLACE]).join(placed, spread_by=PLACE)
+    return found.groupBy(*keys, "count").agg(*picks).toDF(*keys, "count", *fractions)
 
 
-def _brackets(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fraction], accuracy: int
-) -> DataFrame:
-    """Per key, a lower and an upper ``edges`` entry for each fraction."""
-    # The sketch misses a rank by at most n / accuracy; the rest of the margin covers rounding.
-    margin = 4 / accuracy
-    probes = [
-        min(max(float(fraction) + side * margin, 0.0), 1.0)
-        for fraction in fractions.values()
-        for side in (-1, 1)
-    ]
-    return values.groupBy(*keys).agg(F.percentile_approx("rough", probes, accuracy).alias("edges"))
+def _rank(fraction: Fraction) -> Column:
+    return quotient(F.col("count") * fraction.numerator - 1, fraction.denominator) + 1

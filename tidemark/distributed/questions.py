@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
-from tidemark.distributed.ordering import PLACE, SLICE, Order, sliced
+from tidemark.distributed.ordering import PLACE, Order, sliced, spans
 
 UNLIMITED = 2**63 - 1
 PAGE_BITS = 5
@@ -53,17 +53,11 @@ class Questions:
 
     def _claims(self, placed: DataFrame) -> DataFrame:
         """One row per request and page that holds a part of its answer."""
-        so_far = Window.partitionBy("question").orderBy("first_place")
-        spans = (
-            placed.groupBy("question", SLICE)
-            .agg(F.min(PLACE).alias("first_place"), F.count("*").alias("rows"))
-            .withColumn("rows_before", F.sum("rows").over(so_far) - F.col("rows"))
-            .join(self.distinct, "question")
-        )
+        answers = spans(placed, ["question"]).join(self.distinct, "question")
         taken = F.least(F.col("rows"), F.col("limit") - F.col("rows_before"))
         pages = F.sequence(*(F.shiftright(end, PAGE_BITS) for end in ("first_place", "last_place")))
         return (
-            Lookup(checkpoint(spans), self._keys)
+            Lookup(checkpoint(answers), self._keys)
             .join(self._requests, spread_by=self._id)
             .where(taken > 0)
             .withColumn("last_place", F.col("first_place") + taken - 1)

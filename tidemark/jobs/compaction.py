@@ -5,15 +5,18 @@ import math
 
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import DATE, Table
+from tidemark.sources.tables import DATE, Dates, Table
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 4_000_000
+CROWDED_FOLDERS = 32
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
-    """Rewrite, sorted, each date that has more files than its rows need.
+def compact(
+    table: Table, dates: Dates = None, rows_per_file: int = ROWS_PER_FILE, slack: int = 1
+) -> dict[str, int]:
+    """Rewrite, sorted, each of ``dates`` with over ``slack`` times the files that its rows need.
 
     The other dates keep their files, and all rewritten ones switch over in one commit. Returns how
     many files each rewritten date had.
@@ -21,16 +24,24 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
     if rows_per_file < 1:
         raise ValueError(f"rows_per_file must be at least 1, not {rows_per_file}")
     per_date = (
-        table.row_locations()
+        table.row_locations(dates)
         .groupBy(F.col(DATE).cast("string"))
         .agg(F.count_distinct("file"), F.count("*"))
     )
     files_before, files_needed = {}, {}
     for date, files, rows in per_date.collect():
         needed = math.ceil(rows / rows_per_file)
-        if files > needed:
+        if files > slack * needed:
             files_before[date], files_needed[date] = files, needed
     if files_needed:
         table.regroup_files(files_needed)
-    log.info("compacted %d of %d dates", len(files_needed), len(table.dates))
+    log.info("compacted %d of %d dates in %s", len(files_needed), len(table.dates), table.path)
     return files_before
+
+
+def compact_if_crowded(*tables: Table) -> None:
+    """Compact the dates that many writes have added to. Otherwise this costs nothing."""
+    for table in tables:
+        crowded = {date for date, folders in table.dates.items() if folders >= CROWDED_FOLDERS}
+        if crowded:
+            compact(table, crowded, slack=2)

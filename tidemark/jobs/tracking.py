@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.periods import MINUTE, in_utc
-from tidemark.jobs.ingest import ingest_calls
+from tidemark.jobs.compaction import compact_if_crowded
+from tidemark.jobs.ingest import ingest_calls, lost_polls_table
 from tidemark.jobs.polling import CallLog, poll_balances
 from tidemark.jobs.runs import RunNotes
 from tidemark.jobs.validation import checked_watchlist
 from tidemark.schedule import Schedule
 from tidemark.sources.inputs import read_inputs, table_path
 from tidemark.sources.nodes import RetryPolicy, Transport
+from tidemark.sources.schemas import CONFIG_TABLES
 from tidemark.sources.store import BalanceStore
 
 log = logging.getLogger(__name__)
@@ -35,26 +37,10 @@ class Tracker:
         runs = RunNotes(self.spark, table_path(self.data_dir, "poll_runs"))
         if runs.has_finished(run_at):
             return
-        wallets, tokens, endpoints = read_inputs(
-            self.spark, self.data_dir, "watch_wallets", "watch_tokens", "rpc_endpoints"
-        )
-        watchlist = checked_watchlist(wallets, tokens)
-        call_log = CallLog(self.spark, table_path(self.data_dir, "rpc_calls"))
-        store = BalanceStore(self.spark, table_path(self.data_dir, "balances"))
-
         runs.note(run_at)
         succeeded = False
         try:
-            calls = poll_balances(
-                watchlist.targets(),
-                endpoints,
-                self.transport,
-                call_log,
-                run_at,
-                self.connections,
-                self.policy,
-            )
-            ingest_calls(calls, watchlist, store)
+            self._poll_and_store(run_at)
             succeeded = True
         finally:
             runs.note(run_at, datetime.now(UTC), succeeded)
@@ -68,7 +54,10 @@ class Tracker:
         """
 
         def run_current_slot(_ticks: DataFrame, _batch_id: int) -> None:
-            self.run(schedule.current_slot(datetime.now(UTC)))
+            try:
+                self.run(schedule.current_slot(datetime.now(UTC)))
+            except Exception:
+                log.exception("the run failed; the next tick tries again")
 
         seconds = min(schedule.interval, MINUTE).total_seconds()
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -78,3 +67,15 @@ class Tracker:
             .foreachBatch(run_current_slot)
             .start()
         )
+
+    def _poll_and_store(self, run_at: datetime) -> None:
+        wallets, tokens, nodes = read_inputs(self.spark, self.data_dir, *CONFIG_TABLES)
+        watched = checked_watchlist(wallets, tokens)
+        call_log = CallLog(self.spark, table_path(self.data_dir, "rpc_calls"))
+        store = BalanceStore(self.spark, table_path(self.data_dir, "balances"))
+        targets = watched.targets()
+        calls = poll_balances(
+            targets, nodes, self.transport, call_log, run_at, self.connections, self.policy
+        )
+        ingest_calls(calls, watched, store)
+        compact_if_crowded(call_log, store, lost_polls_table(self.spark, store.path))

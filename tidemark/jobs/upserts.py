@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.newest import hashed
 from tidemark.functions.periods import day_bucket
 from tidemark.operators.batches import (
-    PRECEDENCE_SCHEMA,
+    PRECEDENCE,
+    WINNER_SCHEMA,
     incoming_snapshots,
     stored_snapshots,
     winners,
@@ -19,7 +21,8 @@ from tidemark.operators.batches import (
 from tidemark.operators.closes import BY_SYMBOL
 from tidemark.sources.tables import Table
 
-WINNER_SCHEMA = f"token_address string, balance decimal(37,18), {PRECEDENCE_SCHEMA}"
+# If the last merge over a row changed it: that table version, and the balance it replaced.
+CHANGE_SCHEMA = "changed_in bigint, old_balance decimal(37,18)"
 
 
 class WinnerTable(Table):
@@ -29,37 +32,47 @@ class WinnerTable(Table):
 
     def build(self, snapshots: DataFrame) -> None:
         """Fill the table from the stored history."""
-        self.replace(self._reduce(self._with_keys(stored_snapshots(snapshots))))
+        rows = winners(self._with_keys(stored_snapshots(snapshots)), self.keys)
+        self.replace(rows.withColumns({"changed_in": F.lit(None), "old_balance": F.lit(None)}))
 
     def apply(self, batches: DataFrame) -> DataFrame:
-        """Merge insert batches. Return the new rows with an ``action`` and their ``old_balance``.
+        """Merge insert batches. Return the table's rows with their ``old_balance`` and ``action``.
 
         A row was ``inserted`` if its key is new, ``updated`` if another snapshot now wins it, even
         one with equal values, and ``kept`` otherwise.
         """
-        winner = F.struct("incoming", "source_id", "ordinal")
-        before = self.read().select(
-            *self.keys, F.col("balance").alias("old_balance"), winner.alias("old_winner")
+        version = self.versions.number + 1
+        is_changed = F.col("changed_in").eqNullSafe(version)
+        arrivals = self._with_keys(incoming_snapshots(batches)).withColumns(
+            {"changed_in": F.lit(version), "old_balance": F.lit(None)}
         )
-        self.merge(self._with_keys(incoming_snapshots(batches)), self._reduce)
-        action = (
-            F.when(F.col("old_winner").isNull(), "inserted")
-            .when(F.col("old_winner") != winner, "updated")
-            .otherwise("kept")
-        )
-        return (
-            self.read()
-            .join(before, list(self.keys), "left")
-            .withColumn("action", action)
-            .select(*self.keys, "token_address", "balance", "queried_at", "old_balance", "action")
+
+        def contest(rows: DataFrame) -> DataFrame:
+            # A snapshot that is applied again ties with its own row, which then stays.
+            entry = F.struct(*PRECEDENCE, (~is_changed).alias("stays"), "token_address", "balance")
+            old_balance = F.max(F.when(~is_changed, F.col("balance")))
+            return (
+                rows.groupBy(*hashed(self.keys))
+                .agg(F.max(entry).alias("winner"), old_balance.alias("old_balance"))
+                .select(*self.keys, "winner.*", "old_balance")
+                .withColumn("changed_in", F.when(~F.col("stays"), version))
+            )
+
+        self.merge(arrivals, contest)
+        old_balance = F.when(is_changed, F.col("old_balance")).otherwise(F.col("balance"))
+        action = F.when(~is_changed, "kept").when(old_balance.isNull(), "inserted")
+        return self.read().select(
+            *self.keys,
+            "token_address",
+            "balance",
+            "queried_at",
+            old_balance.alias("old_balance"),
+            action.otherwise("updated").alias("action"),
         )
 
     def _with_keys(self, snapshots: DataFrame) -> DataFrame:
         return snapshots
 
-    def _reduce(self, snapshots: DataFrame) -> DataFrame:
-        return winners(snapshots, self.keys)
-
 
 class CurrentBalances(WinnerTable):
     """The current balance per wallet and symbol."""
@@ -67,7 +80,7 @@ class CurrentBalances(WinnerTable):
     keys = BY_SYMBOL
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"wallet string, symbol string, {WINNER_SCHEMA}"
+        schema = f"wallet string, symbol string, {WINNER_SCHEMA}, {CHANGE_SCHEMA}"
         super().__init__(spark, path, schema, sorted_by=BY_SYMBOL)
 
 
@@ -77,7 +90,7 @@ class DailyCloses(WinnerTable):
     keys = (*BY_SYMBOL, "day")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"wallet string, symbol string, day timestamp, {WINNER_SCHEMA}"
+        schema = f"wallet string, symbol string, day timestamp, {WINNER_SCHEMA}, {CHANGE_SCHEMA}"
         super().__init__(spark, path, schema, dated_by="day", sorted_by=BY_SYMBOL)
 
     def _with_keys(self, snapshots: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reporting on the configured lists before any work starts."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,14 @@ from tidemark.operators.watchlist import Watchlist, check_entries
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class ListReport:
-    """The numbers of valid and bad entries of one list."""
+    """The numbers of valid and bad entries of one list, and what is wrong with the bad ones."""
 
     name: str
     valid: int = 0
     bad: int = 0
-    first_bad_id: int | None = None
+    findings: list[str] = field(default_factory=list)
 
     @property
     def is_clean(self) -> bool:
@@ -26,26 +26,24 @@ class ListReport:
         return self.valid > 0 and self.bad == 0
 
     def __str__(self) -> str:
-        text = f"{self.name}: {self.valid} valid, {self.bad} bad"
-        if self.bad:
-            text += f" (the first is entry {self.first_bad_id})"
-        return text if self.valid else f"{text}; error: the list has no valid entry"
+        parts = [f"{self.name}: {self.valid} valid, {self.bad} bad", *sorted(self.findings)]
+        return "; ".join(parts if self.valid else [*parts, "error: the list has no valid entry"])
 
 
 def report_lists(**lists: DataFrame) -> list[ListReport]:
     """Count and log the entries of ``wallets``, ``tokens`` and ``endpoints``, as far as given."""
-    is_bad = F.col("problem").isNotNull()
-    counts = (
-        check_entries(**lists)
-        .groupBy("list_name")
-        .agg(F.count_if(~is_bad), F.count_if(is_bad), F.min(F.when(is_bad, F.col("entry_id"))))
-    )
-    found = {row.list_name: ListReport(*row) for row in counts.collect()}
-    reports = [found.get(name, ListReport(name)) for name in lists]
-    for report in reports:
+    reports = {name: ListReport(name) for name in lists}
+    kinds = check_entries(**lists).groupBy("list_name", "problem")
+    for name, problem, entries, first_id in kinds.agg(F.count("*"), F.min("entry_id")).collect():
+        if problem is None:
+            reports[name].valid += entries
+        else:
+            reports[name].bad += entries
+            reports[name].findings.append(f"bad {problem} in {entries}, first in entry {first_id}")
+    for report in reports.values():
         severity = logging.WARNING if report.valid else logging.ERROR
         log.log(logging.INFO if report.is_clean else severity, "%s", report)
-    return reports
+    return list(reports.values())
 
 
 def checked_watchlist(wallets: DataFrame, tokens: DataFrame) -> Watchlist:

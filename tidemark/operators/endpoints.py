@@ -12,7 +12,8 @@ from tidemark.operators.watchlist import valid_endpoints
 
 CALL_ORDER = ("called_at", "call_id")
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-LATENCY_ACCURACY = 10_000
+# An estimate misses its rank by at most one call in this many.
+LATENCY_ACCURACY = 2000
 
 
 def endpoint_health(calls: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -98,6 +98,41 @@ def missed_polls(
     )
 
 
+def slot_coverage(
+    snapshots: DataFrame, runs: DataFrame, schedule: Schedule, start: datetime, now: datetime
+) -> DataFrame:
+    """Each overdue slot since ``start``: what the scheduler noted, beside what was stored.
+
+    The ``verdict`` is ``ok`` if a run succeeded and snapshots were stored, ``empty`` if it stored
+    none, ``failed`` if no run succeeded, ``unnoted`` for snapshots without a run, else ``skipped``.
+    """
+    now = in_utc(now)
+    overdue = Slots(schedule, start, now - GRACE)
+    slots = Slots(schedule, start, now + LONGEST_SLOT)
+    stored = snapshots.groupBy(slots.number_at(F.col("queried_at")).alias("slot")).agg(
+        F.count("*").alias("records"), F.count_distinct("wallet").alias("wallets")
+    )
+    noted = runs.groupBy(slots.number_at(F.col("run_at")).alias("slot")).agg(
+        F.count("*").alias("runs"), F.count_if("succeeded").alias("good_runs")
+    )
+    has_records = F.col("records") > 0
+    verdict = (
+        F.when(F.col("good_runs") > 0, F.when(has_records, "ok").otherwise("empty"))
+        .when(F.col("runs") > 0, "failed")
+        .when(has_records, "unnoted")
+        .otherwise("skipped")
+    )
+    return (
+        snapshots.sparkSession.range(overdue.count)
+        .select(F.col("id").alias("slot"), overdue.start_of(F.col("id")).alias("slot_at"))
+        .join(noted, "slot", "left")
+        .join(stored, "slot", "left")
+        .fillna(0)
+        .withColumn("verdict", verdict)
+        .drop("slot")
+    )
+
+
 def polling_spells(snapshots: DataFrame, longest_pause: timedelta) -> DataFrame:
     """Each wallet's snapshots per period of ``longest_pause``: pieces for ``merge_sessions``.
 

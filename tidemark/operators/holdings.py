@@ -103,9 +103,13 @@ def holder_concentration(snapshots: DataFrame) -> DataFrame:
 
 
 def balance_quantiles(snapshots: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile of the positive weekly closes, per token and week."""
+    """Median, 90th and 99th percentile of the positive weekly closes, per token and week.
+
+    They are exact: Spark's sketches work in doubles, and would return amounts that nobody holds.
+    """
     positive = closes(snapshots, WEEK, BY_TOKEN).where(F.col("balance") > 0)
-    quantiles = exact_quantiles(positive, ["token_address", "bucket"], "balance", HOLDING_QUANTILES)
+    keys = ["token_address", "bucket"]
+    quantiles = exact_quantiles(positive, keys, "balance", HOLDING_QUANTILES, spread_by="wallet")
     return quantiles.withColumnsRenamed({"bucket": "week", "count": "holders"})
 
 

@@ -11,6 +11,8 @@ from tidemark.functions.growth import apy, apy_of_daily_ratio, is_interest
 from tidemark.functions.periods import DAY, days_between, micros
 from tidemark.operators.closes import BY_TOKEN, daily_steps, day_by_day, token_closes
 
+MEDIAN = {"median_ratio": Fraction(1, 2)}
+
 
 def classified_steps(snapshots: DataFrame) -> DataFrame:
     """The steps between daily closes. A step ``is_flow`` if interest cannot explain it."""
@@ -51,7 +53,7 @@ def token_daily_rates(snapshots: DataFrame) -> DataFrame:
         .withColumn("ratio", balance.cast("double") / previous.cast("double"))
     )
     return (
-        exact_quantiles(ratios, ["token_address", "day"], "ratio", {"median_ratio": Fraction(1, 2)})
+        exact_quantiles(ratios, ["token_address", "day"], "ratio", MEDIAN, spread_by="wallet")
         .withColumnRenamed("count", "wallets")
         .withColumn("apy", apy_of_daily_ratio(F.col("median_ratio")))
     )

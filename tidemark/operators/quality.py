@@ -1,9 +1,11 @@
-"""Checks on the stored history: repeated observations and changing token metadata."""
+"""Checks on the stored history: repeats, late arrivals and changing token metadata."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.newest import recency
+from tidemark.distributed.ordering import running
+from tidemark.functions.periods import DAY, HOUR, micros, utc_date
 from tidemark.operators.closes import BY_TOKEN
 
 
@@ -26,6 +28,25 @@ def duplicate_observations(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(snapshots: DataFrame) -> DataFrame:
+    """Per date, how far its snapshots lagged behind the newest one stored before them.
+
+    That lag is what a watermark measures, so the figures tell which delay would lose how much.
+    """
+    instants = snapshots.select("id", F.unix_micros("queried_at").alias("instant"))
+    lag = F.col("newest_so_far") - F.col("instant")
+    return (
+        running(instants, [], ["id"], F.max, newest_so_far=F.col("instant"))
+        .groupBy(utc_date(F.timestamp_micros("instant")).alias("date"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(lag > micros(HOUR)).alias("over_an_hour_late"),
+            F.count_if(lag > micros(DAY)).alias("over_a_day_late"),
+            (F.max(lag) / micros(HOUR)).alias("max_lag_hours"),
+        )
+    )
+
+
 def token_metadata_history(snapshots: DataFrame) -> DataFrame:
     """Each symbol and decimals that a contract has shown, and how many contracts share the symbol.
 

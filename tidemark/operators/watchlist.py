@@ -5,12 +5,12 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 from tidemark.functions.addresses import canonical_address, is_address, is_url
 from tidemark.functions.amounts import MAX_DECIMALS
 from tidemark.operators.closes import BY_TOKEN
 
-LIST_NAMES = ("wallets", "tokens", "endpoints")
 MAX_LABEL_LENGTH = 100
 TOKENS_PER_BUNDLE = 1000
 
@@ -32,14 +32,15 @@ class Watchlist:
     @cached_property
     def wallets(self) -> Lookup:
         """Each watched ``wallet`` once, marked ``wallet_watched``."""
-        distinct = self.wallet_entries.select("wallet").distinct()
+        distinct = checkpoint(self.wallet_entries.select("wallet").distinct())
         return Lookup(distinct.withColumn("wallet_watched", F.lit(True)), ["wallet"])
 
     @cached_property
     def tokens(self) -> Lookup:
         """Each watched ``token_address`` once, with its first entry's ``fallback_decimals``."""
         fallback = F.min_by("fallback_decimals", "token_entry_id").alias("fallback_decimals")
-        return Lookup(self.token_entries.groupBy("token_address").agg(fallback), ["token_address"])
+        distinct = checkpoint(self.token_entries.groupBy("token_address").agg(fallback))
+        return Lookup(distinct, ["token_address"])
 
     @property
     def target_count(self) -> int:

@@ -18,7 +18,8 @@ from tidemark.plans.common_sql import (
 
 FILLED_DAILY_CLOSES = f"""
 WITH calendar AS (
-    SELECT wallet, token_address, unnest(generate_series(min(day), max(day), INTERVAL 24 HOUR)) "day"
+    SELECT wallet, token_address,
+        unnest(generate_series(min(day), max(day), INTERVAL 24 HOUR)) AS day
     FROM {TOKEN_CLOSES} GROUP BY wallet, token_address
 )
 SELECT calendar.*, balance, {days("known.day", "calendar.day")} AS age_days
@@ -39,7 +40,8 @@ WITH labelled AS (
         coalesce(max(balance) FILTER (lower(token_address) = supply.token), 0) AS supplied,
         coalesce(max(balance) FILTER (lower(token_address) = debt.token), 0) AS borrowed
     FROM labelled supply JOIN labelled debt ON debt.label = supply.label || 'DEBT'
-    JOIN {newest("wallet, lower(token_address)")} ON lower(token_address) IN (supply.token, debt.token)
+    JOIN {newest("wallet, lower(token_address)")}
+        ON lower(token_address) IN (supply.token, debt.token)
     GROUP BY 1, 2
 )
 SELECT *, supplied - borrowed AS net, {ratio("borrowed", "supplied")} AS debt_ratio FROM positions
@@ -81,7 +83,9 @@ FROM (
 """
 
 EXACT_ACTIVE_WALLETS = f"""
-WITH active AS (SELECT DISTINCT token_address, {DATE} AS seen, wallet FROM balances WHERE balance > 0)
+WITH active AS (
+    SELECT DISTINCT token_address, {DATE} AS seen, wallet FROM balances WHERE balance > 0
+)
 SELECT token_address, date, count(DISTINCT wallet) FILTER (seen = date) AS wallets_1d,
     count(DISTINCT wallet) FILTER (seen > date - 7) AS wallets_7d,
     count(DISTINCT wallet) AS wallets_30d
@@ -143,8 +147,8 @@ WITH lone AS (
 )
 SELECT rise.token_address, rise.day, rise.change AS amount, fall.wallet AS from_wallet,
     rise.wallet AS to_wallet
-FROM lone rise JOIN lone fall
-    ON rise.token_address = fall.token_address AND rise.day = fall.day AND rise.change = -fall.change
+FROM lone rise JOIN lone fall ON rise.token_address = fall.token_address
+    AND rise.day = fall.day AND rise.change = -fall.change
 WHERE rise.change > 0
 """
 

@@ -10,9 +10,16 @@ from tidemark.functions.periods import DAY, EPOCH
 from tidemark.operators import history, intervals, moves, quality, summaries
 from tidemark.plans.defaults import NOW
 from tidemark.sources.inputs import read_input
+from tidemark.sources.schemas import BUCKETED_COLUMNS
+from tidemark.sources.store import offer_to_sql
 from tidemark.sources.tables import Table
 
 
+def scan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history with its day and week buckets, offered to SQL as token_balances."""
+    return offer_to_sql(read_input(spark, data_dir, "balances")).select(*BUCKETED_COLUMNS)
+
+
 def balance_history(
     spark: SparkSession,
     data_dir: str,
@@ -84,6 +91,11 @@ def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_observations(read_input(spark, data_dir, "balances"))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each date's snapshots were stored, for choosing a watermark."""
+    return quality.late_arrivals(read_input(spark, data_dir, "balances"))
+
+
 def token_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols and decimals that each contract has shown."""
     return quality.token_metadata_history(read_input(spark, data_dir, "balances"))

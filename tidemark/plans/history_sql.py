@@ -1,6 +1,7 @@
 """The listings, counts, moves and quality checks, stated in DuckDB SQL."""
 
 from tidemark.plans.common_sql import (
+    BUCKETS,
     DATE,
     DAY,
     HOLDINGS,
@@ -24,6 +25,8 @@ def _newest_before_check(from_hours: int, to_hours: int) -> str:
     return newest("checked_at, wallet, token_address", candidates)
 
 
+SCAN_BALANCES = f"SELECT *, {BUCKETS} FROM balances"
+
 BALANCE_HISTORY = f"""
 SELECT (row_number() OVER ({NEWEST_FIRST}))::INT AS ordinal, * EXCLUDE (raw_balance)
 FROM balances QUALIFY ordinal <= 100
@@ -109,6 +112,17 @@ SELECT wallet, token_address, queried_at, count(*) AS copies, max(id) AS kept_id
 FROM balances GROUP BY wallet, token_address, queried_at HAVING copies > 1
 """
 
+LATE_ARRIVALS = f"""
+SELECT date, count(*) AS records, count(*) FILTER (hours > 1) AS over_an_hour_late,
+    count(*) FILTER (hours > 24) AS over_a_day_late, max(hours) AS max_lag_hours
+FROM (
+    SELECT {DATE} AS date,
+        (max(epoch_us(queried_at)) OVER (ORDER BY id) - epoch_us(queried_at)) / 3600e6 AS hours
+    FROM balances
+)
+GROUP BY date
+"""
+
 TOKEN_METADATA_HISTORY = f"""
 SELECT token_address, symbol, decimals, count(*) AS records, count(DISTINCT wallet) AS wallets,
     min(queried_at) AS first_seen, max(queried_at) AS last_seen,

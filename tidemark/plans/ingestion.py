@@ -11,12 +11,10 @@ from tidemark.jobs.upserts import CurrentBalances, DailyCloses
 from tidemark.jobs.validation import checked_watchlist, report_lists
 from tidemark.operators import polls, watchlist
 from tidemark.sources.inputs import read_input, read_inputs, stream_input
-from tidemark.sources.schemas import BUCKETED_COLUMNS
+from tidemark.sources.schemas import BUCKETED_COLUMNS, CONFIG_TABLES, WATCH_TABLES
 from tidemark.sources.store import BalanceStore
 from tidemark.streaming.ingest import Ingest
 
-WATCH_TABLES = ("watch_wallets", "watch_tokens")
-
 
 def read_watchlist(spark: SparkSession, data_dir: str) -> watchlist.Watchlist:
     """The watch list of a data folder."""
@@ -25,7 +23,7 @@ def read_watchlist(spark: SparkSession, data_dir: str) -> watchlist.Watchlist:
 
 def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured wallet, token and node with its problem, or what it repeats."""
-    wallets, tokens, endpoints = read_inputs(spark, data_dir, *WATCH_TABLES, "rpc_endpoints")
+    wallets, tokens, endpoints = read_inputs(spark, data_dir, *CONFIG_TABLES)
     report_lists(wallets=wallets, tokens=tokens, endpoints=endpoints)
     return watchlist.validate_config(wallets, tokens, endpoints)
 

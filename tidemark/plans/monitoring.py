@@ -78,6 +78,18 @@ def missed_polls(
     return feed.missed_polls(snapshots, read_watchlist(spark, data_dir), schedule, start, now)
 
 
+def slot_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    schedule: Schedule = SCHEDULE,
+    start: datetime = HISTORY_START,
+) -> DataFrame:
+    """Each scheduled slot's noted runs against the snapshots that were stored in it."""
+    snapshots, runs = read_inputs(spark, data_dir, "balances", "poll_runs")
+    return feed.slot_coverage(snapshots, runs, schedule, start, now)
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list against the store: pairs never stored, and stored pairs nobody watches."""
     snapshots = read_input(spark, data_dir, "balances")

@@ -120,6 +120,22 @@ SELECT wallet, token_address, slot_at
 FROM seen JOIN {_OVERDUE_SLOTS} ON queried_at >= slot_at AND queried_at < slot_end
 """
 
+SLOT_COVERAGE = f"""
+SELECT *, CASE
+    WHEN good_runs > 0 AND records > 0 THEN 'ok' WHEN good_runs > 0 THEN 'empty'
+    WHEN runs > 0 THEN 'failed' WHEN records > 0 THEN 'unnoted' ELSE 'skipped'
+END AS verdict
+FROM (
+    SELECT slot_at, count(run_id) AS runs, count(*) FILTER (succeeded) AS good_runs
+    FROM {_OVERDUE_SLOTS} LEFT JOIN poll_runs ON run_at >= slot_at AND run_at < slot_end
+    GROUP BY slot_at
+) JOIN (
+    SELECT slot_at, count(id) AS records, count(DISTINCT wallet) AS wallets
+    FROM {_OVERDUE_SLOTS} LEFT JOIN balances ON queried_at >= slot_at AND queried_at < slot_end
+    GROUP BY slot_at
+) USING (slot_at)
+"""
+
 WATCHLIST_COVERAGE = f"""
 SELECT wallet, token_address,
     CASE WHEN watched.wallet IS NULL THEN 'unwatched' WHEN stored.wallet IS NULL
@@ -136,7 +152,8 @@ FULL JOIN (
 ENDPOINT_OUTAGES = f"""
 WITH ordered AS (
     SELECT *, lead(called_at) OVER calls AS next_at, row_number() OVER calls
-        - row_number() OVER (PARTITION BY endpoint, error IS NULL ORDER BY called_at, call_id) streak
+        - row_number() OVER (PARTITION BY endpoint, error IS NULL ORDER BY called_at, call_id)
+        AS streak
     FROM {_NODE_CALLS} WINDOW calls AS (PARTITION BY endpoint ORDER BY called_at, call_id)
 )
 SELECT endpoint, first(call_id ORDER BY called_at, call_id) AS first_call_id,

@@ -137,7 +137,8 @@ SELECT *, {TOTAL_CHANGE} FROM (
 # The last digits of a huge percentage depend on the engine, so these state the figures behind
 # the two percentage texts instead of the texts.
 _REPORT_TEXTS = f"""
-    wallet, symbol, if(length(wallet) > 12, wallet[:6] || '...' || wallet[-4:], wallet) short_wallet,
+    wallet, symbol,
+    if(length(wallet) > 12, wallet[:6] || '...' || wallet[-4:], wallet) AS short_wallet,
     round(previous_balance, 6)::VARCHAR AS previous_text,
     round(current_balance, 6)::VARCHAR AS current_text,
     {_sign("change")} || abs(round(change, 6))::VARCHAR AS change_text, change_percent, apy
@@ -145,7 +146,8 @@ _REPORT_TEXTS = f"""
 
 WEEKLY_REPORT_TEXTS = f"""
 SELECT {_REPORT_TEXTS},
-    {_date("week_start", "%b %-d")} || ' \N{EN DASH} ' || {_date("week_end", "%b %-d, %Y")} week_text
+    {_date("week_start", "%b %-d")} || ' \N{EN DASH} '
+        || {_date("week_end", "%b %-d, %Y")} AS week_text
 FROM ({EIGHT_WEEK_REPORT})
 """
 

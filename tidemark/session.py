@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans for every batch; the default cache is too small to hold them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each expression was written doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

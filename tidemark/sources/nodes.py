@@ -26,7 +26,7 @@ SELECTORS = {"balanceOf": "0x70a08231", "decimals": "0x313ce567", "symbol": "0x9
 
 
 class ContractCall(NamedTuple):
-    """One question to a contract. ``target`` is the whole row, with any columns the caller added."""
+    """One question to a contract. ``target`` is the caller's whole row, with all its columns."""
 
     method: str
     target: Mapping[str, Any]

@@ -42,6 +42,8 @@ INPUT_TABLES = {
     "api_requests": API_REQUESTS,
     "balance_lookups": BALANCE_LOOKUPS,
 }
+WATCH_TABLES = ("watch_wallets", "watch_tokens")
+CONFIG_TABLES = (*WATCH_TABLES, "rpc_endpoints")
 
 # What a snapshot holds before the store gives it an id.
 SNAPSHOT_FIELDS = (

@@ -31,16 +31,18 @@ class BalanceStore(NumberedTable):
         """Add new snapshots under lower-cased wallets. Repeated observations all stay."""
         super().insert(normalize_wallets(rows), **notes)
 
-    def offer_to_sql(self, name: str = SQL_NAME) -> None:
-        """Make the rows stored so far available to ``spark.sql`` as a temporary view."""
-        self.scan().drop(*ORIGIN).createOrReplaceTempView(name)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         checked = rows.withColumns({name: _required(name) for name in schemas.SNAPSHOT_FIELDS})
         no_origin = {name: F.lit(None) for name in ORIGIN if name not in rows.columns}
         return super()._conform(with_buckets(checked).withColumns(no_origin))
 
 
+def offer_to_sql(snapshots: DataFrame, name: str = SQL_NAME) -> DataFrame:
+    """Make snapshots, with their buckets, a temporary view for ``spark.sql``. Return the view."""
+    with_buckets(snapshots).drop(*ORIGIN).createOrReplaceTempView(name)
+    return snapshots.sparkSession.table(name)
+
+
 def normalize_wallets(snapshots: DataFrame) -> DataFrame:
     """Lower-case the wallets, which unites histories that differed only by case."""
     return snapshots.withColumn("wallet", F.lower("wallet"))

@@ -10,6 +10,7 @@ the folders that make up the table::
 A table has one writer at a time and any number of readers.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 from typing import Any
@@ -69,9 +70,9 @@ class Table:
         return self.versions.notes
 
     @property
-    def dates(self) -> set[str]:
-        """The dates that hold rows."""
-        return set(map(_date_of, self.versions.folders)) if self.dated_by else set()
+    def dates(self) -> Mapping[str, int]:
+        """The dates that hold rows, each with the number of its folders."""
+        return Counter(map(_date_of, self.versions.folders)) if self.dated_by else {}
 
     def read(self, dates: Dates = None) -> DataFrame:
         """The rows, optionally only those of some ``dates``."""
@@ -81,9 +82,9 @@ class Table:
         """Like ``read``, with the partition column, which lets time filters skip folders."""
         return self._load(self._folders_of(dates)).drop(WRITE, "file")
 
-    def row_locations(self) -> DataFrame:
+    def row_locations(self, dates: Dates = None) -> DataFrame:
         """Like ``scan``, with the path of each row's data ``file``."""
-        return self._load(self.versions.folders).drop(WRITE)
+        return self._load(self._folders_of(dates)).drop(WRITE)
 
     def dates_of(self, rows: DataFrame) -> Dates:
         """The dates on which ``rows`` can meet stored rows."""

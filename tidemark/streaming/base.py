@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.distributed.checkpoints import cached
+from tidemark.jobs.compaction import compact_if_crowded
 from tidemark.schedule import check_interval
 from tidemark.sources.tables import Table
 
@@ -58,7 +59,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .start()
         )
 
@@ -71,6 +72,10 @@ class StreamJob(ABC):
         """Open one of the job's tables."""
         return Table(self.spark, f"{self.folder}/{name}", schema, dated_by)
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        compact_if_crowded(*(table for table in vars(self).values() if isinstance(table, Table)))
+
 
 def await_stop(query: StreamingQuery) -> None:
     """Wait for a stream to end. SIGINT or SIGTERM ends it as soon as its current batch is done."""

@@ -45,7 +45,7 @@ class Ingest(StreamJob):
         with cached(self._with_earlier_replies(batch)) as replies:
             self.replies.upsert(replies, POLL)
             polls = assemble_snapshots(replies, self.watchlist)
-            self.lost_polls.upsert(ingest.lost_polls(polls), POLL, scope=replies)
+            ingest.note_lost_polls(polls, self.lost_polls)
             self.store.upsert(
                 ingest.complete_polls(polls),
                 ingest.POLL_IDENTITY,

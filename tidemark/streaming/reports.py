@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import cached
 from tidemark.distributed.newest import RECENCY, newest
 from tidemark.functions.periods import DAY, day_bucket, utc_date, week_bucket
-from tidemark.jobs.upserts import WINNER_SCHEMA
 from tidemark.operators import reports
-from tidemark.operators.batches import incoming_snapshots, stored_snapshots, winners
+from tidemark.operators.batches import WINNER_SCHEMA, incoming_snapshots, stored_snapshots, winners
 from tidemark.operators.closes import BY_SYMBOL, BY_TOKEN, recent_buckets
 from tidemark.operators.moves import close_alerts
 from tidemark.streaming.base import StreamJob
