@@ -8,6 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import setting
+
+RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, as named by ``spark.checkpoint.dir``.
@@ -40,7 +44,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several uses. Lost parts are computed again."""
+    # Otherwise a small result is cached, and then read, in as many pieces as a huge one.
+    with setting(rows.sparkSession, RESIZE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

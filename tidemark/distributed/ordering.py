@@ -29,7 +29,7 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Spark samples the cuts, so they must be fixed before the rows are used twice.
     placed = checkpoint(ranges.withColumn(PLACE, F.monotonically_increasing_id()))
-    return placed.withColumn(SLICE, F.shiftright(PLACE, ROW_BITS))
+    return placed.withColumn(SLICE, F.shiftright(PLACE, ROW_BITS).cast("int"))
 
 
 def spans(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,6 +74,7 @@ def running(
     )
     return (
         slices.unionByName(brought_forward, allowMissingColumns=True)
+        .repartitionById(_slice_count(slices), F.col(SLICE))
         .withColumns({name: aggregate(name).over(so_far) for name in values})
         .where(F.col(PLACE).isNotNull())
         .drop(SLICE, PLACE)
@@ -98,9 +99,15 @@ def with_neighbours(
     )
     within = Window.partitionBy(*keys, SLICE).orderBy(*order)
     return (
-        slices.withColumns({"before": F.lag(row).over(within), "after": F.lead(row).over(within)})
+        slices.repartitionById(_slice_count(slices), F.col(SLICE))
+        .withColumns({"before": F.lag(row).over(within), "after": F.lead(row).over(within)})
         .join(F.broadcast(seams), PLACE, "left")
         .withColumn("before", F.coalesce("before", "_before"))
         .withColumn("after", F.coalesce("after", "_after"))
         .drop("_before", "_after", PLACE)
     )
+
+
+def _slice_count(slices: DataFrame) -> int:
+    """Giving each slice its own task avoids the collisions of hashing a few large groups."""
+    return max(slices.rdd.getNumPartitions(), 1)

@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.distributed.checkpoints import cached
 from tidemark.jobs.compaction import compact_if_crowded
 from tidemark.schedule import check_interval
+from tidemark.session import setting
 from tidemark.sources.tables import Table
 
 BATCH_NOTE = "last_batch"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -30,7 +32,8 @@ class StreamJob(ABC):
     that is opened on the same folder goes on where the last one ended.
     """
 
-    output_mode = "append"
+    # Whether ``prepare`` aggregates in Spark's state store, so that a batch holds changed results.
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -54,14 +57,15 @@ class StreamJob(ABC):
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{check_interval(every).total_seconds():.0f} seconds"}
-        return (
+        writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.keeps_state else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._apply_and_tidy)
-            .start()
         )
+        with setting(self.spark, SHUFFLE_PARTITIONS, self._partitions()):
+            return writer.start()
 
     def run(self, stream: DataFrame, every: timedelta | None = None) -> DataFrame:
         """Like ``start``, but wait until the job ends or is stopped, and return the result."""
@@ -72,6 +76,17 @@ class StreamJob(ABC):
         """Open one of the job's tables."""
         return Table(self.spark, f"{self.folder}/{name}", schema, dated_by)
 
+    def _partitions(self) -> int:
+        """Each partition of a state store writes files for every batch, so one per core is enough.
+
+        The number is fixed for good at the first start, so a cluster that can grow keeps its own.
+        """
+        configured = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        can_grow = self.spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+        if self.keeps_state and not can_grow:
+            return min(configured, self.spark.sparkContext.defaultParallelism)
+        return configured
+
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, batch_id)
         compact_if_crowded(*(table for table in vars(self).values() if isinstance(table, Table)))

@@ -62,7 +62,7 @@ class WatermarkedCloses(Closes):
     batching; ``SettledCloses`` has a rule that does not.
     """
 
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta) -> None:
         super().__init__(spark, folder)

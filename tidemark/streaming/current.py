@@ -16,7 +16,7 @@ from tidemark.streaming.base import StreamJob
 class LatestBalances(StreamJob):
     """The current balance per wallet and symbol. A late, older snapshot never replaces it."""
 
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -39,7 +39,7 @@ class LatestBalances(StreamJob):
 class TokenHoldings(StreamJob):
     """The total per token, in which each new snapshot replaces its wallet's earlier one."""
 
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -70,7 +70,7 @@ class TokenHoldings(StreamJob):
 class Dashboard(StreamJob):
     """The dashboard's exact counts, refreshed from one row per series instead of the history."""
 
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
