@@ -75,6 +75,11 @@ def test_a_query_takes_its_own_options_and_exports_json(cli, frames, data_dir, f
     assert "needs the --interval" in cli("query", "health_check", "--data", data_dir, status=2)
 
 
+@pytest.mark.parametrize("name", ["list_wallets", "stream_dashboard"])
+def test_a_missing_table_is_reported_plainly(cli, folder, name):
+    assert "does not exist" in cli("query", name, "--data", folder, status=2)
+
+
 def test_a_store_is_migrated_and_maintained(cli, spark, frames, folder):
     store, legacy = ("--store", folder), ("--legacy", f"{folder}-old")
 

@@ -4,6 +4,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tidemark.cli.arguments import build_parser
@@ -19,6 +20,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tidemark").setLevel(logging.INFO)
     try:
         return arguments.command(spark or build_session(), arguments) or 0
-    except ValueError as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return USAGE_ERROR

@@ -85,7 +85,6 @@ def _add_feeding_commands(new_parser: Callable[..., ArgumentParser]) -> None:
     database.add_argument("--url", help="JDBC address; DATABASE_URL by default")
     database.add_argument("--table", default="token_balances")
     database.add_argument("--connections", type=int, default=MAX_CONNECTIONS)
-    database.add_argument("--balance-as-text", action="store_true")
 
 
 def _add_maintenance_commands(new_parser: Callable[..., ArgumentParser]) -> None:

@@ -90,7 +90,7 @@ def import_database(spark: SparkSession, arguments: Namespace) -> None:
     url = arguments.url or os.environ.get("DATABASE_URL")
     if not url:
         raise ValueError("give the database's JDBC address in --url or DATABASE_URL")
-    source = DatabaseTable(url, arguments.table, arguments.connections, arguments.balance_as_text)
+    source = DatabaseTable(url, arguments.table, arguments.connections)
     import_new_rows(source, BalanceStore(spark, arguments.store))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.newest import last_by
-from tidemark.functions.periods import in_utc
+from tidemark.functions.periods import DAY, in_utc
 from tidemark.operators.history import during
 from tidemark.operators.polls import POLL, REPLY_COLUMNS, decode_calls
 from tidemark.operators.watchlist import valid_endpoints
@@ -27,8 +27,10 @@ class CallLog(NumberedTable):
 
     def calls_of(self, run_at: datetime) -> DataFrame:
         """The calls of one run."""
-        calls = during(self.scan(), start=run_at).where(F.col("run_at") == in_utc(run_at))
-        return calls.select(*self.schema.names)
+        run_at = in_utc(run_at)
+        # Polls are stamped by the executors' clocks, which may lag behind.
+        recent = during(self.scan(), start=run_at - DAY)
+        return recent.where(F.col("run_at") == run_at).select(*self.schema.names)
 
 
 def failover_order(endpoints: DataFrame) -> list[str]:

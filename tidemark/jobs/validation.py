@@ -31,7 +31,7 @@ class ListReport:
 
 
 def report_lists(**lists: DataFrame) -> list[ListReport]:
-    """Count and log the entries of ``wallets``, ``tokens`` and ``endpoints``, as far as given."""
+    """Count the entries of ``wallets``, ``tokens`` and ``endpoints``, as far as given."""
     reports = {name: ListReport(name) for name in lists}
     kinds = check_entries(**lists).groupBy("list_name", "problem")
     for name, problem, entries, first_id in kinds.agg(F.count("*"), F.min("entry_id")).collect():
@@ -40,13 +40,17 @@ def report_lists(**lists: DataFrame) -> list[ListReport]:
         else:
             reports[name].bad += entries
             reports[name].findings.append(f"bad {problem} in {entries}, first in entry {first_id}")
-    for report in reports.values():
+    return list(reports.values())
+
+
+def log_lists(**lists: DataFrame) -> None:
+    """Log the report of each list: bad entries as a warning, and no valid one as an error."""
+    for report in report_lists(**lists):
         severity = logging.WARNING if report.valid else logging.ERROR
         log.log(logging.INFO if report.is_clean else severity, "%s", report)
-    return list(reports.values())
 
 
 def checked_watchlist(wallets: DataFrame, tokens: DataFrame) -> Watchlist:
     """The valid entries of the watch list, after reporting the bad ones."""
-    report_lists(wallets=wallets, tokens=tokens)
+    log_lists(wallets=wallets, tokens=tokens)
     return Watchlist(wallets, tokens)

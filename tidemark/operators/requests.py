@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 from tidemark.distributed.questions import Questions
-from tidemark.functions.periods import WEEK, day_bucket, shifted
+from tidemark.functions.periods import WEEK, shifted, week_bucket
 from tidemark.operators import reports
 from tidemark.operators.closes import bucket_age, daily_and_weekly_closes
 from tidemark.operators.history import newest_first
 from tidemark.sources.schemas import PUBLIC_COLUMNS
 
 OK, BAD_REQUEST, NOT_FOUND = 200, 400, 404
+FILTERS = ("wallet_filter", "symbol_filter")
 ANY = ""
 
 
@@ -77,34 +78,23 @@ def bind_requests(requests: DataFrame) -> DataFrame:
 def answer_history_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each good ``balances`` request, the newest snapshots that pass its filters.
 
-    A first pass only counts each filter's matches per day. That tells how far back the largest
-    limit reaches, so the second pass sorts little more than the rows that are returned.
+    A first pass only counts matches per week. That tells how far back each filter's largest limit
+    reaches, so the second pass shuffles and sorts little more than the rows that are returned.
     """
-    filters = ("wallet_filter", "symbol_filter")
     asking = _accepted(requests, "balances").withColumns(
         {"wallet_filter": F.lower(_sent("wallet")), "symbol_filter": _sent("symbol")}
     )
-    questions = Questions(asking, "request_id", filters, limit=F.col("bound_size"))
-    offered = _under_each_filter(snapshots.select(*PUBLIC_COLUMNS))
-
-    newer_days = Window.partitionBy("question").orderBy(F.desc("day"))
-    reach = (
-        Lookup(questions.distinct, filters)
-        .join(offered, spread_by="id")
-        .groupBy("question", "wanted", day_bucket(F.col("queried_at")).alias("day"))
-        .agg(F.count("*").alias("matches"))
-        .withColumn("newer_matches", F.sum("matches").over(newer_days) - F.col("matches"))
-        .where(F.col("newer_matches") < F.col("wanted"))
-        .groupBy("question")
-        .agg(F.min("day").alias("first_day"))
-        .join(questions.distinct, "question")
-    )
-    matches = (
-        Lookup(checkpoint(reach), filters)
-        .join(offered, spread_by="id")
-        .where(F.col("queried_at") >= F.col("first_day"))
+    questions = Questions(asking, "request_id", FILTERS, limit=F.col("bound_size"))
+    reach = checkpoint(_first_weeks_needed(questions, snapshots))
+
+    queried_at, for_any_wallet = F.col("queried_at"), F.col("wallet_filter") == ANY
+    reach_for_any_wallet = reach.where(for_any_wallet).agg(F.min("first_week")).scalar()
+    offered = _under_each_filter(snapshots).where(
+        ~for_any_wallet | (queried_at >= reach_for_any_wallet)
     )
-    return questions.answer(matches.select("question", *PUBLIC_COLUMNS), newest_first())
+    matches = Lookup(reach, FILTERS).join(offered, spread_by="id")
+    needed = matches.where(queried_at >= F.col("first_week")).select("question", *PUBLIC_COLUMNS)
+    return questions.answer(needed, newest_first())
 
 
 def answer_yield_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -145,8 +135,26 @@ def _accepted(requests: DataFrame, *routes: str) -> DataFrame:
     return bind_requests(requests.where(F.col("route").isin(*routes))).where(F.col("status") == OK)
 
 
+def _first_weeks_needed(questions: Questions, snapshots: DataFrame) -> DataFrame:
+    """The questions that have matches, each with the ``first_week`` that its answer reaches."""
+    week = week_bucket(F.col("queried_at")).alias("week")
+    counts = _under_each_filter(snapshots.groupBy("wallet", "symbol", week).count())
+    newer_weeks = Window.partitionBy("question").orderBy(F.desc("week"))
+    return (
+        Lookup(questions.distinct, FILTERS)
+        .join(counts, spread_by="wallet")
+        .groupBy("question", "wanted", "week")
+        .agg(F.sum("count").alias("matches"))
+        .withColumn("newer_matches", F.sum("matches").over(newer_weeks) - F.col("matches"))
+        .where(F.col("newer_matches") < F.col("wanted"))
+        .groupBy("question")
+        .agg(F.min("week").alias("first_week"))
+        .join(questions.distinct, "question")
+    )
+
+
 def _under_each_filter(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot once for every pair of filters that it passes, at most four times."""
+    """Each row once for every pair of filters that it passes, at most four times."""
     for name in ("wallet", "symbol"):
         own_value = F.col("by_value")
         snapshots = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import fresh_folder
 from tidemark.jobs import ingest
 from tidemark.jobs.upserts import CurrentBalances, DailyCloses
-from tidemark.jobs.validation import checked_watchlist, report_lists
+from tidemark.jobs.validation import checked_watchlist, log_lists
 from tidemark.operators import polls, watchlist
 from tidemark.sources.inputs import read_input, read_inputs, stream_input
 from tidemark.sources.schemas import BUCKETED_COLUMNS, CONFIG_TABLES, WATCH_TABLES
@@ -24,7 +24,7 @@ def read_watchlist(spark: SparkSession, data_dir: str) -> watchlist.Watchlist:
 def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured wallet, token and node with its problem, or what it repeats."""
     wallets, tokens, endpoints = read_inputs(spark, data_dir, *CONFIG_TABLES)
-    report_lists(wallets=wallets, tokens=tokens, endpoints=endpoints)
+    log_lists(wallets=wallets, tokens=tokens, endpoints=endpoints)
     return watchlist.validate_config(wallets, tokens, endpoints)
 
 

@@ -51,5 +51,6 @@ def stream_path(
     parent, last = posixpath.split(path.rstrip("/"))
     # A file stream accepts a single file only in the form of a pattern.
     pattern = posixpath.join(parent, "{" + re.sub(r"([\\{},])", r"\\\1", last) + "}")
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    # Reading the path first reports a wrong one, which a pattern would take for an empty stream.
+    reader = spark.readStream.schema(read_path(spark, path, name).schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
