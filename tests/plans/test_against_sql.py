@@ -1,7 +1,9 @@
 """Each ready-made query against the DuckDB statement that stands beside it."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from inspect import signature
 
 import pytest
 
@@ -38,27 +40,39 @@ TESTED_OTHERWISE = {
     "money_weighted_return",
     "snapshot_anomaly_scores",
 }
+STREAMS = {name for name, query in QUERIES.items() if "every" in signature(query).parameters}
 SLOW_OPERATORS = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The rows and plan of each selected query. They are small, so several run at once."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir).drop(*STATED[name][1])
+        return records(result), executed_plan(result)
+
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(1) as streams, ThreadPoolExecutor(4) as others:
+        return {name: (streams if name in STREAMS else others).submit(run, name) for name in names}
+
+
 def test_no_query_goes_untested():
     assert STATED.keys() | TESTED_OTHERWISE == QUERIES.keys()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, name):
-    statement, open_columns = STATED[name]
-    result = QUERIES[name](spark, data_dir).drop(*open_columns)
-    rows = records(result)
-
+def test_query_equals_its_statement(outcomes, data_dir, name):
+    rows, plan = outcomes[name].result()
     assert rows
-    assert_same(rows, run_sql(statement, data_dir))
-    assert not re.search(SLOW_OPERATORS, executed_plan(result))
+    assert_same(rows, run_sql(STATED[name][0], data_dir))
+    assert not re.search(SLOW_OPERATORS, plan)
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,8 @@ from tests.faults import stopped_after_batch, stopped_before_commit
 from tidemark.plans import ingestion_sql, streams_sql
 from tidemark.plans.catalogue import QUERIES
 from tidemark.sources.inputs import table_path
+from tidemark.sources.tables import Table
+from tidemark.streaming.base import merge_once
 
 # The table that each job streams, and the commits it makes for one batch.
 JOBS = {
@@ -45,3 +47,10 @@ def test_late_input_a_stop_and_a_replay_change_nothing(spark, awkward_dir, tmp_p
 
     statement = getattr(streams_sql, name.upper(), ingestion_sql.INGESTED_SNAPSHOTS)
     assert_same(records(catch_up().drop("id")), run_sql(statement, awkward_dir))
+
+
+def test_counts_refuse_a_stream_that_starts_over(spark, frames, folder):
+    table, rows = Table(spark, folder, "n int"), frames.of("n int", [(1,)])
+    merge_once(table, rows, lambda combined: combined, batch_id=5)
+    with pytest.raises(RuntimeError, match="ahead of the stream"):
+        merge_once(table, rows, lambda combined: combined, batch_id=0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 
-# Following the choice of neighbour for a few steps saves about half of the passes.
+# A node follows the chosen neighbours for this many steps, so each pass merges more.
 HOPS = 3
 
 
@@ -22,7 +22,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the non-null columns ``source`` and ``target``; direction does not matter.
     """
     edges = _distinct_edges(links)
-    labels = edges.select(F.col("source").alias("node"), F.col("target").alias("parent")).limit(0)
     passes = []
     while (parents := _choose_parents(edges, seed=len(passes))).count:
         passes.append(parents)
@@ -30,11 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = _climb(edges, end, parents, HOPS)
         edges = _distinct_edges(edges)
 
+    # From the last pass backwards, each node takes the label of the node that it was merged into.
+    labels = parents
     for parents in reversed(passes):
         merged = _climb(parents.rows.toDF("member", "label"), "label", parents, HOPS - 1)
-        relabelled = _climb(merged, "label", Lookup(labels, ["node"]), 1)
-        labels = checkpoint(relabelled.toDF("node", "parent"))
-    return labels.withColumnRenamed("parent", "component")
+        labelled = _climb(merged, "label", labels, hops=1)
+        labels = Lookup(checkpoint(labelled.toDF("node", "parent")), ["node"])
+    return labels.rows.withColumnRenamed("parent", "component")
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:

@@ -36,8 +36,10 @@ def balance_intervals(snapshots: DataFrame) -> DataFrame:
         )
     )
     within_slices = _join_pieces(pieces, (*BY_TOKEN, SLICE))
-    regrouped = within_slices.withColumn("inside_of", F.when(~F.col("at_edge"), F.col(SLICE)))
-    return _join_pieces(regrouped, (*BY_TOKEN, "inside_of")).drop("inside_of", "at_edge")
+    # A streak in the middle of a slice is complete, so it passes through in a group of its own.
+    own_group = F.when(~F.col("at_edge"), F.col("valid_from"))
+    regrouped = within_slices.withColumn("own_group", own_group)
+    return _join_pieces(regrouped, (*BY_TOKEN, "own_group")).drop("own_group", "at_edge")
 
 
 def _join_pieces(pieces: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.distributed.checkpoints import fresh_folder
+from tidemark.functions.periods import HOUR
 from tidemark.plans.defaults import SCHEDULE
 from tidemark.schedule import Schedule
 from tidemark.sources.inputs import read_input, stream_input
-from tidemark.streaming.closes import Closes, SettledCloses
+from tidemark.streaming.closes import Closes, SettledCloses, WatermarkedCloses
 from tidemark.streaming.current import Dashboard, LatestBalances, TokenHoldings
 from tidemark.streaming.monitoring import EndpointErrors, FeedSessions
 from tidemark.streaming.reports import MoveAlerts, WeeklyReport
@@ -50,11 +51,27 @@ def stream_closes(
     return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
+def stream_watermarked_closes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    hours: int = 48,
+) -> DataFrame:
+    """Keep daily and weekly closes in tumbling windows, shut once the stream is hours past them."""
+    job = WatermarkedCloses(spark, output or fresh_folder(spark, "window-closes"), hours * HOUR)
+    return job.run(stream_input(spark, data_dir, "balances"), every)
+
+
 def stream_final_closes(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    hours: int = 48,
 ) -> DataFrame:
-    """Keep daily closes that settle two days after their day ends."""
-    job = SettledCloses(spark, output or fresh_folder(spark, "settled-closes"))
+    """Keep daily closes from insert batches, which settle some hours after their day ends."""
+    job = SettledCloses(spark, output or fresh_folder(spark, "settled-closes"), hours * HOUR)
     return job.run(stream_input(spark, data_dir, "snapshot_batches"), every)
 
 

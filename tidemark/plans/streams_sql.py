@@ -31,6 +31,9 @@ SELECT grain, bucket, wallet, symbol, token_address, balance, queried_at
 FROM {CLOSES_OF_BOTH_GRAINS}
 """
 
+# A watermark moves only between batches, so nothing is late in input that is there from the start.
+STREAM_WATERMARKED_CLOSES = STREAM_CLOSES
+
 STREAM_FINAL_CLOSES = f"""
 SELECT wallet, symbol, day,
     last(balance ORDER BY queried_at, batch_id, ordinal) FILTER (in_time) AS balance,

@@ -1,7 +1,7 @@
 """JSON Lines in the public response format.
 
-Keys are the column names in order. Decimals are strings of plain digits, since JSON numbers
-lose places in most readers, and times are RFC 3339 instants in UTC.
+Keys are the column names in order, leaving out nulls. Decimals are strings of plain digits, since
+JSON numbers lose places in most readers, and times are RFC 3339 instants in UTC.
 """
 
 from collections.abc import Collection

@@ -21,11 +21,13 @@ from pyspark.sql.types import StructType
 
 from tidemark.distributed.ordering import ROW_BITS
 from tidemark.functions.periods import utc_date
+from tidemark.session import setting
 from tidemark.sources.versions import WRITE, Versions
 
 DATE = "snapshot_date"
 LAST_ID = "last_id"
 ID_LANES = 2**20
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # ISO dates; None stands for all of a table.
 Dates = Collection[str] | None
@@ -172,7 +174,9 @@ class Table:
         if not folders:
             return no_rows(self.spark, f"{layout}, file string")
         reader = self.spark.read.schema(layout).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        # By default Spark starts a task for each folder just to list its files.
+        with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.withColumn("file", F.col("_metadata.file_path"))
 
     def _folders_of(self, dates: Dates) -> list[str]:

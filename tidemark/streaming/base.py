@@ -107,7 +107,10 @@ def merge_once(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
     """``Table.merge`` for counts, which must skip a batch that they already include."""
-    if table.notes.get(BATCH_NOTE, -1) < batch_id:
+    last_applied = table.notes.get(BATCH_NOTE, -1)
+    if last_applied > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of the stream; was its checkpoint replaced?")
+    if last_applied < batch_id:
         table.merge(rows, combine, **{BATCH_NOTE: batch_id})
 
 

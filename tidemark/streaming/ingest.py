@@ -42,15 +42,14 @@ class Ingest(StreamJob):
         return stream.select(*POLL, "call_id", "method", "attempt", "result_hex", "error")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._with_earlier_replies(batch)) as replies:
+        with (
+            cached(self._with_earlier_replies(batch)) as replies,
+            cached(assemble_snapshots(replies, self.watchlist)) as polls,
+        ):
             self.replies.upsert(replies, POLL)
-            polls = assemble_snapshots(replies, self.watchlist)
             ingest.note_lost_polls(polls, self.lost_polls)
-            self.store.upsert(
-                ingest.complete_polls(polls),
-                ingest.POLL_IDENTITY,
-                scope=polls.withColumns(ingest.poll_origin()),
-            )
+            touched = polls.withColumns(ingest.poll_origin())
+            self.store.upsert(ingest.complete_polls(polls), ingest.POLL_IDENTITY, scope=touched)
             self._record_runs(replies)
 
     def result(self) -> DataFrame:
