@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables
 from tests.rows import Frames
 from tidemark.session import build_session, setting
+from tidemark.sources.inputs import table_path
+from tidemark.sources.schemas import INPUT_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +59,15 @@ def awkward_dir(frames: Frames, tmp_path_factory: pytest.TempPathFactory) -> str
     return folder
 
 
+@pytest.fixture(scope="session")
+def empty_dir(frames: Frames, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without any rows."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in INPUT_TABLES:
+        frames.deliver(table_path(folder, name), name, [])
+    return folder
+
+
 @pytest.fixture
 def folder(tmp_path: Path) -> str:
     """A location at which nothing exists yet."""

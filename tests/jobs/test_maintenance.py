@@ -71,6 +71,8 @@ def test_a_large_date_is_compacted_into_several_files(frames, reopen):
     compact(reopen(), rows_per_file=50)
     assert 1 < len(reopen().read().inputFiles()) <= 4
     assert reopen().read().count() == 200
+    by_time = [file for _, file in values(reopen().row_locations(), "queried_at", "file")]
+    assert by_time == sorted(by_time)
 
 
 def test_a_date_is_compacted_by_itself_once_it_is_crowded(spark, frames, folder):

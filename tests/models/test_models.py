@@ -51,9 +51,11 @@ def test_falls_rank_high_in_the_held_out_week(spark, large_sample_dir, folder, c
     scores = records(predictions.withdrawal_risk(spark, large_sample_dir, output=folder))
     fallen, others = ([s["risk"] for s in scores if s["fell"] == fell] for fell in (True, False))
     ranked_right = fmean((a > b) + (a == b) / 2 for a in fallen for b in others)
+    (reported,) = caplog.records[-1].args
 
     assert ranked_right >= 0.65
-    assert caplog.records[-1].args[0] == pytest.approx(ranked_right, abs=0.005)
+    assert reported == pytest.approx(ranked_right, abs=0.005)
+    assert values(spark.read.json(f"{folder}/quality"), "area_under_roc") == [reported]
     assert LogisticRegressionModel.load(folder).numFeatures == withdrawals.FEATURE_COUNT
 
 

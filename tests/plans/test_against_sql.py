@@ -44,7 +44,7 @@ STREAMS = {name for name, query in QUERIES.items() if "every" in signature(query
 SLOW_OPERATORS = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -68,9 +68,9 @@ def test_no_query_goes_untested():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(outcomes, data_dir, name):
+def test_query_equals_its_statement(outcomes, data_dir, empty_dir, name):
     rows, plan = outcomes[name].result()
-    assert rows
+    assert rows or data_dir == empty_dir
     assert_same(rows, run_sql(STATED[name][0], data_dir))
     assert not re.search(SLOW_OPERATORS, plan)
 

@@ -41,7 +41,8 @@ class Questions:
         in that order, joined page by page, so no task holds a whole answer and no request is
         paired with the rows beyond its limit.
         """
-        placed = sliced(matches, ["question"], order)
+        # Slicing reads its input twice, and finding the matches takes a scan of the history.
+        placed = sliced(checkpoint(matches), ["question"], order)
         pages = placed.withColumn("page", F.shiftright(PLACE, PAGE_BITS))
         ordinal = F.col("rows_before") + F.col(PLACE) - F.col("first_place") + 1
         return (

@@ -29,6 +29,13 @@ class RiskAssessment:
     scores: DataFrame
     area_under_roc: float | None
 
+    def save(self, path: str) -> None:
+        """Save the model at the new ``path``, with its held-out quality as JSON in ``quality``."""
+        self.model.save(path)
+        quality = F.lit(self.area_under_roc).cast("double").alias("area_under_roc")
+        one_row = self.scores.sparkSession.range(1, numPartitions=1)
+        one_row.select(quality).write.json(f"{path}/quality")
+
 
 def assess_withdrawal_risk(snapshots: DataFrame, held_out_week: datetime) -> RiskAssessment:
     """Learn from the weeks before ``held_out_week`` and score the holdings that enter it.

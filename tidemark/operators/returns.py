@@ -32,7 +32,7 @@ def money_weighted_return(snapshots: DataFrame) -> DataFrame:
         .agg(
             F.min_by("previous", "day").cast("double").alias("principal"),
             F.sum("days").alias("length"),
-            F.try_sum(F.when(~is_flow, F.col("change"))).cast("double").alias("interest"),
+            F.sum(F.when(~is_flow, F.col("change"))).cast("double").alias("interest"),
             F.max("day").alias("end_day"),
             F.count_if(is_flow).alias("flows"),
             F.bool_or((F.col("previous") < 0) | (F.col("balance") < 0)).alias("went_negative"),

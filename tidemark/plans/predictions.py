@@ -32,7 +32,7 @@ def withdrawal_risk(
     last_complete_week = in_utc(now) - (now - FIRST_MONDAY) % WEEK - WEEK
     snapshots = read_input(spark, data_dir, "balances")
     assessment = withdrawals.assess_withdrawal_risk(snapshots, last_complete_week)
-    assessment.model.save(output or fresh_folder(spark, "risk-model"))
+    assessment.save(output or fresh_folder(spark, "risk-model"))
     log.info("area under the ROC curve in the held-out week: %s", assessment.area_under_roc)
     return assessment.scores
 

@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Splits skewed join partitions and sizes the files of the dated tables.
     "spark.sql.adaptive.enabled": "true",
-    # The default INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream runs the same plans for every batch; the default cache is too small to hold them.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -28,6 +28,7 @@ DATE = "snapshot_date"
 LAST_ID = "last_id"
 ID_LANES = 2**20
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 
 # ISO dates; None stands for all of a table.
 Dates = Collection[str] | None
@@ -129,14 +130,17 @@ class Table:
         self.replace(combine(self.read(dates).unionByName(self._conform(rows))), dates, **notes)
 
     def regroup_files(self, files_by_date: Mapping[str, int]) -> None:
-        """Rewrite some dates, each into at most the given number of sorted files."""
-        wanted = F.create_map(*(F.lit(part) for pair in files_by_date.items() for part in pair))
-        file_number = F.pmod(F.hash(*self.schema.names), wanted[F.col(DATE).cast("string")])
-        regrouped = (
-            self.scan(files_by_date)
-            .repartition(sum(files_by_date.values()), DATE, file_number)
-            .sortWithinPartitions(DATE, *self.sorted_by)
-        )
+        """Rewrite some dates, each into at most the given number of sorted files.
+
+        The files of a date cover separate ranges of the sort order, so a lookup skips most of them.
+        """
+        order = dict.fromkeys((*self.sorted_by, *self.schema.names))
+        small = {date for date, files in files_by_date.items() if files == 1}
+        regrouped = self.scan(small).repartition(max(len(small), 1), DATE)
+        for date in files_by_date.keys() - small:
+            ranges = self.scan({date}).repartitionByRange(files_by_date[date], *order)
+            regrouped = regrouped.unionByName(ranges)
+        regrouped = regrouped.sortWithinPartitions(DATE, *self.sorted_by)
         self.versions.commit(self._write(regrouped), self._folders_of(files_by_date), {})
 
     def _change(self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]) -> None:
@@ -166,7 +170,9 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write folders that no version lists yet, and return them."""
         write = self.versions.new_write()
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=DATE if self.dated_by else None)
+        # The default encoding of timestamps has no statistics, so time filters could skip nothing.
+        with setting(rows.sparkSession, TIMESTAMP_ENCODING, "TIMESTAMP_MICROS"):
+            rows.write.parquet(f"{self.path}/{write}", partitionBy=DATE if self.dated_by else None)
         return self.versions.partitions_of(write) if self.dated_by else [write]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
