@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point."""
+"""Faults to inflict on a job: stops at a chosen point, and lost executor memory."""
 
 import itertools
 from collections.abc import Iterator
@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tidemark.sources.versions import Versions
 from tidemark.streaming.base import StreamJob
@@ -45,3 +46,16 @@ def stopped_after_batch() -> Iterator[None]:
     with patch.object(StreamJob, "start", start_doomed):
         with pytest.raises(Exception, match="stopped midway"):
             yield
+
+
+@contextmanager
+def losing_cached_data(spark: SparkSession) -> Iterator[None]:
+    """Drop all cached rows after each commit, so they are computed again once tables have moved."""
+    commit = Versions.commit
+
+    def commit_and_lose(*arguments):
+        commit(*arguments)
+        spark.catalog.clearCache()
+
+    with patch.object(Versions, "commit", commit_and_lose):
+        yield

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same, records, run_sql
-from tests.faults import stopped_after_batch, stopped_before_commit
+from tests.faults import losing_cached_data, stopped_after_batch, stopped_before_commit
 from tidemark.plans import ingestion_sql, streams_sql
 from tidemark.plans.catalogue import QUERIES
 from tidemark.sources.inputs import table_path
@@ -40,9 +40,9 @@ def test_late_input_a_stop_and_a_replay_change_nothing(spark, awkward_dir, tmp_p
 
     catch_up()
     shutil.copy(late_file, table_path(data_dir, table))
-    with stopped_before_commit(commits):
+    with losing_cached_data(spark), stopped_before_commit(commits):
         catch_up()
-    with stopped_after_batch():
+    with losing_cached_data(spark), stopped_after_batch():
         catch_up()
 
     statement = getattr(streams_sql, name.upper(), ingestion_sql.INGESTED_SNAPSHOTS)

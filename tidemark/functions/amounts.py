@@ -75,10 +75,14 @@ def _without_fraction_zeros(pointed: Column) -> Column:
 
 
 def _parse_any_number(number: Column) -> Column:
+    groups = F.array(*(F.regexp_extract(number, NUMBER_PATTERN, group) for group in (1, 2, 3, 4)))
+    # Passing the groups through a lambda extracts them once instead of at each of their uses.
+    return F.transform(F.array(groups), _amount_from_groups)[0]
+
+
+def _amount_from_groups(groups: Column) -> Column:
     """Settle the magnitude before casting: a cast rejects 0e50 and stalls on 1e-999999999."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(number, NUMBER_PATTERN, group) for group in (1, 2, 3, 4)
-    )
+    sign, whole, fraction, exponent = (groups[place] for place in range(4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
     magnitude = F.length(digits) - F.length(fraction) + shift

@@ -45,7 +45,7 @@ def assess_withdrawal_risk(snapshots: DataFrame, held_out_week: datetime) -> Ris
     held_out_week = in_utc(held_out_week)
     if (held_out_week - FIRST_MONDAY) % WEEK:
         raise ValueError(f"the held-out week must start on a Monday at 00:00 UTC: {held_out_week}")
-    examples = checkpoint(weekly_examples(snapshots).where(F.col("fell").isNotNull()))
+    examples = checkpoint(weekly_examples(snapshots)).where(F.col("fell").isNotNull())
     model = fit_risk(examples.where(F.col("week") < held_out_week - WEEK))
     scores = score_risk(examples.where(F.col("week") == held_out_week - WEEK), model).drop("week")
     return RiskAssessment(model, scores, area_under_roc(scores))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.newest import RECENCY
@@ -71,8 +71,14 @@ def balance_history(
         raise ValueError(f"limit must be at least 1, not {limit}")
     matches = filter_balances(snapshots, wallet, symbol).select(*PUBLIC_COLUMNS)
     if limit <= TOP_K_LIMIT:
-        top = matches.orderBy(*newest_first()).limit(limit)
-        ranked = top.withColumn("ordinal", F.row_number().over(Window.orderBy(*newest_first())))
+        row = F.struct(*RECENCY, *matches.drop(*RECENCY).columns)
+        top = F.sort_array(F.collect_list(row), asc=False)
+        ranked = (
+            matches.orderBy(*newest_first())
+            .limit(limit)
+            .select(F.posexplode(top).alias("place", "row"))
+            .select((F.col("place") + 1).alias("ordinal"), "row.*")
+        )
     else:
         ranked = running(matches, [], newest_first(), F.sum, ordinal=F.lit(1))
     return ranked.where(F.col("ordinal") <= limit).select("ordinal", *PUBLIC_COLUMNS)

@@ -1,5 +1,6 @@
 """Checking and answering a whole table of read requests at once."""
 
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,20 +56,15 @@ def bind_requests(requests: DataFrame) -> DataFrame:
 
     Nothing is trimmed. A size that is not sent takes the route's default.
     """
-    route = F.col("route")
-    sized = {name: known.size for name, known in ROUTES.items() if known.size}
-    bound = F.coalesce(*(F.when(route == name, _bound(size)) for name, size in sized.items()))
-    size_name = F.coalesce(*(F.when(route == name, size.name) for name, size in sized.items()))
-    needs_wallet = route.isin([name for name, known in ROUTES.items() if known.needs_wallet])
     first_problem = (
-        F.when(~route.isin(list(ROUTES)), "route")
-        .when(needs_wallet & (_sent("wallet") == ANY), "wallet")
-        .when(F.col("bound_size").isNull(), size_name)
+        F.when(~F.col("route").isin(list(ROUTES)), "route")
+        .when(_lacks_wallet(ROUTES), "wallet")
+        .when(F.col("bound_size").isNull(), _by_route(ROUTES, lambda size: F.lit(size.name)))
     )
     problem = F.col("problem")
     status = F.when(problem.isNull(), OK).when(problem == "route", NOT_FOUND).otherwise(BAD_REQUEST)
     return (
-        requests.withColumn("bound_size", bound)
+        requests.withColumn("bound_size", _by_route(ROUTES, _bound))
         .withColumn("problem", first_problem)
         .withColumn("bound_size", F.when(problem.isNull(), F.col("bound_size")))
         .withColumn("status", status)
@@ -131,8 +127,24 @@ def _bound(size: Size) -> Column:
     return F.when(text == "", size.default).when(is_allowed, number)
 
 
+def _by_route(routes: Collection[str], value: Callable[[Size], Column]) -> Column:
+    """A value for the size parameter of the request's route; null if it has none."""
+    sized = (name for name in routes if ROUTES[name].size)
+    return F.coalesce(*(F.when(F.col("route") == name, value(ROUTES[name].size)) for name in sized))
+
+
+def _lacks_wallet(routes: Collection[str]) -> Column:
+    needs_wallet = F.col("route").isin([name for name in routes if ROUTES[name].needs_wallet])
+    return needs_wallet & (_sent("wallet") == ANY)
+
+
 def _accepted(requests: DataFrame, *routes: str) -> DataFrame:
-    return bind_requests(requests.where(F.col("route").isin(*routes))).where(F.col("status") == OK)
+    """The good requests to some routes that have a size, with their ``bound_size``."""
+    return (
+        requests.where(F.col("route").isin(*routes) & ~_lacks_wallet(routes))
+        .withColumn("bound_size", _by_route(routes, _bound))
+        .where(F.col("bound_size").isNotNull())
+    )
 
 
 def _first_weeks_needed(questions: Questions, snapshots: DataFrame) -> DataFrame:
