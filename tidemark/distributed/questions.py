@@ -11,6 +11,7 @@ from tidemark.distributed.ordering import PLACE, Order, sliced, spans
 
 UNLIMITED = 2**63 - 1
 PAGE_BITS = 5
+BAND_BITS = 8
 
 
 class Questions:
@@ -53,15 +54,28 @@ class Questions:
         )
 
     def _claims(self, placed: DataFrame) -> DataFrame:
-        """One row per request and page that holds a part of its answer."""
-        answers = spans(placed, ["question"]).join(self.distinct, "question")
+        """One row per request and page that holds a part of its answer.
+
+        Requests meet spans by order of magnitude, so one with a small limit never meets the many
+        later spans of a huge answer.
+        """
+        answers = (
+            spans(placed, ["question"])
+            .join(self.distinct, "question")
+            .withColumn("band", _band(F.col("rows_before") + 1))
+        )
+        bands = F.sequence(F.lit(0), _band(F.col("limit")))
         taken = F.least(F.col("rows"), F.col("limit") - F.col("rows_before"))
         pages = F.sequence(*(F.shiftright(end, PAGE_BITS) for end in ("first_place", "last_place")))
         return (
-            Lookup(checkpoint(answers), self._keys)
-            .join(self._requests, spread_by=self._id)
+            Lookup(checkpoint(answers), [*self._keys, "band"])
+            .join(self._requests.withColumn("band", F.explode(bands)), spread_by=self._id)
             .where(taken > 0)
             .withColumn("last_place", F.col("first_place") + taken - 1)
             .select(self._id, "rows_before", "first_place", "last_place")
             .withColumn("page", F.explode(pages))
         )
+
+
+def _band(ordinal: Column) -> Column:
+    return F.floor(F.log2(ordinal) / BAND_BITS)

@@ -75,7 +75,7 @@ def answer_history_requests(requests: DataFrame, snapshots: DataFrame) -> DataFr
     """For each good ``balances`` request, the newest snapshots that pass its filters.
 
     A first pass only counts matches per week. That tells how far back each filter's largest limit
-    reaches, so the second pass shuffles and sorts little more than the rows that are returned.
+    reaches, so the second pass sorts at most a week of matches beyond those that are returned.
     """
     asking = _accepted(requests, "balances").withColumns(
         {"wallet_filter": F.lower(_sent("wallet")), "symbol_filter": _sent("symbol")}
