@@ -3,11 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.checkpoints import checkpoint, fresh_folder
+from tidemark.llm.decontamination import flag_contaminated
+from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.inputs import read_corpus
 from tidemark.llm.language_model import train_suffix_tree
+from tidemark.llm.packed_sequences import pack_sequences, read_sequences, write_sequences
+from tidemark.llm.rows import text
+from tidemark.llm.sharding import assign_shards, shard_of
+from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.substring_dedup import remove_repeats
+from tidemark.llm.tokens import Vocabulary, count_tokens
+from tidemark.llm.toxicity import SeverityModel, collect_examples
+from tidemark.llm.variable_packing import pack_variable, sequence_costs
 
 FOLDS, HELD_OUT_FOLD = 7, 2
+# What a stored document takes besides its text.
+RECORD_OVERHEAD_BYTES = 16
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, by fingerprints of 4-word shingles at most 4 bits apart."""
+    return near_duplicates(read_corpus(spark, data_dir), shingle=4, distance=4)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +34,33 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
 
 
+def packed_token_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None, rank_file: str | None = None
+) -> DataFrame:
+    """Write the documents as rows of 2,048 token ids, and return the stored rows."""
+    output = output or fresh_folder(spark, "token-ids")
+    sequences = pack_sequences(read_corpus(spark, data_dir), Vocabulary.load(rank_file), 2048)
+    write_sequences(sequences, output)
+    return read_sequences(spark, output)
+
+
+def jump_hash_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's shard and slot, and its shard once another has been appended."""
+    records = read_corpus(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(text()).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text()).alias("text_crc32"),
+    )
+    assigned = assign_shards(checkpoint(records), shards, tie_breakers=("size", "text_crc32"))
+    return assigned.select(
+        *records.columns,
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", shards + 1).alias("grown_shard"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of six sevenths of the corpus.
 
@@ -34,3 +78,38 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, from 0 (clean) over 1 (mild) to 2 (severe)."""
+    return severity_model(spark, data_dir).score(read_corpus(spark, data_dir))
+
+
+def variable_best_fit_packing(
+    spark: SparkSession, data_dir: str, rank_file: str | None = None
+) -> DataFrame:
+    """Where every document's tokens go, in sequences of 512 to 8,192 tokens."""
+    return packing_plan(read_corpus(spark, data_dir), rank_file)
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the last one with the same text apart from the case of A-Z."""
+    return exact_duplicates(read_corpus(spark, data_dir), keep="largest", ignore_case=True)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it contains."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return flag_contaminated(read_corpus(spark, data_dir), benchmark)
+
+
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """A model of three grades, learned from the documents that are labelled toxic or not."""
+    labels = read_corpus(spark, data_dir, "labels")
+    examples = collect_examples(read_corpus(spark, data_dir), labels, grade="toxic")
+    return SeverityModel.fit(examples.split_top_grade())
+
+
+def packing_plan(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Count the tokens of some documents and place them in sequences of the usual lengths."""
+    return pack_variable(count_tokens(documents, Vocabulary.load(rank_file)), sequence_costs())
