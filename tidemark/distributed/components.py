@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 
-# A node follows the chosen neighbours for this many steps, so each pass merges more.
-HOPS = 3
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked ``node`` with a ``component``, one arbitrary node of its component.
@@ -23,18 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _distinct_edges(links)
     passes = []
-    while (parents := _choose_parents(edges, seed=len(passes))).count:
-        passes.append(parents)
+    while not passes or not edges.isEmpty():
+        parents = _choose_parents(edges, seed=len(passes))
+        # Going on to the parent's own choice makes each pass merge more.
+        passes.append(_chained(parents, parents))
         for end in ("source", "target"):
-            edges = _climb(edges, end, parents, HOPS)
+            edges = _climb(edges, end, passes[-1])
         edges = _distinct_edges(edges)
 
     # From the last pass backwards, each node takes the label of the node that it was merged into.
-    labels = parents
+    labels = passes.pop()
     for parents in reversed(passes):
-        merged = _climb(parents.rows.toDF("member", "label"), "label", parents, HOPS - 1)
-        labelled = _climb(merged, "label", labels, hops=1)
-        labels = Lookup(checkpoint(labelled.toDF("node", "parent")), ["node"])
+        labels = _chained(parents, labels)
     return labels.rows.withColumnRenamed("parent", "component")
 
 
@@ -57,11 +54,14 @@ def _choose_parents(edges: DataFrame, seed: int) -> Lookup:
     return Lookup(checkpoint(parents), ["node"])
 
 
-def _climb(pairs: DataFrame, column: str, parents: Lookup, hops: int) -> DataFrame:
-    """Replace one of two columns by its ancestor; a node without a parent stays."""
+def _chained(first: Lookup, second: Lookup) -> Lookup:
+    """For each node of ``first``, the parent that its parent has in ``second``."""
+    climbed = _climb(first.rows.toDF("member", "label"), "label", second)
+    return Lookup(checkpoint(climbed.toDF("node", "parent")), ["node"])
+
+
+def _climb(pairs: DataFrame, column: str, parents: Lookup) -> DataFrame:
+    """Replace one of two columns by its parent; a node without one stays."""
     (other,) = set(pairs.columns) - {column}
-    climbing = pairs.withColumnRenamed(column, "node")
-    for _ in range(hops):
-        joined = parents.join(climbing, spread_by=other, how="left")
-        climbing = joined.select(other, F.coalesce("parent", "node").alias("node"))
-    return climbing.withColumnRenamed("node", column).select(pairs.columns)
+    joined = parents.join(pairs.withColumnRenamed(column, "node"), spread_by=other, how="left")
+    return joined.withColumn(column, F.coalesce("parent", "node")).select(pairs.columns)

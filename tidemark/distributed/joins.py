@@ -1,5 +1,6 @@
 """Joins that neither broadcast unchecked data nor send a hot key to one task."""
 
+import math
 import operator
 import re
 from collections.abc import Sequence
@@ -9,19 +10,18 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-MAX_SALTS = 32
-# Salting copies the lookup once per salt, up to this much for each task of the join.
-COPIED_BYTES_PER_TASK = 32 * 2**20
 FIELD_OVERHEAD_BYTES = 16
+# Salts are hashed to tasks, so they must be smaller than a task's share to even out.
+SALTS_PER_SHARE = 4
 
 
 class Lookup:
     """The side of a join that has few rows per key, while the other side may have very many.
 
     The rows are measured once. Within ``spark.sql.autoBroadcastJoinThreshold`` they are
-    broadcast. Beyond it both sides are shuffled with as many salts as the size allows, and adaptive
-    execution splits whatever is still skewed. Measuring computes the rows, so checkpoint them
-    first if they are costly.
+    broadcast. Beyond it the keys of the other side are counted and both sides are shuffled, each
+    key over as many tasks as its share of the rows calls for. Only the lookup rows of such hot
+    keys are copied. Measuring computes the rows, so checkpoint them first if they are costly.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -50,11 +50,40 @@ class Lookup:
         """
         if self.size <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(MAX_SALTS, 1 + tasks * COPIED_BYTES_PER_TASK // max(self.size, 1))
-        salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        salts = self._salts_of_hot_keys(facts)
+        if salts is None:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            marked = rows.join(F.broadcast(salts), self._key_hash() == F.col("_hot"), "left")
+            return marked.withColumn("_salt", salt).drop(*salts.columns)
+
+        count = F.coalesce("_salts", F.lit(1))
+        spread = salted(facts, F.pmod(F.hash(spread_by), count))
+        copies = salted(self.rows, F.explode(F.sequence(F.lit(0), count - 1)))
+        return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _salts_of_hot_keys(self, facts: DataFrame) -> DataFrame | None:
+        """The keys with more rows than a task's share, of which there are fewer than tasks."""
+        spark = facts.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        counts = facts.select(self._key_hash().alias("key")).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(tasks))
+        total = largest.pop(None, 0)
+        hot = {
+            key: math.ceil(SALTS_PER_SHARE * rows * tasks / total)
+            for key, rows in largest.items()
+            if rows * tasks > total
+        }
+        if not hot:
+            return None
+        pairs = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+        return spark.range(1, numPartitions=1).select(F.explode(pairs).alias("_hot", "_salts"))
+
+    def _key_hash(self) -> Column:
+        """Equal keys hash alike on both sides, even if their columns differ in type."""
+        types = (self.rows.schema[key].dataType for key in self.keys)
+        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(self.keys, types)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
