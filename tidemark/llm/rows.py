@@ -24,6 +24,21 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def addressed(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with an ``address``, a key that takes less room than ``ROW_KEY``.
+
+    It is the id itself, and a hash of id and text only where that is repeated.
+    """
+    texts = documents.select(doc_id(), text(), F.coalesce(doc_id(), F.lit(0)).alias("address"))
+    repeated = texts.groupBy("address").count().where("count > 1")
+    hashed = F.when(F.col("count").isNotNull(), F.xxhash64("address", "text"))
+    return (
+        Lookup(checkpoint(repeated), ["address"])
+        .join(texts, spread_by="text", how="left")
+        .select("doc_id", "text", F.coalesce(hashed, "address").alias("address"))
+    )
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``ROW_KEY`` is not in ``dropped``."""
     verdicts = dropped.select(*ROW_KEY, F.lit(False).alias("stays")).distinct()

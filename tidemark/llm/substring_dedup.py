@@ -2,7 +2,7 @@
 
 Recompression gives every window of words an anchor, a high-level symbol that all copies of the
 window share. Only about a tenth as many anchors as words are shuffled. Windows whose anchor is
-found nowhere else are cleared at once; the others are verified by a 128-bit digest of their bytes.
+found nowhere else are cleared at once; the others are verified by a 96-bit digest of their bytes.
 
 Both steps ask only which keys occur exactly once. An aggregate answers that, with the place of the
 single occurrence, so the copies of a very common passage are never joined or brought together.
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.llm.arrays import covered, offsets, ranges, run_bounds, stretches
 from tidemark.llm.recompression import anchor_windows
-from tidemark.llm.rows import ROW_KEY, doc_id, row_key, text
+from tidemark.llm.rows import addressed
 from tidemark.llm.words import as_bytes, in_slices, split_words
 
-ANCHORS = "id_hash long, text_hash long, anchor long, start int, stop int"
-DIGESTS = "id_hash long, text_hash long, high long, low long, start int"
+ANCHORS = "address long, anchor long, start int, stop int"
+DIGESTS = "address long, high long, low int, start int"
 RESULT = (
     "doc_id long, n_words long, n_removed long, kept_text string, "
     "removed array<struct<start: int, stop: int>>"
@@ -46,18 +46,18 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    texts = documents.select(doc_id(), text(), *row_key())
+    texts = addressed(documents)
 
     anchors = texts.drop("doc_id").mapInArrow(partial(_anchors, window=window), ANCHORS)
     cleared = checkpoint(_per_document(_occurring_once(anchors, ["anchor"])))
 
     # Both joins read the same shuffle of the texts.
-    suspects = texts.join(cleared, list(ROW_KEY), "left")
+    suspects = texts.join(cleared, "address", "left")
     digests = suspects.mapInArrow(partial(_digests, window=window), DIGESTS)
     verified = _occurring_once(digests, ["high", "low"]).withColumn("stop", F.col("start") + 1)
-    listed = cleared.select(*ROW_KEY, F.inline(F.arrays_zip("starts", "stops")))
+    listed = cleared.select("address", F.inline(F.arrays_zip("starts", "stops")))
     unique = _per_document(verified.union(listed))
-    return texts.join(unique, list(ROW_KEY), "left").mapInArrow(
+    return texts.join(unique, "address", "left").mapInArrow(
         partial(_cut, window=window), RESULT
     )
 
@@ -74,7 +74,7 @@ def _occurring_once(occurrences: DataFrame, key: Sequence[str]) -> DataFrame:
 def _per_document(windows: DataFrame) -> DataFrame:
     """Disjoint ranges of window numbers as arrays, with the ranges that touch joined."""
     starts, stops = F.collect_list("start"), F.collect_list("stop")
-    return windows.groupBy(*ROW_KEY).agg(
+    return windows.groupBy("address").agg(
         F.sort_array(F.array_except(starts, stops)).alias("starts"),
         F.sort_array(F.array_except(stops, starts)).alias("stops"),
     )
@@ -91,12 +91,13 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         runs = run_bounds(names, places)
         rows = words.text_at(starts[runs[:-1]])
         first = starts[runs[:-1]] - words.bounds[rows]
-        yield _with_keys(
-            batch,
-            rows,
-            anchor=names[runs[:-1]].view(np.int64),
-            start=first.astype(np.int32),
-            stop=(first + np.diff(runs)).astype(np.int32),
+        yield pa.record_batch(
+            {
+                "address": batch["address"].take(rows),
+                "anchor": names[runs[:-1]].view(np.int64),
+                "start": first.astype(np.int32),
+                "stop": (first + np.diff(runs)).astype(np.int32),
+            }
         )
 
 
@@ -113,8 +114,13 @@ def _digests(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 digests.append(b"".join(xxhash.xxh3_128_digest(joined[a:b]) for a, b in spans))
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         rows = np.repeat(np.arange(len(batch)), [len(found) for found in starts])
-        yield _with_keys(
-            batch, rows, high=high, low=low, start=np.concatenate(starts).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "address": batch["address"].take(rows),
+                "high": high,
+                "low": low.astype(np.int32),
+                "start": np.concatenate(starts).astype(np.int32),
+            }
         )
 
 
@@ -146,7 +152,3 @@ def _unlisted_windows(
     for content, starts, stops in zip(as_bytes(batch["text"]), *listed):
         words = content.split()
         yield words, np.flatnonzero(~covered(starts, stops, max(len(words) - window + 1, 0)))
-
-
-def _with_keys(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: batch[name].take(rows) for name in ROW_KEY} | columns)
