@@ -31,7 +31,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur more than once."""
     cut = remove_repeats(read_corpus(spark, data_dir), window=35)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def packed_token_ids(
