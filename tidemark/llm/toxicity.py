@@ -58,7 +58,7 @@ class SeverityModel:
     link: CumulativeLink
 
     @classmethod
-    def fit(cls, examples: Examples, ridge: float = 0.1) -> Self:
+    def fit(cls, examples: Examples, ridge: float = 0.01) -> Self:
         """The model of some examples. With one grade among them, it gives that to every text."""
         return cls(examples.terms, fit_cumulative_link(examples.features, examples.grades, ridge))
 
