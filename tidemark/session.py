@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: its own value, followed by those of the blocks that are changing it.
+_changed: dict[tuple[SparkSession, str], list[str | int]] = {}
+_changing = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``.
@@ -25,12 +30,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tidemark").config(map=chosen).getOrCreate()
 
 
+def max_shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    original = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change one session setting for the length of a block.
+
+    Blocks of several threads may overlap in any order; the last to end restores the setting. Other
+    queries see the change meanwhile, so it only suits settings on which no result depends.
+    """
+    with _changing:
+        values = _changed.setdefault((spark, name), [spark.conf.get(name)])
+        values.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, original)
+        with _changing:
+            del values[values.index(value, 1)]
+            spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _changed[spark, name]
