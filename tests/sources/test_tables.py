@@ -1,3 +1,5 @@
+import os
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,11 +9,12 @@ from pyspark.errors import PySparkException
 from tests.compare import executed_plan, only, values
 from tests.faults import stopped_before_commit
 from tests.rows import ALICE, LARGEST, day, series, snapshot
+from tidemark.functions.periods import DAY, HOUR
 from tidemark.operators.history import during
-from tidemark.sources.inputs import read_path, stream_path
+from tidemark.sources import tables, versions
+from tidemark.sources.inputs import read_path
 from tidemark.sources.store import BalanceStore, offer_to_sql
-from tidemark.sources.tables import Table
-from tidemark.sources.versions import RETAINED_VERSIONS
+from tidemark.sources.tables import KeyedTable, Table
 
 SCHEMA = "key string, at timestamp, value int"
 
@@ -58,16 +61,47 @@ def test_a_second_writer_is_refused(reopen, rows):
     assert values(reopen().read(), "key") == ["a"]
 
 
-def test_a_writer_cleans_up_only_after_itself(reopen, rows, folder):
+def test_a_writer_cleans_up_only_after_itself_and_after_a_time(reopen, rows, folder, monkeypatch):
     reopen().replace(rows(("earlier", 0, 0)))
     (foreign,) = Path(folder).glob("write=*")
     table = reopen()
-    for value in range(RETAINED_VERSIONS + 3):
+    for value in range(4):
         table.replace(rows(("a", 0, value)))
+    assert len(list(Path(folder).glob("write=*"))) == 5
 
+    monkeypatch.setattr(versions, "GRACE_PERIOD", timedelta(0))
+    table.append(rows(("b", 0, 4)))
     assert foreign.exists()
-    assert len(list(Path(folder).glob("write=*"))) == RETAINED_VERSIONS + 2
-    assert values(reopen().read(), "value") == [RETAINED_VERSIONS + 2]
+    assert len(list(Path(folder).glob("write=*"))) == 3
+    assert values(reopen().read(), "value") == [3, 4]
+
+
+def test_a_folder_is_obsolete_only_some_time_after_it_was_replaced(reopen, rows, folder):
+    def let_a_day_pass():
+        for path in Path(folder).rglob("*"):
+            os.utime(path, (0, path.stat().st_mtime - DAY.total_seconds()))
+
+    reopen().replace(rows(("a", 0, 0)))
+    (first,) = Path(folder).glob("write=*")
+    let_a_day_pass()
+    reopen().replace(rows(("a", 0, 1)))
+    assert reopen().versions.obsolete_folders(unused_for=HOUR) == []
+    let_a_day_pass()
+    assert reopen().versions.obsolete_folders(unused_for=HOUR) == [str(first)]
+
+
+@pytest.mark.parametrize(("stored", "folders"), [(100, 2), (2, 1)])
+def test_changes_by_key_are_folded_without_loss(spark, rows, folder, monkeypatch, stored, folders):
+    monkeypatch.setattr(tables, "CROWDED_FOLDERS", 3)
+    table = KeyedTable(spark, folder, SCHEMA, ["key"])
+    table.put(rows(*((str(key), 0, 0) for key in range(stored))))
+    table.put(rows(("0", 0, 1), ("0", 0, 2), ("new", 0, 3)))
+    table.put(rows(("0", 0, 4)))
+    assert values(table.rows_of(rows(("0", 0, 9), ("1", 0, 9))), "value") == [0, 4]
+
+    table.put(rows(("new", 0, 5), ("new", 0, 6)))
+    assert len(table.versions.folders) == folders
+    assert values(table.read(), "value") == [*[0] * (stored - 1), 4, 5, 6]
 
 
 def test_a_table_is_not_started_on_top_of_plain_files(frames, reopen, rows, folder):
@@ -109,5 +143,3 @@ def test_time_filters_on_a_store_skip_other_dates(spark, frames, folder):
     chosen = during(read_path(spark, folder, "balances"), day(1), day(2))
     assert values(chosen, "balance") == [1]
     assert "PartitionFilters: [isnotnull(snapshot_date" in executed_plan(chosen)
-    with pytest.raises(ValueError, match="rewrites its files"):
-        stream_path(spark, folder, "balances")

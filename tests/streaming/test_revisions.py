@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import only, values
-from tests.rows import ALICE, BOB, TICK, batch, call, day, series, snapshot
+from tests.rows import ALICE, BOB, TICK, batch, call, day, poll, series, snapshot
 from tidemark.functions.periods import DAY, HOUR, MINUTE
 from tidemark.schedule import SECOND
 from tidemark.sources.inputs import stream_path
@@ -82,6 +82,29 @@ def test_a_watermark_shuts_old_periods_but_not_open_ones(spark, folder, feed):
     closes = feed(job, "balances", [snapshot(0.2, 2)])
     own = closes.where(closes.wallet == ALICE)
     assert values(own, "grain", "bucket", "balance") == [("day", day(0), 1), ("week", day(0), 2)]
+    assert values(job.too_late.read(), "grain", "queried_at", "balance") == [("day", day(0.2), 2)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10_000])
+def test_a_backlog_is_never_late(spark, frames, folder, tmp_path, files_per_batch):
+    inbox = str(tmp_path / "inbox")
+    for when in (40, 20, 0):
+        frames.deliver(inbox, "balances", [snapshot(when)])
+    job = WatermarkedCloses(spark, folder, delay=HOUR)
+    closes = job.run(stream_path(spark, inbox, "balances", files_per_batch))
+    assert values(closes, "bucket") == list(map(day, (0, 0, 14, 20, 35, 40)))
+    assert job.too_late.read().isEmpty()
+
+
+def test_a_run_is_counted_from_the_pairs_that_each_batch_changes(spark, frames, folder, feed):
+    job = Ingest(spark, folder, frames.watchlist(ALICE, BOB))
+    counts = ("succeeded", "attempted_pairs", "failed_pairs")
+    stored = only(feed(job, "rpc_calls", poll()))
+    assert values(job.runs.read(), *counts) == [(False, 1, 0)]
+
+    again = poll() + poll(symbol=None, wallet=ALICE.upper(), queried_at=day(0.01))
+    assert only(feed(job, "rpc_calls", again + poll(symbol=None, wallet=BOB))) == stored
+    assert values(job.runs.read(), *counts, "last_run_at") == [(True, 2, 1, day(0.01))]
 
 
 def test_a_stop_request_lets_the_current_batch_finish(spark, folder, feed):

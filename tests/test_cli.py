@@ -99,7 +99,8 @@ def test_a_store_is_migrated_and_maintained(cli, spark, frames, folder):
     assert "removed 1 rows" in cli("purge", *store, "--now", day(40).date(), "--days", 38)
 
     assert values(BalanceStore(spark, folder).read(), "queried_at") == [day(5.2), day(40)]
-    assert "snapshot_date=2026-02-02" in cli("obsolete", folder)
+    assert "snapshot_date=2026-02-02" in cli("obsolete", folder, "--hours", "0")
+    assert cli("obsolete", folder) == ""
     cli("migrate", "down", *store, "--legacy", f"{folder}-back")
     assert cli("migrate", "status", "--store", f"{folder}-back") == "layout version 1\n"
 

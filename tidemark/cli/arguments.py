@@ -11,6 +11,7 @@ from tidemark.jobs.retention import RETENTION_DAYS
 from tidemark.plans.catalogue import QUERIES
 from tidemark.schedule import check_interval
 from tidemark.sources.database import MAX_CONNECTIONS
+from tidemark.sources.versions import GRACE_PERIOD
 
 UNITS = {"s": "seconds", "m": "minutes", "h": "hours"}
 LOCATIONS = {
@@ -100,7 +101,9 @@ def _add_maintenance_commands(new_parser: Callable[..., ArgumentParser]) -> None
         retention.add_argument("--days", type=int, default=RETENTION_DAYS)
         retention.add_argument("--now", type=instant)
     _command(new_parser, "compact", commands.compact, "--store")
-    _command(new_parser, "obsolete", commands.obsolete).add_argument("table")
+    obsolete = _command(new_parser, "obsolete", commands.obsolete)
+    obsolete.add_argument("table")
+    obsolete.add_argument("--hours", type=float, default=GRACE_PERIOD / timedelta(hours=1))
 
 
 def _command(

@@ -3,7 +3,7 @@
 import inspect
 import os
 from argparse import Namespace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,11 +135,11 @@ def compact(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def obsolete(spark: SparkSession, arguments: Namespace) -> None:
-    """List the folders of a table that its current version no longer uses."""
+    """List the folders of a table that no version has used for some hours."""
     versions = Versions(spark, arguments.table)
     if not versions.number:
         raise ValueError(f"there is no table at {arguments.table}")
-    for folder in versions.obsolete_folders():
+    for folder in versions.obsolete_folders(timedelta(hours=arguments.hours)):
         print(folder)
 
 

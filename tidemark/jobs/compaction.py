@@ -5,12 +5,11 @@ import math
 
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import DATE, Dates, Table
+from tidemark.sources.tables import CROWDED_FOLDERS, DATE, Dates, Table
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 4_000_000
-CROWDED_FOLDERS = 32
 
 
 def compact(
@@ -23,20 +22,19 @@ def compact(
     """
     if rows_per_file < 1:
         raise ValueError(f"rows_per_file must be at least 1, not {rows_per_file}")
-    per_date = (
-        table.row_locations(dates)
-        .groupBy(F.col(DATE).cast("string"))
-        .agg(F.count_distinct("file"), F.count("*"))
-    )
-    files_before, files_needed = {}, {}
-    for date, files, rows in per_date.collect():
+    files = table.file_counts(dates)
+    split = table.scan({date for date in files if files[date] > 1})
+    rows_by_date, folders = {}, table.dates
+    for date, rows in split.groupBy(F.col(DATE).cast("string")).count().collect():
         needed = math.ceil(rows / rows_per_file)
-        if files > slack * needed:
-            files_before[date], files_needed[date] = files, needed
-    if files_needed:
-        table.regroup_files(files_needed)
-    log.info("compacted %d of %d dates in %s", len(files_needed), len(table.dates), table.path)
-    return files_before
+        # A large date that was written in one go shares its first and last range with other dates.
+        shared_ends = 2 if needed > 1 and folders[date] == 1 else 0
+        if files[date] > slack * needed + shared_ends:
+            rows_by_date[date] = rows
+    if rows_by_date:
+        table.regroup_files(rows_by_date, rows_per_file)
+    log.info("compacted %d of %d dates in %s", len(rows_by_date), len(folders), table.path)
+    return {date: files[date] for date in rows_by_date}
 
 
 def compact_if_crowded(*tables: Table) -> None:

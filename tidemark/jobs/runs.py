@@ -10,14 +10,15 @@ from tidemark.operators.feed import run_log
 from tidemark.operators.health import last_finished_run
 from tidemark.operators.watchlist import Watchlist
 from tidemark.sources import schemas
-from tidemark.sources.tables import Table
+from tidemark.sources.inputs import KEYED_BY
+from tidemark.sources.tables import KeyedTable, Table
 
 
-class RunNotes(Table):
+class RunNotes(KeyedTable):
     """When each run began and ended, laid out like the input table ``poll_runs``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.POLL_RUNS)
+        super().__init__(spark, path, schemas.POLL_RUNS, KEYED_BY["poll_runs"])
 
     def note(
         self, run_at: datetime, finished_at: datetime | None = None, succeeded: bool = False
@@ -25,16 +26,15 @@ class RunNotes(Table):
         """Note that a run has begun, or how it has ended."""
         run_at = in_utc(run_at)
         values = (F.unix_micros(F.lit(run_at)), *map(F.lit, (run_at, finished_at, succeeded)))
-        row = self.spark.range(1, numPartitions=1).select(*values)
-        others = self.read().where(F.col("run_at") != run_at)
-        self.replace(others.union(row).coalesce(1), done=run_at.isoformat() if succeeded else None)
+        row = self.spark.range(1, numPartitions=1).select(*values).toDF(*self.schema.names)
+        self.put(row, done=run_at.isoformat() if succeeded else None)
 
     def has_finished(self, run_at: datetime) -> bool:
         """Whether the last run noted is this one, and it succeeded."""
         return self.notes.get("done") == in_utc(run_at).isoformat()
 
 
-class RunLog(Table):
+class RunLog(KeyedTable):
     """How many targets each run reached and lost."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -42,11 +42,11 @@ class RunLog(Table):
             "run_at timestamp, last_run_at timestamp, succeeded boolean, "
             "attempted_pairs bigint, failed_pairs bigint"
         )
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, ["run_at"])
 
     def record(self, polls: DataFrame, watchlist: Watchlist) -> None:
         """Insert or replace the runs of ``polls``, which are all their ``poll_successes``."""
-        self.upsert(run_log(polls, watchlist), ["run_at"])
+        self.put(run_log(polls, watchlist))
 
 
 class RunState(Table):

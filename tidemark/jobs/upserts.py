@@ -19,7 +19,7 @@ from tidemark.operators.batches import (
     winners,
 )
 from tidemark.operators.closes import BY_SYMBOL
-from tidemark.sources.tables import Table
+from tidemark.sources.tables import KeyedTable, Table
 
 # If the last merge over a row changed it: that table version, and the balance it replaced.
 CHANGE_SCHEMA = "changed_in bigint, old_balance decimal(37,18)"
@@ -74,14 +74,12 @@ class WinnerTable(Table):
         return snapshots
 
 
-class CurrentBalances(WinnerTable):
-    """The current balance per wallet and symbol."""
-
-    keys = BY_SYMBOL
+class CurrentBalances(WinnerTable, KeyedTable):
+    """The current balance per wallet and symbol. Only the series in a batch are written again."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"wallet string, symbol string, {WINNER_SCHEMA}, {CHANGE_SCHEMA}"
-        super().__init__(spark, path, schema, sorted_by=BY_SYMBOL)
+        super().__init__(spark, path, schema, BY_SYMBOL)
 
 
 class DailyCloses(WinnerTable):

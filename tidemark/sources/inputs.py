@@ -2,15 +2,42 @@
 
 import posixpath
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.schemas import INPUT_TABLES
-from tidemark.sources.tables import Table
-from tidemark.sources.versions import Versions
+from tidemark.sources.tables import KeyedTable, Table
 
 # The input tables that are partitioned by date when this library writes them.
 DATED_BY = {"balances": "queried_at", "rpc_calls": "queried_at"}
+# Those whose rows are revised by key.
+KEYED_BY = {"poll_runs": ["run_id"]}
+
+
+@dataclass(frozen=True)
+class TableFeed:
+    """The rows that are added to a table of this library, each once.
+
+    What Spark streams are the table's version files, so unfinished writes and compactions bring no
+    rows. Removals are not passed on, and a revised row comes again under its new id.
+    """
+
+    table: Table
+
+    def versions(self) -> DataFrame:
+        """A stream with the ``number`` of each version."""
+        files = self.table.spark.readStream.option("pathGlobFilter", "*.json")
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("number")
+        return files.text(f"{self.table.path}/_versions", wholetext=True).select(number)
+
+    def rows_of(self, versions: DataFrame) -> DataFrame:
+        """The rows that a batch of versions added."""
+        return self.table.additions([number for (number,) in versions.collect()])
+
+
+Stream = DataFrame | TableFeed
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,24 +60,31 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     ``path`` is plain Parquet, or a table that this library wrote, such as a balance store.
     """
-    table = Table(spark, path, INPUT_TABLES[name], DATED_BY.get(name))
+    table = _table_at(spark, path, name)
     return table.scan() if table.exists else spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> Stream:
     """The input table ``name`` of a data folder, as a stream."""
     return stream_path(spark, table_path(data_dir, name), name)
 
 
-def stream_path(
-    spark: SparkSession, path: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The Parquet files that are at ``path`` or arrive there, laid out like the table ``name``."""
-    if Versions(spark, path).number:
-        raise ValueError(f"{path} rewrites its files; stream from a folder that only gains files")
+def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int = 10_000) -> Stream:
+    """The rows that are at ``path`` or arrive there, laid out like the table ``name``.
+
+    ``path`` is a folder that only gains Parquet files, or a table that this library writes.
+    """
+    if (table := _table_at(spark, path, name)).exists:
+        return TableFeed(table)
     parent, last = posixpath.split(path.rstrip("/"))
     # A file stream accepts a single file only in the form of a pattern.
     pattern = posixpath.join(parent, "{" + re.sub(r"([\\{},])", r"\\\1", last) + "}")
     # Reading the path first reports a wrong one, which a pattern would take for an empty stream.
     reader = spark.readStream.schema(read_path(spark, path, name).schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def _table_at(spark: SparkSession, path: str, name: str) -> Table:
+    if name in KEYED_BY:
+        return KeyedTable(spark, path, INPUT_TABLES[name], KEYED_BY[name])
+    return Table(spark, path, INPUT_TABLES[name], DATED_BY.get(name))

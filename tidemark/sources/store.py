@@ -23,6 +23,10 @@ LAYOUT = (
 class BalanceStore(NumberedTable):
     """Snapshots. Each write fills in their day and week buckets and fails as a whole on a null."""
 
+    # Reports let the highest id win a tie, so it goes to the later batch and place in the batch.
+    tied_by = ("wallet", "queried_at")
+    arrival = ("source_id", "ordinal")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         order = ("wallet", "symbol", "queried_at")
         super().__init__(spark, path, LAYOUT, dated_by="queried_at", sorted_by=order)

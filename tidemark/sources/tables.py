@@ -10,23 +10,26 @@ the folders that make up the table::
 A table has one writer at a time and any number of readers.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.distributed.joins import Lookup
 from tidemark.distributed.ordering import ROW_BITS
 from tidemark.functions.periods import utc_date
-from tidemark.session import setting
-from tidemark.sources.versions import WRITE, Versions
+from tidemark.session import max_shuffle_partitions, setting
+from tidemark.sources.versions import ALL_IDS, WRITE, Versions
 
 DATE = "snapshot_date"
 LAST_ID = "last_id"
-ID_LANES = 2**20
+# From this many folders on, small writes are rewritten together.
+CROWDED_FOLDERS = 32
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 
@@ -89,6 +92,18 @@ class Table:
         """Like ``scan``, with the path of each row's data ``file``."""
         return self._load(self._folders_of(dates)).drop(WRITE)
 
+    def file_counts(self, dates: Dates = None) -> Mapping[str, int]:
+        """The number of data files of each date, from the listing alone."""
+        return Counter(_date_of(file.rpartition("/")[0]) for file in self.scan(dates).inputFiles())
+
+    def additions(self, numbers: Collection[int]) -> DataFrame:
+        """The rows that some versions added. The first column of the table must be its id."""
+        new_from = self.versions.additions(numbers)
+        by_write = {_write_of(folder): lowest for folder, lowest in new_from.items()}
+        lowest = F.create_map(*(F.lit(part) for pair in by_write.items() for part in pair))
+        is_new = F.col(self.schema.names[0]) >= lowest.cast("map<string,bigint>")[F.col(WRITE)]
+        return self._load(list(new_from)).where(is_new).select(*self.schema.names)
+
     def dates_of(self, rows: DataFrame) -> Dates:
         """The dates on which ``rows`` can meet stored rows."""
         if self.dated_by is None or not self.versions.folders:
@@ -104,7 +119,7 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, leaving every stored file as it is."""
-        self._change(rows, [], notes)
+        self._change(rows, [], notes, new_from=ALL_IDS)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the ``unseen`` rows, so that repeating it is harmless."""
@@ -112,7 +127,8 @@ class Table:
 
     def replace(self, rows: DataFrame, dates: Dates = None, **notes: Any) -> None:
         """Put ``rows`` in place of the whole table, or of what it holds for ``dates``."""
-        self._change(rows, self._folders_of(dates), notes)
+        is_first = not self.versions.folders
+        self._change(rows, self._folders_of(dates), notes, ALL_IDS if is_first else None)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their ``keys``.
@@ -129,22 +145,33 @@ class Table:
         dates = self.dates_of(rows)
         self.replace(combine(self.read(dates).unionByName(self._conform(rows))), dates, **notes)
 
-    def regroup_files(self, files_by_date: Mapping[str, int]) -> None:
-        """Rewrite some dates, each into at most the given number of sorted files.
+    def regroup_files(self, rows_by_date: Mapping[str, int], rows_per_file: int) -> None:
+        """Rewrite some dates into sorted files; a date that fits one file gets one.
 
-        The files of a date cover separate ranges of the sort order, so a lookup skips most of them.
+        The larger dates share one shuffle. Their files cover separate ranges of the sort order, so
+        a lookup skips most of them.
         """
-        order = dict.fromkeys((*self.sorted_by, *self.schema.names))
-        small = {date for date, files in files_by_date.items() if files == 1}
-        regrouped = self.scan(small).repartition(max(len(small), 1), DATE)
-        for date in files_by_date.keys() - small:
-            ranges = self.scan({date}).repartitionByRange(files_by_date[date], *order)
-            regrouped = regrouped.unionByName(ranges)
-        regrouped = regrouped.sortWithinPartitions(DATE, *self.sorted_by)
-        self.versions.commit(self._write(regrouped), self._folders_of(files_by_date), {})
-
-    def _change(self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]) -> None:
-        self.versions.commit(self._write(self._lay_out(self._conform(rows))), replaced, notes)
+        order = dict.fromkeys((DATE, *self.sorted_by, *self.schema.names))
+        large = {date: rows for date, rows in rows_by_date.items() if rows > rows_per_file}
+        small = rows_by_date.keys() - large.keys()
+        files = math.ceil(sum(large.values()) / rows_per_file)
+        regrouped = (
+            self.scan(small)
+            .repartition(max(len(small), 1), DATE)
+            .unionByName(self.scan(large).repartitionByRange(max(files, 1), *order))
+            .sortWithinPartitions(DATE, *self.sorted_by)
+        )
+        self.versions.commit(self._write(regrouped), self._folders_of(rows_by_date), {})
+
+    def _change(
+        self,
+        rows: DataFrame,
+        replaced: list[str],
+        notes: Mapping[str, Any],
+        new_from: int | None = None,
+    ) -> None:
+        written = self._write(self._lay_out(self._conform(rows)))
+        self.versions.commit(written, replaced, notes, new_from)
 
     def _without(self, scope: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """The folders to rewrite in order to clear the keys of ``scope``, and their other rows."""
@@ -193,9 +220,13 @@ class NumberedTable(Table):
     """A table whose first column is a unique id.
 
     ``insert`` and ``upsert`` give new rows ids above all earlier ones. ``append`` and ``replace``
-    store rows with the ids they bring.
+    store rows with the ids they bring. Among the new rows that are equal in ``tied_by``, ids rise
+    with ``arrival``.
     """
 
+    tied_by: Sequence[str]
+    arrival: Sequence[str] = ()
+
     def insert(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, which have no ids yet."""
         self._change_numbering(rows.withColumn(self._id, F.lit(None)), [], notes)
@@ -213,22 +244,38 @@ class NumberedTable(Table):
     def _id(self) -> str:
         return self.schema.names[0]
 
-    def _change(self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]) -> None:
-        super()._change(rows, replaced, {LAST_ID: None, **notes})
+    def _change(
+        self,
+        rows: DataFrame,
+        replaced: list[str],
+        notes: Mapping[str, Any],
+        new_from: int | None = None,
+    ) -> None:
+        super()._change(rows, replaced, {LAST_ID: None, **notes}, new_from)
 
     def _change_numbering(
         self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]
     ) -> None:
-        """The writing tasks number their rows independently, in interleaved lanes."""
-        last_id = self._last_id()
+        """The writing tasks number their rows independently, in interleaved lanes.
+
+        Each task gets an even range of the rows, so a date or wallet of any size is split but tied
+        rows stay together. Adaptive execution can only merge ranges, so there are lanes enough.
+        """
+        first_id = self._last_id() + 1
+        lanes = max_shuffle_partitions(rows.sparkSession)
         task = F.spark_partition_id()
-        lane = F.when(task < ID_LANES, task).otherwise(F.raise_error("too many writing tasks"))
+        lane = F.when(task < lanes, task).otherwise(F.raise_error("the partition count changed"))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
-        new_id = row_in_task * ID_LANES + lane + (last_id + 1)
-        arranged = self._lay_out(self._conform(rows))
-        written = self._write(arranged.withColumn(self._id, F.coalesce(self._id, new_id)))
-        last_id = max(last_id, self._highest_id(written))
-        self.versions.commit(written, replaced, {LAST_ID: last_id, **notes})
+        written = self._write(
+            self._conform(rows)
+            .withColumn(DATE, utc_date(F.col(self.dated_by)))
+            .repartitionByRange(DATE, *self.tied_by)
+            .sortWithinPartitions(DATE, *self.arrival)
+            .withColumn(self._id, F.coalesce(self._id, row_in_task * lanes + lane + first_id))
+            .sortWithinPartitions(DATE, *self.sorted_by)
+        )
+        last_id = max(first_id - 1, self._highest_id(written))
+        self.versions.commit(written, replaced, {LAST_ID: last_id, **notes}, first_id)
 
     def _last_id(self) -> int:
         noted = self.notes.get(LAST_ID)
@@ -238,6 +285,57 @@ class NumberedTable(Table):
         return (self._load(folders).agg(F.max(self._id)).first()[0] or 0) if folders else 0
 
 
+class KeyedTable(Table):
+    """An undated table in which a change costs only the rows that it changes.
+
+    A change is a small folder of its own, and a key's rows are those of the newest folder that has
+    any. The changes are folded together from time to time, and into the first folder once they
+    have grown as large as that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema, sorted_by=keys)
+        self.keys = list(keys)
+
+    def scan(self, dates: Dates = None) -> DataFrame:
+        first, changes = self.versions.folders[:1], self.versions.folders[1:]
+        if not changes:
+            return super().scan()
+        changed = self._newest(self._load(changes))
+        unchanged = self._load(first).join(changed, self.keys, "left_anti")
+        return unchanged.select(*self.schema.names).unionByName(changed)
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``."""
+        if not self.versions.folders:
+            return self.read()
+        keys = Lookup(wanted.select(*self.keys).distinct(), self.keys)
+        return self._newest(keys.join(self._load(self.versions.folders), WRITE, "left_semi"))
+
+    def put(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the only rows of their keys."""
+        self._change(rows, [], notes)
+        first, *changes = self.versions.folders
+        if len(changes) < CROWDED_FOLDERS:
+            return
+        if self._load(changes).count() < self._load([first]).count():
+            self._change(self._newest(self._load(changes)), changes, {})
+        else:
+            self.replace(self.read())
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Reduce ``rows`` together with the stored rows of their keys, using ``combine``."""
+        self.put(combine(self.rows_of(rows).unionByName(self._conform(rows))), **notes)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        writes = F.lit([_write_of(folder) for folder in self.versions.folders])
+        by_age = Window.partitionBy(*self.keys).orderBy(-F.array_position(writes, F.col(WRITE)))
+        ranked = stored.withColumn("_age", F.rank().over(by_age))
+        return ranked.where("_age = 1").select(*self.schema.names)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty, so joins with it cost nothing."""
     fields = StructType.fromDDL(schema)
@@ -245,5 +343,9 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0].partition("=")[2]
+
+
 def _date_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -1,23 +1,26 @@
 """The version files that say which folders make up a table."""
 
 import json
+import time
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from contextlib import closing
+from datetime import timedelta
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 WRITE = "write"
-# A long-running writer keeps the folders it has replaced for this many versions, for slow readers.
-RETAINED_VERSIONS = 10
+ALL_IDS = -(2**63)
+# A long-running writer keeps the folders it has replaced for this long, for slow readers.
+GRACE_PERIOD = timedelta(hours=24)
 
 
 class Versions:
     """The newest version at ``path``, on any file system that Spark can reach.
 
-    ``number`` is 0 if nothing was committed. ``folders`` are relative to ``path``.
+    ``number`` is 0 if nothing was committed. ``folders`` are relative to ``path``, oldest first.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -25,10 +28,10 @@ class Versions:
         self._root = path
         self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(context._jsc.hadoopConfiguration())
-        self._own_writes_last_used: dict[str, int] = {}
+        self._own_writes_last_used: dict[str, float] = {}
 
         self.number = self._find_newest()
-        state = json.loads(self._read(_version_file(self.number))) if self.number else {}
+        state = self._state(self.number)
         self.folders: list[str] = state.get("folders", [])
         self.notes: dict[str, Any] = state.get("notes", {})
 
@@ -37,7 +40,7 @@ class Versions:
         if not self.number and any(name.endswith(".parquet") for name in self._list(".")):
             raise ValueError(f"{self._root} holds plain Parquet, which a new table would hide")
         name = f"{WRITE}={uuid4().hex}"
-        self._own_writes_last_used[name] = self.number
+        self._own_writes_last_used[name] = time.monotonic()
         return name
 
     def partitions_of(self, write: str) -> list[str]:
@@ -45,39 +48,70 @@ class Versions:
         return [f"{write}/{name}" for name in self._list(write) if "=" in name]
 
     def commit(
-        self, added: Collection[str], removed: Collection[str], notes: Mapping[str, Any]
+        self,
+        added: Collection[str],
+        removed: Collection[str],
+        notes: Mapping[str, Any],
+        new_from: int | None = None,
     ) -> None:
-        """Publish the next version. It fails if another writer has published it first."""
+        """Publish the next version. It fails if another writer has published it first.
+
+        ``new_from`` tells followers that the added rows with this id or a higher one are new.
+        """
+        removed = set(removed)
         state = {
-            "folders": sorted({*self.folders, *added} - {*removed}),
+            "folders": [name for name in (*self.folders, *added) if name not in removed],
             "notes": {**self.notes, **notes},
+            "new_from": {} if new_from is None else dict.fromkeys(added, new_from),
         }
         self._publish(_version_file(self.number + 1), json.dumps(state))
+        self._remove_own_replaced_writes(in_use=_writes([*self.folders, *added]))
         self.number += 1
         self.folders, self.notes = state["folders"], state["notes"]
-        self._remove_own_replaced_writes()
 
-    def obsolete_folders(self) -> list[str]:
-        """The paths of data folders that this version does not use: replaced or unfinished ones.
+    def additions(self, numbers: Collection[int]) -> dict[str, int]:
+        """The folders in which some versions brought new rows, each with its lowest new id.
+
+        An unbroken series from the first version on counts as all that its last version holds, so
+        a new follower does not need the folders that were replaced long ago.
+        """
+        ordered = sorted(numbers)
+        unbroken = sum(number == place for place, number in enumerate(ordered, start=1))
+        found = dict.fromkeys(self._state(unbroken).get("folders", []), ALL_IDS)
+        for number in ordered[unbroken:]:
+            found |= self._state(number).get("new_from", {})
+        return found
+
+    def obsolete_folders(self, unused_for: timedelta = timedelta(0)) -> list[str]:
+        """The paths of replaced or unfinished data folders that no version has listed for a time.
 
-        They can be deleted once no job is writing the table or reading an older version.
+        They can be deleted if no read, write or lag of a follower lasts as long as that.
         """
+        cutoff = (time.time() - unused_for.total_seconds()) * 1000
+
+        def is_recent(name: str) -> bool:
+            return self._files.getFileStatus(self._path(name)).getModificationTime() > cutoff
+
+        listed = set()
+        for number in range(self.number, 0, -1):
+            listed.update(self._state(number)["folders"])
+            if not is_recent(_version_file(number)):
+                break
         writes = {name for name in self._list(".") if name.startswith(f"{WRITE}=")}
-        in_use = self._writes_in_use()
-        partitions = {folder for write in in_use for folder in self.partitions_of(write)}
-        obsolete = (writes - in_use) | (partitions - set(self.folders))
-        return [f"{self._root}/{folder}" for folder in sorted(obsolete)]
+        partitions = {folder for write in _writes(listed) for folder in self.partitions_of(write)}
+        unlisted = (writes - _writes(listed)) | (partitions - listed)
+        return [f"{self._root}/{name}" for name in sorted(unlisted) if not is_recent(name)]
 
-    def _writes_in_use(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.folders}
+    def _state(self, number: int) -> dict[str, Any]:
+        return json.loads(self._read(_version_file(number))) if number else {}
 
-    def _remove_own_replaced_writes(self) -> None:
+    def _remove_own_replaced_writes(self, in_use: Collection[str]) -> None:
         """Only subfolders that this very object named are ever deleted."""
-        in_use = self._writes_in_use()
+        now = time.monotonic()
         for write, last_used in list(self._own_writes_last_used.items()):
             if write in in_use:
-                self._own_writes_last_used[write] = self.number
-            elif self.number - last_used > RETAINED_VERSIONS:
+                self._own_writes_last_used[write] = now
+            elif now - last_used > GRACE_PERIOD.total_seconds():
                 self._files.delete(self._path(write), True)
                 del self._own_writes_last_used[write]
 
@@ -112,5 +146,9 @@ class Versions:
         return self._hadoop_path(f"{self._root}/{name}")
 
 
+def _writes(folders: Collection[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number}.json"

@@ -1,14 +1,13 @@
 """What all streaming jobs share: how they start, stop and resume.
 
-No row is too late to count, so a watermark could never expire state. Spark's state store is
-therefore used only where the state is bounded by the number of series. State that grows with time
-lives in dated tables, of which a batch reads and rewrites only the dates it touches.
+A row counts however late it is, so no watermark could expire the state. It therefore lives in
+tables rather than in Spark's state store, and a batch rewrites only the dates or keys it touches.
 """
 
 import signal
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -18,11 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.distributed.checkpoints import cached
 from tidemark.jobs.compaction import compact_if_crowded
 from tidemark.schedule import check_interval
-from tidemark.session import setting
-from tidemark.sources.tables import Table
+from tidemark.sources.inputs import Stream, TableFeed
+from tidemark.sources.tables import KeyedTable, Table
 
 BATCH_NOTE = "last_batch"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -32,16 +30,13 @@ class StreamJob(ABC):
     that is opened on the same folder goes on where the last one ended.
     """
 
-    # Whether ``prepare`` aggregates in Spark's state store, so that a batch holds changed results.
-    keeps_state = False
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs as a streaming plan."""
-        return stream
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """What is done to each row on its own. It decides which columns are read."""
+        return rows
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,23 +46,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result."""
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, stream: Stream, every: timedelta | None = None) -> StreamingQuery:
         """Process what has arrived and end, or go on at each multiple of ``every`` in UTC."""
         if every is None:
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{check_interval(every).total_seconds():.0f} seconds"}
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode("update" if self.keeps_state else "append")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        follows_table = isinstance(stream, TableFeed)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.apply(self.prepare(stream.rows_of(batch)) if follows_table else batch, batch_id)
+            compact_if_crowded(*(own for own in vars(self).values() if isinstance(own, Table)))
+
+        return (
+            (stream.versions() if follows_table else self.prepare(stream))
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._apply_and_tidy)
+            .foreachBatch(process)
+            .start()
         )
-        with setting(self.spark, SHUFFLE_PARTITIONS, self._partitions()):
-            return writer.start()
 
-    def run(self, stream: DataFrame, every: timedelta | None = None) -> DataFrame:
+    def run(self, stream: Stream, every: timedelta | None = None) -> DataFrame:
         """Like ``start``, but wait until the job ends or is stopped, and return the result."""
         await_stop(self.start(stream, every))
         return self.result()
@@ -76,20 +75,9 @@ class StreamJob(ABC):
         """Open one of the job's tables."""
         return Table(self.spark, f"{self.folder}/{name}", schema, dated_by)
 
-    def _partitions(self) -> int:
-        """Each partition of a state store writes files for every batch, so one per core is enough.
-
-        The number is fixed for good at the first start, so a cluster that can grow keeps its own.
-        """
-        configured = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
-        can_grow = self.spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-        if self.keeps_state and not can_grow:
-            return min(configured, self.spark.sparkContext.defaultParallelism)
-        return configured
-
-    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
-        compact_if_crowded(*(table for table in vars(self).values() if isinstance(table, Table)))
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """Open one of the job's tables whose rows are revised by key."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
 
 def await_stop(query: StreamingQuery) -> None:
@@ -107,11 +95,16 @@ def merge_once(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
     """``Table.merge`` for counts, which must skip a batch that they already include."""
+    if not includes(table, batch_id):
+        table.merge(rows, combine, **{BATCH_NOTE: batch_id})
+
+
+def includes(table: Table, batch_id: int) -> bool:
+    """Whether ``merge_once`` has applied this batch to a table."""
     last_applied = table.notes.get(BATCH_NOTE, -1)
     if last_applied > batch_id:
         raise RuntimeError(f"{table.path} is ahead of the stream; was its checkpoint replaced?")
-    if last_applied < batch_id:
-        table.merge(rows, combine, **{BATCH_NOTE: batch_id})
+    return last_applied == batch_id
 
 
 @contextmanager

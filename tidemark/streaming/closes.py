@@ -1,31 +1,27 @@
 """Daily and weekly closes kept current from a stream."""
 
+import time
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.distributed.checkpoints import cached
 from tidemark.distributed.newest import RECENCY, hashed, newest
-from tidemark.functions.periods import (
-    DAY,
-    EPOCH,
-    FIRST_MONDAY,
-    WEEK,
-    day_bucket,
-    micros,
-    period_start,
-    shifted,
-)
+from tidemark.functions.periods import DAY, WEEK, day_bucket, micros, period_start, shifted
 from tidemark.operators.batches import incoming_snapshots
 from tidemark.operators.closes import BY_SYMBOL, closes
 from tidemark.sources import schemas
-from tidemark.streaming.base import StreamJob, first_deliveries, merge_once
+from tidemark.streaming.base import BATCH_NOTE, StreamJob, first_deliveries, includes, merge_once
 
 GRAINS = {"day": DAY, "week": WEEK}
 CLOSE_KEYS = ("grain", "bucket", *BY_SYMBOL)
 CLOSE_COLUMNS = ("token_address", "balance", *RECENCY)
+CLOSE_SCHEMA = (
+    "grain string, bucket timestamp, wallet string, symbol string, token_address string, "
+    "balance decimal(37,18), queried_at timestamp, id bigint"
+)
+WATERMARKS_NOTE = "watermarks"
 
 
 class Closes(StreamJob):
@@ -33,58 +29,59 @@ class Closes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.closes = self.table(
-            "closes",
-            "grain string, bucket timestamp, wallet string, symbol string, token_address string, "
-            "balance decimal(37,18), queried_at timestamp, id bigint",
-            dated_by="bucket",
-        )
+        self.closes = self.table("closes", CLOSE_SCHEMA, dated_by="bucket")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*BY_SYMBOL, *CLOSE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        periods = (
-            F.struct(F.lit(name).alias("grain"), period_start(F.col("day"), period).alias("bucket"))
-            for name, period in GRAINS.items()
-        )
-        daily = closes(batch, DAY, BY_SYMBOL, CLOSE_COLUMNS).withColumnRenamed("bucket", "day")
-        self._merge(daily.select("*", F.inline(F.array(*periods))))
+        self.closes.merge(_candidates(batch), _newest_closes)
 
     def result(self) -> DataFrame:
         return self.closes.read().drop("id")
 
-    def _merge(self, candidates: DataFrame) -> None:
-        self.closes.merge(candidates, lambda rows: newest(rows, CLOSE_KEYS, CLOSE_COLUMNS))
-
 
 class WatermarkedCloses(Closes):
-    """Closes from tumbling windows, which ignore snapshots that are more than ``delay`` late.
+    """Closes whose periods shut once the stream has gone ``delay`` beyond their end.
 
-    This bounds the dates that one batch can rewrite. Which snapshots are late depends on the
-    batching; ``SettledCloses`` has a rule that does not.
+    This bounds the dates that a live batch can rewrite. A snapshot is judged by the watermark that
+    held when its file arrived, so a backlog counts in full however it is cut into batches. One
+    that finds its period shut is kept in the side table ``too_late``, once for each such grain.
     """
 
-    keeps_state = True
-
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta) -> None:
         super().__init__(spark, folder)
         self.delay = delay
+        self.too_late = self.table("too_late", CLOSE_SCHEMA, dated_by="queried_at")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("queried_at", _interval(self.delay))
-        last = F.max(F.struct(*RECENCY, "token_address", "balance")).alias("last")
-
-        def tumbling(grain: str) -> DataFrame:
-            period = GRAINS[grain]
-            offset = _interval((FIRST_MONDAY - EPOCH) % period)
-            window = F.window("queried_at", _interval(period), startTime=offset)
-            bucket = F.col("window.start").alias("bucket")
-            windows = timed.groupBy(window, *BY_SYMBOL).agg(last)
-            return windows.select(F.lit(grain).alias("grain"), bucket, *BY_SYMBOL, "last.*")
-
-        return reduce(DataFrame.unionByName, map(tumbling, GRAINS))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        arrived = F.unix_millis("_metadata.file_modification_time").alias("arrived")
+        return rows.select(*BY_SYMBOL, *CLOSE_COLUMNS, arrived)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changes:
-            self._merge(changes)
+        if includes(self.closes, batch_id):
+            return
+        arrived, reached = batch.agg(F.max("arrived"), F.unix_micros(F.max("queried_at"))).first()
+        if arrived is None:
+            return
+        # When each watermark was set, in milliseconds, and its instant in microseconds.
+        marks = self.closes.notes.get(WATERMARKS_NOTE, [])
+        earlier = [mark for mark in marks if mark[0] < arrived]
+        candidates = self._set_late_aside(batch, earlier) if earlier else _candidates(batch)
+
+        # Files come in order of arrival, so the marks before the last one applied are done with.
+        watermark = max([reached - micros(self.delay), *(instant for _, instant in marks)])
+        marks = [*marks[max(len(earlier) - 1, 0) :], (time.time_ns() // 10**6, watermark)]
+        notes = {BATCH_NOTE: batch_id, WATERMARKS_NOTE: marks}
+        self.closes.merge(candidates, _newest_closes, **notes)
+
+    def _set_late_aside(self, batch: DataFrame, marks: Sequence[Sequence[int]]) -> DataFrame:
+        """Store the snapshots whose period was shut when they arrived, and return the others."""
+        in_force = (F.when(F.col("arrived") > since, instant) for since, instant in reversed(marks))
+        is_late = (F.unix_micros("bucket_end") <= F.coalesce(*in_force)).eqNullSafe(True)
+        placed = _in_each_grain(batch)
+        self.too_late.append_new(placed.where(is_late), ["grain", "id"])
+        return placed.where(~is_late)
 
 
 class SettledCloses(StreamJob):
@@ -142,5 +139,19 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
+def _candidates(snapshots: DataFrame) -> DataFrame:
+    """Only the close of a day can close a week."""
+    return _in_each_grain(closes(snapshots, DAY, BY_SYMBOL, CLOSE_COLUMNS).drop("bucket"))
+
+
+def _in_each_grain(snapshots: DataFrame) -> DataFrame:
+    def period_of(grain: str) -> Column:
+        bucket = period_start(F.col("queried_at"), GRAINS[grain])
+        end = shifted(bucket, GRAINS[grain]).alias("bucket_end")
+        return F.struct(F.lit(grain).alias("grain"), bucket.alias("bucket"), end)
+
+    return snapshots.select("*", F.inline(F.array(*map(period_of, GRAINS))))
+
+
+def _newest_closes(candidates: DataFrame) -> DataFrame:
+    return newest(candidates, CLOSE_KEYS, CLOSE_COLUMNS)

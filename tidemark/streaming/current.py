@@ -1,109 +1,136 @@
-"""Live views of the newest snapshots. Their streaming state is one row per series."""
-
-from collections.abc import Sequence
+"""Live views of the newest snapshots. A batch writes only the series that occur in it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import cached
-from tidemark.distributed.newest import newest
-from tidemark.operators.closes import BY_SYMBOL, BY_TOKEN, latest_balances
-from tidemark.operators.holdings import holding_totals
-from tidemark.sources.tables import Table
-from tidemark.streaming.base import StreamJob
+from tidemark.distributed.newest import RECENCY, newest
+from tidemark.functions.exact import Parts
+from tidemark.operators.closes import BY_SYMBOL, BY_TOKEN
+from tidemark.streaming.base import StreamJob, merge_once
 
 
 class LatestBalances(StreamJob):
     """The current balance per wallet and symbol. A late, older snapshot never replaces it."""
 
-    keeps_state = True
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.balances = self.table(
+        self.balances = self.keyed_table(
             "balances",
             "wallet string, symbol string, token_address string, balance decimal(37,18), "
-            "queried_at timestamp",
+            "queried_at timestamp, id bigint",
+            BY_SYMBOL,
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return latest_balances(stream)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.balances.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _upsert_changes(self.balances, batch, BY_SYMBOL)
+        columns = ("token_address", "balance", *RECENCY)
+        self.balances.merge(batch, lambda rows: newest(rows, BY_SYMBOL, columns))
 
     def result(self) -> DataFrame:
-        return self.balances.read()
+        return self.balances.read().drop("id")
 
 
 class TokenHoldings(StreamJob):
-    """The total per token, in which each new snapshot replaces its wallet's earlier one."""
+    """The total per token, in which each new snapshot replaces its wallet's earlier one.
 
-    keeps_state = True
+    The totals take back the old holdings of a batch's series and add the new ones. They are
+    committed first, so a batch that is applied again still finds the old holdings if it needs them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.holdings = self.table(
+        self.holdings = self.keyed_table(
             "holdings",
-            "wallet string, token_address string, balance decimal(37,18), queried_at timestamp",
+            "wallet string, token_address string, balance decimal(37,18), queried_at timestamp, "
+            "id bigint",
+            BY_TOKEN,
         )
         self.totals = self.table(
             "totals",
             "token_address string, wallets bigint, holders bigint, total_balance decimal(38,18), "
-            "last_update timestamp",
+            "last_update timestamp, whole decimal(38,0), fraction decimal(38,18)",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return newest(stream, BY_TOKEN, ("balance", "queried_at"))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.holdings.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _upsert_changes(self.holdings, batch, BY_TOKEN)
-        per_token = self.holdings.read().groupBy("token_address")
-        self.totals.replace(
-            per_token.agg(*holding_totals(), F.max("queried_at").alias("last_update"))
-        )
+        with (
+            cached(self.holdings.rows_of(batch)) as old,
+            cached(newest(old.unionByName(batch), BY_TOKEN, ("balance", *RECENCY))) as new,
+        ):
+            changes = _contributions(new, 1).unionByName(_contributions(old, -1))
+            merge_once(self.totals, changes, _add_totals, batch_id)
+            self.holdings.put(new)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop(*Parts._fields)
 
 
 class Dashboard(StreamJob):
-    """The dashboard's exact counts, refreshed from one row per series instead of the history."""
-
-    keeps_state = True
+    """The dashboard's exact counts, raised by the wallets and symbols that a batch introduces."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.series = self.table(
-            "series", "wallet string, symbol string, records bigint, last_query timestamp"
-        )
+        self.names = self.keyed_table("names", "kind string, name string", ("kind", "name"))
         self.summary = self.table(
             "summary",
             "wallet_count bigint, token_count bigint, records bigint, last_query timestamp",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(*BY_SYMBOL).agg(
-            F.count("*").alias("records"), F.max("queried_at").alias("last_query")
-        )
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*BY_SYMBOL, "queried_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _upsert_changes(self.series, batch, BY_SYMBOL)
-        self.summary.replace(self._summarise())
-
-    def result(self) -> DataFrame:
-        return self.summary.read() if self.summary.exists else self._summarise()
-
-    def _summarise(self) -> DataFrame:
-        return self.series.read().agg(
-            F.count_distinct("wallet").alias("wallet_count"),
-            F.count_distinct("symbol").alias("token_count"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-            F.max("last_query").alias("last_query"),
+        mentions = batch.unpivot("queried_at", list(BY_SYMBOL), "kind", "name")
+        tallies = mentions.groupBy("kind", "name").agg(
+            F.count("*").alias("records"), F.max("queried_at").alias("last_query")
         )
+        is_wallet, is_new = F.col("kind") == "wallet", F.col("known").isNull()
+        with cached(tallies) as seen:
+            known = self.names.rows_of(seen).withColumn("known", F.lit(True))
+            names = seen.join(known, self.names.keys, "left")
+            gains = names.select(
+                (is_new & is_wallet).cast("int").alias("wallet_count"),
+                (is_new & ~is_wallet).cast("int").alias("token_count"),
+                F.when(is_wallet, F.col("records")).alias("records"),
+                "last_query",
+            )
+            merge_once(self.summary, gains, _add_counts, batch_id)
+            self.names.put(names.where(is_new))
 
-
-def _upsert_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Store changed aggregates. They are cached so that the state is updated only once."""
-    with cached(changes) as rows:
-        table.upsert(rows, keys)
+    def result(self) -> DataFrame:
+        return _add_counts(self.summary.read())
+
+
+def _contributions(holdings: DataFrame, sign: int) -> DataFrame:
+    """What each holding adds to the totals of its token, or takes from them."""
+    parts = Parts.of(F.col("balance"))._asdict()
+    return holdings.select(
+        "token_address",
+        F.lit(sign).alias("wallets"),
+        ((F.col("balance") > 0).cast("int") * sign).alias("holders"),
+        F.lit(None).alias("total_balance"),
+        F.col("queried_at").alias("last_update"),
+        *((part if sign > 0 else -part).alias(name) for name, part in parts.items()),
+    )
+
+
+def _add_totals(totals: DataFrame) -> DataFrame:
+    parts = Parts(*map(F.col, Parts._fields)).summed()
+    return totals.groupBy("token_address").agg(
+        F.sum("wallets").alias("wallets"),
+        F.sum("holders").alias("holders"),
+        parts.to_amount().alias("total_balance"),
+        F.max("last_update").alias("last_update"),
+        *(part.alias(name) for name, part in parts._asdict().items()),
+    )
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    names = ("wallet_count", "token_count", "records")
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
+    return counts.agg(*sums, F.max("last_query").alias("last_query"))

@@ -1,25 +1,27 @@
 """Continuous ingestion: from a stream of contract replies to stored snapshots."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import cached
-from tidemark.functions.periods import EPOCH
+from tidemark.distributed.joins import Lookup
+from tidemark.functions.addresses import canonical_address
 from tidemark.jobs import ingest
 from tidemark.jobs.runs import RunLog
+from tidemark.operators.closes import BY_TOKEN
+from tidemark.operators.feed import run_log
 from tidemark.operators.polls import POLL, assemble_snapshots, best_replies, merge_replies
 from tidemark.operators.watchlist import Watchlist
 from tidemark.sources import schemas
 from tidemark.sources.store import BalanceStore
-from tidemark.streaming.base import StreamJob
+from tidemark.streaming.base import StreamJob, merge_once
 
 REPLY = "struct<attempt int, call_id bigint, value {}>"
 REPLIES_SCHEMA = (
     f"{schemas.POLL}, raw_balance {REPLY.format('string')}, "
     f"decimals {REPLY.format('smallint')}, symbol {REPLY.format('string')}"
 )
+PAIR_COUNTS = ("attempted_pairs", "failed_pairs")
 
 
 class Ingest(StreamJob):
@@ -38,36 +40,61 @@ class Ingest(StreamJob):
         self.runs = RunLog(spark, f"{folder}/runs")
         self.replies = self.table("replies", REPLIES_SCHEMA, dated_by="run_at")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*POLL, "call_id", "method", "attempt", "result_hex", "error")
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*POLL, "call_id", "method", "attempt", "result_hex", "error")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with (
-            cached(self._with_earlier_replies(batch)) as replies,
+            cached(self._earlier_replies(batch)) as earlier,
+            cached(self._best_replies(batch, earlier)) as replies,
             cached(assemble_snapshots(replies, self.watchlist)) as polls,
         ):
-            self.replies.upsert(replies, POLL)
             ingest.note_lost_polls(polls, self.lost_polls)
-            touched = polls.withColumns(ingest.poll_origin())
-            self.store.upsert(ingest.complete_polls(polls), ingest.POLL_IDENTITY, scope=touched)
-            self._record_runs(replies)
+            self._store_changes(polls)
+            self._record_runs(earlier, replies, batch_id)
+            # These go last, so that a batch that stopped midway finds the same earlier replies.
+            self.replies.upsert(replies, POLL)
 
     def result(self) -> DataFrame:
         return self.store.read().select(*schemas.BUCKETED_COLUMNS)
 
-    def _with_earlier_replies(self, calls: DataFrame) -> DataFrame:
+    def _earlier_replies(self, calls: DataFrame) -> DataFrame:
+        """The stored polls of the pairs that ``calls`` ask about, in the same runs."""
+        if not self.replies.exists:
+            return self.replies.read()
+        pair = F.xxhash64("run_at", *(canonical_address(F.col(name)) for name in BY_TOKEN))
+        asked = Lookup(calls.select(pair.alias("pair")).distinct(), ["pair"])
+        stored = self.replies.read(self.replies.dates_of(calls)).withColumn("pair", pair)
+        return asked.join(stored, spread_by="queried_at", how="left_semi").drop("pair")
+
+    def _best_replies(self, calls: DataFrame, earlier: DataFrame) -> DataFrame:
         """The best replies of the polls in ``calls``, counting those of earlier batches."""
         arrived = best_replies(calls)
         if not self.replies.exists:
             return arrived
-        stored = self.replies.read(self.replies.dates_of(calls))
-        return merge_replies(stored.join(arrived, list(POLL), "left_semi").unionByName(arrived))
+        return merge_replies(earlier.join(arrived, list(POLL), "left_semi").unionByName(arrived))
+
+    def _store_changes(self, polls: DataFrame) -> None:
+        """Store new and revised snapshots and withdraw lost ones. The others keep their ids."""
+        content = list(dict.fromkeys((*ingest.POLL_IDENTITY, *schemas.SNAPSHOT_FIELDS)))
+        changed = self.store.unseen(ingest.complete_polls(polls), content)
+        lost = polls.where(F.col("reason").isNotNull()).withColumns(ingest.poll_origin())
+        touched = changed.unionByName(lost.select(*changed.columns))
+        self.store.upsert(changed, ingest.POLL_IDENTITY, scope=touched)
 
-    def _record_runs(self, replies: DataFrame) -> None:
-        """Work out again the runs that ``replies`` belong to, from all their polls so far."""
-        runs = replies.select(F.unix_micros("run_at")).distinct().collect()
-        starts = [EPOCH + timedelta(microseconds=start) for (start,) in runs]
-        polls = self.replies.read({start.date().isoformat() for start in starts})
+    def _record_runs(self, earlier: DataFrame, replies: DataFrame, batch_id: int) -> None:
+        """Take back what the batch's pairs counted for so far, and count them as they are now."""
         is_ok = F.col("raw_balance").isNotNull() & F.col("symbol").isNotNull()
-        successes = polls.where(F.col("run_at").isin(starts)).withColumn("ok", is_ok)
-        self.runs.record(successes, self.watchlist)
+        before, after = (
+            run_log(polls.withColumn("ok", is_ok), self.watchlist)
+            for polls in (earlier, earlier.unionByName(replies))
+        )
+        taken_back = before.withColumns({name: -F.col(name) for name in PAIR_COUNTS})
+        merge_once(self.runs, after.unionByName(taken_back), self._add_runs, batch_id)
+
+    def _add_runs(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("run_at").agg(
+            F.max("last_run_at").alias("last_run_at"),
+            (F.sum("attempted_pairs") == self.watchlist.target_count).alias("succeeded"),
+            *(F.sum(name).alias(name) for name in PAIR_COUNTS),
+        )

@@ -20,12 +20,14 @@ class FeedSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: timedelta) -> None:
         super().__init__(spark, folder)
         self.longest_pause = Schedule(interval).patience
-        self.sessions = self.table(
-            "sessions", "wallet string, first_query timestamp, last_query timestamp, records bigint"
+        self.sessions = self.keyed_table(
+            "sessions",
+            "wallet string, first_query timestamp, last_query timestamp, records bigint",
+            ["wallet"],
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("wallet", "queried_at")
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select("wallet", "queried_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merge_once(self.sessions, polling_spells(batch, self.longest_pause), self._unite, batch_id)
@@ -50,9 +52,9 @@ class EndpointErrors(StreamJob):
         )
         self.seen = self.table("seen", "call_id bigint, called_at timestamp", "called_at")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         failed = F.col("error").isNotNull().alias("failed")
-        reached = stream.where(F.col("endpoint").isNotNull())
+        reached = rows.where(F.col("endpoint").isNotNull())
         return reached.select("call_id", "called_at", "endpoint", "latency_ms", failed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -27,14 +27,15 @@ class WeeklyReport(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.weeks = reports.check_size("weeks", weeks, reports.ALLOWED_WEEKS)
-        self.closes = self.table(
-            "closes", f"wallet string, symbol string, bucket timestamp, {WINNER_SCHEMA}"
+        self.closes = self.keyed_table(
+            "closes", f"wallet string, symbol string, bucket timestamp, {WINNER_SCHEMA}", ["wallet"]
         )
-        self.report = self.table(
+        self.report = self.keyed_table(
             "report",
             "wallet string, symbol string, week_start timestamp, week_end timestamp, "
             "current_balance decimal(37,18), previous_balance decimal(37,18), "
             "change decimal(38,18), change_percent double",
+            ["wallet"],
         )
 
     def seed(self, snapshots: DataFrame) -> None:
@@ -43,14 +44,13 @@ class WeeklyReport(StreamJob):
             self.closes.replace(self._kept_closes(_by_week(stored_snapshots(snapshots))))
             self.report.replace(reports.compare_weekly_closes(self.closes.read()))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _by_week(incoming_snapshots(stream)).select(*self.closes.schema.names)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return _by_week(incoming_snapshots(rows)).select(*self.closes.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.closes.read().join(batch.select("wallet").distinct(), "wallet", "left_semi")
-        with cached(self._kept_closes(known.unionByName(batch))) as kept:
-            self.closes.upsert(kept, ["wallet"])
-            self.report.upsert(reports.compare_weekly_closes(kept), ["wallet"], scope=kept)
+        with cached(self._kept_closes(self.closes.rows_of(batch).unionByName(batch))) as kept:
+            self.closes.put(kept)
+            self.report.put(reports.compare_weekly_closes(kept))
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -81,8 +81,8 @@ class MoveAlerts(StreamJob):
             dated_by="day",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        daily = stream.withColumn("day", day_bucket(F.col("queried_at")))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        daily = rows.withColumn("day", day_bucket(F.col("queried_at")))
         return daily.select(*self.closes.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
