@@ -1,6 +1,7 @@
-import io
 import json
+import threading
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -67,19 +68,49 @@ def test_the_calls_of_a_target_share_one_deadline(clock):
     assert attempts(rows)[2:] == [("decimals", 2, None, True), ("symbol", 1, None, True)]
 
 
-def test_the_json_rpc_transport_sends_an_eth_call(monkeypatch):
-    sent, answers = [], [{"error": {"message": "reverted"}}, {"result": "0x2a"}]
+def test_a_reply_after_the_deadline_is_a_failure(clock):
+    first, *_ = poller(lambda *_: clock.append(11)).poll(TARGET)
+    assert (first["error"], first.get("result_hex")) == ("deadline exceeded", None)
 
-    def answer(request, timeout):
-        sent.append((request.full_url, json.loads(request.data)["params"], timeout))
-        return io.BytesIO(json.dumps(answers.pop()).encode())
 
-    monkeypatch.setattr(nodes.urllib.request, "urlopen", answer)
+def test_a_call_that_hangs_is_cut_off_at_the_deadline():
+    released = threading.Event()
+    polling = nodes.Poller(lambda *_: released.wait(60), ["a"], nodes.RetryPolicy(deadline=0.2))
+    first, *_ = polling.poll(TARGET)
+    released.set()
+    assert first["error"] == "deadline exceeded"
+    assert 150 < first["latency_ms"] < 10_000
+
+
+def test_the_targets_of_a_task_are_polled_side_by_side():
+    all_waiting = threading.Barrier(4, timeout=5)
+    polling = nodes.Poller(lambda *_: all_waiting.wait(), ["a"], nodes.RetryPolicy())
+    rows = nodes.poll_concurrently([TARGET] * 8, polling, threads=4)
+    assert len(rows) == 24 and not any("error" in row for row in rows)
+
+
+def test_the_json_rpc_transport_sends_eth_calls_over_one_connection(monkeypatch):
+    def response(status, content):
+        return Mock(status=status, **{"read.return_value": json.dumps(content).encode()})
+
+    connect = Mock()
+    connect.return_value.getresponse.side_effect = [
+        response(200, {"result": "0x2a"}),
+        response(200, {"error": {"message": "reverted"}}),
+        ConnectionResetError(),
+        response(429, "slow down"),
+    ]
+    monkeypatch.setitem(nodes.CONNECTION_TYPES, "https", connect)
     call = nodes.ContractCall("balanceOf", TARGET)
 
-    assert nodes.json_rpc_transport(NODE, call, 3) == "0x2a"
-    assert sent == [(NODE, [{"to": GOLD, "data": f"0x70a08231{'0' * 24}{ALICE[2:]}"}, "latest"], 3)]
-    with pytest.raises(ConnectionError, match="reverted"):
-        nodes.json_rpc_transport(NODE, call, 3)
+    assert nodes.json_rpc_transport(f"{NODE}/v1?chain=1", call, 3) == "0x2a"
+    method, path, body, _ = connect.return_value.request.call_args.args
+    assert (method, path, connect.return_value.timeout) == ("POST", "/v1?chain=1", 3)
+    data = f"0x70a08231{'0' * 24}{ALICE[2:]}"
+    assert json.loads(body)["params"] == [{"to": GOLD, "data": data}, "latest"]
+    for refusal, connections in (("reverted", 1), ("status 429", 2)):
+        with pytest.raises(ConnectionError, match=refusal):
+            nodes.json_rpc_transport(f"{NODE}/v1?chain=1", call, 3)
+        assert connect.call_count == connections
     with pytest.raises(ValueError, match="only http"):
         nodes.json_rpc_transport("file:///anything", call, 3)

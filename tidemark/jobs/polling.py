@@ -15,13 +15,13 @@ from tidemark.sources import schemas
 from tidemark.sources.nodes import Poller, RetryPolicy, Transport, call_contracts
 from tidemark.sources.tables import NumberedTable
 
-# Every task carries the whole failover list, so its length is checked.
-MAX_NODES = 1000
-
 
 class CallLog(NumberedTable):
     """One row per attempted contract call."""
 
+    tied_by = POLL
+    arrival = ("called_at", "attempt")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.RPC_CALLS, dated_by="queried_at", sorted_by=POLL)
 
@@ -35,10 +35,7 @@ class CallLog(NumberedTable):
 
 def failover_order(endpoints: DataFrame) -> list[str]:
     """The distinct valid node URLs, in the order in which they are configured."""
-    nodes = valid_endpoints(endpoints).orderBy("priority").take(MAX_NODES + 1)
-    if len(nodes) > MAX_NODES:
-        raise ValueError(f"more than {MAX_NODES} nodes are configured")
-    return [node.endpoint for node in nodes]
+    return [node.endpoint for node in valid_endpoints(endpoints).orderBy("priority").collect()]
 
 
 def poll_balances(
@@ -53,12 +50,11 @@ def poll_balances(
     """Poll the targets once, store the attempts in ``log`` and return them as stored.
 
     ``run_at``, which must not lie in the future, names the run: if the log already ends with it,
-    nothing is polled again. ``connections`` defaults to the number of cores in the cluster.
+    nothing is polled again. ``connections`` bounds the calls that are under way at once.
     """
     poller = Poller(transport, failover_order(endpoints), policy)
     run = in_utc(run_at).isoformat()
     if log.notes.get("last_run") != run:
-        connections = connections or targets.sparkSession.sparkContext.defaultParallelism
         # A task that is run again gives other rows, so they are fixed before they are shuffled.
         attempts = checkpoint(call_contracts(targets, poller, in_utc(run_at), connections))
         log.insert(attempts, last_run=run)

@@ -1,17 +1,23 @@
 """Calling token contracts through a list of nodes, with retries and failover.
 
-Spark spreads the targets over a fixed number of tasks, which bounds the load on the nodes. Each
-task works through its targets with one ``Poller``, and every attempt becomes a row of the call log.
+Spark spreads the targets over small tasks, so a lost one repeats few calls. A task polls several
+targets at once, each thread with its own ``Poller``. Every attempt becomes a row of the call log.
 """
 
+import copy
+import http.client
 import json
 import sys
+import threading
 import time
-import urllib.request
+from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,6 +29,13 @@ from tidemark.sources.schemas import CALL_ATTEMPT
 
 # The ERC-20 function selectors.
 SELECTORS = {"balanceOf": "0x70a08231", "decimals": "0x313ce567", "symbol": "0x95d89b41"}
+CONNECTIONS_PER_CORE = 8
+TARGETS_PER_TASK = 10_000
+CONNECTION_TYPES = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+DEADLINE_EXCEEDED = "deadline exceeded"
+
+# The open connections to each node that no call of this task is using.
+_idle: dict[str, list[http.client.HTTPConnection]] = defaultdict(list)
 
 
 class ContractCall(NamedTuple):
@@ -80,7 +93,7 @@ class Poller:
             row = {**poll, "method": call.method, "attempt": attempt}
             seconds_left = deadline - time.monotonic() - wait
             if seconds_left <= 0:
-                yield {**row, "called_at": datetime.now(UTC), "error": "deadline exceeded"}
+                yield {**row, "called_at": datetime.now(UTC), "error": DEADLINE_EXCEEDED}
                 break
             if wait:
                 time.sleep(wait)
@@ -91,47 +104,98 @@ class Poller:
         return False
 
     def _attempt(self, call: ContractCall, seconds_left: float) -> dict[str, Any]:
+        """The transport runs in a thread of its own, which is abandoned at the deadline."""
         node = self._nodes[self._failures % len(self._nodes)]
-        outcome = {"endpoint": node, "called_at": datetime.now(UTC)}
-        started = time.monotonic()
-        try:
-            outcome["result_hex"] = str(self._transport(node, call, seconds_left))
-        except Exception as error:
-            # Whatever a transport raises is this attempt's outcome; it must not fail the task.
-            outcome["error"] = f"{type(error).__name__}: {error}"
-            self._failures += 1
-        return outcome | {"latency_ms": round((time.monotonic() - started) * 1000)}
+        called_at, started, answers = datetime.now(UTC), time.monotonic(), []
+
+        def ask() -> None:
+            try:
+                answers.append({"result_hex": str(self._transport(node, call, seconds_left))})
+            except Exception as error:
+                # Whatever a transport raises is this attempt's outcome; it must not fail the task.
+                answers.append({"error": f"{type(error).__name__}: {error}"})
+
+        asking = threading.Thread(target=ask, daemon=True)
+        asking.start()
+        asking.join(seconds_left)
+        seconds = time.monotonic() - started
+        in_time = answers and seconds <= seconds_left
+        outcome = answers[0] if in_time else {"error": DEADLINE_EXCEEDED}
+        self._failures += "error" in outcome
+        timing = {"called_at": called_at, "latency_ms": round(seconds * 1000)}
+        return {"endpoint": node, **timing, **outcome}
+
+
+def poll_concurrently(
+    targets: Sequence[Mapping[str, Any]], poller: Poller, threads: int
+) -> list[dict[str, Any]]:
+    """The attempts for all targets, of which up to ``threads`` are polled at a time."""
+    own = threading.local()
+
+    def take_poller() -> None:
+        own.poller = copy.copy(poller)
+
+    with ThreadPoolExecutor(threads, initializer=take_poller) as pool:
+        polls = pool.map(lambda target: list(own.poller.poll(target)), targets)
+        return [attempt for attempts in polls for attempt in attempts]
 
 
 def call_contracts(
-    targets: DataFrame, poller: Poller, run_at: datetime, connections: int
+    targets: DataFrame, poller: Poller, run_at: datetime, connections: int | None = None
 ) -> DataFrame:
     """The attempts made for ``targets``, laid out like the call log but without ids.
 
-    Every evaluation calls the nodes anew, so write the result once and work from the stored rows.
+    The ``connections`` are shared out among the cluster's present cores. Every evaluation calls the
+    nodes anew, so write the result once and work from the stored rows.
     """
     schema = StructType.fromDDL(CALL_ATTEMPT)
     layout = to_arrow_schema(schema)
+    cores = targets.sparkSession.sparkContext.defaultParallelism
+    connections = connections or cores * CONNECTIONS_PER_CORE
+    if connections < cores:
+        tasks, threads = connections, 1
+    else:
+        tasks, threads = max(cores, targets.count() // TARGETS_PER_TASK), connections // cores
 
     def poll_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            attempts = (row for target in batch.to_pylist() for row in poller.poll(target))
+            attempts = poll_concurrently(batch.to_pylist(), poller, threads)
             yield pa.RecordBatch.from_pylist([{"run_at": run_at} | row for row in attempts], layout)
 
     # This module travels with the task, so the executors do not need the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return targets.repartition(connections, "wallet", "token_address").mapInArrow(poll_all, schema)
+    return targets.repartition(tasks, "wallet", "token_address").mapInArrow(poll_all, schema)
 
 
 def json_rpc_transport(node: str, call: ContractCall, seconds_left: float) -> str:
-    """A transport that sends ``eth_call`` over HTTP or HTTPS."""
-    if not node.lower().startswith(("http://", "https://")):
+    """A transport that sends ``eth_call`` over HTTP or HTTPS, and keeps its connections open."""
+    address = urlsplit(node)
+    if address.scheme not in CONNECTION_TYPES:
         raise ValueError("only http and https nodes are supported")
     params = [{"to": call.target["token_address"], "data": call.data}, "latest"]
     body = json.dumps({"jsonrpc": "2.0", "id": 1, "method": "eth_call", "params": params})
-    request = urllib.request.Request(node, body.encode(), {"Content-Type": "application/json"})
-    with urllib.request.urlopen(request, timeout=seconds_left) as response:
-        answer = json.load(response)
+    path = (address.path or "/") + (f"?{address.query}" if address.query else "")
+
+    def exchange(connection: http.client.HTTPConnection) -> tuple[int, bytes]:
+        connection.timeout = seconds_left
+        if connection.sock:
+            connection.sock.settimeout(seconds_left)
+        try:
+            connection.request("POST", path, body, {"Content-Type": "application/json"})
+            response = connection.getresponse()
+            content = response.read()
+        except Exception:
+            connection.close()
+            raise
+        _idle[node].append(connection)
+        return response.status, content
+
+    reply = None
+    # There may be no idle connection, or the node may have closed it meanwhile.
+    with suppress(IndexError, ConnectionError):
+        reply = exchange(_idle[node].pop())
+    status, content = reply or exchange(CONNECTION_TYPES[address.scheme](address.netloc))
+    answer = json.loads(content) if status == http.client.OK else {"error": f"status {status}"}
     if answer.get("result") is None:
         raise ConnectionError(f"the node refused the call: {answer.get('error')}")
     return answer["result"]
