@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.rows import Frames
+from tidemark.distributed import timelines
 from tidemark.session import build_session, setting
 from tidemark.sources.inputs import table_path
 from tidemark.sources.schemas import INPUT_TABLES
@@ -91,3 +92,9 @@ def many_partitions(configure: Callable[[str, str], None]) -> None:
 def no_broadcast(configure: Callable[[str, str], None]) -> None:
     """Make every lookup too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def busy_series(monkeypatch: pytest.MonkeyPatch, many_partitions: None) -> None:
+    """Cut a series with a large share of the rows into hours, however few rows there are."""
+    monkeypatch.setattr(timelines, "MIN_BUSY_ROWS", 0)

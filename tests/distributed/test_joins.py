@@ -36,6 +36,15 @@ def test_salting_spreads_a_hot_key(facts, lookup, no_broadcast, many_partitions)
     assert max(values(joined.groupBy("task").count(), "count")) < 400 / 3
 
 
+def test_a_hot_key_is_spread_without_copying_a_large_lookup(spark, no_broadcast, many_partitions):
+    large = Lookup(spark.range(200_000).toDF("key"), ["key"])
+    facts = spark.range(9000).selectExpr("id", "int(if(id % 3 = 0, 7, id)) AS key")
+    joined = large.join(facts, "id").withColumn("task", F.spark_partition_id())
+    loads = values(joined.where("key = 7").groupBy("task").count(), "count")
+    assert joined.count() == 9000
+    assert sum(loads) == 3001 and max(loads) < 9000 / 8
+
+
 @pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("4096b", 4096), ("2MB", 2 << 20)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, configure, setting, size):
     configure(LIMIT, setting)

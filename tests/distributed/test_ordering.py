@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import values
-from tidemark.distributed.ordering import SLICE, running, sliced, with_neighbours
+from tidemark.distributed.ordering import SLICE, running, sliced
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -43,16 +43,3 @@ def test_running_totals_carry_across_slices(frames, rows, aggregate, combine):
 def test_running_totals_need_no_key_and_can_run_backwards(frames, rows):
     ranked = running(frames.of(SCHEMA, rows), [], [F.desc("step")], F.sum, rank=F.lit(1))
     assert values(ranked, "step", "rank") == [(step, len(rows) - step) for step in range(len(rows))]
-
-
-@pytest.mark.parametrize("count", [0, 5, 801])
-def test_neighbours_are_found_across_slices(frames, rows, count):
-    chosen = rows[:count]
-    found = with_neighbours(frames.of(SCHEMA, chosen), ["key"], ["step"], ["value"])
-    expected = []
-    for group in groups(chosen):
-        padded = [None, *(value for _, _, value in group), None]
-        expected += [(*row[:2], *around) for row, *around in zip(group, padded, padded[2:])]
-
-    flat = found.withColumns({name: F.col(name)["value"] for name in ("before", "after")})
-    assert values(flat, "key", "step", "before", "after") == expected

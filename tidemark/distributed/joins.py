@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
+from tidemark.session import max_shuffle_partitions
+
 FIELD_OVERHEAD_BYTES = 16
 # Salts are hashed to tasks, so they must be smaller than a task's share to even out.
 SALTS_PER_SHARE = 4
@@ -64,21 +66,13 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _salts_of_hot_keys(self, facts: DataFrame) -> DataFrame | None:
-        """The keys with more rows than a task's share, of which there are fewer than tasks."""
-        spark = facts.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        counts = facts.select(self._key_hash().alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(tasks))
-        total = largest.pop(None, 0)
-        hot = {
-            key: math.ceil(SALTS_PER_SHARE * rows * tasks / total)
-            for key, rows in largest.items()
-            if rows * tasks > total
-        }
+        hot = hot_keys(facts, self._key_hash())
         if not hot:
             return None
-        pairs = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-        return spark.range(1, numPartitions=1).select(F.explode(pairs).alias("_hot", "_salts"))
+        salts = [math.ceil(SALTS_PER_SHARE * shares) for shares in hot.values()]
+        pairs = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(salts))
+        one_row = facts.sparkSession.range(1, numPartitions=1)
+        return one_row.select(F.explode(pairs).alias("_hot", "_salts"))
 
     def _key_hash(self) -> Column:
         """Equal keys hash alike on both sides, even if their columns differ in type."""
@@ -86,6 +80,18 @@ class Lookup:
         return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(self.keys, types)))
 
 
+def hot_keys(rows: DataFrame, key_hash: Column, min_rows: int = 0) -> dict[int, float]:
+    """The keys with more than a task's share of the rows, and how many such shares each has.
+
+    There are fewer of them than tasks, so the result is small enough to be sent to every task.
+    """
+    tasks = max_shuffle_partitions(rows.sparkSession)
+    counts = rows.select(key_hash.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(tasks))
+    share = largest.pop(None, 0) / tasks
+    return {key: count / share for key, count in largest.items() if count > max(share, min_rows)}
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit on broadcast data, in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -1,4 +1,4 @@
-"""Running totals and neighbours within groups of any size.
+"""Ranks and running totals within groups of any size.
 
 A window over a key sends all of that key's rows to one task. Here the rows are cut into slices
 of about equal size along ``(key, order)``, each slice is processed on its own, and what a slice
@@ -81,33 +81,6 @@ def running(
     )
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add structs ``before`` and ``after`` with ``order`` and ``columns`` of the adjacent rows.
-
-    They are null at the two ends of a key. The result keeps ``SLICE`` and is partitioned by it
-    and the keys, so further windows within a slice need no shuffle.
-    """
-    slices = sliced(rows, keys, order)
-    row = F.struct(*order, *columns)
-    # Both broadcasts hold two rows per slice, and there is one slice per shuffle partition.
-    ends = slices.groupBy(SLICE).agg(F.explode(F.array(F.min(PLACE), F.max(PLACE))).alias(PLACE))
-    across = Window.partitionBy(*keys).orderBy(PLACE)
-    seams = slices.join(F.broadcast(ends), PLACE, "left_semi").select(
-        PLACE, F.lag(row).over(across).alias("_before"), F.lead(row).over(across).alias("_after")
-    )
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    return (
-        slices.repartitionById(_slice_count(slices), F.col(SLICE))
-        .withColumns({"before": F.lag(row).over(within), "after": F.lead(row).over(within)})
-        .join(F.broadcast(seams), PLACE, "left")
-        .withColumn("before", F.coalesce("before", "_before"))
-        .withColumn("after", F.coalesce("after", "_after"))
-        .drop("_before", "_after", PLACE)
-    )
-
-
 def _slice_count(slices: DataFrame) -> int:
     """Giving each slice its own task avoids the collisions of hashing a few large groups."""
     return max(slices.rdd.getNumPartitions(), 1)

@@ -6,10 +6,17 @@ unlikely the series is to produce that pattern by itself:
 
 ``wrong_decimals``
     Its decimals are rare for the contract.
-``false_zero``, ``spike``
-    It drops to 0, or lies far off, between two neighbours that agree with each other.
+``false_zero``
+    It is 0 for at most ``LONGEST_FAULT`` readings, between two that agree with each other. At the
+    end of a series such zeros are suspect until they have lasted longer.
+``spike``
+    It lies far off between two readings that agree, or is the newest and many times too high.
 ``stale``
-    It repeats or falls behind the snapshot before, in a series that should have grown.
+    It repeats or falls behind the reading before, in a series that should have grown.
+
+A reading is the snapshot that counts for an instant; its copies are scored against the same
+neighbours. Each snapshot is compared with the last trusted reading, which is not a brief zero or
+a spike.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 from tidemark.distributed.newest import RECENCY
-from tidemark.distributed.ordering import with_neighbours
+from tidemark.distributed.timelines import BORROWED, Timeline, over_timelines
 from tidemark.functions.amounts import AMOUNT
 from tidemark.functions.growth import MAX_DAILY_INTEREST
 from tidemark.functions.periods import DAY, micros
@@ -30,6 +37,8 @@ AGREEMENT, FAR_OFF = 0.02, 0.1
 FAULT_PRIOR = 0.001
 # Growth is expected to show once it reaches this many of the token's smallest units.
 VISIBLE_UNITS = 2
+# More zeros than this in a row are a real withdrawal.
+LONGEST_FAULT = 2
 FLAG_FROM = 0.5
 
 
@@ -38,17 +47,18 @@ def snapshot_anomaly_scores(snapshots: DataFrame) -> DataFrame:
 
     ``anomaly`` names the likeliest fault if the score is above 0.5, and is null otherwise.
     """
-    steps = checkpoint(_steps(snapshots))
-    with_habits = Lookup(checkpoint(_series_habits(steps)), BY_TOKEN).join(steps, spread_by="id")
+    readings = snapshots.select(*BY_TOKEN, *RECENCY, "decimals", "balance")
+    with_habits = over_timelines(readings, BY_TOKEN, LONGEST_FAULT + 1, _steps_with_habits)
     usage = Lookup(checkpoint(_decimals_usage(snapshots)), ["token_address", "decimals"])
     faults = [
         F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), F.lit(name).alias("anomaly"))
         for name, score in _fault_scores().items()
     ]
     score = F.col("likeliest.score")
+    rate = F.coalesce(F.try_divide("calm_growth", "calm_days"), F.lit(0.0))
     return (
         usage.join(with_habits, spread_by="id")
-        .withColumn("expected_gain", F.col("previous") * F.expm1(F.col("rate") * F.col("days")))
+        .withColumn("expected_gain", F.col("previous") * F.expm1(rate * F.col("days")))
         .withColumn("likeliest", F.greatest(*faults))
         .select(
             *RECENCY[::-1],
@@ -61,38 +71,91 @@ def snapshot_anomaly_scores(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _steps(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot's ``growth`` since the one before, and the ``growth_across`` it to the next."""
-    readings = snapshots.select(
-        *BY_TOKEN, *RECENCY, "decimals", "balance", F.col("balance").cast("double").alias("level")
+def _steps_with_habits(timeline: Timeline) -> DataFrame:
+    steps, habits = _steps(timeline), _habits()
+    if not timeline.is_cut:
+        series = Window.partitionBy(*BY_TOKEN)
+        return steps.withColumns({name: total.over(series) for name, total in habits.items()})
+    totals = steps.groupBy(*BY_TOKEN).agg(*(total.alias(name) for name, total in habits.items()))
+    # There are fewer busy series than tasks.
+    return steps.join(F.broadcast(totals), list(BY_TOKEN))
+
+
+def _steps(timeline: Timeline) -> DataFrame:
+    """Each snapshot's ``growth`` since the trusted reading, and the ``growth_across`` it."""
+    level, is_reading = F.col("level"), F.col("reading").isNotNull()
+    counts = ~F.lead("queried_at").over(timeline.in_order).eqNullSafe(F.col("queried_at"))
+    reach = LONGEST_FAULT + 1
+
+    def readings(direction: str, number: int) -> Column:
+        nearest = (F.expr(f"{direction}(reading, {n + 1}) IGNORE NULLS") for n in range(number))
+        return F.array(*(reading.over(timeline.in_order) for reading in nearest))
+
+    before, after = F.col("before"), F.col("after")
+    zeros_before, zeros_after = _leading_zeros(before), _leading_zeros(after)
+    own_run = F.when(level == 0, zeros_before + 1 + zeros_after)
+
+    def beyond_brief_zeros(side: Column, zeros: Column) -> Column:
+        return F.get(side, F.when(F.coalesce(own_run, zeros) <= LONGEST_FAULT, zeros).otherwise(0))
+
+    ends_spike = (F.abs(_growth(before[0]["level"], before[1]["level"])) > FAR_OFF) & (
+        F.abs(_growth(level, before[1]["level"])) <= AGREEMENT
+    )
+    trusted = F.coalesce(
+        F.when(ends_spike, before[1]), beyond_brief_zeros(before, zeros_before), before[0]
     )
-    previous = F.col("before.level")
-    elapsed = F.unix_micros("queried_at") - F.unix_micros("before.queried_at")
-    return with_neighbours(readings, BY_TOKEN, RECENCY, ["level"]).select(
-        *BY_TOKEN,
-        *RECENCY,
-        "decimals",
-        "balance",
-        previous.alias("previous"),
-        (elapsed / micros(DAY)).alias("days"),
-        F.try_divide(F.col("level") - previous, F.abs(previous)).alias("growth"),
-        F.try_divide(F.col("after.level") - previous, F.abs(previous)).alias("growth_across"),
+    previous, following = F.col("trusted.level"), beyond_brief_zeros(after, zeros_after)["level"]
+    elapsed = F.unix_micros("queried_at") - F.unix_micros("trusted.queried_at")
+    return (
+        timeline.rows.withColumn("level", F.col("balance").cast("double"))
+        .withColumn("reading", F.when(counts, F.struct("queried_at", "level")))
+        .withColumns({"before": readings("lag", reach), "after": readings("lead", reach + 1)})
+        # What follows a copy first is the reading of its own instant.
+        .withColumn("after", F.slice("after", 2 - is_reading.cast("int"), reach))
+        .withColumn("trusted", trusted)
+        .where(~F.col(BORROWED))
+        .select(
+            *BY_TOKEN,
+            *RECENCY,
+            "decimals",
+            "balance",
+            is_reading.alias("is_reading"),
+            previous.alias("previous"),
+            (elapsed / micros(DAY)).alias("days"),
+            _growth(level, previous).alias("growth"),
+            _growth(following, previous).alias("growth_across"),
+        )
     )
 
 
-def _series_habits(steps: DataFrame) -> DataFrame:
-    """Per series: the shares of steps that move or accrue, and the daily log ``rate``."""
+def _growth(level: Column, since: Column) -> Column:
+    return F.try_divide(level - since, F.abs(since))
+
+
+def _leading_zeros(readings: Column) -> Column:
+    places = range(LONGEST_FAULT + 1)
+    ends = (F.when(~readings[place]["level"].eqNullSafe(0.0), place) for place in places)
+    return F.coalesce(*ends, F.lit(len(places)))
+
+
+def _habits() -> dict[str, Column]:
+    """Aggregates over a series: its steps of each kind, and what the calm ones earn."""
     growth, days = F.col("growth"), F.col("days")
-    is_step = growth.isNotNull() & (days > 0)
-    accrues = (growth > 0) & (growth <= days * float(MAX_DAILY_INTEREST))
-    lasting_move = (F.abs(growth) > FAR_OFF) & (F.abs(F.col("growth_across")) > AGREEMENT)
-    is_calm = is_step & (accrues | (growth == 0))
-    rate = F.try_divide(F.sum(F.when(is_calm, F.log1p(growth))), F.sum(F.when(is_calm, days)))
-    return steps.groupBy(*BY_TOKEN).agg(
-        ((F.count_if(lasting_move) + 1) / (F.count_if(is_step) + 2)).alias("move_share"),
-        (F.count_if(accrues) / (F.count_if(is_calm) + 2)).alias("accrual_share"),
-        F.coalesce(rate, F.lit(0.0)).alias("rate"),
-    )
+    is_step = F.col("is_reading") & growth.isNotNull()
+    accrues = is_step & (growth > 0) & (growth <= days * float(MAX_DAILY_INTEREST))
+    is_calm = accrues | (is_step & (growth == 0))
+    lasts = F.abs(F.col("growth_across")) > AGREEMENT
+    drops_to_zero = is_step & (F.col("balance") == 0)
+    return {
+        "steps": F.count_if(is_step),
+        "moves": F.count_if(is_step & (F.abs(growth) > FAR_OFF) & lasts),
+        "emptyings": F.count_if(drops_to_zero & lasts),
+        "brief_zeros": F.count_if(drops_to_zero & ~lasts),
+        "accruals": F.count_if(accrues),
+        "calm_steps": F.count_if(is_calm),
+        "calm_growth": F.sum(F.when(is_calm, F.log1p(growth))),
+        "calm_days": F.sum(F.when(is_calm, days)),
+    }
 
 
 def _decimals_usage(snapshots: DataFrame) -> DataFrame:
@@ -108,10 +171,15 @@ def _fault_scores() -> dict[str, Column]:
     neighbours_agree = F.abs(across) <= AGREEMENT
 
     # A real round trip takes two moves in a row, and the second must land where the first began.
-    by_chance = F.col("move_share") ** 2 * AGREEMENT
-    one_off = F.when(
-        (F.abs(growth) > FAR_OFF) & neighbours_agree, FAULT_PRIOR / (FAULT_PRIOR + by_chance)
-    )
+    move_share, is_far_off = (F.col("moves") + 1) / (F.col("steps") + 2), F.abs(growth) > FAR_OFF
+    one_off = F.when(is_far_off & neighbours_agree, _against_chance(move_share**2 * AGREEMENT))
+
+    # With no reading after it, a zero is weighed by how the series' earlier zeros turned out, and
+    # a rise by its size: about one move in n multiplies a balance n times.
+    is_open = is_far_off & across.isNull()
+    doubt, trust = F.col("brief_zeros") + 2, 2 * F.col("emptyings") + 1
+    open_zero = F.when(is_open, doubt / (doubt + trust))
+    open_spike = F.when(is_open, _against_chance(move_share / (1 + F.abs(growth))))
 
     smallest_unit = F.pow(10.0, -F.least(F.col("decimals").cast("int"), F.lit(AMOUNT.scale)))
     should_have_grown = F.col("expected_gain") >= VISIBLE_UNITS * smallest_unit
@@ -119,7 +187,12 @@ def _fault_scores() -> dict[str, Column]:
     stands_still = should_have_grown & ((growth == 0) | lags_briefly)
     return {
         "wrong_decimals": 1 - usage,
-        "false_zero": F.when(is_zero, one_off * usage),
-        "spike": F.when(~is_zero, one_off * usage),
-        "stale": F.when(stands_still, F.col("accrual_share")),
+        "false_zero": F.when(is_zero, F.coalesce(one_off, open_zero) * usage),
+        "spike": F.when(~is_zero, F.coalesce(one_off, open_spike) * usage),
+        "stale": F.when(stands_still, F.col("accruals") / (F.col("calm_steps") + 2)),
     }
+
+
+def _against_chance(by_chance: Column) -> Column:
+    """How likely a pattern is a fault, if the series itself produces it with this probability."""
+    return FAULT_PRIOR / (FAULT_PRIOR + by_chance)

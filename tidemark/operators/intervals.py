@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.distributed.ordering import SLICE, with_neighbours
+from tidemark.distributed.timelines import BORROWED, Timeline, over_timelines
 from tidemark.operators.closes import BY_TOKEN
 
 INTERVAL_SCHEMA = (
@@ -18,28 +18,32 @@ def balance_intervals(snapshots: DataFrame) -> DataFrame:
     """Each series' streaks of equal balances, valid from their first snapshot to the next streak.
 
     Of several snapshots at one instant, only the last stored counts. Gaps in time end nothing, and
-    the last interval is open. Streaks are found within slices of a series; only the pieces that
-    touch the edge of a slice are then brought together, so no task sees a whole busy series.
+    the last interval is open.
     """
     rows = snapshots.select(*BY_TOKEN, "queried_at", "id", "balance")
+    return over_timelines(rows, BY_TOKEN, reach=1, compute=_streaks).drop("at_edge")
+
+
+def _streaks(timeline: Timeline) -> DataFrame:
+    """Of a series that is cut, only the pieces that touch a cut are brought together."""
     pieces = (
-        with_neighbours(rows, BY_TOKEN, ("queried_at", "id"), columns=())
-        .where(~F.col("after.queried_at").eqNullSafe(F.col("queried_at")))
+        timeline.rows.withColumn("valid_to", F.lead("queried_at").over(timeline.in_order))
+        .where(~F.col(BORROWED) & ~F.col("valid_to").eqNullSafe(F.col("queried_at")))
         .select(
-            *BY_TOKEN,
-            SLICE,
+            *timeline.groups,
             F.col("queried_at").alias("valid_from"),
-            F.col("after.queried_at").alias("valid_to"),
+            "valid_to",
             F.col("queried_at").alias("last_seen"),
             "balance",
             F.lit(1).alias("observations"),
         )
     )
-    within_slices = _join_pieces(pieces, (*BY_TOKEN, SLICE))
+    streaks = _join_pieces(pieces, timeline.groups)
+    if not timeline.is_cut:
+        return streaks
     # A streak in the middle of a slice is complete, so it passes through in a group of its own.
-    own_group = F.when(~F.col("at_edge"), F.col("valid_from"))
-    regrouped = within_slices.withColumn("own_group", own_group)
-    return _join_pieces(regrouped, (*BY_TOKEN, "own_group")).drop("own_group", "at_edge")
+    regrouped = streaks.withColumn("own_group", F.when(~F.col("at_edge"), F.col("valid_from")))
+    return _join_pieces(regrouped, (*BY_TOKEN, "own_group")).drop("own_group")
 
 
 def _join_pieces(pieces: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -7,6 +7,10 @@ from tidemark.distributed.newest import recency
 from tidemark.distributed.ordering import running
 from tidemark.functions.periods import DAY, HOUR, micros, utc_date
 from tidemark.operators.closes import BY_TOKEN
+from tidemark.session import max_shuffle_partitions
+
+# Enough blocks that a stretch of ids which is far denser than the rest is still spread out.
+BLOCKS_PER_TASK = 1024
 
 
 def duplicate_observations(snapshots: DataFrame) -> DataFrame:
@@ -32,11 +36,27 @@ def late_arrivals(snapshots: DataFrame) -> DataFrame:
     """Per date, how far its snapshots lagged behind the newest one stored before them.
 
     That lag is what a watermark measures, so the figures tell which delay would lose how much.
+    The range of ids is cut into blocks, each of which is told the newest instant of those before.
     """
-    instants = snapshots.select("id", F.unix_micros("queried_at").alias("instant"))
-    lag = F.col("newest_so_far") - F.col("instant")
+    lowest, highest = snapshots.agg(F.min("id"), F.max("id")).fillna(0).first()
+    blocks = BLOCKS_PER_TASK * max_shuffle_partitions(snapshots.sparkSession)
+    block = F.shiftright("id", ((highest - lowest) // blocks + 1).bit_length()).alias("block")
+    instants = snapshots.select(block, "id", F.unix_micros("queried_at").alias("instant"))
+    # A block's newest instant counts from the next block on, which need not be the adjacent one.
+    notes = F.array(
+        F.struct("block", F.lit(None).cast("bigint").alias("instant"), F.lit(True).alias("asks")),
+        F.struct((F.col("block") + 1).alias("block"), "instant", F.lit(False).alias("asks")),
+    )
+    per_block = instants.groupBy("block").agg(F.max("instant").alias("instant"))
+    told = running(
+        per_block.select(F.inline(notes)), [], ["block", "asks"], F.max, instant=F.col("instant")
+    )
+    so_far = Window.partitionBy("block").orderBy(F.asc_nulls_first("id"))
+    lag = F.col("lag")
     return (
-        running(instants, [], ["id"], F.max, newest_so_far=F.col("instant"))
+        instants.unionByName(told.where("asks").drop("asks"), allowMissingColumns=True)
+        .withColumn("lag", F.max("instant").over(so_far) - F.col("instant"))
+        .where(F.col("id").isNotNull())
         .groupBy(utc_date(F.timestamp_micros("instant")).alias("date"))
         .agg(
             F.count("*").alias("records"),
