@@ -8,9 +8,6 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
-from tidemark.sources.inputs import table_path
-from tidemark.sources.schemas import INPUT_TABLES
-
 Record = dict[str, Any]
 
 
@@ -42,11 +39,9 @@ def executed_plan(rows: DataFrame) -> str:
 def run_sql(statement: str, data_dir: str) -> list[Record]:
     """The result of a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table().to_pylist()
 
 

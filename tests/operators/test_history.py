@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 
 from tests.compare import only, records, values
@@ -27,6 +29,17 @@ def test_a_history_limit_may_be_huge_but_not_below_one(frames, many_partitions):
         history.balance_history(snapshots, limit=0)
 
 
+def test_a_large_limit_gives_the_same_columns_and_sorts_only_its_hours(frames, monkeypatch):
+    snapshots = frames.snapshots(series(*range(50)) + series(*range(50)))
+    small = history.balance_history(snapshots, limit=5)
+    monkeypatch.setattr(history, "TOP_K_LIMIT", 4)
+    monkeypatch.setattr(history, "sliced", sort := Mock(wraps=history.sliced))
+    large = history.balance_history(snapshots, limit=5)
+    assert large.dtypes == small.dtypes
+    assert values(large, *large.columns) == values(small, *small.columns)
+    assert sort.call_args.args[0].count() == 6
+
+
 def test_one_wallet_can_be_looked_up_directly(frames):
     other = snapshot(1, 9, token_address=SILVER, symbol="AG")
     snapshots = frames.snapshots([*series(1, 2, 3), other, snapshot(5, 8, wallet=BOB)])

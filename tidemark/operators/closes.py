@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.newest import newest
 from tidemark.functions.periods import DAY, WEEK, days_between, period_start, shifted, week_bucket
-from tidemark.operators.history import filter_balances
+from tidemark.operators.history import filter_balances, listed
 
 BY_SYMBOL = ("wallet", "symbol")
 BY_TOKEN = ("wallet", "token_address")
@@ -23,12 +23,14 @@ BY_TOKEN = ("wallet", "token_address")
 def latest_balances(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
     """The current balance per wallet and symbol, however old and even if it is 0."""
     columns = ("token_address", "balance", "queried_at")
-    return newest(filter_balances(snapshots, wallet), BY_SYMBOL, columns)
+    return listed(newest(filter_balances(snapshots, wallet), BY_SYMBOL, columns), wallet, "symbol")
 
 
 def latest_by_token(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
     """The current balance per wallet and contract, with the symbol as last spelled."""
-    return newest(filter_balances(snapshots, wallet), BY_TOKEN, ("symbol", "balance", "queried_at"))
+    columns = ("symbol", "balance", "queried_at")
+    latest = newest(filter_balances(snapshots, wallet), BY_TOKEN, columns)
+    return listed(latest, wallet, "token_address")
 
 
 def closes(
@@ -44,12 +46,12 @@ def closes(
 
 def daily_balances(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
     """The close of every UTC day with snapshots, per wallet and symbol."""
-    return _closing_balances(filter_balances(snapshots, wallet), DAY, "day")
+    return _closing_balances(snapshots, wallet, DAY, "day")
 
 
 def weekly_balances(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
     """The close of every week with snapshots, per wallet and symbol. Weeks start on Monday."""
-    return _closing_balances(filter_balances(snapshots, wallet), WEEK, "week")
+    return _closing_balances(snapshots, wallet, WEEK, "week")
 
 
 def bucket_age(bucket: Column | str = "bucket") -> Column:
@@ -115,8 +117,11 @@ def filled_daily_closes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _closing_balances(snapshots: DataFrame, period: timedelta, name: str) -> DataFrame:
+def _closing_balances(
+    snapshots: DataFrame, wallet: str | None, period: timedelta, name: str
+) -> DataFrame:
     columns = ("token_address", "decimals", "balance", "queried_at")
-    return closes(snapshots, period, BY_SYMBOL, columns).select(
+    closing = closes(filter_balances(snapshots, wallet), period, BY_SYMBOL, columns).select(
         F.col("bucket").alias(name), "wallet", "token_address", "symbol", *columns[1:]
     )
+    return listed(closing, wallet, F.desc(name), "symbol")

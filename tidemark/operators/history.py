@@ -2,16 +2,17 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.distributed.joins import Lookup
 from tidemark.distributed.newest import RECENCY
-from tidemark.distributed.ordering import Order, running
-from tidemark.functions.periods import in_utc
+from tidemark.distributed.ordering import PLACE, ROW_BITS, SLICE, Order, running, sliced, spans
+from tidemark.functions.periods import HOUR, in_utc, period_start, utc_date
 from tidemark.sources.schemas import PUBLIC_COLUMNS
 from tidemark.sources.tables import DATE
 
-# Up to this many rows, the best of each task are merged in one; beyond it, all rows are ranked.
+# Up to this many rows, the best of each task are merged in one; more are sorted by many tasks.
 TOP_K_LIMIT = 10_000
 
 
@@ -40,24 +41,30 @@ def filter_balances(
 
 
 def during(
-    snapshots: DataFrame, start: datetime | None = None, end: datetime | None = None
+    snapshots: DataFrame, start: datetime | int | None = None, end: datetime | int | None = None
 ) -> DataFrame:
     """The snapshots from ``start`` up to, but not including, ``end``.
 
-    On a store the bounds are repeated for the partition column, so other dates are never opened.
+    A bound is an instant, or its microseconds since 1970. On a store the bounds are repeated for
+    the partition column, so other dates are never opened.
     """
     is_dated = DATE in snapshots.columns
     if start is not None:
-        snapshots = snapshots.where(F.col("queried_at") >= in_utc(start))
+        snapshots = snapshots.where(F.col("queried_at") >= _instant(start))
         if is_dated:
-            snapshots = snapshots.where(F.col(DATE) >= in_utc(start).date())
+            snapshots = snapshots.where(F.col(DATE) >= utc_date(_instant(start)))
     if end is not None:
-        snapshots = snapshots.where(F.col("queried_at") < in_utc(end))
+        snapshots = snapshots.where(F.col("queried_at") < _instant(end))
         if is_dated:
-            snapshots = snapshots.where(F.col(DATE) <= in_utc(end).date())
+            snapshots = snapshots.where(F.col(DATE) <= utc_date(_instant(end)))
     return snapshots
 
 
+def listed(result: DataFrame, wallet: str | None, *order: Column | str) -> DataFrame:
+    """One wallet's result is read by people, so it is sorted; that of all wallets is not."""
+    return result.orderBy(*order) if wallet else result
+
+
 def within_last(snapshots: DataFrame, span: timedelta, now: datetime) -> DataFrame:
     """The snapshots at most ``span`` older than ``now``, including any stamped after it."""
     return during(snapshots, start=in_utc(now) - span)
@@ -80,8 +87,10 @@ def balance_history(
             .select((F.col("place") + 1).alias("ordinal"), "row.*")
         )
     else:
-        ranked = running(matches, [], newest_first(), F.sum, ordinal=F.lit(1))
-    return ranked.where(F.col("ordinal") <= limit).select("ordinal", *PUBLIC_COLUMNS)
+        ranked = _ranked(during(matches, start=_first_hour_needed(matches, limit)))
+    return ranked.where(F.col("ordinal") <= limit).select(
+        F.col("ordinal").cast("int"), *PUBLIC_COLUMNS
+    )
 
 
 def recent_balances(snapshots: DataFrame, now: datetime, hours: int = 1) -> DataFrame:
@@ -109,3 +118,26 @@ def wallet_snapshot(snapshots: DataFrame, wallet: str, start: datetime, end: dat
     """Everything recorded for one wallet from ``start`` until just before ``end``, by symbol."""
     recorded = during(filter_balances(snapshots, wallet), start, end)
     return recorded.orderBy("symbol", *RECENCY).select("symbol", "balance", "queried_at")
+
+
+def _instant(bound: datetime | int) -> Column:
+    return F.timestamp_micros(F.lit(bound)) if isinstance(bound, int) else F.lit(in_utc(bound))
+
+
+def _first_hour_needed(matches: DataFrame, limit: int) -> int | None:
+    """The latest hour from whose start there are ``limit`` matches, if there are that many."""
+    hour = F.unix_micros(period_start(F.col("queried_at"), HOUR)).alias("hour")
+    counts = matches.groupBy(hour).count()
+    since = running(counts, [], [F.desc("hour")], F.sum, matches=F.col("count"))
+    return since.where(F.col("matches") >= limit).agg(F.max("hour")).first()[0]
+
+
+def _ranked(matches: DataFrame) -> DataFrame:
+    """Sort the matches across the cluster and give each its ``ordinal``."""
+    placed = sliced(matches, [], newest_first())
+    starts = spans(placed, []).select(
+        F.shiftright("first_place", ROW_BITS).cast("int").alias(SLICE),
+        (F.col("rows_before") - F.col("first_place") + 1).alias("shift"),
+    )
+    ranked = Lookup(starts, [SLICE]).join(placed, spread_by=PLACE)
+    return ranked.withColumn("ordinal", F.col(PLACE) + F.col("shift"))

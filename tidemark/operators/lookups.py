@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import Lookup
-from tidemark.distributed.newest import RECENCY
+from tidemark.distributed.newest import RECENCY, newest
 from tidemark.distributed.ordering import running
 from tidemark.distributed.questions import Questions
 from tidemark.functions.addresses import typed_address
+from tidemark.functions.periods import DAY, day_bucket, shifted
 from tidemark.operators.closes import BY_TOKEN
-from tidemark.operators.history import newest_first, within_last
+from tidemark.operators.history import during, newest_first, within_last
 
 END_OF_TIME = 2**63 - 1
 # Time is cut into cells of 2^level microseconds, with levels this far apart.
@@ -25,22 +26,34 @@ LEVEL_STEP = 6
 def point_lookups(lookups: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each ``point`` lookup, the snapshot in force at its ``to_at``, or else the newest.
 
-    This as-of join sorts the lookups in among the snapshots of their series and hands each the
-    newest snapshot seen so far.
+    Only the asked series are read, and they are thinned before the shuffle: whole for the days
+    that are asked about, to daily closes between those, and to one snapshot before and after them
+    all. The lookups are then sorted in among what is left, and each takes the newest so far.
     """
-    instant = F.coalesce(F.unix_micros("to_at"), F.lit(END_OF_TIME))
-    probes = _of_kind(lookups, "point", BY_TOKEN).select(
-        *BY_TOKEN, instant.alias("instant"), "lookup_id"
+    points = _of_kind(lookups, "point", BY_TOKEN).withColumn("day", day_bucket(F.col("to_at")))
+    series = points.groupBy(*BY_TOKEN).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    days = points.select(*BY_TOKEN, "day", F.lit(True).alias("is_asked")).distinct()
+    of_series = Lookup(series, BY_TOKEN).join(_comparable(snapshots), spread_by="id")
+    day = F.col("day")
+    stretch = (
+        F.when(F.col("is_asked"), F.col("queried_at"))
+        .when(day < F.col("first_day"), shifted(F.col("first_day"), DAY, -1))
+        .when(day < F.col("last_day"), day)
     )
-    asked = probes.groupBy(*BY_TOKEN).agg(F.max("instant").alias("last_asked"))
-    candidates = (
-        Lookup(asked, BY_TOKEN)
-        .join(_comparable(snapshots), spread_by="id")
-        .withColumn("instant", F.unix_micros("queried_at"))
-        .where(F.col("instant") <= F.col("last_asked"))
-        .drop("last_asked")
+    placed = Lookup(days, (*BY_TOKEN, "day")).join(
+        of_series.withColumn("day", day_bucket(F.col("queried_at"))), spread_by="id", how="left"
     )
-    timeline = candidates.unionByName(probes, allowMissingColumns=True)
+    candidates = newest(
+        placed.withColumn("stretch", stretch),
+        (*BY_TOKEN, "symbol", "stretch"),
+        (*RECENCY, "balance"),
+    ).withColumn("instant", F.unix_micros("queried_at"))
+
+    instant = F.coalesce(F.unix_micros("to_at"), F.lit(END_OF_TIME))
+    probes = points.select(*BY_TOKEN, instant.alias("instant"), "lookup_id")
+    timeline = candidates.drop("stretch").unionByName(probes, allowMissingColumns=True)
     order = ["instant", F.asc_nulls_first("lookup_id"), "id"]
     snapshot = F.when(F.col("id").isNotNull(), F.struct(*RECENCY, "balance", "symbol"))
     return (
@@ -77,10 +90,15 @@ def range_lookups(lookups: DataFrame, snapshots: DataFrame) -> DataFrame:
     cells = questions.distinct.withColumn("level", level).withColumn(
         "cell", F.explode(F.sequence(_cell(start), _cell(end - 1)))
     )
-    levels_in_use = ranges.agg(F.collect_set(level)).first()[0]
+    # A snapshot is copied only for the levels whose ranges, for its wallet, reach around it.
+    reaches = questions.distinct.groupBy("wallet", level.alias("level")).agg(
+        F.min("from_at").alias("earliest"), F.max("to_at").alias("latest")
+    )
+    asked_about = during(snapshots, *questions.distinct.agg(F.min(start), F.max(end)).first())
     placed = (
-        _comparable(snapshots)
-        .withColumn("level", F.explode(F.lit(levels_in_use).cast("array<int>")))
+        Lookup(reaches, ["wallet"])
+        .join(_comparable(asked_about), spread_by="id")
+        .where(F.col("queried_at").between(F.col("earliest"), F.col("latest")))
         .withColumn("cell", _cell(F.unix_micros("queried_at")))
     )
     matches = (

@@ -14,7 +14,7 @@ from tidemark.functions.amounts import zero
 from tidemark.functions.growth import apy, change_percent, daily_avg_change
 from tidemark.functions.periods import DAY, WEEK, days_between, shifted
 from tidemark.operators.closes import BY_SYMBOL, closes, recent_buckets
-from tidemark.operators.history import filter_balances
+from tidemark.operators.history import filter_balances, listed
 
 ALLOWED_DAYS = range(2, 366)
 ALLOWED_WEEKS = range(2, 53)
@@ -35,7 +35,8 @@ def weekly_report(
 ) -> DataFrame:
     """The newest against the oldest close of the last ``weeks``: change, average and APY."""
     check_size("weeks", weeks, ALLOWED_WEEKS)
-    return compare_weekly_closes(_recent_closes(snapshots, WEEK, weeks, wallet))
+    report = compare_weekly_closes(_recent_closes(snapshots, WEEK, weeks, wallet))
+    return listed(report, wallet, "symbol")
 
 
 def compare_weekly_closes(kept_closes: DataFrame) -> DataFrame:
@@ -66,11 +67,16 @@ def daily_report(
     Neighbouring closes count as one day apart, even across a gap.
     """
     check_size("days", days, ALLOWED_DAYS)
+    report = compare_daily_closes(_recent_closes(snapshots, DAY, days, wallet))
+    return listed(report, wallet, "symbol", F.desc("day"))
+
+
+def compare_daily_closes(kept_closes: DataFrame) -> DataFrame:
+    """The daily report over closes that are already cut to the wanted days."""
     in_order = Window.partitionBy(*BY_SYMBOL).orderBy("bucket")
     current, previous = F.col("balance"), F.col("previous_balance")
     return (
-        _recent_closes(snapshots, DAY, days, wallet)
-        .withColumn("previous_balance", F.lag("balance").over(in_order))
+        kept_closes.withColumn("previous_balance", F.lag("balance").over(in_order))
         .where(previous.isNotNull())
         .select(
             *BY_SYMBOL,
@@ -89,7 +95,7 @@ def daily_yield(
 ) -> DataFrame:
     """The total change over the last ``days``, for symbols with at least two closes in them."""
     check_size("days", days, ALLOWED_DAYS)
-    return _period_yield(_recent_closes(snapshots, DAY, days, wallet))
+    return listed(_period_yield(_recent_closes(snapshots, DAY, days, wallet)), wallet, "symbol")
 
 
 def weekly_yield(
@@ -98,7 +104,7 @@ def weekly_yield(
     """Like ``daily_yield`` over weekly closes; ``to_date`` is the end of the newest week."""
     check_size("weeks", weeks, ALLOWED_WEEKS)
     yields = _period_yield(_recent_closes(snapshots, WEEK, weeks, wallet))
-    return yields.withColumn("to_date", shifted(F.col("to_date"), WEEK))
+    return listed(yields.withColumn("to_date", shifted(F.col("to_date"), WEEK)), wallet, "symbol")
 
 
 def change_columns(current: Column, previous: Column) -> list[Column]:

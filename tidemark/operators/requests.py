@@ -1,6 +1,7 @@
 """Checking and answering a whole table of read requests at once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 from tidemark.distributed.questions import Questions
-from tidemark.functions.periods import WEEK, shifted, week_bucket
+from tidemark.functions.periods import DAY, WEEK, shifted, week_bucket
 from tidemark.operators import reports
-from tidemark.operators.closes import bucket_age, daily_and_weekly_closes
-from tidemark.operators.history import newest_first
+from tidemark.operators.closes import BY_SYMBOL, bucket_age, closes, daily_and_weekly_closes
+from tidemark.operators.history import during, newest_first
 from tidemark.sources.schemas import PUBLIC_COLUMNS
 
 OK, BAD_REQUEST, NOT_FOUND = 200, 400, 404
@@ -75,7 +76,8 @@ def answer_history_requests(requests: DataFrame, snapshots: DataFrame) -> DataFr
     """For each good ``balances`` request, the newest snapshots that pass its filters.
 
     A first pass only counts matches per week. That tells how far back each filter's largest limit
-    reaches, so the second pass sorts at most a week of matches beyond those that are returned.
+    reaches, so the second pass sorts at most a week of matches beyond those that are returned. It
+    reads only the asked wallets, and for the requests without a wallet only the newest weeks.
     """
     asking = _accepted(requests, "balances").withColumns(
         {"wallet_filter": F.lower(_sent("wallet")), "symbol_filter": _sent("symbol")}
@@ -83,27 +85,64 @@ def answer_history_requests(requests: DataFrame, snapshots: DataFrame) -> DataFr
     questions = Questions(asking, "request_id", FILTERS, limit=F.col("bound_size"))
     reach = checkpoint(_first_weeks_needed(questions, snapshots))
 
-    queried_at, for_any_wallet = F.col("queried_at"), F.col("wallet_filter") == ANY
-    reach_for_any_wallet = reach.where(for_any_wallet).agg(F.min("first_week")).scalar()
-    offered = _under_each_filter(snapshots).where(
-        ~for_any_wallet | (queried_at >= reach_for_any_wallet)
+    for_any_wallet, first_week = F.col("wallet_filter") == ANY, F.col("first_week")
+    bounds = reach.groupBy(for_any_wallet).agg(F.unix_micros(F.min(first_week)))
+    matches = _matches(snapshots.limit(0), reach, ["symbol_filter"])
+    for any_wallet, start in bounds.collect():
+        offered, own = during(snapshots, start), reach.where(for_any_wallet == any_wallet)
+        if any_wallet:
+            matches = matches.union(_matches(offered, own, ["symbol_filter"]))
+        else:
+            matches = matches.union(_matches(_of_asked_wallets(offered, own), own, FILTERS))
+    return questions.answer(matches, newest_first())
+
+
+def answer_balance_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each good request for a wallet's latest, daily or weekly balances, those balances.
+
+    ``bucket`` starts the day or week of a close, and is null for a latest balance.
+    """
+    in_order = Window.partitionBy(*BY_SYMBOL).orderBy("day")
+    routes = {
+        "balances/latest": (F.col("is_latest"), F.lit(None).cast("timestamp")),
+        "balances/daily": (F.lit(True), F.col("day")),
+        "balances/weekly": (F.col("close_week"), F.col("week")),
+    }
+    uses = (
+        F.struct(F.lit(route).alias("route"), used.alias("used"), bucket.alias("bucket"))
+        for route, (used, bucket) in routes.items()
+    )
+    asking, columns = _for_wallets(requests, *routes), ("token_address", "balance", "queried_at")
+    answers = (
+        daily_and_weekly_closes(_of_wallets(snapshots, asking), columns)
+        .withColumn("is_latest", F.lead("day").over(in_order).isNull())
+        .select(*BY_SYMBOL, F.inline(F.array(*uses)), *columns)
+        .where("used")
     )
-    matches = Lookup(reach, FILTERS).join(offered, spread_by="id")
-    needed = matches.where(queried_at >= F.col("first_week")).select("question", *PUBLIC_COLUMNS)
-    return questions.answer(needed, newest_first())
+    answered = Lookup(checkpoint(answers), ("wallet", "route")).join(asking, "request_id")
+    return answered.select("request_id", "bucket", "symbol", *columns)
+
+
+def answer_daily_report_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each good ``report/daily`` request, its wallet's report over its own number of days."""
+    asking = _for_wallets(requests, "report/daily")
+    return _answer_reports(asking, snapshots, DAY, reports.compare_daily_closes)
+
+
+def answer_weekly_report_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each good ``report/weekly`` request, its wallet's report over its own number of weeks."""
+    asking = _for_wallets(requests, "report/weekly")
+    return _answer_reports(asking, snapshots, WEEK, reports.compare_weekly_closes)
 
 
 def answer_yield_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each good ``yield`` request, its wallet's yields over its own number of periods."""
     keys = ("wallet", "route", "bound_size")
-    asking = _accepted(requests, "yield/daily", "yield/weekly").select(
-        "request_id", F.lower("wallet").alias("wallet"), "route", "bound_size"
-    )
-    wallets = Lookup(asking.select("wallet").distinct(), ["wallet"])
+    asking = _for_wallets(requests, "yield/daily", "yield/weekly")
     size = F.col("bound_size")
     # A wallet has at most one distinct question per allowed size, so this join has no hot key.
     answers = (
-        _yields_from_each_close(wallets.join(snapshots, spread_by="id", how="left_semi"))
+        _yields_from_each_close(_of_wallets(snapshots, asking))
         .join(asking.select(*keys).distinct(), ["wallet", "route"])
         .where((F.col("age") <= size) & (F.col("next_age").isNull() | (size < F.col("next_age"))))
         .drop("age", "next_age")
@@ -139,18 +178,61 @@ def _lacks_wallet(routes: Collection[str]) -> Column:
 
 
 def _accepted(requests: DataFrame, *routes: str) -> DataFrame:
-    """The good requests to some routes that have a size, with their ``bound_size``."""
-    return (
-        requests.where(F.col("route").isin(*routes) & ~_lacks_wallet(routes))
-        .withColumn("bound_size", _by_route(routes, _bound))
-        .where(F.col("bound_size").isNotNull())
+    """The good requests to some routes. If those have a size, it is added as ``bound_size``."""
+    routed = requests.where(F.col("route").isin(*routes) & ~_lacks_wallet(routes))
+    if not any(ROUTES[name].size for name in routes):
+        return routed
+    return routed.withColumn("bound_size", _by_route(routes, _bound)).dropna(subset="bound_size")
+
+
+def _for_wallets(requests: DataFrame, *routes: str) -> DataFrame:
+    """The ``_accepted`` requests with their wallets as stored, and without their other texts."""
+    accepted = _accepted(requests, *routes).withColumn("wallet", F.lower("wallet"))
+    return accepted.drop(*{*requests.columns} - {"request_id", "route", "wallet"})
+
+
+def _of_wallets(snapshots: DataFrame, asking: DataFrame) -> DataFrame:
+    wallets = Lookup(asking.select("wallet").distinct(), ["wallet"])
+    return wallets.join(snapshots, spread_by="id", how="left_semi")
+
+
+def _answer_reports(
+    asking: DataFrame,
+    snapshots: DataFrame,
+    period: timedelta,
+    compare: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Report once on each wallet and size, which for that purpose pose as a wallet of their own."""
+    question = F.concat_ws("/", "bound_size", "wallet")
+    kept = (
+        closes(_of_wallets(snapshots, asking), period, BY_SYMBOL, ("token_address", "balance"))
+        .withColumn("age", bucket_age())
+        .join(asking.select("wallet", "bound_size").distinct(), "wallet")
+        .where(F.col("age") <= F.col("bound_size"))
     )
+    answers = Lookup(checkpoint(compare(kept.withColumn("wallet", question))), ["wallet"])
+    questions = asking.select("request_id", question.alias("wallet"))
+    return answers.join(questions, spread_by="request_id").drop("wallet")
+
+
+def _of_asked_wallets(snapshots: DataFrame, reach: DataFrame) -> DataFrame:
+    """The snapshots that some question about their wallet reaches, with a ``wallet_filter``."""
+    wallets = reach.groupBy("wallet_filter").agg(F.min("first_week").alias("earliest"))
+    named = snapshots.withColumn("wallet_filter", F.col("wallet"))
+    reached = Lookup(wallets, ["wallet_filter"]).join(named, spread_by="id")
+    return reached.where(F.col("queried_at") >= F.col("earliest"))
+
+
+def _matches(snapshots: DataFrame, reach: DataFrame, filters: Sequence[str]) -> DataFrame:
+    matches = Lookup(reach, filters).join(_under_each_filter(snapshots, "symbol"), spread_by="id")
+    needed = matches.where(F.col("queried_at") >= F.col("first_week"))
+    return needed.select("question", *PUBLIC_COLUMNS)
 
 
 def _first_weeks_needed(questions: Questions, snapshots: DataFrame) -> DataFrame:
     """The questions that have matches, each with the ``first_week`` that its answer reaches."""
     week = week_bucket(F.col("queried_at")).alias("week")
-    counts = _under_each_filter(snapshots.groupBy("wallet", "symbol", week).count())
+    counts = _under_each_filter(snapshots.groupBy(*BY_SYMBOL, week).count(), *BY_SYMBOL)
     newer_weeks = Window.partitionBy("question").orderBy(F.desc("week"))
     return (
         Lookup(questions.distinct, FILTERS)
@@ -165,9 +247,9 @@ def _first_weeks_needed(questions: Questions, snapshots: DataFrame) -> DataFrame
     )
 
 
-def _under_each_filter(snapshots: DataFrame) -> DataFrame:
-    """Each row once for every pair of filters that it passes, at most four times."""
-    for name in ("wallet", "symbol"):
+def _under_each_filter(snapshots: DataFrame, *names: str) -> DataFrame:
+    """Each row under the two filters that it passes for each name: its own value, and any."""
+    for name in names:
         own_value = F.col("by_value")
         snapshots = (
             snapshots.withColumn("by_value", F.explode(F.lit([True, False])))

@@ -22,6 +22,24 @@ def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_balance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that answer each request for latest, daily or weekly balances."""
+    asked, snapshots = read_inputs(spark, data_dir, "api_requests", "balances")
+    return requests.answer_balance_requests(asked, snapshots)
+
+
+def answer_daily_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that answer each request for a daily report."""
+    asked, snapshots = read_inputs(spark, data_dir, "api_requests", "balances")
+    return requests.answer_daily_report_requests(asked, snapshots)
+
+
+def answer_weekly_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that answer each request for a weekly report."""
+    asked, snapshots = read_inputs(spark, data_dir, "api_requests", "balances")
+    return requests.answer_weekly_report_requests(asked, snapshots)
+
+
 def answer_yield_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that answer each daily or weekly yield request."""
     return requests.answer_yield_requests(*read_inputs(spark, data_dir, "api_requests", "balances"))

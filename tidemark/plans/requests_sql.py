@@ -1,6 +1,19 @@
 """The answers to requests and lookups, stated in DuckDB SQL."""
 
-from tidemark.plans.common_sql import DAY, NEWEST_FIRST, NOW, WEEK, aged, closes
+from tidemark.plans.common_sql import (
+    DAY,
+    NEWEST_FIRST,
+    NOW,
+    WEEK,
+    aged,
+    apy,
+    closes,
+    days,
+    double,
+    newest,
+    percent,
+    ratio,
+)
 from tidemark.plans.reports_sql import FIRST_AND_LAST, TOTAL_CHANGE
 
 
@@ -56,6 +69,49 @@ WHERE route = 'balances'
 QUALIFY ordinal <= bound_size
 """
 
+ANSWER_BALANCE_REQUESTS = f"""
+WITH answers AS (
+    SELECT 'balances/daily' AS route, * FROM {closes(DAY)}
+    UNION ALL SELECT 'balances/weekly', * FROM {closes(WEEK)}
+    UNION ALL SELECT 'balances/latest', *, NULL FROM {newest("wallet, symbol")}
+)
+SELECT request_id, bucket, answers.symbol, token_address, balance, queried_at
+FROM {GOOD_REQUESTS} asked
+JOIN answers ON asked.route = answers.route AND lower(asked.wallet) = answers.wallet
+"""
+
+
+def _kept_closes(route: str, bucket: str) -> str:
+    return f"""(
+        SELECT request_id, kept.* FROM {GOOD_REQUESTS} asked JOIN {aged(closes(bucket))} kept
+            ON route = '{route}' AND lower(asked.wallet) = kept.wallet AND age <= bound_size
+    )"""
+
+
+ANSWER_DAILY_REPORT_REQUESTS = f"""
+SELECT *, current_balance - previous_balance AS change,
+    {percent("current_balance", "previous_balance")} AS change_percent,
+    {apy(ratio("current_balance", "previous_balance"), "1")} AS apy
+FROM (
+    SELECT request_id, symbol, token_address, bucket AS day, balance AS current_balance,
+        lag(balance) OVER (PARTITION BY request_id, symbol ORDER BY bucket) AS previous_balance
+    FROM {_kept_closes("report/daily", DAY)}
+)
+WHERE previous_balance IS NOT NULL
+"""
+
+ANSWER_WEEKLY_REPORT_REQUESTS = f"""
+SELECT request_id, symbol, token_address, from_date AS week_start,
+    to_date + INTERVAL 168 HOUR AS week_end, end_balance AS current_balance,
+    if(from_date < to_date, start_balance, 0) AS previous_balance, {TOTAL_CHANGE},
+    coalesce({double("change")} / nullif({days("from_date", "to_date")}, 0), 0) AS daily_avg_change,
+    {apy(ratio("end_balance", "start_balance"), days("from_date", "to_date"))} AS apy
+FROM (
+    SELECT request_id, symbol, {FIRST_AND_LAST}
+    FROM {_kept_closes("report/weekly", WEEK)} GROUP BY ALL
+)
+"""
+
 ANSWER_YIELD_REQUESTS = f"""
 WITH period_closes AS (
     SELECT 'yield/daily' AS route, * FROM {aged(closes(DAY))}
