@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from tests.compare import records, values
-from tests.rows import BOB, CAROL, day, series
+from tests.rows import ALICE, BOB, CAROL, day, series, snapshot
 from tidemark.functions.periods import WEEK
 from tidemark.models import anomalies, forecast, segments, withdrawals
 from tidemark.plans import predictions
@@ -41,9 +41,12 @@ def test_wallets_lie_nearest_to_their_own_segment(spark, sample_dir, folder):
     assert values(again, "wallet", "segment") == values(assigned, "wallet", "segment")
 
 
-def test_a_single_wallet_gets_a_segment(frames, folder):
-    assigned = segments.wallet_segments(frames.snapshots(series(1, 2, 2)), folder)
-    assert values(assigned, *segments.SHARES, "segment") == [(0.5, 0.0, 0)]
+@pytest.mark.parametrize(("closes", "expected"), [((1, 2, 2), [(0.5, 0.0, 0)]), ((), [])])
+def test_a_usable_model_is_saved_even_with_one_wallet_or_none(frames, folder, closes, expected):
+    assigned = segments.wallet_segments(frames.snapshots(series(*closes)), folder)
+    assert values(assigned, *segments.SHARES, "segment") == expected
+    newcomer = segments.move_shares(frames.snapshots(series(9, 1, wallet=BOB)))
+    assert values(segments.assign_segments(newcomer, KMeansModel.load(folder)), "segment") == [0]
 
 
 def test_falls_rank_high_in_the_held_out_week(spark, large_sample_dir, folder, caplog):
@@ -98,6 +101,21 @@ def test_planted_faults_are_flagged_and_real_moves_are_not(frames, many_partitio
     ]
 
 
+def test_newest_repeated_and_consecutive_false_zeros_are_flagged(frames):
+    earning = [round(1000 * 1.0002**n, 6) for n in range(30)]
+    faulty = [0 if n in (5, 12, 13, 29) else balance for n, balance in enumerate(earning)]
+    rows = [snapshot(20, 0), *series(*faulty), snapshot(5, 0)]
+    withdrawn = series(*earning[:10], 0, 0, 0, wallet=BOB) + series(*earning, 400, wallet=CAROL)
+
+    scored = anomalies.snapshot_anomaly_scores(frames.snapshots(rows + withdrawn))
+
+    assert values(scored.dropna(subset="anomaly"), "wallet", "queried_at", "anomaly") == [
+        (ALICE, day(n), "false_zero") for n in (5, 5, 12, 13, 20, 29)
+    ]
+    expected = dict(values(scored.where(scored.wallet == ALICE), "queried_at", "expected_balance"))
+    assert [expected[day(n)] for n in range(1, 30)] == pytest.approx(earning[1:], abs=1e-4)
+
+
 def test_every_snapshot_gets_a_score_in_range(spark, awkward_dir):
     scored = records(predictions.snapshot_anomaly_scores(spark, awkward_dir))
     ids = values(read_input(spark, awkward_dir, "balances"), "id")

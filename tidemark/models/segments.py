@@ -30,12 +30,18 @@ def move_shares(snapshots: DataFrame) -> DataFrame:
 
 
 def fit_segments(shares: DataFrame, segments: int = SEGMENTS) -> KMeansModel:
-    """Run k-means on the distinct pairs of shares, each weighted by its number of wallets."""
+    """Run k-means on the distinct pairs of shares, each weighted by its number of wallets.
+
+    Without any wallet, the one segment is that of a wallet that never moves.
+    """
+    if shares.isEmpty():
+        shares = shares.sparkSession.range(1).withColumns(dict.fromkeys(SHARES, F.lit(0.0)))
     points = shares.groupBy(*SHARES).agg(F.count("*").cast("double").alias("wallets"))
     means = KMeans(
         k=segments, weightCol="wallets", predictionCol="segment", seed=SEED, maxIter=100, tol=1e-6
     )
-    return means.fit(_with_features(points))
+    # The default solver fails if there are fewer points than segments.
+    return means.setSolver("row").fit(_with_features(points))
 
 
 def assign_segments(shares: DataFrame, model: KMeansModel) -> DataFrame:
@@ -47,11 +53,9 @@ def wallet_segments(snapshots: DataFrame, model_path: str) -> DataFrame:
     """Learn the segments, save the model at the new ``model_path`` and assign every wallet.
 
     ``KMeansModel.load`` and ``assign_segments`` place later wallets in the same segments. If all
-    wallets behave alike there is nothing to learn: they get segment 0 and no model is saved.
+    wallets behave alike the model has the single segment 0.
     """
     shares = checkpoint(move_shares(snapshots))
-    if shares.select(*SHARES).distinct().limit(2).count() < 2:
-        return shares.withColumn("segment", F.lit(0))
     model = fit_segments(shares)
     model.save(model_path)
     return assign_segments(shares, model)

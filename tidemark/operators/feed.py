@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import in_utc, micros, period_start
+from tidemark.distributed.ordering import running
+from tidemark.functions.periods import WEEK, in_utc, micros, period_start, shifted
 from tidemark.operators.closes import BY_TOKEN
 from tidemark.operators.health import feed_status
 from tidemark.operators.watchlist import Watchlist, with_canonical_addresses
@@ -14,6 +15,8 @@ from tidemark.schedule import GRACE, LONGEST_SLOT, Schedule, Slots
 # The slots that a target filled are kept as the bits of 64-bit words.
 WORD_SHIFT = 6
 WORD_SLOTS = 2**WORD_SHIFT
+ACTIVE_FOR = WEEK
+RUN_SHARE = 0.1
 
 
 def run_log(polls: DataFrame, watchlist: Watchlist) -> DataFrame:
@@ -103,8 +106,11 @@ def slot_coverage(
 ) -> DataFrame:
     """Each overdue slot since ``start``: what the scheduler noted, beside what was stored.
 
-    The ``verdict`` is ``ok`` if a run succeeded and snapshots were stored, ``empty`` if it stored
-    none, ``failed`` if no run succeeded, ``unnoted`` for snapshots without a run, else ``skipped``.
+    A wallet is active from its first snapshot until a week after its last, and ``covered_share``
+    of the active wallets have a snapshot in the slot. Some wallets are also polled off schedule, so
+    only a share of a tenth or more is taken for the work of a run. The ``verdict`` is ``ok`` if a
+    run succeeded and did such work, ``empty`` if it did not, ``failed`` if no run succeeded,
+    ``unnoted`` for such work without a run, and otherwise ``skipped``.
     """
     now = in_utc(now)
     overdue = Slots(schedule, start, now - GRACE)
@@ -115,19 +121,32 @@ def slot_coverage(
     noted = runs.groupBy(slots.number_at(F.col("run_at")).alias("slot")).agg(
         F.count("*").alias("runs"), F.count_if("succeeded").alias("good_runs")
     )
-    has_records = F.col("records") > 0
-    verdict = (
-        F.when(F.col("good_runs") > 0, F.when(has_records, "ok").otherwise("empty"))
-        .when(F.col("runs") > 0, "failed")
-        .when(has_records, "unnoted")
-        .otherwise("skipped")
+    joins = F.greatest(slots.number_at(F.min("queried_at")), F.lit(0))
+    leaves = slots.number_at(shifted(F.max("queried_at"), ACTIVE_FOR)) + 1
+    turnover = (
+        snapshots.groupBy("wallet")
+        .agg(F.posexplode(F.array(joins, leaves)).alias("leaves", "slot"))
+        .groupBy("slot")
+        .agg(F.sum(1 - 2 * F.col("leaves")).alias("active_wallets"))
     )
-    return (
+    calendar = (
         snapshots.sparkSession.range(overdue.count)
         .select(F.col("id").alias("slot"), overdue.start_of(F.col("id")).alias("slot_at"))
         .join(noted, "slot", "left")
         .join(stored, "slot", "left")
+        .join(turnover, "slot", "left")
         .fillna(0)
+    )
+    was_polled = F.col("covered_share") >= RUN_SHARE
+    verdict = (
+        F.when(F.col("good_runs") > 0, F.when(was_polled, "ok").otherwise("empty"))
+        .when(F.col("runs") > 0, "failed")
+        .when(was_polled, "unnoted")
+        .otherwise("skipped")
+    )
+    return (
+        running(calendar, [], ["slot"], F.sum, active_wallets=F.col("active_wallets"))
+        .withColumn("covered_share", F.col("wallets") / F.greatest("active_wallets", F.lit(1)))
         .withColumn("verdict", verdict)
         .drop("slot")
     )

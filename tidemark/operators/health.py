@@ -29,9 +29,13 @@ def last_finished_run(runs: DataFrame) -> DataFrame:
 
 
 def last_run(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
-    """Like ``last_finished_run``; without one, the newest snapshot stands for a good run."""
+    """Like ``last_finished_run``; without one, the newest snapshot stands for a good run.
+
+    Without any snapshot either, the time is null and the outcome false.
+    """
     newest_snapshot = snapshots.agg(F.max("queried_at").alias("last_query"))
-    return side_by_side(last_finished_run(runs), newest_snapshot).select(*_run_or_snapshot())
+    last = side_by_side(last_finished_run(runs), newest_snapshot).select(*_run_or_snapshot())
+    return last.fillna({"last_run_ok": False})
 
 
 def dashboard_summary(

@@ -71,9 +71,14 @@ def _smallest_rate(spells: Column, days: Column) -> Column:
         has_settled = (rate > 0) & (current["step"] <= rate * PRECISION)
         return F.when(has_settled, current).otherwise(state(rate, _safe_step(spells, rate, days)))
 
+    def settled(last: Column) -> Column:
+        unsettled = F.raise_error("a money-weighted return did not settle")
+        rate = last["rate"] + last["step"]
+        return F.when(last["step"] <= last["rate"] * PRECISION, rate).otherwise(unsettled)
+
     attempts = F.sequence(F.lit(0), 100 + days)
     start = state(F.lit(0.0), F.lit(0.0))
-    return F.aggregate(attempts, start, climb, lambda last: last["rate"] + last["step"])
+    return F.aggregate(attempts, start, climb, settled)
 
 
 def _safe_step(spells: Column, rate: Column, days: Column) -> Column:

@@ -121,9 +121,9 @@ FROM seen JOIN {_OVERDUE_SLOTS} ON queried_at >= slot_at AND queried_at < slot_e
 """
 
 SLOT_COVERAGE = f"""
-SELECT *, CASE
-    WHEN good_runs > 0 AND records > 0 THEN 'ok' WHEN good_runs > 0 THEN 'empty'
-    WHEN runs > 0 THEN 'failed' WHEN records > 0 THEN 'unnoted' ELSE 'skipped'
+SELECT *, wallets / greatest(active_wallets, 1) AS covered_share, CASE
+    WHEN good_runs > 0 AND covered_share >= 0.1 THEN 'ok' WHEN good_runs > 0 THEN 'empty'
+    WHEN runs > 0 THEN 'failed' WHEN covered_share >= 0.1 THEN 'unnoted' ELSE 'skipped'
 END AS verdict
 FROM (
     SELECT slot_at, count(run_id) AS runs, count(*) FILTER (succeeded) AS good_runs
@@ -133,6 +133,13 @@ FROM (
     SELECT slot_at, count(id) AS records, count(DISTINCT wallet) AS wallets
     FROM {_OVERDUE_SLOTS} LEFT JOIN balances ON queried_at >= slot_at AND queried_at < slot_end
     GROUP BY slot_at
+) USING (slot_at) JOIN (
+    SELECT slot_at, count(wallet) AS active_wallets
+    FROM {_OVERDUE_SLOTS} LEFT JOIN (
+        SELECT wallet, min(queried_at) AS since, max(queried_at) + INTERVAL 168 HOUR AS through
+        FROM balances GROUP BY wallet
+    ) ON since < slot_end AND through >= slot_at
+    GROUP BY slot_at
 ) USING (slot_at)
 """
 
