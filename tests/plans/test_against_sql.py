@@ -1,11 +1,14 @@
 """Each ready-made query against the DuckDB statement that stands beside it."""
 
 import re
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from inspect import signature
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_same, executed_plan, records, run_sql
 from tidemark.plans import (
@@ -40,6 +43,7 @@ TESTED_OTHERWISE = {
     "money_weighted_return",
     "snapshot_anomaly_scores",
 }
+LAYOUTS = tomllib.loads(Path(__file__).with_name("layouts.toml").read_text())
 STREAMS = {name for name, query in QUERIES.items() if "every" in signature(query).parameters}
 SLOW_OPERATORS = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
@@ -51,11 +55,11 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
-    """The rows and plan of each selected query. They are small, so several run at once."""
+    """The rows, plan and schema of each selected query. They are small, so several run at once."""
 
     def run(name):
-        result = QUERIES[name](spark, data_dir).drop(*STATED[name][1])
-        return records(result), executed_plan(result)
+        result = QUERIES[name](spark, data_dir)
+        return records(result), executed_plan(result), result.schema
 
     tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
     names = sorted({test.callspec.params["name"] for test in tests})
@@ -69,12 +73,25 @@ def test_no_query_goes_untested():
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(outcomes, data_dir, empty_dir, name):
-    rows, plan = outcomes[name].result()
+    rows, plan, _ = outcomes[name].result()
+    statement, unstated = STATED[name]
     assert rows or data_dir == empty_dir
-    assert_same(rows, run_sql(STATED[name][0], data_dir))
+    stated = [{key: row[key] for key in row if key not in unstated} for row in rows]
+    assert_same(stated, run_sql(statement, data_dir))
     assert not re.search(SLOW_OPERATORS, plan)
 
 
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_query_has_its_columns_and_key(outcomes, name):
+    def types(schema):
+        return {field.name: field.dataType.simpleString() for field in schema}
+
+    rows, _, schema = outcomes[name].result()
+    assert types(schema) == types(StructType.fromDDL(LAYOUTS[name]["columns"]))
+    if key := LAYOUTS[name]["key"]:
+        assert len({tuple(row[column] for column in key) for row in rows}) == len(rows)
+
+
 @pytest.mark.parametrize(
     ("name", "column", "descending"),
     [
