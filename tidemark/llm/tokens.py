@@ -2,15 +2,14 @@
 
 import base64
 import os
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -24,7 +23,9 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A longer run of letters, digits, signs or spaces is encoded in parts, which decode to the same.
 LONGEST_RUN = 4096
-REMEMBERED_WORDS = 2**18
+# Marks that keep words apart while they are encoded together. A word never has a visible ASCII
+# character before a space, so it cannot contain them.
+WORD_END, RUN_BREAK = "< >", "[ ]"
 
 
 @dataclass(frozen=True)
@@ -38,45 +39,41 @@ class Vocabulary:
         """Read a local rank file, by default ``DEFAULT_RANK_FILE`` in ``$TOKENIZER_DIR``."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes())
 
-    def encoding(self) -> tiktoken.Encoding:
-        """The tokenizer. It has no special tokens, so a text cannot spell one."""
+    def encoding(self, special_tokens: Sequence[str] = ()) -> tiktoken.Encoding:
+        """The tokenizer, with any special tokens numbered after the ranks."""
         lines = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        special = {token: n for n, token in enumerate(special_tokens, max(ranks.values()) + 1)}
         return tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
 
 
 class Encoder:
-    """Encodes many texts, merging each distinct word once."""
+    """Encodes many texts, merging each of their distinct words once. No text can spell an end."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._encoding = vocabulary.encoding()
-        self._remembered = lru_cache(REMEMBERED_WORDS)(self._encode_word)
-        self.end_id = self._encoding.n_vocab
+        self._encoding = vocabulary.encoding([WORD_END, RUN_BREAK])
+        self.end_id = self._encoding.encode_single_token(WORD_END)
         self.id_type = unsigned_type(self.end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds between the texts."""
         words, word_bounds = _cut_before_spaces(texts)
-        encoded = list(map(self._remembered, as_bytes(words.dictionary)))
-        sizes = np.fromiter(map(len, encoded), np.int64) // self.id_type.itemsize
+        spelled = words.dictionary.to_numpy(zero_copy_only=False)
+        for long in np.flatnonzero(pc.binary_length(words.dictionary).to_numpy() > LONGEST_RUN):
+            spelled[long] = RUN_BREAK.join(_short_runs(spelled[long]))
+        together = WORD_END.join([*spelled, ""])
+        merged = self._encoding.encode_to_numpy(together, allowed_special="all")
+        merged = merged[merged <= self.end_id].astype(self.id_type)
+
+        stops = np.flatnonzero(merged == self.end_id)
         codes = words.indices.to_numpy()
-        places = ranges(offsets(sizes)[codes], sizes[codes])
-        ids = np.frombuffer(b"".join(encoded), self.id_type)[places]
-        bounds = offsets(sizes[codes])[word_bounds]
+        sizes = (np.diff(stops, prepend=-1) - 1)[codes]
+        ids = merged[ranges(stops[codes] - sizes, sizes)]
+        bounds = offsets(sizes)[word_bounds]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-    def _encode_word(self, word: bytes) -> bytes:
-        encode = self._encoding.encode_ordinary
-        if len(word) <= LONGEST_RUN:
-            return array(self.id_type.char, encode(word.decode())).tobytes()
-        ids = array(self.id_type.char)
-        for run in regex.findall(SPLIT_PATTERN, word.decode()):
-            for start in range(0, len(run), LONGEST_RUN):
-                ids.extend(encode(run[start : start + LONGEST_RUN]))
-        return ids.tobytes()
-
 
 def unsigned_type(largest: int) -> np.dtype:
     """Two bytes per number if they can hold ``largest``, and four if not."""
@@ -96,6 +93,12 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return documents.select(doc_id(), text()).mapInArrow(count, "doc_id long, n_tokens long")
 
 
+def _short_runs(word: str) -> Iterator[str]:
+    for run in regex.findall(SPLIT_PATTERN, word):
+        for start in range(0, len(run), LONGEST_RUN):
+            yield run[start : start + LONGEST_RUN]
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts into words with their leading space, and tell which words each text has.
 
@@ -105,12 +108,12 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]
     contents = as_bytes(texts)
     bounds = offsets(np.fromiter(map(len, contents), np.int64))
     content = np.frombuffer(b"".join(contents), np.uint8)
-    space = (content[2:] == ord(" ")) | (content[2:] == ord("\n"))
-    after_visible = ((content[1:-1] > ord(" ")) & (content[1:-1] < 0x7F)) | (content[:-2] >= 0xC3)
+    ends_visible = (content > ord(" ")) & (content < 0x7F)
+    ends_visible[1:] |= content[:-1] >= 0xC3
     cuts = np.zeros(len(content) + 1, bool)
-    cuts[2:-1] = space & after_visible
+    cuts[1:-1] = ends_visible[:-1] & ((content[1:] == ord(" ")) | (content[1:] == ord("\n")))
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
     return words.dictionary_encode(), np.searchsorted(edges, bounds)
