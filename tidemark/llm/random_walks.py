@@ -24,8 +24,8 @@ EXPECTED_MISSES = 4
 class Walks:
     """Independent embeddings, as one row per step and one column per walk.
 
-    A word times a ``coin`` has its top bit set if the walk moves on. ``weights`` are zero but
-    at the sampled steps.
+    They read 32 bits of each word's hash. Those times a ``coin`` have their top bit set if the walk
+    moves on. ``weights`` are zero but at the sampled steps.
     """
 
     coins: np.ndarray
@@ -34,15 +34,17 @@ class Walks:
     def keys(self, sequences: np.ndarray) -> np.ndarray:
         """One key per row of ``sequences`` and walk. A walk stays where it meets ``PADDING``."""
         count, length = sequences.shape
-        padded = np.pad(sequences, ((0, 0), (0, 1)), constant_values=PADDING).ravel()
-        starts = np.arange(count) * (length + 1)
-        places = np.repeat(starts[:, None], self.coins.shape[1], axis=1)
+        padded = np.full((count, length + 1), PADDING, np.uint32)
+        padded[:, :length] = sequences
+        places = np.tile(np.arange(count) * (length + 1), (self.coins.shape[1], 1))
         keys = np.zeros(places.shape, np.uint64)
-        for coins, weights in zip(self.coins, self.weights):
-            words = padded[places]
-            keys += words * weights
-            places += (words * coins).view(np.int64) < 0
-        return keys
+        for coins, weights in zip(self.coins.astype(np.uint32), self.weights):
+            words = padded.take(places)
+            (sampling,) = weights.nonzero()
+            keys[sampling] += words[sampling] * weights[sampling, None]
+            words *= coins[:, None]
+            places += words >> 31
+        return keys.T
 
 
 def calibrated_walks(length: int, edits: int, recall: float) -> Walks:
