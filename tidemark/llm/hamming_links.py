@@ -13,6 +13,7 @@ from tidemark.distributed.joins import Lookup
 from tidemark.llm import pigeonhole
 from tidemark.llm.arrays import portions, ranges
 from tidemark.llm.pigeonhole import BITS, PIECE_BITS, Partition, ProbePlan
+from tidemark.session import max_shuffle_partitions
 
 PAIRS_AT_ONCE = 2**19
 
@@ -28,7 +29,9 @@ def hamming_links(
     """
     fingerprints = fingerprints.select("fingerprint")
     plan = plan_probes(fingerprints, distance, partitions)
-    entries = fingerprints.mapInArrow(
+    # Each fingerprint becomes dozens of entries, so they need more tasks than their size suggests.
+    spread = fingerprints.repartition(max_shuffle_partitions(fingerprints.sparkSession))
+    entries = spread.mapInArrow(
         partial(_entries, plan=plan), "bucket long, fingerprint long, probes boolean"
     )
     crowded = (
