@@ -84,7 +84,8 @@ def test_copies_are_found_in_any_spelling_and_odd_rows_are_left_alone(corpus, fr
 def test_an_item_does_not_match_across_two_texts():
     words = prose(20, seed=1).split()
     index = PassageIndex(split_terms(pa.array([" ".join(words)])), Matching())
-    assert not list(index.search(split_terms(pa.array([" ".join(words[:10]), " ".join(words[10:])]))))
+    halves = pa.array([" ".join(words[:10]), " ".join(words[10:])])
+    assert not list(index.search(split_terms(halves)))
 
 
 def test_a_copy_is_reported_with_its_place(corpus, frames):

@@ -17,7 +17,7 @@ def test_two_tries_merge_all_copies_whatever_they_spill(strings, budget):
     entries = [Entry(len(content) % 3, content, n, 1) for n, content in enumerate(strings)]
     spilled = sorted(merge_entries(entries, budget), key=lambda entry: entry.subtree)
     assert sorted(entry[1:] for entry in merge_entries(spilled, budget)) == [
-        (content, strings.index(content), strings.count(content)) for content in sorted(set(strings))
+        (text, strings.index(text), strings.count(text)) for text in sorted(set(strings))
     ]
 
 

@@ -29,7 +29,7 @@ def encoding(vocabulary):
     return vocabulary.encoding()
 
 
-@given(texts=st.lists(st.text(" \n\t\x85\u00a0\u2003\u3000aésß'漢1.", max_size=30), max_size=4))
+@given(texts=st.lists(st.text(" \n\t\x85\u00a0\u2003\u3000aésß'漢1.<>[]", max_size=30), max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, encoding, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     found = [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
@@ -65,7 +65,8 @@ def test_written_matrices_give_back_every_document(spark, corpus, vocabulary, en
     for row, sequence in enumerate(stored.to_pylist()):
         assert sequence["cu_seqlens"][-1] == sequence["n_tokens"]
         assert (ids[row, sequence["n_tokens"] :] == encoding.n_vocab).all()
-        for segment, (a, b) in zip(sequence["segments"], pairwise(sequence["cu_seqlens"]), strict=True):
+        spans = pairwise(sequence["cu_seqlens"])
+        for segment, (a, b) in zip(sequence["segments"], spans, strict=True):
             assert positions[row, a:b].tolist() == list(range(b - a))
             assert segment["start"] % 128 == 0
             piece = (segment["start"], tuple(ids[row, a:b].tolist()))

@@ -24,7 +24,8 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, corpus_di
         after = spark.read.parquet(f"{folder}/{name}")
         assert after.schema == before.schema
         assert bag(after) <= bag(before)
-        before, removed[name] = after, Counter(row[0] for row in (bag(before) - bag(after)).elements())
+        removed[name] = Counter(row[0] for row in (bag(before) - bag(after)).elements())
+        before = after
     assert removed == {
         "toxicity": Counter(range(40, 61)),
         "exact_dedup": Counter([70, -2, None, -7]),

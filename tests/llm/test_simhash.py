@@ -69,7 +69,8 @@ def test_links_connect_what_all_close_pairs_would(frames, distance, partitions,
 def test_a_dense_cluster_is_not_expanded_into_pairs(frames, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5000")
     nodes = list(range(512))
-    links = values(hamming_links(frames.of("fingerprint long", zip(nodes)), 4, 3), "source", "target")
+    found = hamming_links(frames.of("fingerprint long", zip(nodes)), distance=4, partitions=3)
+    links = values(found, "source", "target")
     assert groups_of(nodes, links)[0] == set(nodes)
     assert len(links) < len(close_pairs(nodes, 4)) / 10
 

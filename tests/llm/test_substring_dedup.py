@@ -23,7 +23,8 @@ def plain_removal(rows, window):
     windows = [list(zip(*(words[skip:] for skip in range(window)))) for words in texts]
     counts = Counter(passage for own in windows for passage in own)
     for (doc_id, _), words, own in zip(rows, texts, windows):
-        gone = {i + j for i, passage in enumerate(own) if counts[passage] > 1 for j in range(window)}
+        repeated = (start for start, passage in enumerate(own) if counts[passage] > 1)
+        gone = {start + step for start in repeated for step in range(window)}
         kept = b" ".join(word for place, word in enumerate(words) if place not in gone)
         yield doc_id, len(words), len(gone), kept.decode()
 

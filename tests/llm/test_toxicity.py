@@ -41,11 +41,11 @@ def test_the_gradient_is_that_of_the_loss():
     draw = np.random.default_rng(0)
     problem = (sparse(draw.normal(size=(40, 3))), draw.integers(4, size=40), 0.3)
     point = np.array([-1, 0.2, 0.9, 0.5, -0.3, 1.1])
-    slopes = [
-        (penalised_loss(point + step, *problem)[0] - penalised_loss(point - step, *problem)[0]) / 2e-6
+    rises = [
+        penalised_loss(point + step, *problem)[0] - penalised_loss(point - step, *problem)[0]
         for step in np.eye(6) * 1e-6
     ]
-    assert penalised_loss(point, *problem)[1] == pytest.approx(slopes, rel=1e-5)
+    assert penalised_loss(point, *problem)[1] * 2e-6 == pytest.approx(rises, rel=1e-5)
 
 
 def test_the_fit_recovers_known_weights_and_thresholds():
@@ -100,6 +100,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_sample_dir):
     documents, labels = (read_corpus(spark, large_sample_dir, t) for t in ("documents", "labels"))
     examples = collect_examples(documents, labels.where("doc_id % 4 != 0"), grade="toxic")
     scored = SeverityModel.fit(examples.split_top_grade()).score(documents.where("doc_id % 4 = 0"))
-    outcomes = bag(scored.join(labels.selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id"), ["truth", "toxic"])
+    truths = labels.selectExpr("doc_id", "toxic = 1 AS truth")
+    outcomes = bag(scored.join(truths, "doc_id"), ["truth", "toxic"])
     assert outcomes[True, True] >= 0.95 * (outcomes[True, True] + outcomes[True, False])
     assert outcomes[False, True] <= 0.005 * outcomes[False, False]

@@ -29,7 +29,8 @@ def labelled_url(number):
         f"https://{site}.example/{page}?" + "&".join(f"{key}=1" for key in "abcde"),
         f"https://{site}.invalid/{page}",
     ]
-    return (draw.choice(unwanted), True) if number % 2 else (f"https://{site}.example/{page}", False)
+    wanted = f"https://{site}.example/{page}"
+    return (draw.choice(unwanted), True) if number % 2 else (wanted, False)
 
 
 @pytest.fixture(scope="module")

@@ -151,7 +151,8 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_texts: int, limit: int) ->
             terms = np.sort(words.vocabulary)
             found = _features(words, terms)
             toxic = batch["grade"].to_numpy()[found.rows] > 0
-            counts = (np.bincount(found.columns[side], None, len(terms)) for side in (toxic, ~toxic))
+            sides = found.columns[toxic], found.columns[~toxic]
+            counts = (np.bincount(side, minlength=len(terms)) for side in sides)
             yield pa.record_batch([terms.view(np.int64), *counts], ["term", "toxic", "clean"])
 
     def surprise(toxic: Column, clean: Column) -> Column:
