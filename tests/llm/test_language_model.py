@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same, records, values
 from tests.llm.texts import odd_documents, prose
+from tidemark.llm import language_model
 from tidemark.llm.language_model import train_suffix_tree
 
 END = b""
@@ -77,6 +78,18 @@ def test_scores_match_a_model_made_of_dictionaries(corpus, configure, settings):
     assert_same(records(model.score(corpus(scored)).sort("score")), expected)
 
 
+def test_shards_follow_the_model_and_lanes_the_traffic(corpus, monkeypatch):
+    documents = corpus([(n, prose(20_000, seed=n)) for n in range(3)] + [(3, "hot " * 30_000)])
+    expected = records(train_suffix_tree(documents).score(documents))
+    monkeypatch.setattr(language_model, "COUNTS_PER_SHARD", 500)
+    monkeypatch.setattr(language_model, "TOKENS_PER_LANE", 100)
+    model = train_suffix_tree(documents)
+    lanes = model.shards.lanes
+    assert len(lanes) > language_model.MIN_SHARDS
+    assert lanes.min() > 1 and lanes.max() >= 300
+    assert_same(records(model.score(documents)), expected)
+
+
 def test_longer_contexts_predict_held_out_texts_better(corpus):
     training, held_out = (corpus((n, phrases(30, n)) for n in ids) for ids in (range(80), [99]))
     shallow, deep = (train_suffix_tree(training, depth, 1e-3).score(held_out) for depth in (1, 3))

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,10 @@ from tidemark.llm.arrays import run_bounds
 from tidemark.llm.parcels import ParcelFormat
 from tidemark.llm.rows import doc_id, text
 from tidemark.llm.suffix_tree import (
+    CONTEXT_COLUMNS,
     ROOT,
+    SAMPLED_ONE_IN,
+    TRANSITION,
     ContextTree,
     CountIndex,
     Counts,
@@ -34,7 +38,9 @@ from tidemark.llm.suffix_tree import (
 from tidemark.llm.words import Words, in_slices
 
 MIN_SHARDS = 64
-TOKENS_PER_SHARD = 4_000_000
+# A task holds the counts of one shard in memory, and streams the tokens of one lane past them.
+COUNTS_PER_SHARD = 2_000_000
+TOKENS_PER_LANE = 16_000_000
 # A task adds up the counts that it has received whenever this many are waiting.
 WAITING_COUNTS = 2**20
 
@@ -42,7 +48,7 @@ COUNTS = ParcelFormat(("<u8", "<i4", "<i8"))  # token, context, count
 QUESTIONS = ParcelFormat(("<u8", "<i4", "<i4"))  # token, state, row of its slice
 ANSWERS = ParcelFormat(("<i4", "<i4", "<f8", "<f8"))  # row, known tokens, base score, score
 
-CONTEXTS = "length long, name long, parent long, oldest long, count long"
+CONTEXTS = ", ".join(f"{name} long" for name in CONTEXT_COLUMNS)
 EVIDENCE = "context int, total long, followers long, log_ratio double"
 # A slice of texts travels as one parcel per shard and one row with its ids and sizes.
 MAIL = "shard int, lane int, slice long, parcel binary, doc_ids array<long>, sizes array<long>"
@@ -61,10 +67,22 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 
 @dataclass(frozen=True)
 class Shards:
-    """The division of tokens into shards. One with common tokens is served by several ``lanes``."""
+    """The division of tokens into shards. Each is served by a number of ``lanes``."""
 
     lanes: np.ndarray
 
+    @classmethod
+    def sized_for(cls, n_counts: int, n_tokens: int, common: pd.Series, uses: pd.Series) -> Self:
+        """Shards follow the size of the model, and lanes the traffic, which grows much faster.
+
+        The shards of the ``common`` tokens get more lanes, in proportion to their ``uses``.
+        """
+        shards = max(MIN_SHARDS, math.ceil(n_counts / COUNTS_PER_SHARD))
+        homes = common.to_numpy().view(np.uint64) % np.uint64(shards)
+        usual = n_tokens / shards
+        traffic = usual + np.bincount(homes.astype(np.int64), uses, shards)
+        return cls((traffic // min(usual, TOKENS_PER_LANE)).astype(np.int32))
+
     def ranked(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The vocabulary sorted by shard and hash, and the place of each word in it."""
         order = np.lexsort((words.vocabulary, self._shard(words.vocabulary)))
@@ -171,24 +189,21 @@ def _candidates(texts: DataFrame, depth: int, min_share: float) -> tuple[Context
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            tokens = tokenize(batch["text"]).hashes()
-            root = {"length": 0, "name": 0, "parent": 0, "oldest": 0, "count": len(tokens)}
-            yield pa.RecordBatch.from_pylist([root])
-            yield from common_contexts(tokens, depth, min_share / 2)
+            yield from common_contexts(tokenize(batch["text"]).hashes(), depth, min_share / 2)
 
     reports = texts.mapInArrow(report, CONTEXTS).groupBy("length", "name", "parent", "oldest")
     reported = checkpoint(reports.agg(F.sum("count").alias("count")))
-    total = reported.where("length = 0").agg(F.sum("count")).first()[0] or 1
-    common = reported.where((F.col("length") > 0) & (F.col("count") >= total * min_share / 2))
+    length, count = F.col("length"), F.col("count")
+    sizes = reported.agg(F.sum(F.when(length == 0, count)), F.count_if(length == TRANSITION))
+    total, sampled = sizes.fillna(1).first()
+    common = reported.where((length > 0) & (count >= total * min_share / 2))
     found = common.toArrow().to_pandas().sort_values(["length", "name"])
 
     names = np.append(0, found["name"])
     parents = pd.Index(names).get_indexer(np.append(0, found["parent"]))
     words = found[found["length"] == 1]
-    n_shards = max(MIN_SHARDS, math.ceil(total / TOKENS_PER_SHARD))
-    homes = words["oldest"].to_numpy().view(np.uint64) % np.uint64(n_shards)
-    load = np.bincount(homes.astype(np.int64), words["count"], n_shards) * n_shards / total
-    return ContextTree(names.view(np.uint64), parents), Shards(1 + load.astype(np.int32))
+    shards = Shards.sized_for(sampled * SAMPLED_ONE_IN, total, words["oldest"], words["count"])
+    return ContextTree(names.view(np.uint64), parents), shards
 
 
 def _tested(tree: ContextTree, counts: DataFrame, min_share: float, penalty: float) -> States:

@@ -19,6 +19,8 @@ from tidemark.llm.arrays import changes, find, mix
 from tidemark.llm.words import Words, split_words
 
 ROOT = 0
+CONTEXT_COLUMNS = ("length", "name", "parent", "oldest", "count")
+TRANSITION, SAMPLED_ONE_IN = -1, 1024
 # No word is empty, so this hash is free for the token that ends a text and precedes the next.
 END = np.uint64(xxhash.xxh64_intdigest(b""))
 
@@ -34,8 +36,22 @@ def tokenize(texts: pa.Array) -> Words:
 
 
 def common_contexts(tokens: np.ndarray, depth: int, share: float) -> Iterator[pa.RecordBatch]:
-    """The contexts that stand before at least ``share`` of ``tokens``, with their counts."""
+    """The contexts that stand before at least ``share`` of ``tokens``, with their counts.
+
+    Rows of the length ``TRANSITION`` are a sample, by hash, of the pairs of such a context and the
+    token after it. All slices sample the same pairs, which tells how large the model will be.
+    """
+
+    def rows(*values: np.ndarray | int) -> pa.RecordBatch:
+        columns = np.broadcast_arrays(*values)
+        return pa.record_batch([column.astype(np.int64) for column in columns], CONTEXT_COLUMNS)
+
+    def sample(contexts: np.ndarray, followers: np.ndarray) -> pa.RecordBatch:
+        pairs = mix(contexts, followers)
+        return rows(TRANSITION, np.unique(pairs[pairs < 2**64 // SAMPLED_ONE_IN]), 0, 0, 0)
+
     places, names = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+    yield from (rows(0, names[:1], 0, 0, len(tokens)), sample(names, tokens))
     for length in range(1, depth + 1):
         oldest = tokens[places - length]
         longer = mix(names, oldest)
@@ -44,16 +60,10 @@ def common_contexts(tokens: np.ndarray, depth: int, share: float) -> Iterator[pa
         common = counts >= share * len(tokens)
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
-        yield pa.record_batch(
-            {
-                "length": np.full(np.count_nonzero(common), length),
-                "name": distinct[common].view(np.int64),
-                "parent": names[example[common]].view(np.int64),
-                "oldest": oldest[example[common]].view(np.int64),
-                "count": counts[common],
-            }
-        )
-        grows = common[codes] & (oldest != END)
+        example, kept = example[common], common[codes]
+        yield rows(length, longer[example], names[example], oldest[example], counts[common])
+        yield sample(longer[kept], tokens[places[kept]])
+        grows = kept & (oldest != END)
         places, names = places[grows], longer[grows]
 
 
