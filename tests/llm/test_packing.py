@@ -85,6 +85,13 @@ def test_tokens_are_counted_with_the_end_token(corpus, vocabulary):
     assert bag(counts) == Counter([(1, 1), (None, 1), (2, 3)])
 
 
+def test_broken_bytes_count_as_a_replacement_character(frames, vocabulary, encoding):
+    # The text is corrupted on purpose.
+    broken = frames.of("doc_id long, text binary", [(1, b"a\xff b")])
+    expected = len(encoding.encode("a\N{REPLACEMENT CHARACTER} b")) + 1
+    assert bag(count_tokens(broken, vocabulary)) == Counter([(1, expected)])
+
+
 @pytest.mark.parametrize(
     ("sizes", "capacities"),
     [

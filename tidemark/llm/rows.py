@@ -20,8 +20,8 @@ def doc_id() -> Column:
 
 
 def text() -> Column:
-    """The text of a document, empty if it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The text of a document, empty if it is null. Bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def addressed(documents: DataFrame) -> DataFrame:
