@@ -53,7 +53,8 @@ def hamming_links(
         .withColumn("tile", F.explode(tiles))
         .select(F.xxhash64("bucket", "tile").alias("tile"), "fingerprint", "probes")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        # A task that is run again must build the same forests, so the order is complete.
+        .sortWithinPartitions("tile", "probes", "fingerprint")
         .mapInArrow(partial(_verify, distance=distance), "source long, target long")
     )
 

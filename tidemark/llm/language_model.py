@@ -91,9 +91,9 @@ class Shards:
         return words.vocabulary[order], ranks[words.codes]
 
     def address(self, shard: int, number: int) -> dict[str, int]:
-        """Where the slice ``number`` sends its mail for a shard."""
-        lane = sum(divmod(number, 2**32)) % int(self.lanes[shard])
-        return {"shard": shard, "lane": lane, "slice": number}
+        """Where the slice ``number`` sends its mail for a shard. Its task alone picks the lane."""
+        task = number % 2**32
+        return {"shard": shard, "lane": task % int(self.lanes[shard]), "slice": number}
 
     def mail(self, number: int, layout: ParcelFormat, *columns: np.ndarray) -> list[dict]:
         """One parcel per shard; the first column holds tokens in the order of ``ranked``."""

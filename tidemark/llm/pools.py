@@ -19,14 +19,16 @@ def with_lots(rows: DataFrame) -> DataFrame:
     Only the rows of a crowded id are told apart by their position in the input.
     """
     drawn = rows.withColumn("lot", F.xxhash64("doc_id"))
-    crowds = drawn.groupBy("lot").count().where(F.col("count") > CROWD)
-    placed = drawn.withColumn("position", F.monotonically_increasing_id())
+    counts = drawn.groupBy("lot").count()
+    crowds = Lookup(checkpoint(counts.where(F.col("count") > CROWD)), ["lot"])
+    if not crowds.count:
+        return drawn
+    # Sorting gives each row the same position if its task is run again.
+    ordered = drawn.sortWithinPartitions(*rows.columns)
+    placed = ordered.withColumn("position", F.monotonically_increasing_id())
     own_lot = F.when(F.col("count").isNotNull(), F.xxhash64("lot", "position"))
-    return (
-        Lookup(checkpoint(crowds), ["lot"])
-        .join(placed, spread_by="position", how="left")
-        .select(*rows.columns, F.coalesce(own_lot, "lot").alias("lot"))
-    )
+    told_apart = crowds.join(placed, spread_by="position", how="left")
+    return told_apart.select(*rows.columns, F.coalesce(own_lot, "lot").alias("lot"))
 
 
 def pool_of(start: str, pools: int) -> Column:
