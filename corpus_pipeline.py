@@ -5,6 +5,7 @@ read again, so a lost executor never costs more than a part of one stage.
 """
 
 import posixpath
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tidemark.llm.exact_dedup import drop_exact_duplicates
 from tidemark.llm.inputs import read_corpus
 from tidemark.llm.queries import packing_plan, severity_model
 from tidemark.llm.simhash import drop_near_duplicates
+from tidemark.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
