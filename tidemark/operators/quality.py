@@ -11,6 +11,8 @@ from tidemark.session import max_shuffle_partitions
 
 # Enough blocks that a stretch of ids which is far denser than the rest is still spread out.
 BLOCKS_PER_TASK = 1024
+# Ids are unique, so this bounds the rows of a block even if a few ids lie far from all others.
+MAX_BLOCK_BITS = 24
 
 
 def duplicate_observations(snapshots: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def late_arrivals(snapshots: DataFrame) -> DataFrame:
     """
     lowest, highest = snapshots.agg(F.min("id"), F.max("id")).fillna(0).first()
     blocks = BLOCKS_PER_TASK * max_shuffle_partitions(snapshots.sparkSession)
-    block = F.shiftright("id", ((highest - lowest) // blocks + 1).bit_length()).alias("block")
+    bits = min(((highest - lowest) // blocks + 1).bit_length(), MAX_BLOCK_BITS)
+    block = F.shiftright("id", bits).alias("block")
     instants = snapshots.select(block, "id", F.unix_micros("queried_at").alias("instant"))
     # A block's newest instant counts from the next block on, which need not be the adjacent one.
     notes = F.array(
