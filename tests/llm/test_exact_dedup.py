@@ -53,7 +53,9 @@ def test_owners_match_a_dictionary(corpus, no_broadcast, keep, ignore_case, trie
     assert bag(exact_duplicates(corpus(rows), keep, ignore_case, trie_bytes)) == expected
 
 
-def test_one_whole_row_of_each_text_stays(corpus):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_whole_row_of_each_text_stays(corpus, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c")]
     documents = corpus([*rows, (3, None), (4, "")])
     kept = drop_exact_duplicates(documents)

@@ -1,12 +1,17 @@
 """Finding documents again, and dropping them, when their ids may be null or repeated."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
-from tidemark.distributed.joins import Lookup
+from tidemark.distributed.joins import Lookup, broadcast_limit
 
 ROW_KEY = ("id_hash", "text_hash")
+# The Bloom filter sets a few bits of one 64-bit word per key. Once it has its greatest size, more
+# keys only let more documents pass.
+KEYS_PER_WORD, BITS_PER_KEY, MAX_FILTER_WORDS = 8, 4, 2**22
 
 
 def row_key() -> list[Column]:
@@ -67,6 +72,23 @@ def one_per_group(documents: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _judged(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each document as a struct ``row``, where its names cannot clash, beside its verdict."""
+    """Each document as a struct ``row``, where its names cannot clash, beside its verdict.
+
+    Verdicts that are too many to broadcast are preceded by a Bloom filter of their keys. Only the
+    documents that pass it are shuffled; all others certainly have no verdict and stay in place.
+    """
     wrapped = documents.select(F.struct("*").alias("row"), *row_key())
-    return Lookup(verdicts, ROW_KEY).join(wrapped, spread_by="text_hash", how="left")
+    listed = Lookup(verdicts, ROW_KEY)
+    if listed.size <= broadcast_limit(documents.sparkSession):
+        return wrapped.join(F.broadcast(verdicts), list(ROW_KEY), "left")
+
+    words = min(listed.count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(*ROW_KEY), F.lit(words))
+    places = (F.shiftright(F.hash(*ROW_KEY), 6 * n).bitwiseAND(63) for n in range(BITS_PER_KEY))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    bloom = verdicts.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set"))
+    tested = wrapped.join(F.broadcast(bloom), word == F.col("word"), "left")
+    passes = F.col("set").bitwiseAND(bits).eqNullSafe(bits)
+    suspects = tested.where(passes).join(verdicts, list(ROW_KEY), "left")
+    return suspects.unionByName(tested.where(~passes), allowMissingColumns=True)
