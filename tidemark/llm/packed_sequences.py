@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import offsets, ranges
 from tidemark.llm.best_fit import best_fit
-from tidemark.llm.pools import pool_of, with_lots
+from tidemark.llm.pools import in_pools, with_lots
 from tidemark.llm.rows import doc_id, text
 from tidemark.llm.tokens import Encoder, Vocabulary, unsigned_type
 from tidemark.llm.words import as_bytes, in_slices
@@ -59,17 +59,11 @@ def pack_sequences(
             encoder = encoder or Encoder(vocabulary)
             yield _pieces(batch, encoder, capacity)
 
-    def pack(pieces: pa.Table) -> pa.Table:
-        return _matrix(pieces, capacity, padding)
+    def pack(pool: pa.Table) -> pa.Table:
+        return _matrix(pool, capacity, padding)
 
-    return (
-        with_lots(texts)
-        .withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(cut, PIECES)
-        .select(pool_of("start", pools), *SEGMENT_FIELDS, "size", "ids")
-        .groupBy("pool")
-        .applyInArrow(pack, SEQUENCES)
-    )
+    pieces = with_lots(texts).withColumn("text_hash", F.xxhash64("text")).mapInArrow(cut, PIECES)
+    return in_pools(pieces, pools).applyInArrow(pack, SEQUENCES)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> None:

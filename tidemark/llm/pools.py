@@ -3,11 +3,12 @@
 A pool is a random sample of thousands of pieces, so it packs almost as tightly as the corpus.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
+from tidemark.session import max_shuffle_partitions
 
 # More rows than this with one id, or without any, would unbalance the pool that they all go to.
 CROWD = 100
@@ -31,6 +32,13 @@ def with_lots(rows: DataFrame) -> DataFrame:
     return told_apart.select(*rows.columns, F.coalesce(own_lot, "lot").alias("lot"))
 
 
-def pool_of(start: str, pools: int) -> Column:
-    """The ``pool`` of the piece that begins at ``start`` in a document with a ``lot``."""
-    return F.pmod(F.xxhash64("lot", start), F.lit(max(pools, 1))).cast("int").alias("pool")
+def in_pools(pieces: DataFrame, pools: int) -> GroupedData:
+    """Group pieces by ``pool``, which replaces their ``lot`` and also depends on their ``start``.
+
+    The pools are dealt to the tasks in turn, because a hash would give some tasks several at once.
+    """
+    pools = max(pools, 1)
+    pool = F.pmod(F.xxhash64("lot", "start"), F.lit(pools)).cast("int")
+    tasks = min(pools, max_shuffle_partitions(pieces.sparkSession))
+    dealt = pieces.withColumn("pool", pool).drop("lot").repartitionById(tasks, F.col("pool"))
+    return dealt.groupBy("pool")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.llm.arrays import offsets
 from tidemark.llm.best_fit import Packing, best_fit
-from tidemark.llm.pools import pool_of, with_lots
+from tidemark.llm.pools import in_pools, with_lots
 from tidemark.llm.rows import doc_id
 
 PLACEMENTS = (
@@ -57,11 +57,7 @@ def pack_variable(
     def place(pool: pa.Table) -> pa.Table:
         return _placements(pool, costs)
 
-    return (
-        pieces.select("doc_id", "n_tokens", "start", size, pool_of("start", pools))
-        .groupBy("pool")
-        .applyInArrow(place, PLACEMENTS)
-    )
+    return in_pools(pieces.select("*", size), pools).applyInArrow(place, PLACEMENTS)
 
 
 def variable_best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> Packing:
