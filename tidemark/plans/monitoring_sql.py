@@ -32,17 +32,19 @@ _OVERDUE_SLOTS = f"""(
     WHERE slot_at >= TIMESTAMPTZ '{HISTORY_START}' AND slot_at < {NOW} - INTERVAL 2 MINUTE
 )"""
 
-LAST_RUN = f"""
+_RUN_OR_SNAPSHOT = f"""
 SELECT coalesce(ended, newest) AS last_run_at,
     coalesce(ended_well, CASE WHEN newest IS NOT NULL THEN true END) AS last_run_ok
 FROM {_LAST_FINISHED_RUN}, (SELECT max(queried_at) AS newest FROM balances)
 """
 
+LAST_RUN = f"SELECT last_run_at, last_run_ok IS TRUE AS last_run_ok FROM ({_RUN_OR_SNAPSHOT})"
+
 DASHBOARD_SUMMARY = f"""
 SELECT if({_RUN_IS_BAD}, 'degraded', 'ok') AS status, last_run_at, last_run_ok,
     (SELECT count(DISTINCT wallet) FROM balances) AS wallet_count,
     (SELECT count(DISTINCT symbol) FROM balances) AS token_count
-FROM {_LAST_FINISHED_RUN}, ({LAST_RUN})
+FROM {_LAST_FINISHED_RUN}, ({_RUN_OR_SNAPSHOT})
 """
 
 RECORD_RUN_STATE = f"""
