@@ -134,6 +134,28 @@ def test_balance_requests_get_the_closes_of_their_route(run):
     ]
 
 
+def test_answers_are_numbered_as_they_are_delivered(run, many_partitions):
+    routes = ("balances/daily", "report/daily", "report/weekly", "report/weekly")
+    asked = requests(*({"route": route, "wallet": ALICE} for route in routes))
+    rows = [*series(1, 2, 4, symbol="a"), *series(None, 5, 8, symbol="Z")]
+
+    def answers(name, *columns):
+        found = run(name, balances=rows, api_requests=asked)
+        return values(found, "request_id", "ordinal", "symbol", "bucket", *columns)
+
+    assert answers("answer_balance_requests") == [
+        *[(1, 1, "Z", day(2)), (1, 2, "a", day(2))],
+        *[(1, 3, "Z", day(1)), (1, 4, "a", day(1))],
+        (1, 5, "a", day(0)),
+    ]
+    assert answers("answer_report_requests", "change", "week_end") == [
+        (2, 1, "Z", day(2), 3, None),
+        *[(2, 2, "a", day(2), 2, None), (2, 3, "a", day(1), 1, None)],
+        *[(3, 1, "Z", day(0), 0, day(7)), (3, 2, "a", day(0), 0, day(7))],
+        *[(4, 1, "Z", day(0), 0, day(7)), (4, 2, "a", day(0), 0, day(7))],
+    ]
+
+
 def test_one_wallets_results_come_in_order(run, many_partitions):
     def delivered(name):
         rows = [row for symbol in "CAB" for row in series(1, 2, 3, symbol=symbol)]

@@ -1,7 +1,6 @@
 """Checking and answering a whole table of read requests at once."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,15 +9,16 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 from tidemark.distributed.questions import Questions
-from tidemark.functions.periods import DAY, WEEK, shifted, week_bucket
+from tidemark.functions.periods import WEEK, shifted, week_bucket
 from tidemark.operators import reports
-from tidemark.operators.closes import BY_SYMBOL, bucket_age, closes, daily_and_weekly_closes
+from tidemark.operators.closes import BY_SYMBOL, bucket_age, daily_and_weekly_closes
 from tidemark.operators.history import during, newest_first
 from tidemark.sources.schemas import PUBLIC_COLUMNS
 
 OK, BAD_REQUEST, NOT_FOUND = 200, 400, 404
 FILTERS = ("wallet_filter", "symbol_filter")
 ANY = ""
+ANSWER_ROW = ("request_id", "ordinal", "route")
 
 
 class Size(NamedTuple):
@@ -100,7 +100,8 @@ def answer_history_requests(requests: DataFrame, snapshots: DataFrame) -> DataFr
 def answer_balance_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each good request for a wallet's latest, daily or weekly balances, those balances.
 
-    ``bucket`` starts the day or week of a close, and is null for a latest balance.
+    ``bucket`` starts the day or week of a close, and is null for a latest balance. ``ordinal``
+    numbers the rows of an answer: the newest bucket first, and within it by symbol.
     """
     in_order = Window.partitionBy(*BY_SYMBOL).orderBy("day")
     routes = {
@@ -112,27 +113,59 @@ def answer_balance_requests(requests: DataFrame, snapshots: DataFrame) -> DataFr
         F.struct(F.lit(route).alias("route"), used.alias("used"), bucket.alias("bucket"))
         for route, (used, bucket) in routes.items()
     )
-    asking, columns = _for_wallets(requests, *routes), ("token_address", "balance", "queried_at")
+    asking = _for_wallets(requests, *routes)
+    columns = ("token_address", "decimals", "balance", "queried_at")
     answers = (
         daily_and_weekly_closes(_of_wallets(snapshots, asking), columns)
         .withColumn("is_latest", F.lead("day").over(in_order).isNull())
         .select(*BY_SYMBOL, F.inline(F.array(*uses)), *columns)
         .where("used")
+        .withColumn("ordinal", _ordinal(F.desc("bucket"), "symbol", within=["wallet", "route"]))
     )
     answered = Lookup(checkpoint(answers), ("wallet", "route")).join(asking, "request_id")
-    return answered.select("request_id", "bucket", "symbol", *columns)
+    return answered.select(*ANSWER_ROW, "bucket", "wallet", "token_address", "symbol", *columns[1:])
+
+
+def answer_report_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each good ``report`` request, its wallet's report over its own number of periods.
+
+    ``bucket`` is the day or the start of the compared weeks; ``week_end`` and ``daily_avg_change``
+    are null in daily rows. ``ordinal`` numbers an answer's rows by symbol, the newest first.
+
+    One pass over the history serves both routes. Each distinct question is reported on once, and
+    for that purpose poses as a wallet of its own.
+    """
+    keys = ("route", "bound_size", "wallet")
+    question, route = F.concat_ws("/", *keys), F.col("route")
+    asking = _for_wallets(requests, "report/daily", "report/weekly")
+    kept = checkpoint(
+        _aged_closes(_of_wallets(snapshots, asking), "report")
+        .join(asking.select(*keys).distinct(), ["wallet", "route"])
+        .where(F.col("age") <= F.col("bound_size"))
+        .select(question.alias("wallet"), "route", "symbol", "token_address", "bucket", "balance")
+    )
+    daily = reports.compare_daily_closes(kept.where(route == "report/daily"))
+    weekly = reports.compare_weekly_closes(kept.where(route == "report/weekly"))
+    rows = weekly.withColumnRenamed("week_start", "bucket").unionByName(
+        daily.withColumnRenamed("day", "bucket"), allowMissingColumns=True
+    )
+    answers = rows.withColumn("ordinal", _ordinal("symbol", F.desc("bucket"), within=["wallet"]))
+    questions = asking.select("request_id", "route", question.alias("wallet"))
+    answered = Lookup(checkpoint(answers), ["wallet"]).join(questions, spread_by="request_id")
+    return answered.select(*ANSWER_ROW, *rows.drop("wallet").columns)
 
 
 def answer_daily_report_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each good ``report/daily`` request, its wallet's report over its own number of days."""
-    asking = _for_wallets(requests, "report/daily")
-    return _answer_reports(asking, snapshots, DAY, reports.compare_daily_closes)
+    """The answers to the ``report/daily`` requests alone, in the layout of the daily report."""
+    answers = answer_report_requests(requests.where(F.col("route") == "report/daily"), snapshots)
+    unused = ("ordinal", "route", "week_end", "daily_avg_change")
+    return answers.drop(*unused).withColumnRenamed("bucket", "day")
 
 
 def answer_weekly_report_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each good ``report/weekly`` request, its wallet's report over its own number of weeks."""
-    asking = _for_wallets(requests, "report/weekly")
-    return _answer_reports(asking, snapshots, WEEK, reports.compare_weekly_closes)
+    """The answers to the ``report/weekly`` requests alone, in the layout of the weekly report."""
+    answers = answer_report_requests(requests.where(F.col("route") == "report/weekly"), snapshots)
+    return answers.drop("ordinal", "route").withColumnRenamed("bucket", "week_start")
 
 
 def answer_yield_requests(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -196,23 +229,28 @@ def _of_wallets(snapshots: DataFrame, asking: DataFrame) -> DataFrame:
     return wallets.join(snapshots, spread_by="id", how="left_semi")
 
 
-def _answer_reports(
-    asking: DataFrame,
-    snapshots: DataFrame,
-    period: timedelta,
-    compare: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Report once on each wallet and size, which for that purpose pose as a wallet of their own."""
-    question = F.concat_ws("/", "bound_size", "wallet")
-    kept = (
-        closes(_of_wallets(snapshots, asking), period, BY_SYMBOL, ("token_address", "balance"))
-        .withColumn("age", bucket_age())
-        .join(asking.select("wallet", "bound_size").distinct(), "wallet")
-        .where(F.col("age") <= F.col("bound_size"))
+def _ordinal(*order: Column | str, within: Sequence[str]) -> Column:
+    """A row's place in its answer, which has at most one row per symbol and day."""
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
+
+
+def _aged_closes(snapshots: DataFrame, family: str) -> DataFrame:
+    """Closes under a family's daily and weekly ``route``, with their ``bucket`` and ``age``."""
+
+    def close_of(route: str, bucket: str, counts: Column) -> Column:
+        age = F.when(counts, F.col(f"{bucket}_age")).alias("age")
+        return F.struct(F.lit(route).alias("route"), F.col(bucket).alias("bucket"), age)
+
+    grains = F.array(
+        close_of(f"{family}/daily", "day", F.lit(True)),
+        close_of(f"{family}/weekly", "week", F.col("close_week")),
+    )
+    return (
+        daily_and_weekly_closes(snapshots, ["token_address", "balance"])
+        .withColumns({"day_age": bucket_age("day"), "week_age": bucket_age("week")})
+        .select("wallet", "symbol", "token_address", "balance", F.inline(grains))
+        .where(F.col("age") <= reports.ALLOWED_DAYS[-1])
     )
-    answers = Lookup(checkpoint(compare(kept.withColumn("wallet", question))), ["wallet"])
-    questions = asking.select("request_id", question.alias("wallet"))
-    return answers.join(questions, spread_by="request_id").drop("wallet")
 
 
 def _of_asked_wallets(snapshots: DataFrame, reach: DataFrame) -> DataFrame:
@@ -266,23 +304,12 @@ def _yields_from_each_close(snapshots: DataFrame) -> DataFrame:
     It answers the requests whose size is at least the close's ``age`` and below the ``next_age``
     of the symbol's next older close.
     """
-
-    def close_of(route: str, bucket: str, counts: Column) -> Column:
-        age = F.when(counts, F.col(f"{bucket}_age")).alias("age")
-        return F.struct(F.lit(route).alias("route"), F.col(bucket).alias("from_date"), age)
-
-    grains = F.array(
-        close_of("yield/daily", "day", F.lit(True)),
-        close_of("yield/weekly", "week", F.col("close_week")),
-    )
     backwards = Window.partitionBy("wallet", "symbol", "route").orderBy("age")
     newest_bucket = F.col("newest_bucket")
     is_weekly = F.col("route") == "yield/weekly"
     return (
-        daily_and_weekly_closes(snapshots, ["token_address", "balance"])
-        .withColumns({"day_age": bucket_age("day"), "week_age": bucket_age("week")})
-        .select("wallet", "symbol", "token_address", "balance", F.inline(grains))
-        .where(F.col("age") <= reports.ALLOWED_DAYS[-1])
+        _aged_closes(snapshots, "yield")
+        .withColumnRenamed("bucket", "from_date")
         .withColumns(
             {
                 "next_age": F.lead("age").over(backwards),

@@ -28,6 +28,12 @@ def answer_balance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_balance_requests(asked, snapshots)
 
 
+def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that answer each request for a daily or weekly report, numbered as delivered."""
+    asked, snapshots = read_inputs(spark, data_dir, "api_requests", "balances")
+    return requests.answer_report_requests(asked, snapshots)
+
+
 def answer_daily_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that answer each request for a daily report."""
     asked, snapshots = read_inputs(spark, data_dir, "api_requests", "balances")

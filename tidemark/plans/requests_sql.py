@@ -75,7 +75,10 @@ WITH answers AS (
     UNION ALL SELECT 'balances/weekly', * FROM {closes(WEEK)}
     UNION ALL SELECT 'balances/latest', *, NULL FROM {newest("wallet, symbol")}
 )
-SELECT request_id, bucket, answers.symbol, token_address, balance, queried_at
+SELECT request_id,
+    row_number() OVER (PARTITION BY request_id ORDER BY bucket DESC, answers.symbol) AS ordinal,
+    asked.route, bucket, answers.wallet, token_address, answers.symbol, decimals, balance,
+    queried_at
 FROM {GOOD_REQUESTS} asked
 JOIN answers ON asked.route = answers.route AND lower(asked.wallet) = answers.wallet
 """
@@ -112,6 +115,18 @@ FROM (
 )
 """
 
+ANSWER_REPORT_REQUESTS = f"""
+SELECT request_id,
+    row_number() OVER (PARTITION BY request_id ORDER BY symbol, bucket DESC) AS ordinal,
+    * EXCLUDE (request_id)
+FROM (
+    SELECT 'report/weekly' AS route, * RENAME (week_start AS bucket)
+    FROM ({ANSWER_WEEKLY_REPORT_REQUESTS})
+    UNION ALL BY NAME
+    SELECT 'report/daily' AS route, * RENAME (day AS bucket) FROM ({ANSWER_DAILY_REPORT_REQUESTS})
+)
+"""
+
 ANSWER_YIELD_REQUESTS = f"""
 WITH period_closes AS (
     SELECT 'yield/daily' AS route, * FROM {aged(closes(DAY))}
