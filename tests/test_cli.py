@@ -95,6 +95,7 @@ def test_a_store_is_migrated_and_maintained(cli, spark, frames, folder):
     deliver_old(5.2)
     cli("migrate", "merge", *legacy, *store)
     cli("compact", *store)
+    assert "repaired 0 rows" in cli("repair-decimals", *store)
     assert "removed 1 rows" in cli("downsample", *store, "--now", day(40).isoformat())
     assert "removed 1 rows" in cli("purge", *store, "--now", day(40).date(), "--days", 38)
 

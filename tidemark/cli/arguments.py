@@ -100,6 +100,7 @@ def _add_maintenance_commands(new_parser: Callable[..., ArgumentParser]) -> None
         retention = _command(new_parser, name, action, "--store")
         retention.add_argument("--days", type=int, default=RETENTION_DAYS)
         retention.add_argument("--now", type=instant)
+    _command(new_parser, "repair-decimals", commands.repair_decimals, "--store")
     _command(new_parser, "compact", commands.compact, "--store")
     obsolete = _command(new_parser, "obsolete", commands.obsolete)
     obsolete.add_argument("table")

@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.distributed.checkpoints import fresh_folder
-from tidemark.jobs import compaction, migration, retention
+from tidemark.jobs import compaction, migration, repairs, retention
 from tidemark.jobs.database_import import import_new_rows
 from tidemark.jobs.tracking import Tracker
 from tidemark.jobs.validation import report_lists
@@ -129,6 +129,12 @@ def downsample(spark: SparkSession, arguments: Namespace) -> None:
     print(f"removed {retention.downsample_in_place(store, _now(arguments), arguments.days)} rows")
 
 
+def repair_decimals(spark: SparkSession, arguments: Namespace) -> None:
+    """Restate a store's snapshots that were scaled with wrong decimals."""
+    report = repairs.repair_in_place(_existing_store(spark, arguments))
+    print(f"repaired {report.repaired} rows; {report.unrepairable} could not be repaired")
+
+
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite the dates of a store that are split into many small files."""
     compaction.compact(_existing_store(spark, arguments))

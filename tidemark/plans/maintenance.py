@@ -1,11 +1,11 @@
-"""Retention, export, and the move from the first layout."""
+"""Retention, repair, export, and the move from the first layout."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.distributed.checkpoints import fresh_folder
-from tidemark.jobs import migration, retention
+from tidemark.jobs import migration, repairs, retention
 from tidemark.operators import legacy
 from tidemark.plans.defaults import NOW
 from tidemark.sources.inputs import read_input, read_inputs
@@ -40,6 +40,13 @@ def downsample_history(
     return store.read().select(*BALANCE_COLUMNS)
 
 
+def repair_decimals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a store in which snapshots with wrong decimals are restated, showing what changed."""
+    store = BalanceStore(spark, output or fresh_folder(spark, "repaired-store"))
+    repairs.write_repaired(read_input(spark, data_dir, "balances"), store)
+    return repairs.with_outcomes(store)
+
+
 def export_balances_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of retention, export and migration, stated in DuckDB SQL."""
+"""The results of retention, repair, export and migration, stated in DuckDB SQL."""
 
 from tidemark.plans.common_sql import BUCKETS, DAY, NEWEST_FIRST, NOW, SCALED_AMOUNT, SCALED_TEXT
 
@@ -12,6 +12,26 @@ QUALIFY {_IS_RECENT}
     OR row_number() OVER (PARTITION BY wallet, token_address, symbol, {DAY} {NEWEST_FIRST}) = 1
 """
 
+REPAIR_DECIMALS = f"""
+WITH majorities AS (
+    SELECT token_address, decimals FROM balances GROUP BY token_address, decimals
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY token_address)
+        AND decimals BETWEEN 0 AND 255
+), wrong AS (
+    SELECT id, decimals AS truth, {SCALED_AMOUNT} AS amount
+    FROM (SELECT * RENAME (decimals AS stored) FROM balances) JOIN majorities USING (token_address)
+    WHERE stored <> decimals
+)
+SELECT balances.* REPLACE (
+        if(amount IS NULL, decimals, truth) AS decimals, coalesce(amount, balance) AS balance
+    ),
+    CASE WHEN truth IS NULL THEN 'kept' WHEN amount IS NULL THEN 'unrepairable' ELSE 'repaired' END
+        AS action,
+    if(amount IS NULL, NULL, balances.decimals) AS old_decimals,
+    if(amount IS NULL, NULL, balances.balance) AS old_balance
+FROM balances LEFT JOIN wrong USING (id)
+"""
+
 EXPORTED_VALUES = r"""
 SELECT id,
     regexp_replace(strftime(queried_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'), '\.?0*$', '')
