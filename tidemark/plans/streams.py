@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.distributed.checkpoints import fresh_folder
 from tidemark.functions.periods import HOUR
+from tidemark.jobs.validation import checked_watchlist
 from tidemark.plans.defaults import SCHEDULE
 from tidemark.schedule import Schedule
-from tidemark.sources.inputs import read_input, stream_input
+from tidemark.sources.inputs import read_input, read_inputs, stream_input
+from tidemark.sources.schemas import WATCH_TABLES
 from tidemark.streaming.closes import Closes, SettledCloses, WatermarkedCloses
 from tidemark.streaming.current import Dashboard, LatestBalances, TokenHoldings
+from tidemark.streaming.following import FollowedStore
 from tidemark.streaming.monitoring import EndpointErrors, FeedSessions
 from tidemark.streaming.reports import MoveAlerts, WeeklyReport
 
@@ -35,6 +38,13 @@ def stream_dashboard(
     return job.run(stream_input(spark, data_dir, "balances"), every)
 
 
+def follow_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the history and then each recorded run, logging the dashboard that follows them."""
+    watched = checked_watchlist(*read_inputs(spark, data_dir, *WATCH_TABLES))
+    job = FollowedStore(spark, output or fresh_folder(spark, "followed-store"))
+    return job.run(*read_inputs(spark, data_dir, "balances", "rpc_calls"), watched).sort("stage")
+
+
 def stream_token_holdings(
     spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from tidemark.plans.common_sql import (
     percent,
     winners,
 )
+from tidemark.plans.ingestion_sql import ASSEMBLE_SNAPSHOTS
 from tidemark.plans.reports_sql import CLOSES_OF_BOTH_GRAINS, LATEST_BALANCES, weekly_comparison
 
 STREAM_LATEST_BALANCES = LATEST_BALANCES
@@ -73,3 +74,20 @@ SELECT endpoint, date_trunc('minute', called_at) - INTERVAL 1 MINUTE * back AS p
 FROM (SELECT DISTINCT *, unnest(range(5)) AS back FROM rpc_calls WHERE endpoint IS NOT NULL)
 GROUP BY 1, 2
 """
+
+FOLLOW_STORE = f"""
+WITH stages AS (
+    SELECT 0 AS stage, NULL AS run_at
+    UNION ALL
+    SELECT (row_number() OVER (ORDER BY run_at))::INT, run_at FROM rpc_calls GROUP BY run_at
+), stored AS (
+    SELECT 0 AS stored_in, wallet, symbol, queried_at FROM balances
+    UNION ALL
+    SELECT stage, wallet, symbol, queried_at
+    FROM ({ASSEMBLE_SNAPSHOTS}) JOIN stages USING (run_at) WHERE reason IS NULL
+)
+SELECT stage, run_at, count(*) FILTER (stored_in = stage) AS new_records,
+    count(stored_in) AS records, count(DISTINCT wallet) AS wallet_count,
+    count(DISTINCT symbol) AS token_count, max(queried_at) AS last_query
+FROM stages LEFT JOIN stored ON stored_in <= stage GROUP BY stage, run_at
+"""
