@@ -1,7 +1,7 @@
 """Retention: dropping or thinning old snapshots.
 
 The result is committed at once, so a stop midway loses nothing. Files of earlier versions are not
-deleted here; ``Versions.obsolete_folders`` lists them.
+deleted here; see ``tidemark.jobs.storage``.
 """
 
 import logging

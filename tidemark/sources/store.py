@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.periods import day_bucket, week_bucket
 from tidemark.sources import schemas
 from tidemark.sources.tables import NumberedTable
+from tidemark.sources.versions import Clock
 
 SQL_NAME = "token_balances"
 
@@ -27,9 +28,9 @@ class BalanceStore(NumberedTable):
     tied_by = ("wallet", "queried_at")
     arrival = ("source_id", "ordinal")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, clock: Clock | None = None) -> None:
         order = ("wallet", "symbol", "queried_at")
-        super().__init__(spark, path, LAYOUT, dated_by="queried_at", sorted_by=order)
+        super().__init__(spark, path, LAYOUT, dated_by="queried_at", sorted_by=order, clock=clock)
 
     def insert(self, rows: DataFrame, **notes: Any) -> None:
         """Add new snapshots under lower-cased wallets. Repeated observations all stay."""

@@ -24,7 +24,7 @@ from tidemark.distributed.joins import Lookup
 from tidemark.distributed.ordering import ROW_BITS
 from tidemark.functions.periods import utc_date
 from tidemark.session import max_shuffle_partitions, setting
-from tidemark.sources.versions import ALL_IDS, WRITE, Versions
+from tidemark.sources.versions import ALL_IDS, WRITE, Clock, Versions
 
 DATE = "snapshot_date"
 LAST_ID = "last_id"
@@ -42,7 +42,7 @@ class Table:
 
     With ``dated_by``, files are partitioned by the UTC date of that timestamp column, and changes
     rewrite only the dates they touch. ``notes`` are small facts that are committed together with
-    the rows, such as the last batch applied.
+    the rows, such as the last batch applied. A ``clock`` dates the commits, for clean-ups.
     """
 
     def __init__(
@@ -52,12 +52,13 @@ class Table:
         schema: str,
         dated_by: str | None = None,
         sorted_by: Sequence[str] = (),
+        clock: Clock | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.dated_by = dated_by
         self.sorted_by = tuple(sorted_by)
-        self.versions = Versions(spark, self.path)
+        self.versions = Versions(spark, self.path, clock)
         self._ddl = schema
 
     @cached_property
@@ -88,6 +89,13 @@ class Table:
         """Like ``read``, with the partition column, which lets time filters skip folders."""
         return self._load(self._folders_of(dates)).drop(WRITE, "file")
 
+    def scan_all_files(self) -> DataFrame:
+        """Like ``scan``, but over every data file that exists, whether it is in use or not."""
+        folders = sorted(self.versions.stored_writes())
+        if self.dated_by:
+            folders = [folder for write in folders for folder in self.versions.partitions_of(write)]
+        return self._load(folders).drop(WRITE, "file")
+
     def row_locations(self, dates: Dates = None) -> DataFrame:
         """Like ``scan``, with the path of each row's data ``file``."""
         return self._load(self._folders_of(dates)).drop(WRITE)

@@ -3,29 +3,46 @@
 import json
 import time
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import closing
-from datetime import timedelta
-from typing import Any
+from datetime import UTC, datetime, timedelta
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tidemark.functions.periods import in_utc
+
 WRITE = "write"
 ALL_IDS = -(2**63)
 # A long-running writer keeps the folders it has replaced for this long, for slow readers.
 GRACE_PERIOD = timedelta(hours=24)
 
+Clock = Callable[[], datetime]
+
+# The paths of the subfolders that this process wrote and committed. A clean-up deletes no others.
+_committed_here: set[str] = set()
+
+
+class CleanUp(NamedTuple):
+    """The data files and bytes that a clean-up freed, and the obsolete folders that it ``left``."""
+
+    files: int
+    bytes: int
+    left: list[str]
+
 
 class Versions:
     """The newest version at ``path``, on any file system that Spark can reach.
 
     ``number`` is 0 if nothing was committed. ``folders`` are relative to ``path``, oldest first.
+    A version dates from when its file was written, unless its writer was given a ``clock``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, clock: Clock | None = None) -> None:
         context = spark.sparkContext
         self._root = path
+        self._clock = clock
         self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(context._jsc.hadoopConfiguration())
         self._own_writes_last_used: dict[str, float] = {}
@@ -43,6 +60,10 @@ class Versions:
         self._own_writes_last_used[name] = time.monotonic()
         return name
 
+    def stored_writes(self) -> set[str]:
+        """All subfolders that exist, whether in use, replaced or unfinished."""
+        return {name for name in self._list(".") if name.startswith(f"{WRITE}=")}
+
     def partitions_of(self, write: str) -> list[str]:
         """The partition folders that Spark made inside a subfolder."""
         return [f"{write}/{name}" for name in self._list(write) if "=" in name]
@@ -63,8 +84,10 @@ class Versions:
             "folders": [name for name in (*self.folders, *added) if name not in removed],
             "notes": {**self.notes, **notes},
             "new_from": {} if new_from is None else dict.fromkeys(added, new_from),
+            "time": in_utc(self._clock()).timestamp() if self._clock else None,
         }
         self._publish(_version_file(self.number + 1), json.dumps(state))
+        _committed_here.update(map(self._full, _writes(added) & self._own_writes_last_used.keys()))
         self._remove_own_replaced_writes(in_use=_writes([*self.folders, *added]))
         self.number += 1
         self.folders, self.notes = state["folders"], state["notes"]
@@ -87,20 +110,37 @@ class Versions:
 
         They can be deleted if no read, write or lag of a follower lasts as long as that.
         """
-        cutoff = (time.time() - unused_for.total_seconds()) * 1000
-
-        def is_recent(name: str) -> bool:
-            return self._files.getFileStatus(self._path(name)).getModificationTime() > cutoff
-
-        listed = set()
-        for number in range(self.number, 0, -1):
-            listed.update(self._state(number)["folders"])
-            if not is_recent(_version_file(number)):
+        own, others = self._obsolete(datetime.now(UTC) - unused_for)
+        return sorted(map(self._full, own + others))
+
+    def clean_up(self, unused_for: timedelta, now: datetime) -> CleanUp:
+        """Delete those of the obsolete folders that this process wrote and committed."""
+        own, others = self._obsolete(in_utc(now) - unused_for)
+        freed = []
+        for name in own:
+            freed += self._data_file_sizes(name)
+            if not self._delete(name):
+                raise OSError(f"{self._full(name)} could not be deleted")
+        return CleanUp(len(freed), sum(freed), list(map(self._full, others)))
+
+    def _obsolete(self, unused_since: datetime) -> tuple[list[str], list[str]]:
+        """The folders unlisted since then: those that this process committed, and the others."""
+        # Copied before the newest version is looked up, so that no commit in between is missed.
+        committed_here = set(_committed_here)
+        cutoff, listed = unused_since.timestamp(), set()
+        for number in range(self._find_newest(), 0, -1):
+            state = self._state(number)
+            listed.update(state["folders"])
+            if (state.get("time") or self._modified(_version_file(number))) <= cutoff:
                 break
-        writes = {name for name in self._list(".") if name.startswith(f"{WRITE}=")}
         partitions = {folder for write in _writes(listed) for folder in self.partitions_of(write)}
-        unlisted = (writes - _writes(listed)) | (partitions - listed)
-        return [f"{self._root}/{name}" for name in sorted(unlisted) if not is_recent(name)]
+        own, others = [], []
+        for name in sorted((self.stored_writes() - _writes(listed)) | (partitions - listed)):
+            if self._full(name.partition("/")[0]) in committed_here:
+                own.append(name)
+            elif self._modified(name) <= cutoff:
+                others.append(name)
+        return own, others
 
     def _state(self, number: int) -> dict[str, Any]:
         return json.loads(self._read(_version_file(number))) if number else {}
@@ -112,7 +152,7 @@ class Versions:
             if write in in_use:
                 self._own_writes_last_used[write] = now
             elif now - last_used > GRACE_PERIOD.total_seconds():
-                self._files.delete(self._path(write), True)
+                self._delete(write)
                 del self._own_writes_last_used[write]
 
     def _find_newest(self) -> int:
@@ -142,8 +182,27 @@ class Versions:
         found = self._files.listStatus(folder) if self._files.exists(folder) else ()
         return [status.getPath().getName() for status in found]
 
+    def _data_file_sizes(self, name: str) -> Iterator[int]:
+        for status in self._files.listStatus(self._path(name)):
+            child = status.getPath().getName()
+            if child.endswith(".parquet"):
+                yield status.getLen()
+            elif status.isDirectory():
+                yield from self._data_file_sizes(f"{name}/{child}")
+
+    def _modified(self, name: str) -> float:
+        return self._files.getFileStatus(self._path(name)).getModificationTime() / 1000
+
+    def _delete(self, name: str) -> bool:
+        if deleted := self._files.delete(self._path(name), True):
+            _committed_here.discard(self._full(name))
+        return deleted
+
     def _path(self, name: str) -> Any:
-        return self._hadoop_path(f"{self._root}/{name}")
+        return self._hadoop_path(self._full(name))
+
+    def _full(self, name: str) -> str:
+        return f"{self._root}/{name}"
 
 
 def _writes(folders: Collection[str]) -> set[str]:
