@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from tests.compare import values
 from tests.llm.texts import bag, edited, odd_documents, prose
 from tidemark.llm.hamming_links import hamming_links, plan_probes
-from tidemark.llm.pigeonhole import allocate, bit_matrix, group_correlated_bits
+from tidemark.llm.pigeonhole import allocate, bit_matrix, cheapest_partitions, group_correlated_bits
 from tidemark.llm.simhash import drop_near_duplicates, near_duplicates, simhash
 
 
@@ -83,6 +83,12 @@ def test_the_allocation_is_the_cheapest_exact_one():
         assert tuple(thresholds + 1) == cheapest
 
 
+def test_a_larger_corpus_gets_fewer_and_wider_partitions():
+    sizes = (0, 10**6, 10**9, 10**10, 10**11)
+    assert [cheapest_partitions(count, distance=4) for count in sizes] == [3, 3, 3, 2, 2]
+    assert {cheapest_partitions(count, distance=0) for count in sizes} == {1}
+
+
 def test_correlated_bits_share_a_partition():
     bits = np.random.default_rng(0).integers(2, size=(2000, 64))
     bits[:, [20, 41, 63]] = bits[:, [3]]

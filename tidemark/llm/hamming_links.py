@@ -19,7 +19,7 @@ PAIRS_AT_ONCE = 2**19
 
 
 def hamming_links(
-    fingerprints: DataFrame, distance: int, partitions: int, tile: int = 1024
+    fingerprints: DataFrame, distance: int, partitions: int | None = None, tile: int = 1024
 ) -> DataFrame:
     """Links ``(source, target)`` with the same components as all pairs within ``distance`` bits.
 
@@ -59,16 +59,19 @@ def hamming_links(
     )
 
 
-def plan_probes(fingerprints: DataFrame, distance: int, partitions: int) -> ProbePlan:
-    """Group the bits and estimate bucket sizes, from two fixed-size summaries of all rows."""
+def plan_probes(fingerprints: DataFrame, distance: int, partitions: int | None) -> ProbePlan:
+    """Group the bits and estimate bucket sizes, from two fixed-size summaries of all rows.
+
+    Unless it is given, the number of ``partitions`` is the cheapest for that many fingerprints.
+    """
 
     def bit_pairs(bits: np.ndarray) -> np.ndarray:
         return np.append(bits.T.astype(float) @ bits.astype(float), len(bits))
 
     moments = _summed(fingerprints, bit_pairs)
-    groups = pigeonhole.group_correlated_bits(
-        moments[:-1].reshape(BITS, BITS), moments[-1], partitions
-    )
+    together, count = moments[:-1].reshape(BITS, BITS), int(moments[-1])
+    partitions = partitions or pigeonhole.cheapest_partitions(count, distance)
+    groups = pigeonhole.group_correlated_bits(together, count, partitions)
     pieces = [pigeonhole.pieces(group) for group in groups]
 
     def histograms(bits: np.ndarray) -> np.ndarray:

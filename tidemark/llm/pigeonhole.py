@@ -30,6 +30,26 @@ def bit_matrix(fingerprints: np.ndarray) -> np.ndarray:
     return np.unpackbits(octets, bitorder="little").reshape(-1, BITS)
 
 
+def cheapest_partitions(count: int, distance: int) -> int:
+    """The number of partitions that costs ``count`` evenly spread fingerprints the least.
+
+    Candidates grow with the corpus and probes do not, so a larger one calls for fewer and wider
+    partitions. There are at most as many as give each a threshold of about 1; more would leave no
+    slack to move away from a partition that is crowded.
+    """
+
+    def cost(partitions: int) -> float:
+        widths = map(len, np.array_split(range(BITS), partitions))
+        rings = map(len, np.array_split(range(distance + 1), partitions))
+        return sum(
+            math.comb(width, flips) * (PROBE_COST + count / 2.0**width)
+            for width, probed in zip(widths, rings)
+            for flips in range(probed)
+        )
+
+    return min(range(1, distance // 2 + 2), key=cost)
+
+
 def group_correlated_bits(together: np.ndarray, count: int, partitions: int) -> list[list[int]]:
     """Divide the bits into partitions of near-equal size, keeping correlated bits together.
 

@@ -29,7 +29,7 @@ def near_duplicates(
 
     Documents are linked if their fingerprints differ in at most ``distance`` bits, and a group is
     all that links connect. No link is missed. The number of bit ``partitions`` only changes the
-    cost: fewer mean more probes and fewer candidates, which pays from about 10^9 fingerprints.
+    cost: fewer mean more probes and fewer candidates. By default the cheapest is estimated.
 
     Null and blank texts have the fingerprint zero and form a group. Null ids do not count as the
     least, so ``component_id`` is null only in a group without any id.
@@ -65,8 +65,7 @@ def simhash(content: bytes, shingle: int) -> int:
 def _grouped(
     documents: DataFrame, shingle: int, distance: int, partitions: int | None
 ) -> DataFrame:
-    partitions = distance // 2 + 1 if partitions is None else partitions
-    if shingle < 1 or not 0 <= distance < BITS or not 1 <= partitions <= BITS:
+    if shingle < 1 or not 0 <= distance < BITS or partitions not in (None, *range(1, BITS + 1)):
         raise ValueError("shingle must be positive, distance 0 to 63 and partitions 1 to 64")
     rows = checkpoint(
         documents.select(doc_id(), *row_key(), text()).mapInArrow(
