@@ -5,28 +5,60 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from tidemark.llm.arrays import mix
 from tidemark.llm.parcels import ParcelFormat
-from tidemark.llm.words import SLICE_BYTES, in_slices, split_terms, split_words
+from tidemark.llm.words import SHORT_WORD_BYTES, SLICE_BYTES, in_slices, split_terms, split_words
 
-TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x1c\u00a0aAbÉéß漢,“1", max_size=20), max_size=6)
+ALPHABET = " \t\n\x0b\r\x00\x08\x0e\x1c\u00a0aAbzÉéß漢,“109/:`{𝐀😀"
+TEXTS = st.lists(st.none() | st.text(ALPHABET, max_size=20), max_size=6)
 
 
 def per_text(words):
-    return [words.hashes()[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
+    return [words.hashes[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
+
+
+def hash_of(word):
+    """The hash of one word, worked out by itself."""
+    if len(word) > SHORT_WORD_BYTES:
+        return xxh64_intdigest(word)
+    state = np.uint64([len(word)])
+    for start in range(0, len(word), 8):
+        state = mix(state, np.uint64(int.from_bytes(word[start : start + 8], "little")))
+    return state.item()
 
 
 @given(TEXTS)
 def test_words_lie_between_ascii_white_space(texts):
     found = split_words(pa.array(["sliced off", *texts])[1:])
     expected = [(text or "").encode().split() for text in texts]
-    assert per_text(found) == [list(map(xxh64_intdigest, words)) for words in expected]
+    assert per_text(found) == [list(map(hash_of, words)) for words in expected]
 
 
 @given(TEXTS)
 def test_terms_ignore_case_and_punctuation(texts):
     found = split_terms(pa.array(["sliced off", *texts])[1:])
     expected = [regex.findall(r"[\pL\pN]+", (text or "").casefold()) for text in texts]
-    assert per_text(found) == [list(map(xxh64_intdigest, terms)) for terms in expected]
+    assert per_text(found) == [[hash_of(term.encode()) for term in terms] for terms in expected]
+
+
+def test_every_byte_of_a_word_of_any_length_counts():
+    words = {
+        "a" * place + letter + "a" * (size - place - 1)
+        for size in range(1, 2 * SHORT_WORD_BYTES)
+        for place in range(size)
+        for letter in "ab\x00"
+    }
+    hashes = split_words(pa.array([" ".join(words)])).hashes.tolist()
+    assert hashes == [hash_of(word.encode()) for word in words]
+    assert len(set(hashes)) == len(words)
+
+
+@given(TEXTS)
+def test_ranks_lead_back_to_the_words(texts):
+    words = split_words(pa.array(texts, pa.string()))
+    vocabulary, ranks = words.ranked()
+    assert vocabulary.tolist() == sorted(set(words.hashes.tolist()))
+    assert np.array_equal(vocabulary[ranks], words.hashes)
 
 
 def test_slices_keep_every_row_and_stay_small():

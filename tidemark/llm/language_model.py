@@ -35,7 +35,7 @@ from tidemark.llm.suffix_tree import (
     common_contexts,
     tokenize,
 )
-from tidemark.llm.words import Words, in_slices
+from tidemark.llm.words import in_slices
 
 MIN_SHARDS = 64
 # A task holds the counts of one shard in memory, and streams the tokens of one lane past them.
@@ -78,34 +78,29 @@ class Shards:
         The shards of the ``common`` tokens get more lanes, in proportion to their ``uses``.
         """
         shards = max(MIN_SHARDS, math.ceil(n_counts / COUNTS_PER_SHARD))
-        homes = common.to_numpy().view(np.uint64) % np.uint64(shards)
+        homes = cls._homes(common.to_numpy().view(np.uint64), shards)
         usual = n_tokens / shards
         traffic = usual + np.bincount(homes.astype(np.int64), uses, shards)
         return cls((traffic // min(usual, TOKENS_PER_LANE)).astype(np.int32))
 
-    def ranked(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The vocabulary sorted by shard and hash, and the place of each word in it."""
-        order = np.lexsort((words.vocabulary, self._shard(words.vocabulary)))
-        ranks = np.empty(len(order), np.int64)
-        ranks[order] = np.arange(len(order))
-        return words.vocabulary[order], ranks[words.codes]
-
     def address(self, shard: int, number: int) -> dict[str, int]:
         """Where the slice ``number`` sends its mail for a shard. Its task alone picks the lane."""
         task = number % 2**32
         return {"shard": shard, "lane": task % int(self.lanes[shard]), "slice": number}
 
     def mail(self, number: int, layout: ParcelFormat, *columns: np.ndarray) -> list[dict]:
-        """One parcel per shard; the first column holds tokens in the order of ``ranked``."""
-        shards = self._shard(columns[0])
+        """One parcel per shard; the first column holds tokens in rising order."""
+        shards = self._homes(columns[0], len(self.lanes))
         return [
             self.address(int(shards[start]), number)
             | {"parcel": layout.pack(*(column[start:stop] for column in columns))}
             for start, stop in pairwise(run_bounds(shards))
         ]
 
-    def _shard(self, tokens: np.ndarray) -> np.ndarray:
-        return tokens % np.uint64(len(self.lanes))
+    @staticmethod
+    def _homes(tokens: np.ndarray, shards: int) -> np.ndarray:
+        """Each shard is one range of hashes, so sorted tokens are also sorted by shard."""
+        return (tokens >> 32) * shards >> 32
 
 
 @dataclass(frozen=True)
@@ -189,7 +184,7 @@ def _candidates(texts: DataFrame, depth: int, min_share: float) -> tuple[Context
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            yield from common_contexts(tokenize(batch["text"]).hashes(), depth, min_share / 2)
+            yield from common_contexts(tokenize(batch["text"]).hashes, depth, min_share / 2)
 
     reports = texts.mapInArrow(report, CONTEXTS).groupBy("length", "name", "parent", "oldest")
     reported = checkpoint(reports.agg(F.sum("count").alias("count")))
@@ -227,8 +222,8 @@ def _count(
     """Count each token of a slice under the longest context before it."""
     for number, batch in _numbered_slices(batches):
         words = tokenize(batch["text"])
-        contexts = tree.longest_states(words.hashes(), np.ones(len(tree.names), bool))
-        vocabulary, ranks = shards.ranked(words)
+        contexts = tree.longest_states(words.hashes, np.ones(len(tree.names), bool))
+        vocabulary, ranks = words.ranked()
         pairs, counts = np.unique(ranks << 32 | contexts, return_counts=True)
         tokens, contexts = vocabulary[pairs >> 32], pairs.astype(np.int32)
         yield _post(shards.mail(number, COUNTS, tokens, contexts, counts))
@@ -268,9 +263,9 @@ def _ask(
 ) -> Iterator[pa.RecordBatch]:
     for number, batch in _numbered_slices(batches):
         words = tokenize(batch["text"])
-        found = states.tree.longest_states(words.hashes(), states.retained)
+        found = states.tree.longest_states(words.hashes, states.retained)
         rows = np.repeat(np.arange(len(batch), dtype=np.int32), words.counts())
-        vocabulary, ranks = shards.ranked(words)
+        vocabulary, ranks = words.ranked()
         ordered = np.sort(ranks << 32 | np.arange(len(ranks)))
         tokens, places = vocabulary[ordered >> 32], ordered.astype(np.uint32)
         cover = shards.address(number % len(shards.lanes), number)

@@ -24,7 +24,7 @@ class ParcelFormat:
         parts = []
         for column, name in zip(columns, self.types, strict=True):
             values = np.ascontiguousarray(column, name)
-            parts.append(values.view(np.uint8).reshape(-1, _planes(values.dtype)).T.tobytes())
+            parts.append(values.view(np.uint8).reshape(-1, _planes(values.dtype)).T.ravel())
         return zstandard.compress(b"".join(parts), COMPRESSION_LEVEL)
 
     def unpack(self, parcel: bytes) -> list[np.ndarray]:

@@ -111,7 +111,7 @@ class PassageIndex:
 
     def __init__(self, items: Words, matching: Matching) -> None:
         passages, owners = defaultdict(list), defaultdict(list)
-        for item, words in enumerate(np.split(items.hashes(), items.bounds[1:-1])):
+        for item, words in enumerate(np.split(items.hashes, items.bounds[1:-1])):
             if len(words) >= matching.min_words:
                 for passage in np.array_split(words, math.ceil(len(words) / matching.max_words)):
                     passages[len(passage)].append(passage)
@@ -123,7 +123,7 @@ class PassageIndex:
 
     def search(self, words: Words) -> Iterator[Match]:
         """The verified copies in some texts. One copy may be reported more than once."""
-        hashes = words.hashes()
+        hashes = words.hashes
         pairs = self._pairs.get_indexer(mix(hashes[:-1], hashes[1:]))
         hits = np.flatnonzero(pairs >= 0)
         pairs = pairs[hits]

@@ -87,7 +87,7 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         starts = ranges(words.bounds[:-1], np.maximum(words.counts() - window + 1, 0))
         if not len(starts):
             continue
-        names, places = anchor_windows(words.hashes(), starts, window)
+        names, places = anchor_windows(words.hashes, starts, window)
         runs = run_bounds(names, places)
         rows = words.text_at(starts[runs[:-1]])
         first = starts[runs[:-1]] - words.bounds[rows]

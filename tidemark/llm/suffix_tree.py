@@ -28,11 +28,8 @@ END = np.uint64(xxhash.xxh64_intdigest(b""))
 def tokenize(texts: pa.Array) -> Words:
     """The words of each text with A-Z in lower case, followed by ``END``."""
     words = split_words(pc.ascii_lower(texts))
-    return Words(
-        np.insert(words.codes, words.bounds[1:], len(words.vocabulary)),
-        np.append(words.vocabulary, END),
-        words.bounds + np.arange(len(words.bounds)),
-    )
+    ended = np.insert(words.hashes, words.bounds[1:], END)
+    return Words(ended, words.bounds + np.arange(len(words.bounds)))
 
 
 def common_contexts(tokens: np.ndarray, depth: int, share: float) -> Iterator[pa.RecordBatch]:
@@ -108,13 +105,17 @@ class Counts:
 
     @classmethod
     def summed(cls, parts: list[list[np.ndarray]]) -> Self:
-        """Add up several triples of token, context and count columns."""
-        columns = [np.concatenate(column) for column in zip(*parts)]
-        table = pa.table(columns, names=["token", "context", "count"])
-        sums = table.group_by(["token", "context"], use_threads=False).aggregate([("count", "sum")])
-        tokens, contexts = sums["token"].to_numpy(), sums["context"].to_numpy()
-        order = np.lexsort((contexts, tokens))
-        return cls(tokens[order], contexts[order], sums["count_sum"].to_numpy()[order])
+        """Add up several triples of token, context and count columns.
+
+        Each comes sorted by token, so a stable sort has little more to do than to merge them.
+        """
+        tokens, contexts, counts = (np.concatenate(column) for column in zip(*parts))
+        by_token = np.argsort(tokens, kind="stable")
+        keys = np.cumsum(changes(tokens[by_token])) << 32 | contexts[by_token]
+        by_key = np.argsort(keys, kind="stable")
+        order, starts = by_token[by_key], np.flatnonzero(changes(keys[by_key]))
+        first = order[starts]
+        return cls(tokens[first], contexts[first], np.add.reduceat(counts[order], starts))
 
     def columns(self) -> list[np.ndarray]:
         """The token, context and count columns."""

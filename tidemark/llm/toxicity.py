@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,7 +149,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_texts: int, limit: int) ->
     def uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words = split_terms(batch["text"])
-            terms = np.sort(words.vocabulary)
+            terms = pd.unique(words.hashes)
             found = _features(words, terms)
             toxic = batch["grade"].to_numpy()[found.rows] > 0
             sides = found.columns[toxic], found.columns[~toxic]
@@ -177,7 +178,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_texts: int, limit: int) ->
 
 
 def _features(words: Words, terms: np.ndarray) -> SparseMatrix:
-    columns = find(terms, words.vocabulary)[words.codes]
+    columns = pd.Index(terms).get_indexer(words.hashes)
     places = np.flatnonzero(columns >= 0)
     cells, counts = np.unique(words.text_at(places) << 32 | columns[places], return_counts=True)
     rows, columns = np.divmod(cells, 2**32)

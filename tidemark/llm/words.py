@@ -1,35 +1,35 @@
 """Turning Arrow columns of text into arrays of word hashes, a few megabytes at a time."""
 
-from collections.abc import Iterable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tidemark.llm.arrays import offsets, portions, ranges
+from tidemark.llm.arrays import mix, offsets, portions, stretches
 
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 3 * 2**20
+# Words up to this length are hashed all at once, a chunk at a time, and longer ones one by one.
+SHORT_WORD_BYTES, CHUNK_BYTES = 64, 8
+CHUNK_MASKS = np.array([256**size - 1 for size in range(CHUNK_BYTES + 1)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, laid end to end.
 
-    Text ``i`` has the words ``codes[bounds[i]:bounds[i + 1]]``. A code is a place in
-    ``vocabulary``, which holds 64-bit hashes that are the same in every task.
+    Text ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``. A hash has 64 bits and depends on
+    the bytes of its word alone, so it is the same in every task.
     """
 
-    codes: np.ndarray
-    vocabulary: np.ndarray
+    hashes: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """The hash of every word."""
-        return self.vocabulary[self.codes]
-
     def counts(self) -> np.ndarray:
         """The number of words of every text."""
         return np.diff(self.bounds)
@@ -38,29 +38,24 @@ class Words:
         """The text to which the word at each place belongs."""
         return np.searchsorted(self.bounds, places, side="right") - 1
 
+    def ranked(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes in rising order, and the place of every word among them."""
+        codes, distinct = pd.factorize(self.hashes)
+        order = np.argsort(distinct)
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        return distinct[order], ranks[codes]
+
 
 def split_words(texts: pa.Array) -> Words:
     """The stretches between ASCII white space, as they are."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    flat = pieces.flatten()
-    present = pc.binary_length(flat).to_numpy() > 0
-    encoded = flat.dictionary_encode()
-    vocabulary = np.fromiter(map(xxhash.xxh64_intdigest, as_bytes(encoded.dictionary)), np.uint64)
-    bounds = offsets(present)[pieces.offsets.to_numpy()]
-    return Words(encoded.indices.to_numpy()[present], vocabulary, bounds)
+    return _split(texts, _in_words)
 
 
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits of any script, without regard to case."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    encoded = pieces.flatten().dictionary_encode()
-    # Each distinct word is cleaned once. "ß" is "SS" in capitals, so both become "ss".
-    folded = pc.replace_substring(pc.utf8_lower(encoded.dictionary), "ß", "ss")
-    inner = split_words(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " "))
-    words = encoded.indices.to_numpy()
-    sizes = inner.counts()[words]
-    codes = inner.codes[ranges(inner.bounds[words], sizes)]
-    return Words(codes, inner.vocabulary, offsets(sizes)[pieces.offsets.to_numpy()])
+    # "ß" is "SS" in capitals, so both become "ss".
+    return _split(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), _in_terms)
 
 
 def as_bytes(texts: pa.Array) -> np.ndarray:
@@ -78,3 +73,50 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             yield batch[part]
+
+
+def _split(texts: pa.Array, inside: Callable[[np.ndarray], np.ndarray]) -> Words:
+    """The stretches of bytes that are ``inside`` a word, which a space never is."""
+    contents = as_bytes(texts)
+    joined = b" ".join([*contents, b" " * CHUNK_BYTES])
+    starts, stops = stretches(inside(np.frombuffer(joined, np.uint8))).T.copy()
+    text_starts = offsets(np.fromiter(map(len, contents), np.int64) + 1)
+    return Words(_hashes(joined, starts, stops - starts), np.searchsorted(starts, text_starts))
+
+
+def _in_words(content: np.ndarray) -> np.ndarray:
+    return (content != ord(" ")) & ~_between(content, "\t", "\r")
+
+
+def _in_terms(content: np.ndarray) -> np.ndarray:
+    """The bytes of letters, marks and digits in lower-cased UTF-8."""
+    inside = _between(content, "a", "z") | _between(content, "0", "9")
+    places = np.flatnonzero(content >= 0x80)
+    wide = content[places]
+    codes, points = pd.factorize(np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), "<u4"))
+    of_terms = np.array([unicodedata.category(chr(point))[0] in "LMN" for point in points], bool)
+    # Of the bytes of a character beyond ASCII, only the first has both of its top bits set.
+    inside[places] = of_terms[codes][np.cumsum(wide >= 0xC0) - 1]
+    return inside
+
+
+def _between(content: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (content >= ord(first)) & (content <= ord(last))
+
+
+def _hashes(content: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of ``content``, which goes on for a chunk after the last one."""
+    chunk_at = np.ndarray(len(content) - CHUNK_BYTES + 1, "<u8", content, strides=1)
+
+    def chunks(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return chunk_at[places] & CHUNK_MASKS.take(left, mode="clip")
+
+    hashes = mix(sizes.astype(np.uint64), chunks(starts, sizes))
+    longer = np.flatnonzero(sizes > CHUNK_BYTES)
+    for done in range(CHUNK_BYTES, SHORT_WORD_BYTES, CHUNK_BYTES):
+        left = sizes[longer] - done
+        hashes[longer] = mix(hashes[longer], chunks(starts[longer] + done, left))
+        longer = longer[left > CHUNK_BYTES]
+    for word in longer:
+        hashes[word] = xxhash.xxh64_intdigest(content[starts[word] : starts[word] + sizes[word]])
+    return hashes
