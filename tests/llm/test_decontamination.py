@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from tests.compare import records, values
 from tests.llm.texts import bag, edited, odd_documents, prose, with_clashing_columns
 from tidemark.llm.decontamination import drop_contaminated, find_copies, flag_contaminated
 from tidemark.llm.passage_index import Matching, PassageIndex
-from tidemark.llm.random_walks import calibrated_walks, closest_substring
+from tidemark.llm.random_walks import Walks, calibrated_walks, closest_substring
 from tidemark.llm.words import split_terms
 
 ITEMS = "item_id long, text string"
@@ -88,6 +89,19 @@ def test_an_item_does_not_match_across_two_texts():
     assert not list(index.search(split_terms(halves)))
 
 
+def test_a_text_that_repeats_a_known_pair_is_not_embedded():
+    index = PassageIndex(split_terms(pa.array([f"of of {prose(30, seed=1)}"])), Matching())
+    with patch.object(Walks, "keys") as embed:
+        assert not list(index.search(split_terms(pa.array(["of " * 5000]))))
+    embed.assert_not_called()
+
+
+def test_repetitive_items_are_found_even_without_their_rare_words():
+    index = PassageIndex(split_terms(pa.array(["ha " * 20, "la " * 13 + "di da"])), Matching())
+    found = index.search(split_terms(pa.array(["ha " * 500, "la " * 15, "la " * 11])))
+    assert {(m.text, m.item, m.distance) for m in found} == {(0, 0, 0), (1, 1, 2)}
+
+
 def test_a_copy_is_reported_with_its_place(corpus, frames):
     benchmark = frames.of(ITEMS, [(7, "one two three four five six")])
     copies = find_copies(corpus([(1, "so: One, two, three, four, five, six. Seven")]), benchmark)

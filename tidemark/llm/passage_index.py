@@ -56,6 +56,8 @@ class SizeClass:
         self.passages, self.items = passages, items
         self.length = passages.shape[1]
         self.edits = int(self.length * matching.edit_share)
+        # An edit takes at most one word away, so a text that just repeats a known pair is no copy.
+        self._least_variety = _variety(passages).min() - self.edits
         self.walks = calibrated_walks(self.length, self.edits, matching.recall)
         keys = self.walks.keys(passages)
         order = np.argsort(keys, axis=None)
@@ -79,12 +81,16 @@ class SizeClass:
         earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
         return ranges(earliest, latest - earliest + 1)
 
-    def search(self, words: Words, hashes: np.ndarray, starts: np.ndarray) -> Iterator[Match]:
+    def search(self, words: Words, starts: np.ndarray) -> Iterator[Match]:
         """Embed the windows at ``starts``, look up their keys and verify what they collide with."""
         texts = words.text_at(starts)
         places = starts[:, None] + np.arange(self.length)
         inside = places < words.bounds[texts + 1, None]
-        keys = self.walks.keys(np.where(inside, hashes.take(places, mode="clip"), PADDING))
+        contents = np.where(inside, words.hashes.take(places, mode="clip"), PADDING)
+        varied = _variety(contents) >= self._least_variety
+        if not varied.any():
+            return
+        starts, texts, keys = starts[varied], texts[varied], self.walks.keys(contents[varied])
         first = np.searchsorted(self._keys, keys.ravel(), side="left")
         counts = np.searchsorted(self._keys, keys.ravel(), side="right") - first
         windows = np.repeat(np.arange(keys.size) // keys.shape[1], counts)
@@ -100,7 +106,7 @@ class SizeClass:
             low = max(low - self.length, words.bounds[text])
             high = min(high + 2 * self.length, words.bounds[text + 1])
             pattern = self.passages[owner].tolist()
-            distance, stop = closest_substring(pattern, hashes[low:high].tolist())
+            distance, stop = closest_substring(pattern, words.hashes[low:high].tolist())
             if distance <= self.edits:
                 stop += low - words.bounds[text]
                 yield Match(text, self.items[owner], self.length, distance, stop)
@@ -123,8 +129,7 @@ class PassageIndex:
 
     def search(self, words: Words) -> Iterator[Match]:
         """The verified copies in some texts. One copy may be reported more than once."""
-        hashes = words.hashes
-        pairs = self._pairs.get_indexer(mix(hashes[:-1], hashes[1:]))
+        pairs = self._pairs.get_indexer(mix(words.hashes[:-1], words.hashes[1:]))
         hits = np.flatnonzero(pairs >= 0)
         pairs = pairs[hits]
         for size_class, own in zip(self._classes, self._pairs_by_class):
@@ -132,4 +137,9 @@ class PassageIndex:
             known[own] = True
             starts = size_class.possible_starts(hits[known[pairs]])
             for skip in range(0, len(starts), WINDOWS_AT_ONCE):
-                yield from size_class.search(words, hashes, starts[skip : skip + WINDOWS_AT_ONCE])
+                yield from size_class.search(words, starts[skip : skip + WINDOWS_AT_ONCE])
+
+
+def _variety(sequences: np.ndarray) -> np.ndarray:
+    """The number of distinct words in each row."""
+    return np.count_nonzero(np.diff(np.sort(sequences, axis=1), axis=1), axis=1) + 1
