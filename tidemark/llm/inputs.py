@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.llm.words import SLICE_BYTES
 from tidemark.sources.inputs import table_path
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -13,5 +15,16 @@ CORPUS_TABLES = {
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``name`` of a corpus folder."""
+    """The table ``name`` of a corpus folder, in a session that sends it on in small batches."""
+    prefer_small_batches(spark)
     return spark.read.schema(CORPUS_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand Python one slice of text at a time, unless the session has chosen a size of its own.
+
+    By default tens of megabytes travel at once, and both sides hold them in several buffers. No
+    result depends on this setting.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, SLICE_BYTES)
