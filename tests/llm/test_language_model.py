@@ -23,7 +23,7 @@ def transitions(text, depth):
 class PlainTree:
     """The same model, from dictionaries."""
 
-    def __init__(self, texts, depth, min_share, penalty):
+    def __init__(self, texts, depth, min_share, penalty, min_count=2):
         self.depth, self.after = depth, defaultdict(Counter)
         for text in texts:
             for token, contexts in transitions(text, depth):
@@ -33,7 +33,7 @@ class PlainTree:
         passing = [
             context
             for context, counts in self.after.items()
-            if self.totals[context] >= min_share * self.totals[()]
+            if self.totals[context] >= max(min_count, min_share * self.totals[()])
             and self.gain(context) > penalty * len(counts)
         ]
         self.states = {context[skip:] for context in passing for skip in range(len(context))}
@@ -78,6 +78,26 @@ def test_scores_match_a_model_made_of_dictionaries(corpus, configure, settings):
     assert_same(records(model.score(corpus(scored)).sort("score")), expected)
 
 
+def test_a_telling_context_is_a_state_however_large_the_corpus(corpus):
+    training = [(1, "hot " * 400_000), (2, "open sesame"), (3, "open sesame")]
+    plain = PlainTree([text for _, text in training], 3, 0, 2.0)
+    assert (b"open",) in plain.states
+    scores = train_suffix_tree(corpus(training)).score(corpus([(4, "open sesame")]))
+    assert_same(records(scores), [plain.score(4, "open sesame")])
+
+
+@pytest.mark.parametrize("share, depth, min_count", [(1e-3, 3, 2), (0.02, 4, 1), (1.0, 2, 3)])
+def test_rare_contexts_are_modelled_like_common_ones(corpus, monkeypatch, share, depth, min_count):
+    monkeypatch.setattr(language_model, "COMMON_SHARE", share)
+    training = [*((n, phrases(30, n)) for n in range(60)), *odd_documents()]
+    scored = [*training, (100, phrases(30, 100)), (101, prose(900, 101)), (102, "never seen then")]
+    model = train_suffix_tree(corpus(training), depth, min_count=min_count)
+    plain = PlainTree([text for _, text in training], depth, 0, 2.0, min_count)
+    assert model.count_states() == len(plain.states) + 1 > len(model.states.retained)
+    expected = sorted((plain.score(*row) for row in scored), key=lambda row: row["score"])
+    assert_same(records(model.score(corpus(scored)).sort("score")), expected)
+
+
 def test_shards_follow_the_model_and_lanes_the_traffic(corpus, monkeypatch):
     documents = corpus([(n, prose(20_000, seed=n)) for n in range(3)] + [(3, "hot " * 30_000)])
     expected = records(train_suffix_tree(documents).score(documents))

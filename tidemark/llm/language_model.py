@@ -1,13 +1,16 @@
 """Training a probabilistic suffix tree on a corpus, and scoring texts with it.
 
-Only the shape of the tree is sent to all tasks. The counts, which cover the whole vocabulary and
-every token that follows a context, stay in a table that is divided into shards by token. Texts
-are scored by sending their tokens, each with its state, to those shards.
+Only the common contexts are sent to all tasks. Their counts, which cover the whole vocabulary and
+every token that follows them, stay in a table that is divided into shards by token. All other
+contexts are counted, tested and kept in a table that is divided into shards by branch.
+
+Texts are scored by sending their tokens to both: one shard gives the probability in the longest
+common state, and the other the factor by which the longer, rare states change it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from typing import Self
@@ -19,9 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.checkpoints import checkpoint
-from tidemark.llm.arrays import run_bounds
-from tidemark.llm.parcels import ParcelFormat
+from tidemark.distributed.checkpoints import checkpoint_and_release
+from tidemark.llm.arrays import changes, run_bounds
+from tidemark.llm.branches import (
+    ANCHOR,
+    TOKEN,
+    BranchIndex,
+    Branching,
+    frequent_grams,
+    retained_grams,
+)
+from tidemark.llm.parcels import ParcelFormat, pack_table, unpack_table
 from tidemark.llm.rows import doc_id, text
 from tidemark.llm.suffix_tree import (
     CONTEXT_COLUMNS,
@@ -37,19 +48,26 @@ from tidemark.llm.suffix_tree import (
 )
 from tidemark.llm.words import in_slices
 
+# Contexts before this share of all tokens are known to every task. No state depends on it.
+COMMON_SHARE = 2e-5
 MIN_SHARDS = 64
 # A task holds the counts of one shard in memory, and streams the tokens of one lane past them.
 COUNTS_PER_SHARD = 2_000_000
 TOKENS_PER_LANE = 16_000_000
+# A task holds the grams of one shard of branches in memory.
+GRAMS_PER_SHARD = 750_000
 # A task adds up the counts that it has received whenever this many are waiting.
 WAITING_COUNTS = 2**20
 
 COUNTS = ParcelFormat(("<u8", "<i4", "<i8"))  # token, context, count
 QUESTIONS = ParcelFormat(("<u8", "<i4", "<i4"))  # token, state, row of its slice
 ANSWERS = ParcelFormat(("<i4", "<i4", "<f8", "<f8"))  # row, known tokens, base score, score
+PAIRS = ParcelFormat(("<u8", "<i4"))  # token, anchor
+IN_ANCHORS = ParcelFormat(("<i8", "<f8"))  # count, probability
 
 CONTEXTS = ", ".join(f"{name} long" for name in CONTEXT_COLUMNS)
 EVIDENCE = "context int, total long, followers long, log_ratio double"
+BRANCHES = "shard int, parcel binary, n_states long, anchors array<int>"
 # A slice of texts travels as one parcel per shard and one row with its ids and sizes.
 MAIL = "shard int, lane int, slice long, parcel binary, doc_ids array<long>, sizes array<long>"
 MAIL_LAYOUT = pa.schema(
@@ -105,11 +123,18 @@ class Shards:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model: its states, and its counts as one parcel per shard."""
+    """A trained model: its common ``states``, and one parcel per shard of counts or branches."""
 
     states: States
     shards: Shards
     counts: DataFrame
+    branching: Branching
+    branches: DataFrame
+
+    def count_states(self) -> int:
+        """The number of all states, common and rare, with the root."""
+        rare = self.branches.agg(F.sum("n_states")).first()[0] or 0
+        return int(self.states.retained.sum()) + rare
 
     @property
     def train_tokens(self) -> int:
@@ -125,35 +150,37 @@ class SuffixTreeModel:
         """
         # Answers find their rows by position, so a task that is run again must slice them alike.
         texts = documents.select(doc_id(), text()).sortWithinPartitions("doc_id", "text")
-        questions = texts.mapInArrow(partial(_ask, states=self.states, shards=self.shards), MAIL)
-        lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        ask = partial(_ask, states=self.states, shards=self.shards, branching=self.branching)
+        branches = self.branches.select("shard", F.lit(1).alias("lanes"), "parcel")
         return (
-            questions.unionByName(self.counts.select("shard", lanes, "parcel"), True)
-            .repartition("shard", "lane")
-            .sortWithinPartitions("shard", "lane", F.asc_nulls_first("slice"))
-            .mapInArrow(partial(_answer, states=self.states), MAIL)
+            _delivered(texts.mapInArrow(ask, MAIL), self.counts.unionByName(branches))
+            .mapInArrow(partial(_answer, states=self.states, rare=self.branching.shards), MAIL)
             .groupBy("slice")
             .applyInArrow(_add_answers, SCORES)
         )
 
 
 def train_suffix_tree(
-    documents: DataFrame, depth: int = 3, min_share: float = 2e-5, penalty: float = 2.0
+    documents: DataFrame,
+    depth: int = 3,
+    min_share: float = 0.0,
+    penalty: float = 2.0,
+    min_count: int = 2,
 ) -> SuffixTreeModel:
     """Learn a model from all texts; tokens are their words, with A-Z lowered, and an end.
 
-    A context of up to ``depth`` tokens becomes a state if it stands before at least ``min_share``
-    of all tokens and passes a divergence test: its count times the Kullback-Leibler divergence of
-    its followers from its parent's must exceed ``penalty`` nats per distinct follower. The
-    suffixes of a state are states too. At most ``2 * depth / min_share`` contexts are tested,
-    which bounds all that is collected and broadcast.
+    A context of up to ``depth`` tokens becomes a state if it occurs at least ``min_count`` times
+    and passes a divergence test: its count times the Kullback-Leibler divergence of its followers
+    from its parent's must exceed ``penalty`` nats per distinct follower. The suffixes of a state
+    are states too. Their number has no bound, unless a smaller model is asked for by a
+    ``min_share`` of all tokens that a context must stand before.
 
     Repeated rows count each time. Without any rows the model gives every text the score 0.
     """
-    if depth < 1 or not 0 < min_share <= 1:
-        raise ValueError("depth must be positive, and min_share above 0 and at most 1")
+    if depth < 1 or min_count < 1 or not 0 <= min_share <= 1:
+        raise ValueError("depth and min_count must be positive, and min_share from 0 to 1")
     texts = documents.select(text())
-    tree, shards = _candidates(texts, depth, min_share)
+    tree, shards, branching = _common_tree(texts, depth, COMMON_SHARE)
 
     def merge_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, counts = _merged(batches)
@@ -165,21 +192,33 @@ def train_suffix_tree(
         place = {"shard": np.int32([shard]), "lanes": np.int32([shards.lanes[shard]])}
         yield pa.record_batch(place | {"parcel": [parcel]})
 
-    counts = checkpoint(
+    counts = checkpoint_and_release(
         texts.mapInArrow(partial(_count, tree=tree, shards=shards), MAIL)
         .groupBy("shard", "lane")
         .applyInArrow(merge_lane, MAIL)
         .groupBy("shard")
         .applyInArrow(merge_shard, "shard int, lanes int, parcel binary")
     )
-    return SuffixTreeModel(_tested(tree, counts, min_share, penalty), shards, counts)
+    states = _tested(tree, counts, min_count, min_share, penalty)
+    least = max(min_count, min_share * states.totals[ROOT])
+    grams = _rare_grams(texts, tree, branching, least)
+    branches = _tested_branches(grams, counts, states, shards, branching, least, penalty)
 
+    anchors = branches.select(F.explode("anchors")).distinct().toArrow()
+    retained = states.retained.copy()
+    retained[anchors[0].to_numpy()] = True
+    states = replace(states, retained=tree.with_ancestors(retained))
+    return SuffixTreeModel(states, shards, counts, branching, branches)
 
-def _candidates(texts: DataFrame, depth: int, min_share: float) -> tuple[ContextTree, Shards]:
+
+def _common_tree(
+    texts: DataFrame, depth: int, min_share: float
+) -> tuple[ContextTree, Shards, Branching]:
     """A tree that includes every context with ``min_share``, found in one pass.
 
     Each slice reports the contexts that have half that share in it. What goes unreported is less
-    than the other half, so a context with the full share has half of it reported.
+    than the other half, so a context with the full share has half of it reported. That makes at
+    most ``2 * depth / min_share`` contexts, which bounds all that is collected and broadcast.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +226,7 @@ def _candidates(texts: DataFrame, depth: int, min_share: float) -> tuple[Context
             yield from common_contexts(tokenize(batch["text"]).hashes, depth, min_share / 2)
 
     reports = texts.mapInArrow(report, CONTEXTS).groupBy("length", "name", "parent", "oldest")
-    reported = checkpoint(reports.agg(F.sum("count").alias("count")))
+    reported = checkpoint_and_release(reports.agg(F.sum("count").alias("count")))
     length, count = F.col("length"), F.col("count")
     sizes = reported.agg(F.sum(F.when(length == 0, count)), F.count_if(length == TRANSITION))
     total, sampled = sizes.fillna(1).first()
@@ -198,10 +237,16 @@ def _candidates(texts: DataFrame, depth: int, min_share: float) -> tuple[Context
     parents = pd.Index(names).get_indexer(np.append(0, found["parent"]))
     words = found[found["length"] == 1]
     shards = Shards.sized_for(sampled * SAMPLED_ONE_IN, total, words["oldest"], words["count"])
-    return ContextTree(names.view(np.uint64), parents), shards
+    by_use = words.sort_values(["count", "name"], ascending=False)["oldest"].to_numpy()
+    first, more = len(shards.lanes), max(MIN_SHARDS, math.ceil(total / GRAMS_PER_SHARD))
+    lengths = np.append(0, found["length"])
+    branching = Branching(depth, lengths, by_use.view(np.uint64), range(first, first + more))
+    return ContextTree(names.view(np.uint64), parents), shards, branching
 
 
-def _tested(tree: ContextTree, counts: DataFrame, min_share: float, penalty: float) -> States:
+def _tested(
+    tree: ContextTree, counts: DataFrame, min_count: int, min_share: float, penalty: float
+) -> States:
     """Apply the tests to the exact counts. The divergence is a sum to which every shard adds."""
     evidence = counts.mapInArrow(partial(_evidence, tree=tree), EVIDENCE)
     names = ("total", "followers", "log_ratio")
@@ -212,10 +257,93 @@ def _tested(tree: ContextTree, counts: DataFrame, min_share: float, penalty: flo
 
     sizes = np.maximum(totals, 1)
     gains = log_ratios - totals * np.log(sizes / sizes[tree.parents])
-    passes = (totals >= min_share * totals[ROOT]) & (gains > penalty * followers)
+    passes = (totals >= max(min_count, min_share * totals[ROOT])) & (gains > penalty * followers)
     return States(tree, totals, followers, tree.with_ancestors(passes))
 
 
+def _rare_grams(
+    texts: DataFrame, tree: ContextTree, branching: Branching, least: float
+) -> DataFrame:
+    """One parcel per shard of branches with its counted grams, sorted by token and anchor."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            tokens = tokenize(batch["text"]).hashes
+            anchors = tree.longest_states(tokens, np.ones(len(tree.names), bool))
+            parcels = branching.parcels(tokens, anchors, np.ones_like(tokens))
+            yield _post([{"shard": shard, "parcel": parcel} for shard, parcel in parcels])
+
+    def merge(mail: pa.Table) -> pa.Table:
+        table = np.hstack([unpack_table(parcel.as_py()) for parcel in mail["parcel"]])
+        table = frequent_grams(table[:-1], table[-1], least)
+        table = table.take(np.lexsort((table[ANCHOR], branching.tokens(table))), axis=1)
+        return pa.table({"shard": mail["shard"][:1], "parcel": [pack_table(table)]})
+
+    sent = texts.mapInArrow(send, MAIL).groupBy("shard")
+    return checkpoint_and_release(sent.applyInArrow(merge, "shard int, parcel binary"))
+
+
+def _tested_branches(
+    grams: DataFrame,
+    counts: DataFrame,
+    states: States,
+    shards: Shards,
+    branching: Branching,
+    least: float,
+    penalty: float,
+) -> DataFrame:
+    """Each shard of branches asks how its tokens fare in their anchors, and applies the tests."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            table = unpack_table(row["parcel"])
+            pairs = table[:, changes(table[TOKEN], table[ANCHOR])]
+            yield _post(shards.mail(row["shard"], PAIRS, branching.tokens(pairs), pairs[ANCHOR]))
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            if row["slice"] is None:
+                index = CountIndex(Counts(*COUNTS.unpack(row["parcel"])))
+                continue
+            tokens, anchors = PAIRS.unpack(row["parcel"])
+            codes = index.codes(tokens)
+            base = states.base_probabilities(index.count(codes, ROOT))
+            full = states.probabilities(index, codes, anchors, base)
+            yield _post([row | {"parcel": IN_ANCHORS.pack(index.count(codes, anchors), full)}])
+
+    def prune(mail: pa.Table) -> pa.Table:
+        # Shards of branches have the higher numbers, so the grams come after all answers.
+        *answers, own = mail.sort_by("shard")["parcel"].to_pylist()
+        table = unpack_table(own)
+        pairs = np.cumsum(changes(table[TOKEN], table[ANCHOR])) - 1
+        columns = zip(*map(IN_ANCHORS.unpack, answers or [IN_ANCHORS.pack([], [])]))
+        in_anchor, full = (np.concatenate(column)[pairs] for column in columns)
+        shares = in_anchor / states.totals[table[ANCHOR]]
+        table, n_states = retained_grams(table[:-1], table[-1], shares, full, least, penalty)
+        return pa.table(
+            {
+                "shard": mail["slice"][:1].cast(pa.int32()),
+                "parcel": [pack_table(table)],
+                "n_states": [n_states],
+                "anchors": [np.unique(table[ANCHOR].astype(np.int32))],
+            }
+        )
+
+    answers = _delivered(grams.mapInArrow(ask, MAIL), counts).mapInArrow(answer, MAIL)
+    mail = answers.unionByName(grams.withColumn("slice", F.col("shard").cast("long")), True)
+    return checkpoint_and_release(mail.groupBy("slice").applyInArrow(prune, BRANCHES))
+
+
+def _delivered(mail: DataFrame, stored: DataFrame) -> DataFrame:
+    """The mail of each lane, preceded by the parcel that is ``stored`` for its shard."""
+    lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    return (
+        mail.unionByName(stored.select("shard", lanes, "parcel"), True)
+        .repartition("shard", "lane")
+        .sortWithinPartitions("shard", "lane", F.asc_nulls_first("slice"))
+    )
+
+
 def _count(
     batches: Iterable[pa.RecordBatch], tree: ContextTree, shards: Shards
 ) -> Iterator[pa.RecordBatch]:
@@ -259,11 +387,13 @@ def _evidence(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Iterator[
 
 
 def _ask(
-    batches: Iterable[pa.RecordBatch], states: States, shards: Shards
+    batches: Iterable[pa.RecordBatch], states: States, shards: Shards, branching: Branching
 ) -> Iterator[pa.RecordBatch]:
     for number, batch in _numbered_slices(batches):
         words = tokenize(batch["text"])
-        found = states.tree.longest_states(words.hashes, states.retained)
+        anchors = found = states.tree.longest_states(words.hashes, np.ones_like(states.retained))
+        while not (retained := states.retained[found]).all():
+            found = np.where(retained, found, states.tree.parents[found])
         rows = np.repeat(np.arange(len(batch), dtype=np.int32), words.counts())
         vocabulary, ranks = words.ranked()
         ordered = np.sort(ranks << 32 | np.arange(len(ranks)))
@@ -271,13 +401,30 @@ def _ask(
         cover = shards.address(number % len(shards.lanes), number)
         cover |= {"doc_ids": batch["doc_id"].to_pylist(), "sizes": words.counts()}
         yield _post([cover, *shards.mail(number, QUESTIONS, tokens, found[places], rows[places])])
+        sender = {"lane": 0, "slice": number}
+        parcels = branching.parcels(words.hashes, anchors, rows)
+        yield _post([sender | {"shard": shard, "parcel": parcel} for shard, parcel in parcels])
 
 
-def _answer(batches: Iterable[pa.RecordBatch], states: States) -> Iterator[pa.RecordBatch]:
+def _answer(
+    batches: Iterable[pa.RecordBatch], states: States, rare: range
+) -> Iterator[pa.RecordBatch]:
     """Replace the questions in each parcel by sums per text. A shard's counts come first."""
     nothing = CountIndex(Counts(*(np.empty(0, name) for name in COUNTS.types)))
-    loaded: dict[int, CountIndex] = {}
+    loaded: dict[int, CountIndex | BranchIndex] = {}
     for row in _rows(batches):
+        if row["shard"] in rare:
+            table = unpack_table(row["parcel"])
+            if row["slice"] is None:
+                loaded.clear()
+                loaded[row["shard"]] = BranchIndex(table[:-2], table[-2], table[-1].view(float))
+            elif row["shard"] in loaded:
+                factors = loaded[row["shard"]].log_factors(table[:-1])
+                sums = np.bincount(table[-1].astype(np.int64), factors)
+                asking = np.flatnonzero(sums)
+                zeros = np.zeros(len(asking))
+                yield _post([row | {"parcel": ANSWERS.pack(asking, zeros, zeros, sums[asking])}])
+            continue
         if row["slice"] is None:
             loaded = {row["shard"]: CountIndex(Counts(*COUNTS.unpack(row["parcel"])))}
             continue

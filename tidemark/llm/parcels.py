@@ -4,6 +4,7 @@ Shuffling a Spark row for every word of a corpus costs several times the corpus
 instead sends all its records for one destination as a single compressed parcel.
 """
 
+import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,29 @@ class ParcelFormat:
         ]
 
 
+NUMBERS, HASHES = ParcelFormat(("<i4",)), ParcelFormat(("<u8",))
+TABLE_HEADER = "<2Q"  # rows, bytes of the small numbers
+
+
+def pack_table(table: np.ndarray) -> bytes:
+    """The parcel for a matrix of unsigned 64-bit values, most of which are small."""
+    values = table.ravel()
+    large = values >= 2**31 - 1
+    numbers = NUMBERS.pack(np.where(large, 0, values + 1))
+    header = struct.pack(TABLE_HEADER, len(table), len(numbers))
+    return header + numbers + HASHES.pack(values[large])
+
+
+def unpack_table(parcel: bytes) -> np.ndarray:
+    """The matrix that ``pack_table`` was given."""
+    rows, size = struct.unpack_from(TABLE_HEADER, parcel)
+    content = parcel[struct.calcsize(TABLE_HEADER) :]
+    (numbers,) = NUMBERS.unpack(content[:size])
+    values = (numbers - 1).astype(np.uint64)
+    (values[numbers == 0],) = HASHES.unpack(content[size:])
+    return values.reshape(rows, -1)
+
+
 def _planes(kind: np.dtype) -> int:
     """Integers are stored a byte at a time, so that their zero high bytes lie together."""
     return kind.itemsize if kind.kind == "i" else 1

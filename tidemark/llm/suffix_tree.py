@@ -150,7 +150,7 @@ class CountIndex:
 
 @dataclass(frozen=True)
 class States:
-    """The contexts of a trained tree.
+    """The common contexts of a trained tree.
 
     ``totals`` counts the tokens that follow each context and ``followers`` the distinct ones.
     ``retained`` marks the contexts that are states of the model.
