@@ -8,7 +8,12 @@ from hypothesis import strategies as st
 
 from tests.compare import records, values
 from tests.llm.texts import bag, edited, odd_documents, prose, with_clashing_columns
-from tidemark.llm.decontamination import drop_contaminated, find_copies, flag_contaminated
+from tidemark.llm.decontamination import (
+    drop_contaminated,
+    find_copies,
+    flag_contaminated,
+    skipped_items,
+)
 from tidemark.llm.passage_index import Matching, PassageIndex
 from tidemark.llm.random_walks import Walks, calibrated_walks, closest_substring
 from tidemark.llm.words import split_terms
@@ -108,6 +113,33 @@ def test_a_copy_is_reported_with_its_place(corpus, frames):
     assert values(copies, "doc_id", "item_id", "length", "distance", "stop") == [(1, 7, 6, 0, 7)]
 
 
+def test_distinctive_items_of_few_words_are_found_verbatim(corpus, frames):
+    # The items and texts are made up for the test.
+    clauses, clause = "小猫每天吃三条鱼，一周一共吃几条", "青い箱にりんごはいくつありますか"
+    items = [(1, clauses), (2, clause), (3, "Photosynthesis requires chlorophyll")]
+    texts = [
+        f"Q: 请问{clauses}呢？",
+        f"では{clause}と聞いた",
+        "so PHOTOSYNTHESIS, requires chlorophyll.",
+        "photosynthesis requires chlorophylls",
+        clauses.replace("三", "四"),
+        clause[:8],
+        clause[8:],
+    ]
+    copies = find_copies(corpus([*enumerate(texts), *odd_documents()]), frames.of(ITEMS, items))
+    found = values(copies, "doc_id", "item_id", "length", "distance", "stop")
+    assert found == [(0, 1, 2, 0, 3), (1, 2, 1, 0, 1), (2, 3, 3, 0, 4)]
+
+
+def test_common_phrases_are_reported_and_can_be_searched_for(corpus, frames, caplog):
+    benchmark = frames.of(ITEMS, [(1, "of the"), (2, None), (3, prose(9, seed=1)), (4, "x" * 20)])
+    documents = corpus([(1, "end of the day")])
+    assert find_copies(documents, benchmark).isEmpty()
+    assert "too short to search for: [1, 2]" in caplog.text
+    assert values(skipped_items(benchmark), "item_id") == [1, 2]
+    assert values(find_copies(documents, benchmark, Matching(min_chars=1)), "item_id") == [1]
+
+
 def test_empty_tables(corpus, frames):
     assert flag_contaminated(corpus([]), frames.of(ITEMS, [(1, prose(9, seed=1))])).isEmpty()
     flags = flag_contaminated(corpus([(1, "a b"), (2, None)]), frames.of(ITEMS, []))

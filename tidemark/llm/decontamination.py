@@ -3,8 +3,10 @@
 The benchmark is indexed in blocks of bounded size. Each block travels to the tasks that read the
 corpus, so the search shuffles no text. There, item-sized windows are embedded by random walks,
 sampled coordinates of the embeddings select candidates, and the edit distance verifies them.
+Items of very few words are looked up verbatim instead.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
-from tidemark.llm.passage_index import Match, Matching, PassageIndex
+from tidemark.llm.passage_index import Match, Matching, PassageIndex, VerbatimIndex
 from tidemark.llm.rows import ROW_KEY, doc_id, row_key, text, without
 from tidemark.llm.words import in_slices, split_terms
 
@@ -37,7 +39,7 @@ def find_copies(
     A copy has the ``doc_id`` and ``ROW_KEY`` of its document, the ``item_id``, the ``length`` of
     the passage in words, its edit ``distance`` and the word number ``stop`` at which it ends. Null
     and empty items and documents match nothing. The corpus is read once for every ``block_bytes``
-    of distinct items.
+    of distinct items. The ids of the ``skipped_items`` are logged as a warning.
     """
     items = checkpoint(benchmark.select(F.col("item_id").cast("long"), text()).distinct())
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
@@ -85,13 +87,31 @@ def drop_contaminated(
     return without(documents, find_copies(documents, benchmark, matching, block_bytes))
 
 
+def skipped_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items that are too short to be searched for."""
+
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            _, skipped = matching.short_items(batch["text"], split_terms(batch["text"]))
+            yield batch.take(skipped)
+
+    items = benchmark.select(F.col("item_id").cast("long"), text())
+    return items.mapInArrow(select, "item_id long, text string")
+
+
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     item_ids, item_texts = (column.combine_chunks() for column in items.columns)
-    index = PassageIndex(split_terms(item_texts), matching)
+    words = split_terms(item_texts)
+    short, skipped = matching.short_items(item_texts, words)
+    index, verbatim = PassageIndex(words, matching), VerbatimIndex(item_texts, short)
+    if len(skipped):
+        ids = item_ids.take(skipped).sort().to_pylist()
+        logging.getLogger(__name__).warning("Benchmark items too short to search for: %s", ids)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            if matches := sorted(set(index.search(split_terms(batch["text"])))):
+            copies = {*index.search(split_terms(batch["text"])), *verbatim.search(batch["text"])}
+            if matches := sorted(copies):
                 found = dict(zip(Match._fields, np.array(matches, np.int32).T))
                 rows = batch.drop_columns("text").take(found.pop("text"))
                 found = {"item_id": item_ids.take(found.pop("item"))} | found

@@ -1,6 +1,7 @@
 """An index of benchmark passages that a task searches its texts with."""
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from tidemark.llm.arrays import changes, mix, ranges
+from tidemark.llm.arrays import GOLDEN_GAMMA, changes, mix, ranges
 from tidemark.llm.random_walks import PADDING, calibrated_walks, closest_substring
-from tidemark.llm.words import Words
+from tidemark.llm.words import Words, split_term_parts
 
 WINDOWS_AT_ONCE = 1024
 
@@ -23,20 +25,32 @@ class Matching:
     Texts are compared as their runs of letters and digits, without regard to case. A copy may
     have ``edit_share`` of an item's words inserted, deleted or replaced. Exact copies are always
     found, and at least ``recall`` of those with that many random edits. An item of more than
-    ``max_words`` is cut into equal passages, any of which counts; one of fewer than ``min_words``
-    is too common a phrase to count.
+    ``max_words`` is cut into equal passages, any of which counts.
+
+    An item of fewer than ``min_words`` must be copied without edits. If it also has fewer than
+    ``min_chars`` letters and digits, of which wide East Asian ones count twice, it is too common a
+    phrase to count and is reported as skipped. With ``min_chars=1`` every item with a word counts.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
     min_words: int = 5
     max_words: int = 64
+    min_chars: int = 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share < 1 / 3 and 0 < self.recall < 1):
             raise ValueError("edit_share must be under a third, and recall between 0 and 1")
         if not 2 <= self.min_words <= self.max_words // 2:
             raise ValueError("min_words must be from 2 to half of max_words")
+        if self.min_chars < 1:
+            raise ValueError("min_chars must be positive")
+
+    def short_items(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the items under ``min_words``: those that count, and the skipped ones."""
+        short = np.flatnonzero(words.counts() < self.min_words)
+        widths = np.fromiter(map(_width, texts.take(short).to_pylist()), np.int64)
+        return short[widths >= self.min_chars], short[widths < self.min_chars]
 
 
 class Match(NamedTuple):
@@ -140,6 +154,58 @@ class PassageIndex:
                 yield from size_class.search(words, starts[skip : skip + WINDOWS_AT_ONCE])
 
 
+class VerbatimIndex:
+    """The ``items`` of a benchmark that must be copied without edits.
+
+    In a script without spaces, a copy may begin and end in the middle of a run of letters.
+    """
+
+    def __init__(self, texts: pa.Array, items: np.ndarray) -> None:
+        parts, _ = split_term_parts(texts.take(items))
+        self._firsts = pd.Index(np.unique(parts.hashes[parts.bounds[:-1]]))
+        self._owners, by_size = defaultdict(list), defaultdict(list)
+        keys = _Stretches(parts.hashes).keys(parts.bounds[:-1], parts.bounds[1:])
+        for item, key, own in zip(items, keys, np.split(parts.hashes, parts.bounds[1:-1])):
+            self._owners[own.tobytes()].append(item)
+            by_size[len(own)].append(key)
+        self._keys = {size: pd.Index(np.unique(own)) for size, own in by_size.items()}
+
+    def search(self, texts: pa.Array) -> Iterator[Match]:
+        """All copies in some texts."""
+        if not self._keys:
+            return
+        parts, opens = split_term_parts(texts)
+        stretches, terms = _Stretches(parts.hashes), np.cumsum(opens)
+        places = np.flatnonzero(self._firsts.get_indexer(parts.hashes) >= 0)
+        room = parts.bounds[parts.text_at(places) + 1] - places
+        for size, keys in self._keys.items():
+            starts = places[room >= size]
+            starts = starts[keys.get_indexer(stretches.keys(starts, starts + size)) >= 0]
+            for start, text in zip(starts, parts.text_at(starts)):
+                length, stop = terms[start + size - 1] + 1 - terms[[start, parts.bounds[text]]]
+                for item in self._owners.get(parts.hashes[start : start + size].tobytes(), ()):
+                    yield Match(text, item, length, 0, stop)
+
+
+class _Stretches:
+    """Polynomial hashes of any stretches of a sequence, from its running sums."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        inverse = np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
+        powers = np.cumprod(np.full(len(values), GOLDEN_GAMMA))
+        self._inverses = np.cumprod(np.full(len(values), inverse))
+        self._sums = np.append(np.uint64(0), np.cumsum(values * powers))
+
+    def keys(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return (self._sums[stops] - self._sums[starts]) * self._inverses[starts]
+
+
+def _width(text: str) -> int:
+    """The number of letters and digits, with wide ones counted twice."""
+    letters = (sign for sign in text if unicodedata.category(sign)[0] in "LMN")
+    return sum(1 + (unicodedata.east_asian_width(sign) == "W") for sign in letters)
+
+
 def _variety(sequences: np.ndarray) -> np.ndarray:
     """The number of distinct words in each row."""
     return np.count_nonzero(np.diff(np.sort(sequences, axis=1), axis=1), axis=1) + 1

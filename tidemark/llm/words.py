@@ -17,6 +17,8 @@ SLICE_BYTES = 3 * 2**20
 # Words up to this length are hashed all at once, a chunk at a time, and longer ones one by one.
 SHORT_WORD_BYTES, CHUNK_BYTES = 64, 8
 CHUNK_MASKS = np.array([256**size - 1 for size in range(CHUNK_BYTES + 1)], np.uint64)
+# How the Unicode names begin in scripts that are written without spaces between words.
+UNSPACED = tuple("CJK IDEOGRAPHIC HIRAGANA KATAKANA HALFWIDTH THAI LAO KHMER MYANMAR".split())
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,20 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters and digits of any script, without regard to case."""
-    # "ß" is "SS" in capitals, so both become "ss".
-    return _split(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), _in_terms)
+    return _split(_without_case(texts), _in_terms)
+
+
+def split_term_parts(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The terms, cut around each character of an unspaced script, and which parts begin a term."""
+    joined, text_starts = _joined(_without_case(texts))
+    content = np.frombuffer(joined, np.uint8)
+    inside = _in_terms(content)
+    alone = _beyond_ascii(content, lambda sign: unicodedata.name(sign, "").startswith(UNSPACED))
+    follows = np.roll(inside, 1)
+    opens = inside & (content & 0xC0 != 0x80) & (~follows | alone | np.roll(alone, 1))
+    starts, stops = np.flatnonzero(opens), np.flatnonzero(follows & (opens | ~inside))
+    parts = Words(_hashes(joined, starts, stops - starts), np.searchsorted(starts, text_starts))
+    return parts, ~follows[starts]
 
 
 def as_bytes(texts: pa.Array) -> np.ndarray:
@@ -75,12 +89,22 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
+def _without_case(texts: pa.Array) -> pa.Array:
+    # "ß" is "SS" in capitals, so both become "ss".
+    return pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+
+
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The texts with spaces between and after them, and where each starts."""
+    contents = as_bytes(texts)
+    starts = offsets(np.fromiter(map(len, contents), np.int64) + 1)
+    return b" ".join([*contents, b" " * CHUNK_BYTES]), starts
+
+
 def _split(texts: pa.Array, inside: Callable[[np.ndarray], np.ndarray]) -> Words:
     """The stretches of bytes that are ``inside`` a word, which a space never is."""
-    contents = as_bytes(texts)
-    joined = b" ".join([*contents, b" " * CHUNK_BYTES])
+    joined, text_starts = _joined(texts)
     starts, stops = stretches(inside(np.frombuffer(joined, np.uint8))).T.copy()
-    text_starts = offsets(np.fromiter(map(len, contents), np.int64) + 1)
     return Words(_hashes(joined, starts, stops - starts), np.searchsorted(starts, text_starts))
 
 
@@ -91,12 +115,18 @@ def _in_words(content: np.ndarray) -> np.ndarray:
 def _in_terms(content: np.ndarray) -> np.ndarray:
     """The bytes of letters, marks and digits in lower-cased UTF-8."""
     inside = _between(content, "a", "z") | _between(content, "0", "9")
+    return inside | _beyond_ascii(content, lambda sign: unicodedata.category(sign)[0] in "LMN")
+
+
+def _beyond_ascii(content: np.ndarray, wanted: Callable[[str], bool]) -> np.ndarray:
+    """The bytes of the ``wanted`` characters among those that take several."""
+    inside = np.zeros(len(content), bool)
     places = np.flatnonzero(content >= 0x80)
     wide = content[places]
     codes, points = pd.factorize(np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), "<u4"))
-    of_terms = np.array([unicodedata.category(chr(point))[0] in "LMN" for point in points], bool)
+    chosen = np.array([wanted(chr(point)) for point in points], bool)
     # Of the bytes of a character beyond ASCII, only the first has both of its top bits set.
-    inside[places] = of_terms[codes][np.cumsum(wide >= 0xC0) - 1]
+    inside[places] = chosen[codes][np.cumsum(wide >= 0xC0) - 1]
     return inside
 
 
