@@ -5,6 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,6 +17,7 @@ from tidemark.llm.tokens import LONGEST_RUN, Encoder, count_tokens
 from tidemark.llm.variable_packing import pack_variable, sequence_costs, variable_best_fit
 
 LENGTHS = "doc_id long, n_tokens long"
+GPT2_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 COSTS = {8: 10.0, 16: 17.0, 32: 40.0}
 
 
@@ -43,6 +45,15 @@ def test_very_long_runs_are_encoded_without_loss(encoder, encoding):
     assert encoding.decode(encoder.encode(pa.array([runs]))[0][:-1].tolist()) == runs
 
 
+@pytest.mark.parametrize("unit", ["the", "123", "=-=", "の漢字", "\n", "\n\n ", " "])
+@pytest.mark.parametrize("size", [LONGEST_RUN + 3, 1_100_001])
+def test_very_long_runs_get_the_ids_of_the_whole_text(encoder, encoding, unit, size):
+    run = unit * (size // len(unit))
+    text = f"a {run} b\t{run}"
+    pieces = map(encoding._encode_single_piece, regex.findall(GPT2_PATTERN, text))
+    assert np.array_equal(encoder.encode(pa.array([text]))[0][:-1], np.concatenate([*pieces]))
+
+
 @given(st.lists(st.integers(1, 16), max_size=40))
 def test_the_segment_tree_finds_the_bins_that_a_scan_would(sizes):
     sizes, rooms = sorted(sizes, reverse=True), []

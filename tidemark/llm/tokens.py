@@ -20,9 +20,11 @@ from tidemark.llm.words import as_bytes, in_slices
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How texts are split before merging, for the vocabularies of the GPT-2 family.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A longer run of letters, digits, signs or spaces is encoded in parts, which decode to the same.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+# The look-ahead overflows the tokenizer's stack on a huge run of white space. A run longer than
+# this gets a mark just where the pattern would end it, so it is merged whole without looking ahead.
 LONGEST_RUN = 4096
+LONG_BLANK = rf"(?<!\s)\s{{{LONGEST_RUN},}}(?!\S)"
 # Marks that keep words apart while they are encoded together. A word never has a visible ASCII
 # character before a space, so it cannot contain them.
 WORD_END, RUN_BREAK = "< >", "[ ]"
@@ -62,7 +64,7 @@ class Encoder:
         words, word_bounds = _cut_before_spaces(texts)
         spelled = words.dictionary.to_numpy(zero_copy_only=False)
         for long in np.flatnonzero(pc.binary_length(words.dictionary).to_numpy() > LONGEST_RUN):
-            spelled[long] = RUN_BREAK.join(_short_runs(spelled[long]))
+            spelled[long] = regex.sub(LONG_BLANK, rf"\g<0>{RUN_BREAK}", spelled[long])
         together = WORD_END.join([*spelled, ""])
         merged = self._encoding.encode_to_numpy(together, allowed_special="all")
         merged = merged[merged <= self.end_id].astype(self.id_type)
@@ -93,12 +95,6 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return documents.select(doc_id(), text()).mapInArrow(count, "doc_id long, n_tokens long")
 
 
-def _short_runs(word: str) -> Iterator[str]:
-    for run in regex.findall(SPLIT_PATTERN, word):
-        for start in range(0, len(run), LONGEST_RUN):
-            yield run[start : start + LONGEST_RUN]
-
-
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts into words with their leading space, and tell which words each text has.
 
