@@ -13,6 +13,7 @@ from tidemark.llm.inputs import read_corpus
 STATEMENTS = {
     queries.substring_dedup: queries_sql.TEXTS_WITHOUT_REPEATS,
     queries.exact_dedup: queries_sql.OWNERS_OF_EQUAL_TEXTS,
+    queries.filter_interaction_audit: queries_sql.FILTER_STEPS_IN_ALL_ORDERS,
 }
 
 
@@ -20,7 +21,8 @@ STATEMENTS = {
 def test_a_query_matches_its_statement(spark, sample_dir, corpus_dir, query):
     for data_dir in (sample_dir, corpus_dir(documents=odd_documents())):
         with duckdb.connect() as database:
-            database.register("documents", read_corpus(spark, data_dir).toArrow())
+            for table in ("documents", "labels"):
+                database.register(table, read_corpus(spark, data_dir, table).toArrow())
             expected = database.sql(STATEMENTS[query]).to_arrow_table().to_pylist()
         assert_same(records(query(spark, data_dir)), expected)
 

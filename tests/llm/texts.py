@@ -33,6 +33,16 @@ CLASHING_NAMES = (
     "probability",
     "host",
     "key",
+    "part",
+    "mask",
+    "digest",
+    "words",
+    "good",
+    "A",
+    "planes",
+    "cluster",
+    "shard",
+    "score",
     "_salt",
     "odd.name",
 )

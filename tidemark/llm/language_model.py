@@ -22,7 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.checkpoints import checkpoint_and_release
 from tidemark.llm.arrays import changes, run_bounds
 from tidemark.llm.branches import (
     ANCHOR,
@@ -34,6 +33,7 @@ from tidemark.llm.branches import (
 )
 from tidemark.llm.parcels import ParcelFormat, pack_table, unpack_table
 from tidemark.llm.rows import doc_id, text
+from tidemark.llm.shuffles import checkpoint_and_release
 from tidemark.llm.suffix_tree import (
     CONTEXT_COLUMNS,
     ROOT,

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint, fresh_folder
+from tidemark.llm.clustering import cluster_embeddings
 from tidemark.llm.decontamination import flag_contaminated
 from tidemark.llm.exact_dedup import exact_duplicates
+from tidemark.llm.filter_audit import QualityFilters, audit_filters, with_labels
 from tidemark.llm.inputs import read_corpus
 from tidemark.llm.language_model import train_suffix_tree
+from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packed_sequences import pack_sequences, read_sequences, write_sequences
 from tidemark.llm.rows import text
 from tidemark.llm.sharding import assign_shards, shard_of
@@ -20,6 +23,8 @@ from tidemark.llm.variable_packing import pack_variable, sequence_costs
 FOLDS, HELD_OUT_FOLD = 7, 2
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
+# Neighbours are searched for the vectors whose id is a multiple of this.
+QUERY_SPACING = 20
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +108,32 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_corpus(spark, data_dir), benchmark)
 
 
+def filter_interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five quality filters remove at each step of each of their 120 orders."""
+    failures = QualityFilters().failures(read_corpus(spark, data_dir), part="lang")
+    return audit_filters(
+        with_labels(failures, read_corpus(spark, data_dir, "labels")),
+        {name: F.col(name) for name in "ABCDE"},
+        F.col("part"),
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 16 after three iterations, with the digest of its centroid."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    centroids, assigned = cluster_embeddings(embeddings, clusters=16, iterations=3, scale=64)
+    digests = F.lit(centroids.digests()).cast("array<string>")
+    return assigned.withColumn("centroid_sha256", digests[F.col("cluster")])
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 embeddings with the largest inner product, among all."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return nearest_neighbours(embeddings, queries, k=20)
+
+
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     """A model of three grades, learned from the documents that are labelled toxic or not."""
     labels = read_corpus(spark, data_dir, "labels")

@@ -36,3 +36,39 @@ SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM (SELECT doc_id, {_LOWERED} AS lowered FROM documents)
 WINDOW equal AS (PARTITION BY lowered)
 """
+
+FILTER_STEPS_IN_ALL_ORDERS = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS content,
+        regexp_extract_all(content, {_WORD}) AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+        if(len(words) < 200, 'A', '')
+            || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+            || if(100 * len(regexp_extract_all(content, '[A-Z]')) > 3 * length(content), 'C', '')
+            || if(regexp_matches(content, '[#$%&*|]'), 'D', '')
+            || if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '') AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), steps AS (
+    SELECT *, filter_order[step] AS "filter", contains(failed, filter_order[step]) AS fails,
+        length(translate(left(filter_order, step - 1), failed, '')) < step - 1 AS gone
+    FROM judged, orders, range(1, 6) AS places(step) WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step, "filter",
+    count(*) FILTER (NOT gone AND NOT fails) AS kept,
+    count(*) FILTER (NOT gone AND fails) AS removed,
+    count(*) FILTER (gone AND fails) AS redundant,
+    count(*) FILTER (failed = "filter") AS unique_fails,
+    count(*) FILTER (NOT gone AND fails AND good) AS good_lost,
+    count(*) FILTER (NOT gone AND fails AND toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, "filter"))::BIGINT AS shapley
+FROM steps GROUP BY part, filter_order, step, "filter"
+"""
