@@ -41,13 +41,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_release(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows``, and have Spark free the shuffles that it ran for them at once."""
-    kept = checkpoint(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return kept
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several uses. Lost parts are computed again."""
