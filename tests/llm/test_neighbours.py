@@ -8,7 +8,7 @@ import pytest
 from tests.compare import values
 from tests.llm.texts import bag, with_clashing_columns
 from tidemark.llm import queries
-from tidemark.llm.collisions import WINDOW, Hashing, Search, Shell, in_at_least
+from tidemark.llm.collisions import CELL_WIDTH, WINDOW, Hashing, Search, Shell, in_at_least
 from tidemark.llm.inputs import read_corpus
 from tidemark.llm.neighbours import Indexing, measured_recall, nearest_neighbours
 
@@ -57,9 +57,11 @@ def test_candidates_are_the_vectors_that_lie_in_enough_windows():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     hashing, radii = Hashing.drawn(8, 32, recall=0.9, seed=0), np.linspace(0.1, 2, 70)
     projected = vectors @ hashing.projections[:-1]
-    inside = np.abs(projected[:70, None] - projected) <= WINDOW * radii[:, None, None]
-    found = as_flags(Shell(vectors, 1.0, hashing).candidates(projected[:70], radii))
-    assert (found[:, :200] == (inside.sum(axis=2) >= hashing.threshold)).all()
+    beyond = np.abs(projected[:70, None] - projected) - WINDOW * radii[:, None, None]
+    counts = ((beyond <= rounding).sum(axis=2) for rounding in (0, CELL_WIDTH))
+    sure, possible = (count >= hashing.threshold for count in counts)
+    found = as_flags(Shell(vectors, 1.0, hashing).candidates(projected[:70], radii))[:, :200]
+    assert (sure <= found).all() and (found <= possible).all()
 
 
 @pytest.mark.parametrize("shape", ["sphere", "lengths", "clusters", "wide", "flat"])

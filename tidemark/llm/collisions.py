@@ -10,6 +10,7 @@ ball and lifted onto a sphere by one more component. See Huang et al., "H2-ALSH"
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -19,14 +20,20 @@ from tidemark.llm.arrays import offsets, ranges
 # Half the width of a window, in standard deviations of a projected distance of one radius. Around
 # this value the collision count tells near from far best.
 WINDOW = 1.5
-FIRST_RADIUS, RADIUS_GROWTH = 0.25, 1.25
+FIRST_RADIUS, RADIUS_GROWTH = 0.5, 1.25
 # Added to each radius, so that rounding cannot hide a vector that ties with the last one kept.
 RADIUS_SLACK = 1e-6
 CALIBRATION_TRIALS = 4000
 SHELL_VECTORS = 1024
 # The shortest vector of a shell is at least this share of its longest.
 SHELL_THICKNESS = 0.7
-QUERIES_AT_ONCE = 64
+# Windows are widened to whole cells, so that their ends need no search. Projections have a standard
+# deviation of 1, and the outermost cells take all that lies beyond.
+CELLS, CELL_WIDTH = 256, 1 / 40
+# These keep the arrays of one step within a processor's cache.
+QUERIES_AT_ONCE, PAIRS_AT_ONCE = 48, 512
+# Summing a product's terms in another order moves it by less than this share of both lengths.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -56,52 +63,61 @@ class Hashing:
 class Shell:
     """The sorted arrays of some vectors, none longer than ``longest``.
 
-    Beside each array lie the bit sets of its prefixes, so the members of any window are the
-    difference of two sets, and collisions are counted for 64 vectors at a time.
+    An array is kept as the bit sets of its prefixes, one for each cell. The members of any window
+    are then the difference of two sets, and collisions are counted for 64 vectors at a time.
     """
 
     def __init__(self, vectors: np.ndarray, longest: float, hashing: Hashing) -> None:
         self.size, self.threshold = len(vectors), hashing.threshold
         inside = vectors / longest
         lift = np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))
-        projected = (np.column_stack([inside, lift]) @ hashing.projections).T
-        order = projected.argsort(axis=1)
-        self.arrays = np.take_along_axis(projected, order, axis=1)
+        cells = _cells(np.column_stack([inside, lift]) @ hashing.projections)
 
-        members = np.zeros((len(order), self.size + 1, -(-self.size // 64)), np.uint64)
-        bits = np.uint64(1) << (order % 64).astype(np.uint64)
-        np.put_along_axis(members[:, 1:], (order // 64)[..., None], bits[..., None], axis=2)
-        self.prefixes = np.bitwise_or.accumulate(members, axis=1, out=members)
+        members, arrays = np.arange(self.size)[:, None], np.arange(cells.shape[1])
+        sets = np.zeros((CELLS + 1, len(arrays), -(-self.size // 64)), np.uint64)
+        bits = np.uint64(1) << (members % 64).astype(np.uint64)
+        np.bitwise_or.at(sets, (cells + 1, arrays, members // 64), bits)
+        for shorter, longer in pairwise(sets):
+            longer |= shorter
+        self.prefixes = sets.reshape(-1, sets.shape[-1])
 
     def candidates(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """Per query, given by its projections, the bit set of the vectors that collide enough."""
-        reach = WINDOW * radii
-        starts, stops = np.empty((2, *centres.T.shape), np.int64)
-        for number, (array, centre) in enumerate(zip(self.arrays, centres.T)):
-            starts[number] = array.searchsorted(centre - reach, side="left")
-            stops[number] = array.searchsorted(centre + reach, side="right")
         found = np.empty((len(radii), self.prefixes.shape[-1]), np.uint64)
-        each = np.arange(len(self.arrays))[:, None]
+        arrays = np.arange(centres.shape[1])
         for skip in range(0, len(radii), QUERIES_AT_ONCE):
             part = slice(skip, skip + QUERIES_AT_ONCE)
-            windows = self.prefixes[each, stops[:, part]] ^ self.prefixes[each, starts[:, part]]
+            reach = WINDOW * radii[part, None]
+            ends = _cells(centres[part] - reach), _cells(centres[part] + reach) + 1
+            rows = ((end * len(arrays) + arrays).T for end in ends)
+            before, windows = (self.prefixes.take(own, axis=0) for own in rows)
+            windows ^= before
             found[part] = in_at_least(windows, self.threshold)
         return found
 
 
+def _cells(projected: np.ndarray) -> np.ndarray:
+    return np.clip(projected / CELL_WIDTH + CELLS // 2, 0, CELLS - 1).astype(np.int64)
+
+
 def in_at_least(sets: np.ndarray, threshold: int) -> np.ndarray:
     """The members of at least ``threshold`` of some bit sets, whose number is a power of two.
 
     Each binary digit of the counts is a bit set too, and halves are added until one count is left.
+    The sums are worked out in place, so ``sets`` is overwritten.
     """
     digits = [sets]
-    while len(digits[0]) > 1:
-        carry, summed = np.uint64(0), []
-        for left, right in (np.split(digit, 2) for digit in digits):
-            odd = left ^ right
-            summed.append(odd ^ carry)
-            carry = left & right | odd & carry
-        digits = [*summed, carry]
+    while half := len(digits[0]) // 2:
+        carry = None
+        for digit in digits:
+            total, other = digit[:half], digit[half:]
+            both = total & other
+            total ^= other
+            if carry is not None:
+                both |= np.bitwise_and(total, carry, out=other)
+                total ^= carry
+            carry = both
+        digits = [*(digit[:half] for digit in digits), carry]
     reached = ~np.zeros_like(sets[0])
     for place, (digit,) in enumerate(digits):
         reached = reached & digit if threshold >> place & 1 else reached | digit
@@ -112,8 +128,7 @@ class Search:
     """The best ``scores`` and ``ids`` found so far for some queries, best first in each row."""
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, hashing: Hashing) -> None:
-        self.own_ids, self.hashing = ids, hashing
-        self.components = np.ascontiguousarray(queries.T)
+        self.own_ids, self.queries, self.hashing = ids, queries, hashing
         self.lengths = np.linalg.norm(queries, axis=1)
         self.centres = (queries / self.lengths[:, None]) @ hashing.projections[:-1]
         self.scores = np.full((len(ids), k), -np.inf)
@@ -135,15 +150,18 @@ class Search:
         asking = np.flatnonzero(self._cosines(longest) <= 1 + RADIUS_SLACK)
         if not len(asking):
             return
-        shell, components = Shell(vectors, longest, self.hashing), np.ascontiguousarray(vectors.T)
+        shell = Shell(vectors, longest, self.hashing)
         has_enough = np.isfinite(self.scores[asking, -1])
         radii = np.where(has_enough, self._radii(longest)[asking], FIRST_RADIUS)
         seen = np.uint64(0)
         while len(asking):
             found = shell.candidates(self.centres[asking], radii)
             fresh = (found & ~seen).view(np.uint8)
-            rows, members = np.unpackbits(fresh, 1, shell.size, bitorder="little").nonzero()
-            self._verify(asking[rows], ids[members], components, members)
+            flags = np.unpackbits(fresh, 1, shell.size, bitorder="little").view(bool)
+            rows, members = np.divmod(np.flatnonzero(flags), shell.size)
+            queries, members = self._verify(asking[rows], members, vectors, longest)
+            scores = _products(self.queries, queries, vectors, members)
+            self._keep_best(queries, ids[members], scores)
             needed = self._radii(longest)[asking]
             short = radii < needed
             asking, seen = asking[short], found[short]
@@ -157,13 +175,19 @@ class Search:
         return np.sqrt(np.maximum(2 - 2 * self._cosines(longest), 0)) + RADIUS_SLACK
 
     def _verify(
-        self, queries: np.ndarray, ids: np.ndarray, components: np.ndarray, members: np.ndarray
-    ) -> None:
-        """Score pairs on the original vectors, summing in order so that equal vectors tie."""
+        self, queries: np.ndarray, members: np.ndarray, vectors: np.ndarray, longest: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose inner product reaches that of the query's last neighbour."""
         self.verified += len(queries)
-        scores = np.zeros(len(queries))
-        for asked, stored in zip(self.components, components):
-            scores += asked[queries] * stored[members]
+        scores = np.empty(len(queries))
+        for skip in range(0, len(queries), PAIRS_AT_ONCE):
+            part = slice(skip, skip + PAIRS_AT_ONCE)
+            pairs = self.queries.take(queries[part], 0), vectors.take(members[part], 0)
+            scores[part] = np.einsum("ij,ij->i", *pairs)
+        reaches = scores >= (self.scores[:, -1] - ROUNDING * longest * self.lengths)[queries]
+        return queries[reaches], members[reaches]
+
+    def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         good = (scores >= self.scores[queries, -1]) & (ids != self.own_ids[queries])
         changed, gains = np.unique(queries[good], return_counts=True)
 
@@ -174,3 +198,15 @@ class Search:
         firsts = ranges(offsets(gains + k)[:-1], np.full(len(changed), k))
         best = np.lexsort((ids, -scores, owners))[firsts].reshape(-1, k)
         self.ids[changed], self.scores[changed] = ids[best], scores[best]
+
+
+def _products(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The inner products of pairs of rows, summed in order, so that equal vectors always tie."""
+    scores = np.empty(len(left_rows))
+    for skip in range(0, len(scores), PAIRS_AT_ONCE):
+        part = slice(skip, skip + PAIRS_AT_ONCE)
+        terms = left.take(left_rows[part], 0) * right.take(right_rows[part], 0)
+        scores[part] = terms.cumsum(axis=1)[:, -1]
+    return scores

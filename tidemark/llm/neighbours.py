@@ -29,8 +29,9 @@ FOUND = pa.schema(
 )
 # A task searches for this many queries at a time, which bounds the pairs that it verifies at once.
 QUERIES_PER_SEARCH = 2048
-# A shard should have several shells, because the first one costs most: it finds the radius.
-MIN_SHARD_VECTORS = 4 * SHELL_VECTORS
+# Idle tasks are given shards of about this size. The first shell of each costs most, as it has to
+# find the radius, so smaller ones would add more work than they share out.
+SHORT_SHARD = 16 * SHELL_VECTORS
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     vectors, asked = checkpoint(_usable(embeddings)), checkpoint(_usable(queries))
     rows, tasks = vectors.count(), max_shuffle_partitions(embeddings.sparkSession)
-    shards = max(math.ceil(rows / indexing.shard_rows), min(tasks, rows // MIN_SHARD_VECTORS), 1)
+    shards = max(math.ceil(rows / indexing.shard_rows), min(tasks, math.ceil(rows / SHORT_SHARD)), 1)
     blocks = max(math.ceil(asked.count() / indexing.shard_rows), 1)
     sharded = vectors.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
     to_each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
