@@ -1,12 +1,16 @@
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
+
+import pytest
 
 from tests.compare import values
-from tidemark.distributed.components import connected_components
+from tidemark.distributed import components
+from tidemark.distributed.components import LINKS_PER_TASK, connected_components
 
 
-def found_groups(frames, links):
-    labelled = connected_components(frames.of("source int, target int", links))
+def found_groups(frames, links, links_per_task=LINKS_PER_TASK):
+    labelled = connected_components(frames.of("source int, target int", links), links_per_task)
     groups = defaultdict(list)
     for node, component in values(labelled, "node", "component"):
         groups[component].append(node)
@@ -21,18 +25,35 @@ def merged_groups(links):
     return sorted(map(sorted, groups))
 
 
-def test_chains_hubs_and_random_links_are_grouped(frames):
+@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 50])
+def test_chains_hubs_and_random_links_are_grouped(frames, links_per_task):
     random = Random(0)
     chain = [(node, node + 1) for node in range(500)]
     hub = [(1000, node) for node in range(1001, 1300)]
     scattered = [tuple(random.sample(range(2000, 2400), 2)) for _ in range(200)]
     links = chain + hub + scattered + [(target, source) for source, target in chain[:50]]
-    assert found_groups(frames, links) == merged_groups(links)
+    random.shuffle(links)
+    assert found_groups(frames, links, links_per_task) == merged_groups(links)
 
 
 def test_grouping_needs_no_broadcast(frames, no_broadcast):
     links = [(1, 2), (2, 3), (3, 1), (7, 8)]
-    assert found_groups(frames, links) == [[1, 2, 3], [7, 8]]
+    assert found_groups(frames, links, links_per_task=1) == [[1, 2, 3], [7, 8]]
+
+
+@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 300])
+def test_a_pass_takes_a_bounded_number_of_jobs(spark, frames, monkeypatch, links_per_task):
+    passes = Mock(wraps=components._choose_parents)
+    monkeypatch.setattr(components, "_choose_parents", passes)
+    chain, group = [(node, node + 1) for node in range(1000)], f"components-{links_per_task}"
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        connected_components(frames.of("source int, target int", chain), links_per_task)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    assert passes.call_count <= (3 if links_per_task < len(chain) else 0)
+    assert len(jobs) <= 5 + 16 * passes.call_count
 
 
 def test_no_links_give_no_groups(frames):

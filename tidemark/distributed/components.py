@@ -1,65 +1,98 @@
-"""Connected components by randomised contraction.
+"""Connected components, by contraction within tasks and between them.
 
-In each pass every node joins the neighbour with the lowest hash, and the links are redrawn
-between the nodes that remain. A pass removes a constant share of the nodes on average, so even
-a long chain takes a logarithmic number of passes, each on a smaller graph than the last.
+Each task first replaces its links by stars, which connect the same nodes with fewer links. While
+more links are left than one task may hold, every node joins the neighbour with the lowest hash, and
+the links are redrawn between the nodes that remain, over as many tasks as they still need. A pass
+removes a constant share of the nodes on average, so even a long chain takes few of them.
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 
+ENDS = ("source", "target")
+# A task holds this many links in memory at a time.
+LINKS_PER_TASK = 2**18
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each linked ``node`` with a ``component``, one arbitrary node of its component.
 
     ``links`` has the non-null columns ``source`` and ``target``; direction does not matter.
     """
-    edges = _distinct_edges(links)
-    passes = []
-    while not passes or not edges.isEmpty():
-        parents = _choose_parents(edges, seed=len(passes))
-        # Going on to the parent's own choice makes each pass merge more.
-        passes.append(_chained(parents, parents))
-        for end in ("source", "target"):
+
+    def stars(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(*ENDS).where("source != target")
+        return ends.mapInArrow(partial(_stars, limit=links_per_task), ends.schema.toNullable())
+
+    edges, passes = checkpoint(stars(links).where("source != target")), []
+    while (tasks := math.ceil(edges.count() / links_per_task)) > 1:
+        passes.append(_choose_parents(edges, seed=len(passes)))
+        for end in ENDS:
             edges = _climb(edges, end, passes[-1])
-        edges = _distinct_edges(edges)
+        redrawn = edges.where("source != target").distinct().repartitionByRange(tasks, *ENDS)
+        edges = checkpoint(stars(redrawn).where("source != target"))
 
     # From the last pass backwards, each node takes the label of the node that it was merged into.
-    labels = passes.pop()
-    for parents in reversed(passes):
-        labels = _chained(parents, labels)
-    return labels.rows.withColumnRenamed("parent", "component")
+    labels = checkpoint(stars(edges.coalesce(1)).toDF("node", "parent"))
+    while passes:
+        merged = passes.pop().rows.toDF("member", "label")
+        labels = checkpoint(_climb(merged, "label", Lookup(labels, ["node"])).toDF(*labels.columns))
+    return labels.withColumnRenamed("parent", "component")
+
 
+def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node number below ``nodes``, the smallest one that two rows of ``ends`` link it to."""
+    roots = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return roots
 
-def _distinct_edges(links: DataFrame) -> DataFrame:
-    ends = ("source", "target")
-    proper = links.where(F.col("source") != F.col("target"))
-    return checkpoint(proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
+
+def _stars(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """For about every ``limit`` links, a link from each of their nodes to its group's centre."""
+
+    def centred(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        coded = pa.concat_arrays([batch[end] for end in ENDS for batch in held]).dictionary_encode()
+        nodes, ends = coded.dictionary, coded.indices.to_numpy().reshape(2, -1)
+        return pa.record_batch([nodes, nodes.take(smallest_connected(ends, len(nodes)))], ENDS)
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) > limit:
+            yield centred(waiting)
+            waiting = []
+    if waiting:
+        yield centred(waiting)
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> Lookup:
     """For each node, the one with the lowest hash among itself and its neighbours."""
     candidates = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("source", "target")
+        for end in ENDS
     )
     offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"), F.least(*candidates).alias("offer")
+        F.explode(F.array(*ENDS)).alias("node"), F.least(*candidates).alias("offer")
     )
     parents = offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
     return Lookup(checkpoint(parents), ["node"])
 
 
-def _chained(first: Lookup, second: Lookup) -> Lookup:
-    """For each node of ``first``, the parent that its parent has in ``second``."""
-    climbed = _climb(first.rows.toDF("member", "label"), "label", second)
-    return Lookup(checkpoint(climbed.toDF("node", "parent")), ["node"])
-
-
 def _climb(pairs: DataFrame, column: str, parents: Lookup) -> DataFrame:
     """Replace one of two columns by its parent; a node without one stays."""
     (other,) = set(pairs.columns) - {column}
