@@ -1,22 +1,20 @@
+import random
 from collections import Counter
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import records, values
-from tests.llm.texts import bag, edited, odd_documents, prose, with_clashing_columns
-from tidemark.llm.decontamination import (
-    drop_contaminated,
-    find_copies,
-    flag_contaminated,
-    skipped_items,
-)
-from tidemark.llm.passage_index import Matching, PassageIndex
+from tests.llm.texts import DOCUMENTS, bag, edited, odd_documents, prose, with_clashing_columns
+from tidemark.llm import decontamination
+from tidemark.llm.decontamination import drop_contaminated, find_copies, flag_contaminated
+from tidemark.llm.passage_index import Matching, search_passages
 from tidemark.llm.random_walks import Walks, calibrated_walks, closest_substring
-from tidemark.llm.words import split_terms
+from tidemark.llm.words import split_term_parts
 
 ITEMS = "item_id long, text string"
 WORDS = st.lists(st.integers(0, 3), max_size=20)
@@ -31,6 +29,30 @@ def plain_closest(pattern, words):
     return min(row), row.index(min(row))
 
 
+def has_plain_copy(item, words):
+    """Whether any stretch of the item that is long enough lies in the words with few edits."""
+    least, words, places = min(len(item), 32), np.array(words), np.arange(len(words) + 1)
+    for first in range(len(item) - least + 1):
+        row = np.zeros(len(places), int)
+        for length, wanted in enumerate(item[first:], 1):
+            row = np.append(length, np.minimum(row[:-1] + (words != wanted), row[1:] + 1))
+            row = np.minimum.accumulate(row - places) + places
+            if length >= least and row.min() <= length // 5:
+                return True
+    return False
+
+
+def whole_copies(items, texts, matching=Matching()):
+    """The distance of each text to each whole item that is found in it."""
+    wanted, words = (split_term_parts(pa.array(side)) for side in (items, texts))
+    return {
+        (match.text, match.item): match.distance
+        for length in set(wanted.counts().tolist())
+        for match in search_passages(wanted, length, words, matching)
+        if wanted.counts()[match.item] == length
+    }
+
+
 @given(WORDS.filter(len), WORDS)
 def test_the_bit_parallel_distance_is_that_of_the_full_table(pattern, words):
     assert closest_substring(pattern, words) == plain_closest(pattern, words)
@@ -56,16 +78,73 @@ def test_the_target_recall_is_reached_and_nothing_else_is_reported(recall):
         if distance <= allowed:
             truth[number, item] = distance
 
-    index = PassageIndex(split_terms(pa.array(items)), Matching(recall=recall))
-    found = {(m.text, m.item): m.distance for m in index.search(split_terms(pa.array(texts)))}
+    found = whole_copies(items, texts, Matching(recall=recall))
     assert found.items() <= truth.items()
     assert len(found) >= recall * len(truth) > 500
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 600])
-def test_copies_are_found_in_any_spelling_and_odd_rows_are_left_alone(corpus, frames, block_bytes):
+@pytest.mark.parametrize("script", ["spaced", "unspaced"])
+def test_whole_and_partial_copies_are_found_at_every_length(corpus, frames, script):
+    def written(text):
+        """In the unspaced script, each word is one made-up use of a Chinese character."""
+        signs = (characters.setdefault(word, chr(0x4E00 + len(characters))) for word in text.split())
+        return text if script == "spaced" else "".join(signs)
+
+    draw, characters = random.Random(0), {}
+    items = [prose(n, seed=n, vocabulary=10**9) for n in (6, 14, 31, 33, 46, 64, 65, 90, 140)]
+    texts, truth = [], set()
+    for number in range(360):
+        words = items[number % len(items)].split()
+        size = draw.choice([len(words), min(len(words), draw.randrange(24, 60))])
+        part = words[(first := draw.randint(0, len(words) - size)) : first + size]
+        copy = edited(" ".join(part), size // 5 + draw.choice([-1, 0, 0, 2]), seed=number)
+        texts.append(f"before{number} it {copy} after it")
+        if has_plain_copy(words, texts[-1].split()):
+            truth.add((number, number % len(items)))
+
+    benchmark = frames.of(ITEMS, enumerate(map(written, items)))
+    copies = find_copies(corpus(enumerate(map(written, texts))), benchmark)
+    found = set(values(copies, "doc_id", "item_id"))
+    assert found <= truth and 200 < len(truth) < 330
+    recalls = Counter(item for _, item in found), Counter(item for _, item in truth)
+    assert all(recalls[0][item] >= 0.9 * count for item, count in recalls[1].items())
+
+
+@pytest.mark.parametrize("words", [40, 64, 65, 200])
+def test_a_part_counts_wherever_it_lies_in_the_item(corpus, frames, words):
+    item = [f"word{number}" for number in range(words)]
+    parts = [item[:33], item[5:37], item[-32:], item[:25], item]
+    copies = find_copies(
+        corpus(enumerate(map(" ".join, parts))),
+        frames.of(ITEMS, [(1, " ".join(item))]),
+        Matching(edit_share=0),
+    )
+    lengths = {0: 33, 1: 32, 2: 32, 4: words}
+    expected = [(number, length, length / words) for number, length in lengths.items()]
+    assert values(copies, "doc_id", "length", "share") == expected
+
+
+def test_the_corpus_is_read_once_for_many_blocks_and_an_overfull_sieve(spark, frames, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SIEVE_CELLS", 3)
+    monkeypatch.setattr(decontamination, "MIN_LANE_WORDS", 200)
+    items, rows_read = [prose(20, seed=n) for n in range(12)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = [(n, f"{prose(30, seed=100 + n)} {item}") for n, item in enumerate(items)]
+    documents = frames.of(DOCUMENTS, rows).mapInArrow(counted, DOCUMENTS)
+    copies = find_copies(documents, frames.of(ITEMS, enumerate(items)), block_words=50)
+    assert values(copies, "doc_id", "item_id", "stop") == [(n, n, 50) for n in range(12)]
+    assert rows_read.value == len(rows)
+
+
+@pytest.mark.parametrize("block_words", [2**20, 20])
+def test_copies_are_found_in_any_spelling_and_odd_rows_are_left_alone(corpus, frames, block_words):
     short, long, nameless = prose(20, seed=101), prose(150, seed=102), prose(12, seed=103)
-    items = [(1, short), (1, short), (2, long), (None, nameless), (3, "w1 w2"), (4, None), (5, "")]
+    items = [(1, short), (1, short), (2, long), (None, nameless), (3, "?!"), (4, None), (5, "")]
     halves = short.split()[:10], short.split()[10:]
     planted = {
         10: (short, [1]),
@@ -77,34 +156,30 @@ def test_copies_are_found_in_any_spelling_and_odd_rows_are_left_alone(corpus, fr
     documents = corpus([*((doc_id, text) for doc_id, (text, _) in planted.items()), *clean])
     benchmark = with_clashing_columns(frames.of(ITEMS, items))
 
-    flags = records(flag_contaminated(documents, benchmark, block_bytes=block_bytes))
+    flags = records(flag_contaminated(documents, benchmark, block_words=block_words))
     assert len(flags) == len(planted) + len(clean)
     assert sorted((row["doc_id"], row["item_ids"]) for row in flags if row["contaminated"]) == [
         (doc_id, item_ids) for doc_id, (_, item_ids) in planted.items()
     ]
-    kept = drop_contaminated(documents, benchmark, block_bytes=block_bytes)
+    kept = drop_contaminated(documents, benchmark, block_words=block_words)
     assert kept.columns == documents.columns
     assert bag(kept, ["doc_id", "text"]) == Counter(clean)
 
 
 def test_an_item_does_not_match_across_two_texts():
     words = prose(20, seed=1).split()
-    index = PassageIndex(split_terms(pa.array([" ".join(words)])), Matching())
-    halves = pa.array([" ".join(words[:10]), " ".join(words[10:])])
-    assert not list(index.search(split_terms(halves)))
+    assert not whole_copies([" ".join(words)], [" ".join(words[:10]), " ".join(words[10:])])
 
 
 def test_a_text_that_repeats_a_known_pair_is_not_embedded():
-    index = PassageIndex(split_terms(pa.array([f"of of {prose(30, seed=1)}"])), Matching())
     with patch.object(Walks, "keys") as embed:
-        assert not list(index.search(split_terms(pa.array(["of " * 5000]))))
+        assert not whole_copies([f"of of {prose(30, seed=1)}"], ["of " * 5000])
     embed.assert_not_called()
 
 
 def test_repetitive_items_are_found_even_without_their_rare_words():
-    index = PassageIndex(split_terms(pa.array(["ha " * 20, "la " * 13 + "di da"])), Matching())
-    found = index.search(split_terms(pa.array(["ha " * 500, "la " * 15, "la " * 11])))
-    assert {(m.text, m.item, m.distance) for m in found} == {(0, 0, 0), (1, 1, 2)}
+    found = whole_copies(["ha " * 20, "la " * 13 + "di da"], ["ha " * 500, "la " * 15, "la " * 11])
+    assert found == {(0, 0): 0, (1, 1): 2}
 
 
 def test_a_copy_is_reported_with_its_place(corpus, frames):
@@ -113,31 +188,34 @@ def test_a_copy_is_reported_with_its_place(corpus, frames):
     assert values(copies, "doc_id", "item_id", "length", "distance", "stop") == [(1, 7, 6, 0, 7)]
 
 
-def test_distinctive_items_of_few_words_are_found_verbatim(corpus, frames):
+def test_short_and_unspaced_items_follow_the_same_rule(corpus, frames):
     # The items and texts are made up for the test.
     clauses, clause = "小猫每天吃三条鱼，一周一共吃几条", "青い箱にりんごはいくつありますか"
-    items = [(1, clauses), (2, clause), (3, "Photosynthesis requires chlorophyll")]
+    five_clauses = "早上下雨，中午放晴，下午刮风，晚上下雪，明天怎样"
+    short = ["Photosynthesis requires chlorophyll", "Who wrote Hamlet?", "Zugzwang"]
     texts = [
         f"Q: 请问{clauses}呢？",
         f"では{clause}と聞いた",
+        f"他说{five_clauses}呢",
         "so PHOTOSYNTHESIS, requires chlorophyll.",
-        "photosynthesis requires chlorophylls",
+        "I wonder who wrote Hamlet",
+        "It is zugzwang!",
         clauses.replace("三", "四"),
+        "photosynthesis requires chlorophylls",
         clause[:8],
         clause[8:],
     ]
-    copies = find_copies(corpus([*enumerate(texts), *odd_documents()]), frames.of(ITEMS, items))
-    found = values(copies, "doc_id", "item_id", "length", "distance", "stop")
-    assert found == [(0, 1, 2, 0, 3), (1, 2, 1, 0, 1), (2, 3, 3, 0, 4)]
-
-
-def test_common_phrases_are_reported_and_can_be_searched_for(corpus, frames, caplog):
-    benchmark = frames.of(ITEMS, [(1, "of the"), (2, None), (3, prose(9, seed=1)), (4, "x" * 20)])
-    documents = corpus([(1, "end of the day")])
-    assert find_copies(documents, benchmark).isEmpty()
-    assert "too short to search for: [1, 2]" in caplog.text
-    assert values(skipped_items(benchmark), "item_id") == [1, 2]
-    assert values(find_copies(documents, benchmark, Matching(min_chars=1)), "item_id") == [1]
+    benchmark = frames.of(ITEMS, enumerate([clauses, clause, five_clauses, *short]))
+    copies = find_copies(corpus([*enumerate(texts), *odd_documents()]), benchmark)
+    assert values(copies, "doc_id", "item_id", "length", "distance", "stop") == [
+        (0, 0, 15, 0, 18),
+        (1, 1, 16, 0, 18),
+        (2, 2, 20, 0, 22),
+        (3, 3, 3, 0, 4),
+        (4, 4, 3, 0, 5),
+        (5, 5, 1, 0, 3),
+        (6, 0, 15, 1, 15),
+    ]
 
 
 def test_empty_tables(corpus, frames):

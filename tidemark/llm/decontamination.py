@@ -1,30 +1,41 @@
-"""Finding the documents that contain benchmark items, even with some words edited.
+"""Finding the documents that contain benchmark items, even in part or with some words edited.
 
-The benchmark is indexed in blocks of bounded size. Each block travels to the tasks that read the
-corpus, so the search shuffles no text. There, item-sized windows are embedded by random walks,
-sampled coordinates of the embeddings select candidates, and the edit distance verifies them.
-Items of very few words are looked up verbatim instead.
+The corpus is read once, however large the benchmark is. A sieve of bounded size leaves only the
+excerpts that could hold a copy, and these are sent to the tasks that index the items. There,
+item-sized windows are embedded by random walks, sampled coordinates of the embeddings select
+candidates, and the edit distance verifies them.
 """
 
-import logging
 import math
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
-from tidemark.llm.passage_index import Match, Matching, PassageIndex, VerbatimIndex
+from tidemark.llm.arrays import offsets, ranges
+from tidemark.llm.passage_index import (
+    LONGEST_PASSAGE,
+    Match,
+    Matching,
+    Sieve,
+    grams,
+    search_passages,
+)
 from tidemark.llm.rows import ROW_KEY, doc_id, row_key, text, without
-from tidemark.llm.words import in_slices, split_terms
-
-BLOCK_BYTES = 16 * 2**20
-MATCHES = (
-    "doc_id long, id_hash long, text_hash long, item_id long, length int, distance int, stop int"
+from tidemark.llm.words import Words, in_slices, split_term_parts
+
+# A task indexes about this many words of items, and searches at least that many of excerpts.
+BLOCK_WORDS, MIN_LANE_WORDS = 2**21, 2**16
+CELLS_PER_WORD, MAX_SIEVE_CELLS = 16, 2**22
+DOCUMENT, ITEM = ("doc_id", *ROW_KEY), ("item_id", "item_hash", "item_words")
+MATCHES = pa.schema(
+    dict.fromkeys((*DOCUMENT, *ITEM, "length", "first", "distance", "stop"), pa.int64())
 )
 
 
@@ -32,38 +43,73 @@ def find_copies(
     documents: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = BLOCK_BYTES,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """The verified copies of the items, given as ``item_id`` and ``text``, in whole documents.
+    """One row for each document and item, given as ``item_id`` and ``text``, that it has a copy of.
+
+    It has the ``doc_id`` and ``ROW_KEY`` of the document, the ``item_id``, and the ``length`` in
+    words and the ``share`` of the item that verified passages cover. The edit ``distance`` and the
+    word number ``stop`` at which it ends are those of the longest, then closest, then first passage.
 
-    A copy has the ``doc_id`` and ``ROW_KEY`` of its document, the ``item_id``, the ``length`` of
-    the passage in words, its edit ``distance`` and the word number ``stop`` at which it ends. Null
-    and empty items and documents match nothing. The corpus is read once for every ``block_bytes``
-    of distinct items. The ids of the ``skipped_items`` are logged as a warning.
+    Every item with a word is searched for, so filter by ``length`` if short ones are mere phrases.
+    Null and empty items and documents match nothing, and equal rows count once. A very long text is
+    held whole by the task that reads it.
     """
-    items = checkpoint(benchmark.select(F.col("item_id").cast("long"), text()).distinct())
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    texts = documents.select(doc_id(), *row_key(), text())
-    found = (_search(texts, items.where(block == n).toArrow(), matching) for n in range(blocks))
-    return reduce(DataFrame.union, found)
+    distinct = benchmark.select(F.col("item_id").cast("long"), text()).distinct()
+    items = checkpoint(
+        distinct.withColumn("item_hash", F.xxhash64("text")).mapInArrow(
+            partial(_items_by_length, matching=matching),
+            "item_id long, item_hash long, item_words long, length long, words array<long>",
+        )
+    )
+    item_words = _words_by_length(items)
+    excerpts = checkpoint(
+        documents.select(doc_id(), *row_key(), text()).mapInArrow(
+            partial(_excerpts, sieve=_sieve(items, item_words, matching)),
+            "doc_id long, id_hash long, text_hash long, start long, length long, words array<long>",
+        )
+    )
+
+    # Per length, the tasks form a grid: the items are cut into blocks and the excerpts into lanes.
+    blocks = {length: math.ceil(words / block_words) for length, words in item_words.items()}
+    lanes = {
+        length: math.ceil(words / max(item_words[length] / blocks[length], MIN_LANE_WORDS))
+        for length, words in _words_by_length(excerpts).items()
+    }
+    tile = ("length", "block", "lane")
+    indexed = _dealt(items, ITEM, "block", blocks, "lane", lanes).groupBy(*tile)
+    searched = _dealt(excerpts.distinct(), (*ROW_KEY, "start"), "lane", lanes, "block", blocks)
+    passages = indexed.cogroup(searched.groupBy(*tile)).applyInArrow(
+        partial(_search_tile, matching=matching), from_arrow_schema(MATCHES)
+    )
+
+    covered = F.sequence("first", F.col("first") + F.col("length") - 1)
+    copies = passages.groupBy(*DOCUMENT, *ITEM).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("length"),
+        F.min(F.struct(-F.col("length"), "distance", "stop")).alias("best"),
+    )
+    share = (F.col("length") / F.col("item_words")).alias("share")
+    best = (F.col("best")[name].cast("int").alias(name) for name in ("distance", "stop"))
+    return copies.select(*DOCUMENT, "item_id", "length", share, *best)
 
 
 def flag_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = BLOCK_BYTES,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` and the least ``distance``.
+    """Per row: ``doc_id``, ``contaminated``, and a summary of its ``find_copies``.
 
-    An item without an id contaminates like any other, but is not listed.
+    That is the sorted ``item_ids``, the least ``distance``, and the greatest ``length`` and
+    ``share``. An item without an id contaminates like any other, but is not listed.
     """
-    copies = find_copies(documents, benchmark, matching, block_bytes)
+    copies = find_copies(documents, benchmark, matching, block_words)
     summaries = copies.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.min("distance").alias("distance"),
+        F.max("length").alias("length"),
+        F.max("share").alias("share"),
     )
     return (
         Lookup(checkpoint(summaries), ROW_KEY)
@@ -73,6 +119,8 @@ def flag_contaminated(
             F.col("distance").isNotNull().alias("contaminated"),
             F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"),
             "distance",
+            "length",
+            "share",
         )
     )
 
@@ -81,40 +129,103 @@ def drop_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = BLOCK_BYTES,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """The rows that contain no item, with all their columns."""
-    return without(documents, find_copies(documents, benchmark, matching, block_bytes))
+    return without(documents, find_copies(documents, benchmark, matching, block_words))
+
 
+def _words_by_length(rows: DataFrame) -> dict[int, int]:
+    """At most ``LONGEST_PASSAGE`` totals."""
+    return dict(rows.groupBy("length").agg(F.sum(F.size("words"))).collect())
 
-def skipped_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The ``item_id`` and ``text`` of the items that are too short to be searched for."""
 
-    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            _, skipped = matching.short_items(batch["text"], split_terms(batch["text"]))
-            yield batch.take(skipped)
+def _sieve(items: DataFrame, item_words: Mapping[int, int], matching: Matching) -> Sieve:
+    size = min(CELLS_PER_WORD * sum(item_words.values()) + 1, MAX_SIEVE_CELLS)
 
-    items = benchmark.select(F.col("item_id").cast("long"), text())
-    return items.mapInArrow(select, "item_id long, text string")
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["length"].to_numpy()
+            for length in np.unique(lengths).tolist():
+                words = _as_words(batch["words"].filter(lengths == length))
+                marks = Sieve.marks(grams(words.hashes, length), length, size)
+                yield pa.record_batch([part.view(np.int64) for part in marks], ["cell", "bits"])
 
+    marked = items.mapInArrow(mark, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits"))
+    places, bits = (column.to_numpy() for column in marked.toArrow().columns)
+    cells = np.zeros(size, np.uint64)
+    cells[places] = bits.view(np.uint64)
+    return Sieve(cells, sorted(item_words), matching)
 
-def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
-    item_ids, item_texts = (column.combine_chunks() for column in items.columns)
-    words = split_terms(item_texts)
-    short, skipped = matching.short_items(item_texts, words)
-    index, verbatim = PassageIndex(words, matching), VerbatimIndex(item_texts, short)
-    if len(skipped):
-        ids = item_ids.take(skipped).sort().to_pylist()
-        logging.getLogger(__name__).warning("Benchmark items too short to search for: %s", ids)
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            copies = {*index.search(split_terms(batch["text"])), *verbatim.search(batch["text"])}
-            if matches := sorted(copies):
-                found = dict(zip(Match._fields, np.array(matches, np.int32).T))
-                rows = batch.drop_columns("text").take(found.pop("text"))
-                found = {"item_id": item_ids.take(found.pop("item"))} | found
-                yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | found)
+def _dealt(
+    rows: DataFrame,
+    key: Iterable[str],
+    own: str,
+    own_counts: Mapping[int, int],
+    other: str,
+    other_counts: Mapping[int, int],
+) -> DataFrame:
+    """Give each row one place along its ``own`` side of the grid, and all along the ``other``."""
+
+    def count(counts: Mapping[int, int]) -> Column:
+        listed = ", ".join(str(counts.get(length, 0)) for length in range(LONGEST_PASSAGE + 1))
+        return F.expr(f"array({listed})")[F.col("length")]
+
+    return (
+        rows.where(count(other_counts) > 0)
+        .withColumn(own, F.pmod(F.hash(*key), count(own_counts)))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), count(other_counts) - 1)))
+    )
+
 
-    return checkpoint(texts.mapInArrow(search, MATCHES))
+def _items_by_length(
+    batches: Iterable[pa.RecordBatch], matching: Matching
+) -> Iterator[pa.RecordBatch]:
+    """The words of each item, once for each length of its passages."""
+    for batch in in_slices(batches):
+        words = split_term_parts(batch["text"])
+        counts = words.counts()
+        uses = [(item, n) for item, count in enumerate(counts) for n in matching.passages(count)]
+        rows, lengths = np.array(uses, np.int64).reshape(-1, 2).T
+        own = batch.drop_columns("text").take(rows).append_column("item_words", counts[rows])
+        yield _with_words(own, lengths, words, words.bounds[rows], counts[rows])
+
+
+def _excerpts(batches: Iterable[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        words = split_term_parts(batch["text"])
+        for length, starts, stops in sieve.excerpts(words):
+            rows = words.text_at(starts)
+            own = batch.drop_columns("text").take(rows)
+            own = own.append_column("start", starts - words.bounds[rows])
+            yield _with_words(own, np.full(len(rows), length), words, starts, stops - starts)
+
+
+def _with_words(
+    rows: pa.RecordBatch, lengths: np.ndarray, words: Words, starts: np.ndarray, sizes: np.ndarray
+) -> pa.RecordBatch:
+    hashes = words.hashes[ranges(starts, sizes)].view(np.int64)
+    lists = pa.ListArray.from_arrays(offsets(sizes), hashes)
+    return rows.append_column("length", pa.array(lengths)).append_column("words", lists)
+
+
+def _as_words(lists: pa.Array) -> Words:
+    hashes = lists.flatten().to_numpy().view(np.uint64)
+    return Words(hashes, offsets(lists.value_lengths().to_numpy()))
+
+
+def _search_tile(items: pa.Table, excerpts: pa.Table, *, matching: Matching) -> pa.Table:
+    if not len(items) or not len(excerpts):
+        return MATCHES.empty_table()
+    # A task that is run again must verify the same stretches.
+    excerpts = excerpts.sort_by([(name, "ascending") for name in (*ROW_KEY, "start")])
+    items, length = items.sort_by("item_hash"), items["length"][0].as_py()
+    wanted, texts = (_as_words(side["words"].combine_chunks()) for side in (items, excerpts))
+    matches = np.array(list(search_passages(wanted, length, texts, matching)), np.int64)
+    found = Match(*matches.reshape(-1, len(Match._fields)).T.copy())
+    stops = excerpts["start"].to_numpy()[found.text] + found.stop
+    documents = excerpts.select(DOCUMENT).take(found.text)
+    copied = items.select([*ITEM, "length"]).take(found.item)
+    columns = [*documents.columns, *copied.columns, found.first, found.distance, stops]
+    return pa.table(columns, MATCHES)

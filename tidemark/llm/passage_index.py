@@ -1,101 +1,167 @@
-"""An index of benchmark passages that a task searches its texts with."""
+"""What counts as a copy of a benchmark item, and how a task finds copies in its texts."""
 
 import math
-import unicodedata
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
-from tidemark.llm.arrays import GOLDEN_GAMMA, changes, mix, ranges
-from tidemark.llm.random_walks import PADDING, calibrated_walks, closest_substring
-from tidemark.llm.words import Words, split_term_parts
+from tidemark.llm.arrays import changes, mix, offsets, portions, ranges
+from tidemark.llm.random_walks import PADDING, Walks, calibrated_walks, closest_substring
+from tidemark.llm.words import Words
 
+# Walks over longer sequences rarely meet again, so a longer item is embedded in equal pieces. A
+# copy of it has at least one piece with no more than its share of the edits.
+LONGEST_PASSAGE = 64
 WINDOWS_AT_ONCE = 1024
+PASSAGES_AT_ONCE = 8192
+COLLISIONS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a copy of a benchmark item.
+    """What counts as a copy of a benchmark item, whatever its length and script.
 
-    Texts are compared as their runs of letters and digits, without regard to case. A copy may
-    have ``edit_share`` of an item's words inserted, deleted or replaced. Exact copies are always
-    found, and at least ``recall`` of those with that many random edits. An item of more than
-    ``max_words`` is cut into equal passages, any of which counts.
-
-    An item of fewer than ``min_words`` must be copied without edits. If it also has fewer than
-    ``min_chars`` letters and digits, of which wide East Asian ones count twice, it is too common a
-    phrase to count and is reported as skipped. With ``min_chars=1`` every item with a word counts.
+    Texts are compared as their words: runs of letters and digits without regard to case, and single
+    characters in scripts without spaces. A copy is of the whole item, or of ``part_words`` or more
+    consecutive words of it, with up to ``edit_share`` of those inserted, deleted or replaced. Exact
+    copies are always found, and at least ``recall`` of the passages with that many random edits.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    min_words: int = 5
-    max_words: int = 64
-    min_chars: int = 20
+    part_words: int = 32
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share < 1 / 3 and 0 < self.recall < 1):
             raise ValueError("edit_share must be under a third, and recall between 0 and 1")
-        if not 2 <= self.min_words <= self.max_words // 2:
-            raise ValueError("min_words must be from 2 to half of max_words")
-        if self.min_chars < 1:
-            raise ValueError("min_chars must be positive")
-
-    def short_items(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the items under ``min_words``: those that count, and the skipped ones."""
-        short = np.flatnonzero(words.counts() < self.min_words)
-        widths = np.fromiter(map(_width, texts.take(short).to_pylist()), np.int64)
-        return short[widths >= self.min_chars], short[widths < self.min_chars]
+        if not 1 <= self.part_words <= LONGEST_PASSAGE // 2:
+            raise ValueError(f"part_words must be from 1 to {LONGEST_PASSAGE // 2}")
+
+    def passages(self, words: int) -> dict[int, np.ndarray]:
+        """By length, where the passages begin that an item of so many words is searched by."""
+        pieces = max(math.ceil(words / LONGEST_PASSAGE), 1)
+        cuts = np.arange(pieces + 1) * words // pieces
+        found = {int(size): cuts[:-1][np.diff(cuts) == size] for size in set(np.diff(cuts)) - {0}}
+        if words > self.part_words:
+            found[self.part_words] = np.arange(words - self.part_words + 1)
+        return found
+
+    def edits(self, length: int) -> int:
+        """The edits that a copy of a passage may have."""
+        return int(length * self.edit_share)
+
+    def intact_grams(self, length: int) -> int:
+        """How many of a passage's ``grams`` every copy keeps; an edit breaks at most two."""
+        return max(length - 1, 1) - 2 * self.edits(length)
+
+    def possible_starts(self, hits: np.ndarray, length: int) -> np.ndarray:
+        """The places where a copy of a passage can start, given the rising places of known grams."""
+        last_gram = max(length - 2, 0) + self.edits(length)
+        earliest = np.maximum(hits[self.intact_grams(length) - 1 :] - last_gram, 0)
+        latest = hits[: len(earliest)]
+        dense = earliest <= latest
+        earliest, latest = earliest[dense], latest[dense]
+        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
+        return ranges(earliest, latest - earliest + 1)
 
 
 class Match(NamedTuple):
-    """A passage of ``length`` words of an ``item``, found to end at word ``stop`` of a ``text``."""
+    """A passage that begins at word ``first`` of an ``item``, and ends at ``stop`` in a ``text``."""
 
     text: int
     item: int
-    length: int
+    first: int
     distance: int
     stop: int
 
 
-class SizeClass:
-    """The ``passages`` of one length, with the numbers of their ``items`` and their hash tables."""
+def grams(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of all pairs of adjacent words, or the words for passages of only one."""
+    return mix(hashes[..., :-1], hashes[..., 1:]) if length > 1 else hashes
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter of the benchmark's grams, which tells the passage lengths apart.
+
+    One cell answers for all ``lengths`` of a gram. An overfull sieve only lets more text pass.
+    """
 
-    def __init__(self, passages: np.ndarray, items: list[int], matching: Matching) -> None:
-        self.passages, self.items = passages, items
+    cells: np.ndarray
+    lengths: Sequence[int]
+    matching: Matching
+
+    @staticmethod
+    def marks(found: np.ndarray, length: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each gram, and the bit that it sets there for passages of a length."""
+        return found % cells, np.uint64(1) << ((found >> 58) + length) % 64
+
+    def excerpts(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per length, the starts and stops of the stretches outside of which no copy lies."""
+        for lengths in filter(None, ({*self.lengths} & {1}, {*self.lengths} - {1})):
+            found = grams(words.hashes, max(lengths))
+            places = np.flatnonzero(self.cells[found % len(self.cells)])
+            found = found[places]
+            for length in sorted(lengths):
+                cells, bits = self.marks(found, length, len(self.cells))
+                starts = self.matching.possible_starts(places[self.cells[cells] & bits > 0], length)
+                texts, edits = words.text_at(starts), self.matching.edits(length)
+                opens = changes(texts) | (np.diff(starts, prepend=0) > length)
+                stops = np.minimum(starts + length + edits, words.bounds[texts + 1])
+                starts, stops = starts[opens], stops[np.roll(opens, -1)]
+                if (roomy := stops - starts >= length - edits).any():
+                    yield length, starts[roomy], stops[roomy]
+
+
+def search_passages(items: Words, length: int, texts: Words, matching: Matching) -> Iterator[Match]:
+    """The verified copies in some texts of the items' passages of one length.
+
+    Only passages and windows that share enough grams with the other side are embedded.
+    """
+    firsts = [matching.passages(count).get(length, np.arange(0)) for count in items.counts()]
+    owners = np.repeat(np.arange(len(firsts)), list(map(len, firsts)))
+    starts = items.bounds[owners] + np.concatenate(firsts)
+    known = offsets(pd.Index(grams(items.hashes, length)).isin(grams(texts.hashes, length)))
+    shared = known[starts + max(length - 1, 1)] - known[starts]
+    starts = starts[shared >= matching.intact_grams(length)]
+    if not len(starts):
+        return
+
+    walks = calibrated_walks(length, matching.edits(length), matching.recall)
+    for some in np.array_split(starts, math.ceil(len(starts) / PASSAGES_AT_ONCE)):
+        table = PassageTable(items.hashes[some[:, None] + np.arange(length)], walks, matching)
+        owners = items.text_at(some)
+        for text, passage, distance, stop in table.search(texts):
+            item = owners[passage]
+            yield Match(text, item, some[passage] - items.bounds[item], distance, stop)
+
+
+class PassageTable:
+    """The keys of the embeddings of some ``passages``, which all have one length."""
+
+    def __init__(self, passages: np.ndarray, walks: Walks, matching: Matching) -> None:
+        self.passages, self.walks, self.matching = passages, walks, matching
         self.length = passages.shape[1]
-        self.edits = int(self.length * matching.edit_share)
+        self.edits = matching.edits(self.length)
         # An edit takes at most one word away, so a text that just repeats a known pair is no copy.
         self._least_variety = _variety(passages).min() - self.edits
-        self.walks = calibrated_walks(self.length, self.edits, matching.recall)
-        keys = self.walks.keys(passages)
-        order = np.argsort(keys, axis=None)
-        self._keys, self._owners = keys.ravel()[order], order // keys.shape[1]
-
-    def pairs(self) -> np.ndarray:
-        """The hashes of all pairs of adjacent words."""
-        return mix(self.passages[:, :-1], self.passages[:, 1:]).ravel()
-
-    def possible_starts(self, hits: np.ndarray) -> np.ndarray:
-        """The places where a copy can start, given the rising places of known word pairs.
-
-        An edit breaks at most two pairs, so a window with too few of them is certainly no copy
-        and need not be embedded.
-        """
-        needed = self.length - 1 - 2 * self.edits
-        earliest = np.maximum(hits[needed - 1 :] - (self.length + self.edits - 2), 0)
-        latest = hits[: len(earliest)]
-        dense = earliest <= latest
-        earliest, latest = earliest[dense], latest[dense]
-        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
-        return ranges(earliest, latest - earliest + 1)
-
-    def search(self, words: Words, starts: np.ndarray) -> Iterator[Match]:
+        keys = walks.keys(passages)
+        codes, distinct = pd.factorize(keys.ravel())
+        self._keys, self._bounds = pd.Index(distinct), offsets(np.bincount(codes))
+        self._owners = np.argsort(codes) // keys.shape[1]
+
+    def search(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Text, passage, distance and stop of each copy. One may be reported more than once."""
+        own = grams(self.passages, self.length).ravel()
+        hits = np.flatnonzero(pd.Index(grams(words.hashes, self.length)).isin(own))
+        starts = self.matching.possible_starts(hits, self.length)
+        for skip in range(0, len(starts), WINDOWS_AT_ONCE):
+            yield from self._search_windows(words, starts[skip : skip + WINDOWS_AT_ONCE])
+
+    def _search_windows(self, words: Words, starts: np.ndarray) -> Iterator[tuple]:
         """Embed the windows at ``starts``, look up their keys and verify what they collide with."""
         texts = words.text_at(starts)
         places = starts[:, None] + np.arange(self.length)
@@ -104,106 +170,37 @@ class SizeClass:
         varied = _variety(contents) >= self._least_variety
         if not varied.any():
             return
-        starts, texts, keys = starts[varied], texts[varied], self.walks.keys(contents[varied])
-        first = np.searchsorted(self._keys, keys.ravel(), side="left")
-        counts = np.searchsorted(self._keys, keys.ravel(), side="right") - first
-        windows = np.repeat(np.arange(keys.size) // keys.shape[1], counts)
-        collisions = np.unique(self._owners[ranges(first, counts)] * len(starts) + windows)
-        owners, windows = np.divmod(collisions, len(starts))
+        starts, texts, contents = starts[varied], texts[varied], contents[varied]
+        owners, windows = self._collisions(self.walks.keys(contents))
+        equal = self.passages[owners, 0] == contents[windows, 0]
+        equal[equal] = (self.passages[owners[equal]] == contents[windows[equal]]).all(axis=1)
 
         # Neighbouring windows that collide with one passage are verified as one stretch.
         starts, texts = starts[windows], texts[windows]
         opens = changes(owners, texts) | (np.diff(starts, prepend=0) > self.length)
-        for owner, text, low, high in zip(
-            owners[opens], texts[opens], starts[opens], starts[np.roll(opens, -1)]
-        ):
-            low = max(low - self.length, words.bounds[text])
-            high = min(high + 2 * self.length, words.bounds[text + 1])
-            pattern = self.passages[owner].tolist()
-            distance, stop = closest_substring(pattern, words.hashes[low:high].tolist())
+        exact = dict(zip(np.cumsum(opens)[equal] - 1, starts[equal]))
+        stretches = owners[opens], texts[opens], starts[opens], starts[np.roll(opens, -1)]
+        for number, (owner, text, low, high) in enumerate(zip(*stretches)):
+            if number in exact:
+                low, distance, stop = exact[number], 0, self.length
+            else:
+                low = max(low - self.length, words.bounds[text])
+                high = min(high + 2 * self.length, words.bounds[text + 1])
+                pattern = self.passages[owner].tolist()
+                distance, stop = closest_substring(pattern, words.hashes[low:high].tolist())
             if distance <= self.edits:
-                stop += low - words.bounds[text]
-                yield Match(text, self.items[owner], self.length, distance, stop)
-
-
-class PassageIndex:
-    """The passages of some benchmark items, by length."""
-
-    def __init__(self, items: Words, matching: Matching) -> None:
-        passages, owners = defaultdict(list), defaultdict(list)
-        for item, words in enumerate(np.split(items.hashes, items.bounds[1:-1])):
-            if len(words) >= matching.min_words:
-                for passage in np.array_split(words, math.ceil(len(words) / matching.max_words)):
-                    passages[len(passage)].append(passage)
-                    owners[len(passage)].append(item)
-        self._classes = [SizeClass(np.array(passages[n]), owners[n], matching) for n in passages]
-        pairs = [size_class.pairs() for size_class in self._classes]
-        self._pairs = pd.Index(np.unique(np.concatenate([np.empty(0, np.uint64), *pairs])))
-        self._pairs_by_class = [self._pairs.get_indexer(own) for own in pairs]
-
-    def search(self, words: Words) -> Iterator[Match]:
-        """The verified copies in some texts. One copy may be reported more than once."""
-        pairs = self._pairs.get_indexer(mix(words.hashes[:-1], words.hashes[1:]))
-        hits = np.flatnonzero(pairs >= 0)
-        pairs = pairs[hits]
-        for size_class, own in zip(self._classes, self._pairs_by_class):
-            known = np.zeros(len(self._pairs), bool)
-            known[own] = True
-            starts = size_class.possible_starts(hits[known[pairs]])
-            for skip in range(0, len(starts), WINDOWS_AT_ONCE):
-                yield from size_class.search(words, starts[skip : skip + WINDOWS_AT_ONCE])
-
-
-class VerbatimIndex:
-    """The ``items`` of a benchmark that must be copied without edits.
-
-    In a script without spaces, a copy may begin and end in the middle of a run of letters.
-    """
-
-    def __init__(self, texts: pa.Array, items: np.ndarray) -> None:
-        parts, _ = split_term_parts(texts.take(items))
-        self._firsts = pd.Index(np.unique(parts.hashes[parts.bounds[:-1]]))
-        self._owners, by_size = defaultdict(list), defaultdict(list)
-        keys = _Stretches(parts.hashes).keys(parts.bounds[:-1], parts.bounds[1:])
-        for item, key, own in zip(items, keys, np.split(parts.hashes, parts.bounds[1:-1])):
-            self._owners[own.tobytes()].append(item)
-            by_size[len(own)].append(key)
-        self._keys = {size: pd.Index(np.unique(own)) for size, own in by_size.items()}
-
-    def search(self, texts: pa.Array) -> Iterator[Match]:
-        """All copies in some texts."""
-        if not self._keys:
-            return
-        parts, opens = split_term_parts(texts)
-        stretches, terms = _Stretches(parts.hashes), np.cumsum(opens)
-        places = np.flatnonzero(self._firsts.get_indexer(parts.hashes) >= 0)
-        room = parts.bounds[parts.text_at(places) + 1] - places
-        for size, keys in self._keys.items():
-            starts = places[room >= size]
-            starts = starts[keys.get_indexer(stretches.keys(starts, starts + size)) >= 0]
-            for start, text in zip(starts, parts.text_at(starts)):
-                length, stop = terms[start + size - 1] + 1 - terms[[start, parts.bounds[text]]]
-                for item in self._owners.get(parts.hashes[start : start + size].tobytes(), ()):
-                    yield Match(text, item, length, 0, stop)
-
-
-class _Stretches:
-    """Polynomial hashes of any stretches of a sequence, from its running sums."""
-
-    def __init__(self, values: np.ndarray) -> None:
-        inverse = np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
-        powers = np.cumprod(np.full(len(values), GOLDEN_GAMMA))
-        self._inverses = np.cumprod(np.full(len(values), inverse))
-        self._sums = np.append(np.uint64(0), np.cumsum(values * powers))
-
-    def keys(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        return (self._sums[stops] - self._sums[starts]) * self._inverses[starts]
-
-
-def _width(text: str) -> int:
-    """The number of letters and digits, with wide ones counted twice."""
-    letters = (sign for sign in text if unicodedata.category(sign)[0] in "LMN")
-    return sum(1 + (unicodedata.east_asian_width(sign) == "W") for sign in letters)
+                yield text, owner, distance, stop + low - words.bounds[text]
+
+    def _collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a passage and a window that share a key, in that order."""
+        codes = self._keys.get_indexer(keys.ravel())
+        windows, codes = np.flatnonzero(codes >= 0) // keys.shape[1], codes[codes >= 0]
+        counts = self._bounds[codes + 1] - self._bounds[codes]
+        collides = np.zeros((len(self.passages), len(keys)), bool)
+        for part in portions(counts, COLLISIONS_AT_ONCE):
+            owners = self._owners[ranges(self._bounds[codes[part]], counts[part])]
+            collides[owners, np.repeat(windows[part], counts[part])] = True
+        return np.divmod(np.flatnonzero(collides), len(keys))
 
 
 def _variety(sequences: np.ndarray) -> np.ndarray:

@@ -59,8 +59,8 @@ def split_terms(texts: pa.Array) -> Words:
     return _split(_without_case(texts), _in_terms)
 
 
-def split_term_parts(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The terms, cut around each character of an unspaced script, and which parts begin a term."""
+def split_term_parts(texts: pa.Array) -> Words:
+    """The terms, cut around each character of a script that is written without spaces."""
     joined, text_starts = _joined(_without_case(texts))
     content = np.frombuffer(joined, np.uint8)
     inside = _in_terms(content)
@@ -68,8 +68,7 @@ def split_term_parts(texts: pa.Array) -> tuple[Words, np.ndarray]:
     follows = np.roll(inside, 1)
     opens = inside & (content & 0xC0 != 0x80) & (~follows | alone | np.roll(alone, 1))
     starts, stops = np.flatnonzero(opens), np.flatnonzero(follows & (opens | ~inside))
-    parts = Words(_hashes(joined, starts, stops - starts), np.searchsorted(starts, text_starts))
-    return parts, ~follows[starts]
+    return Words(_hashes(joined, starts, stops - starts), np.searchsorted(starts, text_starts))
 
 
 def as_bytes(texts: pa.Array) -> np.ndarray:
