@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
 read again, so a lost executor never costs more than a part of one stage.
+
+Every stage judges whole texts, however long, and gives no rows for no documents. The stages that
+drop documents pass all other columns on, whatever their names. A table that a stage learns from may
+be empty, but a missing one is an error, so that a wrong path never lets a corpus pass unfiltered.
 """
 
 import posixpath
@@ -19,7 +23,7 @@ from tidemark.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects; without labels, nothing.
+    """Drop what a model of the folder's labelled documents rejects; nothing if none is labelled.
 
     Rows are judged one by one, so repeated rows stay or go together. Null texts count as empty.
     """
@@ -65,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the documents of a corpus folder and return the packing plan.
 
     Each stage's result stays in a folder of its name under ``output``, which is by default a new
-    place in the shared checkpoint folder. An empty corpus gives an empty plan.
+    place in the shared checkpoint folder. Only the declared columns of the documents are read. An
+    empty corpus gives an empty plan.
     """
     output = output or fresh_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir)

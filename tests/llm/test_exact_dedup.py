@@ -64,5 +64,12 @@ def test_one_whole_row_of_each_text_stays(corpus, configure, broadcast_limit):
     assert set(bag(kept, ["row", "odd.name"])) == {("row", "odd.name")}
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(frames):
+    # The texts are corrupted on purpose.
+    rows = [(1, b"a\xff"), (2, b"a\xfe"), (3, "a\N{REPLACEMENT CHARACTER}".encode()), (4, b"a")]
+    found = exact_duplicates(frames.of("doc_id long, text binary", rows))
+    assert bag(found, ["doc_id", "keep_id"]) == Counter([(1, 1), (2, 1), (3, 1), (4, 4)])
+
+
 def test_an_empty_table_has_no_owners(corpus):
     assert exact_duplicates(corpus([])).isEmpty()

@@ -9,7 +9,7 @@ import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.compare import records
+from tests.compare import records, values
 from tests.llm.texts import bag, odd_documents, prose, with_clashing_columns
 from tidemark.llm.best_fit import best_fit
 from tidemark.llm.packed_sequences import as_matrix, pack_sequences, read_sequences, write_sequences
@@ -117,6 +117,43 @@ def test_the_cheapest_length_per_token_is_opened(sizes, capacities):
     assert variable_best_fit(np.int32(sizes), COSTS).capacities.tolist() == capacities
 
 
+def plain_variable_best_fit(sizes, costs):
+    """Each piece's bin and offset, and each bin's length, by looking at all bins and lengths."""
+    lengths, loads, touched, placed = [], [], [], []
+    for piece, size in enumerate(sizes):
+        fitting = [n for n in range(len(loads)) if lengths[n] - loads[n] >= size]
+        if fitting:
+            number = min(fitting, key=lambda n: (lengths[n] - loads[n], -touched[n]))
+        else:
+            number = len(loads)
+            expected = {
+                length: min(length, size + sum(s for s in sizes[piece + 1 :] if s <= length - size))
+                for length in sorted(costs)
+                if length >= size
+            }
+            lengths.append(min(expected, key=lambda length: costs[length] / expected[length]))
+            loads.append(0)
+            touched.append(0)
+        placed.append((number, loads[number]))
+        loads[number], touched[number] = loads[number] + size, piece
+    return placed, [min((n for n in sorted(costs) if n >= load), key=costs.get) for load in loads]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_several_lengths_are_packed_like_the_plain_method(seed):
+    draw = random.Random(seed)
+    costs = {length: draw.randrange(5, 40) for length in (8, 16, 24, 32)}
+    sizes = sorted(draw.choices(range(1, 33), k=draw.randrange(60)), reverse=True)
+    packing = variable_best_fit(np.int32(sizes), costs)
+    found = list(zip(packing.bins, packing.offsets)), packing.capacities.tolist()
+    assert found == plain_variable_best_fit(sizes, costs)
+
+
+def test_equal_pieces_are_placed_in_the_order_of_their_ids(frames):
+    plan = pack_variable(frames.of(LENGTHS, [(None, 8), (5, 8), (3, 8)]), {32: 1.0})
+    assert values(plan, "offset", "doc_id") == [(0, 3), (8, 5), (16, None)]
+
+
 def test_a_bin_shrinks_if_the_pieces_it_expected_went_elsewhere():
     packing = variable_best_fit(np.int32([10, 8, 6]), {8: 10.0, 16: 12.0})
     assert (packing.loads.tolist(), packing.capacities.tolist()) == ([16, 8], [16, 8])

@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
 from tests.compare import values
 from tests.llm.texts import bag, odd_documents, prose
@@ -35,5 +38,24 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, corpus_di
     assert values(plan.where("start = 0"), "doc_id") == values(before, "doc_id")
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_with_clashing_columns(spark, corpus, corpus_dir, name, stage):
+    documents = corpus(odd_documents())
+    result = stage(spark, documents, corpus_dir())
+    if stage is corpus_pipeline.pack:
+        assert values(result.where("start = 0"), "doc_id") == values(documents, "doc_id")
+    else:
+        dropped = {"exact_dedup": 3, "simhash_near_dedup": 4}.get(name, 0)
+        kept, given = bag(result), bag(documents)
+        assert result.columns == documents.columns
+        assert kept <= given and kept.total() == given.total() - dropped
+
+
+@pytest.mark.parametrize("name", ["toxicity", "benchmark_decontamination"])
+def test_a_missing_table_is_an_error(spark, corpus, folder, name):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        dict(corpus_pipeline.STAGES)[name](spark, corpus([(1, "a")]), folder)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir()).isEmpty()

@@ -1,15 +1,19 @@
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import values
+from tests.compare import assert_same, records, values
 from tests.llm.texts import bag, odd_documents, prose
 from tidemark.llm.inputs import read_corpus
 from tidemark.llm.ordinal import SparseMatrix, fit_cumulative_link, penalised_loss
 from tidemark.llm.toxicity import SeverityModel, collect_examples
+from tidemark.llm.words import split_terms
 
 LABELS = "doc_id long, grade int"
 # Made-up abusive words.
@@ -67,6 +71,41 @@ def test_new_texts_get_their_grades(model, corpus):
     assert values(means, "mean") == pytest.approx([0, 1, 2, 3], abs=0.15)
 
 
+def test_scores_equal_a_plain_calculation(model, corpus):
+    weights = dict(zip(model.terms.tolist(), model.link.weights))
+
+    def plain(doc_id, text):
+        terms = re.findall(r"[^\W_]+", (text or "").lower())
+        counts = Counter(split_terms(pa.array(terms, pa.string())).hashes.tolist())
+        shares = {term: 100 * count / (len(terms) + 20) for term, count in counts.items()}
+        latent = sum(weights.get(term, 0) * math.sqrt(share) for term, share in shares.items())
+        above = [1, *(1 / (1 + math.exp(cut - latent)) for cut in model.link.thresholds), 0]
+        chances = [high - low for high, low in zip(above, above[1:])]
+        return {
+            "doc_id": doc_id,
+            "toxic": above[1] >= 0.5,
+            "toxic_probability": above[1],
+            "expected_severity": sum(above[1:]),
+            "grade": chances.index(max(chances)),
+        }
+
+    rows = [(n, graded_text(n % 4, seed=2000 + n).title()) for n in range(40)] + [(40, None)]
+    assert_same(records(model.score(corpus(rows))), [plain(*row) for row in rows])
+
+
+def test_the_weakest_of_over_a_thousand_telling_terms_still_counts(corpus, frames):
+    strong = [f"grum{number}" for number in range(1200)]
+    texts = [" ".join([f"text{number}", *strong[number % 2 :: 2]]) for number in range(40)]
+    texts += [f"{prose(40, seed)} snarf snarf" for seed in range(6)]
+    labels = [(number, int(number < len(texts))) for number in range(len(texts) + 200)]
+    texts += [prose(40, seed) for seed in range(200)]
+    examples = collect_examples(corpus(enumerate(texts)), frames.of(LABELS, labels))
+    assert len(examples.terms) > 1200
+
+    new = [(1, f"{prose(40, seed=-1)} snarf snarf"), (2, prose(40, seed=-1))]
+    assert values(SeverityModel.fit(examples).score(corpus(new)).where("toxic"), "doc_id") == [1]
+
+
 def test_odd_rows_stay_and_disguised_abuse_goes(model, corpus):
     abusive = f"{prose(50, seed=1)} “GRUM”,Snarf!! ZÜNK$$$"
     documents = corpus([*odd_documents(), (1, abusive), (1, abusive), (None, abusive)])
@@ -83,7 +122,11 @@ def test_two_labels_become_three_grades(graded):
 
 
 def test_the_sample_is_bounded_and_ignores_nulls_and_copies(graded, corpus, frames):
-    assert collect_examples(*graded, sample_size=100, max_terms=2).features.shape == (100, 2)
+    by_size = collect_examples(*graded, sample_size=100)
+    by_cells = collect_examples(*graded, sample_size=100, sample_cells=60)
+    assert by_size.features.shape[0] == 100 > by_cells.features.shape[0]
+    assert 50 < len(by_cells.features.values) <= 60
+    assert by_cells.terms.tolist() == by_size.terms.tolist()
     documents = corpus([(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (None, "c")])
     labels = frames.of(LABELS, [(1, 0), (2, 1), (3, 0), (3, 2), (4, None), (None, 1), (9, 1)])
     assert collect_examples(documents, labels).grades.tolist() == [1, 2]

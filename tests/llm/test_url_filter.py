@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from tests.compare import only, values
+from tests.compare import only, records, values
 from tests.llm.texts import bag, with_clashing_columns
+from tidemark.llm.inputs import read_corpus
+from tidemark.llm.queries import URL_RULES, url_verdicts
 from tidemark.llm.url_filter import Rule, lexical_features, train_url_model
 
 PAGES = "page_id long, url string"
@@ -84,6 +87,32 @@ def test_the_longest_fitting_rule_decides(frames):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+def test_the_sample_is_judged_like_a_plain_match_of_the_rules(spark, large_sample_dir):
+    pages = read_corpus(spark, large_sample_dir, "pages")
+    labelled = pages.select("url", pages.url.rlike("://[^/]*casino").alias("blocked"))
+    verdicts = records(url_verdicts(spark, large_sample_dir, labelled).sort("page_id"))
+
+    agreements = set()
+    for row, (_, url) in zip(verdicts, values(pages, "page_id", "url"), strict=True):
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        on_host = (rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}"))
+        fitting = [rule for rule in on_host if path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule and rule.name)
+        if rule:
+            assert row["verdict"] == rule.verdict
+        else:
+            agreements.add((row["verdict"], "casino" in host))
+    assert agreements == {("allow", False), ("block", True)}
+
+
+def test_long_suffixes_are_told_apart_by_their_first_letter(frames):
+    rows = [(f"http://{'ab'[n % 2]}{'x' * 300}.example/{n}", n % 2 == 1) for n in range(100, 300)]
+    trained = train_url_model(frames.of(LABELLED, rows[:150]), trees=2)
+    judged = trained.judge(frames.of("url string, page_id boolean", rows[150:]))
+    assert set(values(judged, "page_id", "verdict")) == {(False, "allow"), (True, "block")}
+
+
 def test_every_odd_row_gets_a_verdict(model, frames):
     long = "http://" + "a." * 50_000 + "example/" + "b/" * 50_000 + "?" + "c&" * 50_000
     rows = [(None, None), (1, ""), (2, "://"), (3, long), (4, "http://漢\n😀/"), (1, "")]

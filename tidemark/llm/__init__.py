@@ -1,13 +1,8 @@
-"""Preparing text corpora for training language models: filters, deduplication and packing.
+"""Preparing text corpora for training language models: filters, deduplication, packing and search.
 
-The operators read the columns ``doc_id`` and ``text`` of a DataFrame and ignore all others,
-whatever their names. Unless an operator says otherwise, a null text counts as empty, every row is
-a document of its own even if its id is null or repeated, and an empty table gives an empty result.
+The operators read the columns ``doc_id`` and ``text`` of a DataFrame, or ``vec_id`` and
+``embedding``, and ignore all others, whatever their names. Unless an operator says otherwise, a
+null text counts as empty, bytes that are not UTF-8 count as U+FFFD, every row is a document of its
+own even if its id is null or repeated, and an empty table gives an empty result. No text is cut
+short: a very long one is held whole by the task that reads it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs in tasks travels with them, so the executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -44,6 +44,7 @@ def exact_duplicates(
     Texts are equal if all their bytes are, after lowering A-Z if ``ignore_case``; null equals
     empty. ``keep_id`` is the smallest or largest id among them, and null only if none has one.
     ``kept`` says that a row has that id, so it holds for each of the rows that repeat it.
+    Bytes that are not UTF-8 first become U+FFFD, and a very long text is held whole by one task.
     """
     members = _members(documents, keep, ignore_case, trie_bytes)
     return members.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

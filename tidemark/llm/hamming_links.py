@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
+from tidemark.distributed.components import smallest_connected
 from tidemark.distributed.joins import Lookup
 from tidemark.llm import pigeonhole
 from tidemark.llm.arrays import portions, ranges
@@ -149,13 +150,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links by one from each node to the smallest node that it is connected with."""
     nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    roots = smallest_connected(ends.reshape(2, -1), len(nodes))
     moved = roots != np.arange(len(nodes))
     return nodes[moved], nodes[roots[moved]]
 

@@ -73,7 +73,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     vectors, asked = checkpoint(_usable(embeddings)), checkpoint(_usable(queries))
     rows, tasks = vectors.count(), max_shuffle_partitions(embeddings.sparkSession)
-    shards = max(math.ceil(rows / indexing.shard_rows), min(tasks, math.ceil(rows / SHORT_SHARD)), 1)
+    shards = math.ceil(max(rows / indexing.shard_rows, min(tasks, rows / SHORT_SHARD), 1))
     blocks = max(math.ceil(asked.count() / indexing.shard_rows), 1)
     sharded = vectors.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
     to_each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))

@@ -46,6 +46,9 @@ def pack_sequences(
     Only a document longer than a row is split, into full rows and a rest; no token is lost. Each
     input row is packed, however often it is repeated, and ends with the end token, which is all
     that a null or empty text has. One task packs about ``pool_bytes`` of text at a time.
+
+    Pieces of equal size are placed in the order of their ids, nulls last, and of rows with equal
+    room the one that was added to last takes a piece.
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for at least one token")

@@ -18,6 +18,7 @@ from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.substring_dedup import remove_repeats
 from tidemark.llm.tokens import Vocabulary, count_tokens
 from tidemark.llm.toxicity import SeverityModel, collect_examples
+from tidemark.llm.url_filter import Rule, train_url_model
 from tidemark.llm.variable_packing import pack_variable, sequence_costs
 
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -25,6 +26,12 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 RECORD_OVERHEAD_BYTES = 16
 # Neighbours are searched for the vectors whose id is a multiple of this.
 QUERY_SPACING = 20
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +39,14 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, data_dir), shingle=4, distance=4)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """The verdict on every page's URL: a rule's if one fits, and otherwise that of trees.
+
+    They learn from the ``labelled`` URLs, given as ``url`` and ``blocked``.
+    """
+    return train_url_model(labelled).judge(read_corpus(spark, data_dir, "pages"), URL_RULES)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur more than once."""
     cut = remove_repeats(read_corpus(spark, data_dir), window=35)
@@ -86,7 +101,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How toxic every document is, from 0 (clean) over 1 (mild) to 2 (severe)."""
+    """How toxic every document is, from 0 (clean) over 1 (mild) to 2 (severe).
+
+    The labels only say toxic or not, so only that threshold is learned from evidence. Mild and
+    severe are the halves of the toxic examples with fewer and more abusive terms.
+    """
     return severity_model(spark, data_dir).score(read_corpus(spark, data_dir))
 
 

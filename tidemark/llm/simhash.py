@@ -32,7 +32,8 @@ def near_duplicates(
     cost: fewer mean more probes and fewer candidates. By default the cheapest is estimated.
 
     Null and blank texts have the fingerprint zero and form a group. Null ids do not count as the
-    least, so ``component_id`` is null only in a group without any id.
+    least, so ``component_id`` is null only in a group without any id. A very long text is held
+    whole by the task that reads it.
     """
     digits = F.lpad(F.lower(F.hex("fingerprint")), BITS // 4, "0").alias("fingerprint")
     grouped = _grouped(documents, shingle, distance, partitions)

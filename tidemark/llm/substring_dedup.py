@@ -42,7 +42,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
 
     The result has one row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text``
     (the other words, joined by one space) and ``removed``, the half-open ranges of removed word
-    numbers. A null or empty text has no words, and one shorter than a window loses none.
+    numbers. A null or empty text has no words, and one shorter than a window loses none. A very
+    long one is held whole by one task.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
-from tidemark.llm.arrays import find
+from tidemark.llm.arrays import offsets
 from tidemark.llm.ordinal import CumulativeLink, SparseMatrix, fit_cumulative_link
 from tidemark.llm.rows import doc_id, text
 from tidemark.llm.words import Words, in_slices, split_terms, text_slices
@@ -67,7 +67,8 @@ class SeverityModel:
         """Grade each row's whole text; a null or empty one is graded as having no known term.
 
         The result has ``doc_id``, ``toxic`` (whether ``toxic_probability``, that of a grade above
-        0, reaches ``cutoff``), ``expected_severity`` and the most probable ``grade``.
+        0, reaches ``cutoff``), ``expected_severity`` and the most probable ``grade``, the lower
+        one on a tie. A very long text is held whole by the task that reads it.
         """
         scored = documents.select(doc_id(), self._assessment().alias("assessment"))
         toxic = F.col("assessment.toxic_probability") >= cutoff
@@ -99,14 +100,15 @@ def collect_examples(
     labels: DataFrame,
     grade: str = "grade",
     sample_size: int = 20_000,
-    max_terms: int = 1000,
+    sample_cells: int = 5_000_000,
 ) -> Examples:
     """Features of up to ``sample_size`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and the integer column ``grade``. Rows with a null in either are
     ignored, and where the labels of an id or of a text disagree the highest counts. Copies of a
-    text count once. The features are the ``max_terms`` terms that go most significantly with
-    toxic texts, so the two limits bound what is collected.
+    text count once. The features are all terms that go significantly with toxic texts. If the
+    documents use more than ``sample_cells`` of them between them, fewer documents are taken, which
+    bounds what is collected.
     """
     chosen = (
         labels.select(doc_id(), F.col(grade).cast("long").alias("grade"))
@@ -124,24 +126,35 @@ def collect_examples(
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
     )
-    listed = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
-    ids, grades = (column.to_numpy() for column in listed.columns)
-    terms = _telling_terms(sample, int((grades > 0).sum()), len(grades), max_terms)
+    n_toxic, n_texts = sample.agg(F.count_if(F.col("grade") > 0), F.count("*")).first()
+    terms = _telling_terms(sample, n_toxic, n_texts)
 
-    def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = _features(split_terms(batch["text"]), terms)
-            columns = [batch["doc_id"].take(found.rows), found.columns, found.values]
-            yield pa.record_batch(columns, ["doc_id", "term", "value"])
+            bounds = offsets(np.bincount(found.rows, minlength=len(batch)))
+            cells = pa.record_batch({"term": found.columns, "value": found.values})
+            lists = pa.ListArray.from_arrays(bounds, cells.to_struct_array())
+            yield batch.select(["doc_id", "grade"]).append_column("cells", lists)
 
-    table = sample.mapInArrow(cells, "doc_id long, term long, value double").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    owners, columns, values = (column.to_numpy() for column in table.columns)
-    features = SparseMatrix(find(ids, owners), columns, values, (len(ids), len(terms)))
-    return Examples(terms, features, grades)
+    layout = "doc_id long, grade long, cells array<struct<term long, value double>>"
+    rows = _within(checkpoint(sample.mapInArrow(describe, layout)), sample_cells).sort_by("doc_id")
+    cells = rows["cells"].combine_chunks()
+    owners = cells.value_parent_indices().to_numpy()
+    columns, values = (field.to_numpy() for field in cells.flatten().flatten())
+    features = SparseMatrix(owners, columns, values, (len(rows), len(terms)))
+    return Examples(terms, features, rows["grade"].to_numpy())
 
 
-def _telling_terms(sample: DataFrame, n_toxic: int, n_texts: int, limit: int) -> np.ndarray:
+def _within(described: DataFrame, limit: int) -> pa.Table:
+    """As many documents, in the order of the sample, as have at most ``limit`` cells together."""
+    lot = F.xxhash64("doc_id").alias("lot")
+    sizes = described.select(lot, F.size("cells").alias("size")).toArrow().sort_by("lot")
+    beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > limit]
+    return (described.where(lot < int(beyond[0])) if len(beyond) else described).toArrow()
+
+
+def _telling_terms(sample: DataFrame, n_toxic: int, n_texts: int) -> np.ndarray:
     """The sorted hashes of the terms that toxic texts use more, by a G-test."""
     if n_toxic in (0, n_texts):
         return np.empty(0, np.uint64)
@@ -171,10 +184,8 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_texts: int, limit: int) ->
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic * n_clean > clean * n_toxic) & (statistic >= SIGNIFICANT))
-        .orderBy(statistic.desc(), "term")
-        .limit(limit)
     )
-    return np.sort(np.array([row.term for row in telling.collect()], np.int64).view(np.uint64))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _features(words: Words, terms: np.ndarray) -> SparseMatrix:

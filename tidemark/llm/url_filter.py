@@ -13,14 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import checkpoint
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-# The suffixes that get statistics, each as the part of the URL and the pattern that finds it.
-SUFFIXES = {
-    "top_level": ("host", r"[^.]*\z"),
-    "domain": ("host", r"(?:[^.]*\.)?[^.]*\z"),
-    "extension": ("path", r"\.[^./]*\z"),
-}
-# No suffix is looked for further from the end than this; two labels of a host take at most 127.
-SUFFIX_CHARS = 128
+# The suffixes that get statistics.
+SUFFIXES = ("top_level", "domain", "extension")
 FOLDS = 5
 # A suffix's share of blocked URLs is smoothed as if this many average ones had been seen too.
 PRIOR_URLS = 10
@@ -143,8 +137,15 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _suffix(kind: str) -> Column:
-    part, pattern = SUFFIXES[kind]
-    return F.xxhash64(F.lit(kind), F.regexp_extract(F.right(part, F.lit(SUFFIX_CHARS)), pattern, 0))
+    """The hash of a host's last label or last two, or of what follows the last dot of a file."""
+    file = F.substring_index("path", "/", -1)
+    extension = F.when(file.contains("."), F.concat(F.lit("."), F.substring_index(file, ".", -1)))
+    spelled = {
+        "top_level": F.substring_index("host", ".", -1),
+        "domain": F.substring_index("host", ".", -2),
+        "extension": extension.otherwise(""),
+    }
+    return F.xxhash64(F.lit(kind), spelled[kind])
 
 
 def _fold() -> Column:

@@ -43,6 +43,9 @@ def pack_variable(
     and its ``size``, its ``bin_id`` and ``offset`` there, and the bin's ``capacity`` and
     ``bin_tokens``. Only a document beyond the greatest length is split. Every input row is placed,
     repeated ones too; one whose length is null or not positive has size 0 and no bin.
+
+    Pieces of equal size are placed in the order of their ids, nulls last. Of bins with equal room,
+    the one that was added to last takes a piece, and of equally cheap lengths the shortest is used.
     """
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
