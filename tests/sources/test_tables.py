@@ -2,6 +2,7 @@ import os
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -131,6 +132,31 @@ def test_new_ids_are_unique_and_above_all_earlier_ones(spark, frames, folder, ma
     assert list(balances) == sorted(balances)
 
 
+def test_counts_and_the_highest_id_come_from_the_write_alone(spark, frames, folder):
+    store = BalanceStore(spark, folder)
+    with patch.object(Table, "_load", side_effect=AssertionError("the table was read")):
+        assert store.append(frames.snapshots([snapshot(0, id=70), snapshot(1, id=-3)])) == 2
+        assert store.insert(frames.snapshots(series(1, 2, 3))) == 3
+        assert store.insert(frames.snapshots([])) == 0
+    assert store.notes[tables.LAST_ID] == values(store.read(), "id")[-1] > 72
+
+
+def test_the_ids_of_removed_rows_are_not_used_again(spark, frames, folder):
+    store = BalanceStore(spark, folder)
+    store.append(frames.snapshots([snapshot(0, id=1), snapshot(0, id=900)]))
+    store.replace(store.read().where("id = 1"))
+    store.insert(frames.snapshots([snapshot(1)]))
+    assert values(store.read(), "id")[-1] > 900
+
+
+def test_a_few_wanted_keys_reach_the_files(spark, rows, folder, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    table = KeyedTable(spark, folder, SCHEMA, ["key"])
+    table.put(rows(*((str(key), 0, key) for key in range(300))))
+    assert "EqualTo(key,7)" in executed_plan(table.rows_of(rows(("7", 0, 0))))
+    assert table.rows_of(table.read().where("value > 0")).count() == 299
+
+
 def test_a_null_fails_the_whole_write(spark, frames, folder):
     snapshots = frames.snapshots([snapshot(0), snapshot(1, symbol=None)])
     with pytest.raises(PySparkException, match="a snapshot has no symbol"):

@@ -56,7 +56,7 @@ def repair_in_place(store: BalanceStore) -> RepairReport:
     with cached(_findings(restate(store.read(), truths))) as findings:
         repairs_table(store).upsert(findings, ["id"])
         if dates := store.dates_of(findings.where(F.col("action") == REPAIRED)):
-            store.keep_only(restate(store.read(dates), truths), dates)
+            store.replace(restate(store.read(dates), truths), dates)
         return _reported(findings)
 
 

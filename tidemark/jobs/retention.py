@@ -34,7 +34,7 @@ def purge_in_place(store: BalanceStore, now: datetime, days: int = RETENTION_DAY
     cutoff = _cutoff(now, days)
     dates = _dates_up_to(store, cutoff)
     old = store.read(dates)
-    store.keep_only(during(old, start=cutoff), dates)
+    store.replace(during(old, start=cutoff), dates)
     return _reported(during(old, end=cutoff).count(), cutoff)
 
 
@@ -52,7 +52,7 @@ def downsample_in_place(store: BalanceStore, now: datetime, days: int = RETENTIO
     cutoff = _cutoff(now, days)
     dates = _dates_up_to(store, cutoff)
     old = store.read(dates)
-    store.keep_only(thinned(old, cutoff), dates)
+    store.replace(thinned(old, cutoff), dates)
     return _reported(old.count() - store.read(dates).count(), cutoff)
 
 

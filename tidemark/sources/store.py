@@ -13,11 +13,11 @@ from tidemark.sources.versions import Clock
 SQL_NAME = "token_balances"
 
 # Where a row came from, which is how a job recognises what it has stored before: the kind of
-# source, the id there, and the place in a batch. Rows that were simply copied have none.
-ORIGIN = ("source", "source_id", "ordinal")
+# source, the id there, and the place in a batch or the run. Rows that were simply copied have none.
+ORIGIN = ("source", "source_id", "ordinal", "run_at")
 LAYOUT = (
     f"{schemas.BALANCES}, day_bucket timestamp, week_bucket timestamp, "
-    "source string, source_id bigint, ordinal int"
+    "source string, source_id bigint, ordinal int, run_at timestamp"
 )
 
 
@@ -32,9 +32,9 @@ class BalanceStore(NumberedTable):
         order = ("wallet", "symbol", "queried_at")
         super().__init__(spark, path, LAYOUT, dated_by="queried_at", sorted_by=order, clock=clock)
 
-    def insert(self, rows: DataFrame, **notes: Any) -> None:
+    def insert(self, rows: DataFrame, **notes: Any) -> int:
         """Add new snapshots under lower-cased wallets. Repeated observations all stay."""
-        super().insert(normalize_wallets(rows), **notes)
+        return super().insert(normalize_wallets(rows), **notes)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         checked = rows.withColumns({name: _required(name) for name in schemas.SNAPSHOT_FIELDS})

@@ -13,10 +13,11 @@ A table has one writer at a time and any number of readers.
 import math
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,9 +28,12 @@ from tidemark.session import max_shuffle_partitions, setting
 from tidemark.sources.versions import ALL_IDS, WRITE, Clock, Versions
 
 DATE = "snapshot_date"
-LAST_ID = "last_id"
+# Notes that are measured while the rows are written: the highest id ever, and the last rows added.
+LAST_ID, ADDED = "last_id", "added"
 # From this many folders on, small writes are rewritten together.
 CROWDED_FOLDERS = 32
+# Up to this many wanted values of a first key are handed to the scan, which then skips pages.
+PUSHED_KEYS = 200
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 
@@ -74,7 +78,12 @@ class Table:
     @property
     def notes(self) -> Mapping[str, Any]:
         """The notes of all commits so far; the last value of each counts."""
-        return self.versions.notes
+        return {name: value for name, value in self.versions.notes.items() if name != ADDED}
+
+    @property
+    def last_added(self) -> int:
+        """How many new rows the last commit that could bring any has brought."""
+        return self.versions.notes.get(ADDED, 0)
 
     @property
     def dates(self) -> Mapping[str, int]:
@@ -125,13 +134,14 @@ class Table:
             return rows
         return rows.join(self.read(self.dates_of(rows)).select(*keys), list(keys), "left_anti")
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``, leaving every stored file as it is."""
+    def append(self, rows: DataFrame, **notes: Any) -> int:
+        """Add ``rows``, leaving every stored file as it is. Return how many were written."""
         self._change(rows, [], notes, new_from=ALL_IDS)
+        return self.last_added
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add the ``unseen`` rows, so that repeating it is harmless."""
-        self.append(self.unseen(rows, keys))
+        return self.append(self.unseen(rows, keys))
 
     def replace(self, rows: DataFrame, dates: Dates = None, **notes: Any) -> None:
         """Put ``rows`` in place of the whole table, or of what it holds for ``dates``."""
@@ -169,7 +179,7 @@ class Table:
             .unionByName(self.scan(large).repartitionByRange(max(files, 1), *order))
             .sortWithinPartitions(DATE, *self.sorted_by)
         )
-        self.versions.commit(self._write(regrouped), self._folders_of(rows_by_date), {})
+        self._commit(regrouped, self._folders_of(rows_by_date), {}, new_from=None)
 
     def _change(
         self,
@@ -178,8 +188,7 @@ class Table:
         notes: Mapping[str, Any],
         new_from: int | None = None,
     ) -> None:
-        written = self._write(self._lay_out(self._conform(rows)))
-        self.versions.commit(written, replaced, notes, new_from)
+        self._commit(self._lay_out(self._conform(rows)), replaced, notes, new_from)
 
     def _without(self, scope: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """The folders to rewrite in order to clear the keys of ``scope``, and their other rows."""
@@ -202,13 +211,21 @@ class Table:
         dated = rows.withColumn(DATE, utc_date(F.col(self.dated_by)))
         return dated.hint("rebalance", DATE).sortWithinPartitions(DATE, *self.sorted_by)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write folders that no version lists yet, and return them."""
-        write = self.versions.new_write()
-        # The default encoding of timestamps has no statistics, so time filters could skip nothing.
-        with setting(rows.sparkSession, TIMESTAMP_ENCODING, "TIMESTAMP_MICROS"):
+    def _commit(
+        self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any], new_from: int | None
+    ) -> None:
+        """Write arranged rows, and publish them with the figures that the writing tasks took."""
+        write, observed = self.versions.new_write(), Observation()
+        if figures := self._figures(new_from):
+            rows = rows.observe(observed, *figures)
+        with timestamps_with_statistics(rows.sparkSession):
             rows.write.parquet(f"{self.path}/{write}", partitionBy=DATE if self.dated_by else None)
-        return self.versions.partitions_of(write) if self.dated_by else [write]
+        written = self.versions.partitions_of(write) if self.dated_by else [write]
+        measured = observed.get if figures else {}
+        self.versions.commit(written, replaced, {**measured, **notes}, new_from)
+
+    def _figures(self, new_from: int | None) -> list[Column]:
+        return [] if new_from is None else [F.count("*").alias(ADDED)]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         layout = f"{self._ddl}, {WRITE} string" + (f", {DATE} date" if self.dated_by else "")
@@ -228,38 +245,32 @@ class NumberedTable(Table):
     """A table whose first column is a unique id.
 
     ``insert`` and ``upsert`` give new rows ids above all earlier ones. ``append`` and ``replace``
-    store rows with the ids they bring. Among the new rows that are equal in ``tied_by``, ids rise
-    with ``arrival``.
+    store rows with the ids they bring. No id is used again. Among the new rows that are equal in
+    ``tied_by``, ids rise with ``arrival``.
     """
 
     tied_by: Sequence[str]
     arrival: Sequence[str] = ()
 
-    def insert(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows``, which have no ids yet."""
+    def insert(self, rows: DataFrame, **notes: Any) -> int:
+        """Add ``rows``, which have no ids yet. Return how many were written."""
         self._change_numbering(rows.withColumn(self._id, F.lit(None)), [], notes)
+        return self.last_added
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> None:
         kept, folders = self._without(rows if scope is None else scope, keys)
         unnumbered = self._conform(rows.withColumn(self._id, F.lit(None)))
         self._change_numbering(kept.unionByName(unnumbered), folders, {})
 
-    def keep_only(self, rows: DataFrame, dates: Dates) -> None:
-        """Reduce ``dates`` to some of their own ``rows``. The ids of the others are not reused."""
-        self.replace(rows, dates, **{LAST_ID: self._last_id()})
-
     @property
     def _id(self) -> str:
         return self.schema.names[0]
 
-    def _change(
-        self,
-        rows: DataFrame,
-        replaced: list[str],
-        notes: Mapping[str, Any],
-        new_from: int | None = None,
-    ) -> None:
-        super()._change(rows, replaced, {LAST_ID: None, **notes}, new_from)
+    def _figures(self, new_from: int | None) -> list[Column]:
+        highest = F.greatest(F.max(self._id), F.lit(self._last_id())).alias(LAST_ID)
+        if new_from is None:
+            return [highest]
+        return [highest, F.count_if(F.col(self._id) >= new_from).alias(ADDED)]
 
     def _change_numbering(
         self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any]
@@ -274,7 +285,7 @@ class NumberedTable(Table):
         task = F.spark_partition_id()
         lane = F.when(task < lanes, task).otherwise(F.raise_error("the partition count changed"))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
-        written = self._write(
+        numbered = (
             self._conform(rows)
             .withColumn(DATE, utc_date(F.col(self.dated_by)))
             .repartitionByRange(DATE, *self.tied_by)
@@ -282,15 +293,14 @@ class NumberedTable(Table):
             .withColumn(self._id, F.coalesce(self._id, row_in_task * lanes + lane + first_id))
             .sortWithinPartitions(DATE, *self.sorted_by)
         )
-        last_id = max(first_id - 1, self._highest_id(written))
-        self.versions.commit(written, replaced, {LAST_ID: last_id, **notes}, first_id)
+        self._commit(numbered, replaced, notes, first_id)
 
     def _last_id(self) -> int:
+        """Only a table that was written without this note has to be searched for it."""
         noted = self.notes.get(LAST_ID)
-        return self._highest_id(self.versions.folders) if noted is None else noted
-
-    def _highest_id(self, folders: Sequence[str]) -> int:
-        return (self._load(folders).agg(F.max(self._id)).first()[0] or 0) if folders else 0
+        if noted is None and self.versions.folders:
+            (noted,) = self.read().agg(F.max(self._id)).first()
+        return noted or 0
 
 
 class KeyedTable(Table):
@@ -317,8 +327,11 @@ class KeyedTable(Table):
         """The current rows of the keys that occur in ``wanted``."""
         if not self.versions.folders:
             return self.read()
-        keys = Lookup(wanted.select(*self.keys).distinct(), self.keys)
-        return self._newest(keys.join(self._load(self.versions.folders), WRITE, "left_semi"))
+        keys, stored = wanted.select(*self.keys).distinct(), self._load(self.versions.folders)
+        (firsts,) = keys.select(self.keys[0]).distinct().limit(PUSHED_KEYS + 1).toArrow().columns
+        if len(firsts) <= PUSHED_KEYS:
+            stored = stored.where(F.col(self.keys[0]).isin(firsts.to_pylist()))
+        return self._newest(Lookup(keys, self.keys).join(stored, WRITE, "left_semi"))
 
     def put(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the only rows of their keys."""
@@ -351,6 +364,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def timestamps_with_statistics(spark: SparkSession) -> AbstractContextManager[None]:
+    """The default encoding of timestamps has no statistics, so time filters could skip nothing."""
+    return setting(spark, TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
+
+
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0].partition("=")[2]
 

@@ -3,8 +3,7 @@
 import json
 import time
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import closing
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -12,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from tidemark.functions.periods import in_utc
+from tidemark.sources.folders import Folder
 
 WRITE = "write"
 ALL_IDS = -(2**63)
@@ -40,11 +40,8 @@ class Versions:
     """
 
     def __init__(self, spark: SparkSession, path: str, clock: Clock | None = None) -> None:
-        context = spark.sparkContext
-        self._root = path
+        self._root = Folder(spark, path)
         self._clock = clock
-        self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(context._jsc.hadoopConfiguration())
         self._own_writes_last_used: dict[str, float] = {}
 
         self.number = self._find_newest()
@@ -54,19 +51,19 @@ class Versions:
 
     def new_write(self) -> str:
         """An unused name for a subfolder. A new table does not start among other files."""
-        if not self.number and any(name.endswith(".parquet") for name in self._list(".")):
-            raise ValueError(f"{self._root} holds plain Parquet, which a new table would hide")
+        if not self.number and any(name.endswith(".parquet") for name in self._root.names()):
+            raise ValueError(f"{self._root.path} holds plain Parquet, which a new table would hide")
         name = f"{WRITE}={uuid4().hex}"
         self._own_writes_last_used[name] = time.monotonic()
         return name
 
     def stored_writes(self) -> set[str]:
         """All subfolders that exist, whether in use, replaced or unfinished."""
-        return {name for name in self._list(".") if name.startswith(f"{WRITE}=")}
+        return {name for name in self._root.names() if name.startswith(f"{WRITE}=")}
 
     def partitions_of(self, write: str) -> list[str]:
         """The partition folders that Spark made inside a subfolder."""
-        return [f"{write}/{name}" for name in self._list(write) if "=" in name]
+        return [f"{write}/{name}" for name in self._root.names(write) if "=" in name]
 
     def commit(
         self,
@@ -86,8 +83,9 @@ class Versions:
             "new_from": {} if new_from is None else dict.fromkeys(added, new_from),
             "time": in_utc(self._clock()).timestamp() if self._clock else None,
         }
-        self._publish(_version_file(self.number + 1), json.dumps(state))
-        _committed_here.update(map(self._full, _writes(added) & self._own_writes_last_used.keys()))
+        self._root.publish(_version_file(self.number + 1), json.dumps(state))
+        own = _writes(added) & self._own_writes_last_used.keys()
+        _committed_here.update(map(self._root.path_of, own))
         self._remove_own_replaced_writes(in_use=_writes([*self.folders, *added]))
         self.number += 1
         self.folders, self.notes = state["folders"], state["notes"]
@@ -111,17 +109,17 @@ class Versions:
         They can be deleted if no read, write or lag of a follower lasts as long as that.
         """
         own, others = self._obsolete(datetime.now(UTC) - unused_for)
-        return sorted(map(self._full, own + others))
+        return sorted(map(self._root.path_of, own + others))
 
     def clean_up(self, unused_for: timedelta, now: datetime) -> CleanUp:
         """Delete those of the obsolete folders that this process wrote and committed."""
         own, others = self._obsolete(in_utc(now) - unused_for)
         freed = []
         for name in own:
-            freed += self._data_file_sizes(name)
+            freed += self._root.parquet_sizes(name)
             if not self._delete(name):
-                raise OSError(f"{self._full(name)} could not be deleted")
-        return CleanUp(len(freed), sum(freed), list(map(self._full, others)))
+                raise OSError(f"{self._root.path_of(name)} could not be deleted")
+        return CleanUp(len(freed), sum(freed), list(map(self._root.path_of, others)))
 
     def _obsolete(self, unused_since: datetime) -> tuple[list[str], list[str]]:
         """The folders unlisted since then: those that this process committed, and the others."""
@@ -131,19 +129,19 @@ class Versions:
         for number in range(self._find_newest(), 0, -1):
             state = self._state(number)
             listed.update(state["folders"])
-            if (state.get("time") or self._modified(_version_file(number))) <= cutoff:
+            if (state.get("time") or self._root.modified(_version_file(number))) <= cutoff:
                 break
         partitions = {folder for write in _writes(listed) for folder in self.partitions_of(write)}
         own, others = [], []
         for name in sorted((self.stored_writes() - _writes(listed)) | (partitions - listed)):
-            if self._full(name.partition("/")[0]) in committed_here:
+            if self._root.path_of(name.partition("/")[0]) in committed_here:
                 own.append(name)
-            elif self._modified(name) <= cutoff:
+            elif self._root.modified(name) <= cutoff:
                 others.append(name)
         return own, others
 
     def _state(self, number: int) -> dict[str, Any]:
-        return json.loads(self._read(_version_file(number))) if number else {}
+        return json.loads(self._root.read(_version_file(number))) if number else {}
 
     def _remove_own_replaced_writes(self, in_use: Collection[str]) -> None:
         """Only subfolders that this very object named are ever deleted."""
@@ -159,51 +157,18 @@ class Versions:
         """Versions count up from 1 without gaps, so a few probes find the last."""
 
         def is_missing(number: int) -> bool:
-            return not self._files.exists(self._path(_version_file(number)))
+            return not self._root.exists(_version_file(number))
 
         beyond = 1
         while not is_missing(beyond):
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_missing)
 
-    def _publish(self, name: str, text: str) -> None:
-        draft, final = self._path(f"{name}.{uuid4().hex}.draft"), self._path(name)
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self._root} was changed by another writer")
-
-    def _read(self, name: str) -> str:
-        with closing(self._files.open(self._path(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def _list(self, name: str) -> list[str]:
-        folder = self._path(name)
-        found = self._files.listStatus(folder) if self._files.exists(folder) else ()
-        return [status.getPath().getName() for status in found]
-
-    def _data_file_sizes(self, name: str) -> Iterator[int]:
-        for status in self._files.listStatus(self._path(name)):
-            child = status.getPath().getName()
-            if child.endswith(".parquet"):
-                yield status.getLen()
-            elif status.isDirectory():
-                yield from self._data_file_sizes(f"{name}/{child}")
-
-    def _modified(self, name: str) -> float:
-        return self._files.getFileStatus(self._path(name)).getModificationTime() / 1000
-
     def _delete(self, name: str) -> bool:
-        if deleted := self._files.delete(self._path(name), True):
-            _committed_here.discard(self._full(name))
+        if deleted := self._root.delete(name):
+            _committed_here.discard(self._root.path_of(name))
         return deleted
 
-    def _path(self, name: str) -> Any:
-        return self._hadoop_path(self._full(name))
-
-    def _full(self, name: str) -> str:
-        return f"{self._root}/{name}"
-
 
 def _writes(folders: Collection[str]) -> set[str]:
     return {folder.partition("/")[0] for folder in folders}
