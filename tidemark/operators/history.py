@@ -9,7 +9,8 @@ from tidemark.distributed.joins import Lookup
 from tidemark.distributed.newest import RECENCY
 from tidemark.distributed.ordering import PLACE, ROW_BITS, SLICE, Order, running, sliced, spans
 from tidemark.functions.periods import HOUR, in_utc, period_start, utc_date
-from tidemark.sources.schemas import PUBLIC_COLUMNS
+from tidemark.sources.indexed import is_token, is_wallet
+from tidemark.sources.schemas import BALANCE_COLUMNS, PUBLIC_COLUMNS
 from tidemark.sources.tables import DATE
 
 # Up to this many rows, the best of each task are merged in one; more are sorted by many tasks.
@@ -29,14 +30,15 @@ def filter_balances(
 ) -> DataFrame:
     """Apply the filters that are given and not empty.
 
-    Addresses may come in any case; the symbol must match exactly.
+    Addresses may come in any case; the symbol must match exactly. On an indexed store, both
+    addresses skip the data of others.
     """
     if wallet:
-        snapshots = snapshots.where(F.col("wallet") == wallet.lower())
+        snapshots = snapshots.where(is_wallet(snapshots, wallet))
     if symbol:
         snapshots = snapshots.where(F.col("symbol") == symbol)
     if token_address:
-        snapshots = snapshots.where(F.lower("token_address") == token_address.lower())
+        snapshots = snapshots.where(is_token(snapshots, token_address))
     return snapshots
 
 
@@ -99,6 +101,31 @@ def recent_balances(snapshots: DataFrame, now: datetime, hours: int = 1) -> Data
     return recent.select("id", "queried_at", "wallet", "symbol", "balance").orderBy(*newest_first())
 
 
+def wallet_rows(
+    snapshots: DataFrame,
+    wallet: str,
+    token_address: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """One wallet's snapshots as stored, optionally of one token and ``during`` a time, unsorted."""
+    own = during(snapshots.where(is_wallet(snapshots, wallet)), start, end)
+    if token_address is not None:
+        own = own.where(is_token(snapshots, token_address))
+    return own.select(*BALANCE_COLUMNS)
+
+
+def wallet_history(
+    snapshots: DataFrame,
+    wallet: str,
+    token_address: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The ``wallet_rows``, newest first."""
+    return wallet_rows(snapshots, wallet, token_address, start, end).orderBy(*newest_first())
+
+
 def latest_token_balance(snapshots: DataFrame, wallet: str, token_address: str) -> DataFrame:
     """The newest snapshot of one wallet and token."""
     series = filter_balances(snapshots, wallet, token_address=token_address)

@@ -1,13 +1,14 @@
-"""Retention, repair, export, and the move from the first layout."""
+"""Retention, repair, indexing, export, and the move from the first layout."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.distributed.checkpoints import fresh_folder
-from tidemark.jobs import migration, repairs, retention
+from tidemark.jobs import indexing, migration, repairs, retention
 from tidemark.operators import legacy
 from tidemark.plans.defaults import NOW
+from tidemark.sources.indexed import IndexedStore
 from tidemark.sources.inputs import read_input, read_inputs
 from tidemark.sources.json_lines import export_json, read_json_lines
 from tidemark.sources.schemas import BALANCE_COLUMNS, BUCKETED_COLUMNS, PUBLIC_COLUMNS
@@ -47,6 +48,13 @@ def repair_decimals(spark: SparkSession, data_dir: str, output: str | None = Non
     return repairs.with_outcomes(store)
 
 
+def index_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a store arranged for reads by wallet and token, and measure what four reads fetch."""
+    store = IndexedStore(spark, output or fresh_folder(spark, "indexed-store"))
+    store.append(read_input(spark, data_dir, "balances"), load="history")
+    return indexing.probe_reads(store)
+
+
 def export_balances_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

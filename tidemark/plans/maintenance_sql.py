@@ -80,3 +80,23 @@ SELECT id, {SCALED_TEXT} AS exact_text, {SCALED_AMOUNT} AS amount,
         ELSE 'differs' END AS verdict
 FROM legacy_balances
 """
+
+PROBED_PAIRS = f"""
+WITH lowered AS (
+    SELECT * REPLACE (lower(wallet) AS wallet, lower(token_address) AS token_address) FROM balances
+), pairs AS (
+    SELECT wallet, token_address, count(*) OVER () AS last_place,
+        row_number() OVER (ORDER BY count(*) DESC, wallet, token_address) AS place
+    FROM lowered GROUP BY wallet, token_address
+), asked AS (
+    SELECT 'busiest' AS read_name, wallet, token_address FROM pairs WHERE place = 1
+    UNION ALL SELECT 'middle', wallet, token_address FROM pairs WHERE place = ceil(last_place / 2)
+    UNION ALL SELECT 'rarest', wallet, token_address FROM pairs WHERE place = last_place
+    UNION ALL SELECT 'stranger', '0x' || repeat('8', 40), token_address FROM pairs WHERE place = 1
+)
+SELECT read_name, wallet, token_address, count(id) AS records, min(queried_at) AS first_query,
+    max(queried_at) AS last_query, first(balance {NEWEST_FIRST}) AS balance,
+    (SELECT count(*) FROM balances) AS store_records
+FROM asked LEFT JOIN lowered USING (wallet, token_address)
+GROUP BY read_name, wallet, token_address
+"""

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemark.sources.indexed import IndexedStore
 from tidemark.sources.schemas import INPUT_TABLES
 from tidemark.sources.tables import KeyedTable, Table
 
@@ -16,6 +18,24 @@ DATED_BY = {"balances": "queried_at", "rpc_calls": "queried_at"}
 KEYED_BY = {"poll_runs": ["run_id"]}
 
 
+@dataclass(frozen=True)
+class FileFeed:
+    """The rows of the Parquet files that lie at ``path`` or arrive there."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    files_per_batch: int
+
+    def rows(self, whole_backlog: bool = False) -> DataFrame:
+        """The rows as a stream. With ``whole_backlog``, a batch takes all files that wait."""
+        parent, last = posixpath.split(self.path.rstrip("/"))
+        # A file stream accepts a single file only in the form of a pattern.
+        pattern = posixpath.join(parent, "{" + re.sub(r"([\\{},])", r"\\\1", last) + "}")
+        limits = {} if whole_backlog else {"maxFilesPerTrigger": self.files_per_batch}
+        return self.spark.readStream.schema(self.schema).options(**limits).parquet(pattern)
+
+
 @dataclass(frozen=True)
 class TableFeed:
     """The rows that are added to a table of this library, each once.
@@ -37,7 +57,7 @@ class TableFeed:
         return self.table.additions([number for (number,) in versions.collect()])
 
 
-Stream = DataFrame | TableFeed
+Stream = DataFrame | FileFeed | TableFeed
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,8 +80,10 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     ``path`` is plain Parquet, or a table that this library wrote, such as a balance store.
     """
-    table = _table_at(spark, path, name)
-    return table.scan() if table.exists else spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    for written in (_table_at(spark, path, name), IndexedStore(spark, path)):
+        if written.exists:
+            return written.scan()
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> Stream:
@@ -76,12 +98,8 @@ def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int
     """
     if (table := _table_at(spark, path, name)).exists:
         return TableFeed(table)
-    parent, last = posixpath.split(path.rstrip("/"))
-    # A file stream accepts a single file only in the form of a pattern.
-    pattern = posixpath.join(parent, "{" + re.sub(r"([\\{},])", r"\\\1", last) + "}")
     # Reading the path first reports a wrong one, which a pattern would take for an empty stream.
-    reader = spark.readStream.schema(read_path(spark, path, name).schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return FileFeed(spark, path, read_path(spark, path, name).schema, files_per_batch)
 
 
 def _table_at(spark: SparkSession, path: str, name: str) -> Table:
