@@ -1,21 +1,34 @@
 """What the live views show, what a batch costs them, and how they follow a store."""
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import only, values
+from tests.compare import assert_same, only, records, run_sql, values
 from tests.faults import stopped_before_commit
 from tests.rows import ALICE, BOB, GOLD, LARGEST, SILVER, batch, call, day, poll, series, snapshot
 from tidemark.functions.periods import MINUTE
 from tidemark.jobs.compaction import compact
 from tidemark.jobs.ingest import ingest_calls
-from tidemark.plans import streams
+from tidemark.plans import streams, streams_sql
 from tidemark.plans.catalogue import QUERIES
 from tidemark.sources.inputs import table_path
 from tidemark.sources.store import BalanceStore
+from tidemark.sources.tables import Table
+from tidemark.streaming.progress import ProgressLog
+
+KEYED_STREAMS = [
+    "stream_latest_balances",
+    "stream_dashboard",
+    "stream_token_holdings",
+    "stream_feed_sessions",
+    "stream_weekly_report",
+]
+CLOSE_STREAMS = ["stream_closes", "stream_watermarked_closes"]
 
 
 @pytest.fixture
@@ -28,28 +41,61 @@ def deliver(frames, data_dir):
     return lambda table, rows: frames.deliver(table_path(data_dir, table), table, rows)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_latest_balances",
-        "stream_dashboard",
-        "stream_token_holdings",
-        "stream_feed_sessions",
-        "stream_weekly_report",
-        "upsert_latest_balances",
-    ],
-)
-def test_a_batch_of_one_row_writes_a_handful(spark, data_dir, folder, deliver, name):
+@pytest.mark.parametrize("name", [*KEYED_STREAMS, *CLOSE_STREAMS, "upsert_latest_balances"])
+def test_a_batch_of_one_row_writes_a_handful_and_scans_no_series(
+    spark, data_dir, folder, deliver, name
+):
     def rows_written():
-        QUERIES[name](spark, data_dir, output=folder)
-        return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+        """The rows in files, and those that were put into the state."""
+        files = sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+        return files, sum(values(ProgressLog(spark, folder).read(), "state_updated"))
 
     deliver("balances", [snapshot(0, wallet=str(number)) for number in range(200)])
     deliver("snapshot_batches", [])
-    before = rows_written()
-    deliver("balances", [snapshot(1, wallet="7")])
+    QUERIES[name](spark, data_dir, output=folder)
+    files_before, state_before = rows_written()
+
+    deliver("balances", [snapshot(0.5, wallet="7")])
     deliver("snapshot_batches", [batch(1, [snapshot(1, wallet="7")])])
-    assert 200 <= before < rows_written() <= before + 2
+    load, opened = Table._load, []
+
+    def watched_load(table, folders):
+        if spark.streams.active:
+            opened.append(Path(table.path).name)
+        return load(table, folders)
+
+    with patch.object(Table, "_load", watched_load):
+        QUERIES[name](spark, data_dir, output=folder)
+    files, state = rows_written()
+    assert files_before + state_before >= 200
+    assert files_before < files <= files_before + 2 and state <= state_before + 3
+    # The totals have one row for each token.
+    assert opened == (["totals"] if name == "stream_token_holdings" else [])
+
+
+def test_every_balance_stream_follows_a_store_through_its_changes(
+    spark, frames, data_dir, folder, tmp_path
+):
+    names = [*KEYED_STREAMS[:-1], *CLOSE_STREAMS, "stream_move_alerts"]
+    store, plain = BalanceStore(spark, table_path(data_dir, "balances")), str(tmp_path / "plain")
+
+    def append(rows):
+        store.append(frames.snapshots(rows))
+        frames.deliver(table_path(plain, "balances"), "balances", rows)
+
+    def restart(name):
+        found = records(QUERIES[name](spark, data_dir, output=f"{folder}/{name}"))
+        assert_same(found, run_sql(getattr(streams_sql, name.upper()), plain))
+
+    with ThreadPoolExecutor(len(names)) as jobs:
+        append(series(1, 2))
+        append(series(5, wallet=BOB))
+        list(jobs.map(restart, names))
+        append([])
+        assert compact(store)
+        list(jobs.map(restart, names))
+        append([snapshot(0.5, 4), snapshot(9, 3, wallet=BOB, token_address=SILVER, symbol="SLV")])
+        list(jobs.map(restart, names))
 
 
 def test_stored_rows_reach_the_dashboard_once_despite_compaction(spark, frames, data_dir, folder):

@@ -16,12 +16,12 @@ from tidemark.streaming.base import merge_once
 # The table that each job streams, and the commits it makes for one batch.
 JOBS = {
     "stream_latest_balances": ("balances", 1),
-    "stream_dashboard": ("balances", 2),
-    "stream_token_holdings": ("balances", 2),
-    "stream_closes": ("balances", 1),
+    "stream_dashboard": ("balances", 1),
+    "stream_token_holdings": ("balances", 1),
+    "stream_closes": ("balances", 2),
     "stream_move_alerts": ("balances", 2),
     "stream_feed_sessions": ("balances", 1),
-    "stream_weekly_report": ("snapshot_batches", 2),
+    "stream_weekly_report": ("snapshot_batches", 1),
     "stream_final_closes": ("snapshot_batches", 3),
     "stream_endpoint_errors": ("rpc_calls", 2),
     "ingest_daemon": ("rpc_calls", 4),

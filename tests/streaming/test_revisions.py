@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import only, values
+from tests.faults import stopped_before_commit
 from tests.rows import ALICE, BOB, TICK, batch, call, day, poll, series, snapshot
 from tidemark.functions.periods import DAY, HOUR, MINUTE
 from tidemark.schedule import SECOND
 from tidemark.sources.inputs import stream_path
-from tidemark.streaming.closes import SettledCloses, WatermarkedCloses
+from tidemark.streaming.closes import Closes, SettledCloses, WatermarkedCloses
 from tidemark.streaming.ingest import Ingest
 from tidemark.streaming.monitoring import FeedSessions
 from tidemark.streaming.reports import MoveAlerts, WeeklyReport
@@ -85,6 +86,43 @@ def test_a_watermark_shuts_old_periods_but_not_open_ones(spark, folder, feed):
     assert values(job.too_late.read(), "grain", "queried_at", "balance") == [("day", day(0.2), 2)]
 
 
+@pytest.mark.parametrize("kind", [Closes, WatermarkedCloses])
+def test_state_shrinks_as_periods_shut(spark, folder, feed, kind):
+    def state_rows():
+        return values(job.progress.read(), "batch_id", "state_rows")[-1][1]
+
+    job = kind(spark, folder, delay=DAY)
+    feed(job, "balances", [snapshot(0.5, 1, wallet=str(number)) for number in range(50)])
+    assert state_rows() == 100
+    feed(job, "balances", [snapshot(2)])
+    assert state_rows() == 52 == job.open.read().count()
+    feed(job, "balances", [snapshot(8)])
+    assert state_rows() == 2 == job.open.read().count()
+
+    newer = [snapshot(0.6, 3, wallet="2"), snapshot(0.7, 4, wallet="2")]
+    closes = feed(job, "balances", [snapshot(0.4, 2, wallet="1"), *newer])
+    assert state_rows() == 2 and closes.count() == 104
+    revised = values(closes.where("balance != 1"), "grain", "wallet", "balance")
+    if kind is Closes:
+        assert revised == [("day", "2", 4), ("week", "2", 4)]
+    else:
+        assert not revised and values(job.too_late.read(), "balance") == [2, 2, 3, 3, 4, 4]
+
+
+@pytest.mark.parametrize("commit", [1, 2])
+def test_a_stop_while_periods_shut_shows_each_close_once(spark, folder, feed, commit):
+    feed(Closes(spark, folder, delay=DAY), "balances", [snapshot(0.1, 1)])
+    with stopped_before_commit(commit):
+        feed(Closes(spark, folder, delay=DAY), "balances", [snapshot(0.2, 2), snapshot(3, 3)])
+    job = Closes(spark, folder, delay=DAY)
+    assert values(job.result(), "balance") == [1, 1]
+    assert values(feed(job, "balances", []), "grain", "balance") == [
+        ("day", 2),
+        ("day", 3),
+        ("week", 3),
+    ]
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 10_000])
 def test_a_backlog_is_never_late(spark, frames, folder, tmp_path, files_per_batch):
     inbox = str(tmp_path / "inbox")

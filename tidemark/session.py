@@ -17,7 +17,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 # Per session and setting: its own value, followed by those of the blocks that are changing it.
-_changed: dict[tuple[SparkSession, str], list[str | int]] = {}
+_changed: dict[tuple[SparkSession, str], list[str | int | None]] = {}
 _changing = threading.Lock()
 
 
@@ -44,7 +44,7 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     queries see the change meanwhile, so it only suits settings on which no result depends.
     """
     with _changing:
-        values = _changed.setdefault((spark, name), [spark.conf.get(name)])
+        values = _changed.setdefault((spark, name), [spark.conf.get(name, None)])
         values.append(value)
         spark.conf.set(name, value)
     try:
@@ -52,6 +52,9 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     finally:
         with _changing:
             del values[values.index(value, 1)]
-            spark.conf.set(name, values[-1])
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
             if len(values) == 1:
                 del _changed[spark, name]

@@ -1,8 +1,4 @@
-"""What all streaming jobs share: how they start, stop and resume.
-
-A row counts however late it is, so no watermark could expire the state. It therefore lives in
-tables rather than in Spark's state store, and a batch rewrites only the dates or keys it touches.
-"""
+"""What all streaming jobs share: how they start, stop and resume."""
 
 import signal
 import threading
@@ -17,22 +13,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.distributed.checkpoints import cached
 from tidemark.jobs.compaction import compact_if_crowded
 from tidemark.schedule import check_interval
-from tidemark.sources.inputs import Stream, TableFeed
+from tidemark.sources.inputs import FileFeed, Stream, TableFeed
 from tidemark.sources.tables import KeyedTable, Table
+from tidemark.streaming.progress import ProgressLog
 
 BATCH_NOTE = "last_batch"
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 class StreamJob(ABC):
     """A stream applied to tables, all kept with the stream's checkpoint in one ``folder``.
 
     After a stop Spark delivers the unfinished batch again, so ``apply`` must be repeatable. A job
-    that is opened on the same folder goes on where the last one ended.
+    that is opened on the same folder goes on where the last one ended. ``run`` notes the figures of
+    each batch in ``progress``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.progress = ProgressLog(spark, folder)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """What is done to each row on its own. It decides which columns are read."""
@@ -46,29 +47,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result."""
 
-    def start(self, stream: Stream, every: timedelta | None = None) -> StreamingQuery:
-        """Process what has arrived and end, or go on at each multiple of ``every`` in UTC."""
-        if every is None:
-            trigger = {"availableNow": True}
-        else:
-            trigger = {"processingTime": f"{check_interval(every).total_seconds():.0f} seconds"}
-        follows_table = isinstance(stream, TableFeed)
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.apply(self.prepare(stream.rows_of(batch)) if follows_table else batch, batch_id)
-            compact_if_crowded(*(own for own in vars(self).values() if isinstance(own, Table)))
-
-        return (
-            (stream.versions() if follows_table else self.prepare(stream))
-            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(process)
-            .start()
-        )
+    def start(self, stream: Stream, every: timedelta | None = None) -> list[StreamingQuery]:
+        """Process what has arrived and end, or go on at each multiple of ``every`` in UTC.
+
+        Return the job's running queries, each before the one that it feeds.
+        """
+        return self._queries(stream, None if every is None else check_interval(every))
 
     def run(self, stream: Stream, every: timedelta | None = None) -> DataFrame:
         """Like ``start``, but wait until the job ends or is stopped, and return the result."""
-        await_stop(self.start(stream, every))
+        with self.progress.recording():
+            run_until_stopped(lambda: self.start(stream, every))
         return self.result()
 
     def table(self, name: str, schema: str, dated_by: str | None = None) -> Table:
@@ -79,16 +68,65 @@ class StreamJob(ABC):
         """Open one of the job's tables whose rows are revised by key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
-
-def await_stop(query: StreamingQuery) -> None:
-    """Wait for a stream to end. SIGINT or SIGTERM ends it as soon as its current batch is done."""
-    with _stop_signals() as stop_requested:
-        while not stop_requested.is_set() and not query.awaitTermination(1):
-            pass
-    progress = query.lastProgress
-    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == progress:
-        query.awaitTermination(1)
-    query.stop()
+    def _queries(self, stream: Stream, every: timedelta | None) -> list[StreamingQuery]:
+        return [self._follow(stream, self._process, "checkpoint", every)]
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        compact_if_crowded(*(own for own in vars(self).values() if isinstance(own, Table)))
+
+    def _follow(
+        self, stream: Stream, handle: BatchHandler, name: str, every: timedelta | None
+    ) -> StreamingQuery:
+        """Start a query that hands over the prepared rows of each batch of ``stream``."""
+        checkpoint = f"{self.folder}/{name}"
+        if not isinstance(stream, TableFeed):
+            rows = stream.rows() if isinstance(stream, FileFeed) else stream
+            return start_query(self.prepare(rows), handle, checkpoint, every)
+
+        def handle_versions(versions: DataFrame, batch_id: int) -> None:
+            handle(self.prepare(stream.rows_of(versions)), batch_id)
+
+        return start_query(stream.versions(), handle_versions, checkpoint, every)
+
+
+def start_query(
+    rows: DataFrame, handle: BatchHandler, checkpoint: str, every: timedelta | None
+) -> StreamingQuery:
+    """Hand what is new or changed in each batch to a function. The checkpoint names the query."""
+    if every is None:
+        trigger = {"availableNow": True}
+    else:
+        trigger = {"processingTime": f"{every.total_seconds():.0f} seconds"}
+    return (
+        rows.writeStream.queryName(checkpoint)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(**trigger)
+        .foreachBatch(handle)
+        .start()
+    )
+
+
+def run_until_stopped(start: Callable[[], Sequence[StreamingQuery]]) -> None:
+    """Start some queries, and stop them all when one ends or fails, or on SIGINT or SIGTERM.
+
+    Unless one has failed, each may first finish its current batch.
+    """
+    queries: Sequence[StreamingQuery] = ()
+    try:
+        with _stop_signals() as stop_requested:
+            queries = start()
+            while not stop_requested.is_set() and not any(q.awaitTermination(1) for q in queries):
+                pass
+        for query in queries:
+            done = _last_batch(query)
+            while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == done:
+                query.awaitTermination(1)
+            query.stop()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def merge_once(
@@ -119,6 +157,11 @@ def first_deliveries(batch: DataFrame, ledger: Table, id_column: str) -> Iterato
         ledger.append(fresh)
 
 
+def _last_batch(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress if query.isActive else None
+    return progress and progress.timestamp
+
+
 @contextmanager
 def _stop_signals() -> Iterator[threading.Event]:
     """An event that the first stop signal sets. Only the main thread can listen for them."""

@@ -1,18 +1,28 @@
 """Daily and weekly closes kept current from a stream."""
 
-import time
-from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.newest import RECENCY, hashed, newest
-from tidemark.functions.periods import DAY, WEEK, day_bucket, micros, period_start, shifted
+from tidemark.functions.periods import (
+    DAY,
+    EPOCH,
+    FIRST_MONDAY,
+    WEEK,
+    day_bucket,
+    micros,
+    period_start,
+    shifted,
+)
 from tidemark.operators.batches import incoming_snapshots
-from tidemark.operators.closes import BY_SYMBOL, closes
+from tidemark.operators.closes import BY_SYMBOL
 from tidemark.sources import schemas
 from tidemark.streaming.base import BATCH_NOTE, StreamJob, first_deliveries, includes, merge_once
+from tidemark.streaming.state import StatefulJob
 
 GRAINS = {"day": DAY, "week": WEEK}
 CLOSE_KEYS = ("grain", "bucket", *BY_SYMBOL)
@@ -21,67 +31,91 @@ CLOSE_SCHEMA = (
     "grain string, bucket timestamp, wallet string, symbol string, token_address string, "
     "balance decimal(37,18), queried_at timestamp, id bigint"
 )
-WATERMARKS_NOTE = "watermarks"
+# The instant, in microseconds, up to which periods are shut.
+WATERMARK_NOTE = "watermark"
+NO_WATERMARK = -(2**63)
+
+
+class Closes(StatefulJob):
+    """The closes of both grains, as tumbling windows over the time of the snapshots.
 
+    The watermark lies ``delay`` behind the newest snapshot of the batches before, and a period is
+    shut once its end has been reached. Spark's state holds only the ``open`` periods. When one
+    shuts, its state expires and its closes move to the table ``shut``, partitioned by date.
+    All files that wait make one batch, so a backlog is never late.
 
-class Closes(StreamJob):
-    """The closes of both grains. However late a snapshot comes, it revises its day and week."""
+    However late a snapshot comes, it revises its day and week; that rewrites their dates of
+    ``shut``. Here the delay therefore changes the cost, and never the result.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, delay: timedelta = 2 * DAY) -> None:
         super().__init__(spark, folder)
-        self.closes = self.table("closes", CLOSE_SCHEMA, dated_by="bucket")
+        if delay < timedelta(0) or delay.microseconds:
+            raise ValueError(f"delay must be whole seconds and not negative, not {delay}")
+        self.delay = delay
+        self.open = self.keyed_table("open", CLOSE_SCHEMA, CLOSE_KEYS)
+        self.shut = self.table("shut", CLOSE_SCHEMA, dated_by="bucket")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*BY_SYMBOL, *CLOSE_COLUMNS)
 
+    def track(self, rows: DataFrame) -> DataFrame:
+        """The changed closes, and beside them the snapshots, of which Spark drops the late ones."""
+        timed = rows.withWatermark("queried_at", _duration(self.delay))
+        windows = (
+            timed.select("*", F.lit(grain).alias("grain"), _window(period).alias("period"))
+            for grain, period in GRAINS.items()
+        )
+        placed = reduce(DataFrame.union, windows)
+        closes = newest(placed, ("grain", "period", *BY_SYMBOL), CLOSE_COLUMNS)
+        by_bucket = closes.withColumn("bucket", F.col("period.start")).drop("period")
+        return by_bucket.unionByName(rows, allowMissingColumns=True)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.closes.merge(_candidates(batch), _newest_closes)
+        watermark = self.open.notes.get(WATERMARK_NOTE, NO_WATERMARK)
+        changes = checkpoint(_open_closes_and_late_snapshots(batch, watermark))
+        late, reached = changes.agg(F.count_if("late"), F.unix_micros(F.max("queried_at"))).first()
+        if reached is None or includes(self.open, batch_id):
+            return
+        if late:
+            self._take_late(changes.where("late"))
+
+        updates = changes.where("NOT late").select(*self.open.schema.names)
+        moved_to = max(watermark, reached - micros(self.delay))
+        notes = {BATCH_NOTE: batch_id, WATERMARK_NOTE: moved_to}
+        # Periods end only at midnight.
+        if moved_to // micros(DAY) == watermark // micros(DAY):
+            self.open.put(updates, **notes)
+        else:
+            self._move_ended(updates, _has_ended(moved_to), notes)
 
     def result(self) -> DataFrame:
-        return self.closes.read().drop("id")
+        # After a stop between the two commits of a move, a close is in both tables.
+        is_shut = _has_ended(self.open.notes.get(WATERMARK_NOTE, NO_WATERMARK))
+        return self.shut.read().where(is_shut).unionByName(self.open.read()).drop("id")
+
+    def _move_ended(self, updates: DataFrame, has_ended: Column, notes: dict[str, int]) -> None:
+        current = _newest_closes(self.open.read().union(updates)) if self.open.exists else updates
+        self.shut.merge(current.where(has_ended), _newest_closes)
+        self.open.replace(current.where(~has_ended), **notes)
+
+    def _take_late(self, snapshots: DataFrame) -> None:
+        self.shut.merge(snapshots, _newest_closes)
 
 
 class WatermarkedCloses(Closes):
-    """Closes whose periods shut once the stream has gone ``delay`` beyond their end.
+    """Closes that are final once their period is shut.
 
-    This bounds the dates that a live batch can rewrite. A snapshot is judged by the watermark that
-    held when its file arrived, so a backlog counts in full however it is cut into batches. One
-    that finds its period shut is kept in the side table ``too_late``, once for each such grain.
+    A snapshot that finds its period shut is kept in the side table ``too_late``, once for each such
+    grain.
     """
 
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta) -> None:
-        super().__init__(spark, folder)
-        self.delay = delay
+        super().__init__(spark, folder, delay)
         self.too_late = self.table("too_late", CLOSE_SCHEMA, dated_by="queried_at")
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        arrived = F.unix_millis("_metadata.file_modification_time").alias("arrived")
-        return rows.select(*BY_SYMBOL, *CLOSE_COLUMNS, arrived)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if includes(self.closes, batch_id):
-            return
-        arrived, reached = batch.agg(F.max("arrived"), F.unix_micros(F.max("queried_at"))).first()
-        if arrived is None:
-            return
-        # When each watermark was set, in milliseconds, and its instant in microseconds.
-        marks = self.closes.notes.get(WATERMARKS_NOTE, [])
-        earlier = [mark for mark in marks if mark[0] < arrived]
-        candidates = self._set_late_aside(batch, earlier) if earlier else _candidates(batch)
-
-        # Files come in order of arrival, so the marks before the last one applied are done with.
-        watermark = max([reached - micros(self.delay), *(instant for _, instant in marks)])
-        marks = [*marks[max(len(earlier) - 1, 0) :], (time.time_ns() // 10**6, watermark)]
-        notes = {BATCH_NOTE: batch_id, WATERMARKS_NOTE: marks}
-        self.closes.merge(candidates, _newest_closes, **notes)
-
-    def _set_late_aside(self, batch: DataFrame, marks: Sequence[Sequence[int]]) -> DataFrame:
-        """Store the snapshots whose period was shut when they arrived, and return the others."""
-        in_force = (F.when(F.col("arrived") > since, instant) for since, instant in reversed(marks))
-        is_late = (F.unix_micros("bucket_end") <= F.coalesce(*in_force)).eqNullSafe(True)
-        placed = _in_each_grain(batch)
-        self.too_late.append_new(placed.where(is_late), ["grain", "id"])
-        return placed.where(~is_late)
+    def _take_late(self, snapshots: DataFrame) -> None:
+        self.too_late.append_new(snapshots, ["grain", "id"])
 
 
 class SettledCloses(StreamJob):
@@ -139,18 +173,35 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(snapshots: DataFrame) -> DataFrame:
-    """Only the close of a day can close a week."""
-    return _in_each_grain(closes(snapshots, DAY, BY_SYMBOL, CLOSE_COLUMNS).drop("bucket"))
+def _duration(span: timedelta) -> str:
+    return f"{span.total_seconds():.0f} seconds"
+
 
+def _window(period: timedelta) -> Column:
+    """Spark counts windows from 1970, which began on a Thursday."""
+    offset = (FIRST_MONDAY - EPOCH) % period
+    return F.window("queried_at", _duration(period), startTime=_duration(offset))
 
-def _in_each_grain(snapshots: DataFrame) -> DataFrame:
-    def period_of(grain: str) -> Column:
-        bucket = period_start(F.col("queried_at"), GRAINS[grain])
-        end = shifted(bucket, GRAINS[grain]).alias("bucket_end")
-        return F.struct(F.lit(grain).alias("grain"), bucket.alias("bucket"), end)
 
-    return snapshots.select("*", F.inline(F.array(*map(period_of, GRAINS))))
+def _has_ended(watermark: int) -> Column:
+    lengths = (F.when(F.col("grain") == grain, micros(period)) for grain, period in GRAINS.items())
+    return F.unix_micros("bucket") + F.coalesce(*lengths) <= watermark
+
+
+def _open_closes_and_late_snapshots(batch: DataFrame, watermark: int) -> DataFrame:
+    """The closes of open periods, and each snapshot once for each period that it is ``late`` for.
+
+    Spark's own watermark is never ahead of this one, so it has dropped nothing that is open here.
+    """
+    is_snapshot, queried_at = F.col("grain").isNull(), F.col("queried_at")
+    in_each_grain = (
+        F.struct(F.lit(grain).alias("grain"), period_start(queried_at, span).alias("bucket"))
+        for grain, span in GRAINS.items()
+    )
+    own = F.array(F.struct("grain", "bucket"))
+    periods = F.inline(F.when(is_snapshot, F.array(*in_each_grain)).otherwise(own))
+    placed = batch.select(*BY_SYMBOL, *CLOSE_COLUMNS, is_snapshot.alias("late"), periods)
+    return placed.where(F.col("late") == _has_ended(watermark))
 
 
 def _newest_closes(candidates: DataFrame) -> DataFrame:

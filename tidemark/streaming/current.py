@@ -1,16 +1,23 @@
-"""Live views of the newest snapshots. A batch writes only the series that occur in it."""
+"""Live views of the newest snapshots. A batch touches only the series that occur in it."""
+
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.distributed.checkpoints import cached
+from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.newest import RECENCY, newest
 from tidemark.functions.exact import Parts
 from tidemark.operators.closes import BY_SYMBOL, BY_TOKEN
-from tidemark.streaming.base import StreamJob, merge_once
+from tidemark.streaming.base import BATCH_NOTE, includes, merge_once
+from tidemark.streaming.state import SIGN, StatefulJob, revised
+
+# The counts of distinct names on the dashboard, and the column that each one counts.
+DISTINCT_COUNTS = {"wallet_count": "wallet", "token_count": "symbol"}
 
 
-class LatestBalances(StreamJob):
+class LatestBalances(StatefulJob):
     """The current balance per wallet and symbol. A late, older snapshot never replaces it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -25,29 +32,39 @@ class LatestBalances(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.balances.schema.names)
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return newest(batch, BY_SYMBOL, ("token_address", "balance", *RECENCY))
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ("token_address", "balance", *RECENCY)
-        self.balances.merge(batch, lambda rows: newest(rows, BY_SYMBOL, columns))
+        self.balances.put(batch)
 
     def result(self) -> DataFrame:
         return self.balances.read().drop("id")
 
 
-class TokenHoldings(StreamJob):
+class Holding(NamedTuple):
+    """A wallet's snapshot of one token. Those of a token sort from the oldest to the newest."""
+
+    token_address: str
+    queried_at: int
+    id: int
+    balance: Decimal
+
+
+class TokenHoldings(StatefulJob):
     """The total per token, in which each new snapshot replaces its wallet's earlier one.
 
-    The totals take back the old holdings of a batch's series and add the new ones. They are
-    committed first, so a batch that is applied again still finds the old holdings if it needs them.
+    The state holds each wallet's holdings. When they change, the totals take back the old ones and
+    add the new ones, so a batch reads nothing stored but the one row per token.
     """
 
+    combines = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.holdings = self.keyed_table(
-            "holdings",
-            "wallet string, token_address string, balance decimal(37,18), queried_at timestamp, "
-            "id bigint",
-            BY_TOKEN,
-        )
         self.totals = self.table(
             "totals",
             "token_address string, wallets bigint, holders bigint, total_balance decimal(38,18), "
@@ -55,67 +72,87 @@ class TokenHoldings(StreamJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.holdings.schema.names)
+        return rows.select("wallet", *Holding._fields)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return newest(batch, BY_TOKEN, ("balance", *RECENCY))
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        return revised(rows, ["wallet"], Holding, _newest_holdings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(self.holdings.rows_of(batch)) as old,
-            cached(newest(old.unionByName(batch), BY_TOKEN, ("balance", *RECENCY))) as new,
-        ):
-            changes = _contributions(new, 1).unionByName(_contributions(old, -1))
-            merge_once(self.totals, changes, _add_totals, batch_id)
-            self.holdings.put(new)
+        changes = checkpoint(_add_totals(_contributions(batch)))
+        merge_once(self.totals, changes, _add_totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop(*Parts._fields)
 
 
-class Dashboard(StreamJob):
-    """The dashboard's exact counts, raised by the wallets and symbols that a batch introduces."""
+class Dashboard(StatefulJob):
+    """The dashboard's exact counts, raised by the wallets and symbols that a batch introduces.
+
+    The state has a row for each wallet and symbol, with the first and the last batch that named it,
+    and one for the whole stream.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.names = self.keyed_table("names", "kind string, name string", ("kind", "name"))
         self.summary = self.table(
             "summary",
             "wallet_count bigint, token_count bigint, records bigint, last_query timestamp",
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*BY_SYMBOL, "queried_at")
+        return rows.select(*BY_SYMBOL, "queried_at", F.lit(1).cast("bigint").alias("records"))
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*BY_SYMBOL).agg(
+            F.max("queried_at").alias("queried_at"), F.sum("records").alias("records")
+        )
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        mentions = rows.withColumn("all", F.lit("")).unpivot(
+            ["queried_at", "records"], ["all", *BY_SYMBOL], "kind", "name"
+        )
+        # In a stream this is the time at which the batch was planned, also when it is run again.
+        stamped = mentions.withColumn("batch", F.current_timestamp())
+        return stamped.groupBy("kind", "name").agg(
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+            F.sum("records").alias("records"),
+            F.max("queried_at").alias("last_query"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        mentions = batch.unpivot("queried_at", list(BY_SYMBOL), "kind", "name")
-        tallies = mentions.groupBy("kind", "name").agg(
-            F.count("*").alias("records"), F.max("queried_at").alias("last_query")
+        counts = (
+            F.count_if(F.col("is_new") & (F.col("kind") == kind)) + self.summary.notes.get(name, 0)
+            for name, kind in DISTINCT_COUNTS.items()
         )
-        is_wallet, is_new = F.col("kind") == "wallet", F.col("known").isNull()
-        with cached(tallies) as seen:
-            known = self.names.rows_of(seen).withColumn("known", F.lit(True))
-            names = seen.join(known, self.names.keys, "left")
-            gains = names.select(
-                (is_new & is_wallet).cast("int").alias("wallet_count"),
-                (is_new & ~is_wallet).cast("int").alias("token_count"),
-                F.when(is_wallet, F.col("records")).alias("records"),
-                "last_query",
-            )
-            merge_once(self.summary, gains, _add_counts, batch_id)
-            self.names.put(names.where(is_new))
+        # The whole stream's row has the greatest figures, and every batch with rows changes it.
+        summary = batch.agg(*counts, F.max("records"), F.max("last_query"))
+        row = summary.toDF(*self.summary.schema.names).toArrow()
+        if row["records"][0].is_valid and not includes(self.summary, batch_id):
+            notes = {name: row[name][0].as_py() for name in DISTINCT_COUNTS}
+            self.summary.replace(self.spark.createDataFrame(row), **notes, **{BATCH_NOTE: batch_id})
 
     def result(self) -> DataFrame:
-        return _add_counts(self.summary.read())
+        names = (*DISTINCT_COUNTS, "records")
+        counts = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in names)
+        return self.summary.read().agg(*counts, F.max("last_query").alias("last_query"))
+
+
+def _newest_holdings(holdings: list[Holding]) -> list[Holding]:
+    return list({holding.token_address: holding for holding in sorted(holdings)}.values())
 
 
-def _contributions(holdings: DataFrame, sign: int) -> DataFrame:
+def _contributions(changes: DataFrame) -> DataFrame:
     """What each holding adds to the totals of its token, or takes from them."""
-    parts = Parts.of(F.col("balance"))._asdict()
-    return holdings.select(
+    parts, sign = Parts.of(F.col("balance"))._asdict(), F.col(SIGN)
+    return changes.select(
         "token_address",
-        F.lit(sign).alias("wallets"),
+        sign.alias("wallets"),
         ((F.col("balance") > 0).cast("int") * sign).alias("holders"),
-        F.lit(None).alias("total_balance"),
         F.col("queried_at").alias("last_update"),
-        *((part if sign > 0 else -part).alias(name) for name, part in parts.items()),
+        *(F.when(sign > 0, part).otherwise(-part).alias(name) for name, part in parts.items()),
     )
 
 
@@ -128,9 +165,3 @@ def _add_totals(totals: DataFrame) -> DataFrame:
         F.max("last_update").alias("last_update"),
         *(part.alias(name) for name, part in parts._asdict().items()),
     )
-
-
-def _add_counts(counts: DataFrame) -> DataFrame:
-    names = ("wallet_count", "token_count", "records")
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
-    return counts.agg(*sums, F.max("last_query").alias("last_query"))

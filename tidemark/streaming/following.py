@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.checkpoints import fresh_folder
 from tidemark.jobs.compaction import compact, compact_if_crowded
 from tidemark.jobs.ingest import ingest_calls
 from tidemark.operators.watchlist import Watchlist
+from tidemark.sources.folders import Folder
 from tidemark.sources.inputs import stream_path
 from tidemark.sources.store import BalanceStore
 from tidemark.sources.tables import KeyedTable
@@ -37,8 +39,9 @@ class FollowedStore:
             self.store.append(history)
         if not self.log.exists:
             self._end_stage(0, None)
-        for stage, run in enumerate(self._new_runs(calls), start=self.log.notes["stage"] + 1):
-            own_calls = calls.where(F.col("run_at") == F.timestamp_micros(F.lit(run)))
+        runs = self._write_new_runs(calls)
+        for stage, run in enumerate(sorted(runs), start=self.log.notes["stage"] + 1):
+            own_calls = self.spark.read.schema(calls.schema).parquet(runs[run])
             ingest_calls(own_calls, watchlist, self.store)
             # The whole store is tidied once after the bulk load, and later only its crowded dates.
             if stage == 1:
@@ -48,10 +51,17 @@ class FollowedStore:
             self._end_stage(stage, run)
         return self.log.read()
 
-    def _new_runs(self, calls: DataFrame) -> list[int]:
-        """The starts of the runs, in microseconds. The schedule bounds their number."""
-        runs = calls.select("run_at").distinct().join(self.log.read(), "run_at", "left_anti")
-        return sorted(run for (run,) in runs.select(F.unix_micros("run_at")).collect())
+    def _write_new_runs(self, calls: DataFrame) -> dict[int, str]:
+        """Sort the calls into a folder per run, in one pass. The schedule bounds their number.
+
+        The folders are returned by the start of their run, in microseconds.
+        """
+        runs = Folder(self.spark, fresh_folder(self.spark, "calls-by-run"))
+        new = calls.join(self.log.read(), "run_at", "left_anti")
+        by_run = new.withColumn("run", F.unix_micros("run_at")).hint("rebalance", "run")
+        by_run.write.parquet(runs.path, partitionBy="run")
+        names = (name for name in runs.names() if name.startswith("run="))
+        return {int(name.removeprefix("run=")): runs.path_of(name) for name in names}
 
     def _end_stage(self, stage: int, run: int | None) -> None:
         """Start the follower where it stopped, let it catch up, and log its figures."""

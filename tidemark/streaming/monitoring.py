@@ -1,22 +1,36 @@
 """Live views of the feed itself: polling sessions per wallet and error rates per node."""
 
 from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import MINUTE, period_start
+from tidemark.functions.periods import MINUTE, micros, period_start
 from tidemark.operators.feed import merge_sessions, polling_spells
 from tidemark.schedule import Schedule
 from tidemark.streaming.base import StreamJob, first_deliveries, merge_once
+from tidemark.streaming.state import SIGN, StatefulJob, revised
 
 
-class FeedSessions(StreamJob):
+class Session(NamedTuple):
+    """A stretch of unbroken polling."""
+
+    first_query: int
+    last_query: int
+    records: int
+
+
+class FeedSessions(StatefulJob):
     """Each wallet's stretches of polling, split by silences of more than twice the ``interval``.
 
     A late snapshot can unite two stored sessions, which Spark's session windows cannot take back.
+    The state therefore holds each wallet's sessions, and a change replaces them all in the table.
     """
 
+    combines = False
+
     def __init__(self, spark: SparkSession, folder: str, interval: timedelta) -> None:
         super().__init__(spark, folder)
         self.longest_pause = Schedule(interval).patience
@@ -29,15 +43,19 @@ class FeedSessions(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select("wallet", "queried_at")
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return merge_sessions(polling_spells(batch, self.longest_pause), self.longest_pause)
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        unite = partial(_united, longest_pause=micros(self.longest_pause))
+        return revised(rows, ["wallet"], Session, unite)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_once(self.sessions, polling_spells(batch, self.longest_pause), self._unite, batch_id)
+        self.sessions.put(batch.where(F.col(SIGN) > 0))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _unite(self, spells: DataFrame) -> DataFrame:
-        return merge_sessions(spells, self.longest_pause)
-
 
 class EndpointErrors(StreamJob):
     """Each node's error rate and slowest call in five-minute periods that start every minute."""
@@ -73,6 +91,16 @@ class EndpointErrors(StreamJob):
         return self.figures.read()
 
 
+def _united(sessions: list[Session], longest_pause: int) -> list[Session]:
+    united: list[Session] = []
+    for first, last, records in sorted(sessions):
+        if united and first - united[-1].last_query <= longest_pause:
+            first, reached, earlier = united.pop()
+            last, records = max(last, reached), records + earlier
+        united.append(Session(first, last, records))
+    return united
+
+
 def _add(figures: DataFrame) -> DataFrame:
     return figures.groupBy("endpoint", "period_start").agg(
         F.sum("calls").alias("calls"),

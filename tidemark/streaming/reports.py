@@ -1,35 +1,50 @@
 """Reports that compare closes, refreshed only where a batch can have changed them."""
 
 from datetime import date
+from decimal import Decimal
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.distributed.checkpoints import cached
 from tidemark.distributed.newest import RECENCY, newest
 from tidemark.functions.periods import DAY, day_bucket, utc_date, week_bucket
 from tidemark.operators import reports
-from tidemark.operators.batches import WINNER_SCHEMA, incoming_snapshots, stored_snapshots, winners
+from tidemark.operators.batches import incoming_snapshots, stored_snapshots, winners
 from tidemark.operators.closes import BY_SYMBOL, BY_TOKEN, recent_buckets
 from tidemark.operators.moves import close_alerts
 from tidemark.streaming.base import StreamJob
+from tidemark.streaming.state import SIGN, StatefulJob, revised
 
 
-class WeeklyReport(StreamJob):
+class WeeklyClose(NamedTuple):
+    """A wallet's candidate for a close. Of those of one symbol and week, the winner sorts last."""
+
+    symbol: str
+    bucket: int
+    queried_at: int
+    incoming: bool
+    source_id: int
+    ordinal: int
+    token_address: str
+    balance: Decimal
+
+
+class WeeklyReport(StatefulJob):
     """The week-over-week report, started from the stored history and fed by insert batches.
 
     A wallet only ever gains weeks, so a week that has dropped out of its newest ones can never
     return. The state is therefore just the closes that the report uses.
     """
 
+    combines = False
+
     def __init__(
         self, spark: SparkSession, folder: str, weeks: int = reports.DEFAULT_REPORT_WEEKS
     ) -> None:
         super().__init__(spark, folder)
         self.weeks = reports.check_size("weeks", weeks, reports.ALLOWED_WEEKS)
-        self.closes = self.keyed_table(
-            "closes", f"wallet string, symbol string, bucket timestamp, {WINNER_SCHEMA}", ["wallet"]
-        )
         self.report = self.keyed_table(
             "report",
             "wallet string, symbol string, week_start timestamp, week_end timestamp, "
@@ -39,25 +54,24 @@ class WeeklyReport(StreamJob):
         )
 
     def seed(self, snapshots: DataFrame) -> None:
-        """Build the report from the stored history, unless it exists."""
-        if not self.report.exists:
-            self.closes.replace(self._kept_closes(_by_week(stored_snapshots(snapshots))))
-            self.report.replace(reports.compare_weekly_closes(self.closes.read()))
+        """Let the stored history be the first that the job takes in. Only the first call counts."""
+        self.inbox.deliver("history", self.reduce(_by_week(stored_snapshots(snapshots))))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return _by_week(incoming_snapshots(rows)).select(*self.closes.schema.names)
+        return _by_week(incoming_snapshots(rows)).select("wallet", *WeeklyClose._fields)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return recent_buckets(winners(batch, (*BY_SYMBOL, "bucket")), self.weeks)
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        return revised(rows, ["wallet"], WeeklyClose, partial(_kept_closes, weeks=self.weeks))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._kept_closes(self.closes.rows_of(batch).unionByName(batch))) as kept:
-            self.closes.put(kept)
-            self.report.put(reports.compare_weekly_closes(kept))
+        self.report.put(reports.compare_weekly_closes(batch.where(F.col(SIGN) > 0)))
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _kept_closes(self, snapshots: DataFrame) -> DataFrame:
-        return recent_buckets(winners(snapshots, (*BY_SYMBOL, "bucket")), self.weeks)
-
 
 class MoveAlerts(StreamJob):
     """The daily closes that stand more than 10% from the day before.
@@ -96,6 +110,12 @@ class MoveAlerts(StreamJob):
         return self.alerts.read()
 
 
+def _kept_closes(closes: list[WeeklyClose], weeks: int) -> list[WeeklyClose]:
+    kept_weeks = sorted({close.bucket for close in closes})[-weeks:]
+    won = {(close.symbol, close.bucket): close for close in sorted(closes)}
+    return [close for close in won.values() if close.bucket in kept_weeks]
+
+
 def _by_week(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("bucket", week_bucket(F.col("queried_at")))
 
