@@ -1,11 +1,16 @@
+import threading
 import time
+from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import only, values
 from tests.faults import stopped_before_commit
 from tests.rows import ALICE, BOB, GOLD, NODE, OTHER_NODE, day, encoded
+from tidemark.functions.periods import HOUR
 from tidemark.jobs import polling
 from tidemark.jobs.runs import RunNotes
 from tidemark.jobs.tracking import Tracker
@@ -13,6 +18,8 @@ from tidemark.plans import monitoring, reports
 from tidemark.schedule import SECOND, Schedule
 from tidemark.sources.inputs import read_input, table_path
 from tidemark.sources.nodes import RetryPolicy
+from tidemark.sources.store import BalanceStore
+from tidemark.streaming.polling import PollingService
 
 NO_WAITS = RetryPolicy(waits=(0, 0, 0))
 RUN_AT = day(-400)
@@ -75,16 +82,91 @@ def test_a_failed_run_is_noted_and_can_be_finished(spark, folder, tracker):
     tracker.run(RUN_AT)
 
     assert only(read_input(spark, folder, "balances"))["balance"] == Decimal("1.5")
+    assert values(tracker.runs().read(), "stored", "lost") == [(1, 1)]
     assert only(monitoring.last_run(spark, folder))["last_run_ok"]
     assert only(monitoring.run_log(spark, folder))["failed_pairs"] == 1
 
 
+def hours(*numbers):
+    return [RUN_AT + number * HOUR for number in numbers]
+
+
+def service_at(tracker, *clock_hours, **options):
+    """A service with slots of 12 hours, whose clock shows these hours and then stands still."""
+    readings = hours(*clock_hours)
+
+    def clock():
+        return readings.pop(0) if len(readings) > 1 else readings[0]
+
+    return PollingService(replace(tracker, clock=clock), Schedule(12 * HOUR), **options)
+
+
+def keep_up(service):
+    with service.progress.recording():
+        query = service.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def test_a_failed_run_and_a_time_down_cost_only_their_own_slots(tracker):
+    insert, service = BalanceStore.insert, service_at(tracker, 9, 12.5, 13)
+
+    def fail_first(store, rows, **notes):
+        if notes["last_run"] == hours(9)[0].isoformat():
+            raise OSError("the disk is full")
+        return insert(store, rows, **notes)
+
+    with patch.object(BalanceStore, "insert", fail_first):
+        keep_up(service)
+    with patch.object(BalanceStore, "scan", side_effect=AssertionError("the store was read")):
+        keep_up(service_at(tracker, 37, 48, run_at_start=False))
+
+    assert values(tracker.runs().read(), "run_at", "succeeded", "stored", "lost") == [
+        (hours(9)[0], False, None, None),
+        *((run_at, True, 1, 1) for run_at in hours(12, 48)),
+    ]
+    stored = values(tracker.store().read(), "run_at", "queried_at")
+    assert [run_at for run_at, _ in stored] == hours(12, 48)
+    assert all(abs(queried_at - run_at) < HOUR for run_at, queried_at in stored)
+    attempts = service.progress.read().selectExpr("sum(observed.attempts)").first()[0]
+    assert attempts == tracker.call_log().read().count()
+
+
+def test_a_run_that_is_stopped_is_finished_without_asking_again(tracker, transport, tmp_path):
+    storing, insert = threading.Event(), BalanceStore.insert
+
+    def counted(node, call, seconds_left):
+        with Path(tmp_path, "calls").open("a") as calls:
+            calls.write(".")
+        return transport(node, call, seconds_left)
+
+    def insert_until_stopped(store, rows, **notes):
+        insert(store, rows, **notes)
+        storing.set()
+        while query.isActive:
+            time.sleep(0.1)
+        raise OSError("stopped midway")
+
+    tracker = replace(tracker, transport=counted)
+    with patch.object(BalanceStore, "insert", insert_until_stopped):
+        query = service_at(tracker, 12).start()
+        assert storing.wait(120)
+        query.stop()
+    keep_up(service_at(tracker, 15))
+
+    assert values(tracker.store().read(), "run_at") == hours(12, 15)
+    assert values(tracker.runs().read(), "succeeded", "stored", "lost") == [(True, 1, 1)] * 2
+    assert len(Path(tmp_path, "calls").read_text()) == tracker.call_log().read().count()
+
+
 def test_a_started_tracker_runs_slot_after_slot(spark, folder, tracker):
     def finished_runs():
         return RunNotes(spark, table_path(folder, "poll_runs")).read().where("succeeded").count()
 
     deadline = time.monotonic() + 120
-    query = tracker.start(Schedule(SECOND), f"{folder}/ticks")
+    query = PollingService(tracker, Schedule(SECOND)).start()
     try:
         while finished_runs() < 2 and time.monotonic() < deadline:
             query.awaitTermination(1)

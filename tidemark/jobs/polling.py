@@ -15,6 +15,9 @@ from tidemark.sources import schemas
 from tidemark.sources.nodes import Poller, RetryPolicy, Transport, call_contracts
 from tidemark.sources.tables import NumberedTable
 
+# The run whose rows a table was given last.
+RUN_NOTE = "last_run"
+
 
 class CallLog(NumberedTable):
     """One row per attempted contract call."""
@@ -25,6 +28,14 @@ class CallLog(NumberedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.RPC_CALLS, dated_by="queried_at", sorted_by=POLL)
 
+    def add_run(self, attempts: DataFrame, run_at: datetime) -> DataFrame:
+        """Make and store a run's attempts, unless the log ends with them. Return them as stored."""
+        run = in_utc(run_at).isoformat()
+        if self.notes.get(RUN_NOTE) != run:
+            # A task that is run again gives other rows, so they are fixed before they are shuffled.
+            self.insert(checkpoint(attempts), **{RUN_NOTE: run})
+        return self.calls_of(run_at)
+
     def calls_of(self, run_at: datetime) -> DataFrame:
         """The calls of one run."""
         run_at = in_utc(run_at)
@@ -53,12 +64,7 @@ def poll_balances(
     nothing is polled again. ``connections`` bounds the calls that are under way at once.
     """
     poller = Poller(transport, failover_order(endpoints), policy)
-    run = in_utc(run_at).isoformat()
-    if log.notes.get("last_run") != run:
-        # A task that is run again gives other rows, so they are fixed before they are shuffled.
-        attempts = checkpoint(call_contracts(targets, poller, in_utc(run_at), connections))
-        log.insert(attempts, last_run=run)
-    return log.calls_of(run_at)
+    return log.add_run(call_contracts(targets, poller, run_at, connections), run_at)
 
 
 def call_results(calls: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import in_utc
+from tidemark.functions.periods import EPOCH, in_utc, micros
 from tidemark.operators.feed import run_log
 from tidemark.operators.health import last_finished_run
 from tidemark.operators.watchlist import Watchlist
@@ -15,23 +15,30 @@ from tidemark.sources.tables import KeyedTable, Table
 
 
 class RunNotes(KeyedTable):
-    """When each run began and ended, laid out like the input table ``poll_runs``."""
+    """The input table ``poll_runs``, with the targets that each good run stored and lost."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.POLL_RUNS, KEYED_BY["poll_runs"])
+        schema = f"{schemas.POLL_RUNS}, stored bigint, lost bigint"
+        super().__init__(spark, path, schema, KEYED_BY["poll_runs"])
 
     def note(
-        self, run_at: datetime, finished_at: datetime | None = None, succeeded: bool = False
+        self,
+        run_at: datetime,
+        finished_at: datetime | None = None,
+        succeeded: bool = False,
+        stored: int | None = None,
+        lost: int | None = None,
     ) -> None:
         """Note that a run has begun, or how it has ended."""
         run_at = in_utc(run_at)
-        values = (F.unix_micros(F.lit(run_at)), *map(F.lit, (run_at, finished_at, succeeded)))
+        values = map(F.lit, (micros(run_at - EPOCH), run_at, finished_at, succeeded, stored, lost))
         row = self.spark.range(1, numPartitions=1).select(*values).toDF(*self.schema.names)
-        self.put(row, done=run_at.isoformat() if succeeded else None)
+        self.put(row, **{"done": run_at.isoformat()} if succeeded else {})
 
     def has_finished(self, run_at: datetime) -> bool:
-        """Whether the last run noted is this one, and it succeeded."""
-        return self.notes.get("done") == in_utc(run_at).isoformat()
+        """Whether this run or a later one has succeeded."""
+        done = self.notes.get("done")
+        return done is not None and in_utc(run_at) <= datetime.fromisoformat(done)
 
 
 class RunLog(KeyedTable):

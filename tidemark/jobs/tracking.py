@@ -1,81 +1,105 @@
-"""The whole write path in one job: poll the nodes, store the snapshots and note the run."""
+"""The write path of a polling run: log its calls, store its snapshots and note how it went."""
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.periods import MINUTE, in_utc
+from tidemark.distributed.checkpoints import cached
+from tidemark.functions.periods import in_utc
+from tidemark.jobs import ingest
 from tidemark.jobs.compaction import compact_if_crowded
-from tidemark.jobs.ingest import ingest_calls, lost_polls_table
-from tidemark.jobs.polling import CallLog, poll_balances
+from tidemark.jobs.polling import RUN_NOTE, CallLog, failover_order
 from tidemark.jobs.runs import RunNotes
 from tidemark.jobs.validation import checked_watchlist
-from tidemark.schedule import Schedule
-from tidemark.sources.inputs import read_inputs, table_path
-from tidemark.sources.nodes import RetryPolicy, Transport
-from tidemark.sources.schemas import CONFIG_TABLES
+from tidemark.operators.polls import assemble_snapshots, best_replies
+from tidemark.operators.watchlist import Watchlist
+from tidemark.schedule import system_clock
+from tidemark.sources.inputs import read_input, read_inputs, table_path
+from tidemark.sources.nodes import Poller, RetryPolicy, Transport, call_contracts
+from tidemark.sources.schemas import WATCH_TABLES
 from tidemark.sources.store import BalanceStore
+from tidemark.sources.versions import Clock
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Tracker:
-    """Feeds ``rpc_calls``, ``balances`` and ``poll_runs`` of a data folder from its watch list."""
+    """Polls the watch list of a data folder, which it reads once, through that folder's nodes.
+
+    It feeds the tables ``rpc_calls``, ``balances`` and ``poll_runs`` of the data folder ``output``,
+    which is by default the same one.
+    """
 
     spark: SparkSession
     data_dir: str
     transport: Transport
     connections: int | None = None
     policy: RetryPolicy = RetryPolicy()
+    clock: Clock = system_clock
+    output: str | None = None
+
+    @cached_property
+    def watchlist(self) -> Watchlist:
+        """The valid entries of the watch list."""
+        return checked_watchlist(*read_inputs(self.spark, self.data_dir, *WATCH_TABLES))
+
+    @cached_property
+    def poller(self) -> Poller:
+        """What calls the nodes. It cannot be had without a valid one."""
+        nodes = failover_order(read_input(self.spark, self.data_dir, "rpc_endpoints"))
+        return Poller(self.transport, nodes, self.policy)
+
+    @property
+    def folder(self) -> str:
+        """The data folder that is written."""
+        return self.output or self.data_dir
+
+    def call_log(self) -> CallLog:
+        """Every attempted call."""
+        return CallLog(self.spark, table_path(self.folder, "rpc_calls"))
+
+    def store(self) -> BalanceStore:
+        """The snapshots, each with the ``run_at`` of its run."""
+        return BalanceStore(self.spark, table_path(self.folder, "balances"))
+
+    def runs(self) -> RunNotes:
+        """Each run's times and outcome, and the targets that it stored and lost."""
+        return RunNotes(self.spark, table_path(self.folder, "poll_runs"))
 
     def run(self, run_at: datetime) -> None:
         """Carry out the run that is due at ``run_at``, or what is left of it after a stop."""
-        runs = RunNotes(self.spark, table_path(self.data_dir, "poll_runs"))
+        targets = self.watchlist.targets()
+        self.record(run_at, call_contracts(targets, self.poller, run_at, self.connections))
+
+    def record(self, run_at: datetime, attempts: DataFrame) -> None:
+        """Keep what a run gives. Its ``attempts`` are only made if the log does not have them.
+
+        Each table commits the run's name with its rows, so a repeated run adds nothing twice.
+        """
+        runs, counts = self.runs(), None
         if runs.has_finished(run_at):
             return
         runs.note(run_at)
-        succeeded = False
         try:
-            self._poll_and_store(run_at)
-            succeeded = True
+            counts = self._store(in_utc(run_at), attempts)
         finally:
-            runs.note(run_at, datetime.now(UTC), succeeded)
-        log.info("finished the run of %s", in_utc(run_at).isoformat())
-
-    def start(self, schedule: Schedule, checkpoint: str) -> StreamingQuery:
-        """Run for the current slot of ``schedule`` at once, and then whenever a slot begins.
-
-        Spark's trigger is the timer. It ticks in UTC, so it ticks at least every minute and each
-        tick runs the current slot unless that is done.
-        """
+            finished_at = max(in_utc(self.clock()), in_utc(run_at))
+            runs.note(run_at, finished_at, counts is not None, *counts or ())
+        log.info("the run of %s stored %d targets and lost %d", in_utc(run_at).isoformat(), *counts)
 
-        def run_current_slot(_ticks: DataFrame, _batch_id: int) -> None:
-            try:
-                self.run(schedule.current_slot(datetime.now(UTC)))
-            except Exception:
-                log.exception("the run failed; the next tick tries again")
-
-        seconds = min(schedule.interval, MINUTE).total_seconds()
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return (
-            ticks.writeStream.trigger(processingTime=f"{seconds:.0f} seconds")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(run_current_slot)
-            .start()
-        )
-
-    def _poll_and_store(self, run_at: datetime) -> None:
-        wallets, tokens, nodes = read_inputs(self.spark, self.data_dir, *CONFIG_TABLES)
-        watched = checked_watchlist(wallets, tokens)
-        call_log = CallLog(self.spark, table_path(self.data_dir, "rpc_calls"))
-        store = BalanceStore(self.spark, table_path(self.data_dir, "balances"))
-        targets = watched.targets()
-        calls = poll_balances(
-            targets, nodes, self.transport, call_log, run_at, self.connections, self.policy
-        )
-        ingest_calls(calls, watched, store)
-        compact_if_crowded(call_log, store, lost_polls_table(self.spark, store.path))
+    def _store(self, run_at: datetime, attempts: DataFrame) -> tuple[int, int]:
+        """The numbers of stored and lost targets, as the tasks that wrote them have counted."""
+        call_log, store, own = self.call_log(), self.store(), {RUN_NOTE: run_at.isoformat()}
+        lost = ingest.lost_polls_table(self.spark, store.path)
+        calls = call_log.add_run(attempts, run_at)
+        with cached(assemble_snapshots(best_replies(calls), self.watchlist)) as polls:
+            if not own.items() <= lost.notes.items():
+                lost.append(ingest.lost_polls(polls), **own)
+            if not own.items() <= store.notes.items():
+                store.insert(ingest.complete_polls(polls), **own)
+        compact_if_crowded(call_log, store, lost)
+        return store.last_added, lost.last_added

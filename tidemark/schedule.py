@@ -3,7 +3,7 @@
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -19,6 +19,11 @@ GRACE = 2 * MINUTE
 LONGEST_SLOT = 3 * DAY
 
 
+def system_clock() -> datetime:
+    """The present instant."""
+    return datetime.now(UTC)
+
+
 def check_interval(interval: timedelta) -> timedelta:
     """Return ``interval`` if it is seconds or minutes dividing 60, or hours dividing 24."""
     for unit, cycle in ((SECOND, MINUTE), (MINUTE, HOUR), (HOUR, DAY)):

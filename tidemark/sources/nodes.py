@@ -7,7 +7,6 @@ targets at once, each thread with its own ``Poller``. Every attempt becomes a ro
 import copy
 import http.client
 import json
-import sys
 import threading
 import time
 from collections import defaultdict
@@ -15,17 +14,19 @@ from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Se
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.functions.periods import in_utc
 from tidemark.sources.schemas import CALL_ATTEMPT
+from tidemark.sources.slots import CLOCK_LEAD
 
 # The ERC-20 function selectors.
 SELECTORS = {"balanceOf": "0x70a08231", "decimals": "0x313ce567", "symbol": "0x95d89b41"}
@@ -78,7 +79,8 @@ class Poller:
         """Yield the attempts of one poll. Decimals and symbol are asked only after a balance."""
         deadline = time.monotonic() + self._policy.deadline
         poll = {
-            "queried_at": datetime.now(UTC),
+            "run_at": target.get("run_at"),
+            "queried_at": _now(target),
             "wallet": target["wallet"],
             "token_address": target["token_address"],
         }
@@ -93,7 +95,7 @@ class Poller:
             row = {**poll, "method": call.method, "attempt": attempt}
             seconds_left = deadline - time.monotonic() - wait
             if seconds_left <= 0:
-                yield {**row, "called_at": datetime.now(UTC), "error": DEADLINE_EXCEEDED}
+                yield {**row, "called_at": _now(call.target), "error": DEADLINE_EXCEEDED}
                 break
             if wait:
                 time.sleep(wait)
@@ -106,7 +108,7 @@ class Poller:
     def _attempt(self, call: ContractCall, seconds_left: float) -> dict[str, Any]:
         """The transport runs in a thread of its own, which is abandoned at the deadline."""
         node = self._nodes[self._failures % len(self._nodes)]
-        called_at, started, answers = datetime.now(UTC), time.monotonic(), []
+        called_at, started, answers = _now(call.target), time.monotonic(), []
 
         def ask() -> None:
             try:
@@ -148,23 +150,20 @@ def call_contracts(
     The ``connections`` are shared out among the cluster's present cores. Every evaluation calls the
     nodes anew, so write the result once and work from the stored rows.
     """
-    schema = StructType.fromDDL(CALL_ATTEMPT)
-    layout = to_arrow_schema(schema)
-    cores = targets.sparkSession.sparkContext.defaultParallelism
-    connections = connections or cores * CONNECTIONS_PER_CORE
-    if connections < cores:
-        tasks, threads = connections, 1
-    else:
-        tasks, threads = max(cores, targets.count() // TARGETS_PER_TASK), connections // cores
+    tasks, threads = _tasks_and_threads(targets, connections)
+    due = targets.withColumn("run_at", F.lit(in_utc(run_at)))
+    return _polled(due.withColumn("_task", _task_of_target(tasks)), poller, tasks, threads)
 
-    def poll_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            attempts = poll_concurrently(batch.to_pylist(), poller, threads)
-            yield pa.RecordBatch.from_pylist([{"run_at": run_at} | row for row in attempts], layout)
 
-    # This module travels with the task, so the executors do not need the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return targets.repartition(tasks, "wallet", "token_address").mapInArrow(poll_all, schema)
+def call_in_each_run(
+    targets: DataFrame, poller: Poller, runs: DataFrame, connections: int | None = None
+) -> DataFrame:
+    """Like ``call_contracts``, as a stream with the attempts of each of the ``due_runs``."""
+    tasks, threads = _tasks_and_threads(targets, connections)
+    # A batch has one run, so what is broadcast is one row for each task.
+    orders = runs.withColumn("_task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    due = targets.withColumn("_task", _task_of_target(tasks)).join(F.broadcast(orders), "_task")
+    return _polled(due, poller, tasks, threads)
 
 
 def json_rpc_transport(node: str, call: ContractCall, seconds_left: float) -> str:
@@ -199,3 +198,32 @@ def json_rpc_transport(node: str, call: ContractCall, seconds_left: float) -> st
     if answer.get("result") is None:
         raise ConnectionError(f"the node refused the call: {answer.get('error')}")
     return answer["result"]
+
+
+def _now(target: Mapping[str, Any]) -> datetime:
+    """The time on the clock that the target's run was started by."""
+    return datetime.now(UTC) + timedelta(seconds=target.get(CLOCK_LEAD, 0))
+
+
+def _tasks_and_threads(targets: DataFrame, connections: int | None) -> tuple[int, int]:
+    cores = targets.sparkSession.sparkContext.defaultParallelism
+    connections = connections or cores * CONNECTIONS_PER_CORE
+    if connections < cores:
+        return connections, 1
+    return max(cores, targets.count() // TARGETS_PER_TASK), connections // cores
+
+
+def _task_of_target(tasks: int) -> Column:
+    return F.pmod(F.hash("wallet", "token_address"), F.lit(tasks))
+
+
+def _polled(due: DataFrame, poller: Poller, tasks: int, threads: int) -> DataFrame:
+    schema = StructType.fromDDL(CALL_ATTEMPT)
+    layout = to_arrow_schema(schema)
+
+    def poll_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            attempts = poll_concurrently(batch.to_pylist(), poller, threads)
+            yield pa.RecordBatch.from_pylist(attempts, layout)
+
+    return due.repartitionById(tasks, "_task").drop("_task").mapInArrow(poll_all, schema)
