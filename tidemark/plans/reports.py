@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.distributed.checkpoints import fresh_folder
+from tidemark.jobs.publishing import ReportSet
 from tidemark.operators import closes, pages, reports
 from tidemark.sources.inputs import read_input
 from tidemark.sources.json_lines import export_json, read_exported
@@ -94,3 +95,10 @@ def daily_report_display(
 ) -> DataFrame:
     """The daily report as plain text."""
     return pages.format_daily_report(daily_report(spark, data_dir, days, wallet))
+
+
+def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the daily closes, publish all eight reports from them, and return control figures."""
+    published = ReportSet(spark, output or fresh_folder(spark, "reports"))
+    published.publish(read_input(spark, data_dir, "balances"))
+    return published.control_figures()

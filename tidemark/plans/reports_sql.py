@@ -154,3 +154,23 @@ FROM ({EIGHT_WEEK_REPORT})
 DAILY_REPORT_TEXTS = f"""
 SELECT {_REPORT_TEXTS}, {_date("day", "%b %-d, %Y")} AS day_text FROM ({DAILY_REPORT})
 """
+
+_PUBLISHED = {
+    "closes": (f"FROM {closes(DAY, 'wallet, token_address, symbol')}", "balance"),
+    "latest_balances": (LATEST_BALANCES, "balance"),
+    "latest_by_token": (LATEST_BY_TOKEN, "balance"),
+    "daily_balances": (DAILY_BALANCES, "balance"),
+    "weekly_balances": (WEEKLY_BALANCES, "balance"),
+    "daily_report": (DAILY_REPORT, "change"),
+    "weekly_report": (WEEKLY_REPORT, "change"),
+    "daily_yield": (DAILY_YIELD, "change"),
+    "weekly_yield": (WEEKLY_YIELD, "change"),
+}
+PUBLISH_REPORTS = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS table_name, wallet, count(*) AS records, count(DISTINCT symbol) AS symbols,
+        min({amount})::DECIMAL(38, 18) AS min_amount, max({amount})::DECIMAL(38, 18) AS max_amount
+    FROM ({rows}) GROUP BY wallet
+    """
+    for name, (rows, amount) in _PUBLISHED.items()
+)
