@@ -27,6 +27,7 @@ PARTLY_STATED = {
     "ingest_daemon": (ingestion_sql.INGESTED_SNAPSHOTS, ["id"]),
     "append_batches": (ingestion_sql.APPENDED_SNAPSHOTS, ["id"]),
     "export_balances_json": (maintenance_sql.EXPORTED_VALUES, ["json_line"]),
+    "index_store": (maintenance_sql.PROBED_PAIRS, ["rows_fetched"]),
     "wallet_segments": (predictions_sql.MOVE_SHARES, ["segment"]),
     "withdrawal_risk": (predictions_sql.HELD_OUT_FALLS, ["risk"]),
 }

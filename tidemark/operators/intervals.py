@@ -1,11 +1,13 @@
-"""A change-only history: one row per stretch in which a balance stayed the same."""
+"""How long balances stood: a change-only history, and averages weighted by time."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.timelines import BORROWED, Timeline, over_timelines
+from tidemark.functions.periods import DAY, micros, utc_date
 from tidemark.operators.closes import BY_TOKEN
 
 INTERVAL_SCHEMA = (
@@ -24,9 +26,50 @@ def balance_intervals(snapshots: DataFrame) -> DataFrame:
     return over_timelines(rows, BY_TOKEN, reach=1, compute=_streaks).drop("at_edge")
 
 
-def _streaks(timeline: Timeline) -> DataFrame:
-    """Of a series that is cut, only the pieces that touch a cut are brought together."""
-    pieces = (
+def time_weighted_balances(snapshots: DataFrame) -> DataFrame:
+    """Per series and UTC month, the mean of its balances weighted by how long each one stood.
+
+    A balance stands from its snapshot to the next, however long the gap, and nothing stands from
+    the last one on. Of several snapshots at one instant, only the last stored counts. The weighted
+    sums are exact, so neither the row order nor a poll that repeats the balance changes a digit.
+    """
+    rows = snapshots.select(*BY_TOKEN, "queried_at", "id", "balance")
+    stood = over_timelines(rows, BY_TOKEN, reach=1, compute=_standing).dropna(subset="valid_to")
+    begins, ends, balance = F.unix_micros("valid_from"), F.unix_micros("valid_to"), F.col("balance")
+    month_begins, month_ends = (_month_start(F.col("number") + later) for later in (0, 1))
+    in_month = F.least(ends, month_ends) - F.greatest(begins, month_begins)
+
+    # An amount leaves no digits for a product, so its whole part and fraction are weighted apart.
+    fraction = (balance % F.lit(Decimal(1))).cast("decimal(18,18)")
+    parts, weight = ((balance - fraction).cast("decimal(19,0)"), fraction), F.col("weight")
+    weighted = sum(F.sum(part * weight.cast("decimal(13,0)")).cast("double") for part in parts)
+    return (
+        stood.withColumn("number", F.explode(F.sequence(_month_of(begins), _month_of(ends - 1))))
+        .withColumn("weight", in_month)
+        .groupBy(*BY_TOKEN, F.timestamp_micros(month_begins).alias("month"))
+        .agg(
+            F.sum(weight).alias("covered_micros"),
+            (weighted / F.sum(weight)).alias("average_balance"),
+            F.min(balance).alias("min_balance"),
+            F.max(balance).alias("max_balance"),
+        )
+    )
+
+
+def _month_of(instant: Column) -> Column:
+    """The number of the UTC month, from January 1970, of an instant in microseconds."""
+    date = utc_date(F.timestamp_micros(instant))
+    return (F.year(date) - 1970) * 12 + F.month(date) - 1
+
+
+def _month_start(number: Column) -> Column:
+    first_day = F.add_months(F.date_from_unix_date(F.lit(0)), number)
+    return F.unix_date(first_day).cast("bigint") * micros(DAY)
+
+
+def _standing(timeline: Timeline) -> DataFrame:
+    """Each snapshot that counts, as a piece that is valid up to the next one."""
+    return (
         timeline.rows.withColumn("valid_to", F.lead("queried_at").over(timeline.in_order))
         .where(~F.col(BORROWED) & ~F.col("valid_to").eqNullSafe(F.col("queried_at")))
         .select(
@@ -38,7 +81,11 @@ def _streaks(timeline: Timeline) -> DataFrame:
             F.lit(1).alias("observations"),
         )
     )
-    streaks = _join_pieces(pieces, timeline.groups)
+
+
+def _streaks(timeline: Timeline) -> DataFrame:
+    """Of a series that is cut, only the pieces that touch a cut are brought together."""
+    streaks = _join_pieces(_standing(timeline), timeline.groups)
     if not timeline.is_cut:
         return streaks
     # A streak in the middle of a slice is complete, so it passes through in a group of its own.

@@ -11,3 +11,5 @@ from tidemark.schedule import Schedule
 NOW = datetime(2026, 1, 7, 12, 30, tzinfo=UTC)
 HISTORY_START = datetime(2025, 10, 20, tzinfo=UTC)
 SCHEDULE = Schedule(timedelta(hours=12), "Europe/Lisbon")
+# The two whole months before ``NOW``.
+PERIOD_START, PERIOD_END = datetime(2025, 11, 1, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tidemark.distributed.checkpoints import fresh_folder
 from tidemark.functions.periods import DAY, EPOCH
 from tidemark.operators import history, intervals, moves, quality, summaries
-from tidemark.plans.defaults import NOW
+from tidemark.plans.defaults import NOW, PERIOD_END, PERIOD_START
 from tidemark.sources.inputs import read_input
 from tidemark.sources.schemas import BUCKETED_COLUMNS
 from tidemark.sources.store import offer_to_sql
 from tidemark.sources.tables import Table
+from tidemark.sql import STATEMENTS, run_statement
 
 
 def scan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,14 @@ def scan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_to_sql(read_input(spark, data_dir, "balances")).select(*BUCKETED_COLUMNS)
 
 
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, since: datetime = PERIOD_START, until: datetime = PERIOD_END
+) -> DataFrame:
+    """Each holding's growth over a period, by a SQL statement that calls the reports' formulas."""
+    snapshots, period = read_input(spark, data_dir, "balances"), {"since": since, "until": until}
+    return run_statement(snapshots, STATEMENTS["period_growth"], period)
+
+
 def balance_history(
     spark: SparkSession,
     data_dir: str,
@@ -86,6 +95,11 @@ def balance_intervals(spark: SparkSession, data_dir: str, output: str | None = N
     return table.read()
 
 
+def time_weighted_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average holding per month, weighted by how long each balance stood."""
+    return intervals.time_weighted_balances(read_input(spark, data_dir, "balances"))
+
+
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that were stored more than once, and whether the copies conflict."""
     return quality.duplicate_observations(read_input(spark, data_dir, "balances"))

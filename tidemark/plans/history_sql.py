@@ -7,9 +7,16 @@ from tidemark.plans.common_sql import (
     HOLDINGS,
     NEWEST_FIRST,
     NOW,
+    SCALED_AMOUNT,
+    WEEK,
+    apy,
+    canonical,
+    days,
+    double,
     moved_over_a_tenth,
     newest,
     percent,
+    ratio,
 )
 
 
@@ -130,3 +137,42 @@ SELECT token_address, symbol, decimals, count(*) AS records, count(DISTINCT wall
     (SELECT count(DISTINCT token_address) FROM balances WHERE symbol = own.symbol) symbol_contracts
 FROM balances own GROUP BY token_address, symbol, decimals
 """
+
+_OLDEST_FIRST = "ORDER BY queried_at, id"
+
+ADHOC_SQL = f"""
+WITH ends AS (
+    SELECT wallet, token_address, {canonical("token_address")} AS canonical_token,
+        min({DAY}) AS first_day, max({WEEK}) AS last_week,
+        {days(f"min({DAY})", f"max({DAY})")} AS days,
+        first({SCALED_AMOUNT} {_OLDEST_FIRST}) AS start_amount,
+        first({SCALED_AMOUNT} {NEWEST_FIRST}) AS end_amount
+    FROM balances
+    WHERE queried_at >= '2025-11-01 00:00:00+00' AND queried_at < '2026-01-01 00:00:00+00'
+    GROUP BY wallet, token_address
+)
+SELECT *, end_amount - start_amount AS change,
+    if(change IS NULL, NULL, {percent("end_amount", "start_amount")}) AS change_percent,
+    if(change IS NULL, NULL, coalesce({double("change")} / nullif(days, 0), 0)) AS daily_avg_change,
+    if(change IS NULL, NULL, {apy(ratio("end_amount", "start_amount"), "days")}) AS apy
+FROM ends
+"""
+
+TIME_WEIGHTED_BALANCES = f"""
+WITH stood AS (
+    SELECT wallet, token_address, balance, queried_at AT TIME ZONE 'UTC' AS begins,
+        lead(begins) OVER (PARTITION BY wallet, token_address ORDER BY queried_at) AS ends
+    FROM {newest("wallet, token_address, queried_at")}
+), by_month AS (
+    SELECT *, unnest(range(date_trunc('month', begins), ends, INTERVAL 1 MONTH)) AS opens FROM stood
+), weighted AS (
+    SELECT *, epoch_us(least(ends, opens + INTERVAL 1 MONTH)) - epoch_us(greatest(begins, opens))
+        AS weight
+    FROM by_month
+)
+SELECT wallet, token_address, opens AT TIME ZONE 'UTC' AS month,
+    sum(weight)::BIGINT AS covered_micros,
+    fsum({double("balance")} * weight) / covered_micros AS average_balance,
+    min(balance) AS min_balance, max(balance) AS max_balance
+FROM weighted GROUP BY wallet, token_address, opens
+"""
