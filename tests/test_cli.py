@@ -75,6 +75,25 @@ def test_a_query_takes_its_own_options_and_exports_json(cli, frames, data_dir, f
     assert "needs the --interval" in cli("query", "health_check", "--data", data_dir, status=2)
 
 
+def test_statements_take_typed_parameters(cli, frames, folder):
+    frames.deliver(folder, "balances", series(100, 125))
+    moves = ("sql", "significant_moves", "--store", folder, "--time", f"now={day(1).date()}")
+    assert "|25.0 " in cli(*moves, "--number", "percent=24.5")
+    assert ALICE not in cli(*moves, "--number", "percent=25")
+    assert "needs the parameter percent" in cli(*moves, status=2)
+    assert "|a=b|" in cli("sql", "SELECT :x AS x", "--store", folder, "--text", "x=a=b")
+
+
+def test_a_store_is_indexed_period_by_period_and_published(cli, frames, folder):
+    frames.deliver(folder, "balances", series(11, 22, 33) + series(44, wallet=BOB))
+    copying, cut = ("--store", folder, "--output", f"{folder}-indexed"), day(1).isoformat()
+    cli("index", *copying, "--until", cut)
+    cli("index", *copying, "--since", cut, "--load", "later")
+    listed = cli("history", ALICE.upper(), "--token", GOLD.upper(), "--store", copying[-1])
+    assert [line.split("|")[-2].strip() for line in listed.splitlines()[3:-2]] == ["33", "22", "11"]
+    assert "write=" in cli("publish", "--store", copying[-1], "--output", f"{folder}-reports")
+
+
 @pytest.mark.parametrize("name", ["list_wallets", "stream_dashboard"])
 def test_a_missing_table_is_reported_plainly(cli, folder, name):
     assert "does not exist" in cli("query", name, "--data", folder, status=2)

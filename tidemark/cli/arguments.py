@@ -4,6 +4,8 @@ import re
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+from typing import Any
 
 from tidemark import __version__
 from tidemark.cli import commands
@@ -12,12 +14,14 @@ from tidemark.plans.catalogue import QUERIES
 from tidemark.schedule import check_interval
 from tidemark.sources.database import MAX_CONNECTIONS
 from tidemark.sources.versions import GRACE_PERIOD
+from tidemark.sql import STATEMENTS
 
 UNITS = {"s": "seconds", "m": "minutes", "h": "hours"}
 LOCATIONS = {
     "--data": "folder that holds the input tables as NAME.parquet",
     "--store": "folder of the balance store",
     "--legacy": "location of the table in the first layout",
+    "--output": "folder to write to",
 }
 
 
@@ -38,6 +42,23 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def number(text: str) -> int | Decimal:
+    """A whole number, or an exact decimal one."""
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+        raise ArgumentTypeError(f"{text!r} is not a number")
+    return Decimal(text) if "." in text else int(text)
+
+
+def named(parse: Callable[[str], Any]) -> Callable[[str], tuple[str, Any]]:
+    """A parser of ``NAME=VALUE``."""
+
+    def parameter(text: str) -> tuple[str, Any]:
+        name, value = text.split("=", 1)
+        return name, parse(value)
+
+    return parameter
+
+
 def build_parser() -> ArgumentParser:
     """The parser of the whole command line. It sets ``command`` to the function to run."""
     parser = ArgumentParser(prog="tidemark", description="Analytics for token-balance snapshots.")
@@ -62,13 +83,26 @@ def _add_reading_commands(new_parser: Callable[..., ArgumentParser]) -> None:
     query.add_argument("--start", type=instant, help="where an audit of the feed begins")
     query.add_argument("--output", help="where a query that writes keeps its tables")
     query.add_argument("--every", type=interval, help="keep a stream running at this interval")
+    _add_period(query)
     _add_schedule(query)
     _add_destination(query)
 
     sql = _command(new_parser, "sql", commands.sql, "--store")
-    sql.add_argument("statement")
+    sql.add_argument("statement", help=f"its text, or one of {', '.join(STATEMENTS)}")
+    binding = {"action": "append", "dest": "parameters", "default": [], "metavar": "NAME=VALUE"}
+    for kind, parse in {"text": str, "number": number, "time": instant}.items():
+        sql.add_argument(f"--{kind}", type=named(parse), help=f"bind :NAME to a {kind}", **binding)
     _add_destination(sql)
 
+    history = _command(new_parser, "history", commands.history, "--store")
+    history.add_argument("wallet")
+    history.add_argument("--token")
+    _add_period(history)
+    _add_destination(history)
+
+    publish = _command(new_parser, "publish", commands.publish, "--store", "--output")
+    publish.add_argument("--buckets", type=int, help="into how many the closes are divided")
+
 
 def _add_feeding_commands(new_parser: Callable[..., ArgumentParser]) -> None:
     _command(new_parser, "import-config", commands.import_config, "--data").add_argument("file")
@@ -76,16 +110,19 @@ def _add_feeding_commands(new_parser: Callable[..., ArgumentParser]) -> None:
 
     run = _command(new_parser, "run", commands.run, "--data")
     run.add_argument("--connections", type=int, help="how many calls may be under way at once")
+    run.add_argument("--wait", action="store_true", help="poll only from the next slot on")
     _add_schedule(run)
 
     ingest = _command(new_parser, "ingest", commands.ingest, "--data", "--store")
     ingest.add_argument("--stream", action="store_true", help="take up only new files")
     ingest.add_argument("--every", type=interval, help="keep streaming at this interval")
 
-    database = _command(new_parser, "import-database", commands.import_database, "--store")
-    database.add_argument("--url", help="JDBC address; DATABASE_URL by default")
-    database.add_argument("--table", default="token_balances")
-    database.add_argument("--connections", type=int, default=MAX_CONNECTIONS)
+    _add_database(_command(new_parser, "import-database", commands.import_database, "--store"))
+    export = _command(new_parser, "export-database", commands.export_database, "--store")
+    export.add_argument("--batches", metavar="PATH", help="write these; rejects go to the store")
+    export.add_argument("--balance-as-text", action="store_true")
+    _add_period(export)
+    _add_database(export)
 
 
 def _add_maintenance_commands(new_parser: Callable[..., ArgumentParser]) -> None:
@@ -102,6 +139,9 @@ def _add_maintenance_commands(new_parser: Callable[..., ArgumentParser]) -> None
         retention.add_argument("--now", type=instant)
     _command(new_parser, "repair-decimals", commands.repair_decimals, "--store")
     _command(new_parser, "compact", commands.compact, "--store")
+    index = _command(new_parser, "index", commands.index, "--store", "--output")
+    index.add_argument("--load", default="history", help="a name, which is loaded only once")
+    _add_period(index)
     obsolete = _command(new_parser, "obsolete", commands.obsolete)
     obsolete.add_argument("table")
     obsolete.add_argument("--hours", type=float, default=GRACE_PERIOD / timedelta(hours=1))
@@ -122,6 +162,17 @@ def _add_schedule(parser: ArgumentParser) -> None:
     parser.add_argument("--zone", default="UTC", help="time zone that the runs are aligned to")
 
 
+def _add_period(parser: ArgumentParser) -> None:
+    parser.add_argument("--since", type=instant, help="the first instant that counts")
+    parser.add_argument("--until", type=instant, help="the first instant that no longer counts")
+
+
+def _add_database(parser: ArgumentParser) -> None:
+    parser.add_argument("--url", help="JDBC address; DATABASE_URL by default")
+    parser.add_argument("--table", default="token_balances")
+    parser.add_argument("--connections", type=int, default=MAX_CONNECTIONS)
+
+
 def _add_destination(parser: ArgumentParser) -> None:
     destination = parser.add_mutually_exclusive_group()
     destination.add_argument("--json", metavar="PATH", help="write all rows as JSON Lines")

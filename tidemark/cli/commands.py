@@ -7,25 +7,29 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.distributed.checkpoints import fresh_folder
-from tidemark.jobs import compaction, migration, repairs, retention
+from tidemark.jobs import compaction, database_export, migration, repairs, retention
 from tidemark.jobs.database_import import import_new_rows
+from tidemark.jobs.ingest import rejected_batches_table
+from tidemark.jobs.publishing import ReportSet
 from tidemark.jobs.tracking import Tracker
 from tidemark.jobs.validation import report_lists
+from tidemark.operators.history import during, wallet_history
 from tidemark.plans import ingestion
 from tidemark.plans.catalogue import QUERIES
 from tidemark.schedule import Schedule
 from tidemark.sources.config import read_config
 from tidemark.sources.database import DatabaseTable
+from tidemark.sources.indexed import IndexedStore
 from tidemark.sources.inputs import read_inputs, read_path, table_path
 from tidemark.sources.json_lines import export_json, public_form
 from tidemark.sources.nodes import json_rpc_transport
 from tidemark.sources.schemas import CONFIG_TABLES
-from tidemark.sources.store import BalanceStore, offer_to_sql
+from tidemark.sources.store import BalanceStore
 from tidemark.sources.versions import Versions
-from tidemark.streaming.base import await_stop
+from tidemark.sql import STATEMENTS, run_statement
+from tidemark.streaming.polling import PollingService
 
-QUERY_OPTIONS = ("wallet", "symbol", "days", "weeks", "hours", "limit", "start", "output", "every")
+QUERY_OPTIONS = "wallet symbol days weeks hours limit start since until output every".split()
 
 
 def query(spark: SparkSession, arguments: Namespace) -> None:
@@ -49,8 +53,23 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
 
 def sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a Spark SQL statement over a store, which it knows as token_balances."""
-    offer_to_sql(read_path(spark, arguments.store, "balances"))
-    _deliver(spark.sql(arguments.statement), arguments)
+    statement = STATEMENTS.get(arguments.statement, arguments.statement)
+    snapshots = read_path(spark, arguments.store, "balances")
+    _deliver(run_statement(snapshots, statement, dict(arguments.parameters)), arguments)
+
+
+def history(spark: SparkSession, arguments: Namespace) -> None:
+    """List one wallet's snapshots, newest first. An indexed store reads little else."""
+    snapshots = read_path(spark, arguments.store, "balances")
+    bounds = arguments.since, arguments.until
+    _deliver(wallet_history(snapshots, arguments.wallet, arguments.token, *bounds), arguments)
+
+
+def publish(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish the daily closes of a store and all wallet reports, as one consistent set."""
+    published = ReportSet(spark, arguments.output)
+    published.publish(read_path(spark, arguments.store, "balances"), arguments.buckets)
+    print(f"published {published.path}/{published.versions.folders[0]}")
 
 
 def import_config(spark: SparkSession, arguments: Namespace) -> None:
@@ -74,7 +93,7 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
         tracker.run(datetime.now(UTC))
     else:
         schedule = Schedule(arguments.interval, arguments.zone)
-        await_stop(tracker.start(schedule, fresh_folder(spark, "ticks")))
+        PollingService(tracker, schedule, run_at_start=not arguments.wait).run()
 
 
 def ingest(spark: SparkSession, arguments: Namespace) -> None:
@@ -87,11 +106,26 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
 
 def import_database(spark: SparkSession, arguments: Namespace) -> None:
     """Copy the new rows of a database's balance table into a store."""
-    url = arguments.url or os.environ.get("DATABASE_URL")
-    if not url:
-        raise ValueError("give the database's JDBC address in --url or DATABASE_URL")
-    source = DatabaseTable(url, arguments.table, arguments.connections)
-    import_new_rows(source, BalanceStore(spark, arguments.store))
+    import_new_rows(_database_table(arguments), BalanceStore(spark, arguments.store))
+
+
+def export_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Write a store's snapshots, or insert batches, to a database's balance table, each once."""
+    target = _database_table(arguments, arguments.balance_as_text)
+    if arguments.batches:
+        batches = read_path(spark, arguments.batches, "snapshot_batches")
+        rejects = rejected_batches_table(spark, arguments.store)
+        added = database_export.write_batches(batches, target, rejects)
+    else:
+        snapshots = read_path(spark, arguments.store, "balances")
+        added = database_export.write_history(_in_period(snapshots, arguments), target)
+    print(f"added {added} rows")
+
+
+def index(spark: SparkSession, arguments: Namespace) -> None:
+    """Add a store's snapshots to a copy that is arranged for reads by wallet and token."""
+    snapshots = _in_period(read_path(spark, arguments.store, "balances"), arguments)
+    IndexedStore(spark, arguments.output).append(snapshots, arguments.load)
 
 
 def migrate_up(spark: SparkSession, arguments: Namespace) -> None:
@@ -153,6 +187,17 @@ def _now(arguments: Namespace) -> datetime:
     return arguments.now or datetime.now(UTC)
 
 
+def _in_period(snapshots: DataFrame, arguments: Namespace) -> DataFrame:
+    return during(snapshots, arguments.since, arguments.until)
+
+
+def _database_table(arguments: Namespace, balance_as_text: bool = False) -> DatabaseTable:
+    url = arguments.url or os.environ.get("DATABASE_URL")
+    if not url:
+        raise ValueError("give the database's JDBC address in --url or DATABASE_URL")
+    return DatabaseTable(url, arguments.table, arguments.connections, balance_as_text)
+
+
 def _existing_store(spark: SparkSession, arguments: Namespace) -> BalanceStore:
     if migration.layout_version(spark, arguments.store) != migration.CURRENT_LAYOUT:
         raise ValueError(f"there is no store in the current layout at {arguments.store}")
