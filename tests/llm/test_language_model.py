@@ -2,12 +2,16 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tests.compare import assert_same, records, values
+from tests.compare import assert_same, executed_plan, records, values
 from tests.llm.texts import odd_documents, prose
 from tidemark.llm import language_model
 from tidemark.llm.language_model import train_suffix_tree
+from tidemark.llm.parcels import pack_table, unpack_table
 
 END = b""
 
@@ -98,6 +102,34 @@ def test_rare_contexts_are_modelled_like_common_ones(corpus, monkeypatch, share,
     assert_same(records(model.score(corpus(scored)).sort("score")), expected)
 
 
+def test_held_out_rows_are_scored_in_the_shuffle_that_learns_the_others(corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 0.02)
+    monkeypatch.setattr(language_model, "LISTED_WORDS", 20)
+    plans, keep = [], language_model.checkpoint_and_release
+
+    def keep_and_note(rows):
+        kept = keep(rows)
+        plans.append(executed_plan(rows))
+        return kept
+
+    rows = [*((n, phrases(30, n)) for n in range(60)), *odd_documents(), (99, "cold " * 60_000)]
+    documents = corpus(rows)
+    model = train_suffix_tree(documents, learn_from=documents.doc_id % 3 != 0)
+    monkeypatch.setattr(language_model, "checkpoint_and_release", keep_and_note)
+    plain = PlainTree([text for n, text in rows if n is not None and n % 3], 3, 0, 2.0)
+    expected = sorted((plain.score(*row) for row in rows), key=lambda row: row["score"])
+    assert_same(records(model.score().sort("score")), expected)
+    assert len(plans) == language_model.WAVES and all("ReusedExchange" in plan for plan in plans)
+    # The context that only a held-out text repeats is a common one, so no branch holds it.
+    assert ((model.states.totals == 0) & (model.branching.lengths == 3)).any()
+
+
+@given(st.lists(st.integers(0, 64).flatmap(lambda bits: st.integers(0, 2**bits - 1))))
+def test_a_table_comes_out_of_its_parcel_as_it_went_in(numbers):
+    table = np.array([numbers, numbers[::-1]], np.uint64)
+    assert unpack_table(pack_table(table)).tolist() == table.tolist()
+
+
 def test_shards_follow_the_model_and_lanes_the_traffic(corpus, monkeypatch):
     documents = corpus([(n, prose(20_000, seed=n)) for n in range(3)] + [(3, "hot " * 30_000)])
     expected = records(train_suffix_tree(documents).score(documents))

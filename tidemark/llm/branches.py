@@ -9,13 +9,13 @@ the nearest on. ``NO_WORD`` stands for those beyond the depth of the tree or the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
 from tidemark.llm.arrays import mix, run_bounds
-from tidemark.llm.parcels import pack_table
 from tidemark.llm.suffix_tree import END
 
 ANCHOR, TOKEN, OLDER = range(3)
@@ -26,147 +26,133 @@ NO_WORD = 0
 class Branching:
     """How grams are spelled and divided among ``shards``.
 
-    ``lengths`` are those of the common contexts. To keep parcels small, the common ``words`` are
+    ``lengths`` are those of the common contexts. To keep parcels small, the listed ``words`` are
     spelled as their numbers from 1 on, and only the others as their hashes.
     """
 
     depth: int
     lengths: np.ndarray
     words: np.ndarray
-    shards: range
-
-    def parcels(
-        self, tokens: np.ndarray, anchors: np.ndarray, values: np.ndarray
-    ) -> Iterator[tuple[int, bytes]]:
-        """Per shard, the grams of the tokens that follow a rare context, with their ``values``."""
-        numbers = (pd.Index(self.words).get_indexer(tokens) + 1).astype(np.uint64)
-        spelled = np.where(numbers > 0, numbers, tokens)
-        places, lengths = np.arange(len(tokens)), self.lengths[anchors]
-        table = np.zeros((OLDER + self.depth + 1, len(tokens)), np.uint64)
-        table[ANCHOR], table[TOKEN], table[-1] = anchors, spelled, values
-        for older in table[OLDER:-1]:
-            grows = (lengths < self.depth) & ((lengths == 0) | (tokens[places - lengths] != END))
-            places, lengths = places[grows], lengths[grows] + 1
-            older[places] = spelled[places - lengths]
-
-        places = np.flatnonzero(table[OLDER] != NO_WORD)
-        homes = mix(table[ANCHOR, places], table[OLDER, places]) % len(self.shards)
-        ordered = np.sort(homes.astype(np.int64) << 32 | places)
-        homes, places = ordered >> 32, ordered.astype(np.uint32)
+    shards: int
+
+    def grams(
+        self, tokens: np.ndarray, anchors: np.ndarray, places: np.ndarray, shards: range
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each of some ``shards``, those of the ``places`` that it gets, and their grams.
+
+        A token without a rare context belongs to no branch. Its gram alone decides whether these
+        shards get it, but among them it goes to any, so that a very common gram is spread.
+        """
+        lengths = self.lengths[anchors[places]]
+        in_branch = self._grows(tokens, places, lengths)
+        lots = mix(anchors[places].view(np.uint64), tokens[places - (lengths + 1) * in_branch])
+        homes = ((lots >> 32) * self.shards >> 32).view(np.int64)
+        own = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
+        homes = np.where(in_branch[own], homes[own], shards.start + own % len(shards))
+        ordered = np.sort(homes << 32 | places[own])
+        homes, places = ordered >> 32, ordered & 2**32 - 1
+
+        spelled, lengths = self._spelled(tokens), self.lengths[anchors[places]]
+        table = np.zeros((OLDER + self.depth, len(places)), np.uint64)
+        table[ANCHOR], table[TOKEN], grows = anchors[places], spelled[places], True
+        for older in table[OLDER:]:
+            grows &= self._grows(tokens, places, lengths)
+            lengths = lengths + grows
+            older[:] = spelled[places - lengths] * grows
         for start, stop in pairwise(run_bounds(homes)):
-            yield self.shards[homes[start]], pack_table(table.take(places[start:stop], axis=1))
+            yield int(homes[start]), places[start:stop], table[:, start:stop]
 
-    def tokens(self, grams: np.ndarray) -> np.ndarray:
-        """The hash of each gram's token."""
-        tokens = grams[TOKEN].copy()
-        common = tokens <= len(self.words)
-        tokens[common] = self.words[tokens[common] - 1]
-        return tokens
+    def hashes(self, spelled: np.ndarray) -> np.ndarray:
+        """The hash of each spelled token."""
+        hashes, listed = spelled.copy(), spelled <= len(self.words)
+        hashes[listed] = self.words[spelled[listed] - 1]
+        return hashes
+
+    def _grows(self, tokens: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether the contexts of these lengths have an older token."""
+        return (lengths < self.depth) & ((lengths == 0) | (tokens[places - lengths] != END))
+
+    def _spelled(self, tokens: np.ndarray) -> np.ndarray:
+        numbers = (self._numbers.get_indexer(tokens) + 1).view(np.uint64)
+        return np.where(numbers > 0, numbers, tokens)
+
+    @cached_property
+    def _numbers(self) -> pd.Index:
+        return pd.Index(self.words)
 
 
 class Level:
-    """The contexts at one distance from their anchors, counted over the grams at ``places``."""
+    """The contexts at one distance from their anchors, over the grams at ``places``.
+
+    Each gram has its number among the ``contexts``, their ``totals`` and distinct ``followers``,
+    and the ``counts`` of its own token there. Only grams that are ``learned`` count.
+    """
 
     def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, places: np.ndarray, names: np.ndarray
+        self, places: np.ndarray, contexts: np.ndarray, pair_names: np.ndarray, learned: np.ndarray
     ) -> None:
-        self.counts = counts[places].astype(float)
-        self.contexts, self.names = pd.factorize(names)
-        self.pairs, self.pair_names = pd.factorize(mix(names, grams[TOKEN, places]))
-        self.examples = np.empty(len(self.pair_names), np.int64)
-        self.examples[self.pairs] = np.arange(len(places))
-        self.totals = np.bincount(self.contexts, self.counts)
-        self.followers = np.bincount(self.contexts[self.examples])
-
-    def pair_counts(self) -> np.ndarray:
-        """How often each gram's token follows its context."""
-        return np.bincount(self.pairs, self.counts)[self.pairs]
-
-
-class BranchIndex:
-    """The states of one shard, given the ``probabilities`` of its grams in their anchors."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, probabilities: np.ndarray) -> None:
-        self._levels, probabilities = [], probabilities.copy()
-        for places, names in _contexts(grams):
-            level = Level(grams, counts, places, names)
-            sizes = level.totals + level.followers
-            passed_on = level.followers / sizes
-            factors = level.pair_counts() / sizes[level.contexts] / probabilities[places]
-            factors += passed_on[level.contexts]
-            probabilities[places] *= factors
-            unseen = pd.Index(level.names), np.log10(passed_on)
-            seen = pd.Index(level.pair_names), np.log10(factors[level.examples])
-            self._levels.append((unseen, seen))
-
-    def log_factors(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 of each token's probability in its longest state over that in its anchor."""
-        sums = np.zeros(grams.shape[1])
-        for (places, names), lookups in zip(_contexts(grams), self._levels):
-            terms = np.zeros(len(places))
-            for keys, (index, logs) in zip((names, mix(names, grams[TOKEN, places])), lookups):
-                found = index.get_indexer(keys)
-                terms[found >= 0] = logs[found[found >= 0]]
-            sums[places] += terms
-        return sums
-
-
-def frequent_grams(grams: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
-    """Distinct grams with a row of counts, cut back to contexts that occur ``least`` times."""
-    grams = grams.copy()
-    for older, (places, names) in zip(grams[OLDER:], _contexts(grams)):
-        contexts, _ = pd.factorize(names)
-        older[places[np.bincount(contexts, counts[places])[contexts] < least]] = NO_WORD
-    return _summed(grams, counts)
-
-
-def retained_grams(
-    grams: np.ndarray,
-    counts: np.ndarray,
-    shares: np.ndarray,
-    probabilities: np.ndarray,
-    least: float,
-    penalty: float,
-) -> tuple[np.ndarray, int]:
-    """Grams cut back to states, with rows of counts and probabilities, and the number of states.
-
-    ``shares`` and ``probabilities`` are those of each token in its anchor, plain and smoothed.
+        pairs, distinct = pd.factorize(pair_names)
+        owners, counts = np.empty(len(distinct), np.int64), np.bincount(pairs, learned)
+        owners[pairs] = contexts
+        self.places, self.contexts, self.counts = places, contexts, counts[pairs]
+        self.totals = np.bincount(owners, counts)[contexts]
+        self.followers = np.bincount(owners, counts > 0)[contexts]
+
+    def summed(self, values: np.ndarray) -> np.ndarray:
+        """For each gram, the sum of some values over its context."""
+        return np.bincount(self.contexts, values)[self.contexts]
+
+
+class Branches:
+    """The rare contexts of one shard's grams, counted over the ``learned`` ones and tested.
+
+    ``shares`` are those of each gram's token among the followers of its anchor. ``depths`` tells
+    how many of each gram's rare contexts are states.
     """
-    grams, shares, tests = grams.copy(), shares.copy(), []
-    for places, names in _contexts(grams):
-        level = Level(grams, counts, places, names)
-        own = level.pair_counts() / level.totals[level.contexts]
-        gains = np.bincount(level.contexts, level.counts * np.log(own / shares[places]))
-        shares[places] = own
-        passes = (level.totals >= least) & (gains > penalty * level.followers)
-        tests.append((places, level.contexts, passes))
-
-    in_state, n_states = np.zeros(len(counts), bool), 0
-    for older, (places, contexts, retained) in zip(grams[OLDER:][::-1], reversed(tests)):
-        retained[contexts[in_state[places]]] = True
-        in_state[places] = retained[contexts]
-        older[~in_state] = NO_WORD
-        n_states += int(retained.sum())
-    return _summed(grams, counts, probabilities.view(np.uint64)), n_states
-
-
-def _contexts(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each distance from the anchor, the grams that reach it and their contexts' names."""
-    places, names = np.arange(grams.shape[1]), grams[ANCHOR]
-    for older in grams[OLDER:]:
-        grows = older[places] != NO_WORD
-        places = places[grows]
-        names = mix(names[grows], older[places])
-        yield places, names
-
-
-def _summed(grams: np.ndarray, counts: np.ndarray, *others: np.ndarray) -> np.ndarray:
-    """Add up equal grams, in an order that they alone decide. Bare anchors are left out."""
-    places = np.flatnonzero(grams[OLDER] != NO_WORD)
-    keys = grams[ANCHOR, places]
-    for row in grams[TOKEN:]:
-        keys = mix(keys, row[places])
-    order = np.argsort(keys)
-    places, starts = places[order], run_bounds(keys[order])[:-1]
-    sums, first = np.add.reduceat(counts[places], starts), places[starts]
-    return np.vstack([grams.take(first, axis=1), sums, *(row[first] for row in others)])
+
+    def __init__(
+        self,
+        grams: np.ndarray,
+        learned: np.ndarray,
+        shares: np.ndarray,
+        least: float,
+        penalty: float,
+    ) -> None:
+        self._levels: list[Level] = []
+        places, names, tests = np.arange(len(learned)), grams[ANCHOR], []
+        for older in grams[OLDER:]:
+            grows = np.flatnonzero(older[places] != NO_WORD)
+            names = mix(names[grows], older[places[grows]])
+            contexts, _ = pd.factorize(names)
+            totals = np.bincount(contexts, learned[places[grows]])
+            often = np.flatnonzero((totals >= least)[contexts])
+            places, shares, names = places[grows[often]], shares[grows[often]], names[often]
+
+            pair_names = mix(names, grams[TOKEN, places])
+            level = Level(places, contexts[often], pair_names, learned[places])
+            in_parent, shares = shares, level.counts / level.totals
+            ratios = np.divide(shares, in_parent, out=np.ones(len(places)), where=learned[places])
+            tests.append(level.summed(np.log(ratios)) > penalty * level.followers)
+            self._levels.append(level)
+
+        # The suffixes of a state are states too.
+        self.depths = np.zeros(len(learned), np.int32)
+        for depth, (level, passes) in reversed(list(enumerate(zip(self._levels, tests), start=1))):
+            retained = level.places[passes | (level.summed(self.depths[level.places]) > 0)]
+            self.depths[retained] = np.maximum(self.depths[retained], depth)
+
+    def count_states(self) -> int:
+        """The number of retained contexts."""
+        return sum(
+            len(pd.unique(level.contexts[self.depths[level.places] > depth]))
+            for depth, level in enumerate(self._levels)
+        )
+
+    def probabilities(self, in_anchors: np.ndarray) -> np.ndarray:
+        """Each token's probability in its longest state, given that in its longest common one."""
+        found = in_anchors.copy()
+        for depth, level in enumerate(self._levels):
+            shorter = found[level.places]
+            longer = (level.counts + level.followers * shorter) / (level.totals + level.followers)
+            found[level.places] = np.where(self.depths[level.places] > depth, longer, shorter)
+        return found

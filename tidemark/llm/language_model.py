@@ -1,17 +1,18 @@
 """Training a probabilistic suffix tree on a corpus, and scoring texts with it.
 
 Only the common contexts are sent to all tasks. Their counts, which cover the whole vocabulary and
-every token that follows them, stay in a table that is divided into shards by token. All other
-contexts are counted, tested and kept in a table that is divided into shards by branch.
+every token that follows them, stay in a table that is divided into shards by token.
 
-Texts are scored by sending their tokens to both: one shard gives the probability in the longest
-common state, and the other the factor by which the longer, rare states change it.
+The rare contexts would take more room than the corpus, so they are not stored. Every token travels
+with its context to the shard of its branch, once, whether it is learned, scored or both. The shard
+asks for the common counts that it needs, counts and tests its branches, and scores its tokens. The
+shards take turns in waves, so the disk only ever holds a part of this traffic.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import Self
 
@@ -19,18 +20,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from tidemark.llm.arrays import changes, run_bounds
-from tidemark.llm.branches import (
-    ANCHOR,
-    TOKEN,
-    BranchIndex,
-    Branching,
-    frequent_grams,
-    retained_grams,
-)
+from tidemark.distributed.checkpoints import checkpoint
+from tidemark.distributed.joins import Lookup
+from tidemark.llm.arrays import changes, offsets, run_bounds
+from tidemark.llm.branches import ANCHOR, TOKEN, Branches, Branching
 from tidemark.llm.parcels import ParcelFormat, pack_table, unpack_table
 from tidemark.llm.rows import doc_id, text
 from tidemark.llm.shuffles import checkpoint_and_release
@@ -47,40 +45,59 @@ from tidemark.llm.suffix_tree import (
     tokenize,
 )
 from tidemark.llm.words import in_slices
+from tidemark.session import max_shuffle_partitions
 
-# Contexts before this share of all tokens are known to every task. No state depends on it.
-COMMON_SHARE = 2e-5
-MIN_SHARDS = 64
+# Contexts before this share of all tokens are known to every task, and up to this many words travel
+# as small numbers. No state and no score depends on either.
+COMMON_SHARE, LISTED_WORDS = 2e-5, 2**20
+MIN_SHARDS = 16
 # A task holds the counts of one shard in memory, and streams the tokens of one lane past them.
-COUNTS_PER_SHARD = 2_000_000
+COUNTS_PER_SHARD = 1_000_000
 TOKENS_PER_LANE = 16_000_000
 # A task holds the grams of one shard of branches in memory.
 GRAMS_PER_SHARD = 750_000
+WAVES = 2
 # A task adds up the counts that it has received whenever this many are waiting.
 WAITING_COUNTS = 2**20
 
 COUNTS = ParcelFormat(("<u8", "<i4", "<i8"))  # token, context, count
-QUESTIONS = ParcelFormat(("<u8", "<i4", "<i4"))  # token, state, row of its slice
-ANSWERS = ParcelFormat(("<i4", "<i4", "<f8", "<f8"))  # row, known tokens, base score, score
 PAIRS = ParcelFormat(("<u8", "<i4"))  # token, anchor
-IN_ANCHORS = ParcelFormat(("<i8", "<f8"))  # count, probability
+SUMS = ParcelFormat(("<i4", "<i4", "<f8", "<f8"))  # row, known tokens, base score, score
 
 CONTEXTS = ", ".join(f"{name} long" for name in CONTEXT_COLUMNS)
 EVIDENCE = "context int, total long, followers long, log_ratio double"
-BRANCHES = "shard int, parcel binary, n_states long, anchors array<int>"
-# A slice of texts travels as one parcel per shard and one row with its ids and sizes.
-MAIL = "shard int, lane int, slice long, parcel binary, doc_ids array<long>, sizes array<long>"
+FOUND_STATES = "n_states long, anchors array<long>"
+# A slice of texts travels as one parcel per shard, and one cover that lists its rows.
+COVER = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "n_tokens": pa.int64()})
 MAIL_LAYOUT = pa.schema(
     {
         "shard": pa.int32(),
         "lane": pa.int32(),
         "slice": pa.int64(),
         "parcel": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-        "sizes": pa.list_(pa.int64()),
+        "cover": pa.list_(COVER),
     }
 )
-SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+MAIL = from_arrow_schema(MAIL_LAYOUT)
+SUMMED = ("n_known", "base_score", "score")
+SCORES = (
+    "slice long, doc_id long, text_hash long, n_tokens long, "
+    "n_known long, base_score double, score double"
+)
+
+
+@dataclass(frozen=True)
+class Pruning:
+    """Which contexts become states; see ``train_suffix_tree``."""
+
+    depth: int
+    min_share: float
+    penalty: float
+    min_count: int
+
+    def least(self, train_tokens: int) -> float:
+        """How often a state must occur."""
+        return max(self.min_count, self.min_share * train_tokens)
 
 
 @dataclass(frozen=True)
@@ -121,43 +138,159 @@ class Shards:
         return (tokens >> 32) * shards >> 32
 
 
+class Delivery:
+    """The grams that a shard of branches got, and their distinct pairs of token and anchor."""
+
+    def __init__(self, mail: pa.Table, branching: Branching) -> None:
+        parcels = mail.filter(mail["parcel"].is_valid()).sort_by("slice")
+        tables = [unpack_table(parcel) for parcel in parcels["parcel"].to_pylist()]
+        table = np.hstack([np.zeros((branching.depth + 3, 0), np.uint64), *tables])
+        self.slices, self.bounds = parcels["slice"], offsets([own.shape[1] for own in tables])
+        self.grams, self.steps, self.learned = table[:-1], table[-1] >> 1, table[-1] & 1 > 0
+
+        codes, spelled = pd.factorize(self.grams[TOKEN])
+        vocabulary, ranks = np.unique(branching.hashes(spelled), return_inverse=True)
+        self.keys = ranks[codes] << 32 | self.grams[ANCHOR].view(np.int64)
+        ordered = np.sort(self.keys)
+        self.pairs = ordered[changes(ordered)]
+        self.tokens, self.anchors = vocabulary[self.pairs >> 32], self.pairs & 2**32 - 1
+
+    def sums(self, *terms: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """Per slice, a parcel with the sums of some terms over the grams of each of its rows."""
+        for number, (start, stop) in zip(self.slices.to_pylist(), pairwise(self.bounds)):
+            rows = np.cumsum(self.steps[start:stop])
+            firsts = np.flatnonzero(changes(rows))
+            sums = (np.add.reduceat(term[start:stop], firsts) for term in terms)
+            yield number, SUMS.pack(rows[firsts], *sums)
+
+
+class Visit:
+    """One shard of branches at work, given the ``answers`` about its pairs."""
+
+    def __init__(
+        self,
+        mail: pa.Table,
+        answers: pa.Table,
+        states: States,
+        branching: Branching,
+        pruning: Pruning,
+    ) -> None:
+        self.mail, self.states, self.delivery = mail, states, Delivery(mail, branching)
+        tables = map(unpack_table, answers.sort_by("slice")["parcel"].to_pylist())
+        self.counts = np.hstack([np.zeros((branching.depth + 1, 0), np.uint64), *tables])
+        self.pair_of = np.empty(len(self.delivery.keys), np.int64)
+        order = np.argsort(self.delivery.keys)
+        self.pair_of[order] = np.cumsum(changes(self.delivery.keys[order])) - 1
+
+        anchors, least = self.delivery.anchors, pruning.least(states.totals[ROOT])
+        in_anchor = np.where(anchors == ROOT, self.counts[-1], self.counts[0])
+        shares = (in_anchor / np.maximum(states.totals[anchors], 1))[self.pair_of]
+        grams, learned = self.delivery.grams, self.delivery.learned
+        self.branches = Branches(grams, learned, shares, least, pruning.penalty)
+
+    def found_states(self) -> pa.Table:
+        """One row with the number of rare states, and the anchors that have any."""
+        anchors = pd.unique(self.delivery.grams[ANCHOR, self.branches.depths > 0]).view(np.int64)
+        return pa.table({"n_states": [self.branches.count_states()], "anchors": [anchors]})
+
+    def scores(self) -> pa.Table:
+        """The mail back to each slice: its cover if that came here, and the sums of its rows."""
+        base = np.log10(self.states.base_probabilities(self.counts[-1]))[self.pair_of]
+        common = self.states.probabilities(self.delivery.anchors, self.counts)[self.pair_of]
+        known = (self.counts[-1] > 0).astype(np.int32)[self.pair_of]
+        sums = self.delivery.sums(known, base, np.log10(self.branches.probabilities(common)))
+        shard = self.mail["shard"][0].as_py()
+        back = _post([{"shard": shard, "slice": number, "parcel": own} for number, own in sums])
+        covers = self.mail.filter(self.mail["cover"].is_valid()).cast(MAIL_LAYOUT)
+        return pa.Table.from_batches([back, *covers.to_batches()])
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model: its common ``states``, and one parcel per shard of counts or branches."""
+    """A model of some ``texts``: its common ``states``, and one parcel per shard of ``counts``."""
 
+    texts: DataFrame
+    pruning: Pruning
     states: States
     shards: Shards
     counts: DataFrame
     branching: Branching
-    branches: DataFrame
-
-    def count_states(self) -> int:
-        """The number of all states, common and rare, with the root."""
-        rare = self.branches.agg(F.sum("n_states")).first()[0] or 0
-        return int(self.states.retained.sum()) + rare
 
     @property
     def train_tokens(self) -> int:
         """The number of tokens that the model has learned from."""
         return int(self.states.totals[ROOT])
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def count_states(self) -> int:
+        """The number of all states, common and rare, with the root."""
+        rare = self._rare_states(self.states.retained).agg(F.sum("n_states")).first()[0] or 0
+        return int(self.states.retained.sum()) + rare
+
+    def score(self, documents: DataFrame | None = None) -> DataFrame:
         """Score each row's whole text, every token in the longest state that stands before it.
 
         The result has ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score``
         (the log10 probability of the text) and ``base_score`` (the same under the root alone). A
-        null or empty text is the end token alone.
+        null or empty text is the end token alone, and a very long one is held whole by the task
+        that reads it.
+
+        By default these are the documents that the model was given, learned or not. Other
+        ``documents`` cost about as much as training, as their common contexts must be split too.
         """
-        # Answers find their rows by position, so a task that is run again must slice them alike.
-        texts = documents.select(doc_id(), text()).sortWithinPartitions("doc_id", "text")
-        ask = partial(_ask, states=self.states, shards=self.shards, branching=self.branching)
-        branches = self.branches.select("shard", F.lit(1).alias("lanes"), "parcel")
-        return (
-            _delivered(texts.mapInArrow(ask, MAIL), self.counts.unionByName(branches))
-            .mapInArrow(partial(_answer, states=self.states, rare=self.branching.shards), MAIL)
-            .groupBy("slice")
-            .applyInArrow(_add_answers, SCORES)
-        )
+        if documents is not None:
+            learned = self.texts.where("learns").withColumn("text_hash", F.lit(None))
+            return _trained(learned.union(_texts(documents, F.lit(False))), self.pruning).score()
+
+        visits = self._visits(self.texts, np.ones_like(self.states.retained), Visit.scores, MAIL)
+        sums = (mail.groupBy("slice").applyInArrow(_add_sums, SCORES) for mail in visits)
+        waves = [checkpoint_and_release(own.dropna(subset="text_hash")) for own in sums]
+        return reduce(_with_wave, waves).select("doc_id", "n_tokens", *SUMMED)
+
+    def with_anchors(self) -> Self:
+        """The model in which a common context is also a state if a rare state extends it."""
+        totals, retained = self.states.totals, self.states.retained.copy()
+        doubtful = ~retained & (totals >= self.pruning.least(self.train_tokens))
+        if (doubtful := doubtful & (self.branching.lengths < self.pruning.depth)).any():
+            anchors = self._rare_states(doubtful).select(F.explode("anchors")).distinct()
+            retained[anchors.toArrow()[0].to_numpy()] = True
+        states = replace(self.states, retained=self.states.tree.with_ancestors(retained))
+        return replace(self, states=states)
+
+    def _rare_states(self, anchors: np.ndarray) -> DataFrame:
+        visits = self._visits(self.texts.where("learns"), anchors, Visit.found_states, FOUND_STATES)
+        return reduce(DataFrame.union, map(checkpoint_and_release, visits))
+
+    def _visits(
+        self,
+        texts: DataFrame,
+        anchors: np.ndarray,
+        report: Callable[[Visit], pa.Table],
+        layout: StructType | str,
+    ) -> Iterator[DataFrame]:
+        """Wave by wave, what the shards ``report`` about the tokens after marked ``anchors``."""
+        states, shards, branching, pruning = self.states, self.shards, self.branching, self.pruning
+
+        def ask(mail: pa.Table) -> pa.Table:
+            got = Delivery(mail, branching)
+            asked = shards.mail(mail["shard"][0].as_py(), PAIRS, got.tokens, got.anchors)
+            return pa.Table.from_batches([_post(asked)])
+
+        def visit(mail: pa.Table, answers: pa.Table) -> pa.Table:
+            return report(Visit(mail, answers, states, branching, pruning))
+
+        share = 1 if anchors[ROOT] else min(states.totals[anchors].sum() / self.train_tokens, 1)
+        waves = math.ceil(WAVES * share)
+        for first, stop in pairwise(branching.shards * wave // waves for wave in range(waves + 1)):
+            tasks = min(stop - first, max_shuffle_partitions(texts.sparkSession))
+            send = partial(_send, states.tree, branching, anchors, range(first, stop))
+            # Sums find their rows by position, so a task that is run again must slice them alike.
+            ordered = texts.sortWithinPartitions("doc_id", "learns", "text")
+            # Both uses of the mail read the same shuffle.
+            mail = ordered.mapInArrow(send, MAIL).repartitionById(tasks, "shard")
+            asked = _delivered(mail.groupBy("shard").applyInArrow(ask, MAIL), self.counts)
+            answers = asked.mapInArrow(partial(_answer, states.tree, pruning.depth), MAIL)
+            answered = answers.repartitionById(tasks, "shard").groupBy("shard")
+            yield mail.groupBy("shard").cogroup(answered).applyInArrow(visit, layout)
 
 
 def train_suffix_tree(
@@ -166,8 +299,11 @@ def train_suffix_tree(
     min_share: float = 0.0,
     penalty: float = 2.0,
     min_count: int = 2,
+    learn_from: Column | None = None,
 ) -> SuffixTreeModel:
-    """Learn a model from all texts; tokens are their words, with A-Z lowered, and an end.
+    """Learn a model from all texts, or from the rows for which ``learn_from`` holds.
+
+    A text's tokens are its words, with A-Z lowered, and an end.
 
     A context of up to ``depth`` tokens becomes a state if it occurs at least ``min_count`` times
     and passes a divergence test: its count times the Kullback-Leibler divergence of its followers
@@ -179,8 +315,18 @@ def train_suffix_tree(
     """
     if depth < 1 or min_count < 1 or not 0 <= min_share <= 1:
         raise ValueError("depth and min_count must be positive, and min_share from 0 to 1")
-    texts = documents.select(text())
-    tree, shards, branching = _common_tree(texts, depth, COMMON_SHARE)
+    texts = _texts(documents, F.lit(True) if learn_from is None else learn_from)
+    return _trained(texts, Pruning(depth, min_share, penalty, min_count))
+
+
+def _texts(documents: DataFrame, learns: Column) -> DataFrame:
+    """A row is scored unless its ``text_hash`` is taken away."""
+    own = F.xxhash64(text()).alias("text_hash"), learns.eqNullSafe(True).alias("learns")
+    return documents.select(doc_id(), *own, text())
+
+
+def _trained(texts: DataFrame, pruning: Pruning) -> SuffixTreeModel:
+    tree, lengths, shards, total = _common_tree(texts.select("text"), pruning.depth, COMMON_SHARE)
 
     def merge_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, counts = _merged(batches)
@@ -193,28 +339,24 @@ def train_suffix_tree(
         yield pa.record_batch(place | {"parcel": [parcel]})
 
     counts = checkpoint_and_release(
-        texts.mapInArrow(partial(_count, tree=tree, shards=shards), MAIL)
+        texts.where("learns")
+        .select("text")
+        .mapInArrow(partial(_count, tree=tree, shards=shards), MAIL)
         .groupBy("shard", "lane")
         .applyInArrow(merge_lane, MAIL)
         .groupBy("shard")
         .applyInArrow(merge_shard, "shard int, lanes int, parcel binary")
     )
-    states = _tested(tree, counts, min_count, min_share, penalty)
-    least = max(min_count, min_share * states.totals[ROOT])
-    grams = _rare_grams(texts, tree, branching, least)
-    branches = _tested_branches(grams, counts, states, shards, branching, least, penalty)
-
-    anchors = branches.select(F.explode("anchors")).distinct().toArrow()
-    retained = states.retained.copy()
-    retained[anchors[0].to_numpy()] = True
-    states = replace(states, retained=tree.with_ancestors(retained))
-    return SuffixTreeModel(states, shards, counts, branching, branches)
+    branch_shards = max(MIN_SHARDS, math.ceil(total / GRAMS_PER_SHARD))
+    branching = Branching(pruning.depth, lengths, _listed_words(counts, shards), branch_shards)
+    states = _tested(tree, counts, pruning)
+    return SuffixTreeModel(texts, pruning, states, shards, counts, branching).with_anchors()
 
 
 def _common_tree(
     texts: DataFrame, depth: int, min_share: float
-) -> tuple[ContextTree, Shards, Branching]:
-    """A tree that includes every context with ``min_share``, found in one pass.
+) -> tuple[ContextTree, np.ndarray, Shards, int]:
+    """A tree with every context of ``min_share``, their lengths, the shards and all tokens.
 
     Each slice reports the contexts that have half that share in it. What goes unreported is less
     than the other half, so a context with the full share has half of it reported. That makes at
@@ -237,16 +379,26 @@ def _common_tree(
     parents = pd.Index(names).get_indexer(np.append(0, found["parent"]))
     words = found[found["length"] == 1]
     shards = Shards.sized_for(sampled * SAMPLED_ONE_IN, total, words["oldest"], words["count"])
-    by_use = words.sort_values(["count", "name"], ascending=False)["oldest"].to_numpy()
-    first, more = len(shards.lanes), max(MIN_SHARDS, math.ceil(total / GRAMS_PER_SHARD))
-    lengths = np.append(0, found["length"])
-    branching = Branching(depth, lengths, by_use.view(np.uint64), range(first, first + more))
-    return ContextTree(names.view(np.uint64), parents), shards, branching
+    return ContextTree(names.view(np.uint64), parents), np.append(0, found["length"]), shards, total
+
+
+def _listed_words(counts: DataFrame, shards: Shards) -> np.ndarray:
+    """At most ``LISTED_WORDS`` words, the most used first. Each shard names its share of them."""
+    each = LISTED_WORDS // len(shards.lanes)
+
+    def most_used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            tokens, contexts, uses = COUNTS.unpack(row["parcel"])
+            words = np.flatnonzero(contexts == ROOT)
+            best = words[np.argsort(-uses[words], kind="stable")[:each]]
+            yield pa.record_batch({"word": tokens[best].view(np.int64), "uses": uses[best]})
 
+    named = counts.mapInArrow(most_used, "word long, uses long").toArrow()
+    by_use = named.sort_by([("uses", "descending"), ("word", "ascending")])
+    return by_use["word"].to_numpy().view(np.uint64)
 
-def _tested(
-    tree: ContextTree, counts: DataFrame, min_count: int, min_share: float, penalty: float
-) -> States:
+
+def _tested(tree: ContextTree, counts: DataFrame, pruning: Pruning) -> States:
     """Apply the tests to the exact counts. The divergence is a sum to which every shard adds."""
     evidence = counts.mapInArrow(partial(_evidence, tree=tree), EVIDENCE)
     names = ("total", "followers", "log_ratio")
@@ -257,81 +409,17 @@ def _tested(
 
     sizes = np.maximum(totals, 1)
     gains = log_ratios - totals * np.log(sizes / sizes[tree.parents])
-    passes = (totals >= max(min_count, min_share * totals[ROOT])) & (gains > penalty * followers)
+    passes = (totals >= pruning.least(totals[ROOT])) & (gains > pruning.penalty * followers)
     return States(tree, totals, followers, tree.with_ancestors(passes))
 
 
-def _rare_grams(
-    texts: DataFrame, tree: ContextTree, branching: Branching, least: float
-) -> DataFrame:
-    """One parcel per shard of branches with its counted grams, sorted by token and anchor."""
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            tokens = tokenize(batch["text"]).hashes
-            anchors = tree.longest_states(tokens, np.ones(len(tree.names), bool))
-            parcels = branching.parcels(tokens, anchors, np.ones_like(tokens))
-            yield _post([{"shard": shard, "parcel": parcel} for shard, parcel in parcels])
-
-    def merge(mail: pa.Table) -> pa.Table:
-        table = np.hstack([unpack_table(parcel.as_py()) for parcel in mail["parcel"]])
-        table = frequent_grams(table[:-1], table[-1], least)
-        table = table.take(np.lexsort((table[ANCHOR], branching.tokens(table))), axis=1)
-        return pa.table({"shard": mail["shard"][:1], "parcel": [pack_table(table)]})
-
-    sent = texts.mapInArrow(send, MAIL).groupBy("shard")
-    return checkpoint_and_release(sent.applyInArrow(merge, "shard int, parcel binary"))
-
-
-def _tested_branches(
-    grams: DataFrame,
-    counts: DataFrame,
-    states: States,
-    shards: Shards,
-    branching: Branching,
-    least: float,
-    penalty: float,
-) -> DataFrame:
-    """Each shard of branches asks how its tokens fare in their anchors, and applies the tests."""
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            table = unpack_table(row["parcel"])
-            pairs = table[:, changes(table[TOKEN], table[ANCHOR])]
-            yield _post(shards.mail(row["shard"], PAIRS, branching.tokens(pairs), pairs[ANCHOR]))
-
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            if row["slice"] is None:
-                index = CountIndex(Counts(*COUNTS.unpack(row["parcel"])))
-                continue
-            tokens, anchors = PAIRS.unpack(row["parcel"])
-            codes = index.codes(tokens)
-            base = states.base_probabilities(index.count(codes, ROOT))
-            full = states.probabilities(index, codes, anchors, base)
-            yield _post([row | {"parcel": IN_ANCHORS.pack(index.count(codes, anchors), full)}])
-
-    def prune(mail: pa.Table) -> pa.Table:
-        # Shards of branches have the higher numbers, so the grams come after all answers.
-        *answers, own = mail.sort_by("shard")["parcel"].to_pylist()
-        table = unpack_table(own)
-        pairs = np.cumsum(changes(table[TOKEN], table[ANCHOR])) - 1
-        columns = zip(*map(IN_ANCHORS.unpack, answers or [IN_ANCHORS.pack([], [])]))
-        in_anchor, full = (np.concatenate(column)[pairs] for column in columns)
-        shares = in_anchor / states.totals[table[ANCHOR]]
-        table, n_states = retained_grams(table[:-1], table[-1], shares, full, least, penalty)
-        return pa.table(
-            {
-                "shard": mail["slice"][:1].cast(pa.int32()),
-                "parcel": [pack_table(table)],
-                "n_states": [n_states],
-                "anchors": [np.unique(table[ANCHOR].astype(np.int32))],
-            }
-        )
-
-    answers = _delivered(grams.mapInArrow(ask, MAIL), counts).mapInArrow(answer, MAIL)
-    mail = answers.unionByName(grams.withColumn("slice", F.col("shard").cast("long")), True)
-    return checkpoint_and_release(mail.groupBy("slice").applyInArrow(prune, BRANCHES))
+def _with_wave(scores: DataFrame, wave: DataFrame) -> DataFrame:
+    """Add the sums of another wave, which are the same for all rows with one text."""
+    key = ["text_hash", "n_tokens"]
+    more = wave.groupBy(*key).agg(*(F.max(name).alias(f"more_{name}") for name in SUMMED))
+    joined = Lookup(checkpoint(more), key).join(scores, spread_by="slice")
+    added = joined.withColumns({name: F.col(name) + F.col(f"more_{name}") for name in SUMMED})
+    return added.select(*scores.columns)
 
 
 def _delivered(mail: DataFrame, stored: DataFrame) -> DataFrame:
@@ -350,7 +438,7 @@ def _count(
     """Count each token of a slice under the longest context before it."""
     for number, batch in _numbered_slices(batches):
         words = tokenize(batch["text"])
-        contexts = tree.longest_states(words.hashes, np.ones(len(tree.names), bool))
+        contexts = tree.longest(words.hashes)
         vocabulary, ranks = words.ranked()
         pairs, counts = np.unique(ranks << 32 | contexts, return_counts=True)
         tokens, contexts = vocabulary[pairs >> 32], pairs.astype(np.int32)
@@ -386,77 +474,57 @@ def _evidence(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Iterator[
         )
 
 
-def _ask(
-    batches: Iterable[pa.RecordBatch], states: States, shards: Shards, branching: Branching
+def _send(
+    tree: ContextTree,
+    branching: Branching,
+    wanted: np.ndarray,
+    shards: range,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """A gram's last entry tells whether it is learned, and how many rows it lies after the last."""
     for number, batch in _numbered_slices(batches):
         words = tokenize(batch["text"])
-        anchors = found = states.tree.longest_states(words.hashes, np.ones_like(states.retained))
-        while not (retained := states.retained[found]).all():
-            found = np.where(retained, found, states.tree.parents[found])
-        rows = np.repeat(np.arange(len(batch), dtype=np.int32), words.counts())
-        vocabulary, ranks = words.ranked()
-        ordered = np.sort(ranks << 32 | np.arange(len(ranks)))
-        tokens, places = vocabulary[ordered >> 32], ordered.astype(np.uint32)
-        cover = shards.address(number % len(shards.lanes), number)
-        cover |= {"doc_ids": batch["doc_id"].to_pylist(), "sizes": words.counts()}
-        yield _post([cover, *shards.mail(number, QUESTIONS, tokens, found[places], rows[places])])
-        sender = {"lane": 0, "slice": number}
-        parcels = branching.parcels(words.hashes, anchors, rows)
-        yield _post([sender | {"shard": shard, "parcel": parcel} for shard, parcel in parcels])
+        anchors, rows = tree.longest(words.hashes), np.repeat(np.arange(len(batch)), words.counts())
+        learns = batch["learns"].to_numpy(zero_copy_only=False)
+        cover = batch.select(["doc_id", "text_hash"]).append_column("n_tokens", words.counts())
+        mail = [{"shard": shards[number % len(shards)], "cover": cover.to_pylist()}]
+        chosen = np.flatnonzero(wanted[anchors])
+        for shard, places, grams in branching.grams(words.hashes, anchors, chosen, shards):
+            marks = np.diff(rows[places], prepend=0) << 1 | learns[rows[places]]
+            table = np.vstack([grams, marks.view(np.uint64)])
+            mail.append({"shard": shard, "parcel": pack_table(table)})
+        yield _post([own | {"slice": number} for own in mail])
 
 
 def _answer(
-    batches: Iterable[pa.RecordBatch], states: States, rare: range
+    tree: ContextTree, depth: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the questions in each parcel by sums per text. A shard's counts come first."""
+    """Send back each pair's counts in its anchor's suffixes and in the root."""
     nothing = CountIndex(Counts(*(np.empty(0, name) for name in COUNTS.types)))
-    loaded: dict[int, CountIndex | BranchIndex] = {}
+    loaded: dict[int, CountIndex] = {}
     for row in _rows(batches):
-        if row["shard"] in rare:
-            table = unpack_table(row["parcel"])
-            if row["slice"] is None:
-                loaded.clear()
-                loaded[row["shard"]] = BranchIndex(table[:-2], table[-2], table[-1].view(float))
-            elif row["shard"] in loaded:
-                factors = loaded[row["shard"]].log_factors(table[:-1])
-                sums = np.bincount(table[-1].astype(np.int64), factors)
-                asking = np.flatnonzero(sums)
-                zeros = np.zeros(len(asking))
-                yield _post([row | {"parcel": ANSWERS.pack(asking, zeros, zeros, sums[asking])}])
-            continue
         if row["slice"] is None:
             loaded = {row["shard"]: CountIndex(Counts(*COUNTS.unpack(row["parcel"])))}
             continue
-        if row["parcel"] is not None:
-            index = loaded.get(row["shard"], nothing)
-            tokens, found, rows = QUESTIONS.unpack(row["parcel"])
-            codes = index.codes(tokens)
-            counts = index.count(codes, ROOT)
-            base = states.base_probabilities(counts)
-            full = states.probabilities(index, codes, found, base)
-            asking = np.flatnonzero(np.bincount(rows))
-            terms = (counts > 0, np.log10(base), np.log10(full))
-            row["parcel"] = ANSWERS.pack(asking, *(np.bincount(rows, t)[asking] for t in terms))
-        yield _post([row])
-
-
-def _add_answers(mail: pa.Table) -> pa.Table:
-    """The scores of one slice, added in the order of the shards so that they always round alike."""
-    (cover,) = mail.filter(mail["parcel"].is_null()).to_pylist()
-    sums = np.zeros((3, len(cover["sizes"])))
+        index, (tokens, anchors) = loaded.get(row["shard"], nothing), PAIRS.unpack(row["parcel"])
+        codes, counts = index.codes(tokens), np.zeros((depth + 1, len(tokens)), np.uint64)
+        counts[-1] = index.count(codes, ROOT)
+        for own, suffixes in zip(counts, tree.suffixes(anchors, depth)):
+            places = np.flatnonzero(suffixes != ROOT)
+            own[places] = index.count(codes[places], suffixes[places])
+        yield _post([{"shard": row["slice"], "slice": row["shard"], "parcel": pack_table(counts)}])
+
+
+def _add_sums(mail: pa.Table) -> pa.Table:
+    """The sums of one slice, added in the order of the shards so that they always round alike."""
+    cover = mail["cover"].combine_chunks().flatten()
+    sums = np.zeros((len(SUMMED), len(cover)))
     for parcel in mail.sort_by("shard")["parcel"].drop_null().to_pylist():
-        rows, *terms = ANSWERS.unpack(parcel)
+        rows, *terms = SUMS.unpack(parcel)
         sums[:, rows] += terms
-    return pa.table(
-        {
-            "doc_id": pa.array(cover["doc_ids"], pa.int64()),
-            "n_tokens": pa.array(cover["sizes"], pa.int64()),
-            "n_known": sums[0].astype(np.int64),
-            "base_score": sums[1],
-            "score": sums[2],
-        }
-    )
+    slices = pa.repeat(mail["slice"][0], len(cover))
+    columns = [slices, *cover.flatten(), sums[0].astype(np.int64), *sums[1:]]
+    return pa.table(columns, ["slice", *COVER.names, *SUMMED])
 
 
 def _numbered_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -39,26 +39,39 @@ class ParcelFormat:
         ]
 
 
-NUMBERS, HASHES = ParcelFormat(("<i4",)), ParcelFormat(("<u8",))
-TABLE_HEADER = "<2Q"  # rows, bytes of the small numbers
+# A value of a table is a head byte, which is compressed, and its low bytes as they are. Each range
+# of heads holds the values whose rest has some type. A value below the first range is its own head.
+KINDS = ((64, 192, np.dtype("<u1")), (192, 255, np.dtype("<u2")), (255, 256, np.dtype("<u8")))
+TABLE_HEADER = "<2Q"  # rows, bytes of the heads
 
 
 def pack_table(table: np.ndarray) -> bytes:
     """The parcel for a matrix of unsigned 64-bit values, most of which are small."""
     values = table.ravel()
-    large = values >= 2**31 - 1
-    numbers = NUMBERS.pack(np.where(large, 0, values + 1))
-    header = struct.pack(TABLE_HEADER, len(table), len(numbers))
-    return header + numbers + HASHES.pack(values[large])
+    heads, rests = values.astype(np.uint8), []
+    places = np.flatnonzero(values >= KINDS[0][0])
+    for first, stop, kind in KINDS:
+        left = values[places]
+        tops = left >> 8 * kind.itemsize
+        fits = tops < stop - first
+        heads[places] = first + tops
+        rests.append(left.compress(fits).astype(kind))
+        places = places.compress(~fits)
+    packed = zstandard.compress(heads.tobytes(), COMPRESSION_LEVEL)
+    return b"".join([struct.pack(TABLE_HEADER, len(table), len(packed)), packed, *rests])
 
 
 def unpack_table(parcel: bytes) -> np.ndarray:
     """The matrix that ``pack_table`` was given."""
     rows, size = struct.unpack_from(TABLE_HEADER, parcel)
-    content = parcel[struct.calcsize(TABLE_HEADER) :]
-    (numbers,) = NUMBERS.unpack(content[:size])
-    values = (numbers - 1).astype(np.uint64)
-    (values[numbers == 0],) = HASHES.unpack(content[size:])
+    done = struct.calcsize(TABLE_HEADER) + size
+    heads = np.frombuffer(zstandard.decompress(parcel[done - size : done]), np.uint8)
+    values = heads.astype(np.uint64)
+    for first, stop, kind in KINDS:
+        places = np.flatnonzero((heads >= first) & (heads <= stop - 1))
+        rests = np.frombuffer(parcel, kind, len(places), done)
+        values[places] = (values[places] - first) << 8 * kind.itemsize | rests
+        done += rests.nbytes
     return values.reshape(rows, -1)
 
 

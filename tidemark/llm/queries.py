@@ -88,8 +88,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_corpus(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
-    model = train_suffix_tree(documents.where(~held_out))
-    return model.score(documents).select(
+    model = train_suffix_tree(documents, learn_from=~held_out)
+    return model.score().select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -71,8 +71,8 @@ class ContextTree:
     names: np.ndarray
     parents: np.ndarray
 
-    def longest_states(self, tokens: np.ndarray, usable: np.ndarray) -> np.ndarray:
-        """For each token, the longest ``usable`` context that stands before it in its text."""
+    def longest(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token, the longest context that stands before it in its text."""
         index = pd.Index(self.names)
         states = np.full(len(tokens), ROOT)
         places, names, length = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64), 1
@@ -80,12 +80,19 @@ class ContextTree:
             oldest = tokens[places - length]
             names = mix(names, oldest)
             found = index.get_indexer(names)
-            known = (found > ROOT) & usable[found]
+            known = found > ROOT
             states[places[known]] = found[known]
             grows = known & (oldest != END)
             places, names, length = places[grows], names[grows], length + 1
         return states
 
+    def suffixes(self, contexts: np.ndarray, depth: int) -> list[np.ndarray]:
+        """The contexts, their parents, and so on, ``depth`` times in all. The root is its own."""
+        found = [contexts]
+        while len(found) < depth:
+            found.append(self.parents[found[-1]])
+        return found
+
     def with_ancestors(self, chosen: np.ndarray) -> np.ndarray:
         """Mark the chosen contexts, all their suffixes and the root."""
         marked = chosen.copy()
@@ -165,21 +172,15 @@ class States:
         """The root's distribution: counts plus one, with one more share for all unknown tokens."""
         return (counts + 1) / (self.totals[ROOT] + self.followers[ROOT] + 1)
 
-    def probabilities(
-        self, index: CountIndex, codes: np.ndarray, states: np.ndarray, base: np.ndarray
-    ) -> np.ndarray:
-        """The probability of each token in its state, with Witten-Bell smoothing.
+    def probabilities(self, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The probability of each token in its context's longest state, by Witten-Bell smoothing.
 
-        A state passes a share of its weight on to its parent, the larger the more varied its
-        followers are. What reaches the root is spread as ``base``.
+        ``counts`` has the token's in each of the ``suffixes``, and then in the root. A state passes
+        a share of its weight on to its parent, the larger the more varied its followers are.
         """
-        found, weights = np.zeros(len(codes)), np.ones(len(codes))
-        places = np.flatnonzero(states != ROOT)
-        states = states[places]
-        while len(places):
-            scale = weights[places] / (self.totals[states] + self.followers[states])
-            found[places] += scale * index.count(codes[places], states)
-            weights[places] = scale * self.followers[states]
-            states = self.tree.parents[states]
-            places, states = places[states != ROOT], states[states != ROOT]
-        return found + weights * base
+        found, depth = self.base_probabilities(counts[-1]), len(counts) - 1
+        for suffixes, own in reversed(list(zip(self.tree.suffixes(contexts, depth), counts))):
+            places = np.flatnonzero((suffixes != ROOT) & self.retained[suffixes])
+            totals, followers = self.totals[suffixes[places]], self.followers[suffixes[places]]
+            found[places] = (own[places] + followers * found[places]) / (totals + followers)
+        return found
