@@ -8,7 +8,7 @@ import pytest
 from tests.compare import only, values
 from tests.faults import stopped_before_commit
 from tests.rows import ALICE, BOB, TICK, batch, call, day, poll, series, snapshot
-from tidemark.functions.periods import DAY, HOUR, MINUTE
+from tidemark.functions.periods import DAY, EPOCH, HOUR, MINUTE
 from tidemark.schedule import SECOND
 from tidemark.sources.inputs import stream_path
 from tidemark.streaming.closes import Closes, SettledCloses, WatermarkedCloses
@@ -109,6 +109,15 @@ def test_state_shrinks_as_periods_shut(spark, folder, feed, kind):
         assert not revised and values(job.too_late.read(), "balance") == [2, 2, 3, 3, 4, 4]
 
 
+def test_snapshots_from_before_the_first_watermark_count_too(spark, folder, feed):
+    rows = [snapshot(EPOCH - 30 * DAY, 1), snapshot(EPOCH - TICK, 2), snapshot(EPOCH, 3)]
+    closes = feed(Closes(spark, folder), "balances", rows)
+    assert values(closes, "grain", "balance") == [
+        *(("day", balance) for balance in (1, 2, 3)),
+        *(("week", balance) for balance in (1, 3)),
+    ]
+
+
 @pytest.mark.parametrize("commit", [1, 2])
 def test_a_stop_while_periods_shut_shows_each_close_once(spark, folder, feed, commit):
     feed(Closes(spark, folder, delay=DAY), "balances", [snapshot(0.1, 1)])

@@ -51,7 +51,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
-    """For each node number below ``nodes``, the smallest one that two rows of ``ends`` link it to."""
+    """For each number below ``nodes``, the smallest that the two rows of ``ends`` link it to."""
     roots = np.arange(nodes)
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

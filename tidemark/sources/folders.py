@@ -59,13 +59,15 @@ class Folder:
             stream.write(text.encode())
         self._rename(draft, name)
 
-    def write_once(self, name: str, write: Callable[[str], None]) -> None:
-        """Unless it exists, make a subfolder appear whole. ``write`` fills the path it is given."""
-        if not self.exists(name):
-            # Spark's readers pass over names that begin with an underscore.
-            draft = f"_draft-{uuid4().hex}"
-            write(self.path_of(draft))
-            self._rename(draft, name)
+    def write_once(self, name: str, write: Callable[[str], None]) -> bool:
+        """Make a subfolder appear whole, and say so, unless it exists. ``write`` fills a path."""
+        if self.exists(name):
+            return False
+        # Spark's readers pass over names that begin with an underscore.
+        draft = f"_draft-{uuid4().hex}"
+        write(self.path_of(draft))
+        self._rename(draft, name)
+        return True
 
     def delete(self, name: str) -> bool:
         """Remove an entry that the caller has made, and say whether that worked."""

@@ -7,7 +7,6 @@ an earlier run is still going on, are never made up.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
 from typing import TypedDict
 from uuid import uuid4
 

@@ -31,9 +31,9 @@ CLOSE_SCHEMA = (
     "grain string, bucket timestamp, wallet string, symbol string, token_address string, "
     "balance decimal(37,18), queried_at timestamp, id bigint"
 )
-# The instant, in microseconds, up to which periods are shut.
+# The instant, in microseconds, up to which periods are shut. Spark's starts in 1970, so this too.
 WATERMARK_NOTE = "watermark"
-NO_WATERMARK = -(2**63)
+FIRST_WATERMARK = 0
 
 
 class Closes(StatefulJob):
@@ -72,7 +72,7 @@ class Closes(StatefulJob):
         return by_bucket.unionByName(rows, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        watermark = self.open.notes.get(WATERMARK_NOTE, NO_WATERMARK)
+        watermark = self.open.notes.get(WATERMARK_NOTE, FIRST_WATERMARK)
         changes = checkpoint(_open_closes_and_late_snapshots(batch, watermark))
         late, reached = changes.agg(F.count_if("late"), F.unix_micros(F.max("queried_at"))).first()
         if reached is None or includes(self.open, batch_id):
@@ -91,7 +91,7 @@ class Closes(StatefulJob):
 
     def result(self) -> DataFrame:
         # After a stop between the two commits of a move, a close is in both tables.
-        is_shut = _has_ended(self.open.notes.get(WATERMARK_NOTE, NO_WATERMARK))
+        is_shut = _has_ended(self.open.notes.get(WATERMARK_NOTE, FIRST_WATERMARK))
         return self.shut.read().where(is_shut).unionByName(self.open.read()).drop("id")
 
     def _move_ended(self, updates: DataFrame, has_ended: Column, notes: dict[str, int]) -> None:

@@ -10,6 +10,7 @@ new rows of a store can only be read batch by batch.
 """
 
 from abc import abstractmethod
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
@@ -39,6 +40,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 INBOX_POLLING = 5 * SECOND
+# The first batch to begin after a delivery may have been planned before it. The second has it, and
+# is committed when the third begins.
+BATCHES_UNTIL_SPENT = 3
 SIGN = "sign"
 
 
@@ -48,11 +52,27 @@ class Inbox:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._batches = 0
+        self._passing: deque[tuple[int, str]] = deque()
 
     def deliver(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows``, unless a delivery of that name is there."""
+        """Add ``rows`` for good, unless a delivery of that name is there."""
         self._folder.write_once(f"delivery-{name}", rows.write.parquet)
 
+    def pass_on(self, rows: DataFrame, batch_id: int) -> None:
+        """Deliver a batch of another stream, to be kept only until it is spent."""
+        if self._folder.write_once(name := f"delivery-{batch_id}", rows.write.parquet):
+            self._passing.append((self._batches + BATCHES_UNTIL_SPENT, name))
+
+    def note_batch(self) -> None:
+        """The reader begins a batch. Remove the spent deliveries that this very object wrote.
+
+        The newest stays, because its own stream may yet repeat it.
+        """
+        self._batches += 1
+        while len(self._passing) > 1 and self._passing[0][0] <= self._batches:
+            self._folder.delete(self._passing.popleft()[1])
+
     def stream(self, schema: StructType) -> DataFrame:
         """The delivered rows. A batch takes all deliveries that wait."""
         return self.spark.readStream.schema(schema).parquet(self._folder.path_of("delivery-*"))
@@ -81,8 +101,11 @@ class StatefulJob(StreamJob):
             rows = stream.rows(whole_backlog=True) if isinstance(stream, FileFeed) else stream
             return [self._start_tracking(self.prepare(rows), every)]
 
+        # Batches are counted from each start, as an earlier one may have failed without a commit.
+        self.inbox = Inbox(self.spark, f"{self.folder}/inbox")
+
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            self.inbox.deliver(str(batch_id), self.reduce(batch))
+            self.inbox.pass_on(self.reduce(batch), batch_id)
 
         # The backlog is delivered first, so that it reaches the state as one batch.
         self._follow(stream, deliver, "delivered", None).awaitTermination()
@@ -94,6 +117,10 @@ class StatefulJob(StreamJob):
         tracking = self._start_tracking(rows, min(every, INBOX_POLLING))
         return [self._follow(stream, deliver, "delivered", every), tracking]
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.inbox.note_batch()
+        super()._process(batch, batch_id)
+
     def _start_tracking(self, rows: DataFrame, every: timedelta | None) -> StreamingQuery:
         with ExitStack() as defaults:
             for name, value in STATE_SETTINGS.items():
