@@ -5,7 +5,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.compare import records, values
@@ -13,11 +13,11 @@ from tests.llm.texts import DOCUMENTS, bag, edited, odd_documents, prose, with_c
 from tidemark.llm import decontamination
 from tidemark.llm.decontamination import drop_contaminated, find_copies, flag_contaminated
 from tidemark.llm.passage_index import Matching, search_passages
-from tidemark.llm.random_walks import Walks, calibrated_walks, closest_substring
+from tidemark.llm.random_walks import Walks, calibrated_walks, closest_substrings
 from tidemark.llm.words import split_term_parts
 
 ITEMS = "item_id long, text string"
-WORDS = st.lists(st.integers(0, 3), max_size=20)
+WORDS = st.lists(st.integers(0, 3), max_size=64)
 
 
 def plain_closest(pattern, words):
@@ -54,8 +54,10 @@ def whole_copies(items, texts, matching=Matching()):
 
 
 @given(WORDS.filter(len), WORDS)
+@example([1, 2, 3, 0] * 16, [3, 0, 1, 2] * 15)
 def test_the_bit_parallel_distance_is_that_of_the_full_table(pattern, words):
-    assert closest_substring(pattern, words) == plain_closest(pattern, words)
+    (distance,), (stop,) = closest_substrings(np.array([pattern]), np.array([words]))
+    assert (distance, stop) == plain_closest(pattern, words)
 
 
 def test_a_higher_recall_or_more_edits_take_more_walks():
@@ -87,10 +89,10 @@ def test_the_target_recall_is_reached_and_nothing_else_is_reported(recall):
 def test_whole_and_partial_copies_are_found_at_every_length(corpus, frames, script):
     def written(text):
         """In the unspaced script, each word is one made-up use of a Chinese character."""
-        signs = (characters.setdefault(word, chr(0x4E00 + len(characters))) for word in text.split())
+        signs = (glyphs.setdefault(word, chr(0x4E00 + len(glyphs))) for word in text.split())
         return text if script == "spaced" else "".join(signs)
 
-    draw, characters = random.Random(0), {}
+    draw, glyphs = random.Random(0), {}
     items = [prose(n, seed=n, vocabulary=10**9) for n in (6, 14, 31, 33, 46, 64, 65, 90, 140)]
     texts, truth = [], set()
     for number in range(360):

@@ -31,8 +31,8 @@ from tidemark.llm.rows import ROW_KEY, doc_id, row_key, text, without
 from tidemark.llm.words import Words, in_slices, split_term_parts
 
 # A task indexes about this many words of items, and searches at least that many of excerpts.
-BLOCK_WORDS, MIN_LANE_WORDS = 2**21, 2**16
-CELLS_PER_WORD, MAX_SIEVE_CELLS = 16, 2**22
+BLOCK_WORDS, MIN_LANE_WORDS = 2**21, 2**13
+CELLS_PER_WORD, MAX_SIEVE_CELLS = 32, 2**22
 DOCUMENT, ITEM = ("doc_id", *ROW_KEY), ("item_id", "item_hash", "item_words")
 MATCHES = pa.schema(
     dict.fromkeys((*DOCUMENT, *ITEM, "length", "first", "distance", "stop"), pa.int64())
@@ -49,7 +49,7 @@ def find_copies(
 
     It has the ``doc_id`` and ``ROW_KEY`` of the document, the ``item_id``, and the ``length`` in
     words and the ``share`` of the item that verified passages cover. The edit ``distance`` and the
-    word number ``stop`` at which it ends are those of the longest, then closest, then first passage.
+    word ``stop`` at which it ends are those of the longest, then closest, then first passage.
 
     Every item with a word is searched for, so filter by ``length`` if short ones are mere phrases.
     Null and empty items and documents match nothing, and equal rows count once. A very long text is

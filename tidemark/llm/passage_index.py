@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from tidemark.llm.arrays import changes, mix, offsets, portions, ranges
-from tidemark.llm.random_walks import PADDING, Walks, calibrated_walks, closest_substring
+from tidemark.llm.random_walks import PADDING, Walks, calibrated_walks, closest_substrings
 from tidemark.llm.words import Words
 
 # Walks over longer sequences rarely meet again, so a longer item is embedded in equal pieces. A
@@ -58,7 +58,7 @@ class Matching:
         return max(length - 1, 1) - 2 * self.edits(length)
 
     def possible_starts(self, hits: np.ndarray, length: int) -> np.ndarray:
-        """The places where a copy of a passage can start, given the rising places of known grams."""
+        """Where a copy of a passage can start, given the rising places of known grams."""
         last_gram = max(length - 2, 0) + self.edits(length)
         earliest = np.maximum(hits[self.intact_grams(length) - 1 :] - last_gram, 0)
         latest = hits[: len(earliest)]
@@ -69,7 +69,7 @@ class Matching:
 
 
 class Match(NamedTuple):
-    """A passage that begins at word ``first`` of an ``item``, and ends at ``stop`` in a ``text``."""
+    """A passage from word ``first`` of an ``item`` on, which ends at ``stop`` in a ``text``."""
 
     text: int
     item: int
@@ -97,17 +97,19 @@ class Sieve:
     @staticmethod
     def marks(found: np.ndarray, length: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
         """The cell of each gram, and the bit that it sets there for passages of a length."""
-        return found % cells, np.uint64(1) << ((found >> 58) + length) % 64
+        return _cell_of(found, cells), np.uint64(1) << (found + length) % 64
 
     def excerpts(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per length, the starts and stops of the stretches outside of which no copy lies."""
         for lengths in filter(None, ({*self.lengths} & {1}, {*self.lengths} - {1})):
             found = grams(words.hashes, max(lengths))
-            places = np.flatnonzero(self.cells[found % len(self.cells)])
-            found = found[places]
+            cells = self.cells.take(_cell_of(found, len(self.cells)))
+            places = np.flatnonzero(cells > 0)
+            cells, turns = cells[places], found[places] % 64
+            known = cells >> turns | cells << (64 - turns) % 64
             for length in sorted(lengths):
-                cells, bits = self.marks(found, length, len(self.cells))
-                starts = self.matching.possible_starts(places[self.cells[cells] & bits > 0], length)
+                hits = places[known & np.uint64(1 << length % 64) > 0]
+                starts = self.matching.possible_starts(hits, length)
                 texts, edits = words.text_at(starts), self.matching.edits(length)
                 opens = changes(texts) | (np.diff(starts, prepend=0) > length)
                 stops = np.minimum(starts + length + edits, words.bounds[texts + 1])
@@ -164,32 +166,24 @@ class PassageTable:
     def _search_windows(self, words: Words, starts: np.ndarray) -> Iterator[tuple]:
         """Embed the windows at ``starts``, look up their keys and verify what they collide with."""
         texts = words.text_at(starts)
-        places = starts[:, None] + np.arange(self.length)
-        inside = places < words.bounds[texts + 1, None]
-        contents = np.where(inside, words.hashes.take(places, mode="clip"), PADDING)
+        contents = _cut(words, texts, starts, self.length)
         varied = _variety(contents) >= self._least_variety
         if not varied.any():
             return
-        starts, texts, contents = starts[varied], texts[varied], contents[varied]
-        owners, windows = self._collisions(self.walks.keys(contents))
-        equal = self.passages[owners, 0] == contents[windows, 0]
-        equal[equal] = (self.passages[owners[equal]] == contents[windows[equal]]).all(axis=1)
+        owners, windows = self._collisions(self.walks.keys(contents[varied]))
+        starts, texts = starts[varied][windows], texts[varied][windows]
 
         # Neighbouring windows that collide with one passage are verified as one stretch.
-        starts, texts = starts[windows], texts[windows]
-        opens = changes(owners, texts) | (np.diff(starts, prepend=0) > self.length)
-        exact = dict(zip(np.cumsum(opens)[equal] - 1, starts[equal]))
-        stretches = owners[opens], texts[opens], starts[opens], starts[np.roll(opens, -1)]
-        for number, (owner, text, low, high) in enumerate(zip(*stretches)):
-            if number in exact:
-                low, distance, stop = exact[number], 0, self.length
-            else:
-                low = max(low - self.length, words.bounds[text])
-                high = min(high + 2 * self.length, words.bounds[text + 1])
-                pattern = self.passages[owner].tolist()
-                distance, stop = closest_substring(pattern, words.hashes[low:high].tolist())
-            if distance <= self.edits:
-                yield text, owner, distance, stop + low - words.bounds[text]
+        steps = starts // self.length
+        firsts = np.flatnonzero(changes(owners, texts, steps))
+        for skip in range(0, len(firsts), WINDOWS_AT_ONCE):
+            own = firsts[skip : skip + WINDOWS_AT_ONCE]
+            begins = words.bounds[texts[own]]
+            lows = np.maximum((steps[own] - 1) * self.length, begins)
+            stretches = _cut(words, texts[own], lows, 4 * self.length)
+            distances, stops = closest_substrings(self.passages[owners[own]], stretches)
+            verified = np.column_stack([texts[own], owners[own], distances, stops + lows - begins])
+            yield from map(tuple, verified[distances <= self.edits].tolist())
 
     def _collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a passage and a window that share a key, in that order."""
@@ -203,6 +197,17 @@ class PassageTable:
         return np.divmod(np.flatnonzero(collides), len(keys))
 
 
+def _cell_of(found: np.ndarray, cells: int) -> np.ndarray:
+    return ((found >> 32) * cells >> 32).view(np.int64)
+
+
+def _cut(words: Words, texts: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One row of ``size`` words from each start on, padded where its text ends."""
+    places = starts[:, None] + np.arange(size)
+    inside = places < words.bounds[texts + 1, None]
+    return np.where(inside, words.hashes.take(places, mode="clip"), PADDING)
+
+
 def _variety(sequences: np.ndarray) -> np.ndarray:
     """The number of distinct words in each row."""
     return np.count_nonzero(np.diff(np.sort(sequences, axis=1), axis=1), axis=1) + 1

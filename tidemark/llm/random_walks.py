@@ -8,7 +8,6 @@ See Chakraborty, Goldenberg and Koucký, STOC 2016, and Zhang and Zhang, "EmbedJ
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,27 +64,25 @@ def calibrated_walks(length: int, edits: int, recall: float) -> Walks:
     return Walks(np.hstack([one.coins for one in tries]), np.hstack([one.weights for one in tries]))
 
 
-def closest_substring(pattern: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
-    """The least edit distance from ``pattern`` to any stretch of ``words``, and where that ends.
+def closest_substrings(patterns: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the least edit distance from its pattern to any stretch of its text, and its end.
 
-    Each column of the distance table is kept as two bit sets, of the rows where it rises and
-    falls. See Myers, "A fast bit-vector algorithm for approximate string matching", JACM 1999.
+    A pattern has up to 64 words. Each column of the distance table is kept as two bit sets, of the
+    rows where it rises and falls. See Myers, "A fast bit-vector algorithm for approximate string
+    matching", JACM 1999.
     """
-    rows_of: dict[int, int] = {}
-    for row, word in enumerate(pattern):
-        rows_of[word] = rows_of.get(word, 0) | 1 << row
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rises, falls, distance = all_rows, 0, len(pattern)
-    best = (distance, 0)
-    for stop, word in enumerate(words, 1):
-        equal = rows_of.get(word, 0) | falls
+    count, length = patterns.shape
+    rises, falls = np.full(count, 2**64 - 1, np.uint64), np.zeros(count, np.uint64)
+    distances, matching = np.full((texts.shape[1] + 1, count), length), np.zeros((count, 64), bool)
+    for stop, words in enumerate(texts.T, 1):
+        np.equal(patterns, words[:, None], out=matching[:, :length])
+        equal = np.packbits(matching, bitorder="little").view(np.uint64) | falls
         level = ((equal & rises) + rises) ^ rises | equal
         grows, shrinks = falls | ~(level | rises), rises & level
-        distance += bool(grows & last_row) - bool(shrinks & last_row)
-        rises = (shrinks << 1 | ~(level | grows << 1)) & all_rows
-        falls = grows << 1 & level & all_rows
-        best = min(best, (distance, stop))
-    return best
+        change = (grows >> length - 1 & 1) - (shrinks >> length - 1 & 1)
+        distances[stop] = distances[stop - 1] + change.view(np.int64)
+        rises, falls = shrinks << 1 | ~(level | grows << 1), grows << 1 & level
+    return distances.min(axis=0), distances.argmin(axis=0)
 
 
 def _draw_walks(random: np.random.Generator, length: int) -> Walks:
