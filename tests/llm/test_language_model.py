@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same, executed_plan, records, values
 from tests.llm.texts import odd_documents, prose
 from tidemark.llm import language_model
+from tidemark.llm.arrays import ranked
 from tidemark.llm.language_model import train_suffix_tree
 from tidemark.llm.parcels import pack_table, unpack_table
 
@@ -130,6 +131,12 @@ def test_a_table_comes_out_of_its_parcel_as_it_went_in(numbers):
     assert unpack_table(pack_table(table)).tolist() == table.tolist()
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**63 - 1)))
+def test_keys_of_any_size_are_ranked(keys):
+    distinct, ranks = ranked(np.array(keys, np.int64))
+    assert distinct.tolist() == sorted(set(keys)) and distinct[ranks].tolist() == keys
+
+
 def test_shards_follow_the_model_and_lanes_the_traffic(corpus, monkeypatch):
     documents = corpus([(n, prose(20_000, seed=n)) for n in range(3)] + [(3, "hot " * 30_000)])
     expected = records(train_suffix_tree(documents).score(documents))

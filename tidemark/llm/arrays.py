@@ -61,6 +61,26 @@ def stretches(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The places of some keys, none negative, in rising order.
+
+    Sorting numbers is several times faster than ordering by them, so where there is room the places
+    ride in the keys' low bits.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits >= 64:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, none negative, in rising order, and the place of each key among them."""
+    order, ranks = stable_order(keys), np.empty(len(keys), np.int64)
+    opens = changes(ordered := keys[order])
+    ranks[order] = np.cumsum(opens) - 1
+    return ordered.compress(opens), ranks
+
+
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted array, or -1 where it is missing."""
     if not len(ordered):

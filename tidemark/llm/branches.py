@@ -15,8 +15,8 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from tidemark.llm.arrays import mix, run_bounds
-from tidemark.llm.suffix_tree import END
+from tidemark.llm.arrays import mix, ranked, run_bounds, stable_order
+from tidemark.llm.words import Words
 
 ANCHOR, TOKEN, OLDER = range(3)
 NO_WORD = 0
@@ -36,31 +36,37 @@ class Branching:
     shards: int
 
     def grams(
-        self, tokens: np.ndarray, anchors: np.ndarray, places: np.ndarray, shards: range
+        self, words: Words, anchors: np.ndarray, wanted: np.ndarray, shards: range
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each of some ``shards``, those of the ``places`` that it gets, and their grams.
+        """For each of some ``shards``, its grams with a ``wanted`` anchor and their texts.
 
         A token without a rare context belongs to no branch. Its gram alone decides whether these
         shards get it, but among them it goes to any, so that a very common gram is spread.
         """
-        lengths = self.lengths[anchors[places]]
-        in_branch = self._grows(tokens, places, lengths)
-        lots = mix(anchors[places].view(np.uint64), tokens[places - (lengths + 1) * in_branch])
+        tokens, rows = words.hashes, np.repeat(np.arange(len(words.bounds) - 1), words.counts())
+        places = np.flatnonzero(wanted[anchors])
+        if len(places) < len(tokens):
+            anchors, rows = anchors[places], rows[places]
+        lengths = self.lengths[anchors]
+        # The rare part of a context runs back from here, at most to the end of the text before.
+        nearest = places - lengths - 1
+        reach = np.minimum(self.depth - lengths, nearest - words.bounds[rows] + 2)
+
+        lots = mix(anchors.view(np.uint64), tokens[np.where(reach > 0, nearest, places)])
         homes = ((lots >> 32) * self.shards >> 32).view(np.int64)
         own = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
-        homes = np.where(in_branch[own], homes[own], shards.start + own % len(shards))
-        ordered = np.sort(homes << 32 | places[own])
-        homes, places = ordered >> 32, ordered & 2**32 - 1
-
-        spelled, lengths = self._spelled(tokens), self.lengths[anchors[places]]
-        table = np.zeros((OLDER + self.depth, len(places)), np.uint64)
-        table[ANCHOR], table[TOKEN], grows = anchors[places], spelled[places], True
-        for older in table[OLDER:]:
-            grows &= self._grows(tokens, places, lengths)
-            lengths = lengths + grows
-            older[:] = spelled[places - lengths] * grows
+        homes, free = homes[own], np.flatnonzero(reach[own] == 0)
+        homes[free] = shards.start + free % len(shards)
+        order = stable_order(homes)
+        homes, own = homes[order], own[order]
+
+        spelled, nearest, reach, rows = self._spelled(tokens), nearest[own], reach[own], rows[own]
+        table = np.empty((OLDER + self.depth, len(own)), np.uint64)
+        table[ANCHOR], table[TOKEN] = anchors[own], spelled[places[own]]
+        for back, older in enumerate(table[OLDER:]):
+            np.multiply(spelled.take(nearest - back, mode="wrap"), back < reach, out=older)
         for start, stop in pairwise(run_bounds(homes)):
-            yield int(homes[start]), places[start:stop], table[:, start:stop]
+            yield int(homes[start]), table[:, start:stop], rows[start:stop]
 
     def hashes(self, spelled: np.ndarray) -> np.ndarray:
         """The hash of each spelled token."""
@@ -68,10 +74,6 @@ class Branching:
         hashes[listed] = self.words[spelled[listed] - 1]
         return hashes
 
-    def _grows(self, tokens: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Whether the contexts of these lengths have an older token."""
-        return (lengths < self.depth) & ((lengths == 0) | (tokens[places - lengths] != END))
-
     def _spelled(self, tokens: np.ndarray) -> np.ndarray:
         numbers = (self._numbers.get_indexer(tokens) + 1).view(np.uint64)
         return np.where(numbers > 0, numbers, tokens)
@@ -89,9 +91,9 @@ class Level:
     """
 
     def __init__(
-        self, places: np.ndarray, contexts: np.ndarray, pair_names: np.ndarray, learned: np.ndarray
+        self, places: np.ndarray, contexts: np.ndarray, tokens: np.ndarray, learned: np.ndarray
     ) -> None:
-        pairs, distinct = pd.factorize(pair_names)
+        distinct, pairs = ranked(contexts * (tokens.max(initial=0) + 1) + tokens)
         owners, counts = np.empty(len(distinct), np.int64), np.bincount(pairs, learned)
         owners[pairs] = contexts
         self.places, self.contexts, self.counts = places, contexts, counts[pairs]
@@ -106,13 +108,14 @@ class Level:
 class Branches:
     """The rare contexts of one shard's grams, counted over the ``learned`` ones and tested.
 
-    ``shares`` are those of each gram's token among the followers of its anchor. ``depths`` tells
-    how many of each gram's rare contexts are states.
+    ``tokens`` has a small number for each gram's token, and ``shares`` its share of the followers
+    of the anchor. ``depths`` tells how many of each gram's rare contexts are states.
     """
 
     def __init__(
         self,
         grams: np.ndarray,
+        tokens: np.ndarray,
         learned: np.ndarray,
         shares: np.ndarray,
         least: float,
@@ -122,14 +125,13 @@ class Branches:
         places, names, tests = np.arange(len(learned)), grams[ANCHOR], []
         for older in grams[OLDER:]:
             grows = np.flatnonzero(older[places] != NO_WORD)
-            names = mix(names[grows], older[places[grows]])
+            places = places[grows]
+            names = mix(names[grows], older[places])
             contexts, _ = pd.factorize(names)
-            totals = np.bincount(contexts, learned[places[grows]])
-            often = np.flatnonzero((totals >= least)[contexts])
-            places, shares, names = places[grows[often]], shares[grows[often]], names[often]
+            often = np.flatnonzero((np.bincount(contexts, learned[places]) >= least)[contexts])
+            places, shares, names = places[often], shares[grows[often]], names[often]
 
-            pair_names = mix(names, grams[TOKEN, places])
-            level = Level(places, contexts[often], pair_names, learned[places])
+            level = Level(places, contexts[often], tokens[places], learned[places])
             in_parent, shares = shares, level.counts / level.totals
             ratios = np.divide(shares, in_parent, out=np.ones(len(places)), where=learned[places])
             tests.append(level.summed(np.log(ratios)) > penalty * level.followers)

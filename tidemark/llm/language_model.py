@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
-from tidemark.llm.arrays import changes, offsets, run_bounds
+from tidemark.llm.arrays import changes, offsets, ranked, run_bounds
 from tidemark.llm.branches import ANCHOR, TOKEN, Branches, Branching
 from tidemark.llm.parcels import ParcelFormat, pack_table, unpack_table
 from tidemark.llm.rows import doc_id, text
@@ -150,10 +150,11 @@ class Delivery:
 
         codes, spelled = pd.factorize(self.grams[TOKEN])
         vocabulary, ranks = np.unique(branching.hashes(spelled), return_inverse=True)
-        self.keys = ranks[codes] << 32 | self.grams[ANCHOR].view(np.int64)
-        ordered = np.sort(self.keys)
-        self.pairs = ordered[changes(ordered)]
-        self.tokens, self.anchors = vocabulary[self.pairs >> 32], self.pairs & 2**32 - 1
+        self.token_of = ranks[codes]
+        keys = self.token_of * len(branching.lengths) + self.grams[ANCHOR].view(np.int64)
+        pairs, self.pair_of = ranked(keys)
+        words, self.anchors = np.divmod(pairs, len(branching.lengths))
+        self.tokens = vocabulary[words]
 
     def sums(self, *terms: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """Per slice, a parcel with the sums of some terms over the grams of each of its rows."""
@@ -178,15 +179,12 @@ class Visit:
         self.mail, self.states, self.delivery = mail, states, Delivery(mail, branching)
         tables = map(unpack_table, answers.sort_by("slice")["parcel"].to_pylist())
         self.counts = np.hstack([np.zeros((branching.depth + 1, 0), np.uint64), *tables])
-        self.pair_of = np.empty(len(self.delivery.keys), np.int64)
-        order = np.argsort(self.delivery.keys)
-        self.pair_of[order] = np.cumsum(changes(self.delivery.keys[order])) - 1
 
         anchors, least = self.delivery.anchors, pruning.least(states.totals[ROOT])
         in_anchor = np.where(anchors == ROOT, self.counts[-1], self.counts[0])
-        shares = (in_anchor / np.maximum(states.totals[anchors], 1))[self.pair_of]
-        grams, learned = self.delivery.grams, self.delivery.learned
-        self.branches = Branches(grams, learned, shares, least, pruning.penalty)
+        shares = (in_anchor / np.maximum(states.totals[anchors], 1))[self.delivery.pair_of]
+        counted = self.delivery.grams, self.delivery.token_of, self.delivery.learned
+        self.branches = Branches(*counted, shares, least, pruning.penalty)
 
     def found_states(self) -> pa.Table:
         """One row with the number of rare states, and the anchors that have any."""
@@ -195,10 +193,11 @@ class Visit:
 
     def scores(self) -> pa.Table:
         """The mail back to each slice: its cover if that came here, and the sums of its rows."""
-        base = np.log10(self.states.base_probabilities(self.counts[-1]))[self.pair_of]
-        common = self.states.probabilities(self.delivery.anchors, self.counts)[self.pair_of]
-        known = (self.counts[-1] > 0).astype(np.int32)[self.pair_of]
-        sums = self.delivery.sums(known, base, np.log10(self.branches.probabilities(common)))
+        got = self.delivery
+        base = np.log10(self.states.base_probabilities(self.counts[-1]))[got.pair_of]
+        common = self.states.probabilities(got.anchors, self.counts)[got.pair_of]
+        known = (self.counts[-1] > 0).astype(np.int32)[got.pair_of]
+        sums = got.sums(known, base, np.log10(self.branches.probabilities(common)))
         shard = self.mail["shard"][0].as_py()
         back = _post([{"shard": shard, "slice": number, "parcel": own} for number, own in sums])
         covers = self.mail.filter(self.mail["cover"].is_valid()).cast(MAIL_LAYOUT)
@@ -484,13 +483,12 @@ def _send(
     """A gram's last entry tells whether it is learned, and how many rows it lies after the last."""
     for number, batch in _numbered_slices(batches):
         words = tokenize(batch["text"])
-        anchors, rows = tree.longest(words.hashes), np.repeat(np.arange(len(batch)), words.counts())
         learns = batch["learns"].to_numpy(zero_copy_only=False)
         cover = batch.select(["doc_id", "text_hash"]).append_column("n_tokens", words.counts())
         mail = [{"shard": shards[number % len(shards)], "cover": cover.to_pylist()}]
-        chosen = np.flatnonzero(wanted[anchors])
-        for shard, places, grams in branching.grams(words.hashes, anchors, chosen, shards):
-            marks = np.diff(rows[places], prepend=0) << 1 | learns[rows[places]]
+        anchors = tree.longest(words.hashes)
+        for shard, grams, rows in branching.grams(words, anchors, wanted, shards):
+            marks = np.diff(rows, prepend=0) << 1 | learns[rows]
             table = np.vstack([grams, marks.view(np.uint64)])
             mail.append({"shard": shard, "parcel": pack_table(table)})
         yield _post([own | {"slice": number} for own in mail])

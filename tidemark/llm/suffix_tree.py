@@ -7,6 +7,7 @@ See Ron, Singer and Tishby, "The power of amnesia", Machine Learning 1996.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -57,10 +58,10 @@ def common_contexts(tokens: np.ndarray, depth: int, share: float) -> Iterator[pa
         common = counts >= share * len(tokens)
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
-        example, kept = example[common], common[codes]
+        example, kept = example[common], np.flatnonzero(common[codes])
         yield rows(length, longer[example], names[example], oldest[example], counts[common])
         yield sample(longer[kept], tokens[places[kept]])
-        grows = kept & (oldest != END)
+        grows = kept[oldest[kept] != END]
         places, names = places[grows], longer[grows]
 
 
@@ -73,18 +74,20 @@ class ContextTree:
 
     def longest(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the longest context that stands before it in its text."""
-        index = pd.Index(self.names)
-        states = np.full(len(tokens), ROOT)
-        places, names, length = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64), 1
-        while len(places):
-            oldest = tokens[places - length]
-            names = mix(names, oldest)
-            found = index.get_indexer(names)
-            known = found > ROOT
-            states[places[known]] = found[known]
-            grows = known & (oldest != END)
-            places, names, length = places[grows], names[grows], length + 1
-        return states
+        index, oldest, length = pd.Index(self.names), np.roll(tokens, 1), 1
+        longest = found = index.get_indexer(mix(self.names[:1], oldest)).clip(min=ROOT)
+        places = np.arange(len(tokens))
+        while len(grows := np.flatnonzero(self._extended[found] & (oldest != END))):
+            places, length = places[grows], length + 1
+            oldest, shorter = tokens[places - length], found[grows]
+            found = index.get_indexer(mix(self.names[shorter], oldest)).clip(min=ROOT)
+            longest[places] = np.maximum(found, shorter)
+        return longest
+
+    @cached_property
+    def _extended(self) -> np.ndarray:
+        """Whether each context but the root has a child."""
+        return (np.bincount(self.parents, minlength=len(self.names)) > 0) & (self.names != 0)
 
     def suffixes(self, contexts: np.ndarray, depth: int) -> list[np.ndarray]:
         """The contexts, their parents, and so on, ``depth`` times in all. The root is its own."""
