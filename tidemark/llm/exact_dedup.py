@@ -86,7 +86,7 @@ def _members(documents: DataFrame, keep: Keep, ignore_case: bool, trie_bytes: in
     )
     return (
         Lookup(checkpoint(owners), ["text_sha256"])
-        .join(rows, spread_by="doc_id", how="left")
+        .join(checkpoint(rows), spread_by="doc_id", how="left")
         .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1)))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
