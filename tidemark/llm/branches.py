@@ -68,11 +68,16 @@ class Branching:
         for start, stop in pairwise(run_bounds(homes)):
             yield int(homes[start]), table[:, start:stop], rows[start:stop]
 
-    def hashes(self, spelled: np.ndarray) -> np.ndarray:
-        """The hash of each spelled token."""
-        hashes, listed = spelled.copy(), spelled <= len(self.words)
-        hashes[listed] = self.words[spelled[listed] - 1]
-        return hashes
+    def pair_keys(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the grams' tokens, and a key for each gram's token and anchor.
+
+        It is the token's place among those times the number of common contexts, plus the anchor.
+        """
+        codes, hashes = pd.factorize(grams[TOKEN])
+        listed = hashes <= len(self.words)
+        hashes[listed] = self.words[hashes[listed] - 1]
+        vocabulary, ranks = np.unique(hashes, return_inverse=True)
+        return vocabulary, (ranks * len(self.lengths))[codes] + grams[ANCHOR].view(np.int64)
 
     def _spelled(self, tokens: np.ndarray) -> np.ndarray:
         numbers = (self._numbers.get_indexer(tokens) + 1).view(np.uint64)
@@ -83,78 +88,81 @@ class Branching:
         return pd.Index(self.words)
 
 
+@dataclass
 class Level:
-    """The contexts at one distance from their anchors, over the grams at ``places``.
+    """The contexts at one distance from their anchors, and their pairs with the tokens after them.
 
-    Each gram has its number among the ``contexts``, their ``totals`` and distinct ``followers``,
-    and the ``counts`` of its own token there. Only grams that are ``learned`` count.
+    The grams at ``places`` reach this level, each with one of its ``pairs``. A pair has one of the
+    ``contexts``, its ``counts`` among the learned grams, and the ``shorter`` pair of the level
+    before. A context has its ``totals``, its distinct ``followers``, and may be ``retained``.
     """
 
-    def __init__(
-        self, places: np.ndarray, contexts: np.ndarray, tokens: np.ndarray, learned: np.ndarray
-    ) -> None:
-        distinct, pairs = ranked(contexts * (tokens.max(initial=0) + 1) + tokens)
-        owners, counts = np.empty(len(distinct), np.int64), np.bincount(pairs, learned)
-        owners[pairs] = contexts
-        self.places, self.contexts, self.counts = places, contexts, counts[pairs]
-        self.totals = np.bincount(owners, counts)[contexts]
-        self.followers = np.bincount(owners, counts > 0)[contexts]
-
-    def summed(self, values: np.ndarray) -> np.ndarray:
-        """For each gram, the sum of some values over its context."""
-        return np.bincount(self.contexts, values)[self.contexts]
+    places: np.ndarray
+    pairs: np.ndarray
+    contexts: np.ndarray
+    counts: np.ndarray
+    shorter: np.ndarray
+    totals: np.ndarray
+    followers: np.ndarray
+    retained: np.ndarray
 
 
 class Branches:
     """The rare contexts of one shard's grams, counted over the ``learned`` ones and tested.
 
-    ``tokens`` has a small number for each gram's token, and ``shares`` its share of the followers
-    of the anchor. ``depths`` tells how many of each gram's rare contexts are states.
+    Each gram has one of the ``pairs`` of a token and an anchor, and each such pair has its share of
+    all that follows the anchor in ``shares``.
     """
 
     def __init__(
         self,
         grams: np.ndarray,
-        tokens: np.ndarray,
+        pairs: np.ndarray,
         learned: np.ndarray,
         shares: np.ndarray,
         least: float,
         penalty: float,
     ) -> None:
-        self._levels: list[Level] = []
-        places, names, tests = np.arange(len(learned)), grams[ANCHOR], []
+        self._pairs, self._levels = pairs, []
+        places, names = np.arange(len(learned)), grams[ANCHOR]
         for older in grams[OLDER:]:
             grows = np.flatnonzero(older[places] != NO_WORD)
             places = places[grows]
             names = mix(names[grows], older[places])
-            contexts, _ = pd.factorize(names)
-            often = np.flatnonzero((np.bincount(contexts, learned[places]) >= least)[contexts])
-            places, shares, names = places[often], shares[grows[often]], names[often]
-
-            level = Level(places, contexts[often], tokens[places], learned[places])
-            in_parent, shares = shares, level.counts / level.totals
-            ratios = np.divide(shares, in_parent, out=np.ones(len(places)), where=learned[places])
-            tests.append(level.summed(np.log(ratios)) > penalty * level.followers)
-            self._levels.append(level)
+            numbers, _ = pd.factorize(names)
+            totals = np.bincount(numbers, learned[places])
+            often = np.flatnonzero((totals >= least)[numbers])
+            places, names = places[often], names[often]
+
+            keys, pairs = ranked(numbers[often] * len(shares) + pairs[grows[often]])
+            contexts, shorter = np.divmod(keys, max(len(shares), 1))
+            counts = np.bincount(pairs, learned[places])
+            in_parent, shares = shares[shorter], counts / totals[contexts]
+            ratios = np.divide(shares, in_parent, out=np.ones(len(keys)), where=counts > 0)
+            gains = np.bincount(contexts, counts * np.log(ratios), len(totals))
+            followers = np.bincount(contexts, counts > 0, len(totals))
+            tested = totals, followers, gains > penalty * followers
+            self._levels.append(Level(places, pairs, contexts, counts, shorter, *tested))
 
         # The suffixes of a state are states too.
-        self.depths = np.zeros(len(learned), np.int32)
-        for depth, (level, passes) in reversed(list(enumerate(zip(self._levels, tests), start=1))):
-            retained = level.places[passes | (level.summed(self.depths[level.places]) > 0)]
-            self.depths[retained] = np.maximum(self.depths[retained], depth)
+        for level, before in pairwise(reversed(self._levels)):
+            before.retained[before.contexts[level.shorter[level.retained[level.contexts]]]] = True
 
     def count_states(self) -> int:
         """The number of retained contexts."""
-        return sum(
-            len(pd.unique(level.contexts[self.depths[level.places] > depth]))
-            for depth, level in enumerate(self._levels)
-        )
+        return sum(int(level.retained.sum()) for level in self._levels)
+
+    def in_states(self) -> np.ndarray:
+        """The places of the grams whose token follows a rare state."""
+        first = self._levels[0]
+        return first.places[first.retained[first.contexts][first.pairs]]
 
     def probabilities(self, in_anchors: np.ndarray) -> np.ndarray:
-        """Each token's probability in its longest state, given that in its longest common one."""
-        found = in_anchors.copy()
-        for depth, level in enumerate(self._levels):
-            shorter = found[level.places]
-            longer = (level.counts + level.followers * shorter) / (level.totals + level.followers)
-            found[level.places] = np.where(self.depths[level.places] > depth, longer, shorter)
+        """Each gram's probability in its longest state, given each pair's in its common one."""
+        found, own = in_anchors[self._pairs], in_anchors
+        for level in self._levels:
+            shorter, followers = own[level.shorter], level.followers[level.contexts]
+            own = (level.counts + followers * shorter) / (level.totals[level.contexts] + followers)
+            own = np.where(level.retained[level.contexts], own, shorter)
+            found[level.places] = own[level.pairs]
         return found

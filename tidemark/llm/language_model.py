@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tidemark.distributed.checkpoints import checkpoint
 from tidemark.distributed.joins import Lookup
 from tidemark.llm.arrays import changes, offsets, ranked, run_bounds
-from tidemark.llm.branches import ANCHOR, TOKEN, Branches, Branching
+from tidemark.llm.branches import ANCHOR, OLDER, Branches, Branching
 from tidemark.llm.parcels import ParcelFormat, pack_table, unpack_table
 from tidemark.llm.rows import doc_id, text
 from tidemark.llm.shuffles import checkpoint_and_release
@@ -138,35 +138,8 @@ class Shards:
         return (tokens >> 32) * shards >> 32
 
 
-class Delivery:
-    """The grams that a shard of branches got, and their distinct pairs of token and anchor."""
-
-    def __init__(self, mail: pa.Table, branching: Branching) -> None:
-        parcels = mail.filter(mail["parcel"].is_valid()).sort_by("slice")
-        tables = [unpack_table(parcel) for parcel in parcels["parcel"].to_pylist()]
-        table = np.hstack([np.zeros((branching.depth + 3, 0), np.uint64), *tables])
-        self.slices, self.bounds = parcels["slice"], offsets([own.shape[1] for own in tables])
-        self.grams, self.steps, self.learned = table[:-1], table[-1] >> 1, table[-1] & 1 > 0
-
-        codes, spelled = pd.factorize(self.grams[TOKEN])
-        vocabulary, ranks = np.unique(branching.hashes(spelled), return_inverse=True)
-        self.token_of = ranks[codes]
-        keys = self.token_of * len(branching.lengths) + self.grams[ANCHOR].view(np.int64)
-        pairs, self.pair_of = ranked(keys)
-        words, self.anchors = np.divmod(pairs, len(branching.lengths))
-        self.tokens = vocabulary[words]
-
-    def sums(self, *terms: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """Per slice, a parcel with the sums of some terms over the grams of each of its rows."""
-        for number, (start, stop) in zip(self.slices.to_pylist(), pairwise(self.bounds)):
-            rows = np.cumsum(self.steps[start:stop])
-            firsts = np.flatnonzero(changes(rows))
-            sums = (np.add.reduceat(term[start:stop], firsts) for term in terms)
-            yield number, SUMS.pack(rows[firsts], *sums)
-
-
 class Visit:
-    """One shard of branches at work, given the ``answers`` about its pairs."""
+    """One shard of branches at work on its ``mail``, given the ``answers`` about its pairs."""
 
     def __init__(
         self,
@@ -176,32 +149,36 @@ class Visit:
         branching: Branching,
         pruning: Pruning,
     ) -> None:
-        self.mail, self.states, self.delivery = mail, states, Delivery(mail, branching)
-        tables = map(unpack_table, answers.sort_by("slice")["parcel"].to_pylist())
-        self.counts = np.hstack([np.zeros((branching.depth + 1, 0), np.uint64), *tables])
-
-        anchors, least = self.delivery.anchors, pruning.least(states.totals[ROOT])
-        in_anchor = np.where(anchors == ROOT, self.counts[-1], self.counts[0])
-        shares = (in_anchor / np.maximum(states.totals[anchors], 1))[self.delivery.pair_of]
-        counted = self.delivery.grams, self.delivery.token_of, self.delivery.learned
+        self.mail, self.states = mail, states
+        self.grams, self.slices = _unpacked(mail, OLDER + branching.depth + 1)
+        self.counts, _ = _unpacked(answers, branching.depth + 1)
+        pairs, self.pair_of = ranked(branching.pair_keys(self.grams)[1])
+        self.anchors = pairs % len(branching.lengths)
+
+        in_anchor = np.where(self.anchors == ROOT, self.counts[-1], self.counts[0])
+        shares = in_anchor / np.maximum(states.totals, 1)[self.anchors]
+        counted = self.grams[:-1], self.pair_of, self.grams[-1] & 1 > 0
+        least = pruning.least(states.totals[ROOT])
         self.branches = Branches(*counted, shares, least, pruning.penalty)
 
     def found_states(self) -> pa.Table:
         """One row with the number of rare states, and the anchors that have any."""
-        anchors = pd.unique(self.delivery.grams[ANCHOR, self.branches.depths > 0]).view(np.int64)
+        anchors = pd.unique(self.grams[ANCHOR, self.branches.in_states()]).view(np.int64)
         return pa.table({"n_states": [self.branches.count_states()], "anchors": [anchors]})
 
     def scores(self) -> pa.Table:
         """The mail back to each slice: its cover if that came here, and the sums of its rows."""
-        got = self.delivery
-        base = np.log10(self.states.base_probabilities(self.counts[-1]))[got.pair_of]
-        common = self.states.probabilities(got.anchors, self.counts)[got.pair_of]
-        known = (self.counts[-1] > 0).astype(np.int32)[got.pair_of]
-        sums = got.sums(known, base, np.log10(self.branches.probabilities(common)))
-        shard = self.mail["shard"][0].as_py()
-        back = _post([{"shard": shard, "slice": number, "parcel": own} for number, own in sums])
+        base = np.log10(self.states.base_probabilities(self.counts[-1]))[self.pair_of]
+        full = self.branches.probabilities(self.states.probabilities(self.anchors, self.counts))
+        terms = (self.counts[-1] > 0)[self.pair_of].astype(np.int32), base, np.log10(full)
+        shard, back = self.mail["shard"][0].as_py(), []
+        for number, own in self.slices.items():
+            rows = np.cumsum(self.grams[-1, own] >> 1)
+            firsts = np.flatnonzero(changes(rows))
+            parcel = SUMS.pack(rows[firsts], *(np.add.reduceat(t[own], firsts) for t in terms))
+            back.append({"shard": shard, "slice": number, "parcel": parcel})
         covers = self.mail.filter(self.mail["cover"].is_valid()).cast(MAIL_LAYOUT)
-        return pa.Table.from_batches([back, *covers.to_batches()])
+        return pa.Table.from_batches([_post(back), *covers.to_batches()])
 
 
 @dataclass(frozen=True)
@@ -270,8 +247,10 @@ class SuffixTreeModel:
         states, shards, branching, pruning = self.states, self.shards, self.branching, self.pruning
 
         def ask(mail: pa.Table) -> pa.Table:
-            got = Delivery(mail, branching)
-            asked = shards.mail(mail["shard"][0].as_py(), PAIRS, got.tokens, got.anchors)
+            vocabulary, keys = branching.pair_keys(_unpacked(mail, OLDER)[0])
+            keys.sort()
+            words, after = np.divmod(keys.compress(changes(keys)), len(branching.lengths))
+            asked = shards.mail(mail["shard"][0].as_py(), PAIRS, vocabulary[words], after)
             return pa.Table.from_batches([_post(asked)])
 
         def visit(mail: pa.Table, answers: pa.Table) -> pa.Table:
@@ -506,13 +485,23 @@ def _answer(
             continue
         index, (tokens, anchors) = loaded.get(row["shard"], nothing), PAIRS.unpack(row["parcel"])
         codes, counts = index.codes(tokens), np.zeros((depth + 1, len(tokens)), np.uint64)
-        counts[-1] = index.count(codes, ROOT)
+        counts[-1] = index.count_in_root(codes)
         for own, suffixes in zip(counts, tree.suffixes(anchors, depth)):
             places = np.flatnonzero(suffixes != ROOT)
             own[places] = index.count(codes[places], suffixes[places])
         yield _post([{"shard": row["slice"], "slice": row["shard"], "parcel": pack_table(counts)}])
 
 
+def _unpacked(mail: pa.Table, rows: int) -> tuple[np.ndarray, dict[int, slice]]:
+    """The first rows of the tables in some mail, side by side, and the columns of each sender."""
+    sent = zip(mail["slice"].to_pylist(), mail["parcel"].to_pylist())
+    tables = {sender: unpack_table(parcel, rows) for sender, parcel in sent if parcel is not None}
+    senders = sorted(tables)
+    bounds = pairwise(offsets([tables[sender].shape[1] for sender in senders]))
+    joined = np.hstack([np.zeros((rows, 0), np.uint64), *map(tables.get, senders)])
+    return joined, {sender: slice(*ends) for sender, ends in zip(senders, bounds)}
+
+
 def _add_sums(mail: pa.Table) -> pa.Table:
     """The sums of one slice, added in the order of the shards so that they always round alike."""
     cover = mail["cover"].combine_chunks().flatten()

@@ -42,7 +42,7 @@ class ParcelFormat:
 # A value of a table is a head byte, which is compressed, and its low bytes as they are. Each range
 # of heads holds the values whose rest has some type. A value below the first range is its own head.
 KINDS = ((64, 192, np.dtype("<u1")), (192, 255, np.dtype("<u2")), (255, 256, np.dtype("<u8")))
-TABLE_HEADER = "<2Q"  # rows, bytes of the heads
+TABLE_HEADER = "<5I"  # rows, bytes of the heads, values of each kind
 
 
 def pack_table(table: np.ndarray) -> bytes:
@@ -58,21 +58,23 @@ def pack_table(table: np.ndarray) -> bytes:
         rests.append(left.compress(fits).astype(kind))
         places = places.compress(~fits)
     packed = zstandard.compress(heads.tobytes(), COMPRESSION_LEVEL)
-    return b"".join([struct.pack(TABLE_HEADER, len(table), len(packed)), packed, *rests])
+    header = struct.pack(TABLE_HEADER, len(table), len(packed), *map(len, rests))
+    return b"".join([header, packed, *rests])
 
 
-def unpack_table(parcel: bytes) -> np.ndarray:
-    """The matrix that ``pack_table`` was given."""
-    rows, size = struct.unpack_from(TABLE_HEADER, parcel)
+def unpack_table(parcel: bytes, first_rows: int | None = None) -> np.ndarray:
+    """The matrix that ``pack_table`` was given, or only its first rows."""
+    rows, size, *lengths = struct.unpack_from(TABLE_HEADER, parcel)
     done = struct.calcsize(TABLE_HEADER) + size
     heads = np.frombuffer(zstandard.decompress(parcel[done - size : done]), np.uint8)
-    values = heads.astype(np.uint64)
-    for first, stop, kind in KINDS:
-        places = np.flatnonzero((heads >= first) & (heads <= stop - 1))
+    heads = heads.reshape(rows, -1)[:first_rows]
+    values = heads.astype(np.uint64).ravel()
+    for (first, stop, kind), length in zip(KINDS, lengths):
+        places = np.flatnonzero(heads - np.uint8(first) < stop - first)
         rests = np.frombuffer(parcel, kind, len(places), done)
         values[places] = (values[places] - first) << 8 * kind.itemsize | rests
-        done += rests.nbytes
-    return values.reshape(rows, -1)
+        done += length * kind.itemsize
+    return values.reshape(heads.shape)
 
 
 def _planes(kind: np.dtype) -> int:

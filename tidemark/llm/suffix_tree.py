@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tidemark.llm.arrays import changes, find, mix
+from tidemark.llm.arrays import changes, find, mix, run_bounds
 from tidemark.llm.words import Words, split_words
 
 ROOT = 0
@@ -148,12 +148,18 @@ class CountIndex:
         self._vocabulary = counts.tokens[first]
         self._keys = (np.cumsum(first) - 1) << 32 | counts.contexts
         self._counts = np.append(counts.counts, 0)
+        self._in_root = np.append(counts.counts[first], 0)
 
     def codes(self, tokens: np.ndarray) -> np.ndarray:
-        """The numbers by which ``count`` knows these tokens."""
-        return find(self._vocabulary, tokens)
+        """The numbers by which ``count`` knows these tokens. Runs of one are looked up once."""
+        runs = run_bounds(tokens)
+        return np.repeat(find(self._vocabulary, tokens[runs[:-1]]), np.diff(runs))
 
-    def count(self, codes: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
+    def count_in_root(self, codes: np.ndarray) -> np.ndarray:
+        """How often each token occurs at all."""
+        return self._in_root[codes]
+
+    def count(self, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """How often each token follows its context."""
         return self._counts[find(self._keys, codes << 32 | contexts)]
 
