@@ -19,6 +19,13 @@ def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A key for each pair of a small group number and a hash or number; cheaper than ``mix``."""
+    keys = groups.view(np.uint64) * GOLDEN_GAMMA
+    keys += values
+    return keys
+
+
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts when they are laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

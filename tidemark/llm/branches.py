@@ -15,11 +15,13 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from tidemark.llm.arrays import mix, ranked, run_bounds, stable_order
+from tidemark.llm.arrays import ranked, run_bounds, within
 from tidemark.llm.words import Words
 
 ANCHOR, TOKEN, OLDER = range(3)
 NO_WORD = 0
+# Listed words are found by this many top bits of their hashes. Of rivals, the most used wins.
+SLOT_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -43,30 +45,30 @@ class Branching:
         A token without a rare context belongs to no branch. Its gram alone decides whether these
         shards get it, but among them it goes to any, so that a very common gram is spread.
         """
-        tokens, rows = words.hashes, np.repeat(np.arange(len(words.bounds) - 1), words.counts())
-        places = np.flatnonzero(wanted[anchors])
-        if len(places) < len(tokens):
-            anchors, rows = anchors[places], rows[places]
-        lengths = self.lengths[anchors]
-        # The rare part of a context runs back from here, at most to the end of the text before.
-        nearest = places - lengths - 1
-        reach = np.minimum(self.depth - lengths, nearest - words.bounds[rows] + 2)
-
-        lots = mix(anchors.view(np.uint64), tokens[np.where(reach > 0, nearest, places)])
-        homes = ((lots >> 32) * self.shards >> 32).view(np.int64)
-        own = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
-        homes, free = homes[own], np.flatnonzero(reach[own] == 0)
-        homes[free] = shards.start + free % len(shards)
-        order = stable_order(homes)
-        homes, own = homes[order], own[order]
-
-        spelled, nearest, reach, rows = self._spelled(tokens), nearest[own], reach[own], rows[own]
-        table = np.empty((OLDER + self.depth, len(own)), np.uint64)
-        table[ANCHOR], table[TOKEN] = anchors[own], spelled[places[own]]
+        tokens, lengths = words.hashes, self.lengths.astype(np.int32).take(anchors)
+        rows = np.repeat(np.arange(len(words.bounds) - 1, dtype=np.int32), words.counts())
+        # A context runs back at most to the end of the text before.
+        reach = self.depth - lengths
+        for place in range(self.depth - 1):
+            reach[words.bounds[:-1][words.counts() > place] + place] -= self.depth - 1 - place
+        nearest = np.arange(len(tokens)) - (lengths + 1) * (reach > 0)
+
+        lots = within(anchors, tokens.take(nearest))
+        first, stop = (shard * 2**64 // self.shards for shard in (shards.start, shards.stop))
+        places = np.flatnonzero((lots >= first) & (lots <= stop - 1) & wanted.take(anchors))
+        spread = np.where(reach.take(places) > 0, lots.take(places), places.view(np.uint64))
+        homes = (spread.astype(np.uint32) % len(shards)).astype(np.min_scalar_type(len(shards)))
+        order = np.argsort(homes, kind="stable")
+        homes, places = homes.take(order), places.take(order)
+
+        spelled = self._spelled(tokens)
+        table = np.empty((OLDER + self.depth, len(places)), np.uint64)
+        nearest, reach, rows = (column.take(places) for column in (nearest, reach, rows))
+        table[ANCHOR], table[TOKEN] = anchors.take(places), spelled.take(places)
         for back, older in enumerate(table[OLDER:]):
             np.multiply(spelled.take(nearest - back, mode="wrap"), back < reach, out=older)
         for start, stop in pairwise(run_bounds(homes)):
-            yield int(homes[start]), table[:, start:stop], rows[start:stop]
+            yield shards[homes[start]], table[:, start:stop], rows[start:stop]
 
     def pair_keys(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the grams' tokens, and a key for each gram's token and anchor.
@@ -80,12 +82,16 @@ class Branching:
         return vocabulary, (ranks * len(self.lengths))[codes] + grams[ANCHOR].view(np.int64)
 
     def _spelled(self, tokens: np.ndarray) -> np.ndarray:
-        numbers = (self._numbers.get_indexer(tokens) + 1).view(np.uint64)
-        return np.where(numbers > 0, numbers, tokens)
+        listed, numbers = self._listed
+        found = numbers.take((tokens >> 64 - SLOT_BITS).view(np.int64))
+        return np.where(listed.take(found) == tokens, found, tokens)
 
     @cached_property
-    def _numbers(self) -> pd.Index:
-        return pd.Index(self.words)
+    def _listed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The word of each number, and the number in each slot."""
+        numbers = np.zeros(2**SLOT_BITS, np.uint32)
+        numbers[self.words[::-1] >> 64 - SLOT_BITS] = np.arange(len(self.words), 0, -1)
+        return np.append(np.uint64(NO_WORD), self.words), numbers
 
 
 @dataclass
@@ -124,17 +130,16 @@ class Branches:
         penalty: float,
     ) -> None:
         self._pairs, self._levels = pairs, []
-        places, names = np.arange(len(learned)), grams[ANCHOR]
+        places, numbers = np.arange(len(learned)), grams[ANCHOR]
         for older in grams[OLDER:]:
             grows = np.flatnonzero(older[places] != NO_WORD)
             places = places[grows]
-            names = mix(names[grows], older[places])
-            numbers, _ = pd.factorize(names)
+            numbers, _ = pd.factorize(within(numbers[grows], older[places]))
             totals = np.bincount(numbers, learned[places])
             often = np.flatnonzero((totals >= least)[numbers])
-            places, names = places[often], names[often]
+            places, numbers = places[often], numbers[often]
 
-            keys, pairs = ranked(numbers[often] * len(shares) + pairs[grows[often]])
+            keys, pairs = ranked(numbers * len(shares) + pairs[grows[often]])
             contexts, shorter = np.divmod(keys, max(len(shares), 1))
             counts = np.bincount(pairs, learned[places])
             in_parent, shares = shares[shorter], counts / totals[contexts]

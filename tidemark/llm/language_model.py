@@ -357,7 +357,8 @@ def _common_tree(
     parents = pd.Index(names).get_indexer(np.append(0, found["parent"]))
     words = found[found["length"] == 1]
     shards = Shards.sized_for(sampled * SAMPLED_ONE_IN, total, words["oldest"], words["count"])
-    return ContextTree(names.view(np.uint64), parents), np.append(0, found["length"]), shards, total
+    tree = ContextTree(np.append(0, found["oldest"]).view(np.uint64), parents)
+    return tree, np.append(0, found["length"]), shards, total
 
 
 def _listed_words(counts: DataFrame, shards: Shards) -> np.ndarray:
@@ -382,7 +383,7 @@ def _tested(tree: ContextTree, counts: DataFrame, pruning: Pruning) -> States:
     names = ("total", "followers", "log_ratio")
     sums = evidence.groupBy("context").agg(*(F.sum(name).alias(name) for name in names))
     table = sums.toArrow().to_pandas().set_index("context")
-    table = table.reindex(range(len(tree.names)), fill_value=0)
+    table = table.reindex(range(len(tree.parents)), fill_value=0)
     totals, followers, log_ratios = (table[name].to_numpy() for name in names)
 
     sizes = np.maximum(totals, 1)

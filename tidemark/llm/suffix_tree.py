@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tidemark.llm.arrays import changes, find, mix, run_bounds
+from tidemark.llm.arrays import changes, find, mix, run_bounds, within
 from tidemark.llm.words import Words, split_words
 
 ROOT = 0
@@ -45,49 +45,54 @@ def common_contexts(tokens: np.ndarray, depth: int, share: float) -> Iterator[pa
         return pa.record_batch([column.astype(np.int64) for column in columns], CONTEXT_COLUMNS)
 
     def sample(contexts: np.ndarray, followers: np.ndarray) -> pa.RecordBatch:
-        pairs = mix(contexts, followers)
+        pairs = contexts + followers
         return rows(TRANSITION, np.unique(pairs[pairs < 2**64 // SAMPLED_ONE_IN]), 0, 0, 0)
 
     places, names = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
     yield from (rows(0, names[:1], 0, 0, len(tokens)), sample(names, tokens))
     for length in range(1, depth + 1):
         oldest = tokens[places - length]
-        longer = mix(names, oldest)
-        codes, distinct = pd.factorize(longer)
+        codes, distinct = pd.factorize(names + oldest)
         counts = np.bincount(codes)
         common = counts >= share * len(tokens)
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
         example, kept = example[common], np.flatnonzero(common[codes])
-        yield rows(length, longer[example], names[example], oldest[example], counts[common])
-        yield sample(longer[kept], tokens[places[kept]])
-        grows = kept[oldest[kept] != END]
-        places, names = places[grows], longer[grows]
+        distinct[common] = mix(names[example], oldest[example])
+        yield rows(length, distinct[common], names[example], oldest[example], counts[common])
+        places, names = places[kept], distinct[codes[kept]]
+        yield sample(names, tokens[places])
+        grows = oldest[kept] != END
+        places, names = places[grows], names[grows]
 
 
 @dataclass(frozen=True)
 class ContextTree:
-    """Numbered contexts with their hashed ``names``. Parents come before their children."""
+    """Numbered contexts, each its ``oldest`` token and its parent. Parents come first."""
 
-    names: np.ndarray
+    oldest: np.ndarray
     parents: np.ndarray
 
     def longest(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the longest context that stands before it in its text."""
-        index, oldest, length = pd.Index(self.names), np.roll(tokens, 1), 1
-        longest = found = index.get_indexer(mix(self.names[:1], oldest)).clip(min=ROOT)
-        places = np.arange(len(tokens))
-        while len(grows := np.flatnonzero(self._extended[found] & (oldest != END))):
-            places, length = places[grows], length + 1
-            oldest, shorter = tokens[places - length], found[grows]
-            found = index.get_indexer(mix(self.names[shorter], oldest)).clip(min=ROOT)
+        places, length = np.arange(len(tokens)), 1
+        longest = found = self._children.get_indexer(np.roll(tokens, 1)) + 1
+        while len(grows := np.flatnonzero(self._extended[found])):
+            places, shorter, length = places[grows], found[grows], length + 1
+            found = self._children.get_indexer(within(shorter, tokens[places - length])) + 1
             longest[places] = np.maximum(found, shorter)
         return longest
 
+    @cached_property
+    def _children(self) -> pd.Index:
+        return pd.Index(within(self.parents, self.oldest)[1:])
+
     @cached_property
     def _extended(self) -> np.ndarray:
-        """Whether each context but the root has a child."""
-        return (np.bincount(self.parents, minlength=len(self.names)) > 0) & (self.names != 0)
+        """Whether each context but the root has a child. One that begins a text never has."""
+        extended = np.bincount(self.parents, minlength=len(self.parents)) > 0
+        extended[ROOT] = False
+        return extended
 
     def suffixes(self, contexts: np.ndarray, depth: int) -> list[np.ndarray]:
         """The contexts, their parents, and so on, ``depth`` times in all. The root is its own."""
