@@ -37,6 +37,7 @@ def plain_neighbours(rows, k):
 
 def searched(frames, rows, k, **indexing):
     embeddings = with_clashing_columns(frames.of(VECTORS, rows)).repartition(3)
+    embeddings = embeddings.withColumn("shard", embeddings.lot)
     asked = embeddings.where("vec_id % 20 = 0")
     return nearest_neighbours(embeddings, asked, k, Indexing(**indexing))
 

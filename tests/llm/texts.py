@@ -41,7 +41,6 @@ CLASHING_NAMES = (
     "A",
     "planes",
     "cluster",
-    "shard",
     "score",
     "_salt",
     "odd.name",
