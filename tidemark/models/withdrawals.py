@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,9 +83,14 @@ def fit_risk(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def score_risk(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Replace the features of ``weekly_examples`` by the ``risk`` of a fall, from 0 to 1."""
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(_as_vectors(examples)).select(*examples.drop("features").columns, risk)
+    """Replace the features of ``weekly_examples`` by the ``risk`` of a fall, from 0 to 1.
+
+    Only the coefficients go to the tasks. A newly fitted model holds its session, which Spark 4.1
+    cannot serialise once that has observed a write.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(F.col("features")[place] * weight for place, weight in weights)
+    return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
 def area_under_roc(scores: DataFrame) -> float | None:
