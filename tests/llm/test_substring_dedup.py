@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 
 from tests.compare import executed_plan, records
 from tests.llm.texts import bag, edited, odd_documents, prose
+from tidemark.llm import substring_dedup
 from tidemark.llm.arrays import mix
-from tidemark.llm.recompression import anchor_windows
+from tidemark.llm.recompression import AnchoredWindows, anchor_windows
 from tidemark.llm.substring_dedup import remove_repeats
 
 RUNS = st.lists(st.tuples(st.integers(0, 3), st.sampled_from([1, 1, 1, 2, 9])), max_size=60)
@@ -49,6 +50,43 @@ def test_anchors_are_few_and_rarely_shared_by_chance():
     assert len(set(names)) > 0.99 * len(set(places))
 
 
+@given(RUNS, RUNS, st.sampled_from([1, 2, 5, 12, 35]), st.sampled_from([2, 50, 1000]))
+def test_grown_symbols_are_equal_just_where_their_words_are(passage, between, window, gap):
+    words = mix(np.array(spelled([*passage, *between, *passage]), np.uint64), np.uint64(1))
+    starts = np.arange(max(len(words) - window + 1, 0))
+    if len(starts := starts[starts // gap % 2 == 0]):
+        windows, each = AnchoredWindows(words, starts, window), np.arange(len(starts))
+        for first, last in (windows.spans(), (each, each)):
+            texts = [words[a : b + window].tobytes() for a, b in zip(starts[first], starts[last])]
+            symbols = windows.grown(first, last).tolist()
+            assert len(set(texts)) == len(set(symbols)) == len(set(zip(texts, symbols)))
+
+
+@pytest.mark.parametrize("window", [35, 8, 1])
+def test_repeats_that_end_inside_longer_ones_are_cut_at_the_exact_word(corpus, window):
+    source, random = prose(3000, seed=5).split(), np.random.default_rng(window)
+    cuts = zip(random.integers(0, 2900, 60), random.integers(max(window - 2, 1), window + 20, 60))
+    excerpts = (f"a{n} {' '.join(source[a : a + size])} b{n}" for n, (a, size) in enumerate(cuts))
+    rows = list(enumerate([" ".join(source), " ".join(source[:1500]), *excerpts]))
+    found = remove_repeats(corpus(rows), window).drop("removed")
+    assert bag(found) == Counter(plain_removal(rows, window))
+
+
+def test_only_the_ends_of_a_long_repeat_are_grown_window_by_window(corpus, monkeypatch):
+    differing, disputes = substring_dedup._differing, []
+
+    def noting(spans):
+        disputes.append(differing(spans))
+        return disputes[0]
+
+    monkeypatch.setattr(substring_dedup, "_differing", noting)
+    shared = prose(5000, seed=1)
+    rows = [(n, f"{prose(50, seed=10 + n)} {shared} {prose(50, seed=30 + n)}") for n in range(5)]
+    assert {row.n_removed for row in remove_repeats(corpus(rows)).collect()} <= {5000, 5001, 5002}
+    for row in disputes[0].collect():
+        assert sum(span.stop - span.start for span in row.spans) <= 4 * 35
+
+
 @pytest.mark.parametrize("window", [35, 3])
 def test_removal_matches_a_brute_force_count(corpus, no_broadcast, window):
     shared, just_short, just_long = prose(90, seed=1), prose(34, seed=2), prose(35, seed=3)

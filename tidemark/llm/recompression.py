@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tidemark.llm.arrays import changes, mix, run_bounds
+from tidemark.llm.arrays import changes, covered, mix, run_bounds
 
 # A round joins a quarter of all adjacent symbols, so it makes symbols this much longer.
 GROWTH = 4 / 3
@@ -92,6 +92,36 @@ def anchor_windows(
     return names, places
 
 
+class AnchoredWindows:
+    """Some windows, by rising start, with their ``anchors``. Only their words are compressed."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, window: int) -> None:
+        inside = covered(starts, starts + window, len(words))
+        self.words, self.starts, self.window = words[inside], inside.cumsum()[starts] - 1, window
+        self.anchors, self.places = anchor_windows(self.words, self.starts, window)
+
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last of each run of consecutive windows around one anchor."""
+        runs = run_bounds(self.anchors, self.places, self.starts - np.arange(len(self.starts)))
+        return runs[:-1], runs[1:] - 1
+
+    def grown(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The symbol for the words of the windows ``first`` to ``last``, which share an anchor.
+
+        The anchor is paired with one neighbour after the other, to the right and then to the left.
+        """
+        names, places = self.anchors[first], self.places[first]
+        rightwards = 1, places, self.starts[last] + self.window - places
+        leftwards = -1, places - 1, places - self.starts[first]
+        for step, nearest, reach in (rightwards, leftwards):
+            growing = np.arange(len(names))
+            for distance in range(reach.max()):
+                growing = growing[reach[growing] > distance]
+                pair = names[growing], self.words[nearest[growing] + step * distance]
+                names[growing] = mix(*pair[::step])
+        return names
+
+
 def _longest_symbols(
     words: np.ndarray, level: Level, first: np.ndarray, last: np.ndarray, margin: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,16 @@
 """Removing long passages that occur more than once in a corpus.
 
-Recompression gives every window of words an anchor, a high-level symbol that all copies of the
-window share. Only about a tenth as many anchors as words are shuffled. Windows whose anchor is
-found nowhere else are cleared at once; the others are verified by a 96-bit digest of their bytes.
+Three Spark rounds count ever longer symbols, each over what the one before left open:
 
-Both steps ask only which keys occur exactly once. An aggregate answers that, with the place of the
-single occurrence, so the copies of a very common passage are never joined or brought together.
+1. Recompression gives every window of words an *anchor*, a high-level symbol that all copies of the
+   window share. An anchor that is found nowhere else clears its windows, about ten at a time.
+2. A shared anchor grows into the symbol of its *span*, all the words that its windows cover. A span
+   that is shared verifies these windows as repeats, which settles the inside of every long repeat.
+3. Where the spans of an anchor differ, a repeat may end. One copy of each is grown again, window by
+   window, to find the exact word.
+
+Each round asks only which symbols occur once. An aggregate answers that, with the place of one
+occurrence, so the copies of a very common passage are never joined or brought together.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,18 +19,18 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
-from tidemark.llm.arrays import covered, offsets, ranges, run_bounds, stretches
-from tidemark.llm.recompression import anchor_windows
+from tidemark.llm.arrays import covered, ranges, stretches
+from tidemark.llm.recompression import AnchoredWindows
 from tidemark.llm.rows import addressed
-from tidemark.llm.words import as_bytes, in_slices, split_words
+from tidemark.llm.words import Words, as_bytes, in_slices, split_words
 
-ANCHORS = "address long, anchor long, start int, stop int"
-DIGESTS = "address long, high long, low int, start int"
+# ``start`` and ``stop`` are the half-open range of a document's windows that a symbol stands for.
+ANCHORS = "address long, start int, stop int, anchor long"
+GROWN = f"{ANCHORS}, symbol long"
 RESULT = (
     "doc_id long, n_words long, n_removed long, kept_text string, "
     "removed array<struct<start: int, stop: int>>"
@@ -38,7 +43,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
 
     Words are the stretches between ASCII white space, compared as they are. Every occurrence
     goes, whether the other is in another document, in a repeated row or in the same text, and
-    windows are judged on the input alone.
+    windows are judged on the input alone. Two passages count as equal if both their anchors and the
+    symbols grown from them have the same 64-bit names.
 
     The result has one row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text``
     (the other words, joined by one space) and ``removed``, the half-open ranges of removed word
@@ -52,17 +58,37 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     anchors = texts.drop("doc_id").mapInArrow(partial(_anchors, window=window), ANCHORS)
     cleared = checkpoint(_per_document(_occurring_once(anchors, ["anchor"])))
 
-    # Both joins read the same shuffle of the texts.
+    # All three joins read the same shuffle of the texts.
     suspects = texts.join(cleared, "address", "left")
-    digests = suspects.mapInArrow(partial(_digests, window=window), DIGESTS)
-    verified = _occurring_once(digests, ["high", "low"]).withColumn("stop", F.col("start") + 1)
+    spans = suspects.mapInArrow(partial(_span_symbols, window=window), GROWN)
+    disputed = texts.join(_differing(spans), "address")
+    ends = disputed.mapInArrow(partial(_end_symbols, window=window), GROWN)
+    beyond_ends = _occurring_once(ends, ["anchor", "symbol"]).where("start < stop")
     listed = cleared.select("address", F.inline(F.arrays_zip("starts", "stops")))
-    unique = _per_document(verified.union(listed))
+    unique = _per_document(beyond_ends.union(listed))
     return texts.join(unique, "address", "left").mapInArrow(
         partial(_cut, window=window), RESULT
     )
 
 
+def _differing(spans: DataFrame) -> DataFrame:
+    """Per document, the first copies of the ``spans`` whose anchor also has a different one."""
+    distinct = spans.groupBy("anchor", "symbol").agg(
+        F.min(F.struct("address", "start", "stop")).alias("first"),
+        (F.count("*") > 1).alias("shared"),
+    )
+    firsts = distinct.select("anchor", "first.*", "shared")
+    # An anchor's only span is listed a second time, and so cancels out without a join.
+    listed = firsts.drop("anchor").union(_occurring_once(firsts, ["anchor"]))
+    return (
+        listed.groupBy(*listed.columns)
+        .count()
+        .where("count = 1")
+        .groupBy("address")
+        .agg(F.collect_list(F.struct("start", "stop", "shared")).alias("spans"))
+    )
+
+
 def _occurring_once(occurrences: DataFrame, key: Sequence[str]) -> DataFrame:
     """The other columns of the rows whose ``key`` no other row has."""
     place = [name for name in occurrences.columns if name not in key]
@@ -85,44 +111,68 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     """One row for each occurrence of an anchor, with the range of windows that chose it."""
     for batch in in_slices(batches):
         words = split_words(batch["text"])
-        starts = ranges(words.bounds[:-1], np.maximum(words.counts() - window + 1, 0))
-        if not len(starts):
-            continue
-        names, places = anchor_windows(words.hashes, starts, window)
-        runs = run_bounds(names, places)
-        rows = words.text_at(starts[runs[:-1]])
-        first = starts[runs[:-1]] - words.bounds[rows]
-        yield pa.record_batch(
-            {
-                "address": batch["address"].take(rows),
-                "anchor": names[runs[:-1]].view(np.int64),
-                "start": first.astype(np.int32),
-                "stop": (first + np.diff(runs)).astype(np.int32),
-            }
-        )
+        if len(starts := _window_starts(words, window)):
+            windows = AnchoredWindows(words.hashes, starts, window)
+            first, last = windows.spans()
+            places = _places(batch, words, starts[first], last - first + 1)
+            yield pa.record_batch(places | {"anchor": windows.anchors[first].view(np.int64)})
 
 
-def _digests(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """One row for each window that its anchor did not clear."""
+def _span_symbols(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """One row for each occurrence of a shared anchor, with the symbol of its span."""
     for batch in in_slices(batches):
-        digests, starts = [], []
-        for words, suspects in _unlisted_windows(batch, window):
-            starts.append(suspects)
-            if len(suspects):
-                joined = b" ".join(words)
-                edges = offsets(np.fromiter(map(len, words), np.int64) + 1)
-                spans = zip(edges[suspects].tolist(), (edges[suspects + window] - 1).tolist())
-                digests.append(b"".join(xxhash.xxh3_128_digest(joined[a:b]) for a, b in spans))
-        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        rows = np.repeat(np.arange(len(batch)), [len(found) for found in starts])
-        yield pa.record_batch(
-            {
-                "address": batch["address"].take(rows),
-                "high": high,
-                "low": low.astype(np.int32),
-                "start": np.concatenate(starts).astype(np.int32),
-            }
-        )
+        words = split_words(batch["text"])
+        before = _words_before(batch["starts"], words)
+        bounds = (before + batch[name].flatten().to_numpy() for name in ("starts", "stops"))
+        cleared, starts = covered(*bounds, len(words.hashes)), _window_starts(words, window)
+        if len(starts := starts[~cleared[starts]]):
+            windows = AnchoredWindows(words.hashes, starts, window)
+            first, last = windows.spans()
+            places = _places(batch, words, starts[first], last - first + 1)
+            yield pa.record_batch(places | _symbols(windows, first, last))
+
+
+def _end_symbols(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """One row for each window of the listed ``spans``.
+
+    Those of a shared span are known repeats. They are there to be met, and have an empty range.
+    """
+    for batch in in_slices(batches):
+        words = split_words(batch["text"])
+        before = _words_before(batch["spans"], words)
+        first, stop, shared = (part.to_numpy(False) for part in batch["spans"].flatten().flatten())
+        starts = np.sort(ranges(before + first, stop - first))
+        known = covered((before + first)[shared], (before + stop)[shared], len(words.hashes))
+        windows, each = AnchoredWindows(words.hashes, starts, window), np.arange(len(starts))
+        places = _places(batch, words, starts, np.where(known[starts], 0, 1))
+        yield pa.record_batch(places | _symbols(windows, each, each))
+
+
+def _window_starts(words: Words, window: int) -> np.ndarray:
+    return ranges(words.bounds[:-1], np.maximum(words.counts() - window + 1, 0))
+
+
+def _words_before(lists: pa.Array, words: Words) -> np.ndarray:
+    """For each element of one list per text, the number of words in the texts before its own."""
+    return np.repeat(words.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray, sizes: np.ndarray) -> dict:
+    """Ranges of windows in a slice, as ranges in their own documents."""
+    rows = words.text_at(starts)
+    first = starts - words.bounds[rows]
+    return {
+        "address": batch["address"].take(rows),
+        "start": first.astype(np.int32),
+        "stop": (first + sizes).astype(np.int32),
+    }
+
+
+def _symbols(windows: AnchoredWindows, first: np.ndarray, last: np.ndarray) -> dict:
+    return {
+        "anchor": windows.anchors[first].view(np.int64),
+        "symbol": windows.grown(first, last).view(np.int64),
+    }
 
 
 def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
