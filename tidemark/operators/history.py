@@ -30,8 +30,8 @@ def filter_balances(
 ) -> DataFrame:
     """Apply the filters that are given and not empty.
 
-    Addresses may come in any case; the symbol must match exactly. On an indexed store, both
-    addresses skip the data of others.
+    Addresses may come in any case; the symbol must match exactly. On a store, both addresses skip
+    the data of others.
     """
     if wallet:
         snapshots = snapshots.where(is_wallet(snapshots, wallet))

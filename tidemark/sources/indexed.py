@@ -116,8 +116,14 @@ def is_wallet(snapshots: DataFrame, wallet: str) -> Column:
 
 def is_token(snapshots: DataFrame, token_address: str) -> Column:
     """Whether a snapshot is of a token, in any case."""
-    stored = F.col(TOKEN_KEY) if TOKEN_KEY in snapshots.columns else F.lower("token_address")
-    return stored == F.lower(F.lit(token_address))
+    key, stored = F.lower(F.lit(token_address)), F.col(TOKEN_KEY)
+    matches = F.lower("token_address") == key
+    if TOKEN_KEY not in snapshots.columns:
+        return matches
+    if WALLET_KEY in snapshots.columns:
+        return stored == key
+    # A dated store may still have files that were written without the key.
+    return matches & ((stored == key) | stored.isNull())
 
 
 def _shard_of(wallet_key: Column, shards: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.sources.indexed import IndexedStore
+from tidemark.sources.indexed import TOKEN_KEY, IndexedStore
 from tidemark.sources.schemas import INPUT_TABLES
 from tidemark.sources.tables import KeyedTable, Table
 
@@ -80,7 +80,8 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     ``path`` is plain Parquet, or a table that this library wrote, such as a balance store.
     """
-    for written in (_table_at(spark, path, name), IndexedStore(spark, path)):
+    keys = f", {TOKEN_KEY} string" if name == "balances" else ""
+    for written in (_table_at(spark, path, name, keys), IndexedStore(spark, path)):
         if written.exists:
             return written.scan()
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
@@ -102,7 +103,7 @@ def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int
     return FileFeed(spark, path, read_path(spark, path, name).schema, files_per_batch)
 
 
-def _table_at(spark: SparkSession, path: str, name: str) -> Table:
+def _table_at(spark: SparkSession, path: str, name: str, more_columns: str = "") -> Table:
     if name in KEYED_BY:
         return KeyedTable(spark, path, INPUT_TABLES[name], KEYED_BY[name])
-    return Table(spark, path, INPUT_TABLES[name], DATED_BY.get(name))
+    return Table(spark, path, INPUT_TABLES[name] + more_columns, DATED_BY.get(name))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import day_bucket, week_bucket
 from tidemark.sources import schemas
-from tidemark.sources.tables import NumberedTable
+from tidemark.sources.indexed import TOKEN_KEY, Granularity
+from tidemark.sources.tables import DATE, NumberedTable
 from tidemark.sources.versions import Clock
 
 SQL_NAME = "token_balances"
@@ -19,10 +20,21 @@ LAYOUT = (
     f"{schemas.BALANCES}, day_bucket timestamp, week_bucket timestamp, "
     "source string, source_id bigint, ordinal int, run_at timestamp"
 )
+# Full scans profit from a dictionary of wallets, so it stays on. It also rules out a row group for
+# a wallet that is not in it; where there are too many wallets for one, a Bloom filter does.
+WRITER_OPTIONS = {
+    "parquet.page.row.count.limit": Granularity.page,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.enabled#wallet": True,
+}
 
 
 class BalanceStore(NumberedTable):
-    """Snapshots. Each write fills in their day and week buckets and fails as a whole on a null."""
+    """Snapshots. Each write fills in their day and week buckets and fails as a whole on a null.
+
+    The files also hold each token in lower case, so that a read of one wallet and token skips the
+    pages of other wallets and of the wallet's other tokens.
+    """
 
     # Reports let the highest id win a tie, so it goes to the later batch and place in the batch.
     tied_by = ("wallet", "queried_at")
@@ -41,6 +53,10 @@ class BalanceStore(NumberedTable):
         no_origin = {name: F.lit(None) for name in ORIGIN if name not in rows.columns}
         return super()._conform(with_buckets(checked).withColumns(no_origin))
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        keyed = rows.withColumn(TOKEN_KEY, F.lower("token_address"))
+        keyed.write.options(**WRITER_OPTIONS).parquet(path, partitionBy=DATE)
+
 
 def offer_to_sql(snapshots: DataFrame, name: str = SQL_NAME) -> DataFrame:
     """Make snapshots, with their buckets, a temporary view for ``spark.sql``. Return the view."""

@@ -219,11 +219,14 @@ class Table:
         if figures := self._figures(new_from):
             rows = rows.observe(observed, *figures)
         with timestamps_with_statistics(rows.sparkSession):
-            rows.write.parquet(f"{self.path}/{write}", partitionBy=DATE if self.dated_by else None)
+            self._write(rows, f"{self.path}/{write}")
         written = self.versions.partitions_of(write) if self.dated_by else [write]
         measured = observed.get if figures else {}
         self.versions.commit(written, replaced, {**measured, **notes}, new_from)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, partitionBy=DATE if self.dated_by else None)
+
     def _figures(self, new_from: int | None) -> list[Column]:
         return [] if new_from is None else [F.count("*").alias(ADDED)]
 
@@ -327,11 +330,8 @@ class KeyedTable(Table):
         """The current rows of the keys that occur in ``wanted``."""
         if not self.versions.folders:
             return self.read()
-        keys, stored = wanted.select(*self.keys).distinct(), self._load(self.versions.folders)
-        (firsts,) = keys.select(self.keys[0]).distinct().limit(PUSHED_KEYS + 1).toArrow().columns
-        if len(firsts) <= PUSHED_KEYS:
-            stored = stored.where(F.col(self.keys[0]).isin(firsts.to_pylist()))
-        return self._newest(Lookup(keys, self.keys).join(stored, WRITE, "left_semi"))
+        keys = wanted.select(*self.keys).distinct()
+        return self._newest(Lookup(keys, self.keys).join(self._scan_for(keys), WRITE, "left_semi"))
 
     def put(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the only rows of their keys."""
@@ -350,6 +350,13 @@ class KeyedTable(Table):
         """Reduce ``rows`` together with the stored rows of their keys, using ``combine``."""
         self.put(combine(self.rows_of(rows).unionByName(self._conform(rows))), **notes)
 
+    def _scan_for(self, keys: DataFrame) -> DataFrame:
+        stored = self._load(self.versions.folders)
+        (firsts,) = keys.select(self.keys[0]).distinct().limit(PUSHED_KEYS + 1).toArrow().columns
+        if len(firsts) > PUSHED_KEYS:
+            return stored
+        return stored.where(F.col(self.keys[0]).isin(firsts.to_pylist()))
+
     def _newest(self, stored: DataFrame) -> DataFrame:
         writes = F.lit([_write_of(folder) for folder in self.versions.folders])
         by_age = Window.partitionBy(*self.keys).orderBy(-F.array_position(writes, F.col(WRITE)))
