@@ -4,9 +4,11 @@ Each row remembers the precedence of the snapshot behind it. Applying a batch is
 so neither order nor repetition matters and the history is never read again.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.newest import hashed
@@ -19,10 +21,13 @@ from tidemark.operators.batches import (
     winners,
 )
 from tidemark.operators.closes import BY_SYMBOL
-from tidemark.sources.tables import KeyedTable, Table
+from tidemark.sources.tables import Dates, KeyedTable, Table
 
 # If the last merge over a row changed it: that table version, and the balance it replaced.
 CHANGE_SCHEMA = "changed_in bigint, old_balance decimal(37,18)"
+# The partition column of the current balances, and the note that says how many values it has.
+SHARD, SHARDS = "shard", "shards"
+WALLETS_PER_SHARD = 25_000
 
 
 class WinnerTable(Table):
@@ -30,10 +35,11 @@ class WinnerTable(Table):
 
     keys: Sequence[str]
 
-    def build(self, snapshots: DataFrame) -> None:
+    def build(self, snapshots: DataFrame, **notes: Any) -> None:
         """Fill the table from the stored history."""
         rows = winners(self._with_keys(stored_snapshots(snapshots)), self.keys)
-        self.replace(rows.withColumns({"changed_in": F.lit(None), "old_balance": F.lit(None)}))
+        unchanged = {"changed_in": F.lit(None), "old_balance": F.lit(None)}
+        self.replace(rows.withColumns(unchanged), **notes)
 
     def apply(self, batches: DataFrame) -> DataFrame:
         """Merge insert batches. Return the table's rows with their ``old_balance`` and ``action``.
@@ -75,12 +81,46 @@ class WinnerTable(Table):
 
 
 class CurrentBalances(WinnerTable, KeyedTable):
-    """The current balance per wallet and symbol. Only the series in a batch are written again."""
+    """The current balance per wallet and symbol. Only the series in a batch are written again.
+
+    ``build`` partitions the table by a hash of the wallet, and a batch then opens only the shards
+    of its own wallets. A table that was started otherwise has no shards.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"wallet string, symbol string, {WINNER_SCHEMA}, {CHANGE_SCHEMA}"
         super().__init__(spark, path, schema, BY_SYMBOL)
 
+    def build(self, snapshots: DataFrame, shards: int | None = None, **notes: Any) -> None:
+        """Fill the table from the history, by default with a shard per ``WALLETS_PER_SHARD``."""
+        if shards is None:
+            (wallets,) = snapshots.agg(F.approx_count_distinct("wallet")).first()
+            shards = max(math.ceil(wallets / WALLETS_PER_SHARD), 1)
+        if shards < 1:
+            raise ValueError(f"shards must be at least 1, not {shards}")
+        super().build(snapshots, **notes, **{SHARDS: shards})
+
+    def scan(self, dates: Dates = None) -> DataFrame:
+        return super().scan(dates).drop(SHARD)
+
+    def _scan_for(self, keys: DataFrame) -> DataFrame:
+        stored = super()._scan_for(keys)
+        if SHARD not in stored.columns:
+            return stored
+        touched = keys.select(_shard(self.notes[SHARDS])).distinct().collect()
+        return stored.where(F.col(SHARD).isin([shard for (shard,) in touched]))
+
+    def _commit(
+        self, rows: DataFrame, replaced: list[str], notes: Mapping[str, Any], new_from: int | None
+    ) -> None:
+        if shards := notes.get(SHARDS, self.notes.get(SHARDS)):
+            sharded = rows.withColumn(SHARD, _shard(shards)).hint("rebalance", SHARD)
+            rows = sharded.sortWithinPartitions(SHARD, *self.keys)
+        super()._commit(rows, replaced, notes, new_from)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, partitionBy=SHARD if SHARD in rows.columns else None)
+
 
 class DailyCloses(WinnerTable):
     """The close per wallet, symbol and UTC day. Days without incoming snapshots stay untouched."""
@@ -93,3 +133,7 @@ class DailyCloses(WinnerTable):
 
     def _with_keys(self, snapshots: DataFrame) -> DataFrame:
         return snapshots.withColumn("day", day_bucket(F.col("queried_at")))
+
+
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("wallet"), F.lit(shards)).cast("int")
