@@ -73,9 +73,10 @@ def test_each_request_gets_the_start_of_its_answer(frames, many_partitions, no_b
     ]
 
 
-def test_a_page_that_everyone_asks_for_is_split_over_tasks(spark, configure):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+def test_a_page_that_everyone_asks_for_is_split_over_tasks(spark, configure, many_partitions):
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
     questions = Questions(spark.range(5000).withColumn("key", F.lit("hot")), "id", ["key"])
     matches = questions.distinct.select("question", F.lit("answer").alias("text"))
-    assert "SortMergeJoin(skew=true)" in executed_plan(questions.answer(matches, ["text"]))
+    answers = questions.answer(matches, ["text"]).withColumn("task", F.spark_partition_id())
+    loads = values(answers.groupBy("task").count(), "count")
+    assert sum(loads) == 5000 and max(loads) < 5000 / 3

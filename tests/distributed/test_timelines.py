@@ -7,7 +7,7 @@ from tests.compare import assert_same, records, values
 from tests.rows import snapshot
 from tidemark.distributed.timelines import BORROWED, over_timelines
 from tidemark.models.anomalies import snapshot_anomaly_scores
-from tidemark.operators.intervals import balance_intervals
+from tidemark.operators.intervals import balance_intervals, time_weighted_balances
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,15 @@ def test_a_busy_series_is_split_and_still_sees_its_neighbours(snapshots, busy_se
     assert max(map(tasks.count, tasks)) < 600 / 3
 
 
-@pytest.mark.parametrize("operator", [balance_intervals, snapshot_anomaly_scores])
+def test_copies_of_one_observation_need_not_reach_a_window(frames, busy_series):
+    copies = frames.snapshots([*(snapshot(0, n) for n in range(900)), snapshot(0.01, 1000)])
+    seen = over_timelines(copies, ["wallet"], 1, lambda timeline: timeline.rows, repeats=False)
+    assert values(seen, "balance") == [899, 1000]
+
+
+@pytest.mark.parametrize(
+    "operator", [balance_intervals, time_weighted_balances, snapshot_anomaly_scores]
+)
 def test_cutting_a_series_changes_no_result(request, snapshots, operator):
     whole = records(operator(snapshots))
     request.getfixturevalue("busy_series")

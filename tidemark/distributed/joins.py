@@ -52,6 +52,10 @@ class Lookup:
         """
         if self.size <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        return self.join_shuffled(facts, spread_by, how)
+
+    def join_shuffled(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Like ``join``, but shuffling at any size, to share out a result much larger than both."""
         salts = self._salts_of_hot_keys(facts)
         if salts is None:
             return facts.join(self.rows.hint("merge"), self.keys, how)

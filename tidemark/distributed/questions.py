@@ -40,15 +40,15 @@ class Questions:
 
         The matches are sorted once across the cluster. A request then is a few ranges of places
         in that order, joined page by page, so no task holds a whole answer and no request is
-        paired with the rows beyond its limit.
+        paired with the rows beyond its limit. A page in high demand is copied to several tasks.
         """
         # Slicing reads its input twice, and finding the matches takes a scan of the history.
         placed = sliced(checkpoint(matches), ["question"], order)
         pages = placed.withColumn("page", F.shiftright(PLACE, PAGE_BITS))
         ordinal = F.col("rows_before") + F.col(PLACE) - F.col("first_place") + 1
         return (
-            # Both sides are shuffled, which lets adaptive execution split a page in high demand.
-            pages.join(self._claims(placed).hint("merge"), "page")
+            Lookup(pages, ["page"])
+            .join_shuffled(self._claims(placed), spread_by=self._id)
             .where(F.col(PLACE).between(F.col("first_place"), F.col("last_place")))
             .select(self._id, ordinal.alias("ordinal"), *matches.drop("question").columns)
         )

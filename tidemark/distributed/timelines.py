@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import hot_keys
-from tidemark.distributed.newest import RECENCY
+from tidemark.distributed.newest import RECENCY, newest
 from tidemark.functions.periods import HOUR, period_start
 
 SLICE, BORROWED = "_slice", "_borrowed"
@@ -40,11 +40,17 @@ class Timeline(NamedTuple):
 
 
 def over_timelines(
-    snapshots: DataFrame, keys: Sequence[str], reach: int, compute: Callable[[Timeline], DataFrame]
+    snapshots: DataFrame,
+    keys: Sequence[str],
+    reach: int,
+    compute: Callable[[Timeline], DataFrame],
+    repeats: bool = True,
 ) -> DataFrame:
     """Unite what ``compute`` makes of the ordinary series and of the busy ones.
 
     Within its group, every snapshot finds the newest one of ``reach`` instants on either side.
+    If ``compute`` needs no ``repeats``, a busy series is first reduced to the newest snapshot of
+    each instant, so that not even the copies of one observation can crowd a task.
     """
     series = F.xxhash64(*keys)
     own = snapshots.withColumn(BORROWED, F.lit(False))
@@ -52,6 +58,9 @@ def over_timelines(
     if not busy:
         return compute(Timeline(own, keys))
     hours = own.where(series.isin(busy)).withColumn(SLICE, period_start(F.col("queried_at"), HOUR))
+    if not repeats:
+        instant = (*keys, SLICE, "queried_at")
+        hours = newest(hours, instant, hours.drop(*instant).columns)
     cut = Timeline(hours.unionByName(_borrowed(hours, keys, reach)), (*keys, SLICE))
     whole = Timeline(own.where(~series.isin(busy)), keys)
     return compute(whole).unionByName(compute(cut).drop(SLICE))

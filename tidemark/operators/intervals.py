@@ -23,7 +23,7 @@ def balance_intervals(snapshots: DataFrame) -> DataFrame:
     the last interval is open.
     """
     rows = snapshots.select(*BY_TOKEN, "queried_at", "id", "balance")
-    return over_timelines(rows, BY_TOKEN, reach=1, compute=_streaks).drop("at_edge")
+    return over_timelines(rows, BY_TOKEN, reach=1, compute=_streaks, repeats=False).drop("at_edge")
 
 
 def time_weighted_balances(snapshots: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def time_weighted_balances(snapshots: DataFrame) -> DataFrame:
     sums are exact, so neither the row order nor a poll that repeats the balance changes a digit.
     """
     rows = snapshots.select(*BY_TOKEN, "queried_at", "id", "balance")
-    stood = over_timelines(rows, BY_TOKEN, reach=1, compute=_standing).dropna(subset="valid_to")
+    pieces = over_timelines(rows, BY_TOKEN, reach=1, compute=_standing, repeats=False)
+    stood = pieces.dropna(subset="valid_to")
     begins, ends, balance = F.unix_micros("valid_from"), F.unix_micros("valid_to"), F.col("balance")
     month_begins, month_ends = (_month_start(F.col("number") + later) for later in (0, 1))
     in_month = F.least(ends, month_ends) - F.greatest(begins, month_begins)
