@@ -87,6 +87,25 @@ def test_recall_is_reached_by_verifying_a_small_share(shape):
     assert search.verified < (0.7 if shape == "wide" else 0.15) * products.size
 
 
+def test_a_bar_from_other_shards_saves_work_and_keeps_the_recall():
+    vectors = np.random.default_rng(4).normal(size=(24_100, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked, own, earlier = np.split(vectors, [100, 3100])
+    bars, hashing = np.sort(asked @ earlier.T)[:, -20], Hashing.drawn(64, 256, 0.98, seed=0)
+    alone, helped = (Search(np.full(100, -1), asked, 20, hashing, bar) for bar in (-np.inf, bars))
+    for search in (alone, helped):
+        search.visit(np.arange(len(own)), own)
+
+    wanted = np.count_nonzero(asked @ own.T >= bars[:, None])
+    assert 0.97 * wanted <= np.isfinite(helped.scores).sum() <= wanted < alone.scores.size / 4
+    assert helped.verified < alone.verified / 3
+
+
+def test_ties_with_an_earlier_wave_still_go_to_the_smallest_ids(frames):
+    rows = [(n, [float(n % 3), 1.0]) for n in range(300)]
+    assert bag(searched(frames, rows, 4, shard_rows=16)) == plain_neighbours(rows, 4)
+
+
 def test_the_sample_is_searched_with_high_recall_and_exact_scores(spark, large_sample_dir):
     rows = values(read_corpus(spark, large_sample_dir, "embeddings"), "vec_id", "embedding")
     result = queries.approximate_neighbours(spark, large_sample_dir)

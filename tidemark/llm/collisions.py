@@ -32,6 +32,8 @@ SHELL_THICKNESS = 0.7
 CELLS, CELL_WIDTH = 256, 1 / 40
 # These keep the arrays of one step within a processor's cache.
 QUERIES_AT_ONCE, PAIRS_AT_ONCE = 48, 512
+# A shell is searched for this many queries at a time, which bounds the pairs verified at once.
+QUERIES_PER_SEARCH = 2048
 # Summing a product's terms in another order moves it by less than this share of both lengths.
 ROUNDING = 1e-9
 
@@ -75,8 +77,10 @@ class Shell:
 
         members, arrays = np.arange(self.size)[:, None], np.arange(cells.shape[1])
         sets = np.zeros((CELLS + 1, len(arrays), -(-self.size // 64)), np.uint64)
-        bits = np.uint64(1) << (members % 64).astype(np.uint64)
-        np.bitwise_or.at(sets, (cells + 1, arrays, members // 64), bits)
+        places = ((cells + 1) * len(arrays) + arrays) * sets.shape[-1] + members // 64
+        # Vectors with the same bit lie in different words, so no place is set twice in one step.
+        for bit in range(64):
+            sets.reshape(-1)[places[bit::64]] |= np.uint64(1 << bit)
         for shorter, longer in pairwise(sets):
             longer |= shorter
         self.prefixes = sets.reshape(-1, sets.shape[-1])
@@ -125,9 +129,20 @@ def in_at_least(sets: np.ndarray, threshold: int) -> np.ndarray:
 
 
 class Search:
-    """The best ``scores`` and ``ids`` found so far for some queries, best first in each row."""
+    """The best ``scores`` and ``ids`` found so far for some queries, best first in each row.
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, hashing: Hashing) -> None:
+    A vector must reach a query's ``bar``: the score of its last neighbour, found here or elsewhere.
+    """
+
+    def __init__(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        hashing: Hashing,
+        bars: np.ndarray | float = -np.inf,
+    ) -> None:
+        self.bars = np.full(len(ids), bars)
         self.own_ids, self.queries, self.hashing = ids, queries, hashing
         self.lengths = np.linalg.norm(queries, axis=1)
         self.centres = (queries / self.lengths[:, None]) @ hashing.projections[:-1]
@@ -146,12 +161,18 @@ class Search:
             order = order[size:]
 
     def _visit_shell(self, ids: np.ndarray, vectors: np.ndarray, longest: float) -> None:
-        """Widen each query's windows until they cover the distance of its last neighbour."""
         asking = np.flatnonzero(self._cosines(longest) <= 1 + RADIUS_SLACK)
         if not len(asking):
             return
         shell = Shell(vectors, longest, self.hashing)
-        has_enough = np.isfinite(self.scores[asking, -1])
+        for skip in range(0, len(asking), QUERIES_PER_SEARCH):
+            self._widen(asking[skip : skip + QUERIES_PER_SEARCH], shell, ids, vectors, longest)
+
+    def _widen(
+        self, asking: np.ndarray, shell: Shell, ids: np.ndarray, vectors: np.ndarray, longest: float
+    ) -> None:
+        """Widen each query's windows until they cover the distance of its last neighbour."""
+        has_enough = np.isfinite(self.bars[asking])
         radii = np.where(has_enough, self._radii(longest)[asking], FIRST_RADIUS)
         seen = np.uint64(0)
         while len(asking):
@@ -169,7 +190,7 @@ class Search:
 
     def _cosines(self, longest: float) -> np.ndarray:
         """The cosine that a lifted vector needs to tie with each query's last neighbour."""
-        return np.maximum(self.scores[:, -1] / self.lengths / longest, -1)
+        return np.maximum(self.bars / self.lengths / longest, -1)
 
     def _radii(self, longest: float) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * self._cosines(longest), 0)) + RADIUS_SLACK
@@ -184,11 +205,11 @@ class Search:
             part = slice(skip, skip + PAIRS_AT_ONCE)
             pairs = self.queries.take(queries[part], 0), vectors.take(members[part], 0)
             scores[part] = np.einsum("ij,ij->i", *pairs)
-        reaches = scores >= (self.scores[:, -1] - ROUNDING * longest * self.lengths)[queries]
+        reaches = scores >= (self.bars - ROUNDING * longest * self.lengths)[queries]
         return queries[reaches], members[reaches]
 
     def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        good = (scores >= self.scores[queries, -1]) & (ids != self.own_ids[queries])
+        good = (scores >= self.bars[queries]) & (ids != self.own_ids[queries])
         changed, gains = np.unique(queries[good], return_counts=True)
 
         k = self.scores.shape[1]
@@ -198,6 +219,7 @@ class Search:
         firsts = ranges(offsets(gains + k)[:-1], np.full(len(changed), k))
         best = np.lexsort((ids, -scores, owners))[firsts].reshape(-1, k)
         self.ids[changed], self.scores[changed] = ids[best], scores[best]
+        self.bars[changed] = np.maximum(self.bars[changed], self.scores[changed, -1])
 
 
 def _products(

@@ -5,9 +5,14 @@ vectors is spread like any others. The queries come in blocks of bounded size. F
 shard's task sorts its projections and reports its best few per query, and Spark merges those. One
 block is searched at a time, so the disk holds about twice the vectors however many queries there
 are. The time grows with queries times vectors, as it must for vectors without any structure.
+
+The shards are searched in growing waves. Each query takes the score of its last neighbour so far
+into the next wave, whose tasks start at that radius and report only what reaches it. The rows to
+merge therefore grow with the logarithm of the number of shards.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,12 +28,13 @@ from tidemark.llm.collisions import SHELL_VECTORS, Hashing, Search
 from tidemark.llm.shuffles import checkpoint_and_release
 from tidemark.llm.vectors import as_matrix, embedding, vec_id
 from tidemark.session import max_shuffle_partitions
+from tidemark.sources.tables import no_rows
 
 FOUND = pa.schema(
     {"query_id": pa.int64(), "lot": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
 )
-# A task searches for this many queries at a time, which bounds the pairs that it verifies at once.
-QUERIES_PER_SEARCH = 2048
+# After a wave, this many times as many shards have been searched as before it.
+WAVE_GROWTH = 8
 # Idle tasks are given shards of about this size. The first shell of each costs most, as it has to
 # find the radius, so smaller ones would add more work than they share out.
 SHORT_SHARD = 16 * SHELL_VECTORS
@@ -64,10 +70,11 @@ def nearest_neighbours(
     double precision on the original vectors. Ranks count from 1, ties go to the smaller ``vec_id``,
     and a query with fewer than ``k`` candidates gets them all.
 
-    A row takes no part if its id is null, or if its vector is null, empty or zero or has a null or
-    non-finite component. The candidates of a query are the vectors of its own length with another
-    id. Rows that are equal in id and vector count once; those that only share an id each count, and
-    as queries each get a ranking. An empty table on either side gives no rows.
+    A row takes no part if its id is null, or if its vector is null or empty, has a null component
+    or a squared length that is zero or not finite as a double. The candidates of a query are the
+    vectors of its own length with another id. Rows that are equal in id and vector count once;
+    those that only share an id each count, and as queries each get a ranking. An empty table on
+    either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -75,20 +82,16 @@ def nearest_neighbours(
     rows, tasks = vectors.count(), max_shuffle_partitions(embeddings.sparkSession)
     shards = math.ceil(max(rows / indexing.shard_rows, min(tasks, rows / SHORT_SHARD), 1))
     blocks = max(math.ceil(asked.count() / indexing.shard_rows), 1)
-    sharded = vectors.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
-    to_each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    best_first = Window.partitionBy("query_id", "lot").orderBy(F.desc("score"), "vec_id")
+    shard = F.pmod("lot", F.lit(shards)).cast("int")
 
     def answers(block: int) -> DataFrame:
-        own = asked.where(F.pmod("lot", F.lit(blocks)) == block).withColumn("shard", to_each_shard)
-        # A shard is little data but much work, so its task must not be merged with others.
-        stored, asking = (side.repartitionById(shards, "shard") for side in (sharded, own))
-        together = stored.groupBy("shard").cogroup(asking.groupBy("shard"))
-        found = together.applyInArrow(
-            partial(_search_shard, k=k, indexing=indexing), from_arrow_schema(FOUND)
-        )
-        ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-        return checkpoint_and_release(ranked.select("query_id", "rank", "vec_id", "score"))
+        own = asked.where(F.pmod("lot", F.lit(blocks)) == block)
+        best = no_rows(own.sparkSession, f"{from_arrow_schema(FOUND).toDDL()}, rank int")
+        for wave in _waves(shards, first=tasks):
+            stored = vectors.where(shard.between(wave[0], wave[-1]))
+            sharded = stored.withColumn("shard", shard - wave.start)
+            best = checkpoint_and_release(_improved(best, own, sharded, len(wave), k, indexing))
+        return best.select("query_id", "rank", "vec_id", "score")
 
     return reduce(DataFrame.union, map(answers, range(blocks)))
 
@@ -101,11 +104,37 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return exact.join(hits, pair, "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
 
 
+def _waves(shards: int, first: int) -> Iterator[range]:
+    start, stop = 0, first
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _improved(
+    best: DataFrame, queries: DataFrame, vectors: DataFrame, shards: int, k: int, indexing: Indexing
+) -> DataFrame:
+    """The ranked ``best`` neighbours of a block of queries, after searching some more shards."""
+    last = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "lot", "score AS bar")
+    to_each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    copies = queries.join(last, ["vec_id", "lot"], "left").withColumn("shard", to_each_shard)
+    # A shard is little data but much work, so its task must not be merged with others.
+    stored, asking = (side.repartitionById(shards, "shard") for side in (vectors, copies))
+    together = stored.groupBy("shard").cogroup(asking.groupBy("shard"))
+    found = together.applyInArrow(
+        partial(_search_shard, k=k, indexing=indexing), from_arrow_schema(FOUND)
+    )
+    best_first = Window.partitionBy("query_id", "lot").orderBy(F.desc("score"), "vec_id")
+    ranked = found.union(best.drop("rank")).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     """The distinct rows that take part, each with a hash ``lot`` of its id and vector."""
     squares = F.aggregate(embedding(), F.lit(0.0), lambda total, value: total + value * value)
     return (
-        embeddings.select(vec_id(), "embedding")
+        # The alias lets Spark tell the queries from the vectors when both come from one table.
+        embeddings.select(vec_id(), F.col("embedding").alias("embedding"))
         .where(F.col("vec_id").isNotNull() & (squares > 0) & (squares < math.inf))
         .distinct()
         .withColumn("lot", F.xxhash64("vec_id", embedding()))
@@ -119,13 +148,12 @@ def _search_shard(vectors: pa.Table, queries: pa.Table, *, k: int, indexing: Ind
         # The order of the rows decides the shells, and a task that is run again must find the same.
         same_length = pc.list_value_length(pc.field("embedding")) == dimensions
         stored, asked = vectors.filter(same_length).sort_by("lot"), queries.filter(same_length)
-        ids, matrix = stored["vec_id"].to_numpy(), as_matrix(stored["embedding"], dimensions)
-        for some in filter(len, asked.combine_chunks().to_batches(QUERIES_PER_SEARCH)):
-            own_ids, lots = some["vec_id"].to_numpy(), some["lot"].to_numpy()
-            search = Search(own_ids, as_matrix(some["embedding"], dimensions), k, hashing)
-            search.visit(ids, matrix)
-            filled = np.isfinite(search.scores)
-            rows, _ = filled.nonzero()
-            columns = [own_ids[rows], lots[rows], search.ids[filled], search.scores[filled]]
-            found.append(pa.table(columns, FOUND))
+        own_ids, lots = asked["vec_id"].to_numpy(), asked["lot"].to_numpy()
+        bars = asked["bar"].fill_null(-math.inf).to_numpy()
+        search = Search(own_ids, as_matrix(asked["embedding"], dimensions), k, hashing, bars)
+        search.visit(stored["vec_id"].to_numpy(), as_matrix(stored["embedding"], dimensions))
+        filled = np.isfinite(search.scores)
+        rows, _ = filled.nonzero()
+        columns = [own_ids[rows], lots[rows], search.ids[filled], search.scores[filled]]
+        found.append(pa.table(columns, FOUND))
     return pa.concat_tables(found)
