@@ -2,6 +2,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tests.compare import values
 from tests.llm.texts import bag, with_clashing_columns
 from tidemark.llm import bit_planes, queries
-from tidemark.llm.clustering import cluster_embeddings
+from tidemark.llm.clustering import Centroids, cluster_embeddings
 from tidemark.llm.inputs import read_corpus
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -109,6 +110,25 @@ def test_huge_components_keep_their_clusters_though_sums_overflow(frames):
     assert {row[4] for row in found} == {None}
 
 
+def test_a_task_adds_up_batches_of_different_widths(frames, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    rows = [(n, [(-1.5) ** (n % 17), n / 9]) for n in range(90)]
+    found = clustered(frames, rows, clusters=4, dimensions=2)
+    assert found == plain_k_means(rows, clusters=4, dimensions=2)
+
+
+def test_iterations_end_once_no_centroid_moves(frames):
+    embeddings, passes = frames.of(VECTORS, [(1, [0.0]), (2, [1.0])]), []
+
+    def counted(centroids, vectors, refined=Centroids.refined):
+        passes.append(centroids.components.tolist())
+        return refined(centroids, vectors)
+
+    with patch.object(Centroids, "refined", counted):
+        cluster_embeddings(embeddings, clusters=1, iterations=50, dimensions=1)
+    assert passes[1:] == [[[32]]]
+
+
 def test_few_vectors_are_their_own_centroids(frames):
     found = clustered(frames, [(1, [0.1]), (2, [0.9])], dimensions=1)
     assert sorted(row[1:5] for row in found) == [(0, 0, 0, 0), (1, 0, 0, 0)]

@@ -6,6 +6,8 @@ product of two vectors is the sum, over all pairs of their planes, of both weigh
 popcount of the planes' AND. Arrays of planes have the shape ``(..., planes, words)``.
 """
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 
@@ -57,19 +59,21 @@ def dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """
     (left_width, words), right_width = left.shape[-2:], right.shape[-2]
     shape = np.broadcast_shapes(left.shape[:-2], right.shape[:-2])
-    by_power = np.zeros((*shape, left_width + right_width - 1), np.int32)
-    for plane, sign in enumerate(_signs(left_width)):
-        shared = np.bitwise_count(left[..., plane, None, :] & right).sum(axis=-1, dtype=np.int32)
-        by_power[..., plane : plane + right_width] += sign * _signs(right_width) * shared
+    left, right = (_planes_first(side, len(shape)) for side in (left, right))
+    right_signs = _signs(right_width).reshape(-1, *[1] * len(shape))
+    by_power = np.zeros((left_width + right_width - 1, *shape), np.int32)
+    for (plane, sign), word in product(enumerate(_signs(left_width)), range(words)):
+        shared = np.bitwise_count(left[plane, word] & right[:, word]).view(np.int8)
+        by_power[plane : plane + right_width] += sign * right_signs * shared
     fits = left_width + right_width + (words * WORD_BITS).bit_length() < WORD_BITS
-    weights = [1 << power for power in range(by_power.shape[-1])]
-    return by_power @ np.array(weights, np.int64 if fits else object)
+    exact = by_power.astype(np.int64 if fits else object)
+    return sum(counts << power for power, counts in enumerate(exact))
 
 
 def squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each vector (rows) to each centroid (columns)."""
     norms = dot_products(vectors, vectors)[:, None] + dot_products(centroids, centroids)
-    return norms - 2 * dot_products(vectors[:, None], centroids[None])
+    return norms - 2 * dot_products(vectors, centroids[:, None]).T
 
 
 def signed_bit_counts(planes: np.ndarray, dimensions: int) -> np.ndarray:
@@ -78,5 +82,11 @@ def signed_bit_counts(planes: np.ndarray, dimensions: int) -> np.ndarray:
     return bits.sum(axis=0, dtype=np.int64) * _signs(planes.shape[1])[:, None]
 
 
+def _planes_first(planes: np.ndarray, axes: int) -> np.ndarray:
+    """A copy of shape ``(planes, words, ...)``, so that one step runs along many vectors."""
+    padded = planes.reshape((1,) * (axes + 2 - planes.ndim) + planes.shape)
+    return np.moveaxis(padded, (-2, -1), (0, 1)).copy()
+
+
 def _signs(width: int) -> np.ndarray:
-    return np.array([1] * (width - 1) + [-1], np.int32)
+    return np.array([1] * (width - 1) + [-1], np.int8)

@@ -7,6 +7,7 @@ result does not depend on how the rows are partitioned.
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -112,20 +113,26 @@ class Centroids:
             yield pa.record_batch(columns, ["vec_id", "cluster", "distance"])
 
     def _bit_counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counts of a whole task, so their number does not grow with its vectors."""
+        totals = defaultdict(partial(np.zeros, self.components.shape, np.int64))
         for batch in filter(len, batches):
             planes, clusters, _ = self._nearest(batch)
             for cluster in np.unique(clusters):
                 members = planes[clusters == cluster]
-                counts = bit_planes.signed_bit_counts(members, self.components.shape[1])
-                powers, components = np.nonzero(counts)
-                yield pa.record_batch(
-                    {
-                        "cluster": np.full(len(powers) + 1, cluster),
-                        "plane": np.append(powers, SIZE),
-                        "component": np.append(components, 0),
-                        "count": np.append(counts[powers, components], len(members)),
-                    }
-                )
+                totals[SIZE][cluster, 0] += len(members)
+                by_plane = bit_planes.signed_bit_counts(members, self.components.shape[1])
+                for plane, counts in enumerate(by_plane):
+                    totals[plane][cluster] += counts
+        for plane, counts in totals.items():
+            clusters, components = np.nonzero(counts)
+            yield pa.record_batch(
+                {
+                    "cluster": clusters,
+                    "plane": np.full(len(clusters), plane),
+                    "component": components,
+                    "count": counts[clusters, components],
+                }
+            )
 
 
 def cluster_embeddings(
@@ -148,7 +155,10 @@ def cluster_embeddings(
     vectors = checkpoint(quantise(embeddings, dimensions, scale))
     centroids = Centroids.seeded(vectors, dimensions, clusters, seed)
     for _ in range(iterations):
-        centroids = centroids.refined(vectors)
+        before, centroids = centroids, centroids.refined(vectors)
+        # The arithmetic is exact, so centroids that have not moved never will.
+        if np.array_equal(before.components, centroids.components):
+            break
     return centroids, _with_inertia(checkpoint(centroids.assign(vectors)), clusters)
 
 
