@@ -15,6 +15,8 @@ from tidemark.session import max_shuffle_partitions
 FIELD_OVERHEAD_BYTES = 16
 # Salts are hashed to tasks, so they must be smaller than a task's share to even out.
 SALTS_PER_SHARE = 4
+# A key sets some of its slot's 64 bits in a Bloom filter. A full slot passes 1 in 30 other keys.
+BITS_PER_KEY, MAX_KEYS_PER_SLOT = 3, 8
 
 
 class Lookup:
@@ -61,7 +63,7 @@ class Lookup:
             return facts.join(self.rows.hint("merge"), self.keys, how)
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            marked = rows.join(F.broadcast(salts), self._key_hash() == F.col("_hot"), "left")
+            marked = rows.join(F.broadcast(salts), self.key_hash() == F.col("_hot"), "left")
             return marked.withColumn("_salt", salt).drop(*salts.columns)
 
         count = F.coalesce("_salts", F.lit(1))
@@ -70,7 +72,7 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _salts_of_hot_keys(self, facts: DataFrame) -> DataFrame | None:
-        hot = hot_keys(facts, self._key_hash())
+        hot = hot_keys(facts, self.key_hash())
         if not hot:
             return None
         salts = [math.ceil(SALTS_PER_SHARE * shares) for shares in hot.values()]
@@ -78,12 +80,47 @@ class Lookup:
         one_row = facts.sparkSession.range(1, numPartitions=1)
         return one_row.select(F.explode(pairs).alias("_hot", "_salts"))
 
-    def _key_hash(self) -> Column:
+    def key_hash(self) -> Column:
         """Equal keys hash alike on both sides, even if their columns differ in type."""
         types = (self.rows.schema[key].dataType for key in self.keys)
         return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(self.keys, types)))
 
 
+def mark_candidates(
+    facts: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    mark: str,
+    spread_by: str,
+    **bounds: Column,
+) -> DataFrame:
+    """Add a ``mark`` that holds for all ``facts`` with the keys of a ``wanted`` row, and few more.
+
+    The keys are packed into a Bloom filter, which can be broadcast long after they themselves have
+    outgrown the limit, so the facts need no shuffle. ``bounds`` are aggregates to add as well. They
+    cover the wanted rows of a fact's own keys, and those of the few keys that share its slot.
+    """
+    key_hash, one = F.col("_key"), F.lit(1).cast("bigint")
+    hashed = wanted.withColumn("_key", F.xxhash64(*keys))
+    (distinct,) = hashed.agg(F.approx_count_distinct(key_hash)).first()
+    fitting = broadcast_limit(facts.sparkSession) // (FIELD_OVERHEAD_BYTES * (2 + len(bounds)))
+    slots = max(fitting, distinct // MAX_KEYS_PER_SLOT + 1)
+    slot = F.pmod(F.shiftright(key_hash, 6 * BITS_PER_KEY), F.lit(slots))
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
+    each_bit = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), each_bit)
+    packed = hashed.groupBy(slot.alias("_slot")).agg(
+        F.bit_or(bits).alias("_bits"), *(bound.alias(name) for name, bound in bounds.items())
+    )
+    placed = facts.withColumn("_key", Lookup(wanted, keys).key_hash()).withColumn("_slot", slot)
+    if slots == fitting:
+        joined = placed.join(F.broadcast(packed), "_slot", "left")
+    else:
+        joined = Lookup(packed, ["_slot"]).join_shuffled(placed, spread_by, "left")
+    has_bits = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return joined.withColumn(mark, has_bits).drop("_key", "_slot", "_bits")
+
+
 def hot_keys(rows: DataFrame, key_hash: Column, min_rows: int = 0) -> dict[int, float]:
     """The keys with more than a task's share of the rows, and how many such shares each has.
 

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.joins import Lookup
+from tidemark.distributed.joins import Lookup, mark_candidates
 from tidemark.distributed.newest import RECENCY, newest
 from tidemark.distributed.ordering import running
 from tidemark.distributed.questions import Questions
@@ -28,23 +28,24 @@ def point_lookups(lookups: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Only the asked series are read, and they are thinned before the shuffle: whole for the days
     that are asked about, to daily closes between those, and to one snapshot before and after them
-    all. The lookups are then sorted in among what is left, and each takes the newest so far.
+    all. Bloom filters tell which series and days those are; where they err, a few more snapshots
+    stay. The lookups are then sorted in among what is left, and each takes the newest so far.
     """
     points = _of_kind(lookups, "point", BY_TOKEN).withColumn("day", day_bucket(F.col("to_at")))
-    series = points.groupBy(*BY_TOKEN).agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    stored = _comparable(snapshots.dropna(subset=list(BY_TOKEN)))
+    asked_days = {"first_day": F.min("day"), "last_day": F.max("day")}
+    of_series = (
+        mark_candidates(stored, points, BY_TOKEN, "is_wanted", spread_by="id", **asked_days)
+        .where("is_wanted")
+        .withColumn("day", day_bucket(F.col("queried_at")))
     )
-    days = points.select(*BY_TOKEN, "day", F.lit(True).alias("is_asked")).distinct()
-    of_series = Lookup(series, BY_TOKEN).join(_comparable(snapshots), spread_by="id")
     day = F.col("day")
     stretch = (
         F.when(F.col("is_asked"), F.col("queried_at"))
         .when(day < F.col("first_day"), shifted(F.col("first_day"), DAY, -1))
         .when(day < F.col("last_day"), day)
     )
-    placed = Lookup(days, (*BY_TOKEN, "day")).join(
-        of_series.withColumn("day", day_bucket(F.col("queried_at"))), spread_by="id", how="left"
-    )
+    placed = mark_candidates(of_series, points, (*BY_TOKEN, "day"), "is_asked", spread_by="id")
     candidates = newest(
         placed.withColumn("stretch", stretch),
         (*BY_TOKEN, "symbol", "stretch"),
