@@ -1,6 +1,8 @@
+import gzip
 import json
+from pathlib import Path
 
-from tests.compare import assert_same, only, records
+from tests.compare import assert_same, only, records, values
 from tests.rows import ALICE, GOLD, SMALLEST, TICK, day, snapshot
 from tidemark.operators.pages import wallet_pages
 from tidemark.sources.json_lines import export_json, read_exported, read_json_lines
@@ -33,3 +35,12 @@ def test_nested_reports_follow_the_same_rules(spark, frames, folder):
     latest = {"symbol": "GLD", "balance": "1200.5", "queried_at": "2026-02-02T00:00:00Z"}
     assert (document["latest"], document["daily"]) == ([latest], [])
     assert_same(records(read_exported(spark, folder, like=pages)), records(pages))
+
+
+def test_an_export_is_gzipped_json_lines(spark, frames, folder):
+    schema = export_json(frames.snapshots(snapshot(n, n) for n in range(500)).coalesce(1), folder)
+
+    (file,) = Path(folder).glob("*.json.gz")
+    text = gzip.decompress(file.read_bytes()).decode()
+    assert sorted(text.splitlines()) == values(read_json_lines(spark, folder, schema), "json_line")
+    assert text.count("\n") == 500 and file.stat().st_size < len(text) / 4

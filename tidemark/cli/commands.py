@@ -206,7 +206,7 @@ def _existing_store(spark: SparkSession, arguments: Namespace) -> BalanceStore:
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.json:
-        export_json(result, arguments.json)
+        export_json(result, arguments.json, compression="none")
     elif arguments.parquet:
         result.write.parquet(arguments.parquet)
     else:

@@ -28,10 +28,14 @@ def public_form(result: DataFrame, private: Collection[str] = PRIVATE_COLUMNS) -
     )
 
 
-def export_json(result: DataFrame, path: str) -> StructType:
-    """Write any result to a new folder, one object per line. Return the schema of the objects."""
+def export_json(result: DataFrame, path: str, compression: str = "gzip") -> StructType:
+    """Write any result to a new folder, one object per line. Return the schema of the objects.
+
+    Every line repeats its keys and addresses, so the files are compressed unless ``compression`` is
+    ``"none"``.
+    """
     published = public_form(result)
-    published.write.json(path)
+    published.write.option("zlib.compress.level", "BEST_SPEED").json(path, compression=compression)
     return published.schema
 
 
