@@ -2,7 +2,6 @@
 
 import math
 import operator
-import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from tidemark.session import max_shuffle_partitions
+from tidemark.session import max_shuffle_partitions, size_setting
 
 FIELD_OVERHEAD_BYTES = 16
 # Salts are hashed to tasks, so they must be smaller than a task's share to even out.
@@ -135,9 +134,7 @@ def hot_keys(rows: DataFrame, key_hash: Column, min_rows: int = 0) -> dict[int,
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit on broadcast data, in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -36,6 +37,13 @@ def max_shuffle_partitions(spark: SparkSession) -> int:
     return max(int(initial or 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The value of a setting that is a size, in bytes."""
+    text = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change one session setting for the length of a block.

@@ -10,12 +10,15 @@ from pyspark.sql.types import StructType
 
 from tidemark.sources.indexed import TOKEN_KEY, IndexedStore
 from tidemark.sources.schemas import INPUT_TABLES
+from tidemark.sources.splits import in_splits
 from tidemark.sources.tables import KeyedTable, Table
 
 # The input tables that are partitioned by date when this library writes them.
 DATED_BY = {"balances": "queried_at", "rpc_calls": "queried_at"}
 # Those whose rows are revised by key.
 KEYED_BY = {"poll_runs": ["run_id"]}
+# The most that a task reads of a stream's files. Less would leave its windows little to combine.
+STREAM_SPLIT_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,11 @@ class FileFeed:
         # A file stream accepts a single file only in the form of a pattern.
         pattern = posixpath.join(parent, "{" + re.sub(r"([\\{},])", r"\\\1", last) + "}")
         limits = {} if whole_backlog else {"maxFilesPerTrigger": self.files_per_batch}
-        return self.spark.readStream.schema(self.schema).options(**limits).parquet(pattern)
+
+        def read(session: SparkSession) -> DataFrame:
+            return session.readStream.schema(self.schema).options(**limits).parquet(pattern)
+
+        return in_splits(self.spark, read, STREAM_SPLIT_BYTES)
 
 
 @dataclass(frozen=True)
