@@ -35,3 +35,18 @@ def test_a_streamed_backlog_is_read_in_bounded_pieces(spark, history, folder):
     query.awaitTermination()
     assert loads == [2] * (FILES // 2)
     assert rows.sparkSession is spark and spark.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_the_history_is_read_in_bounded_pieces_and_leaves_the_session_alone(spark, history):
+    rows = inputs.read_path(spark, history, "balances")
+    assert rows_per_task(rows) == [1] * FILES
+    assert rows_per_task(spark.read.parquet(history)) == [4, 4]
+    assert rows.sparkSession is spark and spark.conf.get(SPLIT_SIZE, None) is None
+    assert not spark.catalog.listTables("global_temp", "splits_*")
+
+
+def test_a_cached_history_stays_cached_when_it_is_opened_again(spark, history):
+    rows = inputs.read_path(spark, history, "balances").cache()
+    assert inputs.read_path(spark, history, "balances").count() == FILES
+    assert rows.storageLevel.useMemory
+    rows.unpersist()

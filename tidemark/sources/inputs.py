@@ -19,6 +19,8 @@ DATED_BY = {"balances": "queried_at", "rpc_calls": "queried_at"}
 KEYED_BY = {"poll_runs": ["run_id"]}
 # The most that a task reads of a stream's files. Less would leave its windows little to combine.
 STREAM_SPLIT_BYTES = 64 * 2**20
+# The most that a task reads of the stored history: one or two million snapshots.
+HISTORY_SPLIT_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -87,11 +89,9 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     ``path`` is plain Parquet, or a table that this library wrote, such as a balance store.
     """
-    keys = f", {TOKEN_KEY} string" if name == "balances" else ""
-    for written in (_table_at(spark, path, name, keys), IndexedStore(spark, path)):
-        if written.exists:
-            return written.scan()
-    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    if name == "balances":
+        return in_splits(spark, lambda session: _rows_at(session, path, name), HISTORY_SPLIT_BYTES)
+    return _rows_at(spark, path, name)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> Stream:
@@ -110,6 +110,14 @@ def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int
     return FileFeed(spark, path, read_path(spark, path, name).schema, files_per_batch)
 
 
+def _rows_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    keys = f", {TOKEN_KEY} string" if name == "balances" else ""
+    for written in (_table_at(spark, path, name, keys), IndexedStore(spark, path)):
+        if written.exists:
+            return written.scan()
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+
+
 def _table_at(spark: SparkSession, path: str, name: str, more_columns: str = "") -> Table:
     if name in KEYED_BY:
         return KeyedTable(spark, path, INPUT_TABLES[name], KEYED_BY[name])
