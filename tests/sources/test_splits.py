@@ -4,12 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import values
-from tests.rows import snapshot
+from tests.rows import ALICE, GOLD, NODE, snapshot
+from tidemark.plans.catalogue import QUERIES
 from tidemark.sources import inputs
 from tidemark.sources.splits import SPLIT_SIZE
 from tidemark.streaming.base import start_query
 
 FILES = 8
+REDUCING_QUERIES = [
+    "daily_balances",
+]
 
 
 @pytest.fixture
@@ -50,3 +54,33 @@ def test_a_cached_history_stays_cached_when_it_is_opened_again(spark, history):
     assert inputs.read_path(spark, history, "balances").count() == FILES
     assert rows.storageLevel.useMemory
     rows.unpersist()
+
+
+def assert_reads_in_bounded_pieces(query, frames, folder, configure):
+    """Run a query over 13 heavy files, and find a stage with a task for each."""
+    configure("spark.sql.files.openCostInBytes", str(32 * 2**20))
+    configure("spark.sql.files.minPartitionNum", "1")
+    files = [
+        *(("balances", [snapshot(number)]) for number in range(13)),
+        ("snapshot_batches", []),
+        ("watch_wallets", [(1, ALICE)]),
+        ("watch_tokens", [(1, "Gold", GOLD, 2)]),
+        ("rpc_endpoints", [(1, NODE)]),
+    ]
+    for name, rows in files:
+        frames.deliver(inputs.table_path(folder, name), name, rows)
+    context = frames.spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        assert query(frames.spark, folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(folder))
+    stages = (tracker.getStageInfo(number) for job in jobs for number in job.stageIds)
+    assert 13 in {stage.numTasks for stage in stages if stage}
+
+
+@pytest.mark.parametrize("name", REDUCING_QUERIES)
+def test_a_task_reduces_a_bounded_piece_of_the_history(frames, folder, configure, name):
+    assert_reads_in_bounded_pieces(QUERIES[name], frames, folder, configure)
