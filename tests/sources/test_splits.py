@@ -13,6 +13,7 @@ from tidemark.streaming.base import start_query
 FILES = 8
 REDUCING_QUERIES = [
     "daily_balances",
+    "weekly_balances",
 ]
 
 
