@@ -14,6 +14,7 @@ FILES = 8
 REDUCING_QUERIES = [
     "daily_balances",
     "weekly_balances",
+    "daily_report",
 ]
 
 
