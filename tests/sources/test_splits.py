@@ -16,6 +16,7 @@ REDUCING_QUERIES = [
     "weekly_balances",
     "daily_report",
     "daily_report_display",
+    "daily_yield",
 ]
 
 
