@@ -17,6 +17,7 @@ REDUCING_QUERIES = [
     "daily_report",
     "daily_report_display",
     "daily_yield",
+    "weekly_report",
 ]
 
 
