@@ -19,6 +19,7 @@ REDUCING_QUERIES = [
     "daily_yield",
     "weekly_report",
     "weekly_report_display",
+    "weekly_yield",
 ]
 
 
