@@ -120,12 +120,14 @@ def mark_candidates(
     return joined.withColumn(mark, has_bits).drop("_key", "_slot", "_bits")
 
 
-def hot_keys(rows: DataFrame, key_hash: Column, min_rows: int = 0) -> dict[int, float]:
+def hot_keys(
+    rows: DataFrame, key_hash: Column, min_rows: int = 0, min_tasks: int = 1
+) -> dict[int, float]:
     """The keys with more than a task's share of the rows, and how many such shares each has.
 
     There are fewer of them than tasks, so the result is small enough to be sent to every task.
     """
-    tasks = max_shuffle_partitions(rows.sparkSession)
+    tasks = max(max_shuffle_partitions(rows.sparkSession), min_tasks)
     counts = rows.select(key_hash.alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(tasks))
     share = largest.pop(None, 0) / tasks

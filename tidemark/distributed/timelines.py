@@ -4,6 +4,7 @@ An ordinary series is one window partition. A series with more rows than a task
 into hours instead, and each hour borrows the nearest snapshots of the hours around it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from tidemark.functions.periods import HOUR, period_start
 SLICE, BORROWED = "_slice", "_borrowed"
 # Any task sorts this many rows in a moment, so a smaller series is never worth cutting.
 MIN_BUSY_ROWS = 100_000
+# Each window keeps its own copy of a task's rows, so tasks are sized by rows, not by packed bytes.
+ROWS_PER_TASK = 500_000
 
 
 class Timeline(NamedTuple):
@@ -54,18 +57,25 @@ def over_timelines(
     """
     series = F.xxhash64(*keys)
     own = snapshots.withColumn(BORROWED, F.lit(False))
-    busy = list(hot_keys(snapshots, series, MIN_BUSY_ROWS))
+    tasks = math.ceil(snapshots.count() / ROWS_PER_TASK)
+    busy = list(hot_keys(snapshots, series, MIN_BUSY_ROWS, tasks))
     if not busy:
-        return compute(Timeline(own, keys))
+        return compute(_whole_series(own, keys, tasks))
     hours = own.where(series.isin(busy)).withColumn(SLICE, period_start(F.col("queried_at"), HOUR))
     if not repeats:
         instant = (*keys, SLICE, "queried_at")
         hours = newest(hours, instant, hours.drop(*instant).columns)
     cut = Timeline(hours.unionByName(_borrowed(hours, keys, reach)), (*keys, SLICE))
-    whole = Timeline(own.where(~series.isin(busy)), keys)
+    whole = _whole_series(own.where(~series.isin(busy)), keys, tasks)
     return compute(whole).unionByName(compute(cut).drop(SLICE))
 
 
+def _whole_series(rows: DataFrame, keys: Sequence[str], tasks: int) -> Timeline:
+    """Adaptive execution leaves a task for each core, so only more than that must be asked for."""
+    is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+    return Timeline(rows.repartition(tasks, *keys) if is_large else rows, keys)
+
+
 def _borrowed(hours: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """Copies of each hour's outermost snapshots, for the other hours within their reach."""
     in_hour = Window.partitionBy(*keys, SLICE)
