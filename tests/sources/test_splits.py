@@ -21,6 +21,7 @@ REDUCING_QUERIES = [
     "weekly_report_display",
     "weekly_yield",
     "stream_weekly_report",
+    "latest_balances",
 ]
 
 
