@@ -89,6 +89,30 @@ def test_the_targets_of_a_task_are_polled_side_by_side():
     assert len(rows) == 24 and not any("error" in row for row in rows)
 
 
+def test_many_calls_share_a_few_threads():
+    used = set()
+    polling = poller(lambda *_: used.add(threading.current_thread()))
+    targets = [TARGET | {"wallet": str(number)} for number in range(200)]
+    rows = nodes.poll_concurrently(targets, polling, threads=4)
+    assert [row["wallet"] for row in rows] == [str(number // 3) for number in range(600)]
+    assert len(used) <= 4
+
+
+def test_the_targets_behind_a_hanging_call_are_polled_and_its_late_reply_is_ignored():
+    released = threading.Event()
+
+    def transport(_node, call, _seconds_left):
+        return released.wait(60) if call.target["wallet"] == "stuck" else released.set()
+
+    polling = nodes.Poller(transport, ["a", "b"], nodes.RetryPolicy(deadline=0.5))
+    rows = nodes.poll_concurrently([TARGET | {"wallet": "stuck"}, TARGET], polling, threads=1)
+    assert attempts(rows) == [
+        ("balanceOf", 1, "a", True),
+        ("balanceOf", 2, None, True),
+        *((method, 1, "b", False) for method in nodes.SELECTORS),
+    ]
+
+
 def test_the_json_rpc_transport_sends_eth_calls_over_one_connection(monkeypatch):
     def response(status, content):
         return Mock(status=status, **{"read.return_value": json.dumps(content).encode()})

@@ -7,11 +7,12 @@ targets at once, each thread with its own ``Poller``. Every attempt becomes a ro
 import copy
 import http.client
 import json
+import math
 import threading
 import time
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent import futures
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -34,6 +35,8 @@ CONNECTIONS_PER_CORE = 8
 TARGETS_PER_TASK = 10_000
 CONNECTION_TYPES = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 DEADLINE_EXCEEDED = "deadline exceeded"
+# How often a task looks for calls that hang beyond their deadline.
+WATCH_SECONDS = 0.02
 
 # The open connections to each node that no call of this task is using.
 _idle: dict[str, list[http.client.HTTPConnection]] = defaultdict(list)
@@ -54,6 +57,8 @@ class ContractCall(NamedTuple):
 
 # Takes a node's URL, the call and the seconds left; returns the hex reply or raises.
 Transport = Callable[[str, ContractCall, float], str]
+# Polling that pauses at each attempt: it yields the transport's arguments and is sent the outcome.
+Requests = Generator[tuple[str, ContractCall, float], dict[str, str] | None, Any]
 
 
 @dataclass(frozen=True)
@@ -77,6 +82,12 @@ class Poller:
 
     def poll(self, target: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
         """Yield the attempts of one poll. Decimals and symbol are asked only after a balance."""
+        attempts: list[dict[str, Any]] = []
+        _finish([_Line(self, self.requests(target, attempts))])
+        yield from attempts
+
+    def requests(self, target: Mapping[str, Any], attempts: list[dict[str, Any]]) -> Requests:
+        """The requests of one poll. Each is added to ``attempts`` once its outcome is known."""
         deadline = time.monotonic() + self._policy.deadline
         poll = {
             "run_at": target.get("run_at"),
@@ -84,62 +95,101 @@ class Poller:
             "wallet": target["wallet"],
             "token_address": target["token_address"],
         }
-        if (yield from self._call(poll, ContractCall("balanceOf", target), deadline)):
-            yield from self._call(poll, ContractCall("decimals", target), deadline)
-            yield from self._call(poll, ContractCall("symbol", target), deadline)
+        if (yield from self._call(poll, ContractCall("balanceOf", target), deadline, attempts)):
+            yield from self._call(poll, ContractCall("decimals", target), deadline, attempts)
+            yield from self._call(poll, ContractCall("symbol", target), deadline, attempts)
+
+    def ask(self, node: str, call: ContractCall, seconds_left: float) -> dict[str, str]:
+        """The outcome of one request."""
+        try:
+            return {"result_hex": str(self._transport(node, call, seconds_left))}
+        except BaseException as error:
+            # Whatever a transport raises is this attempt's outcome; it must not fail the task.
+            return {"error": f"{type(error).__name__}: {error}"}
 
     def _call(
-        self, poll: dict[str, Any], call: ContractCall, deadline: float
-    ) -> Generator[dict[str, Any], None, bool]:
+        self, poll: dict[str, Any], call: ContractCall, deadline: float, attempts: list
+    ) -> Requests:
         for attempt, wait in enumerate(self._policy.waits, start=1):
-            row = {**poll, "method": call.method, "attempt": attempt}
+            attempts.append(row := {**poll, "method": call.method, "attempt": attempt})
             seconds_left = deadline - time.monotonic() - wait
             if seconds_left <= 0:
-                yield {**row, "called_at": _now(call.target), "error": DEADLINE_EXCEEDED}
+                row.update(called_at=_now(call.target), error=DEADLINE_EXCEEDED)
                 break
             if wait:
                 time.sleep(wait)
-            outcome = self._attempt(call, seconds_left)
-            yield row | outcome
-            if "error" not in outcome:
+            node = self._nodes[self._failures % len(self._nodes)]
+            row["called_at"], started = _now(call.target), time.monotonic()
+            outcome = yield node, call, seconds_left
+            seconds = time.monotonic() - started
+            row.update(outcome if seconds <= seconds_left else {"error": DEADLINE_EXCEEDED})
+            row.update(endpoint=node, latency_ms=round(seconds * 1000))
+            if "error" not in row:
                 return True
+            self._failures += 1
         return False
 
-    def _attempt(self, call: ContractCall, seconds_left: float) -> dict[str, Any]:
-        """The transport runs in a thread of its own, which is abandoned at the deadline."""
-        node = self._nodes[self._failures % len(self._nodes)]
-        called_at, started, answers = _now(call.target), time.monotonic(), []
 
-        def ask() -> None:
-            try:
-                answers.append({"result_hex": str(self._transport(node, call, seconds_left))})
-            except Exception as error:
-                # Whatever a transport raises is this attempt's outcome; it must not fail the task.
-                answers.append({"error": f"{type(error).__name__}: {error}"})
-
-        asking = threading.Thread(target=ask, daemon=True)
-        asking.start()
-        asking.join(seconds_left)
-        seconds = time.monotonic() - started
-        in_time = answers and seconds <= seconds_left
-        outcome = answers[0] if in_time else {"error": DEADLINE_EXCEEDED}
-        self._failures += "error" in outcome
-        timing = {"called_at": called_at, "latency_ms": round(seconds * 1000)}
-        return {"endpoint": node, **timing, **outcome}
+class _Line:
+    """One thread that makes request after request.
+
+    If a call hangs beyond its deadline the thread is abandoned, and a new one goes on from there.
+    """
+
+    def __init__(self, poller: Poller, requests: Requests) -> None:
+        self.finished: futures.Future[None] = futures.Future()
+        self._poller = poller
+        self._requests = requests
+        self._handover = threading.Lock()
+        self._resume(None)
+
+    def cut_off_if_overdue(self) -> None:
+        with self._handover:
+            if time.monotonic() > self._due:
+                self._resume({"error": DEADLINE_EXCEEDED})
+
+    def _resume(self, outcome: dict[str, str] | None) -> None:
+        self._due = math.inf
+        self._thread = threading.Thread(target=self._work, args=(outcome,), daemon=True)
+        self._thread.start()
+
+    def _work(self, outcome: dict[str, str] | None) -> None:
+        own = threading.current_thread()
+        try:
+            while True:
+                node, call, seconds_left = self._requests.send(outcome)
+                self._due = time.monotonic() + seconds_left
+                outcome = self._poller.ask(node, call, seconds_left)
+                with self._handover:
+                    if self._thread is not own:
+                        return
+                    self._due = math.inf
+        except StopIteration:
+            self.finished.set_result(None)
+        except Exception as error:
+            self.finished.set_exception(error)
 
 
 def poll_concurrently(
     targets: Sequence[Mapping[str, Any]], poller: Poller, threads: int
 ) -> list[dict[str, Any]]:
     """The attempts for all targets, of which up to ``threads`` are polled at a time."""
-    own = threading.local()
+    if threads < 1:
+        raise ValueError(f"threads must be at least 1, not {threads}")
+    polls: list[list[dict[str, Any]]] = [[] for _ in targets]
+    waiting = deque(zip(targets, polls))
 
-    def take_poller() -> None:
-        own.poller = copy.copy(poller)
+    def take_targets(own: Poller) -> Requests:
+        while True:
+            try:
+                target, attempts = waiting.popleft()
+            except IndexError:
+                return
+            yield from own.requests(target, attempts)
 
-    with ThreadPoolExecutor(threads, initializer=take_poller) as pool:
-        polls = pool.map(lambda target: list(own.poller.poll(target)), targets)
-        return [attempt for attempts in polls for attempt in attempts]
+    pollers = (copy.copy(poller) for _ in range(min(threads, len(targets))))
+    _finish([_Line(own, take_targets(own)) for own in pollers])
+    return [attempt for attempts in polls for attempt in attempts]
 
 
 def call_contracts(
@@ -200,6 +250,14 @@ def json_rpc_transport(node: str, call: ContractCall, seconds_left: float) -> st
     return answer["result"]
 
 
+def _finish(lines: Sequence[_Line]) -> None:
+    while futures.wait([line.finished for line in lines], WATCH_SECONDS).not_done:
+        for line in lines:
+            line.cut_off_if_overdue()
+    for line in lines:
+        line.finished.result()
+
+
 def _now(target: Mapping[str, Any]) -> datetime:
     """The time on the clock that the target's run was started by."""
     return datetime.now(UTC) + timedelta(seconds=target.get(CLOCK_LEAD, 0))
