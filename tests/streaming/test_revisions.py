@@ -2,10 +2,11 @@
 
 import signal
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
-from tests.compare import only, values
+from tests.compare import executed_plan, only, values
 from tests.faults import stopped_before_commit
 from tests.rows import ALICE, BOB, TICK, batch, call, day, poll, series, snapshot
 from tidemark.functions.periods import DAY, EPOCH, HOUR, MINUTE
@@ -109,6 +110,15 @@ def test_state_shrinks_as_periods_shut(spark, folder, feed, kind):
         assert not revised and values(job.too_late.read(), "balance") == [2, 2, 3, 3, 4, 4]
 
 
+@pytest.mark.parametrize("kind", [Closes, WatermarkedCloses])
+def test_closes_of_new_dates_are_shut_without_being_reduced_again(spark, folder, feed, kind):
+    job = kind(spark, folder, delay=DAY)
+    job.shut.replace = Mock(wraps=job.shut.replace)
+    feed(job, "balances", [snapshot(0.1, 1), snapshot(0.2, 2), snapshot(9, 3)])
+    assert values(job.shut.read(), "grain", "balance") == [("day", 2), ("week", 2)]
+    assert "Exchange" not in executed_plan(job.shut.replace.call_args.args[0])
+
+
 def test_snapshots_from_before_the_first_watermark_count_too(spark, folder, feed):
     rows = [snapshot(EPOCH - 30 * DAY, 1), snapshot(EPOCH - TICK, 2), snapshot(EPOCH, 3)]
     closes = feed(Closes(spark, folder), "balances", rows)

@@ -17,6 +17,7 @@ from tidemark.functions.periods import (
     micros,
     period_start,
     shifted,
+    utc_date,
 )
 from tidemark.operators.batches import incoming_snapshots
 from tidemark.operators.closes import BY_SYMBOL
@@ -96,9 +97,14 @@ class Closes(StatefulJob):
 
     def _move_ended(self, updates: DataFrame, has_ended: Column, notes: dict[str, int]) -> None:
         current = _newest_closes(self.open.read().union(updates)) if self.open.exists else updates
-        self.shut.merge(current.where(has_ended), _newest_closes)
+        self.shut.merge(current.where(has_ended), self._newest_on_stored_dates)
         self.open.replace(current.where(~has_ended), **notes)
 
+    def _newest_on_stored_dates(self, closes: DataFrame) -> DataFrame:
+        """Each close is moved once, so it has no rival on a date that is new to ``shut``."""
+        is_stored = utc_date(F.col("bucket")).cast("string").isin(list(self.shut.dates))
+        return _newest_closes(closes.where(is_stored)).unionByName(closes.where(~is_stored))
+
     def _take_late(self, snapshots: DataFrame) -> None:
         self.shut.merge(snapshots, _newest_closes)
 
