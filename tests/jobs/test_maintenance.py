@@ -65,6 +65,15 @@ def test_compaction_sorts_split_dates_and_skips_the_others(frames, reopen):
     assert written["queried_at"].to_pylist() == [day(0.2), day(0.5), day(0)]
 
 
+def test_each_date_is_compacted_by_a_task_of_its_own(frames, reopen):
+    for _ in range(2):
+        reopen().append(frames.snapshots(series(*range(12), every=3)))
+    compact(reopen())
+    tasks = [file.rpartition("/part-")[2][:5] for file in reopen().read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 12
+    assert reopen().read().count() == 24
+
+
 def test_a_large_date_is_compacted_into_several_files(frames, reopen):
     for _ in range(5):
         reopen().insert(frames.snapshots(snapshot(n / 100) for n in range(40)))

@@ -173,9 +173,11 @@ class Table:
         large = {date: rows for date, rows in rows_by_date.items() if rows > rows_per_file}
         small = rows_by_date.keys() - large.keys()
         files = math.ceil(sum(large.values()) / rows_per_file)
+        # Hashing the dates would give some tasks several of them to sort.
+        task = F.array_position(F.lit(sorted(small)).cast("array<date>"), F.col(DATE)) - 1
         regrouped = (
             self.scan(small)
-            .repartition(max(len(small), 1), DATE)
+            .repartitionById(max(len(small), 1), task.cast("int"))
             .unionByName(self.scan(large).repartitionByRange(max(files, 1), *order))
             .sortWithinPartitions(DATE, *self.sorted_by)
         )
