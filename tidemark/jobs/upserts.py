@@ -5,14 +5,14 @@ so neither order nor repetition matters and the history is never read again.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.newest import hashed
-from tidemark.functions.periods import day_bucket
+from tidemark.functions.periods import day_bucket, utc_date
 from tidemark.operators.batches import (
     PRECEDENCE,
     WINNER_SCHEMA,
@@ -21,13 +21,16 @@ from tidemark.operators.batches import (
     winners,
 )
 from tidemark.operators.closes import BY_SYMBOL
-from tidemark.sources.tables import Dates, KeyedTable, Table
+from tidemark.sources.tables import DATE, Dates, KeyedTable, Table
+from tidemark.sources.versions import ALL_IDS
 
 # If the last merge over a row changed it: that table version, and the balance it replaced.
 CHANGE_SCHEMA = "changed_in bigint, old_balance decimal(37,18)"
 # The partition column of the current balances, and the note that says how many values it has.
 SHARD, SHARDS = "shard", "shards"
 WALLETS_PER_SHARD = 25_000
+# Stored closes pack so well in a shuffle that sizing tasks by bytes would give each millions.
+CLOSES_PER_TASK = 250_000
 
 
 class WinnerTable(Table):
@@ -131,6 +134,23 @@ class DailyCloses(WinnerTable):
         schema = f"wallet string, symbol string, day timestamp, {WINNER_SCHEMA}, {CHANGE_SCHEMA}"
         super().__init__(spark, path, schema, dated_by="day", sorted_by=BY_SYMBOL)
 
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Reduce ``rows`` together with the closes of their days, which are shuffled only once.
+
+        Ranges of day and series both bring rivals together and make good files. ``rows`` are first
+        reduced on their own, so that a busy series cannot crowd its range.
+        """
+        dates, arrivals = self.dates_of(rows), self._conform(combine(self._conform(rows)))
+        stored = self.read(dates)
+        tasks = (stored.count() + rows.count()) // CLOSES_PER_TASK + 1
+        rivals = stored.unionByName(arrivals).repartitionByRange(tasks, "day", *BY_SYMBOL)
+        merged = self._conform(combine(rivals)).withColumn(DATE, utc_date(F.col("day")))
+        arranged = merged.sortWithinPartitions(DATE, *self.sorted_by)
+        new_from = None if self.versions.folders else ALL_IDS
+        self._commit(arranged, self._folders_of(dates), notes, new_from)
+
     def _with_keys(self, snapshots: DataFrame) -> DataFrame:
         return snapshots.withColumn("day", day_bucket(F.col("queried_at")))
 
