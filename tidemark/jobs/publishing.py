@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.distributed.dealing import already_dealt, tasks_for
 from tidemark.functions.amounts import WIDE_AMOUNT
 from tidemark.functions.periods import DAY
 from tidemark.operators import closes, reports
@@ -53,8 +54,11 @@ class ReportSet:
         self.versions = Versions(spark, self.path)
 
     def publish(self, snapshots: DataFrame, buckets: int | None = None) -> None:
-        """Replace all tables at once. By default there is a bucket for each shuffle partition."""
-        buckets = buckets or max_shuffle_partitions(self.spark)
+        """Replace all tables at once.
+
+        By default there is a bucket for each shuffle partition, or more if the history is long.
+        """
+        buckets = buckets or max(max_shuffle_partitions(self.spark), tasks_for(snapshots))
         edition = self.versions.new_write()
         folder = f"{self.path}/{edition}"
         daily = closes.closes(snapshots, DAY, SERIES, CLOSE_COLUMNS)
@@ -108,7 +112,7 @@ class ReportSet:
                 f"SORTED BY ({', '.join(CLOSE_ORDER)}) INTO {buckets:d} BUCKETS "
                 f"LOCATION '{quoted}'"
             )
-            return self.spark.table(table)
+            return already_dealt(self.spark.table(table))
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.distributed.newest import newest
+from tidemark.distributed.dealing import newest_by_wallet
 from tidemark.functions.periods import DAY, day_bucket, in_utc
 from tidemark.operators.history import during
 from tidemark.sources.store import BalanceStore
@@ -68,7 +68,7 @@ def thinned(snapshots: DataFrame, cutoff: datetime) -> DataFrame:
     old_days = during(snapshots, end=next_midnight).withColumn(
         "day", day_bucket(F.col("queried_at"))
     )
-    old_closes = during(newest(old_days, (*keys, "day"), others).drop("day"), end=cutoff)
+    old_closes = during(newest_by_wallet(old_days, (*keys, "day"), others).drop("day"), end=cutoff)
     return during(snapshots, start=cutoff).unionByName(old_closes)
 
 

@@ -2,8 +2,9 @@
 
 A series is a wallet with either a symbol or a token address. Reports for people go by symbol, so
 contracts that share one merge; analyses go by address. Reducing to closes comes first in nearly
-every job: it happens before the shuffle, and leaves a series at most one row per day however
-often it is polled, so the windows that follow stay small even for the busiest wallet.
+every job: it leaves a series at most one row per day however often it is polled, so the windows
+that follow stay small even for the busiest wallet. A long history is dealt to tasks by wallet, and
+those windows then run in the same tasks.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.distributed.dealing import newest_by_wallet
 from tidemark.distributed.newest import newest
 from tidemark.functions.periods import DAY, WEEK, days_between, period_start, shifted, week_bucket
 from tidemark.operators.history import filter_balances, listed
@@ -41,7 +43,7 @@ def closes(
 ) -> DataFrame:
     """``columns`` of the newest snapshot per series and period; ``bucket`` starts the period."""
     bucketed = snapshots.withColumn("bucket", period_start(F.col("queried_at"), period))
-    return newest(bucketed, (*series, "bucket"), columns)
+    return newest_by_wallet(bucketed, (*series, "bucket"), columns)
 
 
 def daily_balances(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
@@ -70,12 +72,12 @@ def daily_and_weekly_closes(snapshots: DataFrame, columns: Sequence[str]) -> Dat
     A week closes with its last daily close, so one pass over the history serves both grains.
     """
     daily = closes(snapshots, DAY, BY_SYMBOL, columns).withColumnRenamed("bucket", "day")
-    in_order = Window.partitionBy(*BY_SYMBOL).orderBy("day")
-    return (
-        daily.repartition("wallet")
-        .withColumn("week", week_bucket(F.col("day")))
-        .withColumn("close_week", ~F.lead("week").over(in_order).eqNullSafe(F.col("week")))
-    )
+    # A window over the whole wallet leaves its rows together for the windows that follow.
+    in_order = Window.partitionBy("wallet").orderBy("symbol", "day")
+    goes_on = F.lead("symbol").over(in_order).eqNullSafe(F.col("symbol"))
+    next_week = F.when(goes_on, F.lead("week").over(in_order))
+    in_weeks = daily.withColumn("week", week_bucket(F.col("day")))
+    return in_weeks.withColumn("close_week", ~next_week.eqNullSafe(F.col("week")))
 
 
 def token_closes(snapshots: DataFrame) -> DataFrame:
