@@ -20,6 +20,7 @@ QUERIES_PER_WALLET = [
     "chart_series",
     "page_period_yield",
     "max_drawdown",
+    "weekly_balances",
 ]
 
 
