@@ -21,6 +21,7 @@ QUERIES_PER_WALLET = [
     "page_period_yield",
     "max_drawdown",
     "weekly_balances",
+    "daily_report",
 ]
 
 
