@@ -23,6 +23,7 @@ QUERIES_PER_WALLET = [
     "weekly_balances",
     "daily_report",
     "daily_report_display",
+    "daily_yield",
 ]
 
 
