@@ -24,6 +24,7 @@ QUERIES_PER_WALLET = [
     "daily_report",
     "daily_report_display",
     "daily_yield",
+    "weekly_report",
 ]
 
 
