@@ -26,6 +26,7 @@ QUERIES_PER_WALLET = [
     "daily_yield",
     "weekly_report",
     "weekly_report_display",
+    "weekly_yield",
 ]
 
 
