@@ -17,6 +17,7 @@ from tidemark.sources.inputs import read_input, read_path, table_path
 ROWS_PER_TASK = 20
 QUERIES_PER_WALLET = [
     "daily_balances",
+    "latest_by_token",
     "chart_series",
     "page_period_yield",
     "max_drawdown",
@@ -27,6 +28,7 @@ QUERIES_PER_WALLET = [
     "weekly_report",
     "weekly_report_display",
     "weekly_yield",
+    "latest_balances",
 ]
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.distributed.dealing import newest_by_wallet
-from tidemark.distributed.newest import newest
 from tidemark.functions.periods import DAY, WEEK, days_between, period_start, shifted, week_bucket
 from tidemark.operators.history import filter_balances, listed
 
@@ -25,13 +24,14 @@ BY_TOKEN = ("wallet", "token_address")
 def latest_balances(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
     """The current balance per wallet and symbol, however old and even if it is 0."""
     columns = ("token_address", "balance", "queried_at")
-    return listed(newest(filter_balances(snapshots, wallet), BY_SYMBOL, columns), wallet, "symbol")
+    latest = newest_by_wallet(filter_balances(snapshots, wallet), BY_SYMBOL, columns)
+    return listed(latest, wallet, "symbol")
 
 
 def latest_by_token(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
     """The current balance per wallet and contract, with the symbol as last spelled."""
     columns = ("symbol", "balance", "queried_at")
-    latest = newest(filter_balances(snapshots, wallet), BY_TOKEN, columns)
+    latest = newest_by_wallet(filter_balances(snapshots, wallet), BY_TOKEN, columns)
     return listed(latest, wallet, "token_address")
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
+from tidemark.distributed.dealing import newest_by_wallet
 from tidemark.distributed.joins import Lookup
-from tidemark.distributed.newest import newest, recency
+from tidemark.distributed.newest import recency
 from tidemark.distributed.ordering import running
 from tidemark.distributed.quantiles import exact_quantiles
 from tidemark.functions.amounts import zero
@@ -141,7 +142,7 @@ def net_positions(snapshots: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _positive_holdings(snapshots: DataFrame) -> DataFrame:
-    return newest(snapshots, BY_TOKEN, ["balance"]).where(F.col("balance") > 0)
+    return newest_by_wallet(snapshots, BY_TOKEN, ["balance"]).where(F.col("balance") > 0)
 
 
 def _asset_tokens(tokens: DataFrame) -> DataFrame:
