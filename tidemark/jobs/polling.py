@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.distributed.checkpoints import checkpoint
-from tidemark.distributed.newest import last_by
+from tidemark.distributed.dealing import last_by_wallet
 from tidemark.functions.periods import DAY, in_utc
 from tidemark.operators.history import during
 from tidemark.operators.polls import POLL, REPLY_COLUMNS, decode_calls
@@ -69,7 +69,7 @@ def poll_balances(
 
 def call_results(calls: DataFrame) -> DataFrame:
     """How each method of each poll ended: its ``reply`` as text, its attempts and its last node."""
-    last_attempts = last_by(
+    last_attempts = last_by_wallet(
         calls, (*POLL, "method"), ["attempt"], ["attempt", "endpoint", "result_hex", "error"]
     )
     replies = (F.col(name).cast("string") for name in REPLY_COLUMNS.values())
