@@ -82,6 +82,13 @@ def test_every_sort_runs_in_tasks_that_are_sized_by_rows(spark, folder, tasks, m
     assert_same(records(found), records(QUERIES[name](spark, folder)))
 
 
+def test_a_stream_is_seeded_by_tasks_that_are_sized_by_rows(spark, folder, tasks):
+    with task_counts(spark) as counts:
+        found = QUERIES["stream_weekly_report"](spark, folder)
+    assert tasks in counts
+    assert values(found, "previous_balance", "current_balance") == [(2, 8)] * (5 * tasks)
+
+
 @pytest.mark.parametrize("columns", [["balance"], ["balance", "token_address", "queried_at"]])
 def test_busy_wallets_are_reduced_before_they_are_dealt(spark, frames, folder, tasks, columns):
     busy = [snapshot(n // 2, n, wallet=wallet) for wallet in (ALICE, None) for n in range(100)]
