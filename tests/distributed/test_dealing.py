@@ -1,9 +1,11 @@
 """A longer history is reduced by more tasks, not by larger ones."""
 
 from contextlib import contextmanager
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, executed_plan, records, values
 from tests.rows import ALICE, BOB, GOLD, NODE, OTHER_NODE, snapshot
@@ -30,6 +32,11 @@ QUERIES_PER_WALLET = [
     "weekly_yield",
     "latest_balances",
 ]
+QUERIES_OVER_ONE_ROW_GROUP = [
+    "latest_balances",
+    "daily_balances",
+    "weekly_balances",
+]
 
 
 def write_long_history(frames, folder, monkeypatch):
@@ -118,6 +125,54 @@ def test_often_polled_series_are_reduced_before_any_shuffle(
     assert values(found, "balance") == [7] * wallets
 
 
+def write_large_row_group(frames, folder, monkeypatch, rows):
+    """Write a history that one task must read, and that is more than a reading task may sort."""
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(dealing, "MAX_ROWS_PER_READER", ROWS_PER_TASK)
+    frames.deliver(table_path(folder, "balances"), "balances", rows)
+
+
+@pytest.mark.parametrize("name", QUERIES_OVER_ONE_ROW_GROUP)
+def test_a_large_row_group_is_dealt_before_it_is_sorted(spark, frames, folder, monkeypatch, name):
+    tasks = spark.sparkContext.defaultParallelism + 4
+    polls = [(0, 1), (0.25, 2), (0.5, 3), (7, 4), (7.5, 5)]
+    wallets = tasks * ROWS_PER_TASK // len(polls)
+    rows = [snapshot(*poll, wallet=str(who)) for who in range(wallets) for poll in polls]
+    write_large_row_group(frames, folder, monkeypatch, rows)
+    found = QUERIES[name](spark, folder)
+    assert "Sort" not in executed_plan(found).partition("Exchange")[2]
+    assert found.rdd.getNumPartitions() == tasks
+    monkeypatch.undo()
+    expected = records(QUERIES[name](spark, folder))
+    assert len(expected) >= wallets
+    assert_same(records(found), expected)
+
+
+def test_a_large_row_group_is_dealt_even_in_a_short_history(spark, frames, folder, monkeypatch):
+    rows = [snapshot(n, n, wallet=str(who)) for who in range(ROWS_PER_TASK) for n in range(2)]
+    write_large_row_group(frames, folder, monkeypatch, rows)
+    found = QUERIES["weekly_balances"](spark, folder)
+    assert "Sort" not in executed_plan(found).partition("Exchange")[2]
+    assert values(found, "balance") == [1] * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("columns", [["balance"], ["balance", "token_address", "queried_at"]])
+def test_a_busy_series_in_a_large_row_group_is_reduced_in_pieces(
+    spark, frames, folder, monkeypatch, columns
+):
+    busy = [snapshot(n // 2, n, id=n, wallet=who) for who in (ALICE, None) for n in range(200)]
+    flawed = [snapshot(160, id=None), snapshot(0, queried_at=None), snapshot(0, symbol=None)]
+    rows = [*busy, *flawed, busy[-1], snapshot(0, wallet=BOB)]
+    write_large_row_group(frames, folder, monkeypatch, rows)
+    monkeypatch.setattr(dealing, "newest", reduce := Mock(wraps=newest))
+    history = read_input(spark, folder, "balances")
+    found = dealing.newest_by_wallet(history, closes.BY_SYMBOL, columns)
+    for call in reduce.call_args_list:
+        loads = call.args[0].groupBy(F.spark_partition_id()).count()
+        assert max(values(loads, "count")) <= 3 * ROWS_PER_TASK
+    assert_same(records(found), records(newest(history, closes.BY_SYMBOL, columns)))
+
+
 def test_published_closes_have_a_bucket_per_task_and_are_not_dealt_again(spark, folder, tasks):
     published = ReportSet(spark, f"{folder}/reports")
     published.publish(read_input(spark, folder, "balances"))

@@ -18,6 +18,9 @@ from tidemark.session import max_shuffle_partitions
 ROWS_PER_TASK = 500_000
 # Wallets are hashed to tasks, so they must be smaller than a task's share to even out.
 MIN_WALLETS_PER_TASK = 4
+# The most rows that are sorted by the task that read them. A limit on bytes does not ensure this:
+# a Parquet row group is never split, and repeated values take almost no space.
+MAX_ROWS_PER_READER = 2_000_000
 BUCKETED = "bucketed_by_wallet"
 
 
@@ -26,7 +29,8 @@ def newest_by_wallet(
 ) -> DataFrame:
     """``newest`` over a history of any length. The ``keys`` include the wallet."""
     kept = list(dict.fromkeys((*RECENCY, *columns)))
-    return _reduced(snapshots, keys, lambda part: newest(part, keys, kept)).select(*keys, *columns)
+    last = _reduced(snapshots, keys, RECENCY, lambda part: newest(part, keys, kept))
+    return last.select(*keys, *columns)
 
 
 def last_by_wallet(
@@ -34,7 +38,7 @@ def last_by_wallet(
 ) -> DataFrame:
     """``last_by`` over any number of rows. The ``keys`` include the wallet."""
     kept = list(dict.fromkeys((*order, *columns)))
-    last = _reduced(rows, keys, lambda part: last_by(part, keys, order, kept))
+    last = _reduced(rows, keys, order, lambda part: last_by(part, keys, order, kept))
     return last.select(*keys, *columns)
 
 
@@ -54,28 +58,46 @@ def already_dealt(snapshots: DataFrame) -> DataFrame:
 
 
 def _reduced(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``reduce``, which leaves one row per key and accepts its own result.
 
     Adaptive execution leaves a task for each core, so only more than that must be asked for. Busy
     wallets are reduced before they are dealt. So are all others if that at least halves the rows,
     which pays for its own shuffle, and if the session has enough partitions for what is left.
+    If a reading task has too many rows to sort, nothing is reduced before it has been shuffled.
     """
     spark, tasks = rows.sparkSession, tasks_for(rows)
     cores = spark.sparkContext.defaultParallelism
-    if tasks <= cores:
-        return reduce(rows)
-    fewer = _tasks_once_combined(rows, keys)
-    if fewer <= min(tasks // 2, max_shuffle_partitions(spark)):
-        return reduce(rows) if fewer <= cores else reduce(rows).repartition(fewer, "wallet")
+    crowded = tasks * ROWS_PER_TASK > MAX_ROWS_PER_READER and _has_crowded_reader(rows)
+    if not crowded:
+        if tasks <= cores:
+            return reduce(rows)
+        fewer = _tasks_once_combined(rows, keys)
+        if fewer <= min(tasks // 2, max_shuffle_partitions(spark)):
+            return reduce(rows) if fewer <= cores else reduce(rows).repartition(fewer, "wallet")
     wallet, busy_rows = F.xxhash64("wallet"), ROWS_PER_TASK // MIN_WALLETS_PER_TASK
-    if busy := list(hot_keys(rows, wallet, busy_rows, tasks * MIN_WALLETS_PER_TASK)):
-        thinned = reduce(rows.where(wallet.isin(busy)))
-        rows = rows.where(~wallet.isin(busy)).select(*thinned.columns).union(thinned)
+    if shares := hot_keys(rows, wallet, busy_rows, tasks * MIN_WALLETS_PER_TASK):
+        is_busy = wallet.isin(list(shares))
+        busy = rows.where(is_busy)
+        if crowded:
+            # One key may hold all the rows of a busy wallet, so keys are cut into pieces too.
+            piece = F.pmod(F.xxhash64(*order), F.lit(math.ceil(max(shares.values()))))
+            busy = busy.repartition(tasks, *keys, piece)
+        thinned = reduce(busy)
+        rows = rows.where(~is_busy).select(*thinned.columns).union(thinned)
     return reduce(rows.repartition(tasks, "wallet"))
 
 
+def _has_crowded_reader(rows: DataFrame) -> bool:
+    """Whether any reading task gets more rows than it may sort."""
+    (most,) = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    return most > MAX_ROWS_PER_READER
+
+
 def _tasks_once_combined(rows: DataFrame, keys: Sequence[str]) -> int:
     """The tasks needed once each reading task has kept only one row per key."""
     distinct = F.approx_count_distinct(F.xxhash64(*keys)).alias("distinct")
