@@ -36,6 +36,7 @@ QUERIES_OVER_ONE_ROW_GROUP = [
     "latest_balances",
     "daily_balances",
     "weekly_balances",
+    "daily_report",
 ]
 
 
