@@ -38,6 +38,7 @@ QUERIES_OVER_ONE_ROW_GROUP = [
     "weekly_balances",
     "daily_report",
     "daily_report_display",
+    "daily_yield",
 ]
 
 
