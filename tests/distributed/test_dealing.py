@@ -39,6 +39,7 @@ QUERIES_OVER_ONE_ROW_GROUP = [
     "daily_report",
     "daily_report_display",
     "daily_yield",
+    "weekly_report",
 ]
 
 
