@@ -41,6 +41,7 @@ QUERIES_OVER_ONE_ROW_GROUP = [
     "daily_yield",
     "weekly_report",
     "weekly_report_display",
+    "weekly_yield",
 ]
 
 
