@@ -3,12 +3,15 @@
 An aggregate or a window gets no more tasks than the session has shuffle partitions, and fewer if
 its rows pack tightly, so a task's sort would grow with the history. Once the rows are dealt, all
 that is worked out per wallet stays in tasks of a fixed size and needs no further shuffle.
+
+A wallet with many tokens and a long past may fill more than a task even after it is reduced.
+``large_wallets`` finds those, so that their rows can be dealt by series instead.
 """
 
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.distributed.joins import hot_keys
@@ -22,14 +25,22 @@ MIN_WALLETS_PER_TASK = 4
 # a Parquet row group is never split, and repeated values take almost no space.
 MAX_ROWS_PER_READER = 2_000_000
 BUCKETED = "bucketed_by_wallet"
+BY_WALLET = ("wallet",)
 
 
 def newest_by_wallet(
     snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """``newest`` over a history of any length. The ``keys`` include the wallet."""
+    return newest_dealt(snapshots, keys, columns, BY_WALLET, tasks_for(snapshots))
+
+
+def newest_dealt(
+    snapshots: DataFrame, keys: Sequence[str], columns: Sequence[str], by: Sequence[str], tasks: int
+) -> DataFrame:
+    """``newest``, dealt ``by`` some of its ``keys``. ``tasks`` is ``tasks_for`` the snapshots."""
     kept = list(dict.fromkeys((*RECENCY, *columns)))
-    last = _reduced(snapshots, keys, RECENCY, lambda part: newest(part, keys, kept))
+    last = _reduced(snapshots, keys, RECENCY, lambda part: newest(part, keys, kept), by, tasks)
     return last.select(*keys, *columns)
 
 
@@ -38,7 +49,9 @@ def last_by_wallet(
 ) -> DataFrame:
     """``last_by`` over any number of rows. The ``keys`` include the wallet."""
     kept = list(dict.fromkeys((*order, *columns)))
-    last = _reduced(rows, keys, order, lambda part: last_by(part, keys, order, kept))
+    last = _reduced(
+        rows, keys, order, lambda part: last_by(part, keys, order, kept), BY_WALLET, tasks_for(rows)
+    )
     return last.select(*keys, *columns)
 
 
@@ -52,6 +65,21 @@ def tasks_for(rows: DataFrame) -> int:
     return math.ceil(rows.count() / ROWS_PER_TASK) if rows.inputFiles() else 0
 
 
+def large_wallets(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column | None:
+    """Whether a row's wallet may have too many ``keys`` for one task; None if no wallet can.
+
+    A wallet has no more keys than rows, nor than there are values of the rest of the key.
+    """
+    if tasks * ROWS_PER_TASK <= MAX_ROWS_PER_READER:
+        return None
+    rest = F.xxhash64(*(key for key in keys if key not in BY_WALLET))
+    if rows.select(rest).distinct().count() <= _busy_rows():
+        return None
+    wallet = F.xxhash64(*BY_WALLET)
+    shares = hot_keys(rows, wallet, _busy_rows(), tasks * MIN_WALLETS_PER_TASK)
+    return wallet.isin(list(shares)) if shares else None
+
+
 def already_dealt(snapshots: DataFrame) -> DataFrame:
     """Mark snapshots that are stored in buckets by wallet, so that they are read as they lie."""
     return snapshots.withMetadata("id", {BUCKETED: True})
@@ -62,6 +90,8 @@ def _reduced(
     keys: Sequence[str],
     order: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    tasks: int,
 ) -> DataFrame:
     """Apply ``reduce``, which leaves one row per key and accepts its own result.
 
@@ -70,7 +100,7 @@ def _reduced(
     which pays for its own shuffle, and if the session has enough partitions for what is left.
     If a reading task has too many rows to sort, nothing is reduced before it has been shuffled.
     """
-    spark, tasks = rows.sparkSession, tasks_for(rows)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     crowded = tasks * ROWS_PER_TASK > MAX_ROWS_PER_READER and _has_crowded_reader(rows)
     if not crowded:
@@ -78,10 +108,10 @@ def _reduced(
             return reduce(rows)
         fewer = _tasks_once_combined(rows, keys)
         if fewer <= min(tasks // 2, max_shuffle_partitions(spark)):
-            return reduce(rows) if fewer <= cores else reduce(rows).repartition(fewer, "wallet")
-    wallet, busy_rows = F.xxhash64("wallet"), ROWS_PER_TASK // MIN_WALLETS_PER_TASK
-    if shares := hot_keys(rows, wallet, busy_rows, tasks * MIN_WALLETS_PER_TASK):
-        is_busy = wallet.isin(list(shares))
+            return reduce(rows) if fewer <= cores else reduce(rows).repartition(fewer, *by)
+    group = F.xxhash64(*by)
+    if shares := hot_keys(rows, group, _busy_rows(), tasks * MIN_WALLETS_PER_TASK):
+        is_busy = group.isin(list(shares))
         busy = rows.where(is_busy)
         if crowded:
             # One key may hold all the rows of a busy wallet, so keys are cut into pieces too.
@@ -89,7 +119,12 @@ def _reduced(
             busy = busy.repartition(tasks, *keys, piece)
         thinned = reduce(busy)
         rows = rows.where(~is_busy).select(*thinned.columns).union(thinned)
-    return reduce(rows.repartition(tasks, "wallet"))
+    return reduce(rows.repartition(tasks, *by))
+
+
+def _busy_rows() -> int:
+    """The most rows that are dealt as one."""
+    return ROWS_PER_TASK // MIN_WALLETS_PER_TASK
 
 
 def _has_crowded_reader(rows: DataFrame) -> bool:

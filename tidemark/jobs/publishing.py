@@ -61,7 +61,7 @@ class ReportSet:
         buckets = buckets or max(max_shuffle_partitions(self.spark), tasks_for(snapshots))
         edition = self.versions.new_write()
         folder = f"{self.path}/{edition}"
-        daily = closes.closes(snapshots, DAY, SERIES, CLOSE_COLUMNS)
+        daily = closes.closes(snapshots, DAY, SERIES, CLOSE_COLUMNS, whole_wallets=True)
         # Each task then holds exactly one bucket, and writes it as one sorted file.
         arranged = daily.withColumnRenamed("bucket", "day").repartition(buckets, "wallet")
         with timestamps_with_statistics(self.spark):

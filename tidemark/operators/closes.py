@@ -4,7 +4,7 @@ A series is a wallet with either a symbol or a token address. Reports for people
 contracts that share one merge; analyses go by address. Reducing to closes comes first in nearly
 every job: it leaves a series at most one row per day however often it is polled, so the windows
 that follow stay small even for the busiest wallet. A long history is dealt to tasks by wallet, and
-those windows then run in the same tasks.
+those windows then run in the same tasks. A wallet with too many closes for that is dealt by series.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.distributed.dealing import newest_by_wallet
+from tidemark.distributed.dealing import (
+    BY_WALLET,
+    large_wallets,
+    newest_by_wallet,
+    newest_dealt,
+    tasks_for,
+)
 from tidemark.functions.periods import DAY, WEEK, days_between, period_start, shifted, week_bucket
 from tidemark.operators.history import filter_balances, listed
 
@@ -40,10 +46,32 @@ def closes(
     period: timedelta,
     series: Sequence[str],
     columns: Sequence[str] = ("balance",),
+    whole_wallets: bool = False,
 ) -> DataFrame:
-    """``columns`` of the newest snapshot per series and period; ``bucket`` starts the period."""
-    bucketed = snapshots.withColumn("bucket", period_start(F.col("queried_at"), period))
-    return newest_by_wallet(bucketed, (*series, "bucket"), columns)
+    """``columns`` of the newest snapshot per series and period; ``bucket`` starts the period.
+
+    Ask for ``whole_wallets`` if the next step needs all closes of a wallet in one task.
+    """
+    rows, keys, tasks = _bucketed(snapshots, period), (*series, "bucket"), tasks_for(snapshots)
+    by = BY_WALLET if whole_wallets or large_wallets(rows, keys, tasks) is None else series
+    return newest_dealt(rows, keys, columns, by, tasks)
+
+
+def recent_closes(
+    snapshots: DataFrame, period: timedelta, count: int, columns: Sequence[str]
+) -> list[DataFrame]:
+    """The closes by symbol in each wallet's newest ``count`` periods with data, in parts.
+
+    No wallet is in two parts. They are dealt differently, so finish each before uniting them, or
+    Spark shuffles them again. Of a large wallet only the periods are ranked, not all its closes.
+    """
+    rows, keys, tasks = _bucketed(snapshots, period), (*BY_SYMBOL, "bucket"), tasks_for(snapshots)
+    if (is_large := large_wallets(rows, keys, tasks)) is None:
+        return [recent_buckets(newest_dealt(rows, keys, columns, BY_WALLET, tasks), count)]
+    large = rows.where(is_large)
+    whole = newest_by_wallet(rows.where(~is_large), keys, columns)
+    spread = newest_dealt(large, keys, columns, BY_SYMBOL, tasks_for(large))
+    return [recent_buckets(whole, count), _without_old_buckets(spread, large, count)]
 
 
 def daily_balances(snapshots: DataFrame, wallet: str | None = None) -> DataFrame:
@@ -71,7 +99,8 @@ def daily_and_weekly_closes(snapshots: DataFrame, columns: Sequence[str]) -> Dat
 
     A week closes with its last daily close, so one pass over the history serves both grains.
     """
-    daily = closes(snapshots, DAY, BY_SYMBOL, columns).withColumnRenamed("bucket", "day")
+    daily = closes(snapshots, DAY, BY_SYMBOL, columns, whole_wallets=True)
+    daily = daily.withColumnRenamed("bucket", "day")
     # A window over the whole wallet leaves its rows together for the windows that follow.
     in_order = Window.partitionBy("wallet").orderBy("symbol", "day")
     goes_on = F.lead("symbol").over(in_order).eqNullSafe(F.col("symbol"))
@@ -119,6 +148,25 @@ def filled_daily_closes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _bucketed(snapshots: DataFrame, period: timedelta) -> DataFrame:
+    return snapshots.withColumn("bucket", period_start(F.col("queried_at"), period))
+
+
+def _without_old_buckets(period_closes: DataFrame, bucketed: DataFrame, count: int) -> DataFrame:
+    """``recent_buckets`` for the closes of a few wallets, which stay in the tasks they are in."""
+    oldest_kept = (
+        bucketed.select("wallet", "bucket")
+        .where(F.col("bucket").isNotNull())
+        .distinct()
+        .withColumn("age", bucket_age())
+        .where(F.col("age") == count)
+        .select(F.col("wallet").alias("owner"), F.col("bucket").alias("oldest"))
+    )
+    is_own = F.col("wallet").eqNullSafe(F.col("owner"))
+    is_older = F.col("bucket").isNull() | (F.col("bucket") < F.col("oldest"))
+    return period_closes.join(F.broadcast(oldest_kept), is_own & is_older, "left_anti")
+
+
 def _closing_balances(
     snapshots: DataFrame, wallet: str | None, period: timedelta, name: str
 ) -> DataFrame:

@@ -5,7 +5,9 @@ the plain difference of two balances, so deposits and withdrawals count as yield
 ``tidemark.operators.performance`` tells them apart.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import zero
 from tidemark.functions.growth import apy, change_percent, daily_avg_change
 from tidemark.functions.periods import DAY, WEEK, days_between, shifted
-from tidemark.operators.closes import BY_SYMBOL, closes, recent_buckets
+from tidemark.operators.closes import BY_SYMBOL, closes, recent_buckets, recent_closes
 from tidemark.operators.history import filter_balances, listed
 
 ALLOWED_DAYS = range(2, 366)
@@ -67,7 +69,7 @@ def daily_report(
     Neighbouring closes count as one day apart, even across a gap.
     """
     check_size("days", days, ALLOWED_DAYS)
-    report = compare_daily_closes(_recent_closes(snapshots, DAY, days, wallet))
+    report = _over_recent_closes(compare_daily_closes, snapshots, DAY, days, wallet)
     return listed(report, wallet, "symbol", F.desc("day"))
 
 
@@ -115,11 +117,23 @@ def change_columns(current: Column, previous: Column) -> list[Column]:
     ]
 
 
+def _over_recent_closes(
+    report: Callable[[DataFrame], DataFrame],
+    snapshots: DataFrame,
+    period: timedelta,
+    count: int,
+    wallet: str | None,
+) -> DataFrame:
+    chosen = filter_balances(snapshots, wallet)
+    parts = recent_closes(chosen, period, count, ("token_address", "balance"))
+    return reduce(DataFrame.union, map(report, parts))
+
+
 def _recent_closes(
     snapshots: DataFrame, period: timedelta, count: int, wallet: str | None
 ) -> DataFrame:
-    chosen = filter_balances(snapshots, wallet)
-    return recent_buckets(closes(chosen, period, BY_SYMBOL, ("token_address", "balance")), count)
+    chosen, columns = filter_balances(snapshots, wallet), ("token_address", "balance")
+    return recent_buckets(closes(chosen, period, BY_SYMBOL, columns, whole_wallets=True), count)
 
 
 def _first_and_last(kept_closes: DataFrame) -> DataFrame:
