@@ -16,6 +16,7 @@ QUERIES_PER_SERIES = [
     "max_drawdown",
     "daily_report",
     "daily_report_display",
+    "daily_yield",
 ]
 
 

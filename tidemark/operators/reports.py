@@ -97,7 +97,8 @@ def daily_yield(
 ) -> DataFrame:
     """The total change over the last ``days``, for symbols with at least two closes in them."""
     check_size("days", days, ALLOWED_DAYS)
-    return listed(_period_yield(_recent_closes(snapshots, DAY, days, wallet)), wallet, "symbol")
+    yields = _over_recent_closes(_period_yield, snapshots, DAY, days, wallet)
+    return listed(yields, wallet, "symbol")
 
 
 def weekly_yield(
