@@ -17,6 +17,7 @@ QUERIES_PER_SERIES = [
     "daily_report",
     "daily_report_display",
     "daily_yield",
+    "weekly_report",
 ]
 
 

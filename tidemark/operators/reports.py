@@ -37,7 +37,7 @@ def weekly_report(
 ) -> DataFrame:
     """The newest against the oldest close of the last ``weeks``: change, average and APY."""
     check_size("weeks", weeks, ALLOWED_WEEKS)
-    report = compare_weekly_closes(_recent_closes(snapshots, WEEK, weeks, wallet))
+    report = _over_recent_closes(compare_weekly_closes, snapshots, WEEK, weeks, wallet)
     return listed(report, wallet, "symbol")
 
 
