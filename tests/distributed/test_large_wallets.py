@@ -19,6 +19,7 @@ QUERIES_PER_SERIES = [
     "daily_yield",
     "weekly_report",
     "weekly_report_display",
+    "weekly_yield",
 ]
 
 

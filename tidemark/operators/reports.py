@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import zero
 from tidemark.functions.growth import apy, change_percent, daily_avg_change
 from tidemark.functions.periods import DAY, WEEK, days_between, shifted
-from tidemark.operators.closes import BY_SYMBOL, closes, recent_buckets, recent_closes
+from tidemark.operators.closes import BY_SYMBOL, recent_closes
 from tidemark.operators.history import filter_balances, listed
 
 ALLOWED_DAYS = range(2, 366)
@@ -106,7 +106,7 @@ def weekly_yield(
 ) -> DataFrame:
     """Like ``daily_yield`` over weekly closes; ``to_date`` is the end of the newest week."""
     check_size("weeks", weeks, ALLOWED_WEEKS)
-    yields = _period_yield(_recent_closes(snapshots, WEEK, weeks, wallet))
+    yields = _over_recent_closes(_period_yield, snapshots, WEEK, weeks, wallet)
     return listed(yields.withColumn("to_date", shifted(F.col("to_date"), WEEK)), wallet, "symbol")
 
 
@@ -130,13 +130,6 @@ def _over_recent_closes(
     return reduce(DataFrame.union, map(report, parts))
 
 
-def _recent_closes(
-    snapshots: DataFrame, period: timedelta, count: int, wallet: str | None
-) -> DataFrame:
-    chosen, columns = filter_balances(snapshots, wallet), ("token_address", "balance")
-    return recent_buckets(closes(chosen, period, BY_SYMBOL, columns, whole_wallets=True), count)
-
-
 def _first_and_last(kept_closes: DataFrame) -> DataFrame:
     return kept_closes.groupBy(*BY_SYMBOL).agg(
         F.max_by("token_address", "bucket").alias("token_address"),
